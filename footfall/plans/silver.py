@@ -1,0 +1,51 @@
+"""The ingestion and cleaning stages as jobs of their own."""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from footfall.operators.cleaning import LOAD_ORDER, judge_events, quarantined, silver_events
+from footfall.operators.parsing import add_lineage, bronze_rows, malformed_lines, parse_lines
+from footfall.rules import CleaningRules
+from footfall.runtime import concurrently
+from footfall.sources.drops import read_drops
+from footfall.sources.layers import Layer, partition_values
+
+
+def ingest_bronze(
+    spark: SparkSession,
+    drops: str,
+    days: Collection[date],
+    bronze: Layer,
+    quarantine: Layer,
+    batch_id: int,
+    ingest_ts: datetime,
+) -> None:
+    """Store the JSON objects of some days' drops in ``bronze`` and their broken lines in ``quarantine``."""
+    parsed = parse_lines(add_lineage(read_drops(spark, drops, days), batch_id, ingest_ts))
+    concurrently(
+        spark,
+        lambda: bronze.write(bronze_rows(parsed), days),
+        lambda: quarantine.write(malformed_lines(parsed), days),
+    )
+
+
+def clean_to_silver(
+    bronze: DataFrame, silver: Layer, quarantine: Layer, rules: CleaningRules = CleaningRules()
+) -> None:
+    """Clean bronze events, replacing silver and quarantine for every ``day`` that occurs in them."""
+    store_judged(judge_events(bronze, rules), LOAD_ORDER, partition_values(bronze, "day"), silver, quarantine)
+
+
+def store_judged(
+    judged: DataFrame, order: Sequence[str], days: Collection[date], silver: Layer, quarantine: Layer
+) -> None:
+    """Replace some days of silver and quarantine. Of an event's copies the last by ``order`` is kept."""
+    concurrently(
+        judged.sparkSession,
+        lambda: silver.write(silver_events(judged, order), days),
+        lambda: quarantine.write(quarantined(judged), days),
+    )
