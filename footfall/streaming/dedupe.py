@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.operators.dedupe import dedupe_first
 from footfall.rules import EVENT_KEY
 from footfall.sources.layers import BatchLog
-from footfall.streaming.runner import ALLOWED_DELAY, Schedule, is_late
+from footfall.streaming.runner import ALLOWED_DELAY, Schedule, is_late, micros
 
 
 def first_deliveries(deliveries: DataFrame, delay: timedelta = ALLOWED_DELAY) -> DataFrame:
@@ -20,15 +20,16 @@ def first_deliveries(deliveries: DataFrame, delay: timedelta = ALLOWED_DELAY) ->
     Loads must arrive in ``ingest_ts`` order. An event is emitted in the batch that first brings it, and its
     key leaves the state store once a further copy could only be late.
     """
-    # Spark drops rows at the watermark itself, hence the extra second.
-    lag = f"{delay // timedelta(seconds=1) + 1} seconds"
-    timely = deliveries.where(~is_late(delay)).withWatermark("ts", lag)
+    # Spark drops rows at or before the watermark, which starts at the epoch; the seconds keep them clear of it.
+    deadline = F.expr(f"greatest(timestamp_micros(unix_micros(ts) + {micros(delay)}), timestamp_seconds(1))")
+    timely = deliveries.where(~is_late(delay)).withColumn("deadline", deadline).withWatermark("deadline", "1 second")
     # A query follows the lowest of its watermarks. This branch has no rows; it ties the watermark to the time
     # of the loads, so that one event dated in the future cannot make Spark forget or drop the others.
-    load_clock = deliveries.selectExpr("ingest_ts AS ts").withWatermark("ts", lag).where("ts IS NULL")
-    stamped = timely.unionByName(load_clock, allowMissingColumns=True).withColumn("batch_ts", F.current_timestamp())
+    load_clock = deliveries.selectExpr("ingest_ts AS deadline").withWatermark("deadline", "1 second")
+    clocked = timely.unionByName(load_clock.where("deadline IS NULL"), allowMissingColumns=True)
+    stamped = clocked.withColumn("batch_ts", F.current_timestamp())
     is_new = F.expr("min(batch_ts) = max(batch_ts) AS is_new")
-    firsts = dedupe_first(stamped, EVENT_KEY, ["ingest_ts", "arrival_id"], is_new)
+    firsts = dedupe_first(stamped, [*EVENT_KEY, "deadline"], ["ingest_ts", "arrival_id"], is_new)
     return firsts.where("is_new").select(*deliveries.columns)
 
 

@@ -437,6 +437,10 @@ class SiteModel:
         for file in self._changed_files():
             yield file["file_path"], file["body"], file["fs_modified"].astimezone(UTC), file.get("origin", "untouched")
 
+    def stream_note_changes(self):
+        for note in SiteModel(self._changed_files()).notes:
+            yield note.path, note.slug, note.title, note.is_draft, note.file["fs_modified"].astimezone(UTC)
+
     def site_build(self):
         for page in self.pages.values():
             links = " ".join(sorted(set(self._targets(page))))
