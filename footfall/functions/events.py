@@ -38,10 +38,10 @@ def clean_referrer(
     return F.when(value.isin(*sources), value).when(~value.isin("", NOT_SET), _rooted(value))
 
 
-def clean_device(text: Column | str, devices: Sequence[str] = CleaningRules.devices) -> Column:
+def clean_device(text: Column, devices: Sequence[str] = CleaningRules.devices) -> Column:
     """The cleaned device name, or null if it is not one of ``devices``."""
     value = F.lower(strip(text))
-    return F.when(value.isin(*devices), value)
+    return F.when(text.isin(*devices), text).when(value.isin(*devices), value)
 
 
 def session_key(user_id: Column | str, date: Column | str, session_idx: Column | str) -> Column:

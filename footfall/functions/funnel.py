@@ -65,7 +65,7 @@ def compose_effects(effects: Column, steps: Sequence[str]) -> Column:
         banked = _banked(progress, length)
         return banked + F.get(effect, (progress - banked + 1).cast("int"))
 
-    return _from_every_start(effects, length, apply)
+    return F.when(F.size(effects) == 1, F.get(effects, 0)).otherwise(_from_every_start(effects, length, apply))
 
 
 def purchases_of(effect: Column | str, steps: Sequence[str]) -> Column:

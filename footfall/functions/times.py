@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 DAY_SECONDS = 86_400
 SECOND_MICROS = 1_000_000
-HOUR_MICROS = 3_600 * SECOND_MICROS
+MINUTE_MICROS = 60 * SECOND_MICROS
+HOUR_MICROS = 60 * MINUTE_MICROS
 DAY_MICROS = DAY_SECONDS * SECOND_MICROS
 
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"

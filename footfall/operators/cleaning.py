@@ -32,7 +32,7 @@ def normalize_events(bronze: DataFrame, rules: CleaningRules = CleaningRules())
         user_id=clean_text("user_id"),
         path=clean_path("path", rules.reject_urls),
         referrer=clean_referrer("referrer", rules.sources, rules.reject_urls),
-        device=clean_device("device", rules.devices),
+        device=clean_device(F.col("device"), rules.devices),
     )
 
 

@@ -65,7 +65,7 @@ def top_journeys(
 
 def page_transitions(events: DataFrame, rules: SessionRules = SessionRules()) -> DataFrame:
     """Per page and next page (or ``(exit)``): the moves, their share of the page's views and the mean stay."""
-    sliced = spans.with_slices(events, spans.slice_width(events, rules.timeout_micros, rules.slice_rows))
+    sliced = spans.with_bounded_slices(events, rules)
     in_slice = Window.partitionBy(*SLICE_KEY).orderBy("ts", "path")
     inner = sliced.select("ts", "path", F.lead(F.struct("ts", "path")).over(in_slice).alias("next"))
 
@@ -85,7 +85,7 @@ def page_transitions(events: DataFrame, rules: SessionRules = SessionRules()) ->
 
 
 def _parts(events: DataFrame, rules: SessionRules, purchases: bool) -> DataFrame:
-    sliced = spans.with_slices(events, spans.slice_width(events, rules.timeout_micros, rules.slice_rows))
+    sliced = spans.with_bounded_slices(events, rules)
     text = F.expr(f"array_join(sort_array(collect_list(struct(ts, path))).path, '{SEPARATOR}') AS journey")
     pieces = spans.to_spans(sliced, SLICE_KEY, rules, text, purchases=purchases)
     return spans.number_sessions(pieces, rules.timeout_micros)

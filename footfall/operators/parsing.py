@@ -8,10 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions import strict_json
 from footfall.functions.text import strip
 from footfall.operators.skew import lookup
 from footfall.rules import EVENT_FIELDS
-from footfall.runtime import checkpoint, evaluate_once
+from footfall.runtime import evaluate_once
 
 INVALID_JSON = "invalid_json"
 
@@ -19,28 +20,17 @@ INVALID_JSON = "invalid_json"
 def parse_lines(lines: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """Strip and parse every ``line``, keeping blank and broken ones.
 
-    Adds ``payload``, a variant that is null unless the line is exactly one JSON object, and one column per
-    field, which is null unless the object holds a string there. Of a repeated key the last value counts;
-    Spark offers that only as a session setting, which is switched on here.
+    Adds ``payload``, which is null unless the line is exactly one JSON object, and one column per field,
+    which is null unless the object holds a string there. Of a repeated key the last value counts.
     """
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark's parser ignores whatever follows the first value. So the line goes into an array, followed by
-    # its own hash: only a line that is one whole value leaves that hash as the second element.
-    sealed = F.expr("try_parse_json(concat('[', line, ',', xxhash64(line), ']'))")
-    is_object = "startswith(line, '{') AND try_variant_get(sealed, '$[1]', 'bigint') = xxhash64(line)"
-    parsed = evaluate_once(lines.withColumn("line", strip("line")), sealed=sealed)
-    objects = parsed.withColumn("payload", F.expr(f"if({is_object}, variant_get(sealed, '$[0]'), NULL)"))
-    values = objects.drop("sealed").withColumns({name: F.expr(f"variant_get(payload, '$.{name}')") for name in fields})
-    return values.withColumns(
-        {name: F.expr(f"if(schema_of_variant({name}) = 'STRING', string({name}), NULL)") for name in fields}
-    )
+    parsed = evaluate_once(lines.withColumn("line", strip("line")), payload=strict_json.parse_object("line"))
+    return parsed.withColumns({name: strict_json.string_at("payload", name) for name in fields})
 
 
 def bronze_rows(parsed: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
-    """The JSON objects among parsed lines. ``extra`` maps every other top-level key to its value as JSON."""
-    others = F.map_filter(F.expr("CAST(payload AS map<string,variant>)"), lambda key, _: ~key.isin(*fields))
-    extra = F.transform_values(others, lambda _, value: F.to_json(value))
-    return parsed.where("payload IS NOT NULL").withColumn("extra", extra).drop("line", "payload")
+    """The JSON objects among parsed lines. ``extra`` maps every other top-level key to its value."""
+    objects = parsed.where("payload IS NOT NULL")
+    return objects.withColumn("extra", strict_json.other_entries("payload", fields)).drop("line", "payload")
 
 
 def parse_ndjson(lines: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
@@ -59,22 +49,14 @@ def add_lineage(rows: DataFrame, batch_id: int, ingest_ts: datetime) -> DataFram
 
 
 def payload_keys(parsed: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
-    """Per day, top-level key and JSON type: the objects that have it, and their share of the day's objects."""
-    json_type = """
-        CASE left(schema_of_variant(value), 4)
-            WHEN 'STRI' THEN 'string' WHEN 'BOOL' THEN 'boolean' WHEN 'VOID' THEN 'null'
-            WHEN 'ARRA' THEN 'array' WHEN 'OBJE' THEN 'object' ELSE 'number'
-        END AS json_type"""
-    entries = parsed.where("payload IS NOT NULL").selectExpr(
-        "day", "posexplode_outer(CAST(payload AS map<string,variant>)) AS (place, json_key, value)"
-    )
-    # Every object, even an empty one, has exactly one first entry, so one pass also gives the day's total.
-    counts = checkpoint(
-        entries.groupBy("day", "json_key", F.expr(json_type)).agg(
-            F.expr("count(*) AS lines"), F.expr("count_if(nvl(place, 0) = 0) AS objects")
-        )
-    )
-    totals = counts.groupBy("day").agg(F.sum("objects").alias("day_objects"))
-    keys = lookup(counts.where("json_key IS NOT NULL"), totals, "day")
-    shares = keys.selectExpr("day", "json_key", "json_type", "lines", "lines / day_objects AS share")
+    """Per day, top-level key and JSON type: the objects that have it, and their share of the day's objects.
+
+    Most objects have one of a few shapes, so shapes are counted before they are split into keys.
+    """
+    objects = parsed.where("payload IS NOT NULL")
+    shapes = objects.groupBy("day", strict_json.shape_of("payload").alias("shape")).count()
+    entries = shapes.select("day", "count", F.explode_outer(strict_json.typed_keys("shape")).alias("json_key", "json_type"))
+    counts = entries.dropna().groupBy("day", "json_key", "json_type").agg(F.sum("count").alias("lines"))
+    totals = shapes.groupBy("day").agg(F.sum("count").alias("objects"))
+    shares = lookup(counts, totals, "day").selectExpr(*counts.columns, "lines / objects AS share")
     return shares.withColumn("is_extra", ~F.col("json_key").isin(*fields))

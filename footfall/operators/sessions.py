@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import session_key
 from footfall.functions.funnel import purchases_of
-from footfall.functions.times import DAY_MICROS, elapsed_seconds, event_date
+from footfall.functions.times import DAY_MICROS, MINUTE_MICROS, elapsed_seconds, event_date
 from footfall.operators import spans
-from footfall.operators.spans import SLICE_KEY, USER_DAY
+from footfall.operators.spans import SLICE_KEY
 from footfall.rules import SESSION_KEY, SessionRules
 
 SUMMARY_COLUMNS = (
@@ -34,19 +34,17 @@ SUMMARY_COLUMNS = (
 
 def sessionize(events: DataFrame, rules: SessionRules = SessionRules()) -> DataFrame:
     """Gold: every event with its ``date``, ``gap_min``, ``is_new_session``, ``session_idx`` and ``session_id``."""
-    sliced = spans.with_slices(events, spans.slice_width(events, rules.timeout_micros, rules.slice_rows))
+    sliced = spans.with_bounded_slices(events, rules)
     bounds = sliced.groupBy(*SLICE_KEY).agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"))
-    numbered = spans.number_sessions(bounds, rules.timeout_micros).drop("start_ts", "end_ts")
-    in_slice = Window.partitionBy(*SLICE_KEY).orderBy("ts", "path")
-    linked = sliced.join(numbered, list(SLICE_KEY)).withColumn(
-        "previous_ts", F.coalesce(F.lag("ts").over(in_slice), "previous_ts")
-    )
+    numbered = spans.number_sessions(bounds, rules.timeout_micros).withColumn("session_id", session_key(*SESSION_KEY))
+    # The window and the join share one shuffle and one sort of the events.
+    ordered = sliced.withColumn("lag_ts", F.lag("ts").over(Window.partitionBy(*SLICE_KEY).orderBy("ts", "path")))
+    linked = ordered.join(numbered, list(SLICE_KEY)).withColumn("previous_ts", F.coalesce("lag_ts", "previous_ts"))
     columns = {
         "gap_min": elapsed_seconds("previous_ts", "ts") / 60,
         "is_new_session": spans.starts_session("previous_ts", "ts", rules.timeout_micros),
-        "session_id": session_key(*SESSION_KEY),
     }
-    return linked.withColumns(columns).drop("slice_no", "previous_ts")
+    return linked.withColumns(columns).drop("slice_no", "start_ts", "end_ts", "lag_ts", "previous_ts")
 
 
 def build_sessions(events: DataFrame, rules: SessionRules = SessionRules(), purchases: bool = True) -> DataFrame:
@@ -59,8 +57,11 @@ def build_sessions(events: DataFrame, rules: SessionRules = SessionRules(), purc
 
 def sessions_of_gold(gold: DataFrame, rules: SessionRules = SessionRules()) -> DataFrame:
     """Like ``build_sessions``, for events that already know their session. The timeout plays no part."""
-    sliced = spans.with_slices(gold, spans.slice_width(gold, DAY_MICROS, rules.slice_rows))
-    pieces = spans.to_spans(sliced, [*SESSION_KEY, "slice_no"], rules)
+    width = spans.slice_width(gold, DAY_MICROS, rules.slice_rows)
+    if isinstance(width, int):
+        # No user is busy enough for their sessions to need slicing.
+        return describe_sessions(spans.to_spans(gold, SESSION_KEY, rules), rules)
+    pieces = spans.to_spans(spans.with_slices(gold, width), [*SESSION_KEY, "slice_no"], rules)
     return describe_sessions(spans.merge_spans(pieces, SESSION_KEY, rules), rules)
 
 
@@ -74,12 +75,14 @@ def sessions_across_midnight(events: DataFrame, rules: SessionRules = SessionRul
 
 
 def sessions_per_timeout(events: DataFrame, timeouts: Sequence[int], rules: SessionRules = SessionRules()) -> DataFrame:
-    """The sessions for each ``timeout_min``, from one pass: a longer timeout only joins shorter sessions."""
-    shortest = _session_spans(events, replace(rules, timeout_min=min(timeouts)))
-    copies = shortest.withColumn("timeout_min", F.explode(F.lit(sorted(set(timeouts))).cast("array<long>")))
-    within = [*USER_DAY, "timeout_min"]
-    numbered = spans.number_sessions(copies, F.expr("timeout_min * 60000000"), within)
-    return describe_sessions(spans.merge_spans(numbered, [*within, "session_idx"], rules), rules, ["timeout_min"])
+    """The sessions for each ``timeout_min``, from one pass: the slices of the shortest suit them all."""
+    pieces = spans.link_spans(spans.slice_events(events, replace(rules, timeout_min=min(timeouts))))
+    numberings = [
+        F.struct(F.expr(f"{timeout}L AS timeout_min"), spans.session_index(timeout * MINUTE_MICROS).alias("session_idx"))
+        for timeout in set(timeouts)
+    ]
+    copies = pieces.withColumn("numberings", F.array(*numberings)).selectExpr("*", "inline(numberings)")
+    return describe_sessions(spans.merge_spans(copies, [*SESSION_KEY, "timeout_min"], rules), rules, ["timeout_min"])
 
 
 def describe_sessions(session_spans: DataFrame, rules: SessionRules, keep: Sequence[str] = ()) -> DataFrame:
@@ -111,9 +114,7 @@ def describe_sessions(session_spans: DataFrame, rules: SessionRules, keep: Seque
 
 
 def _session_spans(events: DataFrame, rules: SessionRules, purchases: bool = True) -> DataFrame:
-    width = spans.slice_width(events, rules.timeout_micros, rules.slice_rows) if purchases else rules.timeout_micros
-    pieces = spans.to_spans(spans.with_slices(events, width), SLICE_KEY, rules, purchases=purchases)
-    return spans.join_into_sessions(pieces, rules)
+    return spans.join_into_sessions(spans.slice_events(events, rules, purchases), rules)
 
 
 def _steps_reached(steps: Sequence[str]) -> Column:

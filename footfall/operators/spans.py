@@ -30,9 +30,12 @@ _BUSIEST_USERS = 32
 
 def with_slices(events: DataFrame, width_micros: Column | int) -> DataFrame:
     """Add each event's UTC ``date`` and the ``slice_no`` of that date that it falls into."""
-    whole_day = isinstance(width_micros, int) and width_micros >= DAY_MICROS
-    slice_no = F.lit(0) if whole_day else F.floor(micros_of_day("ts") / width_micros)
-    return events.withColumns({"date": event_date("ts"), "slice_no": slice_no})
+    return events.withColumns({"date": event_date("ts"), "slice_no": F.floor(micros_of_day("ts") / width_micros)})
+
+
+def with_bounded_slices(events: DataFrame, rules: SessionRules) -> DataFrame:
+    """``with_slices`` no longer than the timeout, and narrow enough for a task to hold any one of them."""
+    return with_slices(events, slice_width(events, rules.timeout_micros, rules.slice_rows))
 
 
 def slice_width(events: DataFrame, widest_micros: int, slice_rows: int) -> Column | int:
@@ -55,6 +58,12 @@ def slice_width(events: DataFrame, widest_micros: int, slice_rows: int) -> Colum
     return F.coalesce(F.try_element_at(own, "user_id"), F.lit(others))
 
 
+def slice_events(events: DataFrame, rules: SessionRules, purchases: bool = True) -> DataFrame:
+    """One span per user and slice, with its ``date``."""
+    sliced = with_bounded_slices(events, rules) if purchases else with_slices(events, rules.timeout_micros)
+    return to_spans(sliced, SLICE_KEY, rules, purchases=purchases).drop("slice_no")
+
+
 def to_spans(
     events: DataFrame, keys: Sequence[str], rules: SessionRules, *also: Column, purchases: bool = True
 ) -> DataFrame:
@@ -95,14 +104,21 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], rules: SessionRules, *als
     return spans.groupBy(*keys).agg(*columns, *also)
 
 
-def number_sessions(spans: DataFrame, timeout_micros: Column | int, within: Sequence[str] = USER_DAY) -> DataFrame:
-    """Add to each span the time of the event before it, ``previous_ts``, and its ``session_idx`` from 1."""
-    in_time = Window.partitionBy(*within).orderBy("start_ts")
-    before = in_time.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = starts_session("previous_ts", "start_ts", timeout_micros)
-    linked = spans.withColumn("previous_ts", F.max("end_ts").over(before))
-    return linked.withColumn("session_idx", F.count_if(starts).over(so_far))
+def link_spans(spans: DataFrame, within: Sequence[str] = USER_DAY) -> DataFrame:
+    """Add to each span the time of the latest event in the spans before it, ``previous_ts``."""
+    before = Window.partitionBy(*within).orderBy("start_ts").rowsBetween(Window.unboundedPreceding, -1)
+    return spans.withColumn("previous_ts", F.max("end_ts").over(before))
+
+
+def session_index(timeout_micros: int, within: Sequence[str] = USER_DAY) -> Column:
+    """For linked spans, the running count of session starts."""
+    so_far = Window.partitionBy(*within).orderBy("start_ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.count_if(starts_session("previous_ts", "start_ts", timeout_micros)).over(so_far)
+
+
+def number_sessions(spans: DataFrame, timeout_micros: int, within: Sequence[str] = USER_DAY) -> DataFrame:
+    """Link spans and add the ``session_idx`` of each, from 1."""
+    return link_spans(spans, within).withColumn("session_idx", session_index(timeout_micros, within))
 
 
 def join_into_sessions(spans: DataFrame, rules: SessionRules, within: Sequence[str] = USER_DAY) -> DataFrame:
@@ -110,7 +126,7 @@ def join_into_sessions(spans: DataFrame, rules: SessionRules, within: Sequence[s
     return merge_spans(number_sessions(spans, rules.timeout_micros, within), [*within, "session_idx"], rules)
 
 
-def starts_session(previous_ts: str, ts: str, timeout_micros: Column | int) -> Column:
+def starts_session(previous_ts: str, ts: str, timeout_micros: int) -> Column:
     """True without an earlier event and after a gap strictly longer than the timeout."""
     return F.coalesce(elapsed_micros(previous_ts, ts) > timeout_micros, F.lit(True))
 

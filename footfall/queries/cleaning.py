@@ -9,19 +9,19 @@ from footfall.functions.times import event_date
 from footfall.operators import cleaning, dedupe, quality
 from footfall.plans import silver as silver_plan
 from footfall.rules import EVENT_FIELDS, EVENT_KEY
-from footfall.runtime import scratch_folder
+from footfall.runtime import scratch_folder, spread
 from footfall.sources.layers import quarantine_layer, silver_layer
 from footfall.sources.tables import read_table
 
 
 def normalize_events(spark: SparkSession, tables: str) -> DataFrame:
     """Every bronze event with its five fields typed and normalised; unusable values are null."""
-    return cleaning.normalize_events(read_table(spark, tables, "bronze_events")).select("row_id", *EVENT_FIELDS)
+    return cleaning.normalize_events(_bronze(spark, tables)).select("row_id", *EVENT_FIELDS)
 
 
 def validate_events(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each bronze event is valid, and otherwise the first reason to reject it."""
-    judged = cleaning.judge_events(read_table(spark, tables, "bronze_events"))
+    judged = cleaning.judge_events(_bronze(spark, tables))
     return judged.selectExpr("row_id", "day", "reason IS NULL AS is_valid", "reason")
 
 
@@ -32,7 +32,7 @@ def strict_url_rejects(spark: SparkSession, tables: str) -> DataFrame:
 
 def dedupe_first(spark: SparkSession, tables: str) -> DataFrame:
     """Valid events under the policy that the first arrival wins, with the number of copies dropped."""
-    valid = cleaning.valid_events(cleaning.judge_events(read_table(spark, tables, "bronze_events")))
+    valid = cleaning.valid_events(cleaning.judge_events(_bronze(spark, tables)))
     copies = valid.select(*EVENT_FIELDS, *cleaning.LOAD_ORDER)
     firsts = dedupe.dedupe_first(copies, EVENT_KEY, cleaning.LOAD_ORDER, F.expr("count(*) - 1 AS dropped"))
     return firsts.select(*EVENT_KEY, "row_id", "referrer", "device", "dropped")
@@ -46,18 +46,18 @@ def dedupe_last(spark: SparkSession, tables: str) -> DataFrame:
 
 def recover_outside_day(spark: SparkSession, tables: str) -> DataFrame:
     """Events that are missing from silver only because they came in another day's drop."""
-    return cleaning.recoverable_events(read_table(spark, tables, "bronze_events"))
+    return cleaning.recoverable_events(_bronze(spark, tables))
 
 
 def clean_to_silver(spark: SparkSession, tables: str) -> DataFrame:
     """Clean the bronze events into stored silver and quarantine tables, and return silver."""
-    silver, _ = _clean(read_table(spark, tables, "bronze_events"))
+    silver, _ = _clean(_bronze(spark, tables))
     return silver
 
 
 def reconcile_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Clean the bronze events, then check per day that the stored tables account for every row."""
-    bronze = read_table(spark, tables, "bronze_events")
+    bronze = _bronze(spark, tables)
     silver, quarantine = _clean(bronze)
     return quality.reconcile_counts(cleaning.judge_events(bronze), quarantine, silver)
 
@@ -70,6 +70,10 @@ def upsert_views(spark: SparkSession, tables: str) -> DataFrame:
     return silver.read(spark)
 
 
+def _bronze(spark: SparkSession, tables: str) -> DataFrame:
+    return spread(read_table(spark, tables, "bronze_events"))
+
+
 def _clean(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     spark = bronze.sparkSession
     root = scratch_folder(spark, "cleaning")

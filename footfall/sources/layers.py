@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.rules import EVENT_KEY
-from footfall.runtime import concurrently
+from footfall.runtime import concurrently, input_bytes
 from footfall.sources.storage import Folder
 from footfall.sources.tables import EVENT_COLUMNS, LINEAGE_COLUMNS, RAW_EVENT_COLUMNS, empty_table
 
 _BACKUPS = "_merge_backups"
+_SMALL_INPUT_BYTES = 32 << 20
+_SMALL_INPUT_WRITERS = 16
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,7 @@ class Layer:
         self._undo_unfinished_merges(spark)
         touched = partition_values(batch, self.partition_by[0])
         if not self._stored(spark, touched):
-            self._overwrite(combine(empty_table(spark, self.schema), batch))
+            self._overwrite(combine(empty_table(spark, self.schema), batch), touched)
             return
         with Folder(spark, f"{self.root}/{_BACKUPS}").workspace() as backup:
             self.read(spark, touched).write.mode("append").parquet(f"{backup}/rows")
@@ -88,16 +90,25 @@ class Layer:
     def _replace(self, rows: DataFrame, partitions: Collection[Any]) -> None:
         spark = rows.sparkSession
         old_files = self._one_file_per_folder(spark, partitions)
-        self._overwrite(rows)
+        self._overwrite(rows, partitions)
         # Dynamic overwrite skips the folders that get no rows. They are the ones that still hold their old files.
         self._write_empty(spark, filter(Folder(spark, self.root).has, old_files))
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        # Unlike repartition, the rebalance hint lets adaptive execution split a large day over many tasks.
-        sized = rows.selectExpr(*self._columns(rows.sparkSession)).hint("rebalance", *self.partition_by)
-        writer = sized.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
+    def _overwrite(self, rows: DataFrame, partitions: Collection[Any] = ()) -> None:
+        placed = self._for_writers(rows.selectExpr(*self._columns(rows.sparkSession)), partitions)
+        writer = placed.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.root)
 
+    def _for_writers(self, rows: DataFrame, partitions: Collection[Any]) -> DataFrame:
+        """Bring each folder's rows together, so that not every task writes a small file to every folder."""
+        if input_bytes(rows) <= _SMALL_INPUT_BYTES:
+            # Here the cost lies in opening files, and adaptive execution would leave them all to one task.
+            return rows.repartition(_SMALL_INPUT_WRITERS, *self.partition_by)
+        if len(partitions) == len(self.partition_by) == 1:
+            return rows
+        # Unlike repartition, the rebalance hint lets adaptive execution split a large day over many tasks.
+        return rows.hint("rebalance", *self.partition_by)
+
     def _write_empty(self, spark: SparkSession, files: Iterable[str]) -> None:
         """Overwrite the partition folder of each file with a table that has no rows."""
         nothing = empty_table(spark, self.schema).drop(*self.partition_by)

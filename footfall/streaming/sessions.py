@@ -86,9 +86,8 @@ class SessionStream:
         state.write_text(f"{slot}/progress.json", json.dumps({"batch_id": batch_id, "horizon": horizon}))
 
     def _sessions(self, settled: DataFrame, batch_id: int) -> DataFrame:
-        sliced = spans.with_slices(settled, spans.slice_width(settled, self.rules.timeout_micros, self.rules.slice_rows))
-        pieces = spans.to_spans(sliced, spans.SLICE_KEY, self.rules)
-        return spans.join_into_sessions(self._with_carried(pieces.drop("slice_no"), "sessions", batch_id), self.rules)
+        pieces = self._with_carried(spans.slice_events(settled, self.rules), "sessions", batch_id)
+        return spans.join_into_sessions(pieces, self.rules)
 
     def _emit(self, sessions: DataFrame, batch_id: int) -> None:
         described = describe_sessions(sessions, self.rules).withColumnRenamed("purchases_in_session", "purchases")
