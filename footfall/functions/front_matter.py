@@ -61,7 +61,7 @@ def _decode(block: str) -> tuple[dict, dict, dict, bool]:
         return {}, {}, {}, True
     texts = {key: text for key, value in keys.items() if (text := _as_text(value)) is not None}
     flags = {key: value for key, value in keys.items() if isinstance(value, bool)}
-    lists = {key: list(filter(None, map(_as_text, value))) for key, value in keys.items() if isinstance(value, list)}
+    lists = {key: _entries(value) for key, value in keys.items() if isinstance(value, list | dict)}
     return texts, flags, lists, False
 
 
@@ -79,12 +79,17 @@ def _load_yaml(source: str) -> dict[str, Any]:
     }
 
 
-def _scalar(node: Any) -> str | bool | None:
+def _scalar(node: Any) -> str | bool | dict | None:
+    """The value of a scalar node. Anything nested reads as an empty mapping."""
     if not isinstance(node, yaml.ScalarNode):
-        return None
+        return {}
     return node.value if node.style else _KEYWORDS.get(node.value, node.value)
 
 
+def _entries(value: list | dict) -> list[str]:
+    return [text for text in map(_as_text, value) if text] if isinstance(value, list) else []
+
+
 def _as_text(value: Any) -> str | None:
     if isinstance(value, bool):
         return str(value).lower()

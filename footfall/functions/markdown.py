@@ -87,24 +87,27 @@ def find_links(prose: Column | str) -> Column:
 
 
 def link_parts(link: Column) -> dict[str, Column]:
-    """Split a link of ``find_links`` into ``syntax, is_embed, target, anchor, label`` and ``kind``."""
+    """Split a link of ``find_links`` into ``syntax, is_embed, target, anchor`` and ``label``."""
     is_wiki = link.rlike(r"\A!?\[\[")
 
     def part(in_wikilink: str, in_markdown: str) -> Column:
         found = F.when(is_wiki, F.regexp_extract(link, in_wikilink, 1))
         return null_if_empty(strip(found.otherwise(F.regexp_extract(link, in_markdown, 1))))
 
-    target = part(r"\[\[([^#|\]]*)", r"\]\(([^#)]*)")
     return {
         "syntax": F.when(is_wiki, "wiki").otherwise("markdown"),
         "is_embed": link.startswith("!"),
-        "target": target,
+        "target": part(r"\[\[([^#|\]]*)", r"\]\(([^#)]*)"),
         "anchor": part(r"\[\[[^#|]*#([^|\]]*)", r"\]\([^#]*#([^)]*)"),
         "label": part(r"\|([^\]]*)", r"\[([^\]]*)"),
-        "kind": F.when(F.isnull(target), "same_page").when(target.rlike(SCHEME), "external").otherwise("internal"),
     }
 
 
+def link_kind(target: Column) -> Column:
+    """Whether a link's target is the ``same_page``, ``external`` or ``internal``."""
+    return F.when(F.isnull(target), "same_page").when(target.rlike(SCHEME), "external").otherwise("internal")
+
+
 def heading_lines(content: Column | str, max_level: int = 6) -> Column:
     """The heading lines outside fenced code, down to ``max_level``."""
     return F.regexp_extract_all(without_fenced_blocks(content), F.lit(rf"{_BY_LINE}^#{{1,{max_level}}} .*"), 0)

@@ -13,7 +13,7 @@ from footfall.operators import spans
 from footfall.operators.ranking import top_k
 from footfall.operators.skew import lookup
 from footfall.rules import SESSION_KEY, CleaningRules, SessionRules
-from footfall.runtime import checkpoint
+from footfall.runtime import materialize
 
 
 def step_labels(steps: Sequence[str]) -> list[str]:
@@ -108,7 +108,7 @@ def custom_funnels(events: DataFrame, specs: DataFrame, rules: SessionRules = Se
     Depth depends only on the order of a session's first visits to funnel pages. Sessions are counted per
     such order, and each order is then tried against the funnels whose entrance it contains.
     """
-    orders = checkpoint(_first_visit_orders(events, specs, rules))
+    orders = materialize(_first_visit_orders(events, specs, rules))
     entrances = orders.withColumn("entrance", F.explode("first_visits"))
     tried = lookup(entrances, specs.withColumn("entrance", F.get("steps", 0)), "entrance")
     steps_taken = F.explode(F.sequence(F.lit(1), funnel_depth("first_visits", "steps")))

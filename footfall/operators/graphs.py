@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import lookup
-from footfall.runtime import checkpoint
+from footfall.runtime import materialize
 
 _LOCAL_EDGES = 1_000_000
 
@@ -38,7 +38,7 @@ def local_graph_sizes(edges: DataFrame) -> DataFrame:
     """
     loops = edges.where("src = dst").groupBy(F.expr("src AS node")).agg(F.expr("count(*) AS loops"))
     upward = "src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)"
-    links = checkpoint(
+    links = materialize(
         with_degrees(edges.where("src != dst"))
         .groupBy(F.expr(f"if({upward}, src, dst) AS low"), F.expr(f"if({upward}, dst, src) AS high"))
         .agg(F.expr("count(*) AS weight"))
@@ -48,7 +48,9 @@ def local_graph_sizes(edges: DataFrame) -> DataFrame:
     triangles = lookup(sides, above.selectExpr("low AS high", "above_low AS above_high"), "high").selectExpr(
         "*", "explode(array_intersect(map_keys(above_low), map_keys(above_high))) AS top"
     )
-    opposite = triangles.selectExpr("stack(3, low, above_high[top], high, above_low[top], top, weight) AS (node, edges)")
+    opposite = triangles.selectExpr(
+        "stack(3, low, above_high[top], high, above_low[top], top, weight) AS (node, edges)"
+    )
 
     ends = links.selectExpr("stack(2, low, high, high, low) AS (node, other)", "weight")
     adjacent = lookup(ends, loops.withColumnRenamed("node", "other"), "other", "left").selectExpr(
@@ -76,7 +78,7 @@ def neighbourhood(edges: DataFrame, seeds: DataFrame, depth: int) -> DataFrame:
     reached = frontier = seeds.selectExpr("seed", "seed AS node", "0L AS hops")
     for hops in range(1, depth + 1):
         found = lookup(steps, frontier, "node").selectExpr("seed", "next AS node", f"{hops}L AS hops")
-        reached = checkpoint(reached.unionByName(found).groupBy("seed", "node").agg(F.min("hops").alias("hops")))
+        reached = materialize(reached.unionByName(found).groupBy("seed", "node").agg(F.min("hops").alias("hops")))
         frontier = reached.where(f"hops = {hops}")
         if hops < depth and frontier.isEmpty():
             break
@@ -92,11 +94,11 @@ def shortest_chains(edges: DataFrame) -> DataFrame:
     Knowing all chains up to length n, each shortest chain up to 2n is one of exactly n followed by a known
     one. So the number of passes grows with the logarithm of the longest chain.
     """
-    chains, known = checkpoint(edges.selectExpr("src", "dst", "1L AS length").distinct()), 1
+    chains, known = materialize(edges.selectExpr("src", "dst", "1L AS length").distinct()), 1
     while not (longest := chains.where(f"length = {known}")).isEmpty():
         onward = chains.selectExpr("src AS via", "dst", f"length + {known} AS length")
         extended = lookup(longest.selectExpr("src", "dst AS via"), onward, "via").drop("via")
-        chains = checkpoint(chains.unionByName(extended).groupBy("src", "dst").agg(F.min("length").alias("length")))
+        chains = materialize(chains.unionByName(extended).groupBy("src", "dst").agg(F.min("length").alias("length")))
         known *= 2
     return chains
 
@@ -114,9 +116,9 @@ def connected_components(edges: DataFrame, local_edges: int = _LOCAL_EDGES) -> D
 
     passes = []
     remaining = edges.select("src", "dst")
-    while not (stars := checkpoint(_local_stars(remaining.where("src != dst"), local_edges))).isEmpty():
+    while not (stars := materialize(_local_stars(remaining.where("src != dst"), local_edges))).isEmpty():
         choices = stars.selectExpr("stack(2, src, dst, dst, dst) AS (node, centre)")
-        moves = checkpoint(choices.groupBy("node").agg(F.expr(f"{first('centre')} AS component")))
+        moves = materialize(choices.groupBy("node").agg(F.expr(f"{first('centre')} AS component")))
         passes.append(moves)
         for end in ("src", "dst"):
             stars = lookup(stars.withColumnRenamed(end, "node"), moves, "node").drop("node")
@@ -126,7 +128,7 @@ def connected_components(edges: DataFrame, local_edges: int = _LOCAL_EDGES) -> D
     labels = passes.pop() if passes else stars.selectExpr("src AS node", "dst AS component")
     for moves in reversed(passes):
         onward = lookup(moves, labels.selectExpr("node AS component", "component AS final"), "component", "left")
-        labels = checkpoint(onward.selectExpr("node", "nvl(final, component) AS component"))
+        labels = materialize(onward.selectExpr("node", "nvl(final, component) AS component"))
     return labels
 
 

@@ -12,7 +12,7 @@ from footfall.operators.ranking import top_k
 from footfall.operators.skew import with_group_total
 from footfall.operators.spans import SLICE_KEY, USER_DAY
 from footfall.rules import SESSION_KEY, SessionRules
-from footfall.runtime import checkpoint
+from footfall.runtime import materialize
 
 SEPARATOR = " > "
 EXIT = "(exit)"
@@ -47,7 +47,7 @@ def top_journeys(
     bought = (purchases_of("effect", rules.steps) > 0).alias("bought")
     while True:
         sessions = spans.merge_spans(parts, [*SESSION_KEY, "chars"], rules, _concatenated(f"chars <= {long_chars}"))
-        counts = checkpoint(
+        counts = materialize(
             sessions.groupBy(bought, "chars", "journey").agg(
                 F.expr("count(*) AS sessions"), F.expr("count(DISTINCT user_id) AS users")
             )
@@ -80,7 +80,7 @@ def page_transitions(events: DataFrame, rules: SessionRules = SessionRules()) ->
     pairs = moves.groupBy("path", F.expr(f"nvl(next.path, '{EXIT}') AS next_path")).agg(
         F.expr("count(*) AS moves"), F.avg(elapsed_seconds("ts", "next.ts")).alias("mean_seconds")
     )
-    with_views = with_group_total(checkpoint(pairs), ["path"], "views", salt_by="next_path", value="moves")
+    with_views = with_group_total(materialize(pairs), ["path"], "views", salt_by="next_path", value="moves")
     return with_views.selectExpr("path", "next_path", "moves", "moves / views AS share", "mean_seconds")
 
 

@@ -1,23 +1,23 @@
-"""Models of visitor behaviour. Spark reduces the events to features, and MLlib fits and applies the models."""
+"""Models of visitor behaviour. Spark reduces the events to features, and MLlib fits the models."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.times import HOUR_MICROS, micros_of_day
 from footfall.rules import SESSION_KEY, CleaningRules, SessionRules
-from footfall.runtime import checkpoint
+from footfall.runtime import materialize
 
 SEGMENT_FEATURES = ("sessions", "purchases", "events", "avg_session_duration_sec")
 
-_LEAST_PROBABILITY = 1e-4
+# Keeps probabilities strictly between 0 and 1.
+_MOST_LOG_ODDS = 30.0
 
 
 def behaviour_features(sessions: DataFrame) -> DataFrame:
@@ -41,26 +41,17 @@ def behaviour_features(sessions: DataFrame) -> DataFrame:
     return timed.groupBy("user_id").agg(F.array(*map(F.expr, features)).cast("array<float>").alias("features"))
 
 
-def bot_scores(sessions: DataFrame, verdicts: DataFrame, seed: int = 0) -> DataFrame:
-    """Score every user from 0 to 1 with a random forest that learns from ``verdicts`` (``user_id, is_bot``).
+def bot_scores(sessions: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Score every user from 0 to 1 by a logistic regression that learns from ``verdicts`` (``user_id, is_bot``).
 
     One positive verdict makes a user's ``label`` true. A quarter of the labelled users, picked by a hash of
     the id, form the ``holdout`` split: they play no part in training, so the scores can be judged on them.
     """
     labels = verdicts.groupBy("user_id").agg(F.expr("bool_or(is_bot) AS label"))
     split = "CASE WHEN label IS NULL THEN 'unlabelled' WHEN sha1(user_id) < '4' THEN 'holdout' ELSE 'train' END"
-    users = checkpoint(behaviour_features(sessions).join(labels, "user_id", "left").withColumn("split", F.expr(split)))
-    users = users.withColumn("features", array_to_vector(F.col("features")))
-    train = users.where("split = 'train'").withColumn("target", F.expr("double(label)"))
-    if not _has_both_outcomes(train):
-        return users.select("user_id", "split", "label", F.lit(0.5).alias("bot_score"))
-
-    # The forest samples rows by their position, so fix that position to get the same model from the same labels.
-    tasks = sessions.sparkSession.sparkContext.defaultParallelism
-    forest = RandomForestClassifier(labelCol="target", numTrees=60, maxDepth=6, minInstancesPerNode=5, seed=seed)
-    model = forest.fit(train.repartition(tasks, "user_id").sortWithinPartitions("user_id"))
-    score = vector_to_array(F.col("probability"))[1]
-    return model.transform(users).select("user_id", "split", "label", score.alias("bot_score"))
+    users = materialize(behaviour_features(sessions).join(labels, "user_id", "left").withColumn("split", F.expr(split)))
+    examples = users.where("split = 'train'").selectExpr("features", "label AS outcome", "1 AS count")
+    return _with_probability(users, examples).selectExpr("user_id", "split", "label", "probability AS bot_score")
 
 
 def purchase_propensity(
@@ -76,21 +67,12 @@ def purchase_propensity(
     """
     categories = {"entry_path": rules.steps, "entry_referrer": cleaning.sources, "entry_device": cleaning.devices}
     indicators = [F.equal_null(name, F.lit(value)) for name, values in categories.items() for value in values]
-    visits = checkpoint(
-        sessions.select(*SESSION_KEY, F.expr("purchases_in_session > 0 AS bought"), F.array(*indicators).alias("traits"))
-    )
+    features = F.array(*indicators).alias("features")
+    visits = materialize(sessions.select(*SESSION_KEY, F.expr("purchases_in_session > 0 AS bought"), features))
     last_dates = visits.select("date").distinct().orderBy(F.desc("date")).limit(test_dates)
     in_test = F.col("date") >= F.lit(last_dates.agg(F.min("date")).first()[0])
-    features = array_to_vector(F.col("traits").cast("array<double>"))
-
-    train = checkpoint(visits.where(~in_test).groupBy("traits", F.expr("double(bought) AS target")).count())
-    test = visits.where(in_test).withColumn("features", features)
-    if not _has_both_outcomes(train):
-        return test.select(*SESSION_KEY, "bought", F.lit(0.5).alias("probability"))
-    regression = GeneralizedLinearRegression(family="binomial", labelCol="target", weightCol="count", regParam=0.01)
-    scored = regression.fit(train.withColumn("features", features)).transform(test)
-    probability = F.least(F.greatest("prediction", F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
-    return scored.select(*SESSION_KEY, "bought", probability.alias("probability"))
+    examples = materialize(visits.where(~in_test).groupBy("features", F.expr("bought AS outcome")).count())
+    return _with_probability(visits.where(in_test), examples).drop("features")
 
 
 def user_segments(users: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
@@ -98,7 +80,7 @@ def user_segments(users: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
 
     Segments are numbered from 1 by rising activity. ``distance`` is that to the mean of the user's segment.
     """
-    logs = checkpoint(users.select("user_id", *(F.log1p(name).alias(name) for name in SEGMENT_FEATURES)))
+    logs = materialize(users.select("user_id", *(F.log1p(name).alias(name) for name in SEGMENT_FEATURES)))
     if logs.isEmpty():
         return logs.selectExpr("user_id", "0L AS segment", "0D AS distance")
     points = logs.select("user_id", _standardised(logs, SEGMENT_FEATURES).alias("point"))
@@ -116,15 +98,28 @@ def user_segments(users: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     return assigned.select("user_id", "segment", _distance(own_mean).alias("distance"))
 
 
-def _has_both_outcomes(train: DataFrame) -> bool:
-    return bool(train.agg(F.expr("min(target) < max(target)")).first()[0])
+def _with_probability(rows: DataFrame, examples: DataFrame) -> DataFrame:
+    """Fit ``examples`` (``features, outcome, count``) and add each row's ``probability`` of a true outcome.
+
+    Unless both outcomes occur there is nothing to learn, and it is one half.
+    """
+    if not examples.agg(F.expr("min(outcome) < max(outcome)")).first()[0]:
+        return rows.withColumn("probability", F.lit(0.5))
+    vector = array_to_vector(F.col("features").cast("array<double>")).alias("vector")
+    regression = LogisticRegression(featuresCol="vector", labelCol="target", weightCol="count", regParam=0.01, tol=1e-4)
+    model = regression.fit(examples.select(vector, F.expr("double(outcome) AS target"), "count"))
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.get("features", place).cast("double") * weight for place, weight in enumerate(weights))
+    log_odds = F.least(F.greatest(sum(terms, F.lit(model.intercept)), F.lit(-_MOST_LOG_ODDS)), F.lit(_MOST_LOG_ODDS))
+    return rows.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def _standardised(rows: DataFrame, columns: Sequence[str]) -> Column:
     """The columns as an array, each scaled to mean 0 and deviation 1, or 0 if it is constant."""
     moments = [F.expr(f"struct(avg({name}), stddev_pop({name}), min({name}) < max({name}))") for name in columns]
     scales = zip(columns, rows.agg(*moments).first(), strict=True)
-    return F.array(*((F.col(name) - mean) / spread if varies else F.lit(0.0) for name, (mean, spread, varies) in scales))
+    axes = [(F.col(name) - mean) / spread if varies else F.lit(0.0) for name, (mean, spread, varies) in scales]
+    return F.array(*axes)
 
 
 def _distance(other: Column) -> Column:

@@ -55,8 +55,8 @@ def payload_keys(parsed: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> Dat
     """
     objects = parsed.where("payload IS NOT NULL")
     shapes = objects.groupBy("day", strict_json.shape_of("payload").alias("shape")).count()
-    entries = shapes.select("day", "count", F.explode_outer(strict_json.typed_keys("shape")).alias("json_key", "json_type"))
-    counts = entries.dropna().groupBy("day", "json_key", "json_type").agg(F.sum("count").alias("lines"))
+    entries = shapes.select("*", F.explode(strict_json.typed_keys("shape")).alias("json_key", "json_type"))
+    counts = entries.groupBy("day", "json_key", "json_type").agg(F.sum("count").alias("lines"))
     totals = shapes.groupBy("day").agg(F.sum("count").alias("objects"))
     shares = lookup(counts, totals, "day").selectExpr(*counts.columns, "lines / objects AS share")
     return shares.withColumn("is_extra", ~F.col("json_key").isin(*fields))

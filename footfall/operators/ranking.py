@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.runtime import checkpoint
+from footfall.runtime import materialize
 
 
 def top_k(rows: DataFrame, k: int, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
@@ -28,7 +28,7 @@ def rank_all(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] =
     the rows of its group in earlier ranges, which takes only one count per group and range to work out.
     """
     ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    placed = checkpoint(ranges.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    placed = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
     sizes = placed.groupBy(*by, "_range").agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
     last_rank = F.sum("size").over(Window.partitionBy(*by).orderBy("_range"))
     shifts = sizes.select(*by, "_range", (last_rank - F.col("last_id")).alias("_shift"))

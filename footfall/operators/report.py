@@ -9,6 +9,7 @@ from string import Formatter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.text import null_if_empty
 from footfall.operators.funnels import step_labels
 from footfall.rules import SessionRules
 
@@ -124,11 +125,15 @@ def _table_bodies(marts: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, (rows, order, line) in sections.items()
     ]
-    body = F.expr("nullif(array_join(sort_array(collect_list(struct(place, line))).line, '\n'), '')")
-    return reduce(DataFrame.unionByName, lines).groupBy("day").pivot("section", list(sections)).agg(body)
+
+    def body(name: str) -> Column:
+        in_order = F.expr(f"sort_array(collect_list(struct(place, line)) FILTER (WHERE section = '{name}')).line")
+        return null_if_empty(F.array_join(in_order, "\n")).alias(name)
+
+    return reduce(DataFrame.unionByName, lines).groupBy("day").agg(*map(body, sections))
 
 
 def _empty_funnel(rules: SessionRules) -> str:
     """The funnel keeps its rows on a day without sessions."""
     everyone, *steps = step_labels(rules.steps)
-    return "\n".join([f"| {everyone} | 0 | 1.0000 | 1.0000 |", *(f"| {step} | 0 | 0.0000 | 0.0000 |" for step in steps)])
+    return f"| {everyone} | 0 | 1.0000 | 1.0000 |" + "".join(f"\n| {step} | 0 | 0.0000 | 0.0000 |" for step in steps)

@@ -78,10 +78,10 @@ def sessions_per_timeout(events: DataFrame, timeouts: Sequence[int], rules: Sess
     """The sessions for each ``timeout_min``, from one pass: the slices of the shortest suit them all."""
     pieces = spans.link_spans(spans.slice_events(events, replace(rules, timeout_min=min(timeouts))))
     numberings = [
-        F.struct(F.expr(f"{timeout}L AS timeout_min"), spans.session_index(timeout * MINUTE_MICROS).alias("session_idx"))
-        for timeout in set(timeouts)
+        F.struct(F.expr(f"{minutes}L"), spans.session_index(minutes * MINUTE_MICROS)) for minutes in set(timeouts)
     ]
-    copies = pieces.withColumn("numberings", F.array(*numberings)).selectExpr("*", "inline(numberings)")
+    numbered = pieces.withColumn("numberings", F.array(*numberings))
+    copies = numbered.selectExpr("*", "inline(numberings) AS (timeout_min, session_idx)")
     return describe_sessions(spans.merge_spans(copies, [*SESSION_KEY, "timeout_min"], rules), rules, ["timeout_min"])
 
 

@@ -44,8 +44,9 @@ def content_index(pages: DataFrame, files: DataFrame, rules: SiteRules) -> DataF
     """One row per published page of a catalogue, with the distinct slugs that it ``links`` to."""
     internal = site_links(pages, files, rules).where("kind = 'internal'")
     targets = internal.groupBy("slug").agg(F.expr("sort_array(collect_set(target_slug)) AS links"))
-    return pages.join(targets, "slug", "left").selectExpr(
-        "slug", "file_path", "title", "tags", "nvl(links, array()) AS links", "text", "summary AS description", "modified"
+    linked = pages.join(targets, "slug", "left").withColumn("links", F.expr("nvl(links, array())"))
+    return linked.selectExpr(
+        "slug", "file_path", "title", "tags", "links", "text", "summary AS description", "modified"
     )
 
 

@@ -10,7 +10,7 @@ from footfall.functions.text import strip
 from footfall.operators.graphs import shortest_chains
 from footfall.operators.site.links import page_links
 from footfall.operators.skew import lookup
-from footfall.runtime import checkpoint, evaluate_once
+from footfall.runtime import evaluate_once, materialize
 
 
 def resolve_embeds(links: DataFrame, pages: DataFrame, files: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def resolve_embeds(links: DataFrame, pages: DataFrame, files: DataFrame) -> Data
     Embedded pages are cut into addressable fragments once, however often they are embedded.
     """
     holders = files.groupBy(F.expr("slug AS target_slug")).agg(F.expr("bool_or(is_note) AS has_note"))
-    embeds = checkpoint(lookup(links.where("is_embed"), holders.where("NOT has_note"), "target_slug", "left_anti"))
+    embeds = materialize(lookup(links.where("is_embed"), holders.where("NOT has_note"), "target_slug", "left_anti"))
     requests = embeds.selectExpr("target_slug", "nvl(anchor, '') AS anchor").distinct()
     targets = pages.selectExpr("slug AS target_slug", "content")
     fragments = _fragments(targets.join(embeds.select("target_slug").distinct(), "target_slug", "left_semi"))

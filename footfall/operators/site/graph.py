@@ -11,7 +11,7 @@ from footfall.functions.slugs import INDEX
 from footfall.operators.graphs import connected_components, local_graph_sizes
 from footfall.operators.site.links import page_links
 from footfall.operators.skew import lookup
-from footfall.runtime import checkpoint
+from footfall.runtime import materialize
 
 TAG_PREFIX = "tags/"
 
@@ -19,12 +19,12 @@ TAG_PREFIX = "tags/"
 def site_edges(
     links: DataFrame, pages: DataFrame, show_tags: bool = True, hidden_tags: Sequence[str] = ()
 ) -> DataFrame:
-    """The checkpointed edges ``src, dst, kind``: a ``link`` between pages, or from a page to its ``tag``."""
+    """The materialised edges ``src, dst, kind``: a ``link`` between pages, or from a page to its ``tag``."""
     edges = page_links(links, pages).withColumn("kind", F.lit("link"))
     if show_tags:
         tagged = pages.selectExpr("slug", "explode(tags) AS tag").where(~F.col("tag").isin(*hidden_tags))
         edges = edges.unionByName(tagged.selectExpr("slug AS src", f"'{TAG_PREFIX}' || tag AS dst", "'tag' AS kind"))
-    return checkpoint(edges)
+    return materialize(edges)
 
 
 def local_graphs(edges: DataFrame, pages: DataFrame) -> DataFrame:
@@ -44,6 +44,8 @@ def link_islands(links: DataFrame, pages: DataFrame) -> DataFrame:
     components = connected_components(page_links(links, pages)).withColumnRenamed("node", "slug")
     labelled = pages.join(components, "slug", "left").selectExpr("slug", "nvl(component, slug) AS component")
     islands = labelled.groupBy("component").agg(
-        F.expr("min(slug) AS island"), F.expr("count(*) AS island_size"), F.expr(f"bool_or(slug = '{INDEX}') AS has_home")
+        F.expr("min(slug) AS island"),
+        F.expr("count(*) AS island_size"),
+        F.expr(f"bool_or(slug = '{INDEX}') AS has_home"),
     )
     return lookup(labelled, islands, "component").drop("component")

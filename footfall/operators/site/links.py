@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import slugs
-from footfall.functions.markdown import link_parts
+from footfall.functions.markdown import link_kind, link_parts
 from footfall.operators.skew import lookup, with_group_total
 from footfall.rules import SiteRules
-from footfall.runtime import checkpoint, evaluate_once
+from footfall.runtime import evaluate_once, materialize
 
 LINK_COLUMNS = ("position", "syntax", "is_embed", "target", "anchor", "label", "kind")
 
@@ -20,7 +20,9 @@ LINK_COLUMNS = ("position", "syntax", "is_embed", "target", "anchor", "label", "
 def extract_links(notes: DataFrame) -> DataFrame:
     """One row per entry of ``written_links``: the note's ``file_path`` and ``slug``, and the ``LINK_COLUMNS``."""
     written = notes.selectExpr("file_path", "slug", "posexplode(written_links) AS (place, link)")
-    links = evaluate_once(written, **link_parts(F.col("link"))).withColumn("position", F.expr("place + 1L"))
+    parts = link_parts(F.col("link"))
+    targeted = evaluate_once(written, target=parts.pop("target"))
+    links = targeted.withColumns(parts | {"position": F.expr("place + 1L"), "kind": link_kind(F.col("target"))})
     return links.select("file_path", "slug", *LINK_COLUMNS)
 
 
@@ -85,7 +87,7 @@ def page_links(links: DataFrame, pages: DataFrame) -> DataFrame:
 def backlinks(links: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per page and page that links to it. A popular page's sources are never gathered in one place."""
     titled = page_links(links, pages).join(pages.selectExpr("slug AS src", "title"), "src")
-    sources = checkpoint(titled.selectExpr("dst AS slug", "src AS source_slug", "title AS source_title"))
+    sources = materialize(titled.selectExpr("dst AS slug", "src AS source_slug", "title AS source_title"))
     return with_group_total(sources, ["slug"], "backlinks", salt_by="source_slug")
 
 

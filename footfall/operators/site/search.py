@@ -57,14 +57,14 @@ def search(index: DataFrame, searches: DataFrame, k: int = 8) -> DataFrame:
     """
     parsed = parse_searches(searches)
     terms = parsed.selectExpr("search_id", "in_tags", "tag_filter", "size(terms) AS needed", "explode(terms) AS term")
-    prefixes = f"transform(sequence(1, least(length(token), {_JOIN_PREFIX})), size -> left(token, size))"
-    postings = _worth_reading(index, terms).selectExpr("*", f"explode({prefixes}) AS prefix")
+    prefixes = F.array(*(F.substring("token", 1, length + 1) for length in range(_JOIN_PREFIX)))
+    postings = _worth_reading(index, terms).withColumn("prefix", F.explode(prefixes))
     matches = lookup(postings, terms.withColumn("prefix", F.expr(f"left(term, {_JOIN_PREFIX})")), "prefix").where(
         "startswith(token, term) AND in_tags = (field = 'tags')"
     )
     complete = (
         matches.groupBy("search_id", "tag_filter", "needed", "field", "slug")
-        .agg(F.expr("size(collect_set(term)) AS found"), F.expr("min(first_position) AS first_position"))
+        .agg(F.expr("count(DISTINCT term) AS found"), F.expr("min(first_position) AS first_position"))
         .where("found = needed")
     )
     tagged = index.where("field = 'tags'").selectExpr("token AS tag_filter", "slug", "true AS has_tag")

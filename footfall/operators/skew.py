@@ -28,7 +28,7 @@ def with_group_total(
     """Add to each row the size of its group, or the group's sum of ``value``.
 
     A window would move each group into one task. Here groups are salted on the column ``salt_by``, and only
-    their at most ``SALTS`` subtotals meet. ``rows`` is read twice, so checkpoint it if it is costly.
+    their at most ``SALTS`` subtotals meet. ``rows`` is read twice, so materialise it if it is costly.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(SALTS)))
     subtotals = salted.groupBy(*by, "_salt").agg((F.count("*") if value is None else F.sum(value)).alias(name))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.funnel import compose_effects, effect_of_visits
-from footfall.functions.times import DAY_MICROS, SECOND_MICROS, elapsed_micros, event_date, micros_of_day
+from footfall.functions.times import SECOND_MICROS, elapsed_micros, event_date, micros_of_day
 from footfall.rules import SessionRules
 
 USER_DAY = ("user_id", "date")

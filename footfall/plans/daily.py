@@ -24,7 +24,7 @@ from footfall.operators.sessions import sessionize
 from footfall.plans.marts import publish_daily_marts
 from footfall.plans.silver import store_judged
 from footfall.rules import CleaningRules, SessionRules, utc_now
-from footfall.runtime import cached, checkpoint, scratch_folder, value_table
+from footfall.runtime import cached, concurrently, materialize, scratch_folder, value_table
 from footfall.sources.drops import ARRIVAL_ORDER, read_drops, write_drops
 from footfall.sources.layers import Layer, gold_layer, partition_values, quarantine_layer, silver_layer
 from footfall.sources.storage import Folder
@@ -91,10 +91,14 @@ def run_days(spark: SparkSession, settings: DailySettings, days: Collection[date
     """Run every stage for some days, replacing those days and no others. Returns their figures and reports."""
     warehouse = settings.warehouse
     lines = load_silver(spark, settings, days)
-    warehouse.gold.write(sessionize(warehouse.silver.read(spark, days), settings.sessions), days)
+    silver = warehouse.silver.read(spark, days)
+    counts, _ = concurrently(
+        spark,
+        lambda: materialize(coverage(lines, warehouse.quarantine.read(spark, days), silver)),
+        lambda: warehouse.gold.write(sessionize(silver, settings.sessions), days),
+    )
     marts = publish_daily_marts(warehouse.gold.read(spark, days), warehouse.marts, days, settings.sessions)
 
-    counts = coverage(lines, warehouse.quarantine.read(spark, days), warehouse.silver.read(spark, days))
     traffic = kpis(marts["sessions"], by=["date"]).withColumnRenamed("date", "day")
     alert = over_percent(F.expr("bad_lines + rejected_rows"), F.expr("bad_lines + bronze_rows"), QUARANTINE_LIMIT_PCT)
     marks = {"quarantine_alert": alert, "batch_id": F.lit(settings.batch_id).cast("long")}
@@ -110,10 +114,13 @@ def load_silver(spark: SparkSession, settings: DailySettings, days: Collection[d
     lines = read_drops(spark, settings.drops, days, settings.file_pattern)
     warehouse.completed.clear(spark, days)
     with cached(judge_lines(lines, settings.cleaning)) as judged:
-        requested = value_table(spark, "day", "date", days)
-        counts = checkpoint(requested.join(line_counts(judged), "day", "left").fillna(0))
         stamped = add_lineage(judged, settings.batch_id, settings.clock())
-        store_judged(stamped, ARRIVAL_ORDER, days, warehouse.silver, warehouse.quarantine)
+        requested = value_table(spark, "day", "date", days)
+        counts, _ = concurrently(
+            spark,
+            lambda: materialize(requested.join(line_counts(judged), "day", "left").fillna(0)),
+            lambda: store_judged(stamped, ARRIVAL_ORDER, days, warehouse.silver, warehouse.quarantine),
+        )
     return counts
 
 
@@ -146,7 +153,7 @@ def _write_reports(figures: DataFrame, marts: dict[str, DataFrame], settings: Da
         "gold_root": warehouse.gold.root,
         "report_root": warehouse.reports,
     }
-    reports = checkpoint(daily_report(figures, marts, context, settings.sessions))
+    reports = materialize(daily_report(figures, marts, context, settings.sessions))
     folder = Folder(figures.sparkSession, warehouse.reports)
     # One page of text per requested day, whatever the traffic was.
     for file_name, markdown in reports.select("file_name", "markdown").collect():

@@ -21,7 +21,7 @@ from footfall.operators.site.catalog import (
 from footfall.operators.site.links import alias_map
 from footfall.operators.site.search import search_index
 from footfall.rules import SiteRules
-from footfall.runtime import checkpoint, concurrently, spread
+from footfall.runtime import concurrently, materialize, spread
 from footfall.sources.layers import Layer, write_table
 from footfall.sources.trees import read_documents
 
@@ -58,14 +58,14 @@ def rebuild_site(changes: DataFrame, settings: SiteSettings) -> DataFrame:
     """Bring a built site up to date with file events. Returns the content index with each slug's ``status``."""
     spark = changes.sparkSession
     earlier = fingerprints(spark.read.parquet(f"{settings.output}/content_index"))
-    earlier = checkpoint(earlier.select("slug", "fingerprint"))
+    earlier = materialize(earlier.select("slug", "fingerprint"))
     merge_changes(changes, settings.catalog, settings.rules)
     return index_changes(earlier, _publish(spark, settings))
 
 
 def store_search_index(pages: DataFrame, folder: str) -> DataFrame:
-    """Write the search index sorted by token, so that a prefix touches few row groups, and read it back."""
-    return write_table(search_index(pages).orderBy("token", "field", "slug"), folder, "search_index")
+    """Write the search index in shards sorted by token, so that a prefix touches little of each, and read it back."""
+    return write_table(search_index(pages).sortWithinPartitions("token"), folder, "search_index")
 
 
 def catalog_layer(root: str) -> Layer:
@@ -90,7 +90,7 @@ def _in_buckets(files: DataFrame) -> DataFrame:
 def _publish(spark: SparkSession, settings: SiteSettings) -> DataFrame:
     rules, output = settings.rules, settings.output
     files = settings.catalog.read(spark).where("NOT is_deleted")
-    pages = checkpoint(notes.fill_dates(notes.published(files.where("is_note"), rules), rules))
+    pages = materialize(notes.fill_dates(notes.published(files.where("is_note"), rules), rules))
 
     def write_index() -> DataFrame:
         index = write_table(content_index(pages, files, rules), output, "content_index")

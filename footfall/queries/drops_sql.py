@@ -52,7 +52,8 @@ REPORT_FIGURES = f"""{LINES},
 views AS (
     SELECT day, path, count(*) AS views FROM silver GROUP BY day, path
     QUALIFY row_number() OVER (PARTITION BY day ORDER BY count(*) DESC, path) <= 10),
-top AS (SELECT day, string_agg(path || '=' || views, chr(10) ORDER BY views DESC, path) AS pages FROM views GROUP BY day)
+top AS (
+    SELECT day, string_agg(path || '=' || views, chr(10) ORDER BY views DESC, path) AS pages FROM views GROUP BY day)
 SELECT day,
        format('Usuarios únicos {{}}; sesiones {{}}; compras {{}}.',
               count(DISTINCT user_id), count(user_id), coalesce(sum(purchases), 0)) AS headline,

@@ -11,7 +11,7 @@ from footfall.operators import graphs
 from footfall.operators.site import changes, embeds, graph, html_pages, links, navigation, notes, search
 from footfall.plans.site import SiteSettings, build_site, rebuild_site, store_search_index
 from footfall.rules import SiteRules
-from footfall.runtime import checkpoint, scratch_folder, spread
+from footfall.runtime import materialize, scratch_folder, spread
 from footfall.sources.layers import write_table
 from footfall.sources.tables import read_table
 
@@ -60,7 +60,7 @@ def note_dates(spark: SparkSession, tables: str) -> DataFrame:
 def published_notes(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each note is a draft, asks to be published, and is the one published under its slug."""
     flags = notes.with_metadata(_notes(spark, tables)).select("file_path", "slug", "is_draft", "opted_in")
-    return notes.publication_status(checkpoint(flags), RULES)
+    return notes.publication_status(materialize(flags), RULES)
 
 
 def note_text(spark: SparkSession, tables: str) -> DataFrame:
@@ -224,7 +224,7 @@ def _all_links(spark: SparkSession, tables: str) -> DataFrame:
 
 def _pages(parsed: DataFrame, *columns: str) -> DataFrame:
     """Some columns of the published notes, parsed once for operators that read them several times."""
-    return checkpoint(notes.published(parsed, RULES).select("file_path", "slug", *columns))
+    return materialize(notes.published(parsed, RULES).select("file_path", "slug", *columns))
 
 
 def _linked_pages(spark: SparkSession, tables: str, *columns: str) -> tuple[DataFrame, DataFrame]:

@@ -25,7 +25,6 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="footfall-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -35,10 +34,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
+
+    Unlike ``DataFrame.checkpoint``, a table is compressed, is read by column, and tells Spark its true size,
+    so that later joins decide on a broadcast by a measurement and not by an estimate.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
@@ -71,9 +75,9 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst copies a projected expression into each later filter that uses it. The output of a generator
     is never copied, so a generator of one row keeps parsing to once per row.
     """
-    values = F.struct(*(value.alias(f"_once_{name}") for name, value in columns.items()))
-    generated = rows.select("*", F.inline_outer(F.array(values))).drop(*columns)
-    return generated.withColumnsRenamed({f"_once_{name}": name for name in columns})
+    replaced = ", ".join(name for name in rows.columns if name in columns)
+    kept = F.expr(f"* EXCEPT ({replaced})" if replaced else "*")
+    return rows.select(kept, F.inline_outer(F.array(F.struct(*columns.values()))).alias(*columns))
 
 
 def value_table(spark: SparkSession, name: str, data_type: str, values: Iterable[Any]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.runtime import checkpoint, value_table
+from footfall.runtime import materialize, value_table
 from footfall.sources.storage import Folder
 
 _READ_TOGETHER = 100
@@ -58,7 +58,7 @@ def read_documents(spark: SparkSession, root: str, ignored: Sequence[str] = ())
         found = folders.repartition(tasks).mapInPandas(
             list_folders, "file_path string, is_file boolean, modified_micros bigint"
         )
-        levels.append(checkpoint(found.where(~F.col("file_path").isin(*ignored))))
+        levels.append(materialize(found.where(~F.col("file_path").isin(*ignored))))
         folders = levels[-1].where("NOT is_file").selectExpr("file_path || '/' AS prefix")
     listed = reduce(DataFrame.unionByName, levels).where("is_file").drop("is_file").repartition(tasks)
     return listed.mapInPandas(read_notes, "file_path string, modified_micros bigint, body string").selectExpr(

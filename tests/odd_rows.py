@@ -11,7 +11,7 @@ from tests.support import DAY, PAGES, at, event_line
 DAYS = [DAY + timedelta(days=number) for number in (0, 1, 3)]
 
 RAW_VALUES = {
-    "user_id": ["u1", "u1", " U1 ", "Ñandú", "u2", "a|b", "　", "", None],
+    "user_id": ["u1", "u1", " U1\u00a0", "Ñandú", "u2", "a|b", "\u3000", "", None],
     "path": ["/", "/", " / ", "productos", "//Productos?x=1", "/a ?b", "/a/#top", "??", "HTTP://x/y", "file://z", None],
     "referrer": ["direct", "direct", "Google?q", "facebook ", "/", "site.com", "(Not Set)", "https://a//b", "", None],
     "device": ["mobile", "mobile", "Desktop", "\ttablet", "tablet", "toaster", None],
@@ -23,43 +23,61 @@ RAW_TIMES = [
     *["2025-02-30T10:00:00Z", "1999-01-01T00:00:00Z"],
 ]
 STRANGE_LINES = [
-    *["", " \t ", "{}", "null", "5", "[{}]", '"{}"', "plain text", "{'ts': 1}", '{"ts": "cut'],
+    *["", " \t\u2003", "{}", "null", "5", "[{}]", '"{}"', "plain text", "{'ts': 1}", '{"ts": "cut'],
     *["{}{}", "{},", "{}]", "{}}", "{}] junk", '{},1] {"a"', '{"a": 01}', '{"": 1, "TS": true, "n": -1.5e3}'],
     '{"ts": 7, "user_id": ["u1"], "path": {"path": "/"}, "device": null, "a": 1, "a": "one"}',
     '{"user_id": "first", "path": "\\/\\u00f1\\"", "nested": {"k": 1, "k": 2}, "user_id": "last"}',
 ]
 
-FOLDERS = ["", "", "a/", "a/b/", "a b/", "a-b/", "a/b/c/", "R&D 5%/", "private/", "a/private/", ".git/", "tags/", "z/y/"]
-NAMES = ["index.md", "_index.md", "one.md", "One.md", "two?.md", "two.md", "a b.md", "a-b.md", "one.html", "x.MD", "ñ+.png"]
+FOLDERS = [
+    *["", "", "a/", "a/b/", "a b/", "a-b/", "a/b/c/"],
+    *["R&D 5%/", "private/", "a/private/", ".git/", "tags/", "z/y/"],
+]
+NAMES = [
+    *["index.md", "_index.md", "one.md", "One.md", "two?.md", "two.md"],
+    *["a b.md", "a-b.md", "one.html", "x.MD", "ñ+.png"],
+]
 FRONT_MATTER = [
     *["", "", "---\n---", "---\n\n---", "+++\n+++", "---\ntitle: never closed", "--- \ntitle: no\n---"],
     *["---\n- a list\n---", "---\n# only a comment\n---", "---\ntitle: [broken\n---", "+++\ntitle = \n+++"],
     "---\ntitle: 2026\ndraft: yes\ntags: a/b, ,a b,R&D, a/b\ndate: 2025-02-30\nenableToc: 'false'\n---",
-    "---\ntitle: index\ntags:\ntag: [one, 7, '', '#', Two, a/b/c]\nmodified: ''\nupdated: 2025-01-02T03:04:05+01:00\n---",
+    "---\ntitle: index\ntags:\ntag: [one, 7, '', '#', Two, a/b/c]\n"
+    "modified: ''\nupdated: 2025-01-02T03:04:05+01:00\n---",
     "---\ntitle: 'One-two ÁB'\naliases: [./x, ../../../y z, /one, '../a/../b']\npermalink: /P q\npublish: 'true'\n---",
     "---\r\ntitle: ''\r\nalias: one, a/one\r\ndescription: See https://a.b/c?d=1 & more\r\nenableToc: false\r\n---",
     "---\ndraft: True\ncreated: 1970-01-01\nnested:\n  title: inner\n---",
     '+++\ntitle = "One one"\ntags = ["one", "a"]\ndraft = false\npublish = true\npublishDate = "2024-05-06"\n+++',
 ]
 MARKDOWN = [
-    *["\n", "\n", "\n", "\n\n", "\r\n", " ", " ", " ", " ", " ", "one", "two words", "Ñu", ". ", "... ", "."],
+    *["\n", "\n", "\n", "\n\n", "\r\n", " ", " ", " ", "\u00a0", "\u2028", "one", "two words", "Ñu", ". ", "... ", "."],
     *["\n# One\n", "\n## *Two* `b`\n", "\n## Two b\n", "\n### ¿Qué?\n", "\n#### Deep\n", "\n####### no\n", "\n# \n"],
-    *["\n```\n", "\n```py\n# code\n[[one]] #hid ^b\n```\n", "`", "`#in [[code]]`", "%%", "%% #gone\n %%", "*", "\n - ", "\n> "],
-    *[" #one", " #a/b/", " #12/3", " #1a", " #año📈", "#", " ^b\n", " x^y^b\n", "^c", "<b>", "</b>", "<", ">", "&", "'", '"'],
+    *["\n```\n", "\n```py\n# code\n[[one]] #hid ^b\n```\n", "`", "`#in [[code]]`", "%%"],
+    *["%% #gone\n %%", "*", "\n - ", "\n> "],
+    *[" #one", " #a/b/", " #12/3", " #1a", " #año📈", "#", " ^b\n", " x^y^b\n"],
+    *["^c", "<b>", "</b>", "<", ">", "&", "'", '"'],
     *["[[one]]", "[[ a b | label ]]", "[[a/b/|]]", "[[#One]]", "[[|]]", "[[# |x]]", "[[two#Two b|a|b]]", "[[index]]"],
-    *["![[one]]", "![[a/one#Two b]]", "![[#One]]", "![[two#^b]]", "![[#^y^b]]", "![[a/two#one]]", "![[ñ+.png]]", "![[/]]"],
-    *["[a](../one.md#x)", "[ ](./a%20b.md)", "[x|y](%C3%B1+.png)", "[b](5%zz%20)", "[c](%ff%20)", "[d](../../)", "[e](#)"],
-    *["[f](mailto:a@b.c)", "![g](https://a.b/c.png)", "[h](a//_index.md)", "https://a.b/c?d", "[[", "]]", "[", "](", ")", "!"],
+    *["![[one]]", "![[a/one#Two b]]", "![[#One]]", "![[two#^b]]"],
+    *["![[#^y^b]]", "![[a/two#one]]", "![[ñ+.png]]", "![[/]]"],
+    *["[a](../one.md#x)", "[ ](./a%20b.md)", "[x|y](%C3%B1+.png)", "[b](5%zz%20)"],
+    *["[c](%ff%20)", "[d](../../)", "[e](#)"],
+    *["[f](mailto:a@b.c)", "![g](https://a.b/c.png)", "[h](a//_index.md)", "https://a.b/c?d", "[["],
+    *["]]", "[", "](", ")", "!"],
     "word " * 40,
 ]
 HTML = [
-    *["text ", "a&amp;b ", "&lt;b&gt; ", "&amp;amp; ", "&copy ", "&nope; ", "&notit; ", "&#65;&#x1F600; ", "&nbsp;", "'"],
+    *["text ", "a&amp;b ", "&lt;b&gt; ", "&amp;amp; ", "&copy "],
+    *["&nope; ", "&notit; ", "&#65;&#x1F600; ", "&nbsp;", "'"],
     *["<p>", "</p>", "<br/>", "<!DOCTYPE html>", " 1 < 2 ", "http://a.b/c?d=1 ", "<!-- <a href=no> -->"],
-    *["<SCRIPT>'<a href=no>'</script >", "<style a=b>p{}</STYLE>", "<title>Title</title>", "<scripted>", "<abbr href=no>"],
+    *["<SCRIPT>'<a href=no>'</script >", "<style a=b>p{}</STYLE>", "<title>Title</title>"],
+    *["<scripted>", "<abbr href=no>"],
     *["<a href=bare/>", "<A class='x>y' HREF=' #top '>", '<a title=" href=no" href="/a?b=1&amp;c" href=second>', "<a>"],
-    *['<a data-href="no" href = "mailto:a@b.c">', '<a href="">', "<img\nsrc=a%20b.png>", "<img href=no>", "<video src='//c'>"],
+    *['<a data-href="no" href = "mailto:a@b.c">', '<a href="">', "<img\nsrc=a%20b.png>"],
+    *["<img href=no>", "<video src='//c'>"],
+]
+SEARCHES = [
+    *[None, "", " ", "#", "o", "ONE", "one\ttw", "wor one"],
+    *["#a", "#ONE", "#one wo", "#on wo", "# a/b", "ñu", "&amp", "."],
 ]
-SEARCHES = [None, "", " ", "#", "o", "ONE", "one\ttw", "wor one", "#a", "#ONE", "#one wo", "#on wo", "# a/b", "ñu", "&amp", "."]
 
 
 def all_tables(seed: int) -> dict[str, list[tuple]]:
@@ -91,16 +109,19 @@ def all_tables(seed: int) -> dict[str, list[tuple]]:
 
 def raw_event(chance: Random, day) -> dict:
     dated = chance.choice([day] * 6 + DAYS)
-    return {"ts": chance.choice(RAW_TIMES).format(dated)} | {key: chance.choice(pool) for key, pool in RAW_VALUES.items()}
+    ts = chance.choice(RAW_TIMES).format(dated)
+    return {"ts": ts} | {key: chance.choice(pool) for key, pool in RAW_VALUES.items()}
 
 
 def drop_lines(chance: Random) -> list[tuple]:
     files = ["events-00.ndjson", "events-01 ñ+%20.ndjson", "Events-02.ndjson"]
     lines = [(day, chance.choice(files), json.dumps(raw_event(chance, day))) for day in DAYS[:2] for _ in range(400)]
-    lines += [(DAY, chance.choice(files), f" {line} ") for line in STRANGE_LINES * 2]
+    lines += [(DAY, chance.choice(files), f"\u00a0{line} ") for line in STRANGE_LINES * 2]
     # A day at exactly 10% quarantined, a day of blank lines only and a day without one good line.
-    lines += [(DAYS[2], files[0], event_line(f"10:00:0{at}", path=PAGES[page], day=DAYS[2])) for at, page in enumerate("RPCKPCKxx")]
-    lines += [(DAYS[2], files[1], "oops"), (DAY + timedelta(days=4), files[0], ""), (DAY + timedelta(days=5), files[0], "[]")]
+    for second, page in enumerate("RPCKPCKxx"):
+        lines.append((DAYS[2], files[0], event_line(f"10:00:0{second}", path=PAGES[page], day=DAYS[2])))
+    lines.append((DAYS[2], files[1], "oops"))
+    lines += [(DAY + timedelta(days=4), files[0], ""), (DAY + timedelta(days=5), files[0], "[]")]
     chance.shuffle(lines)
     return [(7 * number - 100, *line) for number, line in enumerate(lines)]
 
@@ -108,12 +129,18 @@ def drop_lines(chance: Random) -> list[tuple]:
 def bronze_events(chance: Random) -> list[tuple]:
     rows = [(*raw_event(chance, day).values(), day) for day in DAYS for _ in range(400)]
     rows.append((None, None, None, None, None, DAY + timedelta(days=4)))
-    return [(number, *row, f"f{number % 3}", at(f"0{chance.randrange(3)}:00"), number % 3) for number, row in enumerate(rows)]
+    return [
+        (number, *row, f"f{number % 3}", at(f"0{chance.randrange(3)}:00"), number % 3)
+        for number, row in enumerate(rows)
+    ]
 
 
 def page_views(chance: Random) -> list[tuple]:
     """A guest who never pauses, users whose gaps sit on the timeouts, ties in time, and times before 1970."""
-    gaps = {"guest": [0, 0, 1, 20, 90.5, 299], "other": [0, 1, 40, 300, 900, 1799.999999, 1800, 1800.000001, 3600, 7201]}
+    gaps = {
+        "guest": [0, 0, 1, 20, 90.5, 299],
+        "other": [0, 1, 40, 300, 900, 1799.999999, 1800, 1800.000001, 3600, 7201],
+    }
     starts = [("guest", at("20:00"), 500), ("", at("23:00"), 30), ("old", datetime(1969, 12, 31, 22, tzinfo=UTC), 20)]
     starts += [(user, at("18:00", day), 60) for user in ("u1", "U1", "ñ", "a|b") for day in DAYS[::2]]
     rows = {}
@@ -123,7 +150,8 @@ def page_views(chance: Random) -> list[tuple]:
             path = chance.choice([*map(PAGES.get, "RPPCCKKx"), "/productos/", "/a > /b", "/ñ|"])
             loaded = ts + timedelta(seconds=chance.choice([60, 60, 3600, 10800, 10800.000001, 90000, -40000]))
             filed = max(DAY, ts.date() + timedelta(days=chance.choice([0] * 20 + [-1, 1])))
-            referrer, device = chance.choice(["direct", "facebook", "/", None]), chance.choice(["mobile", "tablet", None])
+            referrer = chance.choice(["direct", "facebook", "/", None])
+            device = chance.choice(["mobile", "tablet", None])
             rows[user, ts, path] = user, ts, path, referrer, device, filed, "file", loaded, 1
     return chance.sample(list(rows.values()), len(rows))
 
@@ -146,7 +174,8 @@ def note_body(chance: Random) -> str | None:
 
 def file_times(chance: Random) -> tuple:
     epoch = datetime(1970, 1, 1, tzinfo=UTC)
-    return chance.choice([None, epoch, at("01:00")]), at("02:00"), chance.choice([None, epoch, at("03:00"), at("04:00")])
+    created = chance.choice([None, epoch, at("01:00")])
+    return created, at("02:00"), chance.choice([None, epoch, at("03:00"), at("04:00")])
 
 
 def note_changes(chance: Random, paths: list[str]) -> list[tuple]:

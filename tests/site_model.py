@@ -283,7 +283,8 @@ class SiteModel:
 
     def published_notes(self):
         for note in self.notes:
-            yield note.path, note.slug, note.is_draft, note.value("publish") == "true", self.pages.get(note.slug) is note
+            is_published = self.pages.get(note.slug) is note
+            yield note.path, note.slug, note.is_draft, note.value("publish") == "true", is_published
 
     def note_text(self):
         return [(note.path, note.text) for note in self.notes]
@@ -447,7 +448,8 @@ class SiteModel:
             yield page.slug, page.path, page.title, " ".join(page.tags), links, page.text, page.summary, page.modified
 
     def site_rebuild(self):
-        old, new = ({row[0]: row[1:6] for row in site.site_build()} for site in (self, SiteModel(self._changed_files())))
+        sites = self, SiteModel(self._changed_files())
+        old, new = ({row[0]: row[1:6] for row in site.site_build()} for site in sites)
         yield from ((slug, "removed", *[None] * 5) for slug in old.keys() - new.keys())
         for slug, values in new.items():
             yield slug, "added" if slug not in old else "unchanged" if values == old[slug] else "changed", *values

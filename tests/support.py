@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
+from io import StringIO
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pyarrow as pa
@@ -56,9 +60,41 @@ def write_file(path: Path, *lines: str) -> None:
     path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+def files_under(folder: Path, containing: str = "") -> dict[Path, int]:
+    """The files below a folder whose path contains a text, with the time each was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file() and containing in str(path)}
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that it ended up with."""
+    result.collect()
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
+def queries_of(module: ModuleType) -> list[Callable[[SparkSession, str], DataFrame]]:
+    """The public functions that a module of queries defines."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return [query for name, query in functions if query.__module__ == module.__name__ and not name.startswith("_")]
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
     """A result as tuples, with timestamps in UTC."""
-    columns = (result.toArrow() if isinstance(result, DataFrame) else result).columns
+    columns = result.toArrow().columns
     return _in_utc(zip(*(column.to_pylist() for column in columns), strict=True))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 from functools import cache
 
 import pytest
@@ -21,16 +20,10 @@ from footfall.queries import (
     streams_sql,
 )
 from tests.site_model import SiteModel
-from tests.support import assert_same, sql_rows
+from tests.support import assert_same, queries_of, sql_rows
 
 site_model = cache(SiteModel.from_folder)
 
-
-def queries_of(module):
-    functions = inspect.getmembers(module, inspect.isfunction)
-    return [query for name, query in functions if query.__module__ == module.__name__ and not name.startswith("_")]
-
-
 WITH_SQL = {
     query: getattr(sql, query.__name__.upper())
     for module, sql in [
