@@ -78,6 +78,15 @@ def daily_funnel(sessions: DataFrame, rules: SessionRules = SessionRules()) -> D
     )
 
 
+def landing_pages(sessions: DataFrame) -> DataFrame:
+    """Per first page: its sessions, and the shares of them that view nothing else and that buy."""
+    return sessions.groupBy("entry_path").agg(
+        F.expr("count(*) AS sessions"),
+        F.expr("count_if(pageviews = 1) / count(*) AS bounce_rate"),
+        F.expr("count_if(purchases_in_session > 0) / count(*) AS purchase_rate"),
+    )
+
+
 def exit_pages(sessions: DataFrame, rules: SessionRules = SessionRules(), k: int = 10) -> DataFrame:
     """For sessions that stop short of the last step: the ``k`` most frequent last pages per step reached."""
     unfinished = sessions.where(f"steps_reached < {len(rules.steps)}")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.ratios import percent
-from footfall.functions.times import HOUR_MICROS, micros_of_day
+from footfall.functions.times import HOUR_MICROS, event_date, micros_of_day
 from footfall.operators.ranking import rank_all, top_k
 from footfall.operators.sessions import sessions_per_timeout
 from footfall.rules import SessionRules
@@ -69,6 +69,17 @@ def kpi_change(daily: DataFrame, names: Sequence[str] = COMPARED_KPIS) -> DataFr
     return compared.withColumn("change_pct", F.expr("try_divide(100 * (value - previous_value), previous_value)"))
 
 
+def weekly_retention(events: DataFrame) -> DataFrame:
+    """Users per ``cohort``, the Monday of their first week, and number of ``weeks_later`` in which any return."""
+    monday = F.trunc(event_date("ts"), "week")
+    users = events.groupBy("user_id").agg(F.min(monday).alias("cohort"), F.collect_set(monday).alias("weeks"))
+    active = users.selectExpr("cohort", "explode(weeks) AS week")
+    counts = active.groupBy("cohort", F.expr("datediff(week, cohort) div 7 AS weeks_later")).agg(
+        F.expr("count(*) AS users")
+    )
+    return counts.selectExpr("*", "users / max(users) OVER (PARTITION BY cohort) AS retention")
+
+
 def timeout_sensitivity(
     events: DataFrame, timeouts: Sequence[int] = (5, 15, 30, 60, 120), rules: SessionRules = SessionRules()
 ) -> DataFrame:

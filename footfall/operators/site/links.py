@@ -78,6 +78,14 @@ def broken_links(links: DataFrame, pages: DataFrame, files: DataFrame) -> DataFr
     return broken.selectExpr("slug", "target_slug", "occurrences", "nvl2(served, 'draft', 'missing') AS reason")
 
 
+def unlinked_files(links: DataFrame, pages: DataFrame, files: DataFrame) -> DataFrame:
+    """The pages and assets that no other page links to or embeds."""
+    assets = files.where("NOT is_note").select("file_path", "slug", "is_note")
+    served = assets.unionByName(pages.selectExpr("file_path", "slug", "true AS is_note"))
+    linked = links.where("target_slug != slug").selectExpr("target_slug AS slug").distinct()
+    return lookup(served, linked, "slug", "left_anti").select(*served.columns)
+
+
 def page_links(links: DataFrame, pages: DataFrame) -> DataFrame:
     """The distinct pairs ``src, dst`` of pages where the first has an internal link to the second."""
     pairs = links.where("kind = 'internal'").selectExpr("slug AS src", "target_slug AS dst")

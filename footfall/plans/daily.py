@@ -15,14 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.ratios import over_percent
-from footfall.operators.cleaning import judge_lines
+from footfall.operators.cleaning import judge_lines, quarantined, silver_events
 from footfall.operators.metrics import kpis
 from footfall.operators.parsing import add_lineage
 from footfall.operators.quality import QUARANTINE_LIMIT_PCT, coverage, line_counts
 from footfall.operators.report import daily_report
-from footfall.operators.sessions import sessionize
 from footfall.plans.marts import publish_daily_marts
-from footfall.plans.silver import store_judged
+from footfall.plans.stages import build_gold
 from footfall.rules import CleaningRules, SessionRules, utc_now
 from footfall.runtime import cached, concurrently, materialize, scratch_folder, value_table
 from footfall.sources.drops import ARRIVAL_ORDER, read_drops, write_drops
@@ -95,7 +94,7 @@ def run_days(spark: SparkSession, settings: DailySettings, days: Collection[date
     counts, _ = concurrently(
         spark,
         lambda: materialize(coverage(lines, warehouse.quarantine.read(spark, days), silver)),
-        lambda: warehouse.gold.write(sessionize(silver, settings.sessions), days),
+        lambda: build_gold(silver, warehouse.gold, settings.sessions, days),
     )
     marts = publish_daily_marts(warehouse.gold.read(spark, days), warehouse.marts, days, settings.sessions)
 
@@ -116,10 +115,11 @@ def load_silver(spark: SparkSession, settings: DailySettings, days: Collection[d
     with cached(judge_lines(lines, settings.cleaning)) as judged:
         stamped = add_lineage(judged, settings.batch_id, settings.clock())
         requested = value_table(spark, "day", "date", days)
-        counts, _ = concurrently(
+        counts, *_ = concurrently(
             spark,
             lambda: materialize(requested.join(line_counts(judged), "day", "left").fillna(0)),
-            lambda: store_judged(stamped, ARRIVAL_ORDER, days, warehouse.silver, warehouse.quarantine),
+            lambda: warehouse.silver.write(silver_events(stamped, ARRIVAL_ORDER), days),
+            lambda: warehouse.quarantine.write(quarantined(stamped), days),
         )
     return counts
 

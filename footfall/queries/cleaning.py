@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import event_date
 from footfall.operators import cleaning, dedupe, quality
-from footfall.plans import silver as silver_plan
+from footfall.plans import stages
 from footfall.rules import EVENT_FIELDS, EVENT_KEY
 from footfall.runtime import scratch_folder, spread
 from footfall.sources.layers import quarantine_layer, silver_layer
@@ -78,5 +78,5 @@ def _clean(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     spark = bronze.sparkSession
     root = scratch_folder(spark, "cleaning")
     silver, quarantine = silver_layer(f"{root}/silver"), quarantine_layer(f"{root}/quarantine")
-    silver_plan.clean_to_silver(bronze, silver, quarantine)
+    stages.clean_to_silver(bronze, silver, quarantine)
     return silver.read(spark), quarantine.read(spark)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.cleaning import judge_lines, quarantined
 from footfall.operators.parsing import add_lineage
-from footfall.plans import silver as silver_plan
+from footfall.plans import stages
 from footfall.plans.daily import restore_archive, run_days
 from footfall.rules import EVENT_FIELDS
 from footfall.runtime import scratch_folder
@@ -33,7 +33,7 @@ def ingest_bronze(spark: SparkSession, tables: str) -> DataFrame:
     settings, days = restore_archive(read_table(spark, tables, "drop_lines"))
     bronze = bronze_layer(scratch_folder(spark, "bronze"))
     quarantine = settings.warehouse.quarantine
-    silver_plan.ingest_bronze(spark, settings.drops, days, bronze, quarantine, settings.batch_id, settings.clock())
+    stages.ingest_bronze(spark, settings.drops, days, bronze, quarantine, settings.batch_id, settings.clock())
     return bronze.read(spark).selectExpr("day", "source_file", *EVENT_FIELDS, "bigint(size(extra)) AS extra_keys")
 
 

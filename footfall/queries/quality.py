@@ -15,6 +15,12 @@ def payload_keys(spark: SparkSession, tables: str) -> DataFrame:
     return parsing.payload_keys(parsing.parse_lines(_lines(spark, tables)))
 
 
+def malformed_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every line that is not a JSON object, with its file and place, to hand to the collector's maintainers."""
+    broken = parsing.malformed_lines(parsing.parse_lines(_lines(spark, tables)))
+    return broken.select("day", "source_file", "line_id", "line")
+
+
 def file_lineage(spark: SparkSession, tables: str) -> DataFrame:
     """What became of the lines of each drop file, to find collectors that send bad or repeated data."""
     return quality.file_lineage(judge_lines(_lines(spark, tables)))

@@ -11,6 +11,8 @@ SELECT day, key AS json_key,
 FROM entries JOIN (SELECT day, count(*) AS day_lines FROM objects GROUP BY day) USING (day)
 GROUP BY day, key, json_type"""
 
+MALFORMED_LINES = f"{LINES} SELECT day, source_file, line_id, line FROM verdicts WHERE reason = 'invalid_json'"
+
 FILE_LINEAGE = f"""{LINES}
 SELECT day, source_file, count(*) AS lines, count(*) FILTER (reason = 'blank') AS blank_lines,
        count(*) FILTER (reason = 'invalid_json') AS bad_lines,

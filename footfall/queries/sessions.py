@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import funnels, journeys, metrics, sessions
-from footfall.plans import marts
+from footfall.plans import marts, stages
 from footfall.rules import LINEAGE, SESSION_KEY, SessionRules
 from footfall.runtime import scratch_folder
 from footfall.sources.layers import gold_layer
@@ -93,6 +93,11 @@ def daily_kpis(spark: SparkSession, tables: str) -> DataFrame:
     return metrics.kpis(_sessions(spark, tables), by=["date"])
 
 
+def period_kpis(spark: SparkSession, tables: str) -> DataFrame:
+    """The headline figures over all dates together, in which a returning user counts once."""
+    return metrics.kpis(_sessions(spark, tables))
+
+
 def kpi_change(spark: SparkSession, tables: str) -> DataFrame:
     """Each daily KPI compared with the calendar day before."""
     return metrics.kpi_change(daily_kpis(spark, tables))
@@ -118,6 +123,16 @@ def funnel_exit_pages(spark: SparkSession, tables: str) -> DataFrame:
     return funnels.exit_pages(_sessions(spark, tables, purchases=False))
 
 
+def landing_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """For every page on which sessions start, how many of them leave at once and how many go on to buy."""
+    return funnels.landing_pages(_sessions(spark, tables))
+
+
+def weekly_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """Of the users first seen in each week, how many are seen again in each later week."""
+    return metrics.weekly_retention(_views(spark, tables))
+
+
 def timeout_sensitivity(spark: SparkSession, tables: str) -> DataFrame:
     """Sessions, their length and purchases for timeouts from 5 to 120 minutes."""
     return metrics.timeout_sensitivity(_views(spark, tables))
@@ -153,5 +168,5 @@ def _sessions(spark: SparkSession, tables: str, purchases: bool = True) -> DataF
 
 def _stored_gold(spark: SparkSession, tables: str) -> DataFrame:
     gold = gold_layer(scratch_folder(spark, "gold"))
-    gold.write(sessions.sessionize(_views(spark, tables)))
+    stages.build_gold(_views(spark, tables), gold)
     return gold.read(spark)

@@ -107,6 +107,12 @@ SELECT date, count(DISTINCT user_id) AS users, count(*) AS sessions, sum(purchas
        sum(pageviews)::bigint AS events, avg(pageviews) AS pages_per_session, avg(seconds) / 60 AS session_minutes
 FROM sessions GROUP BY date"""
 
+PERIOD_KPIS = f"""{_VIEWS}
+SELECT count(DISTINCT user_id) AS users, count(*) AS sessions, coalesce(sum(purchases), 0)::bigint AS purchases,
+       coalesce(sum(pageviews), 0)::bigint AS events, coalesce(avg(pageviews), 0) AS pages_per_session,
+       coalesce(avg(seconds) / 60, 0) AS session_minutes
+FROM sessions"""
+
 KPI_CHANGE = f"""
 WITH figures AS (
     SELECT date, unnest(['users', 'sessions', 'purchases', 'pages_per_session', 'session_minutes']) AS kpi,
@@ -156,6 +162,18 @@ SELECT steps_reached, row_number() OVER (PARTITION BY steps_reached ORDER BY ses
        exit_path, sessions, sessions / sum(sessions) OVER (PARTITION BY steps_reached) AS share
 FROM counts QUALIFY rank <= 10"""
 
+LANDING_PAGES = f"""{_VIEWS}
+SELECT paths[1] AS entry_path, count(*) AS sessions, avg((pageviews = 1)::int) AS bounce_rate,
+       avg((purchases > 0)::int) AS purchase_rate
+FROM sessions GROUP BY ALL"""
+
+WEEKLY_RETENTION = """
+WITH visits AS (SELECT DISTINCT user_id, date_trunc('week', ts)::date AS week FROM page_views),
+firsts AS (
+    SELECT user_id, min(week) AS cohort, count(*) OVER (PARTITION BY min(week)) AS size FROM visits GROUP BY user_id)
+SELECT cohort, (week - cohort) // 7 AS weeks_later, count(*) AS users, count(*) / any_value(size) AS retention
+FROM visits JOIN firsts USING (user_id) GROUP BY cohort, week"""
+
 TIMEOUT_SENSITIVITY = f"""
 WITH timeouts AS (SELECT unnest([5, 15, 30, 60, 120])::bigint AS timeout_min),
 events AS (SELECT *, unnest((SELECT list(timeout_min) FROM timeouts)) AS timeout_min, ts::date AS stretch

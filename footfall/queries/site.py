@@ -107,6 +107,11 @@ def broken_links(spark: SparkSession, tables: str) -> DataFrame:
     return links.broken_links(*_linked_pages(spark, tables), _files(spark, tables))
 
 
+def unlinked_files(spark: SparkSession, tables: str) -> DataFrame:
+    """The published notes and assets that no other published note links to: hard to find, or dead weight."""
+    return links.unlinked_files(*_linked_pages(spark, tables), _files(spark, tables))
+
+
 def backlinks(spark: SparkSession, tables: str) -> DataFrame:
     """For each published note, the published notes that link to it."""
     return links.backlinks(*_linked_pages(spark, tables, "title"))

@@ -24,12 +24,14 @@ from footfall.sources.storage import Folder
 
 ARRIVAL_ORDER = ("source_file", "source_part", "split_start", "line_seq")
 
+_LINE = "value string"
 _PART = ".part-"
 
 
 def read_lines(spark: SparkSession, *paths: str, file_pattern: str = "*") -> DataFrame:
     """Every line of some drop files or day folders, with its ``day`` and the ``ARRIVAL_ORDER`` columns."""
-    return with_line_order(_locate(spark.read.text(list(paths), pathGlobFilter=file_pattern)))
+    text = spark.read.schema(_LINE).text(list(paths), pathGlobFilter=file_pattern)
+    return with_line_order(_locate(text))
 
 
 def read_drops(spark: SparkSession, root: str, days: Collection[date], file_pattern: str = "*") -> DataFrame:
@@ -43,7 +45,7 @@ def read_drops(spark: SparkSession, root: str, days: Collection[date], file_patt
 
 def stream_drops(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """The lines of drop files as they land. Apply ``with_line_order`` to each batch that needs their order."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(_LINE).option("recursiveFileLookup", True)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return _locate(reader.text(root))

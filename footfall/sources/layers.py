@@ -51,17 +51,18 @@ class Layer:
         rows = spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
         return rows.selectExpr(*self._columns(spark))
 
-    def write(self, rows: DataFrame, partitions: Collection[Any] = ()) -> None:
+    def write(self, rows: DataFrame, partitions: Collection[Any] = (), only: Collection[str] = ()) -> None:
         """Replace every partition that ``rows`` fall into, and leave the others untouched.
 
         Whatever is named in ``partitions`` is replaced as a whole, even where there are no new rows for it.
+        ``only`` limits that to some values of the second partition column.
         """
         self._undo_unfinished_merges(rows.sparkSession)
-        self._replace(rows, partitions)
+        self._replace(rows, partitions, only)
 
     def clear(self, spark: SparkSession, partitions: Collection[Any]) -> None:
         """Replace some partitions by empty ones."""
-        self._write_empty(spark, self._one_file_per_folder(spark, partitions))
+        self._write_empty(spark, self._file_per_folder(spark, partitions, only=()))
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``batch`` touches by ``combine(stored rows, batch)``.
@@ -87,9 +88,9 @@ class Layer:
                 self._overwrite(spark.read.schema(self.schema).parquet(f"{backups.path}/{backup}/rows"))
                 backups.write_text(f"{backup}/_RESTORED", "")
 
-    def _replace(self, rows: DataFrame, partitions: Collection[Any]) -> None:
+    def _replace(self, rows: DataFrame, partitions: Collection[Any], only: Collection[str] = ()) -> None:
         spark = rows.sparkSession
-        old_files = self._one_file_per_folder(spark, partitions)
+        old_files = self._file_per_folder(spark, partitions, only)
         self._overwrite(rows, partitions)
         # Dynamic overwrite skips the folders that get no rows. They are the ones that still hold their old files.
         self._write_empty(spark, filter(Folder(spark, self.root).has, old_files))
@@ -115,9 +116,10 @@ class Layer:
         folders = [f"{self.root}/{dirname(file)}" for file in files]
         concurrently(spark, *(partial(nothing.write.parquet, folder, mode="overwrite") for folder in folders))
 
-    def _one_file_per_folder(self, spark: SparkSession, partitions: Collection[Any]) -> list[str]:
+    def _file_per_folder(self, spark: SparkSession, partitions: Collection[Any], only: Collection[str]) -> list[str]:
         root = Folder(spark, self.root)
-        deeper = "".join(f"/{column}=*" for column in self.partition_by[1:])
+        values = f"{{{','.join(only)}}}" if only else "*"
+        deeper = "".join(f"/{column}={values}" for column in self.partition_by[1:])
         folders = [folder for name in self._stored(spark, partitions) for folder in root.find(name + deeper)]
         return [file for file in map(root.any_file, folders) if file]
 
@@ -160,8 +162,9 @@ def partition_values(rows: DataFrame, column: str) -> list[Any]:
 
 
 def bronze_layer(root: str) -> Layer:
-    """Parsed events as they were sent, by the day of their drop. ``extra`` holds other keys as JSON."""
-    return Layer(root, f"day date, {RAW_EVENT_COLUMNS}, extra map<string,string>, {LINEAGE_COLUMNS}", ("day",))
+    """Parsed events as they were sent, with their ``extra`` keys and their place in the drop, by its day."""
+    events = Layer(root, f"day date, {RAW_EVENT_COLUMNS}, extra map<string,string>, {LINEAGE_COLUMNS}", ("day",))
+    return events.with_columns("source_part string, split_start bigint, line_seq bigint")
 
 
 def quarantine_layer(root: str) -> Layer:

@@ -322,6 +322,12 @@ class SiteModel:
                 if target not in self.pages and target not in self.assets:
                     yield page.slug, target, count, "draft" if target in self.note_slug_set else "missing"
 
+    def unlinked_files(self):
+        linked = {target for slug, page in self.pages.items() for target in self._targets(page) if target != slug}
+        served = [(page.path, slug, True) for slug, page in self.pages.items()]
+        served += [(path, slug, False) for path, slug in self.slugs.items() if not path.endswith(".md")]
+        return [row for row in served if row[1] not in linked]
+
     def backlinks(self):
         counts = Counter(dst for _, dst in self._page_links)
         return [(dst, src, self.pages[src].title, counts[dst]) for src, dst in self._page_links]

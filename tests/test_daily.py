@@ -11,7 +11,8 @@ import pytest
 from footfall.cli import main
 from footfall.plans import daily
 from footfall.plans.daily import DailySettings, Warehouse, backfill, run_days
-from footfall.plans.silver import ingest_bronze
+from footfall.plans.stages import build_gold, clean_to_silver, ingest_bronze
+from footfall.sources.drops import ARRIVAL_ORDER
 from footfall.sources.layers import bronze_layer
 from tests.support import DAY, PAGES, assert_same, at, event_line, files_under, rows_of, write_file
 
@@ -77,7 +78,7 @@ def test_a_backfill_redoes_what_was_not_completed_and_nothing_else(spark, settin
     together = rows_of(run_days(spark, settings, DAYS[:2]).select(*COUNTS))
     untouched = files_under(tmp_path / "out", str(DAY))
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(daily, "sessionize", stop)
+        patched.setattr(daily, "build_gold", stop)
         run_days(spark, replace(settings, batch_id=2), DAYS[1:2])
 
     assert backfill(spark, replace(settings, batch_id=3), DAYS, days_per_run=1) == DAYS[1:]
@@ -101,6 +102,16 @@ def test_bronze_and_broken_lines_add_up_to_the_non_blank_lines(spark, settings,
     assert_same(quarantine.read(spark), [(DAY, "invalid_json", "{broken", "events.ndjson", at("23:00"), 7)])
 
 
+def test_the_stages_one_at_a_time_store_what_the_whole_job_does(spark, settings, tmp_path):
+    run_days(spark, settings, [DAY])
+    bronze, staged = bronze_layer(str(tmp_path / "bronze")), Warehouse.under(str(tmp_path / "staged"))
+    ingest_bronze(spark, settings.drops, [DAY], bronze, staged.quarantine, settings.batch_id, settings.clock())
+    clean_to_silver(bronze.read(spark), staged.silver, staged.quarantine, order=ARRIVAL_ORDER)
+    build_gold(staged.silver.read(spark), staged.gold)
+    assert_same(staged.gold.read(spark), settings.warehouse.gold.read(spark))
+    assert_same(staged.quarantine.read(spark).drop("line"), settings.warehouse.quarantine.read(spark).drop("line"))
+
+
 def test_command_line(spark, settings, tmp_path):
     folders = ["--drops", settings.drops, "--output", str(tmp_path / "out")]
     main(["ingest", *folders, "--max-files", "2"])
