@@ -40,7 +40,7 @@ def top_paths(events: DataFrame, k: int = 10, by: Sequence[str] = ()) -> DataFra
 
 
 def device_usage(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Events per known device, and each device's share of them."""
+    """Events per known device, and each device's share of them. The window sees one row per device."""
     counts = events.where("device IS NOT NULL").groupBy(*by, "device").agg(F.expr("count(*) AS events"))
     return counts.withColumn("share_pct", percent("events", F.sum("events").over(Window.partitionBy(*by))))
 

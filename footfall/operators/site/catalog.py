@@ -42,6 +42,8 @@ def update_catalog(catalog: DataFrame, changes: DataFrame, rules: SiteRules) ->
 
 def content_index(pages: DataFrame, files: DataFrame, rules: SiteRules) -> DataFrame:
     """One row per published page of a catalogue, with the distinct slugs that it ``links`` to."""
+    if not rules.index_empty:
+        pages = pages.where("text != ''")
     internal = site_links(pages, files, rules).where("kind = 'internal'")
     targets = internal.groupBy("slug").agg(F.expr("sort_array(collect_set(target_slug)) AS links"))
     linked = pages.join(targets, "slug", "left").withColumn("links", F.expr("nvl(links, array())"))

@@ -22,7 +22,7 @@ def daily_user_sketches(events: DataFrame, precision: int = 14) -> DataFrame:
 
 
 def unique_users(sketches: DataFrame) -> DataFrame:
-    """Users per date, over the week that ends with it, and to date, from one sketch per date alone."""
+    """Users per date, over the week that ends with it, and to date. The windows see one sketch per date."""
 
     def since(first_day: int) -> Column:
         span = Window.orderBy(F.unix_date("date")).rangeBetween(first_day, Window.currentRow)

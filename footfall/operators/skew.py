@@ -15,11 +15,11 @@ _ANY_NUMBER_OF_PARTITIONS = 1 << 20
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that may crowd on one key to a table with few rows per key.
 
-    Spark broadcasts the table if it is small. Otherwise adaptive execution splits the crowded partitions,
-    but only where both sides come straight from a shuffle, which a table just aggregated on the join key
-    does not. A ``coalesce`` that merges nothing makes Spark forget that partitioning.
+    Spark broadcasts the table if it is under the session's size limit. Otherwise adaptive execution splits
+    the crowded partitions, but it declines to wherever the join shares its partitioning with the step before
+    or after, as it does with a table just aggregated on the join key. So the join is set apart from both.
     """
-    return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), on if isinstance(on, str) else list(on), how)
+    return _apart(_apart(rows).join(_apart(table), on if isinstance(on, str) else list(on), how))
 
 
 def with_group_total(
@@ -34,3 +34,8 @@ def with_group_total(
     subtotals = salted.groupBy(*by, "_salt").agg((F.count("*") if value is None else F.sum(value)).alias(name))
     totals = subtotals.withColumn(name, F.sum(name).over(Window.partitionBy(*by)))
     return salted.join(totals, [*by, "_salt"]).select(*rows.columns, name)
+
+
+def _apart(rows: DataFrame) -> DataFrame:
+    """Make Spark forget how rows are partitioned, by a ``coalesce`` that merges nothing and moves nothing."""
+    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)

@@ -85,12 +85,14 @@ class SiteRules:
         link_rule: How link targets become slugs; one of ``LINK_RULES``.
         opt_in: Publish only notes marked ``publish``, instead of all that are not marked ``draft``.
         build_time: Stands in for missing and invalid dates.
+        index_empty: List pages without any text in the content index too.
     """
 
     ignored: tuple[str, ...] = ("private", "templates")
     link_rule: str = "shortest"
     opt_in: bool = False
     build_time: datetime = field(default_factory=utc_now)
+    index_empty: bool = True
 
     def __post_init__(self) -> None:
         if self.link_rule not in LINK_RULES:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +18,8 @@ def in_batches(rows: DataFrame, order: Sequence[str], batches: int = 3) -> list[
     keys = sample.agg(F.sort_array(F.collect_list("key"))).first()[0]
     cuts = dict.fromkeys(keys[len(keys) * number // batches] for number in range(1, batches) if keys)
     literals = [F.struct(*(F.lit(cut[name]).alias(name) for name in order)) for cut in cuts]
-    from_cut = [F.lit(True), *(key >= cut for cut in literals), F.lit(False)]
-    return [rows.where(start & ~end) for start, end in pairwise(from_cut)]
+    cuts_passed = sum(((key >= cut).cast("int") for cut in literals), F.lit(0))
+    return [rows.where(cuts_passed == number) for number in range(len(cuts) + 1)]
 
 
 def replay(

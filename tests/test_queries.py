@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pytest
@@ -38,15 +39,31 @@ WITH_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """The future columns and rows of each selected query. One small query alone leaves most cores idle."""
+
+    def run(query, folder):
+        result = query(spark, folder)
+        return result.columns, rows_of(result)
+
+    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    cases = [(case["query"], request.getfixturevalue(f"{case['tables']}_tables")) for case in selected]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", WITH_SQL)
-def test_query_matches_sql(spark, tables, query):
-    result = query(spark, tables)
-    assert_same(result, sql_rows(WITH_SQL[query], tables, result.columns))
+def test_query_matches_sql(outcomes, tables, query):
+    columns, rows = outcomes[query, tables].result()
+    assert_same(rows, sql_rows(WITH_SQL[query], tables, columns))
 
 
 @pytest.mark.parametrize("query", [*queries_of(site), streams.stream_note_changes])
-def test_query_matches_site_model(spark, tables, query):
-    assert_same(query(spark, tables), getattr(site_model(tables), query.__name__)())
+def test_query_matches_site_model(outcomes, tables, query):
+    _, rows = outcomes[query, tables].result()
+    assert_same(rows, getattr(site_model(tables), query.__name__)())
 
 
 def test_report_figures_match_sql(spark, odd_tables):

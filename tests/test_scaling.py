@@ -54,7 +54,9 @@ def test_lookup_lets_spark_split_a_crowded_key(spark, crowded):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with configured(spark, as_on_a_cluster):
-        assert "skew=true" in final_plan(lookup(crowded, crowded.groupBy("key").count(), "key"))
+        joined = lookup(crowded, crowded.groupBy("key").count(), "key")
+        assert "skew=true" in final_plan(joined)
+        assert "skew=true" in final_plan(joined.distinct())
 
 
 def test_group_totals_equal_a_window(crowded):

@@ -67,6 +67,11 @@ def test_one_new_file_moves_the_links_of_others_without_parsing_them_again(spark
     assert_same(rebuild_site(changes, settings).select("status"), [("unchanged",)] * 6)
 
 
+def test_empty_pages_can_be_left_out_of_the_index(spark, content, tmp_path):
+    index = build_site(spark, content, SiteSettings(str(tmp_path / "site"), SiteRules(index_empty=False)))
+    assert_same(index.select("slug"), [("index",), ("a/index",), ("a/b/c",), ("a/b/d",)])
+
+
 def test_an_unknown_link_rule_is_refused():
     with pytest.raises(ValueError, match="link_rule"):
         SiteRules(link_rule="nearest")
