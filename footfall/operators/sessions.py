@@ -32,11 +32,16 @@ SUMMARY_COLUMNS = (
 )
 
 
-def sessionize(events: DataFrame, rules: SessionRules = SessionRules()) -> DataFrame:
-    """Gold: every event with its ``date``, ``gap_min``, ``is_new_session``, ``session_idx`` and ``session_id``."""
+def sessionize(events: DataFrame, rules: SessionRules = SessionRules(), split_on_day: bool = True) -> DataFrame:
+    """Gold: every event with its ``date``, ``gap_min``, ``is_new_session``, ``session_idx`` and ``session_id``.
+
+    Without ``split_on_day`` the sessions are those of ``sessions_across_midnight``.
+    """
     sliced = spans.with_bounded_slices(events, rules)
     bounds = sliced.groupBy(*SLICE_KEY).agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"))
     numbered = spans.number_sessions(bounds, rules.timeout_micros).withColumn("session_id", session_key(*SESSION_KEY))
+    if not split_on_day:
+        numbered = _renumber_across_midnight(numbered, rules)
     # The window and the join share one shuffle and one sort of the events.
     ordered = sliced.withColumn("lag_ts", F.lag("ts").over(Window.partitionBy(*SLICE_KEY).orderBy("ts", "path")))
     linked = ordered.join(numbered, list(SLICE_KEY)).withColumn("previous_ts", F.coalesce("lag_ts", "previous_ts"))
@@ -117,6 +122,17 @@ def _session_spans(events: DataFrame, rules: SessionRules, purchases: bool = Tru
     return spans.join_into_sessions(spans.slice_events(events, rules, purchases), rules)
 
 
+def _renumber_across_midnight(slices: DataFrame, rules: SessionRules) -> DataFrame:
+    """Move numbered slices from their daily session to the session that it is part of."""
+    daily_key = ["user_id", "date", "daily_idx"]
+    slices = slices.drop("session_id").withColumnsRenamed({"session_idx": "daily_idx", "previous_ts": "earlier_today"})
+    daily = slices.groupBy(*daily_key).agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"))
+    start_date = F.min("date").over(Window.partitionBy("user_id", "session_idx"))
+    whole = spans.number_sessions(daily, rules.timeout_micros, within=["user_id"]).drop("start_ts", "end_ts")
+    joined = slices.join(whole.withColumn("session_id", session_key("user_id", start_date, "session_idx")), daily_key)
+    return joined.withColumn("previous_ts", F.coalesce("earlier_today", "previous_ts")).drop("earlier_today")
+
+
 def _steps_reached(steps: Sequence[str]) -> Column:
     """The number of steps whose first visits come in funnel order. At equal times the paths decide."""
     stops = ["WHEN step_0_ts IS NULL THEN 0L"]

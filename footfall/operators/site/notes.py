@@ -5,6 +5,8 @@ The ``with_*`` steps add columns without a shuffle. Each names the steps that mu
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ from footfall.rules import SiteRules
 from footfall.runtime import evaluate_once
 
 # Per date: the front matter keys and then the file columns that it is taken from, in order of preference.
-DATE_SOURCES = {
+DateSources = Mapping[str, tuple[Sequence[str], Sequence[str]]]
+DATE_SOURCES: DateSources = {
     "created": (("created", "date"), ("fs_created",)),
     "modified": (
         ("modified", "lastmod", "updated", "last-modified", "created", "date"),
@@ -60,20 +63,20 @@ def with_metadata(notes: DataFrame) -> DataFrame:
     )
 
 
-def with_known_dates(notes: DataFrame) -> DataFrame:
+def with_known_dates(notes: DataFrame, sources: DateSources = DATE_SOURCES) -> DataFrame:
     """Add ``created``, ``modified`` and ``published``. Needs ``with_metadata``.
 
-    The first of the ``DATE_SOURCES`` that has a value decides. If that value is invalid or the epoch, which
+    The first of a date's ``sources`` that has a value decides. If that value is invalid or the epoch, which
     file systems report for unknown times, the date is null.
     """
 
-    def settle(name: str, columns: tuple[str, ...]) -> Column:
+    def settle(name: str, columns: Sequence[str]) -> Column:
         written = f"_{name}_text"
         chosen = F.nvl2(written, parse_date_or_time(F.col(written)), F.coalesce(*columns, F.lit(None)))
         return F.nullif(chosen, F.expr("timestamp_seconds(0)"))
 
-    texts = {f"_{name}_text": F.coalesce(*map(_text, keys)) for name, (keys, _) in DATE_SOURCES.items()}
-    dates = {name: settle(name, columns) for name, (_, columns) in DATE_SOURCES.items()}
+    texts = {f"_{name}_text": _first_text(keys) for name, (keys, _) in sources.items()}
+    dates = {name: settle(name, columns) for name, (_, columns) in sources.items()}
     return notes.withColumns(texts).withColumns(dates).drop(*texts)
 
 
@@ -167,6 +170,10 @@ def _text(key: str) -> Column:
     return F.expr(f"nullif(front_matter.texts['{key}'], '')")
 
 
+def _first_text(keys: Sequence[str]) -> Column:
+    return F.coalesce(*map(_text, keys), F.expr("string(NULL)"))
+
+
 def _entries(*keys: str) -> Column:
     """The first of some keys that has a value, as a list. A scalar is split on commas."""
     choices = []

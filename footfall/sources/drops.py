@@ -24,6 +24,7 @@ from footfall.sources.storage import Folder
 
 ARRIVAL_ORDER = ("source_file", "source_part", "split_start", "line_seq")
 
+_DAY_FOLDERS = "????-??-??"
 _LINE = "value string"
 _PART = ".part-"
 
@@ -45,10 +46,11 @@ def read_drops(spark: SparkSession, root: str, days: Collection[date], file_patt
 
 def stream_drops(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """The lines of drop files as they land. Apply ``with_line_order`` to each batch that needs their order."""
-    reader = spark.readStream.schema(_LINE).option("recursiveFileLookup", True)
+    # By default Spark would skip a file that lands with a modification time more than a week old.
+    reader = spark.readStream.schema(_LINE).option("maxFileAge", "3650d")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return _locate(reader.text(root))
+    return _locate(reader.text(f"{root}/{_DAY_FOLDERS}"))
 
 
 def with_line_order(lines: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def with_line_order(lines: DataFrame) -> DataFrame:
 
 def list_drop_files(spark: SparkSession, root: str) -> DataFrame:
     """``day, source_file, size_bytes`` of every non-empty drop file, from the listing alone."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    files = spark.read.format("binaryFile").load(f"{root}/{_DAY_FOLDERS}")
     return _with_origin(files).selectExpr("day", "source_file", "length AS size_bytes")
 
 

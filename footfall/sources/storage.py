@@ -29,10 +29,6 @@ class Folder:
         """Whether a file or folder exists at a path relative to this folder."""
         return self._files.exists(self._inside(name))
 
-    def create(self) -> None:
-        """Make the folder and its parents."""
-        self._files.mkdirs(self._location)
-
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern."""
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)

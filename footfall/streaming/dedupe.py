@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.operators.dedupe import dedupe_first
 from footfall.rules import EVENT_KEY
+from footfall.runtime import configured
 from footfall.sources.layers import BatchLog
 from footfall.streaming.runner import ALLOWED_DELAY, Schedule, is_late, micros
 
@@ -34,10 +35,18 @@ def first_deliveries(deliveries: DataFrame, delay: timedelta = ALLOWED_DELAY) ->
 
 
 def stream_dedupe(
-    deliveries: DataFrame, emitted: BatchLog, late: BatchLog, schedule: Schedule, delay: timedelta = ALLOWED_DELAY
+    deliveries: DataFrame,
+    emitted: BatchLog,
+    late: BatchLog,
+    schedule: Schedule,
+    delay: timedelta = ALLOWED_DELAY,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
-    """Append each event once to ``emitted``, and every delivery later than ``delay`` to ``late``."""
-    return [
-        schedule.branch("emitted").start(first_deliveries(deliveries, delay), emitted.append, mode="update"),
-        schedule.branch("late").start(deliveries.where(is_late(delay)), late.append),
-    ]
+    """Append each event once to ``emitted``, and every delivery later than ``delay`` to ``late``.
+
+    Spark fixes the number of ``state_partitions`` at the first start; the default is that of shuffle partitions.
+    """
+    sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with configured(deliveries.sparkSession, sizing):
+        firsts = schedule.branch("emitted").start(first_deliveries(deliveries, delay), emitted.append, mode="update")
+    return [firsts, schedule.branch("late").start(deliveries.where(is_late(delay)), late.append)]

@@ -20,8 +20,8 @@ from footfall.functions.times import DAY_MICROS
 from footfall.operators import spans
 from footfall.operators.sessions import describe_sessions
 from footfall.rules import EVENT_FIELDS, SessionRules
-from footfall.runtime import cached, concurrently
-from footfall.sources.layers import BatchLog
+from footfall.runtime import concurrently
+from footfall.sources.layers import BatchLog, write_table
 from footfall.sources.storage import Folder
 from footfall.sources.tables import EVENT_COLUMNS, empty_table
 from footfall.streaming.runner import ALLOWED_DELAY, Schedule, is_late, micros
@@ -75,14 +75,21 @@ class SessionStream:
         settled = F.expr(f"unix_micros(ts) < {horizon}")
         timed_out = f"unix_micros(end_ts) + {self.rules.timeout_micros} < {horizon}"
         is_closed = F.expr(f"{timed_out} OR (unix_date(date) + 1) * {DAY_MICROS} <= {horizon}")
-        with cached(self._sessions(pending.where(settled), batch_id)) as sessions:
+
+        def advance_sessions() -> None:
+            sessions = write_table(self._sessions(pending.where(settled), batch_id), state.path, "current_batch")
             concurrently(
                 spark,
                 lambda: self._emit(sessions.where(is_closed), batch_id),
-                lambda: self.late.append(batch.where(too_late), batch_id),
-                lambda: sessions.where(~is_closed).write.parquet(f"{state.path}/{slot}/sessions", mode="overwrite"),
-                lambda: pending.where(~settled).write.parquet(f"{state.path}/{slot}/events", mode="overwrite"),
+                lambda: write_table(sessions.where(~is_closed), state.path, f"{slot}/sessions"),
             )
+
+        concurrently(
+            spark,
+            advance_sessions,
+            lambda: write_table(pending.where(~settled), state.path, f"{slot}/events"),
+            lambda: self.late.append(batch.where(too_late), batch_id),
+        )
         state.write_text(f"{slot}/progress.json", json.dumps({"batch_id": batch_id, "horizon": horizon}))
 
     def _sessions(self, settled: DataFrame, batch_id: int) -> DataFrame:

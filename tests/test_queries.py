@@ -21,7 +21,7 @@ from footfall.queries import (
     streams_sql,
 )
 from tests.site_model import SiteModel
-from tests.support import assert_same, queries_of, sql_rows
+from tests.support import assert_same, queries_of, rows_of, sql_rows
 
 site_model = cache(SiteModel.from_folder)
 

@@ -12,9 +12,9 @@ from footfall.operators.cleaning import judge_lines, silver_events
 from footfall.operators.ranking import rank_all, top_k
 from footfall.operators.skew import lookup, with_group_total
 from footfall.queries import sessions, site
-from footfall.runtime import materialize, scratch_folder, shared_folder, spread
+from footfall.runtime import configured, materialize, scratch_folder, shared_folder, spread
 from footfall.sources.tables import read_table
-from tests.support import assert_same, configured, final_plan
+from tests.support import assert_same, final_plan
 
 
 @pytest.fixture

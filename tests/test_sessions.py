@@ -68,6 +68,15 @@ def test_a_gap_of_exactly_the_timeout_continues_and_midnight_restarts(spark):
     assert_same(gold.select("ts", "session_idx"), zip(times, [1, 1, 2, 1], strict=True))
 
 
+def test_events_can_keep_their_session_across_midnight(spark, odd_tables):
+    views = read_table(spark, odd_tables, "page_views")
+    gold = sessionize(views, split_on_day=False)
+    key = ["user_id", "session_idx", "session_id"]
+    sizes = gold.groupBy(*key).agg(F.count("*"), F.count_if("is_new_session"))
+    assert_same(sizes, sessions_across_midnight(views).select(*key, "pageviews", F.lit(1)))
+    assert_same(gold.where("gap_min IS NULL").select("user_id"), views.select("user_id").distinct())
+
+
 def test_timeout_and_steps_are_settings(events):
     sessions = build_sessions(events, SessionRules(timeout_min=60, steps=("/productos", "/checkout")))
     found = sessions.select("user_id", "saw_productos", "saw_checkout_after_productos", "purchases_in_session")

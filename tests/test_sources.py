@@ -13,11 +13,12 @@ from footfall.functions.times import event_date
 from footfall.operators.dedupe import upsert_events
 from footfall.operators.quality import drop_health
 from footfall.rules import EVENT_KEY
+from footfall.runtime import configured
 from footfall.sources import layers
 from footfall.sources.drops import ARRIVAL_ORDER, list_drop_files, read_drops, write_drops
 from footfall.sources.layers import Layer, silver_layer
 from footfall.sources.tables import read_table
-from tests.support import DAY, assert_same, configured, files_under, rows_of, table, write_file
+from tests.support import DAY, assert_same, files_under, rows_of, table, write_file
 
 NEXT_DAY = DAY + timedelta(days=1)
 SCHEMA = "day date, kind string, value int"

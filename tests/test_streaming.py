@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -67,8 +68,11 @@ def test_silver_prefers_the_later_file_even_if_it_lands_first(spark, schedule, t
         "b.ndjson.part-0": [event_line("10:00:00", device="desktop"), "junk"],
         "a.ndjson": [event_line("10:00:00", device="desktop"), event_line("09:00:00")],
     }
-    for name, lines in landings.items():
-        write_file(tmp_path / f"drops/{DAY}/{name}", *lines)
+    write_file(tmp_path / "drops/docs/readme.txt", "Not a drop.")
+    for months_old, (name, lines) in enumerate(landings.items()):
+        write_file(file := tmp_path / f"drops/{DAY}/{name}", *lines)
+        written = file.stat().st_mtime - timedelta(days=30 * months_old).total_seconds()
+        os.utime(file, (written, written))
         drops = stream_drops(spark, str(tmp_path / "drops"))
         run_twice(lambda drops=drops: stream_to_silver(drops, silver, quarantine, schedule), schedule)
     expected = [(at("09:00"), "mobile", "a.ndjson"), (at("10:00"), "tablet", "b.ndjson")]
