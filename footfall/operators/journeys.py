@@ -39,24 +39,17 @@ def top_journeys(
 ) -> DataFrame:
     """The ``k`` most common whole journeys of sessions that bought, and of those that did not.
 
-    Journeys over ``long_chars`` are at first counted by their length alone, which can only overstate how
-    common they are. They are put together only if they make the list even so. The result is exact.
+    Journeys over ``long_chars`` are put together only if they could make the list. The result is exact.
     """
     length = F.sum(F.length("journey") + len(SEPARATOR)).over(Window.partitionBy(*SESSION_KEY))
     parts = _parts(events, rules, purchases=True).withColumn("chars", length)
-    bought = (purchases_of("effect", rules.steps) > 0).alias("bought")
     while True:
-        sessions = spans.merge_spans(parts, [*SESSION_KEY, "chars"], rules, _concatenated(f"chars <= {long_chars}"))
-        counts = materialize(
-            sessions.groupBy(bought, "chars", "journey").agg(
-                F.expr("count(*) AS sessions"), F.expr("count(DISTINCT user_id) AS users")
-            )
-        )
-        top = top_k(counts, k, [F.desc("sessions"), "journey", F.desc("chars")], by=["bought"])
+        counts = materialize(_journey_counts(parts, rules, long_chars))
+        top = top_k(counts, k, [F.desc("sessions"), F.coalesce("opening", "journey"), "chars"], by=["bought"])
         longest = top.agg(F.max("chars")).first()[0] or 0
         if longest <= long_chars:
             break
-        long_chars = longest
+        long_chars = 2 * longest
     totals = counts.groupBy("bought").agg(F.expr("sum(sessions) AS all_sessions"))
     return top.join(totals, "bought").selectExpr(
         "bought", "rank", "journey", "sessions", "users", "sessions / all_sessions AS share"
@@ -91,6 +84,20 @@ def _parts(events: DataFrame, rules: SessionRules, purchases: bool) -> DataFrame
     return spans.number_sessions(pieces, rules.timeout_micros)
 
 
+def _journey_counts(parts: DataFrame, rules: SessionRules, long_chars: int) -> DataFrame:
+    """Sessions and users per outcome and journey.
+
+    Long journeys are counted by their length alone and sort by the least ``opening`` part among them. Either
+    can only flatter their rank, so those that miss the list this way would miss it anyway.
+    """
+    opening = F.expr(f"min_by(if(chars > {long_chars}, journey, NULL), start_ts) AS opening")
+    whole = _concatenated(f"chars <= {long_chars}")
+    sessions = spans.merge_spans(parts, [*SESSION_KEY, "chars"], rules, whole, opening)
+    return sessions.groupBy((purchases_of("effect", rules.steps) > 0).alias("bought"), "chars", "journey").agg(
+        F.expr("count(*) AS sessions"), F.expr("count(DISTINCT user_id) AS users"), F.expr("min(opening) AS opening")
+    )
+
+
 def _concatenated(wanted: str) -> Column:
     """Join the parts of a session in order; the empty text where the condition ``wanted`` fails."""
     in_order = f"sort_array(collect_list(if({wanted}, struct(start_ts, journey), NULL))).journey"

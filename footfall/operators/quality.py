@@ -13,6 +13,7 @@ from footfall.functions.times import day_start, event_date
 from footfall.operators.cleaning import BLANK, quarantined
 from footfall.operators.parsing import INVALID_JSON
 from footfall.rules import EVENT_KEY
+from footfall.runtime import materialize
 
 QUARANTINE_LIMIT_PCT = 10
 
@@ -162,5 +163,6 @@ def _silver_rows(silver: DataFrame) -> DataFrame:
 
 def _on_every_day(daily: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
     """Fill the gaps of a table with one row per day by rows of nulls."""
+    daily = materialize(daily)
     period = F.sequence(F.coalesce(F.lit(first), F.min("day")), F.coalesce(F.lit(last), F.max("day")))
     return daily.agg(period.alias("days")).selectExpr("explode(days) AS day").join(daily, "day", "left")

@@ -10,12 +10,13 @@ from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.operators.cleaning import LOAD_ORDER, OUTSIDE_DAY, judge_events, quarantined, silver_events
 from footfall.operators.parsing import INVALID_JSON, add_lineage, bronze_rows, malformed_lines, parse_lines
 from footfall.operators.sessions import sessionize
 from footfall.rules import EVENT_FIELDS, CleaningRules, SessionRules
-from footfall.runtime import concurrently
+from footfall.runtime import cached, concurrently
 from footfall.sources.drops import read_drops
 from footfall.sources.layers import Layer, partition_values
 
@@ -31,11 +32,12 @@ def ingest_bronze(
 ) -> None:
     """Store the JSON objects of some days' drops in ``bronze`` and their broken lines in ``quarantine``."""
     parsed = parse_lines(add_lineage(read_drops(spark, drops, days), batch_id, ingest_ts))
-    concurrently(
-        spark,
-        lambda: bronze.write(bronze_rows(parsed), days),
-        lambda: quarantine.write(malformed_lines(parsed), days, only=[INVALID_JSON]),
-    )
+    with cached(parsed.withColumn("line", F.expr("if(payload IS NULL, line, NULL)"))) as rows:
+        concurrently(
+            spark,
+            lambda: bronze.write(bronze_rows(rows), days),
+            lambda: quarantine.write(malformed_lines(rows), days, only=[INVALID_JSON]),
+        )
 
 
 def clean_to_silver(
@@ -46,12 +48,13 @@ def clean_to_silver(
     order: Sequence[str] = LOAD_ORDER,
 ) -> None:
     """Clean the bronze events of whole days. For those of a ``bronze_layer``, ``order`` is ``ARRIVAL_ORDER``."""
-    judged, days = judge_events(bronze, rules), partition_values(bronze, "day")
-    concurrently(
-        bronze.sparkSession,
-        lambda: silver.write(silver_events(judged, order), days),
-        lambda: quarantine.write(quarantined(judged), days, only=[*EVENT_FIELDS, OUTSIDE_DAY]),
-    )
+    with cached(judge_events(bronze, rules).drop("raw")) as judged:
+        days = partition_values(judged, "day")
+        concurrently(
+            bronze.sparkSession,
+            lambda: silver.write(silver_events(judged, order), days),
+            lambda: quarantine.write(quarantined(judged), days, only=[*EVENT_FIELDS, OUTSIDE_DAY]),
+        )
 
 
 def build_gold(

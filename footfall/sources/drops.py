@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import lookup
+from footfall.runtime import materialize
 from footfall.sources.storage import Folder
 
 ARRIVAL_ORDER = ("source_file", "source_part", "split_start", "line_seq")
@@ -96,7 +97,7 @@ def write_drops(lines: DataFrame, root: str, max_lines: int = 2_000_000) -> None
 
 def _with_file(lines: DataFrame, max_lines: int) -> DataFrame:
     """Name the file, or the part of an oversized one, that each line goes to."""
-    oversized = (
+    oversized = materialize(
         lines.groupBy("day", "source_file")
         .agg(
             F.expr(f"ceil(count(*) / {max_lines}) AS parts"),

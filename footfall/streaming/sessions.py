@@ -12,11 +12,11 @@ import json
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.times import DAY_MICROS
+from footfall.functions.times import day_start
 from footfall.operators import spans
 from footfall.operators.sessions import describe_sessions
 from footfall.rules import EVENT_FIELDS, SessionRules
@@ -31,6 +31,7 @@ CLOSED_SESSION_COLUMNS = (
 )
 
 _BEFORE_ALL_TIME = -(2**62)
+_PROGRESS = "progress.json"
 
 
 @dataclass(frozen=True)
@@ -56,57 +57,90 @@ class SessionStream:
 
         They are stored as the next batch. If the stream does go on, that batch replaces them and they reopen.
         """
-        state = self._state(spark)
-        finished = [json.loads(state.read_text(name))["batch_id"] for name in state.find("*/progress.json")]
-        if finished:
-            batch_id = max(finished) + 1
-            pending = self._with_carried(empty_table(spark, EVENT_COLUMNS), "events", batch_id)
-            self._emit(self._sessions(pending, batch_id), batch_id)
+        batch_id = _Handover.next_batch_id(spark, self._state_folder)
+        handover = _Handover(spark, self._state_folder, batch_id)
+        pending = handover.add_to(empty_table(spark, EVENT_COLUMNS), "events")
+        self._emit(self._sessions(pending, handover), batch_id)
+
+    @property
+    def _state_folder(self) -> str:
+        return f"{self.schedule.checkpoint}/open_sessions"
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        state, slot = self._state(spark), batch_id % 2
-        earlier = json.loads(state.read_text(f"{1 - slot}/progress.json"))["horizon"] if batch_id else _BEFORE_ALL_TIME
+        handover = _Handover(spark, self._state_folder, batch_id)
+        earlier = handover.horizon()
         latest_load = batch.agg(F.expr("max(unix_micros(ingest_ts))")).first()[0]
         horizon = earlier if latest_load is None else max(earlier, latest_load - micros(self.delay))
 
-        too_late = is_late(self.delay) | F.expr(f"unix_micros(ts) < {earlier}")
-        pending = self._with_carried(batch.where(~too_late).select(*EVENT_FIELDS), "events", batch_id)
-        settled = F.expr(f"unix_micros(ts) < {horizon}")
-        timed_out = f"unix_micros(end_ts) + {self.rules.timeout_micros} < {horizon}"
-        is_closed = F.expr(f"{timed_out} OR (unix_date(date) + 1) * {DAY_MICROS} <= {horizon}")
+        too_late = is_late(self.delay) | (F.unix_micros("ts") < earlier)
+        pending = handover.add_to(batch.where(~too_late).select(*EVENT_FIELDS), "events")
+        settled, is_closed = F.unix_micros("ts") < horizon, self._is_closed(horizon)
 
         def advance_sessions() -> None:
-            sessions = write_table(self._sessions(pending.where(settled), batch_id), state.path, "current_batch")
+            sessions = write_table(self._sessions(pending.where(settled), handover), self._state_folder, "current")
             concurrently(
                 spark,
                 lambda: self._emit(sessions.where(is_closed), batch_id),
-                lambda: write_table(sessions.where(~is_closed), state.path, f"{slot}/sessions"),
+                lambda: handover.keep(sessions.where(~is_closed), "sessions"),
             )
 
         concurrently(
             spark,
             advance_sessions,
-            lambda: write_table(pending.where(~settled), state.path, f"{slot}/events"),
+            lambda: handover.keep(pending.where(~settled), "events"),
             lambda: self.late.append(batch.where(too_late), batch_id),
         )
-        state.write_text(f"{slot}/progress.json", json.dumps({"batch_id": batch_id, "horizon": horizon}))
+        handover.finish(horizon)
 
-    def _sessions(self, settled: DataFrame, batch_id: int) -> DataFrame:
-        pieces = self._with_carried(spans.slice_events(settled, self.rules), "sessions", batch_id)
+    def _sessions(self, settled: DataFrame, handover: _Handover) -> DataFrame:
+        pieces = handover.add_to(spans.slice_events(settled, self.rules), "sessions")
         return spans.join_into_sessions(pieces, self.rules)
 
+    def _is_closed(self, horizon: int) -> Column:
+        timed_out = F.unix_micros("end_ts") + self.rules.timeout_micros < horizon
+        return timed_out | (F.unix_micros(day_start("date", plus_hours=24)) <= horizon)
+
     def _emit(self, sessions: DataFrame, batch_id: int) -> None:
         described = describe_sessions(sessions, self.rules).withColumnRenamed("purchases_in_session", "purchases")
         self.closed.append(described, batch_id)
 
-    def _with_carried(self, rows: DataFrame, name: str, batch_id: int) -> DataFrame:
-        """Add what the batch before left. Batches write to two slots in turn, so a replay finds it intact."""
-        if batch_id == 0:
+
+class _Handover:
+    """What a batch gets from the one before and leaves for the next.
+
+    Batches write to two slots in turn, so the state takes bounded room and a replay finds its input intact.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, batch_id: int) -> None:
+        self._folder, self._batch_id = Folder(spark, folder), batch_id
+        self._received, self._left = (batch_id - 1) % 2, batch_id % 2
+
+    @staticmethod
+    def next_batch_id(spark: SparkSession, folder: str) -> int:
+        """The id of the batch after the last one that finished."""
+        slots = Folder(spark, folder)
+        finished = [json.loads(slots.read_text(name))["batch_id"] for name in slots.find(f"*/{_PROGRESS}")]
+        return max(finished, default=-1) + 1
+
+    def horizon(self) -> int:
+        """The horizon that the batch before reached, in Unix microseconds."""
+        if self._batch_id == 0:
+            return _BEFORE_ALL_TIME
+        return json.loads(self._folder.read_text(f"{self._received}/{_PROGRESS}"))["horizon"]
+
+    def add_to(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` and those that the batch before kept under a name."""
+        if self._batch_id == 0:
             return rows
-        spark = rows.sparkSession
-        carried = spark.read.schema(rows.schema).parquet(f"{self._state(spark).path}/{(batch_id - 1) % 2}/{name}")
-        return rows.unionByName(carried)
+        reader = rows.sparkSession.read.schema(rows.schema)
+        return rows.unionByName(reader.parquet(f"{self._folder.path}/{self._received}/{name}"))
+
+    def keep(self, rows: DataFrame, name: str) -> None:
+        """Leave rows for the next batch."""
+        write_table(rows, f"{self._folder.path}/{self._left}", name)
 
-    def _state(self, spark: SparkSession) -> Folder:
-        return Folder(spark, f"{self.schedule.checkpoint}/open_sessions")
+    def finish(self, horizon: int) -> None:
+        """Record that this batch is done, and the horizon that it reached."""
+        progress = {"batch_id": self._batch_id, "horizon": horizon}
+        self._folder.write_text(f"{self._left}/{_PROGRESS}", json.dumps(progress))

@@ -121,8 +121,8 @@ def test_busy_users_are_cut_into_slices_of_bounded_size(spark, busy_users):
 
 
 @pytest.mark.parametrize("long_chars", [1, 300])
-def test_long_journeys_still_make_the_list_when_they_belong_there(spark, small_tables, long_chars):
-    views = read_table(spark, small_tables, "page_views")
+def test_long_journeys_still_make_the_list_when_they_belong_there(spark, tables, long_chars):
+    views = read_table(spark, tables, "page_views")
     assert_same(journeys.top_journeys(views, long_chars=long_chars), journeys.top_journeys(views))
 
 
