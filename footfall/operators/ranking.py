@@ -31,5 +31,7 @@ def rank_all(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] =
     placed = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
     sizes = placed.groupBy(*by, "_range").agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
     last_rank = F.sum("size").over(Window.partitionBy(*by).orderBy("_range"))
-    shifts = sizes.select(*by, "_range", (last_rank - F.col("last_id")).alias("_shift"))
-    return placed.join(shifts, [*by, "_range"]).selectExpr(*rows.columns, f"_id + _shift AS {name}")
+    # Inside a struct, a null group joins like any other.
+    cell = F.struct(*by, "_range").alias("_cell")
+    shifts = sizes.select(cell, (last_rank - F.col("last_id")).alias("_shift"))
+    return placed.select("*", cell).join(shifts, "_cell").selectExpr(*rows.columns, f"_id + _shift AS {name}")

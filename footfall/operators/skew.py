@@ -32,8 +32,10 @@ def with_group_total(
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(SALTS)))
     subtotals = salted.groupBy(*by, "_salt").agg((F.count("*") if value is None else F.sum(value)).alias(name))
-    totals = subtotals.withColumn(name, F.sum(name).over(Window.partitionBy(*by)))
-    return salted.join(totals, [*by, "_salt"]).select(*rows.columns, name)
+    # Inside a struct, a null group joins like any other.
+    cell = F.struct("_salt", *by).alias("_cell")
+    totals = subtotals.select(cell, F.sum(name).over(Window.partitionBy(*by)).alias(name))
+    return salted.select("*", cell).join(totals, "_cell").select(*rows.columns, name)
 
 
 def _apart(rows: DataFrame) -> DataFrame:

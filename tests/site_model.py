@@ -241,7 +241,7 @@ class Note:
 
 
 class SiteModel:
-    """Each public method returns the rows of the query of the same name."""
+    """A method that is named after a query returns that query's rows."""
 
     def __init__(self, files, changes=(), searches=(), html_pages=()):
         self.files, self.changes, self.searches, self.html_pages = files, changes, searches, html_pages
@@ -265,6 +265,9 @@ class SiteModel:
         names = ("note_files", "note_changes", "note_searches", "pages")
         return cls(*(pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in names))
 
+    def after_changes(self):
+        return SiteModel(self._changed_files())
+
     def note_slugs(self):
         counts = Counter(self.slugs.values())
         for path, slug in self.slugs.items():
@@ -445,7 +448,7 @@ class SiteModel:
             yield file["file_path"], file["body"], file["fs_modified"].astimezone(UTC), file.get("origin", "untouched")
 
     def stream_note_changes(self):
-        for note in SiteModel(self._changed_files()).notes:
+        for note in self.after_changes().notes:
             yield note.path, note.slug, note.title, note.is_draft, note.file["fs_modified"].astimezone(UTC)
 
     def site_build(self):
@@ -454,7 +457,7 @@ class SiteModel:
             yield page.slug, page.path, page.title, " ".join(page.tags), links, page.text, page.summary, page.modified
 
     def site_rebuild(self):
-        sites = self, SiteModel(self._changed_files())
+        sites = self, self.after_changes()
         old, new = ({row[0]: row[1:6] for row in site.site_build()} for site in sites)
         yield from ((slug, "removed", *[None] * 5) for slug in old.keys() - new.keys())
         for slug, values in new.items():

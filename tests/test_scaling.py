@@ -19,9 +19,9 @@ from tests.support import assert_same, final_plan
 
 @pytest.fixture
 def crowded(spark):
-    """Rows of which a third share one key."""
+    """Rows of which a third share one key, and some have none."""
     ids = spark.range(30_000, numPartitions=8)
-    return ids.selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key", "hash(id) AS score")
+    return ids.selectExpr("id", "if(id % 3 = 0, 0, nullif(id % 1000, 1)) AS key", "hash(id) AS score")
 
 
 def test_sessions_shuffle_only_spans_and_read_only_needed_columns(spark, small_tables):

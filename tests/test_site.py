@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.cli import main
 from footfall.operators.site import graph, search
@@ -10,6 +11,7 @@ from footfall.plans.site import SiteSettings, build_site, rebuild_site, store_se
 from footfall.rules import SiteRules
 from footfall.sources.tables import SCHEMAS
 from footfall.sources.trees import read_documents
+from tests.site_model import SiteModel
 from tests.support import assert_same, at, files_under, final_plan, table, write_file
 
 NOTES = {
@@ -67,6 +69,14 @@ def test_one_new_file_moves_the_links_of_others_without_parsing_them_again(spark
     assert_same(rebuild_site(changes, settings).select("status"), [("unchanged",)] * 6)
 
 
+def test_building_from_a_table_and_updating_on_the_command_line(spark, odd_tables, tmp_path):
+    main(["site", "--table", f"{odd_tables}/note_files.parquet", "--output", str(tmp_path), "--now", "2020-01-01"])
+    main(["site", "--changes", f"{odd_tables}/note_changes.parquet", "--output", str(tmp_path), "--now", "2026-05-01"])
+    index = spark.read.parquet(f"{tmp_path}/content_index")
+    full_build = SiteModel.from_folder(odd_tables).after_changes().site_build()
+    assert_same(index.withColumns({name: F.array_join(name, " ") for name in ("tags", "links")}), full_build)
+
+
 def test_empty_pages_can_be_left_out_of_the_index(spark, content, tmp_path):
     index = build_site(spark, content, SiteSettings(str(tmp_path / "site"), SiteRules(index_empty=False)))
     assert_same(index.select("slug"), [("index",), ("a/index",), ("a/b/c",), ("a/b/d",)])

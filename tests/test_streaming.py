@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -138,6 +139,19 @@ def test_traffic_counts_every_batch_once_however_late(spark, feed, schedule, tmp
         assert_same(counts.read(spark).drop("date", "micro_batch"), expected)
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, feed, schedule, tmp_path):
+    counts = traffic.traffic_layer(str(tmp_path / "traffic"))
+    events = feed.land("02:00", ("u", at("01:00"), "R"))
+    query = traffic.stream_traffic(events, counts, replace(schedule, every="1 second"), {"path": timedelta(minutes=5)})
+    try:
+        query.processAllAvailable()
+        feed.land("03:00", ("u", at("01:07"), "R"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same(counts.read(spark).select("window_start", "views"), [(at("01:00"), 1), (at("01:05"), 1)])
+
+
 def test_a_late_event_can_lower_the_days_sessions(spark, feed, schedule, tmp_path):
     figures = traffic.funnel_layer(str(tmp_path / "funnel"))
 
