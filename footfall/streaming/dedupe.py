@@ -18,8 +18,9 @@ from footfall.streaming.runner import ALLOWED_DELAY, Schedule, is_late, micros
 def first_deliveries(deliveries: DataFrame, delay: timedelta = ALLOWED_DELAY) -> DataFrame:
     """An update-mode stream with the first timely delivery of each event, by ``ingest_ts`` then ``arrival_id``.
 
-    Loads must arrive in ``ingest_ts`` order. An event is emitted in the batch that first brings it, and its
-    key leaves the state store once a further copy could only be late.
+    An event is emitted in the batch that first brings it, and its key leaves the state store once a further
+    copy could only be late. Loads must arrive in ``ingest_ts`` order: Spark drops the expired events of a load
+    that comes out of turn, and counts them in the query's ``numRowsDroppedByWatermark``.
     """
     # Spark drops rows at or before the watermark, which starts at the epoch; the seconds keep them clear of it.
     deadline = F.expr(f"greatest(timestamp_micros(unix_micros(ts) + {micros(delay)}), timestamp_seconds(1))")
