@@ -7,12 +7,17 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.sources.storage import Folder
+
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -40,7 +45,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike ``DataFrame.checkpoint``, a table is compressed, is read by column, and tells Spark its true size,
     so that later joins decide on a broadcast by a measurement and not by an estimate.
     """
-    folder = scratch_folder(rows.sparkSession, "table")
+    return _store(rows, _workspace.get())
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that a block materialises when it ends, and its shuffle files after each action.
+
+    The block is given a function like ``materialize`` for the results that must outlive it.
+    """
+    outer = _workspace.get()
+    tidy = configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    with Folder(spark, shared_folder(spark)).workspace() as workspace, tidy:
+        entered = _workspace.set(workspace)
+        try:
+            yield lambda rows: _store(rows, outer)
+        finally:
+            _workspace.reset(entered)
+
+
+def _store(rows: DataFrame, workspace: str | None) -> DataFrame:
+    folder = f"{workspace or shared_folder(rows.sparkSession)}/table-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -106,5 +131,5 @@ def value_table(spark: SparkSession, name: str, data_type: str, values: Iterable
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
