@@ -6,12 +6,16 @@ The tables are ``documents (doc_id, text)``, ``labels (doc_id, toxic)``, ``bench
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm import decontamination, licenses, packing, warc
 from footfall.llm.corpus import read_corpus_table
 from footfall.llm.exact_dedup import exact_duplicates
+from footfall.llm.jaccard_join import near_duplicate_groups
+from footfall.llm.lm_scoring import score_texts, train_language_model
+from footfall.llm.pii import find_personal_data
+from footfall.llm.pii_candidates import BASE_KINDS
 from footfall.llm.token_counts import count_tokens
 from footfall.llm.tokenizing import tokenizer_path
 from footfall.runtime import materialize, scratch_folder, temporary_tables
@@ -20,11 +24,32 @@ PACKING_TOKENIZER, END_ID = "word_bpe_49k.json", 2
 COUNTING_TOKENIZER, TOKEN_LIMIT = "piece_bpe_32k.model", 4096
 
 
+def in_fold(fold: int) -> Column:
+    """Whether a ``doc_id`` is in this one of five folds, which are the same in every engine and every run."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == fold
+
+
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the first one with the same text up to white space, and how many there are."""
     return exact_duplicates(read_corpus_table(spark, folder, "documents"))
 
 
+def lm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under models that learn from four fifths of them; the others are held out."""
+    docs = read_corpus_table(spark, folder, "documents")
+    model = train_language_model(docs.where(~in_fold(1)))
+    return score_texts(docs, model).select(
+        "doc_id",
+        in_fold(1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document goes in training sequences of 4096 tokens."""
     return packing_plan(read_corpus_table(spark, folder, "documents"))
@@ -47,6 +72,11 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {TOKEN_LIMIT} AS over_limit", "n_chunks")
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the first one that it reaches through links of 80% Jaccard similarity in five-word runs."""
+    return near_duplicate_groups(read_corpus_table(spark, folder, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, how many of its words lie in ten-word passages of the benchmark, and of which items."""
     docs, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
@@ -68,3 +98,18 @@ def warc_revisits(spark: SparkSession, folder: str) -> DataFrame:
         headers = materialize(warc.read_archives(spark, archives).drop("http_head", "payload"))
         resolved = warc.resolve_revisits(headers)
         return keep(resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its addresses, card and phone numbers, and where any other personal data stands."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    found = find_personal_data(read_corpus_table(spark, folder, "documents")).documents
+    return found.withColumn("base", F.expr("filter(spans, span -> span.base)")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
