@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import chain
@@ -115,11 +114,11 @@ class PieceEncoder:
         ends = np.cumsum(widths) - 1
         return Units(ends - widths, ends, np.arange(1, len(ends) + 1))
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
         """Each word starts with a space, which the model puts before any text that is not empty."""
         space = [self._model.piece_to_id(_SPACE_MARK)]
         encoded = self._model.encode([word[1:].decode() for word in words], num_threads=1)
-        return [array("I", ids or space).tobytes() for ids in encoded]
+        return pack(*_from_lists([ids or space for ids in encoded]))
 
 
 class JsonEncoder:
@@ -163,14 +162,14 @@ class JsonEncoder:
         apart = [number for word in words for number in self._ids(word)]
         return all(self._ids(gap + gap.join(words) + gap * 2) == apart for gap in " \t\n\x0b\x0c\r")
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
         encoded = []
         for start in range(0, len(words), 256):
             some = [word.decode() for word in words[start : start + 256]]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             bounds = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(some) + 1))
-            encoded += pack(np.array(encoding.ids, np.uint32), bounds).to_numpy(zero_copy_only=False).tolist()
-        return encoded
+            encoded.append(pack(np.array(encoding.ids, np.uint32), bounds))
+        return pa.concat_arrays(encoded)
 
 
 def _from_lists(encoded: Sequence[Sequence[int]]) -> Encoded:
@@ -178,6 +177,5 @@ def _from_lists(encoded: Sequence[Sequence[int]]) -> Encoded:
 
 
 def _from_words(memo: WordMemo, words: pa.Array, bounds: np.ndarray) -> Encoded:
-    encoded, places = memo(words)
-    ids, word_bounds = unpack(pa.array(encoded, pa.large_binary()).take(places), np.uint32)
+    ids, word_bounds = unpack(memo(words), np.uint32)
     return Encoded(ids, word_bounds[bounds])

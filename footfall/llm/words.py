@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import Any
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from footfall.llm.arrays import GOLDEN, bounds_of, mix, pack, unpack
@@ -48,18 +48,23 @@ class Words:
         return self.data[self.starts[first] : self.ends[end - 1]].split() if end > first else []
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each whole word, taken eight bytes at a time."""
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
-        lengths = self.ends - self.starts
-        hashes = mix((eights[self.starts] & _LOW_BYTES[lengths.clip(max=8)]) + lengths.astype(np.uint64) * GOLDEN)
-        longer = np.flatnonzero(lengths > 8)
-        for done in range(8, _LONG_WORD, 8):
-            part = eights[self.starts[longer] + done] & _LOW_BYTES[(lengths[longer] - done).clip(max=8)]
-            hashes[longer] = mix(hashes[longer] ^ part)
-            longer = longer[lengths[longer] > done + 8]
-        for word in longer:
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
-        return hashes
+        """A 64-bit hash of each whole word."""
+        return _hash_runs(self.data, self.starts, self.ends)
+
+
+def _hash_runs(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash runs of ``data`` eight bytes at a time. Eight more bytes must follow the last."""
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    lengths = ends - starts
+    hashes = mix((eights[starts] & _LOW_BYTES[lengths.clip(max=8)]) + lengths.astype(np.uint64) * GOLDEN)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONG_WORD, 8):
+        part = eights[starts[longer] + done] & _LOW_BYTES[(lengths[longer] - done).clip(max=8)]
+        hashes[longer] = mix(hashes[longer] ^ part)
+        longer = longer[lengths[longer] > done + 8]
+    for word in longer:
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]])
+    return hashes
 
 
 def gram_hashes(hashes: np.ndarray, k: int) -> np.ndarray:
@@ -72,25 +77,53 @@ def gram_hashes(hashes: np.ndarray, k: int) -> np.ndarray:
 
 
 class WordMemo:
-    """Applies a costly function of a list of words to each distinct word once, as far as memory allows."""
+    """Remembers the binary values of a costly function of words, of which none is empty.
 
-    _ENTRY_BYTES = 130
+    A word's hash picks a slot, which names the last entry made for it. The entry counts only if its bytes are those of
+    the word, so values are exact. Beyond ``max_bytes`` of entries, all are forgotten.
+    """
 
-    def __init__(self, compute: Callable[[list[bytes]], Sequence[Any]], max_bytes: int = 96 << 20):
-        self._compute, self._max_bytes = compute, max_bytes
-        self._known: dict[bytes, Any] = {}
-        self._bytes = 0
+    def __init__(self, compute: Callable[[list[bytes]], pa.Array], slot_bits: int = 23, max_bytes: int = 80 << 20):
+        self._compute, self._slot_bits, self._max_bytes = compute, slot_bits, max_bytes
+        self._forget()
 
-    def __call__(self, words: pa.Array) -> tuple[list[Any], np.ndarray]:
-        """The values of the distinct words, and for each given word the place of its value."""
+    def __call__(self, words: pa.Array) -> pa.Array:
+        if self._words.nbytes + self._values.nbytes > self._max_bytes:
+            self._forget()
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self._known.get, distinct))
-        missing = [place for place, value in enumerate(values) if value is None]
-        new = [distinct[place] for place in missing]
-        for place, word, value in zip(missing, new, self._compute(new) if new else ()):
-            values[place] = self._known[word] = value
-        self._bytes += sum(map(len, new)) * 3 + len(new) * self._ENTRY_BYTES
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
-        return values, coded.indices.to_numpy()
+        data, bounds = unpack(coded.dictionary)
+        slots = _hash_runs(data.tobytes() + bytes(8), bounds[:-1], bounds[1:]) >> np.uint64(64 - self._slot_bits)
+        entries = self._entries[slots]
+        missing = pc.indices_nonzero(pc.not_equal(self._words.take(entries), coded.dictionary)).to_numpy()
+        if len(missing):
+            new = coded.dictionary.take(missing)
+            self._values.extend(self._compute(new.to_numpy(zero_copy_only=False).tolist()))
+            self._entries[slots[missing]] = entries[missing] = self._words.extend(new)
+        return self._values.take(entries).take(coded.indices)
+
+    def _forget(self) -> None:
+        self._entries = np.zeros(1 << self._slot_bits, np.int32)
+        self._words, self._values = _GrowingColumn(), _GrowingColumn()
+
+
+class _GrowingColumn:
+    """A binary column to which rows can be added. Row 0 is empty."""
+
+    def __init__(self) -> None:
+        self._data, self._bounds = bytearray(), bytearray(16)
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._bounds)
+
+    def extend(self, rows: pa.Array) -> np.ndarray:
+        """Add rows and return their numbers."""
+        data, bounds = unpack(rows)
+        first = len(self._bounds) // 8 - 1
+        self._bounds += (bounds[1:] + len(self._data)).tobytes()
+        self._data += data.tobytes()
+        return np.arange(first, first + len(rows))
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self._bounds) // 8 - 1, buffers).take(numbers)
