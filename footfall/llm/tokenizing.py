@@ -110,9 +110,12 @@ class PieceEncoder:
         return _from_words(self._memo, pack(data, starts), np.searchsorted(starts, offsets))
 
     def units(self, text: str) -> Units:
-        widths = self._widths[self.encode(pa.array([text])).ids]
-        ends = np.cumsum(widths) - 1
-        return Units(ends - widths, ends, np.arange(1, len(ends) + 1))
+        # The first token holds the space that the model puts before the text.
+        offsets = bounds_of(self._widths[self.encode(pa.array([text])).ids]) - 1
+        # A space mark in the text itself is encoded as a space, but is two bytes longer.
+        mark_ends = np.cumsum([len(part.encode()) + 1 for part in text.split(_SPACE_MARK)[:-1]])
+        offsets += 2 * np.searchsorted(mark_ends, offsets, side="right")
+        return Units(offsets[:-1], offsets[1:], np.arange(1, len(offsets)))
 
     def _encode_words(self, words: list[bytes]) -> pa.Array:
         """Each word starts with a space, which the model puts before any text that is not empty."""
