@@ -18,6 +18,7 @@ from footfall.llm.pii import find_personal_data
 from footfall.llm.pii_candidates import BASE_KINDS
 from footfall.llm.token_counts import count_tokens
 from footfall.llm.tokenizing import tokenizer_path
+from footfall.llm.toxicity import score_toxicity, train_toxicity
 from footfall.runtime import materialize, scratch_folder, temporary_tables
 
 PACKING_TOKENIZER, END_ID = "word_bpe_49k.json", 2
@@ -90,6 +91,17 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, by a model that never sees the labels of one held-out fifth."""
+    return toxicity_verdicts(*(read_corpus_table(spark, folder, name) for name in ("documents", "labels")))
+
+
+def toxicity_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Learn from the labelled documents outside the first fold, and score all."""
+    scores = score_toxicity(docs, train_toxicity(docs, labels.where(~in_fold(0))))
+    return scores.select("doc_id", in_fold(0).alias("held_out"), "score", "predicted")
+
+
 def warc_revisits(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the pages with each payload stored once, and report what the archives say about every page."""
     archives = scratch_folder(spark, "archives")
