@@ -87,7 +87,9 @@ def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
-def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20, column: str = "text") -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into slices of about ``max_bytes`` of one column, which bounds working memory."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + _ROW_BYTES

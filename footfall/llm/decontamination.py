@@ -86,7 +86,11 @@ def contamination(overlaps: Overlaps) -> DataFrame:
         .agg(F.expr("sum(new_words) AS n_hit"), F.expr("sort_array(collect_set(item_id)) AS items"))
     )
     return overlaps.sizes.join(totals, "doc_id", "left").selectExpr(
-        "doc_id", "n_words", "nvl(n_hit, 0) AS n_hit", "nvl(items, array()) AS items", "n_hit IS NOT NULL AS contaminated"
+        "doc_id",
+        "n_words",
+        "nvl(n_hit, 0) AS n_hit",
+        "nvl(items, array()) AS items",
+        "n_hit IS NOT NULL AS contaminated",
     )
 
 

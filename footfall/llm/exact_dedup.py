@@ -54,7 +54,9 @@ def exact_duplicates(
     texts = corpus(docs, id_col, text_col)
     with temporary_tables(docs.sparkSession) as keep:
         entries = build_index(texts, bucket_rows, key_bits).entries
-        alone = entries.where("documents = 1").selectExpr("doc_id", "doc_id AS keep_id", "1L AS group_size", "text_sha256")
+        alone = entries.where("documents = 1").selectExpr(
+            "doc_id", "doc_id AS keep_id", "1L AS group_size", "text_sha256"
+        )
         contested = entries.where("documents > 1").join(texts, "doc_id").withColumn("text", normalized("text"))
         groups = alone.unionByName(_across_pages(materialize(_within_pages(contested))))
         return keep(groups.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "text_sha256"))

@@ -105,7 +105,9 @@ class _Join:
         columns = "doc_id long, n_shingles long, sum long, mixed_sum long, segments long, even long, odd long"
         profiles = materialize(texts.mapInArrow(self._profiles, columns))
         same_set = ["n_shingles", "sum", "mixed_sum"]
-        copied = profiles.where("n_shingles > 0").groupBy(*same_set).agg(F.expr("min(doc_id) AS first"), F.expr("count(*) AS copies"))
+        copied = profiles.where("n_shingles > 0").groupBy(*same_set).agg(
+            F.expr("min(doc_id) AS first"), F.expr("count(*) AS copies")
+        )
         members = materialize(
             lookup(profiles, copied.where("copies > 1"), same_set, "left").selectExpr(
                 "doc_id", "n_shingles", "nvl(first, doc_id) AS representative", "even", "odd"
@@ -132,7 +134,8 @@ class _Join:
             .selectExpr("doc_id", "nvl(anchors, array(doc_id)) AS anchors")
         )
         chosen = texts.join(materialize(promising), "doc_id")
-        return members, materialize(chosen.mapInArrow(self._sets, "doc_id long, anchors array<long>, shingles array<long>"))
+        sets = chosen.mapInArrow(self._sets, "doc_id long, anchors array<long>, shingles array<long>")
+        return members, materialize(sets)
 
     def anchor_links(self, sets: DataFrame) -> DataFrame:
         """``src, dst`` for the sets that are similar to one of their anchors."""

@@ -179,7 +179,9 @@ def _finish_block(rows: pa.Table) -> pa.Table:
 
 def _frequent_words(vocabulary: DataFrame, slots: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent word for each value of a hash's low bits, and its count. All other words are joined."""
-    best = vocabulary.groupBy(F.expr(f"word & {slots - 1}")).agg(F.expr("max_by(word, count) AS word"), F.expr("max(count) AS count"))
+    best = vocabulary.groupBy(F.expr(f"word & {slots - 1}")).agg(
+        F.expr("max_by(word, count) AS word"), F.expr("max(count) AS count")
+    )
     found = best.select("word", "count").toArrow()
     words, counts = np.zeros((2, slots), np.int64)
     places = found["word"].to_numpy() & (slots - 1)

@@ -26,7 +26,12 @@ WINDOW = 4096
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    window: int = WINDOW,
 ) -> DataFrame:
     """Encode each document, add ``end_id``, and cut it into ``doc_id, start, length, doc_tokens, ids``.
 
@@ -45,7 +50,9 @@ def cut_pieces(
             lengths = (totals[rows] - starts).clip(max=window)
             ended = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
             columns = {"start": starts, "length": lengths, "doc_tokens": totals[rows]}
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), **columns, "ids": pack(ended, bounds_of(lengths))})
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"].take(rows), **columns, "ids": pack(ended, bounds_of(lengths))}
+            )
 
     texts = spread(corpus(docs, id_col, text_col))
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
@@ -71,8 +78,12 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, shard_pieces: int = 20_
         placed = materialize(dealt.groupBy("shard").applyInArrow(pack_shard, columns))
 
         sizes = placed.groupBy("shard").agg(F.expr("max(number) + 1 AS windows"))
-        firsts = sizes.select("shard", (F.sum("windows").over(Window.orderBy("shard")) - F.col("windows")).alias("first"))
-        numbered = lookup(placed, firsts, "shard").selectExpr("doc_id", "start", "first + number AS sequence_id", "offset")
+        firsts = sizes.select(
+            "shard", (F.sum("windows").over(Window.orderBy("shard")) - F.col("windows")).alias("first")
+        )
+        numbered = lookup(placed, firsts, "shard").selectExpr(
+            "doc_id", "start", "first + number AS sequence_id", "offset"
+        )
         return keep(stored.join(numbered, ["doc_id", "start"]))
 
 

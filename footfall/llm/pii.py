@@ -2,8 +2,8 @@
 
 Patterns propose candidates (``footfall.llm.pii_candidates``), on which regex, gazetteer and context labelers vote
 (``footfall.llm.pii_labelers``). Expectation-maximisation estimates from their agreement how reliable each labeler is,
-which turns the votes on a candidate into a probability. A logistic span classifier is then trained on these soft labels.
-It also sees a candidate's kind, length and neighbouring characters, and it makes the final decision.
+which turns the votes on a candidate into a probability. A logistic span classifier is then trained on these soft
+labels. It also sees a candidate's kind, length and neighbouring characters, and it makes the final decision.
 
 All of these features have a few values each. Spark counts every combination over the whole corpus, and both models
 are fitted on those counts, so they learn from all candidates in bounded memory. No value is ever stored.
@@ -57,13 +57,17 @@ class Findings(NamedTuple):
     accuracies: dict[str, float]
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.5) -> Findings:
+def find_personal_data(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.5
+) -> Findings:
     """All base spans, and the other candidates whose probability reaches ``threshold``.
 
     A null or empty text has no spans; for other odd rows see ``footfall.llm.corpus``.
     """
     fields = "start long, end long, kind string, valid boolean, base boolean, before string, value string, after string"
-    proposed = spread(corpus(docs, id_col, text_col)).mapInArrow(_propose, f"doc_id long, found array<struct<{fields}>>")
+    proposed = spread(corpus(docs, id_col, text_col)).mapInArrow(
+        _propose, f"doc_id long, found array<struct<{fields}>>"
+    )
     with temporary_tables(docs.sparkSession) as keep:
         candidates = materialize(_describe(proposed.selectExpr("doc_id", "inline_outer(found)")))
         combinations = candidates.where("kind IS NOT NULL").groupBy(*_FEATURES).count().toArrow()

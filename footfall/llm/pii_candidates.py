@@ -73,7 +73,10 @@ _WITH_DIGITS = (
     _Finder("ssn", re.compile(r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])"), _is_ssn),
     _Finder("iban", re.compile(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"), _is_iban),
     _Finder("secret", re.compile(r"""[=:"'] ?((?=[\w+/-]{0,64}[0-9])[A-Za-z0-9_+-][A-Za-z0-9_+/-]{19,}+={0,2})""")),
-    _Finder("address", re.compile(r"[0-9](?<![\w.-].)[0-9]{0,4}(?: [A-Z][a-z]++){1,3}? (?:St|Ave|Rd|Road|Lane|Drive)[a-z]{0,4}\b")),
+    _Finder(
+        "address",
+        re.compile(r"[0-9](?<![\w.-].)[0-9]{0,4}(?: [A-Z][a-z]++){1,3}? (?:St|Ave|Rd|Road|Lane|Drive)[a-z]{0,4}\b"),
+    ),
 )
 # Of three capitalised words in a row, both pairs are candidates.
 _NAME = re.compile(r"[A-ZÀ-Þ](?<!\w.)[a-zß-ÿ]++(?= ([A-ZÀ-Þ][a-zß-ÿ]++)\b)")

@@ -39,7 +39,9 @@ class Landmarks:
 
     def apply(self, words: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
         """``kernel(words) @ coefficients`` in bounded memory, each value independent of the other words."""
-        return np.concatenate([np.empty(0), *(np.einsum("wl,l->w", block, coefficients) for block in self._blocks(words))])
+        return np.concatenate(
+            [np.empty(0), *(np.einsum("wl,l->w", block, coefficients) for block in self._blocks(words))]
+        )
 
     def projection(self) -> np.ndarray:
         """The Nystrom map: the inverse square root of the landmarks' own kernel matrix, on its range."""

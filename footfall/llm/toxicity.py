@@ -108,7 +108,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2 << 20):
             evidence = _Weighed(batch["text"], model).evidence
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": sigmoid(model.slope * evidence + model.intercept)})
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "score": sigmoid(model.slope * evidence + model.intercept)}
+            )
 
     scores = spread(corpus(docs, id_col, text_col)).mapInArrow(score, "doc_id long, score double")
     return scores.withColumn("predicted", F.expr("int(score >= 0.5)"))
@@ -184,7 +186,9 @@ def _sample(texts: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     toxic, clean = (known.where(side).orderBy(F.xxhash64("doc_id")).limit(per_class) for side in ("toxic", "NOT toxic"))
     drawn = texts.join(F.broadcast(toxic.union(clean)), "doc_id")
     keyed = drawn.mapInArrow(with_least_shingle, "doc_id long, text string, toxic boolean, shingle long")
-    first = keyed.groupBy("shingle", "toxic").agg(F.expr("min(doc_id) AS doc_id"), F.expr("min_by(text, doc_id) AS text"))
+    first = keyed.groupBy("shingle", "toxic").agg(
+        F.expr("min(doc_id) AS doc_id"), F.expr("min_by(text, doc_id) AS text")
+    )
     return materialize(first.drop("shingle"))
 
 
@@ -200,7 +204,8 @@ def _suspect_words(sample: DataFrame, most: int) -> list[tuple[str, float]]:
             counted = once.group_by(["word", "toxic"], use_threads=False).aggregate([("row", "count")])
             yield from counted.rename_columns(["word", "toxic", "texts"]).to_batches()
 
-    toxic, clean = sample.agg(*(F.expr(f"sum(if({side}, length(text), 0)) + 1") for side in ("toxic", "NOT toxic"))).first()
+    lengths = [F.expr(f"sum(if({side}, length(text), 0))") for side in ("toxic", "NOT toxic")]
+    toxic, clean = sample.agg(*lengths).first()
     sides = [F.expr("sum(in_toxic) AS in_toxic"), F.expr("sum(in_clean) AS in_clean")]
     listed = spread(sample).mapInArrow(distinct_words, "word binary, toxic boolean, texts long")
     words = listed.selectExpr("word", "if(toxic, texts, 0) AS in_toxic", "if(toxic, 0, texts) AS in_clean")
@@ -256,7 +261,8 @@ def _fit(words: list[str], toxic: list[tuple[str, ...]], clean: list[tuple[str,
         some, numbers = sentences[start : start + _SENTENCES_AT_ONCE], {}
         coded = [[numbers.setdefault(word, len(numbers)) for word in sentence] for sentence in some]
         kernel = landmarks.kernel(list(numbers))
-        features[start : start + len(some)] = np.stack([kernel[sentence].sum(axis=0) for sentence in coded]) @ projection
+        of_sentences = np.stack([kernel[sentence].sum(axis=0) for sentence in coded])
+        features[start : start + len(some)] = of_sentences @ projection
     signs = np.where(np.arange(len(sentences)) < len(toxic), 1.0, -1.0)
     return ToxicityModel(tuple(words), tuple((projection @ fit_svm(features, signs, cost)).tolist()))
 

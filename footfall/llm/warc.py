@@ -152,12 +152,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     responses = records.where("record_type = 'response'")
     revisits = records.where("record_type = 'revisit'").drop(*restored)
     original = F.max_by(F.struct(F.expr("page_id AS refers_to"), *restored), F.struct("page_id", "record_id"))
-    originals = responses.groupBy("payload_digest").agg(original.alias("original")).select("payload_digest", "original.*")
-    resolved = lookup(revisits, originals, "payload_digest", "left")
+    originals = responses.groupBy("payload_digest").agg(original.alias("original"))
+    resolved = lookup(revisits, originals.select("payload_digest", "original.*"), "payload_digest", "left")
     return responses.withColumn("refers_to", F.expr("bigint(NULL)")).unionByName(resolved)
 
 
-def _write_files(batches: Iterator[pa.RecordBatch], uri: str, run: uuid.UUID, file_bytes: int) -> Iterator[pa.RecordBatch]:
+def _write_files(
+    batches: Iterator[pa.RecordBatch], uri: str, run: uuid.UUID, file_bytes: int
+) -> Iterator[pa.RecordBatch]:
     files, root = FileSystem.from_uri(uri)
     task = TaskContext.get()
     rows = (row for batch in slices(batches, column="payload") for row in batch.to_pylist())

@@ -12,7 +12,14 @@ def odd_corpus(tmp_path_factory):
     texts = odd_texts()
     usual = texts[18].split()
     repeated = [(18, texts[18]), (13, "a different text under a repeated id"), (None, "a row without an id")]
-    items = [(9, " ".join(usual[5:30])), (10, " ".join(usual[25:40])), (10, "TWO, three!"), (None, "ha ha"), (3, None), (4, "?")]
+    items = [
+        (9, " ".join(usual[5:30])),
+        (10, " ".join(usual[25:40])),
+        (10, "TWO, three!"),
+        (None, "ha ha"),
+        (3, None),
+        (4, "?"),
+    ]
     toxic = [(-5, 1), (10, 0), (15, None), (18, 0), (18, 0), (None, 1), (28, 1), (28, 0), (999, 1)]
     return write_corpus(tmp_path_factory.mktemp("odd_corpus"), [*texts.items(), *repeated], items, toxic)
 

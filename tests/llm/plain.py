@@ -31,7 +31,9 @@ def exact_dedup(texts):
     groups = defaultdict(list)
     for doc_id, text in texts.items():
         groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc_id)
-    return sorted((each, min(ids), len(ids), each == min(ids), sha256(text)) for text, ids in groups.items() for each in ids)
+    return sorted(
+        (each, min(ids), len(ids), each == min(ids), sha256(text)) for text, ids in groups.items() for each in ids
+    )
 
 
 def unigram_scores(texts):
@@ -52,11 +54,15 @@ def unigram_scores(texts):
 
 
 def license_phrases(texts):
-    phrases = {"cc-by": ["cc", "by"], "gpl": ["general", "public", "license"], "reserved": ["all", "rights", "reserved"]}
+    phrases = {
+        "cc-by": ["cc", "by"], "gpl": ["general", "public", "license"], "reserved": ["all", "rights", "reserved"]
+    }
     rows = []
     for doc_id, text in texts.items():
         own = words(text, ALPHANUMERIC)
-        found = [(at, label) for at in range(len(own)) for label, each in phrases.items() if own[at : at + len(each)] == each]
+        found = [
+            (at, label) for at in range(len(own)) for label, each in phrases.items() if own[at : at + len(each)] == each
+        ]
         first, last = (found[0][0], found[-1][0]) if found else (None, None)
         rows.append((doc_id, len(own), len(found), first, last, ",".join(sorted({label for _, label in found}))))
     return sorted(rows)
@@ -128,6 +134,8 @@ def base_spans(text):
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     }
     found = [
-        (kind, *match.span()) for kind, (pattern, check) in kinds.items() for match in re.finditer(pattern, text or "") if check(match[0])
+        (kind, *match.span()) for kind, (pattern, check) in kinds.items() for match in re.finditer(
+            pattern, text or ""
+        ) if check(match[0])
     ]
     return sorted(found, key=lambda span: span[1])

@@ -7,7 +7,9 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-_SYLLABLES = ["ba", "ce", "dro", "fu", "gai", "hen", "jo", "ké", "lam", "mü", "nak", "pe", "qua", "ri", "sev", "tun", "vo", "zy"]
+_SYLLABLES = [
+    "ba", "ce", "dro", "fu", "gai", "hen", "jo", "ké", "lam", "mü", "nak", "pe", "qua", "ri", "sev", "tun", "vo", "zy"
+]
 
 
 def prose(rng: random.Random, words: int) -> str:
@@ -32,10 +34,11 @@ def odd_texts() -> dict[int, str | None]:
     texts = [
         None, "", None, " ", " \t\r\n\x0b\x0c ", "...", "a", "A", "one two three", "One  two\nthree", " one two three",
         usual, usual, usual.upper(), edited(rng, usual, 1), long, edited(rng, long, 30), "x" * 9_000, "ha " * 20_000,
-        "ÉCOLE école İstanbul ẞ K 漢字かな 😀👍🏽 é ́ ▁marked▁▁ no\xa0break line \x85next \x00nul \x1f",
+        "ÉCOLE école İstanbul ẞ K 漢字かな 😀👍🏽 é ́ ▁marked▁▁ no\xa0break line\u2028\x85next \x00nul \x1f",
         "<|endoftext|> inside<|startoftext|>too </s> <s> <unk> <0x41> it's 'll",
         "CC BY cc-by CC_BY cc by-nc. All rights\nreserved; GNU General Public License, general public",
-        "a.b@c.de@f.gh 1.2.3.4.5.6.7.8 256.1.1.1 001.02.3.004 4111 1111 1111 1111 +4111111111119 +1 (555) 010-2233 é x@y.z",
+        "a.b@c.de@f.gh 1.2.3.4.5.6.7.8 256.1.1.1 001.02.3.004",
+        "4111 1111 1111 1111 +4111111111119 +1 (555) 010-2233 é x@y.z",
     ]
     return dict(zip([-(2**63), 2**63 - 1, -5, *range(10, 10 + len(texts))], texts))
 
@@ -43,7 +46,10 @@ def odd_texts() -> dict[int, str | None]:
 def frame(spark, texts, id_col="doc_id", text_col="text"):
     """A table of texts, given by id or as pairs, in several partitions."""
     pairs = list(texts.items() if isinstance(texts, dict) else texts)
-    columns = {id_col: pa.array([each for each, _ in pairs], pa.int64()), text_col: pa.array([each for _, each in pairs], pa.string())}
+    columns = {
+        id_col: pa.array([each for each, _ in pairs], pa.int64()),
+        text_col: pa.array([each for _, each in pairs], pa.string()),
+    }
     return spark.createDataFrame(pa.table(columns)).repartition(3)
 
 
@@ -54,13 +60,32 @@ def rows(result, *columns) -> list[tuple]:
 def read_texts(folder: str, table: str = "documents", id_col: str = "doc_id", text_col: str = "text") -> dict:
     """The texts of a table by id. Rows without an id are left out, and the greatest text of an id stands for it."""
     stored = pq.read_table(f"{folder}/{table}.parquet").to_pylist()
-    return {row[id_col]: row[text_col] for row in sorted(stored, key=lambda row: row[text_col] or "") if row[id_col] is not None}
+    return {
+        row[id_col]: row[text_col]
+        for row in sorted(stored, key=lambda row: row[text_col] or "")
+        if row[id_col] is not None
+    }
 
 
 def write_corpus(folder, pairs, items=(), toxic=()) -> str:
     """Write the four input tables. Documents and pages get extra columns with names that the operators use."""
     ids, texts = pa.array([each for each, _ in pairs], pa.int64()), pa.array([each for _, each in pairs], pa.string())
-    clashing = ("lang", "source", "id", "key", "count", "row", "score", "kept", "length", "start", "toxic", "item_id", "payload", "a.b")
+    clashing = (
+        "lang",
+        "source",
+        "id",
+        "key",
+        "count",
+        "row",
+        "score",
+        "kept",
+        "length",
+        "start",
+        "toxic",
+        "item_id",
+        "payload",
+        "a.b",
+    )
     extra = {name: pa.array([None, "x"] * len(pairs), pa.string())[: len(pairs)] for name in clashing}
     tables = {
         "documents": {**extra, "doc_id": ids, "text": texts},

@@ -26,12 +26,16 @@ def test_repetitive_texts_with_tied_hashes_and_short_items(spark, window, k, fil
     rng = random.Random(k)
     texts = {n: " ".join(rng.choices("aab", k=rng.randint(0, 60))) for n in range(300)}
     items = [(n, " ".join(rng.choices("ab", k=rng.randint(5, 16)))) for n in range(12)]
-    overlaps = find_overlaps(frame(spark, texts), frame(spark, items, "item_id"), window=window, k=k, filter_bits=filter_bits)
+    overlaps = find_overlaps(
+        frame(spark, texts), frame(spark, items, "item_id"), window=window, k=k, filter_bits=filter_bits
+    )
     assert rows(contamination(overlaps)) == plain.contamination(texts, items, window)
 
 
 def test_hits_are_extended_to_whole_spans_and_nine_words_are_not_enough(spark):
     item = [f"w{n}" for n in range(40)]
-    texts = {1: "x y " + ", ".join(item[3:31]).upper() + " z " + " ".join(item[:10]), 2: " ".join(item[:9] + item[10:19])}
+    texts = {
+        1: "x y " + ", ".join(item[3:31]).upper() + " z " + " ".join(item[:10]), 2: " ".join(item[:9] + item[10:19])
+    }
     overlaps = find_overlaps(frame(spark, texts), frame(spark, {7: " ".join(item)}, "item_id"))
     assert rows(overlaps.spans) == [(1, 7, 2, 30), (1, 7, 31, 41)]

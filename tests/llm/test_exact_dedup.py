@@ -25,6 +25,8 @@ def test_the_directory_doubles_until_no_bucket_is_overfull(spark):
     assert [slot for slot, _, _ in directory] == list(range(1 << index.global_depth))
     depths = {bucket: depth for _, bucket, depth in directory}
     assert min(depths.values()) < max(depths.values()) == index.global_depth
-    assert all(0 <= key - bucket < 1 << KEY_BITS - depths[bucket] for bucket, key in rows(index.entries, "bucket", "key"))
+    assert all(
+        0 <= key - bucket < 1 << KEY_BITS - depths[bucket] for bucket, key in rows(index.entries, "bucket", "key")
+    )
     assert max(rows(index.entries.where("pages = 1").groupBy("bucket").count(), "count")) <= (32,)
     assert max(rows(index.entries.where("pages > 1").groupBy("page").count(), "count")) <= (32,)

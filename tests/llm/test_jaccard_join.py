@@ -62,7 +62,9 @@ def test_probes_meet_a_partner_at_the_threshold_whatever_the_lists_cost(percent)
         tokens, theirs = rng.integers(0, 2**64, shared + differing, np.uint64), rng.integers(differing // 2 + 1)
         larger, smaller = as_sets(tokens[theirs:]), as_sets(tokens[: theirs + shared])
         indexed = [partition.split(smaller, *placement) for placement in partition.placements(smaller.sizes)]
-        listed = np.unique(np.concatenate([part for each in indexed for part in (each.signatures(), each.deletions() | 1)]))
+        listed = np.unique(
+            np.concatenate([part for each in indexed for part in (each.signatures(), each.deletions() | 1)])
+        )
         assert len(partition.allocate(larger, listed, rng.integers(1, 100, len(listed))))
 
 

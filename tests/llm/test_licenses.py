@@ -15,7 +15,10 @@ from tests.llm.samples import frame, prose, read_texts, rows
 
 def spans_of(spark, texts, *templates, **settings):
     scanned = license_spans(frame(spark, dict(enumerate(texts))), templates, **settings)
-    return [[(span.first_word, span.end_word, span.label, span.similarity) for span in spans] for _, spans in rows(scanned, "doc_id", "spans")]
+    return [
+        [(span.first_word, span.end_word, span.label, span.similarity) for span in spans]
+        for _, spans in rows(scanned, "doc_id", "spans")
+    ]
 
 
 def test_query_finds_every_base_phrase(spark, folder):
@@ -47,7 +50,9 @@ def test_neighbouring_diagonals_are_merged_and_verified(spark):
 
 
 def test_overlapping_copies_count_and_templates_may_come_in_batches(spark):
-    found = spans_of(spark, ["la la la solo"], Template("twice", "la la", base=True), Template("once", "solo"), batch_words=2)
+    found = spans_of(
+        spark, ["la la la solo"], Template("twice", "la la", base=True), Template("once", "solo"), batch_words=2
+    )
     assert found == [[(0, 2, "twice", 1.0), (1, 3, "twice", 1.0), (3, 4, "once", 1.0)]]
 
 

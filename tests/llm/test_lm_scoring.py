@@ -20,7 +20,9 @@ from tests.llm.samples import frame, read_texts, rows
 @pytest.fixture(scope="module")
 def split(medium_tables):
     texts = read_texts(medium_tables)
-    return {doc_id: text for doc_id, text in texts.items() if doc_id % 10}, [texts[doc_id] for doc_id in range(0, 1000, 10)]
+    return {doc_id: text for doc_id, text in texts.items() if doc_id % 10}, [
+        texts[doc_id] for doc_id in range(0, 1000, 10)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +55,9 @@ def test_held_out_text_is_cheaper_than_its_corruptions(model, split):
     # The corrupted texts are made up for the test.
     rng, texts = random.Random(0), split[1]
     scrambled = ["".join(rng.sample(text, len(text))) for text in texts]
-    natural, noise = (model.mixing.code_lengths(each).sum() / each.sizes.sum() for each in map(stream, (texts, scrambled)))
+    natural, noise = (
+        model.mixing.code_lengths(each).sum() / each.sizes.sum() for each in map(stream, (texts, scrambled))
+    )
     assert natural < 3 and noise > 2 * natural
 
 
@@ -70,7 +74,9 @@ def test_the_mixer_adapts_within_a_text(model):
 
 def test_a_score_does_not_depend_on_other_texts(model, split):
     texts = ["", *split[1][:8], "x"]
-    assert model.mixing.code_lengths(stream(texts)) == pytest.approx([model.mixing.code_lengths(stream([text]))[0] for text in texts])
+    assert model.mixing.code_lengths(stream(texts)) == pytest.approx(
+        [model.mixing.code_lengths(stream([text]))[0] for text in texts]
+    )
 
 
 def test_probabilities_of_different_texts_add_up_to_at_most_one(model):

@@ -48,7 +48,9 @@ def test_query_reports_every_base_span(spark, folder):
 
 
 @settings(max_examples=1500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"@@..  -+()_aé019", "25", "256", "4111", "1111", "x.y", "1.2.", "+49 30 "]), max_size=30))
+@given(
+    st.lists(st.sampled_from([*"@@..  -+()_aé019", "25", "256", "4111", "1111", "x.y", "1.2.", "+49 30 "]), max_size=30)
+)
 def test_base_spans_equal_the_plain_patterns(parts):
     text = "".join(parts)
     found = [(each.kind, each.start, each.end) for each in find_candidates(text) if each.base]
@@ -65,7 +67,10 @@ def test_hostile_texts_take_linear_time():
 def test_the_classifier_adds_spans_and_leaves_look_alikes(spark):
     texts = [sentence.format(value) for sentence, (_, value) in PERSONAL.items()] + HARMLESS
     findings = find_personal_data(frame(spark, dict(enumerate(texts))))
-    found = [[(span.kind, texts[doc_id][span.start : span.end]) for span in spans] for doc_id, spans in rows(findings.documents)]
+    found = [
+        [(span.kind, texts[doc_id][span.start : span.end]) for span in spans]
+        for doc_id, spans in rows(findings.documents)
+    ]
     assert found == [[span] for span in PERSONAL.values()] + [[]] * len(HARMLESS)
     assert all(0.5 < accuracy < 1 for accuracy in findings.accuracies.values())
 
@@ -73,7 +78,9 @@ def test_the_classifier_adds_spans_and_leaves_look_alikes(spark):
 def test_reliabilities_are_recovered_from_agreement_alone():
     rng, accuracies = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.55])
     truth = np.where(rng.random(50_000) < 0.25, 1, -1)
-    votes = truth[:, None] * np.where(rng.random((len(truth), 4)) < accuracies, 1, -1) * (rng.random((len(truth), 4)) < 0.8)
+    votes = truth[:, None] * np.where(rng.random((len(truth), 4)) < accuracies, 1, -1) * (
+        rng.random((len(truth), 4)) < 0.8
+    )
     patterns, which, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
     estimated, positive = estimate_accuracies(patterns, counts, [0.7] * 4, trust=0)
     assert estimated == pytest.approx(accuracies, abs=0.02)

@@ -29,7 +29,9 @@ def library(name):
 
 def test_query_matches_the_library(spark, folder):
     encode = library(queries.COUNTING_TOKENIZER)
-    counts = {doc_id: (len((text or "").encode()), len(encode(text or ""))) for doc_id, text in read_texts(folder).items()}
+    counts = {
+        doc_id: (len((text or "").encode()), len(encode(text or ""))) for doc_id, text in read_texts(folder).items()
+    }
     found = rows(queries.token_counts(spark, folder), "doc_id", "n_bytes", "n_tokens", "over_limit")
     assert found == sorted((doc_id, size, tokens, tokens > 4096) for doc_id, (size, tokens) in counts.items())
 
@@ -37,7 +39,9 @@ def test_query_matches_the_library(spark, folder):
 @pytest.mark.parametrize("name", FILES)
 def test_encoders_give_the_ids_of_the_library(spark, name):
     rng = random.Random(0)
-    texts = ["".join(rng.choices(_PARTS, k=rng.randint(0, 25))) for _ in range(3000)] + list(filter(None, odd_texts().values()))
+    texts = ["".join(rng.choices(_PARTS, k=rng.randint(0, 25))) for _ in range(3000)] + list(
+        filter(None, odd_texts().values())
+    )
     ids, bounds = SharedTokenizer(spark, tokenizer_path(name)).load().encode(pa.array(texts))
     assert [each.tolist() for each in np.split(ids, bounds[1:-1])] == list(map(library(name), texts))
 
@@ -45,21 +49,33 @@ def test_encoders_give_the_ids_of_the_library(spark, name):
 @pytest.mark.parametrize("name", FILES)
 def test_tiny_chunks_are_spliced_exactly(spark, name):
     rng = random.Random(1)
-    texts = [prose(rng, 2000), prose(rng, 300) + " " + "=" * 150 + " " * 90 + prose(rng, 600), "a" * 3001, "ab" * 999, "漢😀" * 500]
+    texts = [
+        prose(rng, 2000),
+        prose(rng, 300) + " " + "=" * 150 + " " * 90 + prose(rng, 600),
+        "a" * 3001,
+        "ab" * 999,
+        "漢😀" * 500,
+    ]
     texts += ["".join(rng.choices(_PARTS, k=rng.randint(20, 600))) for _ in range(150)]
-    found = rows(count_tokens(frame(spark, dict(enumerate(texts))), tokenizer_path(name), chunk_bytes=101, overlap_bytes=90))
+    found = rows(
+        count_tokens(frame(spark, dict(enumerate(texts))), tokenizer_path(name), chunk_bytes=101, overlap_bytes=90)
+    )
     assert [tokens for _, _, tokens, _ in found] == [len(ids) for ids in map(library(name), texts)]
     assert found[0][3] > 10
 
 
 def test_overlaps_widen_where_seams_do_not_align(spark):
     name, text = queries.COUNTING_TOKENIZER, prose(random.Random(2), 1000)
-    [(_, size, tokens, chunks)] = rows(count_tokens(frame(spark, {1: text}), tokenizer_path(name), chunk_bytes=20, overlap_bytes=1))
+    [(_, size, tokens, chunks)] = rows(
+        count_tokens(frame(spark, {1: text}), tokenizer_path(name), chunk_bytes=20, overlap_bytes=1)
+    )
     assert tokens == len(library(name)(text)) and 1 < chunks < size / 40
 
 
 def test_the_memo_is_exact_when_slots_collide_and_entries_are_forgotten():
-    rng, memo = random.Random(3), WordMemo(lambda words: pa.array([word[::-1] for word in words]), slot_bits=4, max_bytes=5000)
+    rng, memo = random.Random(3), WordMemo(
+        lambda words: pa.array([word[::-1] for word in words]), slot_bits=4, max_bytes=5000
+    )
     for _ in range(20):
         words = prose(rng, 100).encode().split()
         assert memo(pa.array(words)).to_pylist() == [word[::-1] for word in words]

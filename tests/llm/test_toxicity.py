@@ -24,7 +24,9 @@ INSULTS = ["blockhead", "imbecile", "dimwit", "numbskull"]
 @pytest.fixture(scope="module")
 def labelled(spark):
     rng = random.Random(0)
-    texts = {n: f"{prose(rng, 5)} {rng.choice(INSULTS) * (n % 4 == 0)} {prose(rng, 5)}".replace(".", "") for n in range(400)}
+    texts = {
+        n: f"{prose(rng, 5)} {rng.choice(INSULTS) * (n % 4 == 0)} {prose(rng, 5)}".replace(".", "") for n in range(400)
+    }
     return frame(spark, texts), spark.range(400).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic")
 
 
@@ -37,7 +39,11 @@ def test_every_document_gets_a_score(spark, folder):
 def test_held_out_documents_are_ranked_well(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     labels = {row["doc_id"]: row["toxic"] for row in pq.read_table(f"{folder}/labels.parquet").to_pylist()}
-    held_out = [(labels[row[0]], *row[2:]) for row in rows(queries.toxicity_scores(spark, folder)) if row[1] and row[0] in labels]
+    held_out = [
+        (labels[row[0]], *row[2:])
+        for row in rows(queries.toxicity_scores(spark, folder))
+        if row[1] and row[0] in labels
+    ]
     toxic, clean = ([score for label, score, _ in held_out if label == side] for side in (1, 0))
     assert np.mean(np.subtract.outer(toxic, clean) > 0) > 0.9
     assert np.mean([label == predicted for label, _, predicted in held_out]) > 0.97
@@ -51,7 +57,7 @@ def test_held_out_labels_are_never_used(labelled):
 
 def test_disguised_insults_are_caught_anywhere_in_a_text(spark, labelled):
     rng, model = random.Random(1), train_toxicity(*labelled, landmarks=96)
-    disguised = ["DIMWIT", "d i m w i t", "i.m.b.e.c.i.l.e", "block*head", "numbskuull", "blockxhead", "imbe​cile"]
+    disguised = ["DIMWIT", "d i m w i t", "i.m.b.e.c.i.l.e", "block*head", "numbskuull", "blockxhead", "imbe\u200bcile"]
     toxic = [f"{prose(rng, 6)} {word} {prose(rng, 6)}" for word in disguised] + [f"{prose(rng, 50_000)} dimwit"]
     clean = [prose(rng, words) for words in (1, 10, 100, 50_000)] + ["", None, "a dim light", "the head of the block"]
     scored = score_toxicity(frame(spark, dict(enumerate(toxic + clean))), model)
@@ -72,7 +78,10 @@ def test_the_kernel_equals_an_enumeration_of_subsequences():
         return {key: weight / np.linalg.norm(list(weights.values())) for key, weight in weights.items()}
 
     words = ["a", "banana", "bananna", "nab", "größe", "grösse", "漢字"]
-    expected = [[sum(weight * bag(right).get(key, 0) for key, weight in bag(left).items()) ** DEGREE for right in words] for left in words]
+    expected = [
+        [sum(weight * bag(right).get(key, 0) for key, weight in bag(left).items()) ** DEGREE for right in words]
+        for left in words
+    ]
     landmarks = Landmarks(words)
     assert landmarks.kernel(words) == pytest.approx(np.array(expected), abs=1e-5)
     features = landmarks.kernel(words) @ landmarks.projection()

@@ -38,7 +38,8 @@ def test_query_matches_grouping_by_payload(spark, folder):
 def test_archives_give_every_capture_back(spark, captures, archived):
     restored = resolve_revisits(read_archives(spark, str(archived[0])))
     assert rows(restored, *captures.columns) == rows(captures)
-    assert rows(restored, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to") == plain.revisits(PAGES, 3)
+    headers = rows(restored, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    assert headers == plain.revisits(PAGES, 3)
 
 
 def test_the_index_points_at_single_records_and_revisits_hold_no_payload(archived):
@@ -61,7 +62,9 @@ def test_existing_archives_are_not_overwritten(captures, archived):
 
 
 def test_a_revisit_from_elsewhere_may_lack_its_response(spark, tmp_path):
-    fields = {"WARC-Type": "revisit", "WARC-Target-URI": "https://example.com/\r\nX: y", "WARC-Payload-Digest": "sha1:abc"}
+    fields = {
+        "WARC-Type": "revisit", "WARC-Target-URI": "https://example.com/\r\nX: y", "WARC-Payload-Digest": "sha1:abc"
+    }
     (tmp_path / "other.warc").write_bytes(format_record({"WARC-Type": "request"}, b"GET") + format_record(fields, b""))
     found = rows(resolve_revisits(read_archives(spark, str(tmp_path))), "url", "payload_digest", "payload", "refers_to")
     assert found == [("https://example.com/%0D%0AX: y", "ABC", None, None)]
