@@ -7,21 +7,44 @@ the parser finds the seal only if the line was exactly one value.
 
 Variants would keep the types too, but they reject repeated keys unless the session is reconfigured, and they
 decode text in the JVM's default character set.
+
+``from_json`` also gives up on very long numbers and names and on very deep nesting, and it rounds numbers. Where
+either matters, ``exact_members`` reads the line again, token by token and without limits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from footfall.functions.text import let
+
 _MARK = " "
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 # The type of a value by the first character of its text. Anything else is a number.
 _TYPES = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
+# No shorter line can reach one of the limits of ``from_json``.
+_SHORTEST_OVER_LIMIT = 1000
+
+_SCALAR = (
+    r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*+"'
+    r"|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false|null"
+)
+_PUNCTUATION = r"[{}\[\],:]"
+
+# JSON's grammar on a stack of what is expected, top first: the top and a token's first character give the top's
+# replacement. V is a value, K a key and : a colon; A and O are the start, and a and o the rest, of an array or object.
+_GRAMMAR = {
+    **{f"V{first}": "" for first in '"-0123456789tfn'},
+    **{f"A{first}": "a" for first in '"-0123456789tfn'},
+    **{"V[": "A", "V{": "O", "A[": "Aa", "A{": "Oa", "A]": "", "a,": "Va", "a]": ""},
+    **{'O"': ":Vo", "O}": "", "o,": "K", "o}": "", 'K"': ":Vo", "::": ""},
+}
+
 
 def parse_object(line: Column | str) -> Column:
     """A line's *payload* for the functions below, or null unless the line is exactly one JSON object.
@@ -42,7 +65,58 @@ def parse_object(line: Column | str) -> Column:
         keys, values = F.reverse(F.map_keys(entries)), F.reverse(F.map_values(entries))
         return F.when(is_whole, F.struct(keys.alias("keys"), values.alias("values")))
 
-    return F.get(F.transform(F.array(parsed), payload), 0)
+    def marked_value(member: Column) -> Column:
+        text = member["value"]
+        return F.when(text.startswith('"'), F.concat(F.lit(_MARK), decode_string(text))).when(text != "null", text)
+
+    def payload_of_members(members: Column) -> Column:
+        keys = F.transform(members, lambda member: F.concat(F.lit(_MARK), member["key"]))
+        return F.when(
+            F.isnotnull(members), F.struct(keys.alias("keys"), F.transform(members, marked_value).alias("values"))
+        )
+
+    second_try = F.when(F.octet_length(line) >= _SHORTEST_OVER_LIMIT, let(exact_members(line), payload_of_members))
+    return F.coalesce(let(parsed, payload), second_try)
+
+
+def exact_members(line: Column | str) -> Column:
+    """The top-level members of a line that is exactly one JSON object, last first, or else null.
+
+    Each has its decoded ``key`` and its ``value`` as it is written, less the white space between tokens.
+    """
+
+    def members(tokens: Column) -> Column:
+        def advance(state: Column, token: Column) -> Column:
+            stack, first = state["stack"], F.left(token, F.lit(1))
+            top = F.try_element_at(_constant_map(_GRAMMAR), F.concat(F.left(stack, F.lit(1)), first))
+            cuts = F.when(stack == "o", F.array_append(state["cuts"], state["place"])).otherwise(state["cuts"])
+            return _state(F.concat(top, F.substr(stack, F.lit(2))), state["place"] + 1, cuts)
+
+        def member(before: Column, after: Column) -> Column:
+            value = F.array_join(F.slice(tokens, before + 4, after - before - 3), "")
+            return F.struct(decode_string(F.get(tokens, before + 1)).alias("key"), value.alias("value"))
+
+        def finish(state: Column) -> Column:
+            cuts, count = state["cuts"], F.size(state["cuts"]) - 1
+            listed = F.zip_with(F.slice(cuts, 1, count), F.slice(cuts, 2, count), member)
+            return F.when((state["stack"] == "") & (F.get(tokens, 0) == "{"), F.reverse(listed))
+
+        return F.aggregate(tokens, _state(F.lit("V"), F.lit(0), F.array(F.lit(0))), advance, finish)
+
+    only_tokens = F.regexp_like(line, F.lit(rf"\A(?:[ \t\n\r]|{_PUNCTUATION}|{_SCALAR})*+\z"))
+    return F.when(only_tokens, let(F.regexp_extract_all(line, F.lit(f"{_PUNCTUATION}|{_SCALAR}"), 0), members))
+
+
+def decode_string(written: Column) -> Column:
+    """The text of a JSON string."""
+    escaped = F.get_json_object(F.concat(F.lit("["), written, F.lit("]")), "$[0]")
+    return F.when(written.contains("\\"), escaped).otherwise(F.substr(written, F.lit(2), F.length(written) - 2))
+
+
+def type_of(written: Column) -> Column:
+    """The name of the type of a value, given its JSON text."""
+    names = _constant_map({**_TYPES, '"': "string", "n": "null"})
+    return F.coalesce(F.try_element_at(names, F.substring(written, 1, 1)), F.lit("number"))
 
 
 def string_at(payload: str, key: str) -> Column:
@@ -60,32 +134,32 @@ def shape_of(payload: str) -> Column:
 
 def typed_keys(payload: str) -> Column:
     """A map from each key of a payload column to the name of its value's JSON type."""
-    names = F.create_map(*(F.lit(text) for entry in _TYPES.items() for text in entry))
 
-    def type_name(_: Column, value: Column) -> Column:
-        named = F.coalesce(F.try_element_at(names, F.substring(value, 1, 1)), F.lit("number"))
-        return F.nvl2(value, named, F.lit("null"))
+    def entry(key: Column) -> Column:
+        value = F.element_at(f"{payload}.values", F.array_position(f"{payload}.keys", key).cast("int"))
+        return F.struct(_unmarked(key), type_of(F.coalesce(value, F.lit("null"))))
 
-    return F.transform_values(_as_map(payload, ()), type_name)
+    return F.map_from_entries(F.transform(F.array_distinct(f"{payload}.keys"), entry))
 
 
-def other_entries(payload: str, known: Sequence[str]) -> Column:
-    """A map of a payload column's keys beyond the ``known`` ones: strings as they are, other values as JSON."""
+def other_entries(line: str, payload: str, known: Sequence[str]) -> Column:
+    """A map from the keys of a parsed line beyond the ``known`` ones to the exact JSON text of their values."""
 
-    def text(_: Column, value: Column) -> Column:
-        nested = F.regexp_replace(value, rf'(?<!\\)"{_MARK}', '"')
-        return F.when(F.startswith(value, F.lit(_MARK)), _unmarked(value)).otherwise(nested)
+    def others(members: Column) -> Column:
+        keys = F.array_except(members["key"], F.lit(list(known)).cast("array<string>"))
+        return F.transform(keys, lambda key: F.element_at(members, F.array_position(members["key"], key).cast("int")))
 
-    return F.transform_values(_as_map(payload, known), text)
+    has_others = F.exists(f"{payload}.keys", lambda key: ~key.isin([_MARK + name for name in known]))
+    return F.when(has_others, F.map_from_entries(let(exact_members(line), others))).otherwise(F.create_map())
 
 
-def _as_map(payload: str, without: Sequence[str]) -> Column:
-    def entry(key: Column) -> Column:
-        place = F.array_position(f"{payload}.keys", key).cast("int")
-        return F.struct(_unmarked(key), F.element_at(f"{payload}.values", place))
+def _constant_map(entries: Mapping[str, str]) -> Column:
+    return F.expr("map({})".format(", ".join(f"'{key}', '{value}'" for key, value in entries.items())))
+
 
-    keys = F.array_except(f"{payload}.keys", F.lit([_MARK + key for key in without]).cast("array<string>"))
-    return F.map_from_entries(F.transform(keys, entry))
+def _state(stack: Column, place: Column, cuts: Column) -> Column:
+    """``cuts`` are the places of the opening brace and of the token after each top-level member so far."""
+    return F.struct(stack.alias("stack"), place.alias("place"), cuts.alias("cuts"))
 
 
 def _unmarked(text: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ SPACE = r"\p{IsWhite_Space}"
 HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#039;"}
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def strip(text: Column | str) -> Column:
     """Remove surrounding white space of any kind; Spark's ``trim`` knows only the plain space."""
     return F.btrim(text, F.lit(WHITE_SPACE))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import clean_device, clean_path, clean_referrer, clean_text
+from footfall.functions.strict_json import other_entries
 from footfall.functions.times import event_date, parse_event_time
 from footfall.operators.dedupe import dedupe_last
 from footfall.operators.parsing import INVALID_JSON, parse_lines
@@ -59,10 +60,14 @@ def judge_events(bronze: DataFrame, rules: CleaningRules = CleaningRules()) -> D
 
 
 def judge_lines(lines: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """Judge raw lines, which may also be ``blank`` or ``invalid_json``. Only rejects keep their ``line``."""
+    """Judge raw lines, which may also be ``blank`` or ``invalid_json``.
+
+    Only rejects keep their ``line``. ``extra`` maps any further keys to the JSON text of their values.
+    """
     judged = validate_events(normalize_events(parse_lines(lines), rules), rules)
     reason = F.expr(f"CASE WHEN line = '' THEN '{BLANK}' WHEN payload IS NULL THEN '{INVALID_JSON}' ELSE reason END")
-    return judged.withColumn("reason", reason).withColumn("line", F.expr("nvl2(reason, line, NULL)")).drop("payload")
+    columns = {"extra": other_entries("line", "payload", EVENT_FIELDS), "line": F.expr("nvl2(reason, line, NULL)")}
+    return judged.withColumn("reason", reason).withColumns(columns).drop("payload")
 
 
 def valid_events(judged: DataFrame) -> DataFrame:

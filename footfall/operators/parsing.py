@@ -22,15 +22,17 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataF
 
     Adds ``payload``, which is null unless the line is exactly one JSON object, and one column per field,
     which is null unless the object holds a string there. Of a repeated key the last value counts.
+    A byte order mark before a line is dropped, as Spark drops the one before a file.
     """
-    parsed = evaluate_once(lines.withColumn("line", strip("line")), payload=strict_json.parse_object("line"))
+    stripped = strip(F.expr("trim(LEADING '\ufeff' FROM line)"))
+    parsed = evaluate_once(lines.withColumn("line", stripped), payload=strict_json.parse_object("line"))
     return parsed.withColumns({name: strict_json.string_at("payload", name) for name in fields})
 
 
 def bronze_rows(parsed: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
-    """The JSON objects among parsed lines. ``extra`` maps every other top-level key to its value."""
+    """The JSON objects among parsed lines. ``extra`` maps every other top-level key to its value's JSON text."""
     objects = parsed.where("payload IS NOT NULL")
-    return objects.withColumn("extra", strict_json.other_entries("payload", fields)).drop("line", "payload")
+    return objects.withColumn("extra", strict_json.other_entries("line", "payload", fields)).drop("line", "payload")
 
 
 def parse_ndjson(lines: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
@@ -43,6 +45,18 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("payload IS NULL AND line != ''").withColumn("reason", F.lit(INVALID_JSON)).drop("payload")
 
 
+def extra_fields(events: DataFrame) -> DataFrame:
+    """One row per event and key of its ``extra``: ``json_key, json_type, scalar_value, json_value``.
+
+    ``scalar_value`` is the text of a string, or a number or boolean as it was written.
+    """
+    fields = events.selectExpr("* EXCEPT (extra)", "explode(extra) AS (json_key, json_value)")
+    written = F.col("json_value")
+    kind = strict_json.type_of(written)
+    scalar = F.when(kind == "string", strict_json.decode_string(written)).when(kind.isin("number", "boolean"), written)
+    return fields.select(*fields.columns[:-1], kind.alias("json_type"), scalar.alias("scalar_value"), written)
+
+
 def add_lineage(rows: DataFrame, batch_id: int, ingest_ts: datetime) -> DataFrame:
     """Stamp all rows of a load with its id and one ingest time."""
     return rows.withColumns({"ingest_ts": F.lit(ingest_ts), "batch_id": F.lit(batch_id).cast("long")})
