@@ -28,8 +28,8 @@ def first_position(values: Column | str, value: Column | str) -> Column:
 
 def funnel_depth(paths: Column | str, steps: Column | str) -> Column:
     """How many of ``steps`` an ordered array of paths reaches. Null and repeated steps are never reached."""
-    firsts = F.transform(steps, lambda step: F.array_position(paths, step))
-    before = F.array_prepend(firsts, 0)
+    firsts = F.transform(steps, lambda step: first_position(paths, step))
+    before = F.array_prepend(firsts, -1)
     in_order = F.zip_with(firsts, before, lambda first, previous: F.coalesce(first > previous, F.lit(False)))
     return F.array_position(in_order, False) - 1
 

@@ -2,33 +2,34 @@
 
 from __future__ import annotations
 
-import re
-import sys
+import json
 from html import unescape
-from html.entities import html5
+from html.entities import html5, name2codepoint
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfall.functions.text import display_text, strip
-
-# Ship this module's helpers with the tasks, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from footfall.functions.text import display_text, let, strip
 
 _GAP = r" \t\n\f\r"
 _NAME = rf"[^{_GAP}/>][^{_GAP}/>=]*+"
 _EQUALS = rf"[{_GAP}]*+=[{_GAP}]*+"
 _ATTRIBUTE = rf"""{_NAME}(?:{_EQUALS}(?:"[^"]*+"|'[^']*+'|[^{_GAP}>]*+))?+"""
+_REST_OF_TAG = rf"(?:[{_GAP}/]++|{_ATTRIBUTE})*+>"
+ANCHOR_TAG = rf"<[Aa](?=[{_GAP}/]){_REST_OF_TAG}"
 
-_ENTITY = re.compile(r"&(?:#[0-9]{1,32}|#[xX][0-9A-Fa-f]{1,32}|(?P<name>[A-Za-z][A-Za-z0-9]*))(?P<end>[;=]?)")
+_REFERENCE = r"&(?:#[0-9]++|#[xX][0-9A-Fa-f]++|[A-Za-z][A-Za-z0-9]*+(?!=))"
+# Spark searches a map from its start, so the names of HTML 4 come first.
+_NAMED = json.dumps(
+    {f"&{name}": html5[name] for name in sorted(html5, key=lambda name: name2codepoint.get(name[:-1], 1 << 21))}
+)
+# What the numbers 128 to 159 mean in HTML.
+_WINDOWS_1252 = "".join(unescape(f"&#{code};") for code in range(0x80, 0xA0))
 
 
 def without_hidden(html: Column | str, *elements: str) -> Column:
     """Delete comments and whole elements of the given kinds. One that is never closed runs to the end."""
-    element = rf"({'|'.join(elements)})(?![^{_GAP}/>]).*?(?:</\1(?=[{_GAP}/>])[^>]*+>|\z)"
-    return F.regexp_replace(html, rf"(?is)<(?:!--.*?(?:-->|\z)|{element})", "")
+    return F.regexp_replace(html, _hidden(*elements), "")
 
 
 def visible_text(html: Column | str) -> Column:
@@ -38,10 +39,17 @@ def visible_text(html: Column | str) -> Column:
 
 
 def linking_tags(html: Column | str) -> Column:
-    """The opening tags of links and media, in text order."""
-    opening_tag = rf"<[A-Za-z][^{_GAP}/>]*+(?:[{_GAP}/]++|{_ATTRIBUTE})*+>"
-    tags = F.regexp_extract_all(without_hidden(html, "script", "style"), F.lit(opening_tag), 0)
-    return F.filter(tags, lambda tag: tag.rlike(_up_to_destination()))
+    """The opening tags of links and media, in text order.
+
+    Comments, scripts and tags are matched in one pass, so that none of them can begin inside another.
+    """
+    markup = rf"{_hidden('script', 'style')}|<[A-Za-z][^{_GAP}/>]*+{_REST_OF_TAG}"
+    return F.filter(F.regexp_extract_all(html, F.lit(markup), 0), has_destination)
+
+
+def has_destination(tag: Column) -> Column:
+    """Whether an opening tag is a link with an ``href`` or a medium with a ``src``."""
+    return tag.rlike(_up_to_destination())
 
 
 def element_name(tag: Column | str) -> Column:
@@ -57,22 +65,40 @@ def destination_of(tag: Column | str) -> Column:
 
 
 def decode_entities(text: Column, in_attribute: bool = False) -> Column:
-    """Decode named and numeric entities once, from Python's table of them. Unknown ones stay.
+    """Decode named and numeric entities once. Unknown ones stay.
 
     In text an entity must end in a semicolon. In an attribute it may go without, as in browsers, unless it
     could be the name of a query parameter.
     """
 
-    def decode_one(entity: re.Match) -> str:
-        name, end = entity["name"], entity["end"]
-        if end != ";" and not in_attribute:
-            return entity[0]
-        return html5.get(name + end, entity[0]) if name else unescape(entity[0])
+    def decoded(between: Column, reference: Column) -> Column:
+        named = F.try_element_at(F.from_json(F.lit(_NAMED), "map<string,string>"), reference)
+        meaning = F.when(reference.startswith("&#"), _numbered(reference)).otherwise(F.coalesce(named, reference))
+        return F.concat_ws("", between, meaning)
+
+    pattern = _REFERENCE + (";?" if in_attribute else ";")
+    pieces = let(
+        text, lambda own: F.zip_with(F.split(own, pattern), F.regexp_extract_all(own, F.lit(pattern), 0), decoded)
+    )
+    return F.array_join(pieces, "")
+
 
-    def decode(texts: pd.Series) -> pd.Series:
-        return texts.str.replace(_ENTITY, decode_one, regex=True)
+def _numbered(reference: Column) -> Column:
+    """The character of a numeric reference. Zero, surrogates and numbers beyond Unicode give U+FFFD."""
+    digits = F.regexp_extract(reference, "#[xX]?0*([0-9A-Fa-f]+)", 1)
+    number = F.when(reference.rlike("[xX]"), F.conv(digits, 16, 10)).otherwise(digits)
+    code = F.when(F.length(digits) < 8, number.cast("int"))
+    is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    return (
+        F.when(code.between(0x80, 0x9F), F.substr(F.lit(_WINDOWS_1252), code - 0x7F, F.lit(1)))
+        .when(is_character, F.decode(F.unhex(F.format_string("0000FEFF%08X", code)), "UTF-32"))
+        .otherwise("\ufffd")
+    )
 
-    return F.pandas_udf(decode, "string")(text)
+
+def _hidden(*elements: str) -> str:
+    element = rf"({'|'.join(elements)})(?![^{_GAP}/>]).*?(?:</\1(?=[{_GAP}/>])[^>]*+>|\z)"
+    return rf"(?is)<(?:!--.*?(?:-->|\z)|{element})"
 
 
 def _up_to_destination() -> str:

@@ -7,6 +7,7 @@ throughout, which Java matches in a loop, so that long notes cannot overflow the
 
 from __future__ import annotations
 
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,14 +21,14 @@ _FENCED_BLOCK = r"^```.*+(?:\n(?!```).*+)*+(?:\n```.*+)?"
 _HEADING_MARK = "#{1,6} "
 
 _IN_BRACKETS = r"[^\[\]\n]"
-_WIKILINK = rf"\[\[{_IN_BRACKETS}++\]\]"
+WIKILINK = rf"\[\[{_IN_BRACKETS}++\]\]"
 _MARKDOWN_LINK = rf"\[{_IN_BRACKETS}*+\]\([^{SPACE}()]++\)"
+LINK = f"!?(?:{WIKILINK}|{_MARKDOWN_LINK})"
 
-# The code points and blocks of pictographs, for which Java 17 has no character class.
-_PICTOGRAPHS = (
-    r"\u00A9\u00AE\u203C\u2049\u2122\u2139\u2194-\u2199\u21A9\u21AA\u231A\u231B\u2328\u23CF\u23E9-\u23F3"
-    r"\u23F8-\u23FA\u24C2\u25AA\u25AB\u25B6\u25C0\u25FB-\u25FE\u2600-\u2767\u2795-\u2797\u27A1\u27B0\u27BF"
-    r"\u2934\u2935\u2B05-\u2B07\u2B1B\u2B1C\u2B50\u2B55\u3030\u303D\u3297\u3299\x{1F000}-\x{1FAFF}"
+# The ranges of Unicode's Extended_Pictographic property, for which Java 17 has no character class.
+_PICTOGRAPHS = "".join(
+    rf"\x{{{run.start():X}}}-\x{{{run.end() - 1:X}}}"
+    for run in regex.finditer(r"\p{Extended_Pictographic}+", "".join(map(chr, range(0x20000))))
 )
 _TAG_SEGMENT = rf"[\p{{L}}\p{{M}}\p{{Nd}}{_PICTOGRAPHS}_-]++"
 
@@ -83,7 +84,7 @@ def inline_tags(prose: Column | str) -> Column:
 
 def find_links(prose: Column | str) -> Column:
     """Every wikilink, Markdown link and embed as written, from left to right."""
-    return F.regexp_extract_all(prose, F.lit(f"!?(?:{_WIKILINK}|{_MARKDOWN_LINK})"), 0)
+    return F.regexp_extract_all(prose, F.lit(LINK), 0)
 
 
 def link_parts(link: Column) -> dict[str, Column]:
@@ -146,7 +147,7 @@ def _link_wording() -> str:
         return rf"{SPACE}*+([^{stops}]*[^{stops}{SPACE}])"
 
     label, target, anchor = trimmed_up_to(r"\]"), trimmed_up_to(r"#|\]"), trimmed_up_to(r"|\]")
-    embed = f"!(?:{_WIKILINK}|{_MARKDOWN_LINK})"
-    wikilink = rf"(?={_WIKILINK})\[\[(?:[^|\]]*+\|{label}|{target}|{SPACE}*+#{anchor})?[^\]]*+\]\]"
+    embed = f"!(?:{WIKILINK}|{_MARKDOWN_LINK})"
+    wikilink = rf"(?={WIKILINK})\[\[(?:[^|\]]*+\|{label}|{target}|{SPACE}*+#{anchor})?[^\]]*+\]\]"
     markdown = rf"(?={_MARKDOWN_LINK})\[(?:{label})?[^\]]*+\][^)]*+\)"
     return rf"(?=[!\[])(?:{embed}|{wikilink}|{markdown})"

@@ -10,10 +10,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.functions import events, funnel, html, markdown, slugs, strict_json, times
+from footfall.functions import events, funnel, globs, html, markdown, slugs, strict_json, times
 from footfall.functions.front_matter import decode_front_matter
 from footfall.functions.ratios import safe_ratio
-from tests.support import PAGES, at, rows_of, table
+from footfall.operators.parsing import parse_ndjson
+from tests.support import PAGES, assert_same, at, rows_of, table
 
 
 @pytest.fixture
@@ -66,6 +67,27 @@ def apply(spark):
             {"": "", ". a": "", "Abc. Defg. H": "Abc. Defg.", "A. . B": "A.", "📈" * 13: "📈" * 12 + "..."},
         ),
         (html.decode_entities, {"&amp;lt; &#65;": "&lt; A", "&amp &#65 &notit;": "&amp &#65 &notit;", None: None}),
+        (
+            html.decode_entities,
+            {
+                f"&#{'0' * 40}65;&#x{'0' * 40}1F600;": "A😀",
+                "&#1;&#xFFFF;&#xFEFF;&#128;&NotEqualTilde;": "\x01\uffff\ufeff€\u2242\u0338",
+                f"&#0;&#xD800;&#x110000;&#{'9' * 40};": "\ufffd" * 4,
+            },
+        ),
+        (
+            lambda page: F.transform(html.linking_tags(page), html.destination_of),
+            {
+                '<img alt="<script>" src="/i.png"><a href="/z">': ["/i.png", "/z"],
+                "<a title='<!--' href=/a><!-- <a href=/b> --><script><a href=/c></script><a href=/d>": ["/a", "/d"],
+            },
+        ),
+        (markdown.inline_tags, {"#a✓ #b✔ #c☆ #d☄ #e🇪🇸 #📈": ["a", "b✔", "c", "d☄", "e", "📈"]}),
+        (
+            lambda path: globs.first_ignoring(path, ["a", "**/b", "c?/**/*.{x,y}", "d/!(*.md)", "*/[Ee]", "(f)+"]),
+            {"a/z": "a", "ab": None, "z/b/z": "**/b", "c😀/.y": "c?/**/*.{x,y}", "c1/z/z.x/z": None, "d/z.md": None}
+            | {"d/z.mdx": "d/!(*.md)", "d/z/z": None, "z/e": "*/[Ee]", "z/e/z": None, "(f)+": "(f)+", "ff": None},
+        ),
         (html.destination_of, {"<a href='?a&copy=1&amp;b&amp'>": "?a&copy=1&b&", "<IMG SRC>": ""}),
     ],
 )
@@ -152,6 +174,19 @@ def test_json_is_read_exactly_as_by_pythons_strict_parser(spark):
     read = parsed.select("line", strict_json.string_at("p", "a"), F.sort_array(F.map_keys(strict_json.typed_keys("p"))))
     assert [row for row in rows_of(read) if row[1:] != expected(row[0])] == []
 
+    for line, members in rows_of(parsed.select("line", strict_json.exact_members("line"))):
+        whole = None if expected(line)[1] is None else json.loads(line)
+        assert whole == (
+            None if members is None else {each["key"]: json.loads(each["value"]) for each in members[::-1]}
+        )
+
+
+def test_json_has_no_limit_on_numbers_names_or_depth(spark):
+    extras = [("n", "1" * 1001), ("deep", "[" * 5000 + "]" * 5000), ("k" * 50_001, "true"), ("short", "0")]
+    lines = [f'\ufeff{{"user_id": "u", "{key}": {value}}}' for key, value in extras]
+    parsed = parse_ndjson(table(spark, "line string", [(line,) for line in [*lines, lines[1].replace("]}", "}")]]))
+    assert_same(parsed.selectExpr("user_id", "explode(extra)"), [("u", *extra) for extra in extras])
+
 
 def test_front_matter_follows_yaml_1_2(apply):
     def decoded(text):
@@ -168,6 +203,27 @@ def test_front_matter_follows_yaml_1_2(apply):
     assert decoded("---\na: 1\na: 2\n---") == {}
 
 
+def test_front_matter_that_yaml_1_1_misreads_keeps_its_keys(apply):
+    titles = {
+        "title: a\u2028b\x85c": "a\u2028b\x85c",
+        r'title: "\ud83d\ude00 \\ud83d"': r"😀 \ud83d",
+        r"title: '\ud83d\ude00 :)'": r"\ud83d\ude00 :)",
+        "tags: [:x, ?y]\ntitle: t": "t",
+        "title: !!str null": "null",
+        "a: &name [1]\nb: &name t\ntitle: *name": "t",
+    }
+    bodies = {f"---\n{keys}\ndraft: true\n---": [title, "true"] for keys, title in titles.items()}
+    bodies["---\ntitle: t\ndraft: !!str True\n---"] = ["t", "True"]
+    read = apply(lambda body: decode_front_matter(body)["texts"], bodies)
+    assert {body: [dict(texts)["title"], dict(texts)["draft"]] for body, texts in read.items()} == bodies
+
+
+def test_hostile_front_matter_stops_nothing(apply):
+    # Both notes are made up for the test.
+    is_bad = {f"---\na: {'[' * 50_000}\n---": True, f"+++\nx = 0x{'f' * 4000}\n+++": False}
+    assert apply(lambda body: decode_front_matter(body)["is_bad"], is_bad) == is_bad
+
+
 def test_very_long_texts_are_read_to_their_end(apply):
     note = "# Top\n" + "line [ ` <\n" * 50_000 + "```\n" + "code\n" * 50_000 + "```\n#" + "a/" * 50_000 + "z [[end]]"
     page = "<a " + "b=c " * 50_000 + "href=end><!--" + "-" * 200_000
