@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -10,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import lookup
-from footfall.runtime import materialize
+from footfall.runtime import materialize, temporary_tables
 
 _LOCAL_EDGES = 1_000_000
+_TABLES_AT_ONCE = 16
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -30,24 +32,9 @@ def with_degrees(edges: DataFrame) -> DataFrame:
 
 
 def local_graph_sizes(edges: DataFrame) -> DataFrame:
-    """Per ``node`` with edges: its ``neighbours``, its ``degree``, and the ``edges`` among it and them.
-
-    An edge between two neighbours closes a triangle. To find triangles without pairing up the neighbours of
-    a hub, each link points to its end of higher degree. No node then points to more than about the square
-    root of the number of edges, and a triangle is a node that both ends of a link point to.
-    """
+    """Per ``node`` with edges: its ``neighbours``, its ``degree``, and the ``edges`` among it and them."""
     loops = edges.where("src = dst").groupBy(F.expr("src AS node")).agg(F.expr("count(*) AS loops"))
-    upward = "src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)"
-    links = materialize(
-        with_degrees(edges.where("src != dst"))
-        .groupBy(F.expr(f"if({upward}, src, dst) AS low"), F.expr(f"if({upward}, dst, src) AS high"))
-        .agg(F.expr("count(*) AS weight"))
-    )
-    above = links.groupBy("low").agg(F.expr("map_from_entries(collect_list(struct(high, weight))) AS above_low"))
-    sides = above.where("size(above_low) > 1").selectExpr("*", "explode(above_low) AS (high, weight)")
-    triangles = lookup(sides, above.selectExpr("low AS high", "above_low AS above_high"), "high").selectExpr(
-        "*", "explode(array_intersect(map_keys(above_low), map_keys(above_high))) AS top"
-    )
+    links, triangles = _triangles(edges)
     opposite = triangles.selectExpr(
         "stack(3, low, above_high[top], high, above_low[top], top, weight) AS (node, edges)"
     )
@@ -61,6 +48,27 @@ def local_graph_sizes(edges: DataFrame) -> DataFrame:
     return shares.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("neighbours", "degree", "edges")))
 
 
+def local_graph_edges(edges: DataFrame, seeds: DataFrame, depth: int = 1) -> DataFrame:
+    """Per ``seed``, every edge with both ends within ``depth`` edges of it, in either direction.
+
+    A negative depth gives the whole graph once, with a null ``seed``.
+    """
+    if depth < 0:
+        return edges.selectExpr("string(NULL) AS seed", "*")
+    if depth != 1:
+        return _staying(edges, _reached(edges, seeds, depth))
+    # At depth 1, an edge is seen from its own ends and from the third corner of each triangle on it, and a loop from
+    # the neighbours of its node. This way no neighbour of a hub has to go through all of the hub's edges.
+    links, triangles = _triangles(edges)
+    corners = triangles.selectExpr("stack(3, low, high, top, high, low, top, top, low, high) AS (seed, one, other)")
+    beside = links.selectExpr("stack(2, low, high, high, high, low, low) AS (seed, one, other)")
+    watchers = corners.union(beside).selectExpr("seed", "least(one, other) AS one", "greatest(one, other) AS other")
+    pairs = edges.selectExpr("*", "least(src, dst) AS one", "greatest(src, dst) AS other")
+    own = edges.selectExpr("explode(array_distinct(array(src, dst))) AS seed", "*")
+    seen = own.unionByName(lookup(watchers, pairs, ["one", "other"]).drop("one", "other"))
+    return lookup(seen, seeds, "seed", "left_semi")
+
+
 def neighbourhood(edges: DataFrame, seeds: DataFrame, depth: int) -> DataFrame:
     """Per ``seed``, the nodes within ``depth`` edges in either direction.
 
@@ -74,33 +82,31 @@ def neighbourhood(edges: DataFrame, seeds: DataFrame, depth: int) -> DataFrame:
         return nodes.agg(F.expr("sum(out) AS edges_out")).selectExpr(
             "string(NULL) AS seed", "node", "bigint(NULL) AS hops", "edges_out"
         )
-    steps = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, next)")
-    reached = frontier = seeds.selectExpr("seed", "seed AS node", "0L AS hops")
-    for hops in range(1, depth + 1):
-        found = lookup(steps, frontier, "node").selectExpr("seed", "next AS node", f"{hops}L AS hops")
-        reached = materialize(reached.unionByName(found).groupBy("seed", "node").agg(F.min("hops").alias("hops")))
-        frontier = reached.where(f"hops = {hops}")
-        if hops < depth and frontier.isEmpty():
-            break
-    leaving = lookup(edges.selectExpr("src AS node", "dst"), reached, "node")
-    staying = lookup(leaving, reached.selectExpr("seed", "node AS dst"), ["seed", "dst"], "left_semi")
-    counts = staying.groupBy("seed", "node").agg(F.expr("count(*) AS edges_out"))
+    reached = _reached(edges, seeds, depth)
+    counts = _staying(edges, reached).groupBy("seed", F.expr("src AS node")).agg(F.expr("count(*) AS edges_out"))
     return reached.join(counts, ["seed", "node"], "left").fillna({"edges_out": 0})
 
 
 def shortest_chains(edges: DataFrame) -> DataFrame:
     """``src, dst, length`` of the shortest directed chain between every two nodes that have one.
 
-    Knowing all chains up to length n, each shortest chain up to 2n is one of exactly n followed by a known
-    one. So the number of passes grows with the logarithm of the longest chain.
+    Knowing all chains up to length n, each longer one is one of exactly n followed by another. A pass extends only
+    those, and stores only the pairs that are new. It follows them by all known chains, which doubles n, if that makes
+    at most four rows per known chain, as it does on long thin paths. Around hubs it follows them by single edges.
     """
-    chains, known = materialize(edges.selectExpr("src", "dst", "1L AS length").distinct()), 1
-    while not (longest := chains.where(f"length = {known}")).isEmpty():
-        onward = chains.selectExpr("src AS via", "dst", f"length + {known} AS length")
-        extended = lookup(longest.selectExpr("src", "dst AS via"), onward, "via").drop("via")
-        chains = materialize(chains.unionByName(extended).groupBy("src", "dst").agg(F.min("length").alias("length")))
-        known *= 2
-    return chains
+    with temporary_tables(edges.sparkSession) as keep:
+        steps = materialize(edges.selectExpr("src", "dst", "1L AS length").distinct())
+        found, known = [steps], 1
+        while not (longest := found[-1].where(f"length = {known}").selectExpr("src", "dst AS via")).isEmpty():
+            chains = reduce(DataFrame.union, found)
+            if len(found) == _TABLES_AT_ONCE:
+                found = [chains := materialize(chains)]
+            doubling = _doubling_is_cheap(longest, chains)
+            onward = (chains if doubling else steps).selectExpr("src AS via", "dst", f"length + {known} AS length")
+            extended = lookup(longest, onward, "via").groupBy("src", "dst").agg(F.min("length").alias("length"))
+            found.append(materialize(extended.join(chains, ["src", "dst"], "left_anti")))
+            known += known if doubling else 1
+        return keep(reduce(DataFrame.union, found))
 
 
 def connected_components(edges: DataFrame, local_edges: int = _LOCAL_EDGES) -> DataFrame:
@@ -114,22 +120,68 @@ def connected_components(edges: DataFrame, local_edges: int = _LOCAL_EDGES) -> D
     def first(ends: str) -> str:
         return f"min(struct(xxhash64({ends}), {ends} AS node)).node"
 
-    passes = []
-    remaining = edges.select("src", "dst")
-    while not (stars := materialize(_local_stars(remaining.where("src != dst"), local_edges))).isEmpty():
-        choices = stars.selectExpr("stack(2, src, dst, dst, dst) AS (node, centre)")
-        moves = materialize(choices.groupBy("node").agg(F.expr(f"{first('centre')} AS component")))
-        passes.append(moves)
-        for end in ("src", "dst"):
-            stars = lookup(stars.withColumnRenamed(end, "node"), moves, "node").drop("node")
-            stars = stars.withColumnRenamed("component", end)
-        remaining = stars.distinct()
-
-    labels = passes.pop() if passes else stars.selectExpr("src AS node", "dst AS component")
-    for moves in reversed(passes):
-        onward = lookup(moves, labels.selectExpr("node AS component", "component AS final"), "component", "left")
-        labels = materialize(onward.selectExpr("node", "nvl(final, component) AS component"))
-    return labels
+    with temporary_tables(edges.sparkSession) as keep:
+        passes = []
+        remaining = edges.select("src", "dst")
+        while not (stars := materialize(_local_stars(remaining.where("src != dst"), local_edges))).isEmpty():
+            choices = stars.selectExpr("stack(2, src, dst, dst, dst) AS (node, centre)")
+            moves = materialize(choices.groupBy("node").agg(F.expr(f"{first('centre')} AS component")))
+            passes.append(moves)
+            for end in ("src", "dst"):
+                stars = lookup(stars.withColumnRenamed(end, "node"), moves, "node").drop("node")
+                stars = stars.withColumnRenamed("component", end)
+            remaining = stars.distinct()
+
+        labels = passes.pop() if passes else stars.selectExpr("src AS node", "dst AS component")
+        for moves in reversed(passes):
+            onward = lookup(moves, labels.selectExpr("node AS component", "component AS final"), "component", "left")
+            labels = materialize(onward.selectExpr("node", "nvl(final, component) AS component"))
+        return keep(labels)
+
+
+def _triangles(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links ``low, high`` between different nodes with their ``weight`` in edges, and the triangles on them.
+
+    To find triangles without pairing up the neighbours of a hub, each link points to its end of higher degree. No
+    node then points to more than about the square root of the number of edges, and a triangle's ``top`` is a node
+    that both ends of a link point to.
+    """
+    upward = "src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)"
+    links = materialize(
+        with_degrees(edges.where("src != dst"))
+        .groupBy(F.expr(f"if({upward}, src, dst) AS low"), F.expr(f"if({upward}, dst, src) AS high"))
+        .agg(F.expr("count(*) AS weight"))
+    )
+    above = links.groupBy("low").agg(F.expr("map_from_entries(collect_list(struct(high, weight))) AS above_low"))
+    sides = above.where("size(above_low) > 1").selectExpr("*", "explode(above_low) AS (high, weight)")
+    return links, lookup(sides, above.selectExpr("low AS high", "above_low AS above_high"), "high").selectExpr(
+        "*", "explode(array_intersect(map_keys(above_low), map_keys(above_high))) AS top"
+    )
+
+
+def _reached(edges: DataFrame, seeds: DataFrame, depth: int) -> DataFrame:
+    steps = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, next)")
+    reached = frontier = seeds.selectExpr("seed", "seed AS node", "0L AS hops")
+    for hops in range(1, depth + 1):
+        found = lookup(steps, frontier, "node").selectExpr("seed", "next AS node", f"{hops}L AS hops")
+        reached = materialize(reached.unionByName(found).groupBy("seed", "node").agg(F.min("hops").alias("hops")))
+        frontier = reached.where(f"hops = {hops}")
+        if hops < depth and frontier.isEmpty():
+            break
+    return reached
+
+
+def _staying(edges: DataFrame, reached: DataFrame) -> DataFrame:
+    """Per ``seed``, the edges whose ends it has both reached."""
+    leaving = lookup(edges, reached.selectExpr("seed", "node AS src"), "src")
+    staying = lookup(leaving, reached.selectExpr("seed", "node AS dst"), ["seed", "dst"], "left_semi")
+    return staying.select("seed", *edges.columns)
+
+
+def _doubling_is_cheap(longest: DataFrame, chains: DataFrame) -> bool:
+    ends = longest.selectExpr("via", "1D AS arriving", "0D AS leaving").union(chains.selectExpr("src", "0D", "1D"))
+    per_node = ends.groupBy("via").agg(F.expr("sum(arriving) AS arriving"), F.expr("sum(leaving) AS leaving"))
+    return per_node.selectExpr("sum(arriving * leaving) <= 4 * sum(leaving)").first()[0]
 
 
 def _local_stars(edges: DataFrame, local_edges: int) -> DataFrame:

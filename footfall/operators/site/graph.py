@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.slugs import INDEX
-from footfall.operators.graphs import connected_components, local_graph_sizes
+from footfall.operators.graphs import connected_components, local_graph_edges, local_graph_sizes
 from footfall.operators.site.links import page_links
 from footfall.operators.skew import lookup
 from footfall.runtime import materialize
@@ -34,6 +34,18 @@ def local_graphs(edges: DataFrame, pages: DataFrame) -> DataFrame:
     return sized.selectExpr("slug", "neighbours + 1 AS nodes", "degree", "edges")
 
 
+def drawn_edges(edges: DataFrame, pages: DataFrame, depth: int = 1) -> DataFrame:
+    """Per page's ``slug``, the edges of the graph shown beside it, with the labels of their ends."""
+    labelled = edges
+    for end in ("src", "dst"):
+        of_tag = f"'#' || substr({end}, {len(TAG_PREFIX) + 1})"
+        label = F.expr(f"if(startswith({end}, '{TAG_PREFIX}'), {of_tag}, title) AS {end}_label")
+        titled = lookup(labelled, pages.selectExpr(f"slug AS {end}", "title"), end, "left")
+        labelled = titled.select(*labelled.columns, label)
+    seeds = pages.selectExpr("slug AS seed")
+    return local_graph_edges(materialize(labelled), seeds, depth).withColumnRenamed("seed", "slug")
+
+
 def section_pages(pages: DataFrame) -> DataFrame:
     """The home page and the index pages of top-level folders, each as a ``seed``."""
     return pages.where(F.col("slug").rlike(rf"\A(?:[^/]*/)?{INDEX}\z")).selectExpr("slug AS seed")

@@ -43,6 +43,29 @@ def test_shortest_chains(edges):
     assert_same(graphs.shortest_chains(edges), expected)
 
 
+def test_chains_double_on_a_long_path_but_not_around_a_hub(spark, monkeypatch):
+    def recorded(*tables, decide=graphs._doubling_is_cheap):
+        decisions.append(decide(*tables))
+        return decisions[-1]
+
+    monkeypatch.setattr(graphs, "_doubling_is_cheap", recorded)
+    decisions, star = [], spark.range(1, 101).selectExpr("stack(2, id, 0L, 0L, id) AS (src, dst)")
+    assert_same(graphs.shortest_chains(star).groupBy("length").count(), [(1, 200), (2, 100 * 100 + 1)])
+    assert decisions == [False, False]
+    decisions, path = [], spark.range(200).selectExpr("id AS src", "id + 1 AS dst")
+    assert graphs.shortest_chains(path).where("length = dst - src").count() == 200 * 201 // 2
+    assert decisions == [True] * 8
+
+
+@pytest.mark.parametrize("depth", [0, 1, 2])
+def test_local_graph_edges(spark, edges, depth):
+    near = {seed: distances([seed], NEIGHBOURS, depth).keys() for seed in NEIGHBOURS if seed != "n3"}
+    expected = [(seed, *pair) for seed, nodes in near.items() for pair in PAIRS if set(pair) <= nodes]
+    assert_same(
+        graphs.local_graph_edges(edges, table(spark, "seed string", [(seed,) for seed in near]), depth), expected
+    )
+
+
 def test_local_graph_sizes(edges):
     near = {node: {node, *others} for node, others in NEIGHBOURS.items()}
     expected = [
