@@ -18,16 +18,38 @@ SEPARATOR = " > "
 EXIT = "(exit)"
 
 
-def journey_parts(events: DataFrame, rules: SessionRules = SessionRules()) -> DataFrame:
-    """Each session's ``journey`` in consecutive parts of bounded size, ordered by ``start_ts``.
+def journey_parts(events: DataFrame, rules: SessionRules = SessionRules(), part_views: int = 100) -> DataFrame:
+    """Each session's ``journey`` in ``parts`` of ``part_views`` pages, numbered from 1 by ``part_no``.
 
-    This is the form to store when a shared account makes sessions too long for one value.
+    This is the form to store when a shared account makes sessions too long for one value. A page's place in its
+    session is its place in its slice plus the views of the slices before, so no task sees a whole session.
     """
-    return _parts(events, rules, purchases=False).select(*SESSION_KEY, "start_ts", "journey", "pageviews")
+    in_order = F.expr("sort_array(collect_list(struct(ts, path))).path AS paths")
+    slices = spans.to_spans(spans.with_bounded_slices(events, rules), SLICE_KEY, rules, in_order, purchases=False)
+    stored = materialize(slices.select(*SLICE_KEY, "start_ts", "end_ts", "pageviews", "paths"))
+    session = Window.partitionBy(*SESSION_KEY)
+    placed = spans.number_sessions(stored.drop("paths"), rules.timeout_micros).select(
+        *SLICE_KEY,
+        "session_idx",
+        (F.sum("pageviews").over(session.orderBy("start_ts")) - F.col("pageviews")).alias("before"),
+        F.ceil(F.sum("pageviews").over(session) / part_views).alias("parts"),
+    )
+    views = stored.join(placed, list(SLICE_KEY)).selectExpr(
+        *SESSION_KEY, "parts", "before", "posexplode(paths) AS (place, path)"
+    )
+    parts = views.groupBy(*SESSION_KEY, F.expr(f"(before + place) div {part_views} + 1 AS part_no"))
+    return parts.agg(
+        F.expr(f"array_join(sort_array(collect_list(struct(before + place, path))).path, '{SEPARATOR}') AS journey"),
+        F.expr("count(*) AS pageviews"),
+        F.expr("max(parts) AS parts"),
+    )
 
 
 def session_paths(events: DataFrame, rules: SessionRules = SessionRules()) -> DataFrame:
-    """Each session's pages in order as one text. Parts are sorted in parallel and only concatenated here."""
+    """Each session's pages in order as one text. Slices are sorted in parallel and only concatenated here.
+
+    A value holds at most 2 GB; ``journey_parts`` has no such limit.
+    """
     sessions = spans.merge_spans(_parts(events, rules, purchases=False), SESSION_KEY, rules, _concatenated("true"))
     return sessions.selectExpr(
         *SESSION_KEY, "journey", "first_view.path AS entry_path", "last_view.path AS exit_path", "pageviews"
@@ -42,7 +64,7 @@ def top_journeys(
     Journeys over ``long_chars`` are put together only if they could make the list. The result is exact.
     """
     length = F.sum(F.length("journey") + len(SEPARATOR)).over(Window.partitionBy(*SESSION_KEY))
-    parts = _parts(events, rules, purchases=True).withColumn("chars", length)
+    parts = materialize(_parts(events, rules, purchases=True).withColumn("chars", length))
     while True:
         counts = materialize(_journey_counts(parts, rules, long_chars))
         top = top_k(counts, k, [F.desc("sessions"), F.coalesce("opening", "journey"), "chars"], by=["bought"])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import session_key
 from footfall.functions.funnel import purchases_of
-from footfall.functions.times import DAY_MICROS, MINUTE_MICROS, elapsed_seconds, event_date
+from footfall.functions.times import MINUTE_MICROS, elapsed_seconds, event_date
 from footfall.operators import spans
 from footfall.operators.spans import SLICE_KEY
 from footfall.rules import SESSION_KEY, SessionRules
@@ -62,11 +62,7 @@ def build_sessions(events: DataFrame, rules: SessionRules = SessionRules(), purc
 
 def sessions_of_gold(gold: DataFrame, rules: SessionRules = SessionRules()) -> DataFrame:
     """Like ``build_sessions``, for events that already know their session. The timeout plays no part."""
-    width = spans.slice_width(gold, DAY_MICROS, rules.slice_rows)
-    if isinstance(width, int):
-        # No user is busy enough for their sessions to need slicing.
-        return describe_sessions(spans.to_spans(gold, SESSION_KEY, rules), rules)
-    pieces = spans.to_spans(spans.with_slices(gold, width), [*SESSION_KEY, "slice_no"], rules)
+    pieces = spans.to_spans(spans.mark_crowded(gold, SESSION_KEY, rules), [*SESSION_KEY, "second"], rules)
     return describe_sessions(spans.merge_spans(pieces, SESSION_KEY, rules), rules)
 
 

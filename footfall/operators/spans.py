@@ -4,6 +4,7 @@ A window over a user's events would send a shared account, or a crawler, to a si
 cut into slices no longer than the session timeout. No session can end inside a slice, so the events of one
 user and slice reduce to one row with a plain aggregation, most of it before the shuffle. That row is a
 *span*. Only spans go through a window, and a user has at most one per slice of the day however busy they are.
+Where a task must hold a slice's events together, crowded slices are cut further, into seconds.
 
 Consecutive spans merge into a span of the same shape. A session is such a merged span, and so are the
 sessions for a longer timeout and the open sessions of a stream.
@@ -12,50 +13,44 @@ sessions for a longer timeout and the open sessions of a stream.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.funnel import compose_effects, effect_of_visits
 from footfall.functions.times import SECOND_MICROS, elapsed_micros, event_date, micros_of_day
+from footfall.operators.skew import lookup
 from footfall.rules import SessionRules
+from footfall.runtime import materialize
 
 USER_DAY = ("user_id", "date")
 SLICE_KEY = (*USER_DAY, "slice_no")
 
-_SAMPLED_PER_SLICE = 100
-_BUSIEST_USERS = 32
 
-
-def with_slices(events: DataFrame, width_micros: Column | int) -> DataFrame:
+def with_slices(events: DataFrame, width_micros: int) -> DataFrame:
     """Add each event's UTC ``date`` and the ``slice_no`` of that date that it falls into."""
     return events.withColumns({"date": event_date("ts"), "slice_no": F.floor(micros_of_day("ts") / width_micros)})
 
 
 def with_bounded_slices(events: DataFrame, rules: SessionRules) -> DataFrame:
     """``with_slices`` no longer than the timeout, and narrow enough for a task to hold any one of them."""
-    return with_slices(events, slice_width(events, rules.timeout_micros, rules.slice_rows))
+    sliced = mark_crowded(with_slices(events, rules.timeout_micros), SLICE_KEY, rules)
+    # A slice is renumbered by the time at which it starts, so that wide and narrow ones keep their order.
+    start = F.greatest(F.col("slice_no") * rules.timeout_micros, F.col("second") * SECOND_MICROS)
+    return sliced.withColumn("slice_no", start).drop("second")
 
 
-def slice_width(events: DataFrame, widest_micros: int, slice_rows: int) -> Column | int:
-    """A slice width per user, for work that must hold or sort the events of a slice together.
+def mark_crowded(events: DataFrame, keys: Sequence[str], rules: SessionRules) -> DataFrame:
+    """Add the ``second`` of the day to the events of each key that has more than ``slice_rows``; null to the rest.
 
-    A sample finds the users with more than ``slice_rows`` events, and their slices narrow in proportion, down
-    to one second. The busiest few get a width of their own; if there are more, everyone else gets that of
-    the next busiest. Any width gives the same sessions, so sampling errors only affect the balance.
+    Keys are counted exactly, so a burst is found however short it is, and no one else's events are affected. The few
+    crowded keys are stored first, which lets Spark see how small their table is.
     """
-    fraction = min(1.0, _SAMPLED_PER_SLICE / slice_rows)
-    per_slice = slice_rows * fraction
-    sampled = events.select("user_id").sample(fraction, seed=0).groupBy("user_id").count()
-    busiest = sampled.where(f"count > {per_slice}").orderBy(F.desc("count")).take(_BUSIEST_USERS + 1)
-    narrowest = min(SECOND_MICROS, widest_micros)
-    widths = [(user, max(narrowest, widest_micros // ceil(count / per_slice))) for user, count in busiest]
-    others = widths.pop()[1] if len(widths) > _BUSIEST_USERS else widest_micros
-    if not widths:
-        return others
-    own = F.create_map(*(F.lit(value) for entry in widths for value in entry))
-    return F.coalesce(F.try_element_at(own, "user_id"), F.lit(others))
+    crowded = materialize(events.groupBy(*keys).count().where(f"count > {rules.slice_rows}"))
+    marked = lookup(events, crowded.selectExpr(*keys, "true AS crowded"), keys, "left")
+    return marked.select(
+        *events.columns, F.when(F.col("crowded"), F.floor(micros_of_day("ts") / SECOND_MICROS)).alias("second")
+    )
 
 
 def slice_events(events: DataFrame, rules: SessionRules, purchases: bool = True) -> DataFrame:

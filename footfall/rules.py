@@ -43,8 +43,8 @@ class SessionRules:
     Attributes:
         timeout_min: A gap strictly longer than this starts a new session.
         steps: The funnel's pages in order. The first is its entrance, the last completes a purchase.
-        slice_rows: About how many events of one user a task may have to hold together. It changes how the
-            work is split, never the result.
+        slice_rows: How many events of one user a task may have to hold together before they are split by
+            second. It changes how the work is split, never the result.
     """
 
     timeout_min: float = 30
@@ -81,7 +81,7 @@ class SiteRules:
     """Which files make up the site, and how their links and dates are read.
 
     Attributes:
-        ignored: Top-level folders that are left out. Names that start with a dot always are.
+        ignored: Glob patterns for the files and folders that are left out. Names that start with a dot always are.
         link_rule: How link targets become slugs; one of ``LINK_RULES``.
         opt_in: Publish only notes marked ``publish``, instead of all that are not marked ``draft``.
         build_time: Stands in for missing and invalid dates.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.operators import journeys, metrics, spans
 from footfall.operators.sessions import build_sessions, sessionize, sessions_across_midnight, sessions_of_gold
 from footfall.plans.marts import publish_marts, register_views
-from footfall.rules import SessionRules
+from footfall.rules import SESSION_KEY, SessionRules
 from footfall.sources.tables import EVENT_COLUMNS, read_table
 from tests.support import PAGES, assert_same, at, table
 
@@ -96,6 +96,7 @@ def test_senseless_rules_are_refused(settings):
         build_sessions,
         sessions_across_midnight,
         journeys.session_paths,
+        journeys.journey_parts,
         journeys.page_transitions,
         journeys.top_journeys,
     ],
@@ -120,6 +121,17 @@ def test_busy_users_are_cut_into_slices_of_bounded_size(spark, busy_users):
     assert sizes.agg(F.max("count")).first()[0] <= 300
 
 
+def test_a_burst_is_split_and_nobody_else_is(spark):
+    burst = spark.range(120_000).selectExpr("'guest' AS user_id", "timestamp_millis(id * 5) AS ts")
+    crawlers = spark.range(40 * 400).selectExpr("string(id % 40) AS user_id", "timestamp_seconds(id * 5) AS ts")
+    rules = SessionRules(slice_rows=500)
+    marked = spans.mark_crowded(
+        sessionize(burst.union(crawlers).withColumn("path", F.lit("/")), rules), SESSION_KEY, rules
+    )
+    sizes = marked.groupBy(*SESSION_KEY, "second").count()
+    assert_same(sizes.selectExpr("user_id = 'guest'", "count").distinct(), [(True, 200), (False, 400)])
+
+
 @pytest.mark.parametrize("long_chars", [1, 300])
 def test_long_journeys_still_make_the_list_when_they_belong_there(spark, tables, long_chars):
     views = read_table(spark, tables, "page_views")
@@ -127,6 +139,6 @@ def test_long_journeys_still_make_the_list_when_they_belong_there(spark, tables,
 
 
 def test_journey_parts_add_up_to_the_journey(events):
-    parts = journeys.journey_parts(events.where("user_id = 'u1'"), SessionRules(slice_rows=1)).orderBy("start_ts")
-    texts = [part.journey for part in parts.collect()]
-    assert texts == ["/ > /productos > /carrito > /checkout", "/carrito > /checkout"]
+    parts = journeys.journey_parts(events.where("user_id = 'u1'"), SessionRules(slice_rows=1), part_views=4)
+    expected = [(1, "/ > /productos > /carrito > /checkout", 4, 2), (2, "/carrito > /checkout", 2, 2)]
+    assert_same(parts.select("part_no", "journey", "pageviews", "parts"), expected)
