@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from footfall.functions.slugs import INDEX, folder_segments, index_slug, last_segment, prefixes
 from footfall.operators.ranking import rank_all, top_k
+from footfall.operators.site.graph import TAG_PREFIX
 from footfall.operators.skew import lookup
 from footfall.rules import SiteRules
 
 ROOT_NAME = "Home"
+TAG_HEADING = "Etiqueta: "
 
 
 def recent_pages(pages: DataFrame, k: int = 10) -> DataFrame:
@@ -27,13 +29,28 @@ def feed(recent: DataFrame, short_list: int = 3) -> DataFrame:
 
 def tag_index(pages: DataFrame, k: int = 10) -> DataFrame:
     """Per tag, its number of ``notes`` and the newest ``k``. A page tagged ``a/b`` also counts under ``a``."""
-    with_parents = F.array_distinct(F.flatten(F.transform("tags", prefixes)))
-    tagged = pages.select("slug", "title", "modified", F.explode(with_parents).alias("tag"))
+    tagged = _by_tag(pages)
     counts = tagged.groupBy("tag").agg(F.expr("count(*) AS notes"))
     newest = top_k(tagged, k, _newest_first("slug"), by=["tag"])
     return newest.join(counts, "tag").select("tag", "rank", "slug", "title", "notes")
 
 
+def tag_pages(pages: DataFrame) -> DataFrame:
+    """Every tag's own page: its title and description, and all of its ``notes`` ranked with index pages first.
+
+    The page ``tags/<tag>``, if there is one, lends its summary and, unless that only repeats the tag, its title.
+    """
+    tagged = _by_tag(pages).withColumn("is_index", last_segment("slug") == INDEX)
+    own = pages.where(F.col("slug").startswith(TAG_PREFIX)).selectExpr(
+        f"substr(slug, {len(TAG_PREFIX) + 1}) AS tag", "title", "summary AS page_description"
+    )
+    headings = tagged.groupBy("tag").agg(F.expr("count(*) AS notes")).join(own, "tag", "left").selectExpr(
+        "tag", f"if(title != tag, title, '{TAG_HEADING}' || tag) AS page_title", "page_description", "notes"
+    )
+    ranked = rank_all(tagged, [F.desc("is_index"), *_newest_first("slug")], by=["tag"])
+    return lookup(ranked, headings, "tag").select(*headings.columns, "rank", "slug", "title", "modified")
+
+
 def folders(pages: DataFrame, rules: SiteRules) -> DataFrame:
     """Every folder below the root, named by its index slug, with its ``parent``, ``title`` and ``modified``.
 
@@ -83,6 +100,11 @@ def breadcrumbs(pages: DataFrame, rules: SiteRules) -> DataFrame:
     )
 
 
+def _by_tag(pages: DataFrame) -> DataFrame:
+    with_parents = F.array_distinct(F.flatten(F.transform("tags", prefixes)))
+    return pages.select("slug", "title", "modified", F.explode(with_parents).alias("tag"))
+
+
 def _placed(pages: DataFrame) -> DataFrame:
     return pages.withColumns({"folder": folder_segments("slug"), "is_index": last_segment("slug") == INDEX})
 

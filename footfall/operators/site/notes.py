@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import markdown
 from footfall.functions.front_matter import decode_front_matter
+from footfall.functions.globs import first_ignoring
 from footfall.functions.slugs import last_segment, short_slug, slug_of, url_safe
 from footfall.functions.text import shorten_urls, strip, word_count
 from footfall.functions.times import parse_date_or_time
@@ -32,11 +33,18 @@ DATE_SOURCES: DateSources = {
 }
 
 
+def with_ignore_status(files: DataFrame, patterns: Sequence[str]) -> DataFrame:
+    """Add the first glob ``pattern`` that ignores each file, and whether it ``is_hidden`` and ``is_ignored``."""
+    path = F.col("file_path")
+    matched = files.withColumns({"pattern": first_ignoring(path, patterns), "is_hidden": path.rlike(r"(?:\A|/)\.")})
+    return matched.withColumn("is_ignored", F.expr("is_hidden OR pattern IS NOT NULL"))
+
+
 def site_files(files: DataFrame, rules: SiteRules) -> DataFrame:
     """The files that are not ignored, with their ``slug`` and whether each ``is_note`` or an asset."""
     path = F.col("file_path")
-    ignored = F.substring_index(path, "/", 1).isin(*rules.ignored) | path.rlike(r"(?:\A|/)\.")
-    return files.where(~ignored).withColumns({"is_note": path.endswith(".md"), "slug": slug_of(path)})
+    kept = with_ignore_status(files, rules.ignored).where("NOT is_ignored").select(*files.columns)
+    return kept.withColumns({"is_note": path.endswith(".md"), "slug": slug_of(path)})
 
 
 def slug_table(files: DataFrame) -> DataFrame:
@@ -90,6 +98,11 @@ def with_content(notes: DataFrame) -> DataFrame:
     return notes.withColumn("content", markdown.content_of(markdown.tidy_body("body")))
 
 
+def with_prose(notes: DataFrame) -> DataFrame:
+    """Add ``prose``: the content without code. Needs ``with_content``."""
+    return evaluate_once(notes, prose=markdown.prose_of("content"))
+
+
 def with_text(notes: DataFrame) -> DataFrame:
     """Add the plain ``text``. Needs ``with_content``."""
     return evaluate_once(notes, text=markdown.plain_text("content"))

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +15,8 @@ FIELDS = ("title", "content", "tags")
 HIGHLIGHT = ('<span class="highlight">', "</span>")
 
 _JOIN_PREFIX = 3
-_PUSHED_TERMS = 32
+_PUSHED_RANGES, _BOUND_CHARS = 64, 8
+_LAST_CHARACTER = "\U0010ffff"
 
 
 def search_index(pages: DataFrame) -> DataFrame:
@@ -57,8 +55,9 @@ def search(index: DataFrame, searches: DataFrame, k: int = 8) -> DataFrame:
     """
     parsed = parse_searches(searches)
     terms = parsed.selectExpr("search_id", "in_tags", "tag_filter", "size(terms) AS needed", "explode(terms) AS term")
-    prefixes = F.array(*(F.substring("token", 1, length + 1) for length in range(_JOIN_PREFIX)))
-    postings = _worth_reading(index, terms).withColumn("prefix", F.explode(prefixes))
+    wanted, lengths = _wanted_tokens(terms)
+    prefixes = F.array(*(F.substring("token", 1, length) for length in lengths))
+    postings = index.where(wanted).withColumn("prefix", F.explode(prefixes))
     matches = lookup(postings, terms.withColumn("prefix", F.expr(f"left(term, {_JOIN_PREFIX})")), "prefix").where(
         "startswith(token, term) AND in_tags = (field = 'tags')"
     )
@@ -111,9 +110,33 @@ def search_snippets(hits: DataFrame, searches: DataFrame, pages: DataFrame, wind
     return placed.select("search_id", "slug", "best.matches", snippet.alias("snippet"))
 
 
-def _worth_reading(index: DataFrame, terms: DataFrame) -> DataFrame:
-    """Push a handful of terms into the scan, where Parquet skips the rest of an index sorted by token."""
-    few = [row.term for row in terms.select("term").take(_PUSHED_TERMS + 1)]
-    if len(few) > _PUSHED_TERMS:
-        return index
-    return index.where(reduce(or_, (F.col("token").startswith(term) for term in few), F.lit(False)))
+def _wanted_tokens(terms: DataFrame) -> tuple[Column, list[int]]:
+    """A filter for the scan of the index that keeps every token that some term starts, and the terms' join lengths.
+
+    However many terms there are, those that begin with the same two bytes make one range of tokens, and neighbouring
+    ranges are joined until few enough are left. Outside them, Parquet skips the files and pages of a sorted index.
+    """
+    beginnings = terms.groupBy(F.expr("substring(binary(term), 1, 2)")).agg(
+        F.expr(f"min(left(term, {_BOUND_CHARS})) AS first"),
+        F.max(F.concat(F.expr(f"left(term, {_BOUND_CHARS})"), F.lit(_LAST_CHARACTER))).alias("last"),
+        F.expr(f"collect_set(least(length(term), {_JOIN_PREFIX})) AS lengths"),
+    )
+    ranges = sorted(beginnings.select("first", "last", "lengths").collect())
+    step = -(-len(ranges) // _PUSHED_RANGES) or 1
+    runs = [ranges[start : start + step] for start in range(0, len(ranges), step)]
+    token = F.col("token")
+    tests = [(token >= run[0].first) & _not_beyond(token, max(row.last for row in run)) for run in runs]
+    return _any_of(tests), sorted({length for row in ranges for length in row.lengths}) or [1]
+
+
+def _not_beyond(token: Column, last: str) -> Column:
+    """True for every token that sorts before ``last`` or starts like it."""
+    stem = last.rstrip(_LAST_CHARACTER + "\ud7ff")
+    return token < stem[:-1] + chr(ord(stem[-1]) + 1) if stem else F.lit(True)
+
+
+def _any_of(tests: list[Column]) -> Column:
+    """A balanced disjunction, which keeps Catalyst's recursion shallow."""
+    if len(tests) < 2:
+        return tests[0] if tests else F.lit(False)
+    return _any_of(tests[::2]) | _any_of(tests[1::2])

@@ -14,6 +14,7 @@ from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.globs import covers_folders, first_ignoring
 from footfall.runtime import materialize, value_table
 from footfall.sources.storage import Folder
 
@@ -23,7 +24,7 @@ _READ_TOGETHER = 100
 def read_documents(spark: SparkSession, root: str, ignored: Sequence[str] = ()) -> DataFrame:
     """The files under ``root``, with the columns of the ``note_files`` table.
 
-    Only ``.md`` files are read. Hidden entries and the top-level folders in ``ignored`` are not entered.
+    Only ``.md`` files are read. Hidden entries and whatever the glob patterns ``ignored`` cover are left out.
     A file system knows no commit or creation times, so those are null.
     """
     uri = Folder(spark, root).arrow_uri
@@ -53,12 +54,15 @@ def read_documents(spark: SparkSession, root: str, ignored: Sequence[str] = ())
                 some = batch.iloc[start : start + _READ_TOGETHER]
                 yield some.assign(body=some["file_path"].map(body))
 
+    # A folder is not entered if a pattern covers all that is below it.
+    path, whole_folders = F.col("file_path"), list(filter(covers_folders, ignored))
+    left_out = F.when(F.col("is_file"), first_ignoring(path, ignored)).otherwise(first_ignoring(path, whole_folders))
     levels, folders = [], value_table(spark, "prefix", "string", [""])
     while not folders.isEmpty():
         found = folders.repartition(tasks).mapInPandas(
             list_folders, "file_path string, is_file boolean, modified_micros bigint"
         )
-        levels.append(materialize(found.where(~F.col("file_path").isin(*ignored))))
+        levels.append(materialize(found.where(F.isnull(left_out))))
         folders = levels[-1].where("NOT is_file").selectExpr("file_path || '/' AS prefix")
     listed = reduce(DataFrame.unionByName, levels).where("is_file").drop("is_file").repartition(tasks)
     return listed.mapInPandas(read_notes, "file_path string, modified_micros bigint, body string").selectExpr(
