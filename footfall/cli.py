@@ -9,6 +9,7 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
+from footfall.plans.consolidation import consolidate
 from footfall.plans.daily import DailySettings, Warehouse, backfill, run_days
 from footfall.plans.site import SiteSettings, build_site, rebuild_site
 from footfall.rules import LINK_RULES, CleaningRules, SessionRules, SiteRules, utc_now
@@ -58,12 +59,19 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
         warehouse.quarantine,
         Schedule(f"{options.output}/ingest_checkpoint", options.every),
         CleaningRules(reject_urls=options.reject_urls),
+        completed=warehouse.completed,
     ).awaitTermination()
 
 
+def _consolidate(spark: SparkSession, options: Namespace) -> None:
+    warehouse = Warehouse.under(options.output, silver=options.silver, gold=options.gold)
+    dates = consolidate(spark, warehouse, SessionRules(timeout_min=options.timeout_min))
+    log.info("Rebuilt gold and marts for %d date(s)", len(dates))
+
+
 def _site(spark: SparkSession, options: Namespace) -> None:
     rules = SiteRules(tuple(options.ignore), options.link_rule, options.opt_in, options.now)
-    settings = SiteSettings(options.output, rules)
+    settings = SiteSettings(options.output, rules, options.buckets)
     if options.changes:
         rebuild_site(spark.read.schema(SCHEMAS["note_changes"]).parquet(options.changes), settings)
     else:
@@ -76,9 +84,10 @@ def _parser() -> ArgumentParser:
     jobs = parser.add_subparsers(dest="command", required=True)
     daily = jobs.add_parser("daily", help="drops to quarantine, silver, gold, marts and report")
     ingest = jobs.add_parser("ingest", help="merge newly landed drop files into silver")
+    catch_up = jobs.add_parser("consolidate", help="rebuild gold and marts for the dates whose silver has changed")
     site = jobs.add_parser("site", help="build or update the site's content index and listings")
 
-    for command, job in ((daily, _daily), (ingest, _ingest), (site, _site)):
+    for command, job in ((daily, _daily), (ingest, _ingest), (catch_up, _consolidate), (site, _site)):
         command.set_defaults(job=job)
         command.add_argument("--output", required=True, help="folder for the job's tables")
     for command in (daily, site):
@@ -86,16 +95,18 @@ def _parser() -> ArgumentParser:
     for command in (daily, ingest):
         command.add_argument("--drops", required=True, help="folder with one subfolder of NDJSON files per day")
         command.add_argument("--quarantine", help="default: OUTPUT/quarantine")
-        command.add_argument("--silver", help="default: OUTPUT/silver")
         command.add_argument("--reject-urls", action="store_true", help="reject full URLs as path or referrer")
+    for command in (daily, ingest, catch_up):
+        command.add_argument("--silver", help="default: OUTPUT/silver")
+    for command in (daily, catch_up):
+        command.add_argument("--gold", help="default: OUTPUT/gold")
+        command.add_argument("--timeout-min", type=float, default=SessionRules.timeout_min, help="session timeout")
 
-    daily.add_argument("--gold", help="default: OUTPUT/gold")
     daily.add_argument("--reports", help="default: OUTPUT/reports")
     daily.add_argument("--day", type=date.fromisoformat, help="the (first) day; default: today in UTC")
     daily.add_argument("--through", type=date.fromisoformat, help="the last day of a range")
     daily.add_argument("--resume", action="store_true", help="skip the days that are already complete")
     daily.add_argument("--files", default=DailySettings.file_pattern, help="glob for the files to read in a drop")
-    daily.add_argument("--timeout-min", type=float, default=SessionRules.timeout_min, help="session timeout")
     daily.add_argument("--batch-id", type=int, help="default: the run's time in Unix seconds")
 
     ingest.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
@@ -105,9 +116,10 @@ def _parser() -> ArgumentParser:
     source.add_argument("--content", help="folder tree of Markdown notes")
     source.add_argument("--table", help="Parquet table of files")
     source.add_argument("--changes", help="Parquet table of file events to apply to an earlier build")
-    site.add_argument("--ignore", nargs="*", default=SiteRules.ignored, help="top-level folders to leave out")
+    site.add_argument("--ignore", nargs="*", default=SiteRules.ignored, help="glob patterns of what to leave out")
     site.add_argument("--link-rule", choices=LINK_RULES, default=SiteRules.link_rule)
     site.add_argument("--opt-in", action="store_true", help="publish only notes marked 'publish: true'")
+    site.add_argument("--buckets", type=int, default=SiteSettings.buckets, help="parts of the stored catalogue")
     return parser
 
 

@@ -40,7 +40,7 @@ def upsert_events(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     Stored rows have no arrival id, so they lose a tie, and merging the same deliveries again changes nothing.
     """
-    both = stored.unionByName(deliveries.select(*stored.columns, "arrival_id"), allowMissingColumns=True)
+    both = stored.unionByName(deliveries, allowMissingColumns=True).select(*stored.columns, "arrival_id")
     return dedupe_last(both, EVENT_KEY, ["ingest_ts", "arrival_id"]).select(*stored.columns)
 
 

@@ -19,16 +19,17 @@ QUARANTINE_LIMIT_PCT = 10
 
 
 def line_counts(judged: DataFrame, by: Sequence[str] = ("day",)) -> DataFrame:
-    """Count the non-blank ``lines`` of a judged table and the ``quarantined`` ones among them."""
+    """Count the non-blank ``lines`` of a judged table and, among them, the ``quarantined`` and ``bad_lines``."""
     return judged.groupBy(*by).agg(
         F.expr(f"count_if(reason IS DISTINCT FROM '{BLANK}') AS lines"),
         F.expr(f"count_if(reason != '{BLANK}') AS quarantined"),
+        F.expr(f"count_if(reason = '{INVALID_JSON}') AS bad_lines"),
     )
 
 
 def quarantine_alert(judged: DataFrame, limit_pct: float = QUARANTINE_LIMIT_PCT) -> DataFrame:
     """Per day, the share of lines in quarantine and whether it is over the limit."""
-    return line_counts(judged).withColumns(
+    return line_counts(judged).drop("bad_lines").withColumns(
         {"quarantine_pct": percent("quarantined", "lines"), "alert": over_percent("quarantined", "lines", limit_pct)}
     )
 
@@ -69,21 +70,15 @@ def file_lineage(judged: DataFrame) -> DataFrame:
     )
 
 
-def coverage(lines: DataFrame, quarantine: DataFrame, silver: DataFrame) -> DataFrame:
-    """Per day of ``lines`` (``day, lines``): the rows in each layer and the share that reached silver."""
-    rejects = quarantine.groupBy("day").agg(
-        F.expr(f"count_if(reason = '{INVALID_JSON}') AS bad_lines"),
-        F.expr(f"count_if(reason != '{INVALID_JSON}') AS rejected_rows"),
-    )
-    counts = lines.join(rejects, "day", "left").join(_silver_rows(silver), "day", "left").fillna(0)
-    return counts.withColumn("coverage_pct", percent("silver_rows", "lines")).selectExpr(
-        "day",
-        "bad_lines",
-        "lines - bad_lines AS bronze_rows",
-        "rejected_rows",
-        "silver_rows",
-        "lines - bad_lines - silver_rows AS lost_rows",
-        "coverage_pct",
+def coverage(counts: DataFrame) -> DataFrame:
+    """To ``line_counts`` with ``silver_rows``, add the rows in the other layers and the share that reached silver."""
+    return counts.withColumns(
+        {
+            "bronze_rows": F.expr("lines - bad_lines"),
+            "rejected_rows": F.expr("quarantined - bad_lines"),
+            "lost_rows": F.expr("lines - bad_lines - silver_rows"),
+            "coverage_pct": percent("silver_rows", "lines"),
+        }
     )
 
 

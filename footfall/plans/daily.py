@@ -23,7 +23,7 @@ from footfall.operators.report import daily_report
 from footfall.plans.marts import publish_daily_marts
 from footfall.plans.stages import build_gold
 from footfall.rules import CleaningRules, SessionRules, utc_now
-from footfall.runtime import cached, concurrently, materialize, scratch_folder, value_table
+from footfall.runtime import cached, concurrently, materialize, scratch_folder, temporary_tables, value_table
 from footfall.sources.drops import ARRIVAL_ORDER, read_drops, write_drops
 from footfall.sources.layers import Layer, gold_layer, partition_values, quarantine_layer, silver_layer
 from footfall.sources.storage import Folder
@@ -42,6 +42,7 @@ class Warehouse:
     silver: Layer
     gold: Layer
     completed: Layer
+    consolidated: Layer
     marts: str
     reports: str
 
@@ -60,6 +61,7 @@ class Warehouse:
             silver=silver_layer(silver or f"{root}/silver"),
             gold=gold_layer(gold or f"{root}/gold"),
             completed=Layer(f"{root}/completed", COMPLETED_COLUMNS, ("day",)),
+            consolidated=Layer(f"{root}/consolidated", "date date, fingerprint bigint", ("date",)),
             marts=f"{root}/marts",
             reports=reports or f"{root}/reports",
         )
@@ -89,26 +91,28 @@ class DailySettings:
 def run_days(spark: SparkSession, settings: DailySettings, days: Collection[date]) -> DataFrame:
     """Run every stage for some days, replacing those days and no others. Returns their figures and reports."""
     warehouse = settings.warehouse
-    lines = load_silver(spark, settings, days)
-    silver = warehouse.silver.read(spark, days)
-    counts, _ = concurrently(
-        spark,
-        lambda: materialize(coverage(lines, warehouse.quarantine.read(spark, days), silver)),
-        lambda: build_gold(silver, warehouse.gold, settings.sessions, days),
-    )
-    marts = publish_daily_marts(warehouse.gold.read(spark, days), warehouse.marts, days, settings.sessions)
-
-    traffic = kpis(marts["sessions"], by=["date"]).withColumnRenamed("date", "day")
-    alert = over_percent(F.expr("bad_lines + rejected_rows"), F.expr("bad_lines + bronze_rows"), QUARANTINE_LIMIT_PCT)
-    marks = {"quarantine_alert": alert, "batch_id": F.lit(settings.batch_id).cast("long")}
-    figures = counts.join(traffic, "day", "left").fillna(0).withColumns(marks)
-    reports = _write_reports(figures, marts, settings)
+    with temporary_tables(spark) as keep:
+        lines = load_silver(spark, settings, days)
+        build_gold(warehouse.silver.read(spark, days), warehouse.gold, settings.sessions, days)
+        marts = publish_daily_marts(warehouse.gold.read(spark, days), warehouse.marts, days, settings.sessions)
+
+        # Gold has a row for each of silver's, so the events of the stored sessions count silver without a scan.
+        traffic = kpis(marts["sessions"], by=["date"]).withColumnRenamed("date", "day")
+        counts = lines.join(traffic, "day", "left").fillna(0).withColumn("silver_rows", F.col("events"))
+        alert = over_percent("quarantined", "lines", QUARANTINE_LIMIT_PCT)
+        marks = {"quarantine_alert": alert, "batch_id": F.lit(settings.batch_id).cast("long")}
+        reports = keep(_reports(coverage(counts).withColumns(marks), marts, settings))
+
+    folder = Folder(spark, warehouse.reports)
+    # One page of text per requested day, whatever the traffic was.
+    for file_name, markdown in reports.select("file_name", "markdown").collect():
+        folder.write_text(file_name, markdown)
     warehouse.completed.write(reports)
     return reports
 
 
 def load_silver(spark: SparkSession, settings: DailySettings, days: Collection[date]) -> DataFrame:
-    """The first stage: drops to quarantine and silver. Returns the non-blank ``lines`` of each ``day``."""
+    """The first stage: drops to quarantine and silver. Returns the ``line_counts`` of each ``day``."""
     warehouse = settings.warehouse
     lines = read_drops(spark, settings.drops, days, settings.file_pattern)
     warehouse.completed.clear(spark, days)
@@ -141,11 +145,10 @@ def backfill(
 def restore_archive(lines: DataFrame, batch_id: int = 1) -> tuple[DailySettings, list[date]]:
     """Set archived lines up for reprocessing: their drop files, an empty warehouse beside them, and their days."""
     root = scratch_folder(lines.sparkSession, "daily")
-    write_drops(lines, f"{root}/drops")
-    return DailySettings(f"{root}/drops", Warehouse.under(root), batch_id), partition_values(lines, "day")
+    return DailySettings(f"{root}/drops", Warehouse.under(root), batch_id), write_drops(lines, f"{root}/drops")
 
 
-def _write_reports(figures: DataFrame, marts: dict[str, DataFrame], settings: DailySettings) -> DataFrame:
+def _reports(figures: DataFrame, marts: dict[str, DataFrame], settings: DailySettings) -> DataFrame:
     warehouse = settings.warehouse
     context = {
         "generated": settings.clock().isoformat(timespec="seconds"),
@@ -153,9 +156,4 @@ def _write_reports(figures: DataFrame, marts: dict[str, DataFrame], settings: Da
         "gold_root": warehouse.gold.root,
         "report_root": warehouse.reports,
     }
-    reports = materialize(daily_report(figures, marts, context, settings.sessions))
-    folder = Folder(figures.sparkSession, warehouse.reports)
-    # One page of text per requested day, whatever the traffic was.
-    for file_name, markdown in reports.select("file_name", "markdown").collect():
-        folder.write_text(file_name, markdown)
-    return reports
+    return daily_report(figures, marts, context, settings.sessions)

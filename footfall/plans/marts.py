@@ -11,7 +11,7 @@ from footfall.operators import metrics
 from footfall.operators.funnels import funnel
 from footfall.operators.sessions import SUMMARY_COLUMNS, sessions_of_gold
 from footfall.rules import SessionRules
-from footfall.runtime import concurrently
+from footfall.runtime import concurrently, temporary_tables
 from footfall.sources.layers import Layer, write_table
 
 
@@ -59,10 +59,11 @@ def _gold_marts(
             lambda: publish("funnel", funnel(sessions, rules, by)),
         )
 
-    concurrently(
-        spark,
-        session_marts,
-        lambda: publish("top_paths", metrics.top_paths(gold, by=by)),
-        lambda: publish("device_usage", metrics.device_usage(gold, by)),
-    )
+    with temporary_tables(spark):
+        concurrently(
+            spark,
+            session_marts,
+            lambda: publish("top_paths", metrics.top_paths(gold, by=by)),
+            lambda: publish("device_usage", metrics.device_usage(gold, by)),
+        )
     return dict(sorted(marts.items()))

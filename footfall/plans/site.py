@@ -21,27 +21,36 @@ from footfall.operators.site.catalog import (
 from footfall.operators.site.links import alias_map
 from footfall.operators.site.search import search_index
 from footfall.rules import SiteRules
-from footfall.runtime import concurrently, materialize, spread
+from footfall.runtime import concurrently, materialize, spread, temporary_tables
 from footfall.sources.layers import Layer, write_table
 from footfall.sources.trees import read_documents
 
 log = logging.getLogger(__name__)
 
-_BUCKETS = 16
+DEFAULT_BUCKETS = 16
 
 
 @dataclass(frozen=True)
 class SiteSettings:
-    """Where a site's tables go, and the rules that they are built by."""
+    """Where a site's tables go, and the rules that they are built by.
+
+    ``buckets`` is the number of parts of the stored catalogue. A rebuild must use that of the build.
+    """
 
     output: str
     rules: SiteRules = field(default_factory=SiteRules)
+    buckets: int = DEFAULT_BUCKETS
 
     @property
     def catalog(self) -> Layer:
         """The parsed files, kept so that a rebuild need not parse them again."""
         return catalog_layer(f"{self.output}/catalog")
 
+    @property
+    def published(self) -> Layer:
+        """The fingerprint of each page as the last build that finished left it."""
+        return Layer(f"{self.output}/published", "slug string, fingerprint string, edition string", ("edition",))
+
 
 def build_site(spark: SparkSession, source: DataFrame | str, settings: SiteSettings) -> DataFrame:
     """Build all tables from a file table or a folder, replacing an earlier build. Returns the content index.
@@ -50,52 +59,70 @@ def build_site(spark: SparkSession, source: DataFrame | str, settings: SiteSetti
     ``alias_map``, ``recent_notes``, and ``bad_front_matter`` with the notes whose front matter was unreadable.
     """
     files = read_documents(spark, source, settings.rules.ignored) if isinstance(source, str) else source
-    store_catalog(files, settings.catalog, settings.rules)
+    store_catalog(files, settings.catalog, settings.rules, settings.buckets)
     return _publish(spark, settings)
 
 
 def rebuild_site(changes: DataFrame, settings: SiteSettings) -> DataFrame:
-    """Bring a built site up to date with file events. Returns the content index with each slug's ``status``."""
+    """Bring a built site up to date with file events. Returns the content index with each slug's ``status``.
+
+    It reads none of the tables that it replaces, so after a stop it can simply be run again.
+    """
     spark = changes.sparkSession
-    earlier = fingerprints(spark.read.parquet(f"{settings.output}/content_index"))
-    earlier = materialize(earlier.select("slug", "fingerprint"))
-    merge_changes(changes, settings.catalog, settings.rules)
+    earlier = materialize(settings.published.read(spark))
+    merge_changes(changes, settings.catalog, settings.rules, settings.buckets)
     return index_changes(earlier, _publish(spark, settings))
 
 
 def store_search_index(pages: DataFrame, folder: str) -> DataFrame:
-    """Write the search index in shards sorted by token, so that a prefix touches little of each, and read it back."""
-    return write_table(search_index(pages).sortWithinPartitions("token"), folder, "search_index")
+    """Write the search index so that a prefix touches few files and little of each, and read it back.
+
+    Tokens that begin alike are brought together, and adaptive execution splits the beginnings that are too common.
+    """
+    together = search_index(pages).withColumn("beginning", F.expr("left(token, 2)")).hint("rebalance", "beginning")
+    return write_table(together.drop("beginning").sortWithinPartitions("token"), folder, "search_index")
 
 
 def catalog_layer(root: str) -> Layer:
-    """A stored catalogue, in buckets by path so that a few changes rewrite only part of it."""
+    """A stored catalogue, in buckets by path so that a few changes read only part of it."""
     return Layer(root, f"{CATALOG_COLUMNS}, bucket int", ("bucket",))
 
 
-def store_catalog(files: DataFrame, catalog: Layer, rules: SiteRules) -> None:
+def store_catalog(files: DataFrame, catalog: Layer, rules: SiteRules, buckets: int = DEFAULT_BUCKETS) -> None:
     """Parse all files into a ``catalog_layer``, replacing what it held."""
-    catalog.write(_in_buckets(catalog_of(spread(files), rules)), range(_BUCKETS))
+    catalog.write(_in_buckets(catalog_of(spread(files), rules), buckets), catalog.partitions(files.sparkSession))
 
 
-def merge_changes(changes: DataFrame, catalog: Layer, rules: SiteRules) -> None:
+def merge_changes(changes: DataFrame, catalog: Layer, rules: SiteRules, buckets: int = DEFAULT_BUCKETS) -> None:
     """Apply file events to a ``catalog_layer``, parsing only the notes that they add or change."""
-    catalog.merge(_in_buckets(changes), lambda stored, events: _in_buckets(update_catalog(stored, events, rules)))
 
+    def apply(stored: DataFrame, events: DataFrame) -> DataFrame:
+        return _in_buckets(update_catalog(stored, events, rules), buckets)
+
+    catalog.merge(_in_buckets(changes, buckets), ["file_path"], apply)
 
-def _in_buckets(files: DataFrame) -> DataFrame:
-    return files.withColumn("bucket", F.expr(f"int(pmod(xxhash64(file_path), {_BUCKETS}))"))
+
+def _in_buckets(files: DataFrame, buckets: int) -> DataFrame:
+    return files.withColumn("bucket", F.expr(f"int(pmod(xxhash64(file_path), {buckets}))"))
 
 
 def _publish(spark: SparkSession, settings: SiteSettings) -> DataFrame:
+    with temporary_tables(spark):
+        index = _write_tables(spark, settings)
+    settings.published.write(fingerprints(index).withColumn("edition", F.lit("latest")), ["latest"])
+    return index
+
+
+def _write_tables(spark: SparkSession, settings: SiteSettings) -> DataFrame:
     rules, output = settings.rules, settings.output
     files = settings.catalog.read(spark).where("NOT is_deleted")
     pages = materialize(notes.fill_dates(notes.published(files.where("is_note"), rules), rules))
 
     def write_index() -> DataFrame:
-        index = write_table(content_index(pages, files, rules), output, "content_index")
-        index.write.json(f"{output}/content_index_json", mode="overwrite")
-        return index
+        # The old index stays in place until the new one is complete.
+        staged = materialize(content_index(pages, files, rules))
+        as_json = partial(staged.write.json, f"{output}/content_index_json", mode="overwrite")
+        return concurrently(spark, partial(write_table, staged, output, "content_index"), as_json)[0]
 
     def report_bad_front_matter() -> None:
         bad = write_table(files.where("bad_front_matter").select("file_path"), output, "bad_front_matter")

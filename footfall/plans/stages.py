@@ -16,7 +16,7 @@ from footfall.operators.cleaning import LOAD_ORDER, OUTSIDE_DAY, judge_events, q
 from footfall.operators.parsing import INVALID_JSON, add_lineage, bronze_rows, malformed_lines, parse_lines
 from footfall.operators.sessions import sessionize
 from footfall.rules import EVENT_FIELDS, CleaningRules, SessionRules
-from footfall.runtime import cached, concurrently
+from footfall.runtime import cached, concurrently, temporary_tables
 from footfall.sources.drops import read_drops
 from footfall.sources.layers import Layer, partition_values
 
@@ -61,4 +61,5 @@ def build_gold(
     silver: DataFrame, gold: Layer, rules: SessionRules = SessionRules(), dates: Collection[date] = ()
 ) -> None:
     """Store the silver events of whole dates with their sessions. ``dates`` without events are emptied."""
-    gold.write(sessionize(silver, rules), dates)
+    with temporary_tables(silver.sparkSession):
+        gold.write(sessionize(silver, rules), dates)

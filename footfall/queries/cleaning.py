@@ -66,8 +66,9 @@ def upsert_views(spark: SparkSession, tables: str) -> DataFrame:
     """Store the page views as silver, merge the hourly loads into it, and return the merged table."""
     silver = silver_layer(f"{scratch_folder(spark, 'upsert')}/silver")
     silver.write(read_table(spark, tables, "page_views").withColumn("date", event_date("ts")))
-    silver.merge(read_table(spark, tables, "view_batches").withColumn("date", event_date("ts")), dedupe.upsert_events)
-    return silver.read(spark)
+    loads = read_table(spark, tables, "view_batches").withColumn("date", event_date("ts"))
+    silver.merge(loads, EVENT_KEY, dedupe.upsert_events)
+    return silver.read(spark).drop("extra")
 
 
 def _bronze(spark: SparkSession, tables: str) -> DataFrame:
@@ -79,4 +80,4 @@ def _clean(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     root = scratch_folder(spark, "cleaning")
     silver, quarantine = silver_layer(f"{root}/silver"), quarantine_layer(f"{root}/quarantine")
     stages.clean_to_silver(bronze, silver, quarantine)
-    return silver.read(spark), quarantine.read(spark)
+    return silver.read(spark).drop("extra"), quarantine.read(spark)

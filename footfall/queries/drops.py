@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.cleaning import judge_lines, quarantined
-from footfall.operators.parsing import add_lineage
+from footfall.operators.parsing import add_lineage, extra_fields
 from footfall.plans import stages
 from footfall.plans.daily import restore_archive, run_days
-from footfall.rules import EVENT_FIELDS
+from footfall.rules import EVENT_FIELDS, EVENT_KEY
 from footfall.runtime import scratch_folder
 from footfall.sources.drops import read_drops
 from footfall.sources.layers import bronze_layer
@@ -28,6 +28,13 @@ def daily_report(spark: SparkSession, tables: str) -> DataFrame:
     return reports.select("day", "headline", "pages_per_session", "session_minutes", "top_pages", "markdown")
 
 
+def gold_extra_fields(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the whole daily job, and list the further JSON keys that collectors sent, by event and session, from gold."""
+    settings, days = restore_archive(read_table(spark, tables, "drop_lines"))
+    run_days(spark, settings, days)
+    return extra_fields(settings.warehouse.gold.read(spark).select(*EVENT_KEY, "session_id", "extra"))
+
+
 def ingest_bronze(spark: SparkSession, tables: str) -> DataFrame:
     """Store the drops as bronze, setting broken lines aside, and return the events as they were sent."""
     settings, days = restore_archive(read_table(spark, tables, "drop_lines"))

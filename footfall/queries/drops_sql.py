@@ -35,6 +35,13 @@ INGEST_BRONZE = f"{LINES} SELECT * EXCLUDE (line_id) FROM raw"
 
 QUARANTINE_STORE = f"{LINES} SELECT day, source_file, reason, line FROM verdicts WHERE reason <> 'blank'"
 
+# DuckDB writes numbers and nested values in its own way, so this leaves their text out.
+GOLD_EXTRA_KEYS = f"""{LINES}
+SELECT user_id, ts, path, left(sha1(concat_ws('|', user_id, date, session_idx)), 16) AS session_id, key AS json_key,
+       CASE WHEN type = 'VARCHAR' THEN 'string' WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            ELSE lower(type) END AS json_type
+FROM gold JOIN entries USING (line_id) WHERE key NOT IN {EVENT_FIELDS}"""
+
 DAILY_RUN = f"""{LINES},
 intake AS (
     SELECT day, count(*) FILTER (reason = 'invalid_json') AS bad_lines,

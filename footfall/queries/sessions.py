@@ -5,12 +5,16 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from footfall.operators import funnels, journeys, metrics, sessions
+from footfall.functions.times import day_start, event_date
+from footfall.operators import dedupe, funnels, journeys, metrics, sessions
 from footfall.plans import marts, stages
-from footfall.rules import LINEAGE, SESSION_KEY, SessionRules
-from footfall.runtime import scratch_folder
-from footfall.sources.layers import gold_layer
+from footfall.plans.consolidation import consolidate
+from footfall.plans.daily import Warehouse
+from footfall.rules import EVENT_KEY, LINEAGE, SESSION_KEY, SessionRules
+from footfall.runtime import materialize, scratch_folder, temporary_tables
+from footfall.sources.layers import Layer, gold_layer
 from footfall.sources.tables import read_table
 
 # The column whose sum is each mart's control total.
@@ -26,7 +30,7 @@ _MART_TOTALS = {
 
 def build_gold(spark: SparkSession, tables: str) -> DataFrame:
     """Assign every page view to a session, store the result as gold, and return it."""
-    return _stored_gold(spark, tables).drop(*LINEAGE)
+    return _stored_gold(spark, tables).drop(*LINEAGE, "extra")
 
 
 def publish_marts(spark: SparkSession, tables: str) -> DataFrame:
@@ -40,6 +44,38 @@ def publish_marts(spark: SparkSession, tables: str) -> DataFrame:
     return reduce(DataFrame.unionByName, totals)
 
 
+def consolidate_days(spark: SparkSession, tables: str) -> DataFrame:
+    """Consolidate the page views loaded by 03:00 on the next day, merge the later ones in and consolidate again.
+
+    Returns per date whether it was rebuilt, its figures before and after, and how many events changed their session.
+    """
+    warehouse = Warehouse.under(scratch_folder(spark, "consolidation"))
+    views = _views(spark, tables).withColumns({"date": event_date("ts"), "arrival_id": F.lit(0)})
+    is_late = F.col("ingest_ts") > day_start("date", plus_hours=27)
+
+    def figures(*names: str) -> DataFrame:
+        stored = Layer(f"{warehouse.marts}/sessions", "date date, purchases_in_session bigint", ("date",)).read(spark)
+        return stored.groupBy("date").agg(F.count("*"), F.sum("purchases_in_session")).toDF("date", *names)
+
+    with temporary_tables(spark) as keep:
+        warehouse.silver.write(views.where(~is_late))
+        consolidate(spark, warehouse)
+        before = materialize(figures("sessions_before", "purchases_before"))
+        first_ids = materialize(warehouse.gold.read(spark).selectExpr(*EVENT_KEY, "session_id AS first_id"))
+
+        warehouse.silver.merge(views.where(is_late), EVENT_KEY, dedupe.upsert_events)
+        rebuilt = consolidate(spark, warehouse)
+        events = warehouse.gold.read(spark).join(first_ids, list(EVENT_KEY), "left").groupBy("date")
+        counts = events.agg(
+            F.count_if(is_late).alias("late_rows"),
+            F.expr("count(*) AS gold_rows"),
+            F.expr("count_if(first_id != session_id) AS moved_events"),
+        )
+        days = counts.join(before, "date", "left").join(figures("sessions", "purchases"), "date").fillna(0)
+        columns = ["sessions_before", "purchases_before", "gold_rows", "sessions", "purchases", "moved_events"]
+        return keep(days.select("date", "late_rows", F.col("date").isin(rebuilt).alias("rebuilt"), *columns))
+
+
 def session_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Each session's user, start, end, page views, first device and duration."""
     return _sessions(spark, tables, purchases=False).select(*sessions.SUMMARY_COLUMNS)
@@ -55,6 +91,11 @@ def session_paths(spark: SparkSession, tables: str) -> DataFrame:
     return journeys.session_paths(_views(spark, tables))
 
 
+def journey_parts(spark: SparkSession, tables: str) -> DataFrame:
+    """The pages of each session in numbered pieces of a hundred, so that no session is too long to store."""
+    return journeys.journey_parts(_views(spark, tables))
+
+
 def sessions_across_midnight(spark: SparkSession, tables: str) -> DataFrame:
     """Sessions over each user's whole history, not cut at midnight."""
     whole = sessions.sessions_across_midnight(_views(spark, tables))

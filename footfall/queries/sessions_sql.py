@@ -19,7 +19,7 @@ gold AS (
                      WHEN '/checkout' THEN 'K' ELSE '' END AS letter
     FROM gaps),
 spelled AS (
-    SELECT timeout_min, user_id, min(date) AS date, session_idx, min(ts) AS start_ts, max(ts) AS end_ts,
+    SELECT timeout_min, user_id, stretch, min(date) AS date, session_idx, min(ts) AS start_ts, max(ts) AS end_ts,
            count(*) AS pageviews, list(path ORDER BY ts, path) AS paths,
            first(device ORDER BY ts, path) FILTER (device IS NOT NULL) AS device_first,
            first(referrer ORDER BY ts, path) AS entry_referrer, string_agg(letter, '' ORDER BY ts, path) AS word
@@ -62,6 +62,30 @@ SELECT user_id, date, session_idx, array_to_string(paths, ' > ') AS journey, pat
        paths[-1] AS exit_path, pageviews
 FROM sessions"""
 
+JOURNEY_PARTS = f"""{_VIEWS}
+SELECT user_id, date, session_idx, skipped // 100 + 1 AS part_no,
+       array_to_string(paths[skipped + 1 : skipped + 100], ' > ') AS journey,
+       least(100, len(paths) - skipped) AS pageviews, (len(paths) + 99) // 100 AS parts
+FROM sessions, unnest(range(0, len(paths), 100)) AS cuts(skipped)"""
+
+CONSOLIDATE_DAYS = f"""
+WITH marked AS (
+    SELECT *, ingest_ts > ts::date + INTERVAL 27 HOURS AS is_late FROM page_views),
+events AS (
+    SELECT marked.*, 30::bigint AS timeout_min, {{'date': ts::date, 'is_final': is_final}} AS stretch
+    FROM marked, unnest([false, true]) AS passes(is_final) WHERE is_final OR NOT is_late),
+{SESSIONS},
+changes AS (
+    SELECT date, count(*) FILTER (is_late) AS late_rows, count(*) AS gold_rows, count(*) FILTER (moved) AS moved_events
+    FROM (SELECT date, is_late, min(session_idx) <> max(session_idx) AS moved
+          FROM gold GROUP BY date, is_late, user_id, ts, path)
+    GROUP BY date)
+SELECT changes.*, late_rows > 0 AS rebuilt,
+       count(*) FILTER (NOT stretch.is_final) AS sessions_before, count(*) FILTER (stretch.is_final) AS sessions,
+       sum(if(stretch.is_final, 0, purchases))::bigint AS purchases_before,
+       sum(if(stretch.is_final, purchases, 0))::bigint AS purchases
+FROM changes JOIN sessions USING (date) GROUP BY ALL"""
+
 SESSIONS_ACROSS_MIDNIGHT = f"""
 WITH events AS (SELECT *, 30::bigint AS timeout_min, 0 AS stretch FROM page_views), {SESSIONS}
 SELECT user_id, session_idx, date, session_id, start_ts, end_ts, pageviews, purchases FROM sessions"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators import graphs
 from footfall.operators.site import changes, embeds, graph, html_pages, links, navigation, notes, search
+from footfall.operators.site.link_forms import link_forms
 from footfall.plans.site import SiteSettings, build_site, rebuild_site, store_search_index
 from footfall.rules import SiteRules
 from footfall.runtime import materialize, scratch_folder, spread
@@ -18,6 +19,17 @@ from footfall.sources.tables import read_table
 # A fixed build time keeps the results the same from run to run.
 RULES = SiteRules(build_time=datetime(2026, 5, 1, tzinfo=UTC))
 
+# What this site keeps out of its build.
+IGNORE_PATTERNS = (
+    "private",
+    "templates",
+    ".obsidian",
+    "**/private",
+    "archivo 202?/**/*.{png,pdf}",
+    "informes/**/!(*.md)",
+    "*/*/[Pp]endientes.md",
+)
+
 
 def site_build(spark: SparkSession, tables: str) -> DataFrame:
     """Build and store the site's content index and listings, and return the index."""
@@ -39,6 +51,11 @@ def apply_note_changes(spark: SparkSession, tables: str) -> DataFrame:
     return write_table(merged, scratch_folder(spark, "site"), "files").drop("fs_created", "git_modified")
 
 
+def ignored_files(spark: SparkSession, tables: str) -> DataFrame:
+    """For every file, whether it is hidden and which ignore pattern keeps it out of the build."""
+    return notes.with_ignore_status(read_table(spark, tables, "note_files").select("file_path"), IGNORE_PATTERNS)
+
+
 def note_slugs(spark: SparkSession, tables: str) -> DataFrame:
     """The site's files, each with the slug by which it is addressed."""
     return notes.slug_table(_files(spark, tables))
@@ -96,6 +113,11 @@ def note_links(spark: SparkSession, tables: str) -> DataFrame:
     return _all_links(spark, tables).drop("slug")
 
 
+def written_link_forms(spark: SparkSession, tables: str) -> DataFrame:
+    """Every link in the notes as they are written, titled links, reference links and raw anchors included."""
+    return link_forms(notes.with_prose(notes.with_content(_notes(spark, tables))))
+
+
 def resolve_links(spark: SparkSession, tables: str) -> DataFrame:
     """The slug that each internal link target means under the absolute, relative and shortest rules."""
     targets = _all_links(spark, tables).where("kind = 'internal'").select("file_path", "slug", "target")
@@ -128,6 +150,12 @@ def local_graphs(spark: SparkSession, tables: str) -> DataFrame:
     return graph.local_graphs(graph.site_edges(site_links, pages), pages)
 
 
+def local_graph_edges(spark: SparkSession, tables: str) -> DataFrame:
+    """The edges of the graph of direct neighbours beside each published note, labelled and ready to draw."""
+    site_links, pages = _linked_pages(spark, tables, "tags", "title")
+    return graph.drawn_edges(graph.site_edges(site_links, pages), pages)
+
+
 def note_neighbourhood(spark: SparkSession, tables: str) -> DataFrame:
     """The notes and tags within three edges of the home page and of each section page."""
     site_links, pages = _linked_pages(spark, tables, "tags")
@@ -159,6 +187,12 @@ def tag_index(spark: SparkSession, tables: str) -> DataFrame:
     return navigation.tag_index(_pages(notes.with_tags(_dated(_parsed(spark, tables))), "title", "modified", "tags"))
 
 
+def tag_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every tag's own page: its title, its description and the full listing of its notes."""
+    summarised = notes.with_summary(_dated(_searchable(spark, tables)))
+    return navigation.tag_pages(_pages(summarised, "title", "modified", "tags", "summary"))
+
+
 def folder_index(spark: SparkSession, tables: str) -> DataFrame:
     """Every folder's direct children, folders first, with titles and dates."""
     return navigation.folder_index(_pages(_dated(_parsed(spark, tables)), "title", "modified"), RULES)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans.site import catalog_layer, store_catalog
 from footfall.rules import EVENT_KEY, SiteRules
-from footfall.runtime import input_bytes, scratch_folder
+from footfall.runtime import scratch_folder
 from footfall.sources.drops import stream_drops, write_drops
 from footfall.sources.layers import BatchLog, quarantine_layer, silver_layer
 from footfall.sources.tables import SCHEMAS, read_table
@@ -15,8 +15,6 @@ from footfall.streaming.replay import in_batches, replay
 from footfall.streaming.runner import Schedule
 from footfall.streaming.sessions import CLOSED_SESSION_COLUMNS, SessionStream
 
-_BYTES_PER_STATE_PARTITION = 32 << 20
-
 
 def stream_to_silver(spark: SparkSession, tables: str) -> DataFrame:
     """Silver after the drop files have landed bit by bit and each landing has been cleaned and merged."""
@@ -26,20 +24,18 @@ def stream_to_silver(spark: SparkSession, tables: str) -> DataFrame:
     for files in in_batches(read_table(spark, tables, "drop_lines"), ["day", "source_file"]):
         write_drops(files, drops)
         silver.stream_to_silver(stream_drops(spark, drops), events, quarantine, schedule).awaitTermination()
-    return events.read(spark).drop("ingest_ts", "batch_id")
+    return events.read(spark).drop("ingest_ts", "batch_id", "extra")
 
 
 def stream_dedupe(spark: SparkSession, tables: str) -> DataFrame:
     """The first delivery of each event that came within three hours, emitted once from the hourly loads."""
     root, schedule = _workplace(spark)
     emitted, late = (BatchLog(f"{root}/{name}", SCHEMAS["view_batches"]) for name in ("emitted", "late"))
-    loads = read_table(spark, tables, "view_batches")
-    partitions = max(spark.sparkContext.defaultParallelism, input_bytes(loads) // _BYTES_PER_STATE_PARTITION)
     replay(
-        loads,
+        read_table(spark, tables, "view_batches"),
         ["ingest_ts", "arrival_id"],
         f"{root}/feed",
-        lambda deliveries: dedupe.stream_dedupe(deliveries, emitted, late, schedule, state_partitions=partitions),
+        lambda deliveries: dedupe.stream_dedupe(deliveries, emitted, late, schedule),
     )
     return emitted.read(spark).select(*EVENT_KEY, "arrival_id", "referrer", "device", "ingest_ts")
 
@@ -86,7 +82,7 @@ def stream_quarantine_alert(spark: SparkSession, tables: str) -> DataFrame:
         f"{root}/feed",
         lambda lines: alerts.stream_quarantine_alert(lines, status, schedule),
     )
-    return status.read(spark).drop("micro_batch")
+    return alerts.latest_status(status.read(spark))
 
 
 def stream_note_changes(spark: SparkSession, tables: str) -> DataFrame:

@@ -105,12 +105,6 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of all that a plan reads, as far as Spark knows it without a job. Unknown sizes count as huge."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(place).stats().sizeInBytes())) for place in range(inputs.size()))
-
-
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """``withColumns`` for costly expressions.
 

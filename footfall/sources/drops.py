@@ -1,11 +1,13 @@
 """NDJSON drops: one folder per day, ``<root>/<YYYY-MM-DD>/<source_file>``.
 
-A very large file may be delivered as ``<source_file>.part-00000``, ``.part-00001`` and so on. The parts
-are read as one file, in the order of their names.
+Files that many tasks write come as a *delivery*, ``<root>/<day>/delivery-<id>/<piece>/<source_file>``. It is moved
+into its day as a whole, so all pieces of a file appear together. They are read as one file, in the order of their
+numbers. In a delivery, the characters of a name that Hadoop would give a meaning are percent-encoded.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Collection, Iterator
 from datetime import date
@@ -13,45 +15,61 @@ from itertools import groupby
 from operator import itemgetter
 from posixpath import dirname
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.globs import matches_glob
 from footfall.operators.skew import lookup
-from footfall.runtime import materialize
+from footfall.runtime import materialize, temporary_tables
 from footfall.sources.storage import Folder
 
 ARRIVAL_ORDER = ("source_file", "source_part", "split_start", "line_seq")
 
 _DAY_FOLDERS = "????-??-??"
 _LINE = "value string"
-_PART = ".part-"
+
+# What makes Hadoop hide a file, refuse its name or take it for compressed.
+_MEANINGFUL = re.compile(r"(?<=/)[_.]|[%:]|\.(?=(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd|_COPYING_)\Z)")
+# The hidden files that writers leave beside their data.
+_BOOKKEEPING = re.compile(r"/(?:_SUCCESS|\..*\.crc)\Z")
 
 
 def read_lines(spark: SparkSession, *paths: str, file_pattern: str = "*") -> DataFrame:
-    """Every line of some drop files or day folders, with its ``day`` and the ``ARRIVAL_ORDER`` columns."""
-    text = spark.read.schema(_LINE).text(list(paths), pathGlobFilter=file_pattern)
-    return with_line_order(_locate(text))
+    """Every line of some drop files or day folders, with its ``day`` and the ``ARRIVAL_ORDER`` columns.
+
+    Files whose name does not match ``file_pattern`` are not opened.
+    """
+    lines = _locate(spark.read.schema(_LINE).text(list(paths), recursiveFileLookup=True))
+    wanted = lines if file_pattern == "*" else lines.where(matches_glob(F.col("source_file"), file_pattern))
+    return with_line_order(wanted)
 
 
 def read_drops(spark: SparkSession, root: str, days: Collection[date], file_pattern: str = "*") -> DataFrame:
-    """The lines of the given days. No other folder is listed, and a day without a folder is an error."""
+    """The lines of the given days. No other folder is listed.
+
+    A day without a folder is an error, and so is a file that Spark would skip for the first character of its name.
+    """
     folder = Folder(spark, root)
     names = sorted({day.isoformat() for day in days})
     if missing := [name for name in names if not folder.has(name)]:
         raise FileNotFoundError(f"no drop under {root} for {', '.join(missing)}")
+    if names:
+        _refuse_hidden_files(folder, f"{{{','.join(names)}}}")
     return read_lines(spark, *(f"{folder.path}/{name}" for name in names), file_pattern=file_pattern)
 
 
 def stream_drops(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """The lines of drop files as they land. Apply ``with_line_order`` to each batch that needs their order."""
-    # By default Spark would skip a file that lands with a modification time more than a week old.
-    reader = spark.readStream.schema(_LINE).option("maxFileAge", "3650d")
+    _refuse_hidden_files(Folder(spark, root), _DAY_FOLDERS)
+    # Spark skips a file that is older than the newest by more than this, so it must reach back past 1970.
+    reader = spark.readStream.schema(_LINE).option("maxFileAge", "100000d")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return _locate(reader.text(f"{root}/{_DAY_FOLDERS}"))
+    return _locate(reader.text(f"{root}/{_DAY_FOLDERS}", recursiveFileLookup=True))
 
 
 def with_line_order(lines: DataFrame) -> DataFrame:
@@ -60,67 +78,83 @@ def with_line_order(lines: DataFrame) -> DataFrame:
 
 
 def list_drop_files(spark: SparkSession, root: str) -> DataFrame:
-    """``day, source_file, size_bytes`` of every non-empty drop file, from the listing alone."""
-    files = spark.read.format("binaryFile").load(f"{root}/{_DAY_FOLDERS}")
+    """``day, source_file, size_bytes`` of every non-empty drop file or piece of one, from the listing alone."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{root}/{_DAY_FOLDERS}")
     return _with_origin(files).selectExpr("day", "source_file", "length AS size_bytes")
 
 
-def write_drops(lines: DataFrame, root: str, max_lines: int = 2_000_000) -> None:
-    """Restore archived lines (``day, source_file, line_id, line``) as drop files.
+def write_drops(lines: DataFrame, root: str, piece_lines: int = 2_000_000) -> list[date]:
+    """Restore archived lines (``day, source_file, line_id, line``) as one delivery per day, and return those days.
 
-    Executors write the files, because Spark's text sink cannot name them. Each appears by a rename once it
-    is complete, so a retried task does no harm. A file of more than ``max_lines`` lines is written in parts.
+    Executors write the pieces, because Spark's text sink cannot name them. Each appears by a rename once it is
+    complete, so a retried task does no harm. ``piece_lines`` only sets how many tasks share a large file.
     """
-    uri = Folder(lines.sparkSession, root).arrow_uri
+    spark, meaningful = lines.sparkSession, _MEANINGFUL
+    drops, delivery = Folder(spark, root), f"delivery-{uuid.uuid4().hex}"
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
         for batch in batches:
-            runs, start = pc.run_end_encode(batch["file"]), 0
-            for file, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
-                yield file, "\n".join([*batch["line"][start:end].to_pylist(), ""]).encode()
-                start = end
+            runs, texts = pc.run_end_encode(batch["piece"]), batch["text"].cast(pa.large_string())
+            _, offsets, data = texts.buffers()
+            bounds = np.frombuffer(offsets, np.int64)[texts.offset :][[0, *runs.run_ends.to_pylist()]]
+            for piece, start, end in zip(runs.values.to_pylist(), bounds, bounds[1:]):
+                yield piece, data[start:end]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = FileSystem.from_uri(uri)
-        for file, chunks in groupby(pieces(batches), key=itemgetter(0)):
-            unfinished = f"{base}/{dirname(file)}/.{uuid.uuid4().hex}"
-            files.create_dir(dirname(unfinished))
+        for piece, texts in groupby(chunks(batches), key=itemgetter(0)):
+            unfinished = f"{base}/{uuid.uuid4().hex}"
             with files.open_output_stream(unfinished) as stream:
-                for _, chunk in chunks:
-                    stream.write(chunk)
-            files.move(unfinished, f"{base}/{file}")
-            yield pa.record_batch({"file": [file]})
-
-    placed = _with_file(lines, max_lines).repartition("file").sortWithinPartitions("file", "line_id")
-    placed.select("file", "line").mapInArrow(write, "file string").write.format("noop").mode("append").save()
-
-
-def _with_file(lines: DataFrame, max_lines: int) -> DataFrame:
-    """Name the file, or the part of an oversized one, that each line goes to."""
-    oversized = materialize(
+                for _, text in texts:
+                    stream.write(text)
+            files.create_dir(f"{base}/{dirname(piece)}")
+            files.move(unfinished, f"{base}/" + meaningful.sub(lambda found: f"%{ord(found[0]):02X}", piece))
+            yield pa.record_batch({"piece": [piece]})
+
+    with Folder(spark, f"{drops.path}/_arriving").workspace() as workspace, temporary_tables(spark):
+        staging = Folder(spark, workspace)
+        uri = staging.arrow_uri
+        placed = _with_piece(lines, piece_lines).repartition("piece").sortWithinPartitions("piece", "line_id")
+        written = placed.select("piece", F.concat("line", F.lit("\n")).alias("text")).mapInArrow(write, "piece string")
+        written.write.format("noop").mode("append").save()
+        days = sorted(staging.find(_DAY_FOLDERS))
+        for day in days:
+            staging.move(day, f"{drops.path}/{day}/{delivery}")
+    return list(map(date.fromisoformat, days))
+
+
+def _with_piece(lines: DataFrame, piece_lines: int) -> DataFrame:
+    """Name the piece that each line goes to: ``<day>/<number>/<source_file>``, by equal ranges of line ids."""
+    shared = materialize(
         lines.groupBy("day", "source_file")
         .agg(
-            F.expr(f"ceil(count(*) / {max_lines}) AS parts"),
+            F.expr(f"ceil(count(*) / {piece_lines}) AS pieces"),
             F.expr("double(min(line_id)) AS first_id"),
             F.expr("double(max(line_id)) - min(line_id) + 1 AS ids"),
         )
-        .where("parts > 1")
+        .where("pieces > 1")
     )
-    suffix = f"'{_PART}' || lpad(floor((line_id - first_id) / ids * parts), 6, '0')"
-    return lookup(lines, oversized, ["day", "source_file"], "left").selectExpr(
-        f"concat_ws('', day, '/', source_file, {suffix}) AS file", "line_id", "line"
+    number = "lpad(nvl(floor((line_id - first_id) / ids * pieces), 0), 9, '0')"
+    return lookup(lines, shared, ["day", "source_file"], "left").selectExpr(
+        f"concat_ws('/', day, {number}, source_file) AS piece", "line_id", "line"
     )
 
 
 def _with_origin(files: DataFrame) -> DataFrame:
+    def above(levels: int) -> str:
+        return f"substring_index(substring_index(_metadata.file_path, '/', -{levels + 1}), '/', 1)"
+
+    def decoded(text: str) -> str:
+        return f"url_decode(replace({text}, '+', '%2B'))"
+
     # Spark reports file names as they appear in a URI.
-    name = "_metadata.file_name"
-    decoded = f"if(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"
+    name, is_piece = "_metadata.file_name", f"NOT contains({above(1)}, '-')"
+    plain_name = f"if({is_piece}, {decoded(decoded(name))}, {decoded(name)})"
     return files.selectExpr(
         "*",
-        "date(substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)) AS day",
-        f"substring_index({decoded}, '{_PART}', 1) AS source_file",
-        f"if(contains({name}, '{_PART}'), substring_index({name}, '{_PART}', -1), '') AS source_part",
+        f"date(if({is_piece}, {above(3)}, {above(1)})) AS day",
+        f"if(contains({name}, '%'), {plain_name}, {name}) AS source_file",
+        f"if({is_piece}, {above(1)}, '') AS source_part",
         "_metadata.file_block_start AS split_start",
     )
 
@@ -129,3 +163,10 @@ def _locate(text: DataFrame) -> DataFrame:
     """Say where each line comes from, and drop the bytes in it that are not UTF-8."""
     decodable = F.expr("if(is_valid_utf8(value), value, replace(make_valid_utf8(value), '\ufffd', ''))")
     return _with_origin(text).withColumn("line", decodable).drop("value")
+
+
+def _refuse_hidden_files(drops: Folder, days: str) -> None:
+    if hidden := [name for name in drops.find(f"{days}/[_.]*") if not _BOOKKEEPING.search(name)]:
+        raise ValueError(
+            f"Spark cannot read names that start with '_' or '.'; rename {', '.join(hidden)} in {drops.path}"
+        )

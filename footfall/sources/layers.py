@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from posixpath import dirname
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.skew import lookup
 from footfall.rules import EVENT_KEY
-from footfall.runtime import concurrently, input_bytes
+from footfall.runtime import concurrently
 from footfall.sources.storage import Folder
 from footfall.sources.tables import EVENT_COLUMNS, LINEAGE_COLUMNS, RAW_EVENT_COLUMNS, empty_table
 
-_BACKUPS = "_merge_backups"
-_SMALL_INPUT_BYTES = 32 << 20
-_SMALL_INPUT_WRITERS = 16
+# Extra JSON keys of an event, each with the JSON text of its value.
+EXTRA_COLUMN = "extra map<string,string>"
+
+_MERGES = "_merges"
+_NEW_FILE = "new"
 
 
 @dataclass(frozen=True)
@@ -44,71 +48,102 @@ class Layer:
 
     def read(self, spark: SparkSession, partitions: Collection[Any] | None = None) -> DataFrame:
         """Read the whole table, or list and read only some partitions. Missing ones are empty."""
+        root = Folder(spark, self.root)
+        if any(replaces and not root.has(target) for _, target, replaces in self._pending_moves(root)):
+            raise RuntimeError(f"a merge into {self.root} stopped while it replaced a file; run it again")
         stored = self._stored(spark, partitions)
-        if not stored:
-            return empty_table(spark, self.schema)
-        paths = [self.root] if partitions is None else [f"{self.root}/{name}" for name in stored]
-        rows = spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
-        return rows.selectExpr(*self._columns(spark))
+        whole = stored and partitions is None
+        return self._scan(spark, [self.root] if whole else [f"{self.root}/{name}" for name in stored]).drop("_path")
 
     def write(self, rows: DataFrame, partitions: Collection[Any] = (), only: Collection[str] = ()) -> None:
-        """Replace every partition that ``rows`` fall into, and leave the others untouched.
+        """Replace every partition that ``rows`` fall into, and leave the others untouched. Missing columns are null.
 
         Whatever is named in ``partitions`` is replaced as a whole, even where there are no new rows for it.
         ``only`` limits that to some values of the second partition column.
         """
-        self._undo_unfinished_merges(rows.sparkSession)
-        self._replace(rows, partitions, only)
+        spark = rows.sparkSession
+        self._finish_merges(spark)
+        old_files = self._file_per_folder(spark, partitions, only)
+        placed = self._conformed(rows)
+        if not len(partitions) == len(self.partition_by) == 1:
+            # This brings each folder's rows together, and unlike repartition still splits a large day over many tasks.
+            placed = placed.hint("rebalance", *self.partition_by)
+        writer = placed.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.root)
+        # Dynamic overwrite skips the folders that get no rows. They are the ones that still hold their old files.
+        self._write_empty(spark, filter(Folder(spark, self.root).has, old_files))
+
+    def partitions(self, spark: SparkSession) -> list[str]:
+        """The values of the first partition column that have a folder, as text."""
+        return [name.partition("=")[2] for name in self._stored(spark, None)]
 
     def clear(self, spark: SparkSession, partitions: Collection[Any]) -> None:
         """Replace some partitions by empty ones."""
         self._write_empty(spark, self._file_per_folder(spark, partitions, only=()))
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``batch`` touches by ``combine(stored rows, batch)``.
+    def merge(
+        self, batch: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Merge a batch into a table that has one row per value of ``keys``, none of them null.
+
+        Only the files that hold a key of the batch are read whole and written again. ``combine`` gets their rows and
+        the batch. It must keep every key, in its partition, and give the same result when applied twice.
 
-        Plain Parquet has no transactions, so the stored rows are copied first. If the merge stops half
-        way, the next write puts them back. ``combine`` must give the same result when applied twice.
+        A stored key stays in its file, and files are replaced one by one when all are written. So if the merge stops,
+        readers still find every stored key once, and the next write completes it.
         """
-        spark = batch.sparkSession
-        self._undo_unfinished_merges(spark)
-        touched = partition_values(batch, self.partition_by[0])
-        if not self._stored(spark, touched):
-            self._overwrite(combine(empty_table(spark, self.schema), batch), touched)
-            return
-        with Folder(spark, f"{self.root}/{_BACKUPS}").workspace() as backup:
-            self.read(spark, touched).write.mode("append").parquet(f"{backup}/rows")
-            Folder(spark, backup).write_text("_SUCCESS", "")
-            self._replace(combine(spark.read.schema(self.schema).parquet(f"{backup}/rows"), batch), touched)
-
-    def _undo_unfinished_merges(self, spark: SparkSession) -> None:
-        backups = Folder(spark, f"{self.root}/{_BACKUPS}")
-        for backup in map(dirname, backups.find("*/_SUCCESS")):
-            if not backups.has(f"{backup}/_RESTORED"):
-                self._overwrite(spark.read.schema(self.schema).parquet(f"{backups.path}/{backup}/rows"))
-                backups.write_text(f"{backup}/_RESTORED", "")
-
-    def _replace(self, rows: DataFrame, partitions: Collection[Any], only: Collection[str] = ()) -> None:
-        spark = rows.sparkSession
-        old_files = self._file_per_folder(spark, partitions, only)
-        self._overwrite(rows, partitions)
-        # Dynamic overwrite skips the folders that get no rows. They are the ones that still hold their old files.
-        self._write_empty(spark, filter(Folder(spark, self.root).has, old_files))
+        spark, keys = batch.sparkSession, list(keys)
+        hit = self._touched_by(batch).join(batch.select(*keys).distinct(), keys, "left_semi")
+        old = self._scan(spark, list(map(unquote, partition_values(hit, "_path"))))
+        homes = old.select(*keys, F.substring_index("_path", "/", -1).alias("file"))
+        self._put(self._conformed(combine(old.drop("_path"), batch)).join(homes, keys, "left"))
+
+    def add_missing(self, batch: DataFrame, keys: Sequence[str]) -> None:
+        """Append the rows of a batch whose ``keys`` no stored row has. Many rows may share them."""
+        missing = lookup(batch, self._touched_by(batch).select(*keys).distinct(), keys, "left_anti")
+        self._put(self._conformed(missing).withColumn("file", F.expr("string(NULL)")))
+
+    def _scan(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """The rows under some paths, each with the ``_path`` of its file."""
+        if not paths:
+            return empty_table(spark, f"{self.schema}, _path string")
+        rows = spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
+        return rows.selectExpr(*self._columns(spark), "_metadata.file_path AS _path")
 
-    def _overwrite(self, rows: DataFrame, partitions: Collection[Any] = ()) -> None:
-        placed = self._for_writers(rows.selectExpr(*self._columns(rows.sparkSession)), partitions)
-        writer = placed.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.root)
+    def _touched_by(self, batch: DataFrame) -> DataFrame:
+        spark = batch.sparkSession
+        self._finish_merges(spark)
+        folders = self._stored(spark, partition_values(batch, self.partition_by[0]))
+        return self._scan(spark, [f"{self.root}/{name}" for name in folders])
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        nothing = empty_table(rows.sparkSession, self.schema)
+        missing = {name: F.lit(None).cast(kind) for name, kind in nothing.drop(*rows.columns).dtypes}
+        return rows.withColumns(missing).selectExpr(*nothing.columns)
+
+    def _put(self, rows: DataFrame) -> None:
+        """Write each stored ``file`` that rows name anew, and the other rows as new files, and move all into place."""
+        spark, folders = rows.sparkSession, [*self.partition_by, "file"]
+        rewritten = rows.where("file IS NOT NULL").repartition(*folders)
+        added = rows.where("file IS NULL").fillna({"file": _NEW_FILE}).hint("rebalance", *self.partition_by)
+        writer = rewritten.union(added).sortWithinPartitions(*folders, *self.sort_by).write.partitionBy(*folders)
+        with Folder(spark, f"{self.root}/{_MERGES}").workspace() as workspace:
+            writer.option("maxRecordsPerFile", 0).parquet(f"{workspace}/rows")
+            Folder(spark, workspace).write_text("_SUCCESS", "")
+            self._finish_merges(spark)
+
+    def _finish_merges(self, spark: SparkSession) -> None:
+        root = Folder(spark, self.root)
+        for staged, target, _ in self._pending_moves(root):
+            root.move(staged, f"{root.path}/{target}")
 
-    def _for_writers(self, rows: DataFrame, partitions: Collection[Any]) -> DataFrame:
-        """Bring each folder's rows together, so that not every task writes a small file to every folder."""
-        if input_bytes(rows) <= _SMALL_INPUT_BYTES:
-            # Here the cost lies in opening files, and adaptive execution would leave them all to one task.
-            return rows.repartition(_SMALL_INPUT_WRITERS, *self.partition_by)
-        if len(partitions) == len(self.partition_by) == 1:
-            return rows
-        # Unlike repartition, the rebalance hint lets adaptive execution split a large day over many tasks.
-        return rows.hint("rebalance", *self.partition_by)
+    def _pending_moves(self, root: Folder) -> Iterator[tuple[str, str, bool]]:
+        """The files of fully written merges: where each is, where it belongs, and whether it replaces one there."""
+        for workspace in map(dirname, root.find(f"{_MERGES}/*/_SUCCESS")):
+            for staged in root.find(f"{workspace}/rows/{'*/' * len(self.partition_by)}file=*/part-*"):
+                *partition, file, name = staged.split("/")[3:]
+                replaces = file != f"file={_NEW_FILE}"
+                yield staged, "/".join([*partition, file.removeprefix("file=") if replaces else name]), replaces
 
     def _write_empty(self, spark: SparkSession, files: Iterable[str]) -> None:
         """Overwrite the partition folder of each file with a table that has no rows."""
@@ -163,18 +198,20 @@ def partition_values(rows: DataFrame, column: str) -> list[Any]:
 
 def bronze_layer(root: str) -> Layer:
     """Parsed events as they were sent, with their ``extra`` keys and their place in the drop, by its day."""
-    events = Layer(root, f"day date, {RAW_EVENT_COLUMNS}, extra map<string,string>, {LINEAGE_COLUMNS}", ("day",))
+    events = Layer(root, f"day date, {RAW_EVENT_COLUMNS}, {EXTRA_COLUMN}, {LINEAGE_COLUMNS}", ("day",))
     return events.with_columns("source_part string, split_start bigint, line_seq bigint")
 
 
 def quarantine_layer(root: str) -> Layer:
     """Broken lines and rejected events with their raw text, by the day of their drop and the reason."""
-    return Layer(root, f"day date, reason string, line string, {LINEAGE_COLUMNS}", ("day", "reason"))
+    return Layer(
+        root, f"day date, reason string, line string, {LINEAGE_COLUMNS}, source_part string", ("day", "reason")
+    )
 
 
 def silver_layer(root: str) -> Layer:
-    """Clean, unique events by UTC date."""
-    return Layer(root, f"{EVENT_COLUMNS}, date date, {LINEAGE_COLUMNS}", ("date",), EVENT_KEY)
+    """Clean, unique events by UTC date, with the ``extra`` keys of the line that each came from."""
+    return Layer(root, f"{EVENT_COLUMNS}, date date, {LINEAGE_COLUMNS}, {EXTRA_COLUMN}", ("date",), EVENT_KEY)
 
 
 def gold_layer(root: str) -> Layer:

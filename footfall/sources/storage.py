@@ -55,6 +55,22 @@ class Folder:
         with closing(self._files.create(self._inside(name), True)) as stream:
             stream.write(text.encode())
 
+    def move(self, name: str, target: str) -> None:
+        """Move a file or subfolder to a path on the same file system. A file there is replaced.
+
+        On HDFS that is one atomic step; elsewhere the old file is gone for a moment before the new one is there.
+        """
+        source, destination = self._inside(name), self._to_hadoop(target)
+        self._files.mkdirs(destination.getParent())
+        if self._files.exists(destination):
+            hadoop = self._spark._jvm.org.apache.hadoop.fs
+            options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+            context.rename(source, destination, options)
+        elif not self._files.rename(source, destination):
+            raise OSError(f"could not move {self.path}/{name} to {target}")
+
     @contextmanager
     def workspace(self) -> Iterator[str]:
         """Make a uniquely named subfolder, and remove it again unless the block fails."""

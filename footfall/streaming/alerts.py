@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.ratios import over_percent
 from footfall.operators.cleaning import judge_lines
+from footfall.operators.dedupe import dedupe_last
 from footfall.operators.quality import QUARANTINE_LIMIT_PCT, line_counts
 from footfall.rules import CleaningRules
 from footfall.runtime import cached, spread
@@ -21,6 +22,11 @@ def status_layer(root: str) -> Layer:
     return Layer(root, f"{columns}, micro_batch bigint", ("day", "micro_batch"))
 
 
+def latest_status(status: DataFrame) -> DataFrame:
+    """One row per file of a ``status_layer``. If a file's pieces came in several batches, the last row counts."""
+    return dedupe_last(status, ["day", "source_file"], ["micro_batch"]).drop("micro_batch")
+
+
 def stream_quarantine_alert(
     lines: DataFrame,
     status: Layer,
@@ -28,7 +34,7 @@ def stream_quarantine_alert(
     rules: CleaningRules = CleaningRules(),
     limit_pct: float = QUARANTINE_LIMIT_PCT,
 ) -> StreamingQuery:
-    """Append a row to a ``status_layer`` for each file. Files must come whole and in the order of their names."""
+    """Append a row to a ``status_layer`` for each file. Files must come in the order of their names."""
     so_far = Window.partitionBy("day").orderBy("source_file")
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -10,44 +10,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.operators.dedupe import dedupe_first
 from footfall.rules import EVENT_KEY
-from footfall.runtime import configured
+from footfall.runtime import concurrently
 from footfall.sources.layers import BatchLog
-from footfall.streaming.runner import ALLOWED_DELAY, Schedule, is_late, micros
+from footfall.streaming.handover import Handover
+from footfall.streaming.runner import ALLOWED_DELAY, Schedule
 
 
-def first_deliveries(deliveries: DataFrame, delay: timedelta = ALLOWED_DELAY) -> DataFrame:
-    """An update-mode stream with the first timely delivery of each event, by ``ingest_ts`` then ``arrival_id``.
+def stream_dedupe(
+    deliveries: DataFrame, emitted: BatchLog, late: BatchLog, schedule: Schedule, delay: timedelta = ALLOWED_DELAY
+) -> StreamingQuery:
+    """Append the first timely delivery of each event to ``emitted``, and every one later than ``delay`` to ``late``.
 
-    An event is emitted in the batch that first brings it, and its key leaves the state store once a further
-    copy could only be late. Loads must arrive in ``ingest_ts`` order: Spark drops the expired events of a load
-    that comes out of turn, and counts them in the query's ``numRowsDroppedByWatermark``.
+    An event is emitted in the batch that first brings it, by ``ingest_ts`` and then ``arrival_id``. Its key is
+    forgotten once the horizon has passed it. What a load out of turn brings from before the horizon can no longer be
+    told from a copy, so it is set aside as late too: every key reaches one of the two tables.
     """
-    # Spark drops rows at or before the watermark, which starts at the epoch; the seconds keep them clear of it.
-    deadline = F.expr(f"greatest(timestamp_micros(unix_micros(ts) + {micros(delay)}), timestamp_seconds(1))")
-    timely = deliveries.where(~is_late(delay)).withColumn("deadline", deadline).withWatermark("deadline", "1 second")
-    # A query follows the lowest of its watermarks. This branch has no rows; it ties the watermark to the time
-    # of the loads, so that one event dated in the future cannot make Spark forget or drop the others.
-    load_clock = deliveries.selectExpr("ingest_ts AS deadline").withWatermark("deadline", "1 second")
-    clocked = timely.unionByName(load_clock.where("deadline IS NULL"), allowMissingColumns=True)
-    stamped = clocked.withColumn("batch_ts", F.current_timestamp())
-    is_new = F.expr("min(batch_ts) = max(batch_ts) AS is_new")
-    firsts = dedupe_first(stamped, [*EVENT_KEY, "deadline"], ["ingest_ts", "arrival_id"], is_new)
-    return firsts.where("is_new").select(*deliveries.columns)
-
 
-def stream_dedupe(
-    deliveries: DataFrame,
-    emitted: BatchLog,
-    late: BatchLog,
-    schedule: Schedule,
-    delay: timedelta = ALLOWED_DELAY,
-    state_partitions: int | None = None,
-) -> list[StreamingQuery]:
-    """Append each event once to ``emitted``, and every delivery later than ``delay`` to ``late``.
-
-    Spark fixes the number of ``state_partitions`` at the first start; the default is that of shuffle partitions.
-    """
-    sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-    with configured(deliveries.sparkSession, sizing):
-        firsts = schedule.branch("emitted").start(first_deliveries(deliveries, delay), emitted.append, mode="update")
-    return [firsts, schedule.branch("late").start(deliveries.where(is_late(delay)), late.append)]
+    def process(batch: DataFrame, batch_id: int) -> None:
+        handover = Handover(batch.sparkSession, f"{schedule.checkpoint}/seen", batch_id)
+        too_late, horizon = handover.advance(batch, delay)
+        firsts = dedupe_first(batch.where(~too_late), EVENT_KEY, ["ingest_ts", "arrival_id"])
+        keys = firsts.select(*EVENT_KEY)
+        seen = handover.received(keys, "keys")
+        concurrently(
+            batch.sparkSession,
+            lambda: emitted.append(firsts.join(seen, list(EVENT_KEY), "left_anti"), batch_id),
+            lambda: late.append(batch.where(too_late), batch_id),
+            lambda: handover.keep(keys.union(seen).where(F.unix_micros("ts") >= horizon).distinct(), "keys"),
+        )
+        handover.finish(horizon)
+
+    return schedule.start(deliveries, process)

@@ -1,0 +1,67 @@
+"""Small tables that a stream carries from batch to batch, and its *horizon*.
+
+The horizon is the latest load time minus the allowed delay. While loads come in turn, no timely event is from before
+it. Unlike with a watermark, the job itself sees the events that are, and can set them aside.
+"""
+
+from __future__ import annotations
+
+import json
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from footfall.sources.storage import Folder
+from footfall.streaming.runner import is_late, micros
+
+_BEFORE_ALL_TIME = -(2**62)
+_PROGRESS = "progress.json"
+
+
+class Handover:
+    """What a batch gets from the one before and leaves for the next.
+
+    Batches write to two slots in turn, so the state takes bounded room and a replay finds its input intact.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, batch_id: int) -> None:
+        self._folder, self._batch_id = Folder(spark, folder), batch_id
+        self._received, self._left = (batch_id - 1) % 2, batch_id % 2
+
+    @staticmethod
+    def next_batch_id(spark: SparkSession, folder: str) -> int:
+        """The id of the batch after the last one that finished."""
+        slots = Folder(spark, folder)
+        finished = [json.loads(slots.read_text(name))["batch_id"] for name in slots.find(f"*/{_PROGRESS}")]
+        return max(finished, default=-1) + 1
+
+    def advance(self, batch: DataFrame, delay: timedelta) -> tuple[Column, int]:
+        """Which rows of a batch come too late, and the horizon after it in Unix microseconds."""
+        earlier = _BEFORE_ALL_TIME
+        if self._batch_id:
+            earlier = json.loads(self._folder.read_text(f"{self._received}/{_PROGRESS}"))["horizon"]
+        latest_load = batch.agg(F.expr("max(unix_micros(ingest_ts))")).first()[0]
+        horizon = earlier if latest_load is None else max(earlier, latest_load - micros(delay))
+        return is_late(delay) | (F.unix_micros("ts") < earlier), horizon
+
+    def received(self, like: DataFrame, name: str) -> DataFrame:
+        """The rows that the batch before kept under a name, which have the columns of ``like``."""
+        if not (self._batch_id and self._folder.has(f"{self._received}/{name}")):
+            return like.limit(0)
+        return like.sparkSession.read.schema(like.schema).parquet(f"{self._folder.path}/{self._received}/{name}")
+
+    def add_to(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` and those that the batch before kept under a name."""
+        return rows.unionByName(self.received(rows, name))
+
+    def keep(self, rows: DataFrame, name: str, *partition_by: str) -> DataFrame:
+        """Leave rows for the next batch, and read them back."""
+        path = f"{self._folder.path}/{self._left}/{name}"
+        rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def finish(self, horizon: int) -> None:
+        """Record that this batch is done, and the horizon that it reached."""
+        progress = {"batch_id": self._batch_id, "horizon": horizon}
+        self._folder.write_text(f"{self._left}/{_PROGRESS}", json.dumps(progress))

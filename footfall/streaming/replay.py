@@ -26,16 +26,14 @@ def replay(
     rows: DataFrame,
     order: Sequence[str],
     feed: str,
-    start: Callable[[DataFrame], StreamingQuery | list[StreamingQuery]],
+    start: Callable[[DataFrame], StreamingQuery],
     batches: int = 3,
 ) -> None:
     """Land a table in the folder ``feed`` batch by batch, and run a job after each landing.
 
-    ``start`` gets the folder as a stream. It must start queries that stop once they have caught up, so every
-    batch after the first resumes them from their checkpoint.
+    ``start`` gets the folder as a stream. It must start a query that stops once it has caught up, so every
+    batch after the first resumes it from its checkpoint.
     """
     for batch in in_batches(rows, order, batches):
         batch.write.mode("append").parquet(feed)
-        started = start(rows.sparkSession.readStream.schema(rows.schema).parquet(feed))
-        for query in started if isinstance(started, list) else [started]:
-            query.awaitTermination()
+        start(rows.sparkSession.readStream.schema(rows.schema).parquet(feed)).awaitTermination()

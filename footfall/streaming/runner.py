@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -27,15 +27,9 @@ class Schedule:
     checkpoint: str
     every: str | None = None
 
-    def branch(self, name: str) -> Schedule:
-        """The same schedule for one of several queries that make up a job."""
-        return replace(self, checkpoint=f"{self.checkpoint}/{name}")
-
-    def start(
-        self, stream: DataFrame, process: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, process: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand each batch of a stream, with its id, to ``process``."""
-        writer = stream.writeStream.outputMode(mode).foreachBatch(process).option("checkpointLocation", self.checkpoint)
+        writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", self.checkpoint)
         timed = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
         return timed.start()
 

@@ -8,7 +8,6 @@ span per open session; only those after it are kept as they are, because their o
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -16,23 +15,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.times import day_start
+from footfall.functions.times import SECOND_MICROS, day_start
 from footfall.operators import spans
 from footfall.operators.sessions import describe_sessions
 from footfall.rules import EVENT_FIELDS, SessionRules
 from footfall.runtime import concurrently
-from footfall.sources.layers import BatchLog, write_table
-from footfall.sources.storage import Folder
+from footfall.sources.layers import BatchLog
 from footfall.sources.tables import EVENT_COLUMNS, empty_table
-from footfall.streaming.runner import ALLOWED_DELAY, Schedule, is_late, micros
+from footfall.streaming.handover import Handover
+from footfall.streaming.runner import ALLOWED_DELAY, Schedule
 
 CLOSED_SESSION_COLUMNS = (
     "user_id string, start_ts timestamp, end_ts timestamp, pageviews bigint, steps_reached bigint, purchases bigint"
 )
 
-_BEFORE_ALL_TIME = -(2**62)
-_PROGRESS = "progress.json"
-
 
 @dataclass(frozen=True)
 class SessionStream:
@@ -57,8 +53,8 @@ class SessionStream:
 
         They are stored as the next batch. If the stream does go on, that batch replaces them and they reopen.
         """
-        batch_id = _Handover.next_batch_id(spark, self._state_folder)
-        handover = _Handover(spark, self._state_folder, batch_id)
+        batch_id = Handover.next_batch_id(spark, self._state_folder)
+        handover = Handover(spark, self._state_folder, batch_id)
         pending = handover.add_to(empty_table(spark, EVENT_COLUMNS), "events")
         self._emit(self._sessions(pending, handover), batch_id)
 
@@ -68,22 +64,15 @@ class SessionStream:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        handover = _Handover(spark, self._state_folder, batch_id)
-        earlier = handover.horizon()
-        latest_load = batch.agg(F.expr("max(unix_micros(ingest_ts))")).first()[0]
-        horizon = earlier if latest_load is None else max(earlier, latest_load - micros(self.delay))
-
-        too_late = is_late(self.delay) | (F.unix_micros("ts") < earlier)
+        handover = Handover(spark, self._state_folder, batch_id)
+        too_late, horizon = handover.advance(batch, self.delay)
         pending = handover.add_to(batch.where(~too_late).select(*EVENT_FIELDS), "events")
-        settled, is_closed = F.unix_micros("ts") < horizon, self._is_closed(horizon)
+        settled = F.unix_micros("ts") < horizon
 
         def advance_sessions() -> None:
-            sessions = write_table(self._sessions(pending.where(settled), handover), self._state_folder, "current")
-            concurrently(
-                spark,
-                lambda: self._emit(sessions.where(is_closed), batch_id),
-                lambda: handover.keep(sessions.where(~is_closed), "sessions"),
-            )
+            status = F.when(self._is_closed(horizon), "closed").otherwise("open")
+            sessions = self._sessions(pending.where(settled), handover).withColumn("status", status)
+            self._emit(handover.keep(sessions, "sessions", "status").where("status = 'closed'"), batch_id)
 
         concurrently(
             spark,
@@ -93,9 +82,11 @@ class SessionStream:
         )
         handover.finish(horizon)
 
-    def _sessions(self, settled: DataFrame, handover: _Handover) -> DataFrame:
-        pieces = handover.add_to(spans.slice_events(settled, self.rules), "sessions")
-        return spans.join_into_sessions(pieces, self.rules)
+    def _sessions(self, settled: DataFrame, handover: Handover) -> DataFrame:
+        # Slicing everyone by second spares each batch the job that finds out who is crowded.
+        sliced = spans.with_slices(settled, min(SECOND_MICROS, self.rules.timeout_micros))
+        pieces = spans.to_spans(sliced, spans.SLICE_KEY, self.rules).drop("slice_no")
+        return spans.join_into_sessions(handover.add_to(pieces, "sessions/status=open"), self.rules)
 
     def _is_closed(self, horizon: int) -> Column:
         timed_out = F.unix_micros("end_ts") + self.rules.timeout_micros < horizon
@@ -104,43 +95,3 @@ class SessionStream:
     def _emit(self, sessions: DataFrame, batch_id: int) -> None:
         described = describe_sessions(sessions, self.rules).withColumnRenamed("purchases_in_session", "purchases")
         self.closed.append(described, batch_id)
-
-
-class _Handover:
-    """What a batch gets from the one before and leaves for the next.
-
-    Batches write to two slots in turn, so the state takes bounded room and a replay finds its input intact.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, batch_id: int) -> None:
-        self._folder, self._batch_id = Folder(spark, folder), batch_id
-        self._received, self._left = (batch_id - 1) % 2, batch_id % 2
-
-    @staticmethod
-    def next_batch_id(spark: SparkSession, folder: str) -> int:
-        """The id of the batch after the last one that finished."""
-        slots = Folder(spark, folder)
-        finished = [json.loads(slots.read_text(name))["batch_id"] for name in slots.find(f"*/{_PROGRESS}")]
-        return max(finished, default=-1) + 1
-
-    def horizon(self) -> int:
-        """The horizon that the batch before reached, in Unix microseconds."""
-        if self._batch_id == 0:
-            return _BEFORE_ALL_TIME
-        return json.loads(self._folder.read_text(f"{self._received}/{_PROGRESS}"))["horizon"]
-
-    def add_to(self, rows: DataFrame, name: str) -> DataFrame:
-        """``rows`` and those that the batch before kept under a name."""
-        if self._batch_id == 0:
-            return rows
-        reader = rows.sparkSession.read.schema(rows.schema)
-        return rows.unionByName(reader.parquet(f"{self._folder.path}/{self._received}/{name}"))
-
-    def keep(self, rows: DataFrame, name: str) -> None:
-        """Leave rows for the next batch."""
-        write_table(rows, f"{self._folder.path}/{self._left}", name)
-
-    def finish(self, horizon: int) -> None:
-        """Record that this batch is done, and the horizon that it reached."""
-        progress = {"batch_id": self._batch_id, "horizon": horizon}
-        self._folder.write_text(f"{self._left}/{_PROGRESS}", json.dumps(progress))

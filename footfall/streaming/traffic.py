@@ -17,8 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.functions.times import event_date
 from footfall.operators.funnels import daily_funnel
 from footfall.operators.sessions import build_sessions
+from footfall.operators.skew import lookup
+from footfall.operators.spans import USER_DAY
 from footfall.rules import SessionRules
-from footfall.runtime import cached
+from footfall.runtime import cached, concurrently, materialize, temporary_tables
 from footfall.sources.layers import Layer, partition_values
 from footfall.sources.tables import EVENT_COLUMNS
 from footfall.streaming.runner import Schedule, micros
@@ -58,7 +60,7 @@ def stream_traffic(
     def process(batch: DataFrame, batch_id: int) -> None:
         stamps = {"date": event_date("window_start"), "micro_batch": F.lit(batch_id).cast("long")}
         with cached(window_counts(batch, windows).withColumns(stamps)) as counts:
-            traffic.merge(counts, _add_once)
+            traffic.merge(counts, _TRAFFIC_KEY, _add_once)
 
     return schedule.start(events.select("ts", *windows), process)
 
@@ -69,15 +71,30 @@ def stream_daily_funnel(
     """Keep each date's funnel current in a ``funnel_layer``.
 
     A late event can join two sessions or change which page came first, so figures cannot simply be added to.
-    The events so far are kept under ``seen_root``, and the touched dates are computed again from them.
+    The events so far are kept under ``seen_root``. Only the sessions of the users in a batch are built again, with and
+    without it, and the difference is logged. A date's figures are the sum of its differences.
     """
-    seen = Layer(seen_root, f"{EVENT_COLUMNS}, date date, micro_batch bigint", ("date", "micro_batch"))
+    seen = Layer(f"{seen_root}/events", f"{EVENT_COLUMNS}, date date, micro_batch bigint", ("date", "micro_batch"))
+    changes = Layer(f"{seen_root}/changes", f"{figures.schema}, micro_batch bigint", ("date", "micro_batch"))
+
+    def totals(rows: DataFrame) -> DataFrame:
+        measures = [name for name in rows.columns if name not in ("date", "micro_batch", "sign")]
+        return rows.groupBy("date").agg(*(F.sum(F.col(name) * F.col("sign")).alias(name) for name in measures))
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         dated = batch.withColumns({"date": event_date("ts"), "micro_batch": F.lit(batch_id)})
-        seen.write(dated)
-        touched = seen.read(batch.sparkSession, partition_values(dated, "date"))
-        figures.write(daily_funnel(build_sessions(touched, rules), rules))
+        dates, _ = concurrently(spark, lambda: partition_values(dated, "date"), lambda: seen.write(dated))
+        with temporary_tables(spark):
+            theirs = materialize(
+                lookup(seen.read(spark, dates), dated.select(*USER_DAY).distinct(), USER_DAY, "left_semi")
+            )
+            now, before = (
+                daily_funnel(build_sessions(rows, rules), rules).withColumn("sign", F.lit(sign))
+                for rows, sign in ((theirs, 1), (theirs.where(f"micro_batch < {batch_id}"), -1))
+            )
+            changes.write(totals(now.union(before)).withColumn("micro_batch", F.lit(batch_id)))
+        figures.write(totals(changes.read(spark, dates).withColumn("sign", F.lit(1))))
 
     return schedule.start(events, process)
 

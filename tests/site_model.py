@@ -88,6 +88,39 @@ def as_link(found):
     return Link(syntax, bool(found[1]), target or None, anchor or None, trim(label) or None, kind)
 
 
+def link_forms(prose):
+    """``syntax, is_embed, target, anchor, label, title, kind`` of every link in any form, trying each place in turn."""
+    text, title = r"[^\[\]\n]", r"""(?: +(?:"([^"\n]*)"|'([^'\n]*)'))?"""
+    definition = re.compile(rf"(?<![^\n])\[({text}+)\]: *([^{WHITE_SPACE}]+){title} *(?![^\n])")
+    wiki, inline = re.compile(rf"!?\[\[({text}+)\]\]"), re.compile(rf"!?\[({text}*)\]\(([^{WHITE_SPACE}()]+){title}\)")
+    reference = re.compile(rf"!?\[({text}*)\](?:(?!{inline.pattern})\[(?P<name>{text}*)\])?")
+    anchor_tag = re.compile(r"""(?i)<a\s(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*>""")
+    defined = {trim(found[1]).lower(): found for found in reversed(list(definition.finditer(prose)))}
+
+    def link(syntax, found, destination, label="", titles=()):
+        target, _, anchor = map(trim, destination.partition("#"))
+        kind = "same_page" if not target else "external" if SCHEME.match(target) else "internal"
+        given = next((each for each in titles if each is not None), None)
+        return syntax, found[0][0] == "!", target or None, anchor or None, trim(label) or None, given, kind
+
+    at = 0
+    while at < len(prose):
+        if found := definition.match(prose, at):
+            pass
+        elif found := wiki.match(prose, at):
+            yield link("wiki", found, *found[1].replace("\\|", "|").partition("|")[::2])
+        elif found := inline.match(prose, at):
+            yield link("markdown", found, found[2], found[1], found.group(3, 4))
+        elif found := reference.match(prose, at):
+            if meant := defined.get(trim(found["name"] or found[1]).lower()):
+                yield link("reference", found, meant[2], found[1], meant.group(3, 4))
+        elif found := anchor_tag.match(prose, at):
+            parser = LinkParser()
+            parser.feed(found[0])
+            yield from (link("html", found, destination) for _, destination in parser.found)
+        at = found.end() if found else at + 1
+
+
 def scalar_text(value):
     if value is None or isinstance(value, list | dict):
         return None
@@ -274,6 +307,22 @@ class SiteModel:
             short = slug.removesuffix("index") or "/" if slug.split("/")[-1] == "index" else slug
             yield path, path.endswith(".md"), slug, short, counts[slug]
 
+    def ignored_files(self):
+        for path in (file["file_path"] for file in self.files):
+            *folders, name = parts = path.split("/")
+            in_archive = folders and parts[0][:-1] == "archivo 202"
+            matches = {
+                "private": parts[0] == "private",
+                "templates": parts[0] == "templates",
+                ".obsidian": parts[0] == ".obsidian",
+                "**/private": "private" in parts,
+                "archivo 202?/**/*.{png,pdf}": in_archive and name.endswith((".png", ".pdf")),
+                "informes/**/!(*.md)": folders[:1] == ["informes"] and not name.endswith(".md"),
+                "*/*/[Pp]endientes.md": len(folders) == 2 and name in ("Pendientes.md", "pendientes.md"),
+            }
+            pattern, is_hidden = next(filter(matches.get, matches), None), any(part[0] == "." for part in parts)
+            yield path, pattern, is_hidden, is_hidden or bool(pattern)
+
     def note_metadata(self):
         for note in self.notes:
             lists = "\n".join(note.listed_tags), "\n".join(note.entries("aliases", "alias"))
@@ -314,6 +363,13 @@ class SiteModel:
     def note_links(self):
         return [(note.path, position, *link) for note in self.notes for position, link in enumerate(note.links, 1)]
 
+    def written_link_forms(self):
+        return [
+            (note.path, place, *link)
+            for note in self.notes
+            for place, link in enumerate(link_forms("\n".join(note.prose)), 1)
+        ]
+
     def resolve_links(self):
         for note in self.notes:
             for target in {link.target for link in note.links if link.kind == "internal"}:
@@ -344,6 +400,15 @@ class SiteModel:
             nodes = {slug, *neighbours[slug]}
             yield slug, len(nodes), self._degrees[slug], sum(dst in nodes for src in nodes for dst in self._out[src])
 
+    def local_graph_edges(self):
+        def label(node):
+            return "#" + node.removeprefix("tags/") if node.startswith("tags/") else self.pages[node].title
+
+        neighbours = both_ways(self._edges)
+        for src, dst, kind in self._edges:
+            for slug in {src, *neighbours[src]} & {dst, *neighbours[dst]} & self.pages.keys():
+                yield slug, src, dst, kind, label(src), label(dst)
+
     def note_neighbourhood(self):
         neighbours = both_ways(self._edges)
         for seed in (page.slug for page in self.pages.values() if page.is_index and len(page.folder) < 2):
@@ -390,14 +455,26 @@ class SiteModel:
             yield from ((slug, other, depth + 1, slug in found) for other, depth in found.items())
 
     def tag_index(self):
+        for tag, pages in self._tagged().items():
+            newest = sorted(pages, key=lambda page: page.listing_order)[:10]
+            yield from ((tag, rank, page.slug, page.title, len(pages)) for rank, page in enumerate(newest, 1))
+
+    def tag_pages(self):
+        for tag, pages in self._tagged().items():
+            own = self.pages.get(f"tags/{tag}")
+            heading = own.title if own and own.title != tag else f"Etiqueta: {tag}", own and own.summary, len(pages)
+            listed = sorted(pages, key=lambda page: (page.slug.split("/")[-1] != "index", page.listing_order))
+            yield from (
+                (tag, *heading, rank, page.slug, page.title, page.modified) for rank, page in enumerate(listed, 1)
+            )
+
+    def _tagged(self):
         tagged = defaultdict(set)
         for page in self.pages.values():
             for segments in (tag.split("/") for tag in page.tags):
                 for count in range(len(segments)):
                     tagged["/".join(segments[: count + 1])].add(page)
-        for tag, pages in tagged.items():
-            newest = sorted(pages, key=lambda page: page.listing_order)[:10]
-            yield from ((tag, rank, page.slug, page.title, len(pages)) for rank, page in enumerate(newest, 1))
+        return tagged
 
     def folder_index(self):
         children = defaultdict(list)

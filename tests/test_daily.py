@@ -9,7 +9,9 @@ from datetime import timedelta
 import pytest
 
 from footfall.cli import main
+from footfall.operators.parsing import extra_fields
 from footfall.plans import daily
+from footfall.plans.consolidation import consolidate
 from footfall.plans.daily import DailySettings, Warehouse, backfill, run_days
 from footfall.plans.stages import build_gold, clean_to_silver, ingest_bronze
 from footfall.sources.drops import ARRIVAL_ORDER
@@ -99,7 +101,7 @@ def test_bronze_and_broken_lines_add_up_to_the_non_blank_lines(spark, settings,
     bronze, quarantine = bronze_layer(str(tmp_path / "bronze")), settings.warehouse.quarantine
     ingest_bronze(spark, settings.drops, [DAY], bronze, quarantine, 7, at("23:00"))
     assert bronze.read(spark).where("batch_id = 7").count() == 6
-    assert_same(quarantine.read(spark), [(DAY, "invalid_json", "{broken", "events.ndjson", at("23:00"), 7)])
+    assert_same(quarantine.read(spark), [(DAY, "invalid_json", "{broken", "events.ndjson", at("23:00"), 7, "")])
 
 
 def test_the_stages_one_at_a_time_store_what_the_whole_job_does(spark, settings, tmp_path):
@@ -112,6 +114,44 @@ def test_the_stages_one_at_a_time_store_what_the_whole_job_does(spark, settings,
     assert_same(staged.quarantine.read(spark).drop("line"), settings.warehouse.quarantine.read(spark).drop("line"))
 
 
+def test_a_backfill_after_an_ingest_brings_gold_up_to_silver(spark, settings, tmp_path):
+    run_days(spark, settings, [DAY])
+    write_file(tmp_path / f"drops/{DAY}/late.ndjson", event_line("20:00:00"))
+    main(["ingest", "--drops", settings.drops, "--output", str(tmp_path / "out")])
+    warehouse = settings.warehouse
+    assert warehouse.quarantine.read(spark, [DAY]).count() == 2
+    assert backfill(spark, settings, [DAY]) == [DAY]
+    assert warehouse.gold.read(spark, [DAY]).count() == warehouse.silver.read(spark, [DAY]).count() == 5
+
+
+def test_consolidation_redoes_only_the_dates_whose_silver_changed(spark, settings, tmp_path):
+    output, warehouse = ["--output", str(tmp_path / "out")], settings.warehouse
+    main(["ingest", "--drops", settings.drops, *output])
+    main(["consolidate", *output])
+    untouched = files_under(tmp_path / "out", str(DAYS[1]))
+    write_file(tmp_path / f"drops/{DAY}/late.ndjson", event_line("10:00:00", device="desktop"))
+    main(["ingest", "--drops", settings.drops, *output])
+    assert [consolidate(spark, warehouse) for _ in range(2)] == [[DAY], []]
+    assert warehouse.gold.read(spark).where("device = 'desktop'").count() == 1
+    assert files_under(tmp_path / "out", str(DAYS[1])) == untouched
+
+
+def test_extra_keys_reach_gold_exactly_as_they_were_sent(spark, settings, tmp_path):
+    extras = r'"n":0.12345678901234567890123, "session_id":"7", "a":1, "a":[1e999, {"b": null}], "t":"\n", "z":null}'
+    resent = f"{event_line('10:00:00')[:-1]}, {extras}"
+    write_file(tmp_path / f"drops/{DAY}/events.ndjson", event_line("10:00:00", superseded=1), resent)
+    run_days(spark, settings, [DAY])
+    fields = extra_fields(settings.warehouse.gold.read(spark).selectExpr("length(session_id) AS size", "extra"))
+    expected = [
+        (16, "n", "number", "0.12345678901234567890123", "0.12345678901234567890123"),
+        (16, "session_id", "string", "7", '"7"'),
+        (16, "a", "array", None, '[1e999,{"b":null}]'),
+        (16, "t", "string", "\n", r'"\n"'),
+        (16, "z", "null", None, "null"),
+    ]
+    assert_same(fields, expected)
+
+
 def test_command_line(spark, settings, tmp_path):
     folders = ["--drops", settings.drops, "--output", str(tmp_path / "out")]
     main(["ingest", *folders, "--max-files", "2"])

@@ -35,7 +35,7 @@ WITH_SQL = {
         (streams, streams_sql),
     ]
     for query in queries_of(module)
-    if query not in (drops.daily_report, streams.stream_note_changes)
+    if query not in (drops.daily_report, drops.gold_extra_fields, streams.stream_note_changes)
 }
 
 
@@ -69,3 +69,8 @@ def test_query_matches_site_model(outcomes, tables, query):
 def test_report_figures_match_sql(spark, odd_tables):
     figures = drops.daily_report(spark, odd_tables).drop("markdown")
     assert_same(figures, sql_rows(drops_sql.REPORT_FIGURES, odd_tables, figures.columns))
+
+
+def test_extra_keys_in_gold_match_sql(spark, small_tables):
+    keys = drops.gold_extra_fields(spark, small_tables).drop("scalar_value", "json_value")
+    assert_same(keys, sql_rows(drops_sql.GOLD_EXTRA_KEYS, small_tables, keys.columns))

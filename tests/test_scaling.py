@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +13,7 @@ from footfall.operators.cleaning import judge_lines, silver_events
 from footfall.operators.ranking import rank_all, top_k
 from footfall.operators.skew import lookup, with_group_total
 from footfall.queries import sessions, site
-from footfall.runtime import configured, materialize, scratch_folder, shared_folder, spread
+from footfall.runtime import configured, materialize, scratch_folder, shared_folder, spread, temporary_tables
 from footfall.sources.tables import read_table
 from tests.support import assert_same, final_plan
 
@@ -46,6 +47,11 @@ def test_front_matter_goes_to_python_once(spark, small_tables, query):
     assert final_plan(query(spark, small_tables)).count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize("query", [site.html_page_text, site.html_page_links])
+def test_pages_stay_in_the_jvm(spark, small_tables, query):
+    assert "Python" not in final_plan(query(spark, small_tables))
+
+
 def test_lookup_lets_spark_split_a_crowded_key(spark, crowded):
     as_on_a_cluster = {
         "spark.sql.shuffle.partitions": "40",
@@ -87,6 +93,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert scratch_folder(spark, "job").startswith(shared)
 
 
+def test_a_job_leaves_only_the_tables_that_it_keeps(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with temporary_tables(spark) as keep:
+        with temporary_tables(spark) as keep_inside:
+            inner = keep_inside(materialize(spark.range(3)))
+        result = keep(inner)
+    assert len(set(shared.iterdir()) - before) == 1 and result.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from footfall.cli import main
 from footfall.operators.site import graph, search
 from footfall.plans.site import SiteSettings, build_site, rebuild_site, store_search_index
+from footfall.queries.site import search_notes
 from footfall.rules import SiteRules
+from footfall.runtime import configured
+from footfall.sources.layers import write_table
 from footfall.sources.tables import SCHEMAS
 from footfall.sources.trees import read_documents
 from tests.site_model import SiteModel
@@ -69,6 +72,31 @@ def test_one_new_file_moves_the_links_of_others_without_parsing_them_again(spark
     assert_same(rebuild_site(changes, settings).select("status"), [("unchanged",)] * 6)
 
 
+def test_a_rebuild_that_stops_while_writing_the_index_completes_on_retry(spark, content, tmp_path, monkeypatch):
+    def failing(rows, folder, name):
+        return write_table(rows.where(F.raise_error("stopped").isNull()), folder, name)
+
+    settings = SiteSettings(str(tmp_path / "site"), buckets=3)
+    build_site(spark, content, settings)
+    changes = table(spark, SCHEMAS["note_changes"], [(1, at("10:00"), "a/b/d.md", "change", "Reworded.")])
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
+        patched.setattr("footfall.plans.site.write_table", failing)
+        rebuild_site(changes, settings)
+    assert_same(rebuild_site(changes, settings).groupBy("status").count(), [("changed", 1), ("unchanged", 4)])
+
+
+@pytest.mark.parametrize(
+    ("link_rule", "opt_in", "links"),
+    [("absolute", True, ["d", "e"]), ("relative", False, ["a/b/d", "a/e"]), ("shortest", True, ["a/b/d", "e"])],
+)
+def test_a_site_under_each_link_rule(spark, tmp_path, link_rule, opt_in, links):
+    files = table(spark, SCHEMAS["note_files"], [(path, body, None, at("09:00"), None) for path, body in NOTES.items()])
+    rules = SiteRules(("private", "*/_*.md"), link_rule, opt_in)
+    index = dict(build_site(spark, files, SiteSettings(str(tmp_path), rules)).select("slug", "links").collect())
+    assert index["a/b/c"] == links
+    assert set(index) == {"index", "a/b/c"} | (set() if opt_in else {"a/b/d"})
+
+
 def test_building_from_a_table_and_updating_on_the_command_line(spark, odd_tables, tmp_path):
     main(["site", "--table", f"{odd_tables}/note_files.parquet", "--output", str(tmp_path), "--now", "2020-01-01"])
     main(["site", "--changes", f"{odd_tables}/note_changes.parquet", "--output", str(tmp_path), "--now", "2026-05-01"])
@@ -100,4 +128,9 @@ def test_a_single_search_is_pushed_into_the_scan_of_the_index(spark, tmp_path):
     searches = table(spark, SCHEMAS["note_searches"], [(1, "REPO")])
     hits = search.search(store_search_index(pages, str(tmp_path)), searches)
     assert_same(hits, [(1, 1, "b", "title"), (1, 2, "a", "content")])
-    assert "StringStartsWith(token,repo)" in final_plan(hits)
+    assert "GreaterThanOrEqual(token,repo)" in final_plan(hits)
+
+
+def test_any_number_of_searches_is_pushed_into_the_scan_of_the_index(spark, small_tables):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "100000"}):
+        assert final_plan(search_notes(spark, small_tables)).count("GreaterThanOrEqual(token,") > 16

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import gzip
-import shutil
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.functions.times import event_date
 from footfall.operators.dedupe import upsert_events
@@ -15,19 +15,18 @@ from footfall.operators.quality import drop_health
 from footfall.rules import EVENT_KEY
 from footfall.runtime import configured
 from footfall.sources import layers
-from footfall.sources.drops import ARRIVAL_ORDER, list_drop_files, read_drops, write_drops
+from footfall.sources.drops import ARRIVAL_ORDER, list_drop_files, read_drops, stream_drops, write_drops
 from footfall.sources.layers import Layer, silver_layer
-from footfall.sources.tables import read_table
+from footfall.sources.storage import Folder
+from footfall.sources.tables import SCHEMAS, read_table
 from tests.support import DAY, assert_same, files_under, rows_of, table, write_file
 
 NEXT_DAY = DAY + timedelta(days=1)
 SCHEMA = "day date, kind string, value int"
 
 
-@pytest.fixture(params=["small", "large"])
-def any_size(request, monkeypatch):
-    """Run a test through the way small inputs are written, and through the way large ones are."""
-    monkeypatch.setattr(layers, "input_bytes", lambda _: 0 if request.param == "small" else 1 << 50)
+def highest(stored, batch):
+    return stored.unionByName(batch).groupBy("day", "kind").agg(F.max("value").alias("value"))
 
 
 def test_only_requested_days_are_read_and_a_missing_one_is_an_error(spark, tmp_path):
@@ -47,19 +46,37 @@ def test_undecodable_bytes_are_dropped_and_compressed_files_are_read(spark, tmp_
     assert_same(read_drops(spark, str(tmp_path), [DAY]).select("line"), [("ab",), ("ñ\ufffd",)])
 
 
-@pytest.mark.parametrize(("max_lines", "files"), [(10_000, 1), (1_000, 5)])
-def test_lines_keep_their_order_across_parts_and_splits(spark, tmp_path, max_lines, files):
+@pytest.mark.parametrize(("piece_lines", "files"), [(10_000, 1), (1_000, 5)])
+def test_lines_keep_their_order_across_parts_and_splits(spark, tmp_path, piece_lines, files):
     root = tmp_path / "drops 100%"
     archive = spark.range(5_000).selectExpr(
         "id * 3 AS line_id", f"date '{DAY}' AS day", "'e.ndjson' AS source_file", "string(id) AS line"
     )
-    write_drops(archive.repartition(4), str(root), max_lines)
+    write_drops(archive.repartition(4), str(root), piece_lines)
     assert len(files_under(root)) == files
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        lines = read_drops(spark, str(root), [DAY]).orderBy(*ARRIVAL_ORDER).select("source_file", "line")
+        lines = read_drops(spark, str(root), [DAY], "*.ndjson").orderBy(*ARRIVAL_ORDER).select("source_file", "line")
         assert rows_of(lines) == [("e.ndjson", str(number)) for number in range(5_000)]
 
 
+def test_any_file_name_survives_a_delivery(spark, tmp_path):
+    names = ["events-10-eu.part-1.ndjson", "_retry.ndjson", ".hidden", "10:00 5%+ñ.ndjson.gz", "a._COPYING_"]
+    archive = table(spark, SCHEMAS["drop_lines"], [(number, DAY, name, name) for number, name in enumerate(names)])
+    assert write_drops(archive, str(tmp_path)) == [DAY]
+    assert_same(read_drops(spark, str(tmp_path), [DAY]).select("day", "source_file", "line"), archive.drop("line_id"))
+    assert_same(read_drops(spark, str(tmp_path), [DAY], "_*.{json,ndjson}").select("line"), [("_retry.ndjson",)])
+
+
+def test_a_file_that_spark_would_skip_is_an_error(spark, tmp_path):
+    write_file(tmp_path / f"{DAY}/_SUCCESS")
+    assert read_drops(spark, str(tmp_path), [DAY]).isEmpty()
+    write_file(tmp_path / f"{DAY}/_retry.ndjson", "{}")
+    with pytest.raises(ValueError, match="_retry.ndjson"):
+        read_drops(spark, str(tmp_path), [DAY])
+    with pytest.raises(ValueError, match="_retry.ndjson"):
+        stream_drops(spark, str(tmp_path))
+
+
 def test_drop_health_from_a_listing_and_a_given_period(spark, tmp_path):
     days = [DAY + timedelta(days=number) for number in range(6)]
     for day, lines in zip(days, [4, 4, 9, 1, 8], strict=False):
@@ -68,7 +85,7 @@ def test_drop_health_from_a_listing_and_a_given_period(spark, tmp_path):
     assert_same(health.select("day", "status"), zip(days, ["ok", "ok", "large", "small", "ok", "missing"], strict=True))
 
 
-def test_a_write_replaces_whole_days_and_no_others(spark, tmp_path, any_size):
+def test_a_write_replaces_whole_days_and_no_others(spark, tmp_path):
     layer = Layer(str(tmp_path), SCHEMA, ("day", "kind"))
     layer.write(table(spark, SCHEMA, [(DAY, "a", 1), (DAY, "b", 2), (NEXT_DAY, "a", 3)]))
     untouched = files_under(tmp_path, str(NEXT_DAY))
@@ -81,21 +98,20 @@ def test_a_write_replaces_whole_days_and_no_others(spark, tmp_path, any_size):
     assert files_under(tmp_path, str(NEXT_DAY)) == untouched
 
 
-def test_event_files_are_ordered_by_user_time_and_path(spark, odd_tables, tmp_path, any_size):
+def test_event_files_are_ordered_by_user_time_and_path(spark, odd_tables, tmp_path):
     silver_layer(str(tmp_path)).write(read_table(spark, odd_tables, "page_views").withColumn("date", event_date("ts")))
     files = [pq.read_table(path, columns=list(EVENT_KEY)) for path in tmp_path.rglob("*.parquet")]
     assert files and all(rows == rows.sort_by([(name, "ascending") for name in EVENT_KEY]) for rows in files)
 
 
-def test_a_large_day_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(layers, "input_bytes", lambda _: 1 << 50)
+def test_a_large_day_is_written_by_many_tasks(spark, tmp_path):
     rows = spark.range(100_000, numPartitions=8).selectExpr(f"date '{DAY}' AS day", "'a' AS kind", "int(id) AS value")
     with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"}):
         Layer(str(tmp_path), SCHEMA, ("day",)).write(rows)
     assert len(list(tmp_path.rglob("*.parquet"))) >= 4
 
 
-def test_a_merge_rewrites_only_touched_dates_and_can_be_repeated(spark, small_tables, tmp_path, any_size):
+def test_a_merge_rewrites_only_touched_dates_and_can_be_repeated(spark, small_tables, tmp_path):
     views, loads = (
         read_table(spark, small_tables, name).withColumn("date", event_date("ts"))
         for name in ("page_views", "view_batches")
@@ -105,26 +121,35 @@ def test_a_merge_rewrites_only_touched_dates_and_can_be_repeated(spark, small_ta
     oldest = str(min(set(layers.partition_values(views, "date")) - set(layers.partition_values(loads, "date"))))
     untouched = files_under(tmp_path, oldest)
 
-    silver.merge(loads, upsert_events)
+    silver.merge(loads, EVENT_KEY, upsert_events)
     once = rows_of(silver.read(spark))
-    silver.merge(loads, upsert_events)
+    silver.merge(loads, EVENT_KEY, upsert_events)
     assert_same(silver.read(spark), once)
     assert files_under(tmp_path, oldest) == untouched
-    assert not files_under(tmp_path, "_merge_backups")
+    assert not files_under(tmp_path, "_merges")
 
 
-def test_a_merge_that_stops_while_swapping_folders_loses_nothing(spark, tmp_path):
-    def stop_after_the_old_folder_is_gone(*_):
-        shutil.rmtree(tmp_path / f"day={DAY}")
-        raise InterruptedError
+def test_a_small_batch_rewrites_only_the_file_that_holds_its_keys(spark, tmp_path):
+    layer = Layer(str(tmp_path / "layer 100%"), SCHEMA, ("day",))
+    rows = spark.range(100_000, numPartitions=8).selectExpr(f"date '{DAY}' AS day", "string(id) AS kind", "1 AS value")
+    layer.write(rows, [DAY])
+    before = files_under(tmp_path)
+    layer.merge(table(spark, SCHEMA, [(DAY, "7", 2), (DAY, "new", 5)]), ["kind"], highest)
+    written = [path for path, time in files_under(tmp_path).items() if before.get(path) != time]
+    assert sum(path.stat().st_size for path in written) < sum(path.stat().st_size for path in before) / 6
+    assert_same(layer.read(spark).groupBy("value").count(), [(1, 99_999), (2, 1), (5, 1)])
+
 
-    def union(stored, batch):
-        return stored.unionByName(batch).distinct()
+def test_a_merge_that_stops_between_two_files_hides_no_row(spark, tmp_path, monkeypatch):
+    def move_one_and_stop(*arguments, move=Folder.move):
+        move(*arguments)
+        raise InterruptedError
 
     layer = Layer(str(tmp_path), SCHEMA, ("day",))
-    layer.write(table(spark, SCHEMA, [(DAY, "a", 1)]))
-    with pytest.raises(InterruptedError):
-        layer.merge(table(spark, SCHEMA, [(DAY, "a", 2)]), stop_after_the_old_folder_is_gone)
-    for value in (2, 3):
-        layer.merge(table(spark, SCHEMA, [(DAY, "a", value)]), union)
-    assert_same(layer.read(spark).select("value"), [(1,), (2,), (3,)])
+    layer.write(table(spark, SCHEMA, [(DAY, "a", 1), (NEXT_DAY, "b", 1)]))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Folder, "move", move_one_and_stop)
+        layer.merge(table(spark, SCHEMA, [(DAY, "a", 2), (NEXT_DAY, "b", 2)]), ["kind"], highest)
+    assert_same(layer.read(spark).select("value"), [(1,), (2,)])
+    layer.merge(table(spark, SCHEMA, [(DAY, "c", 3)]), ["kind"], highest)
+    assert_same(layer.read(spark).select("kind", "value"), [("a", 2), ("b", 2), ("c", 3)])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from dataclasses import replace
 from datetime import timedelta
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from footfall.sources.drops import stream_drops
 from footfall.sources.layers import BatchLog, quarantine_layer, silver_layer
 from footfall.sources.tables import EVENT_COLUMNS
 from footfall.streaming import traffic
-from footfall.streaming.alerts import status_layer, stream_quarantine_alert
+from footfall.streaming.alerts import latest_status, status_layer, stream_quarantine_alert
 from footfall.streaming.dedupe import stream_dedupe
 from footfall.streaming.runner import Schedule
 from footfall.streaming.sessions import CLOSED_SESSION_COLUMNS, SessionStream
@@ -65,14 +66,15 @@ def run_twice(start, schedule: Schedule) -> None:
 def test_silver_prefers_the_later_file_even_if_it_lands_first(spark, schedule, tmp_path):
     silver, quarantine = silver_layer(str(tmp_path / "silver")), quarantine_layer(str(tmp_path / "quarantine"))
     landings = {
-        "b.ndjson.part-1": [event_line("10:00:00"), event_line("10:00:00", device="tablet"), "junk", "junk"],
-        "b.ndjson.part-0": [event_line("10:00:00", device="desktop"), "junk"],
+        "delivery-x/1/b.ndjson": [event_line("10:00:00"), event_line("10:00:00", device="tablet"), "junk", "junk"],
+        "delivery-x/0/b.ndjson": [event_line("10:00:00", device="desktop"), "junk"],
         "a.ndjson": [event_line("10:00:00", device="desktop"), event_line("09:00:00")],
     }
     write_file(tmp_path / "drops/docs/readme.txt", "Not a drop.")
-    for months_old, (name, lines) in enumerate(landings.items()):
+    for number, (name, lines) in enumerate(landings.items()):
         write_file(file := tmp_path / f"drops/{DAY}/{name}", *lines)
-        written = file.stat().st_mtime - timedelta(days=30 * months_old).total_seconds()
+        # Each file claims to be older than the one before, and the last to be from 1970.
+        written = file.stat().st_mtime * (1 - number / 2)
         os.utime(file, (written, written))
         drops = stream_drops(spark, str(tmp_path / "drops"))
         run_twice(lambda drops=drops: stream_to_silver(drops, silver, quarantine, schedule), schedule)
@@ -84,23 +86,22 @@ def test_silver_prefers_the_later_file_even_if_it_lands_first(spark, schedule, t
 def test_the_alert_comes_and_goes_file_by_file(spark, schedule, tmp_path):
     status, drops = status_layer(str(tmp_path / "status")), str(tmp_path / "drops")
     good = event_line("10:00:00")
-    for landing in ({"0": [""], "1": [good, "junk"]}, {"2": [good] * 8}):
+    for landing in ({"0": [""], "1": [good, "junk"]}, {"d/0/2": [good] * 5}, {"d/1/2": [good] * 3}):
         for name, lines in landing.items():
             write_file(tmp_path / f"drops/{DAY}/{name}", *lines)
         run_twice(lambda: stream_quarantine_alert(stream_drops(spark, drops), status, schedule), schedule)
     expected = [("0", 0, 0, False), ("1", 2, 1, True), ("2", 10, 1, False)]
-    assert_same(status.read(spark).drop("day", "micro_batch"), expected)
+    assert_same(latest_status(status.read(spark)).drop("day"), expected)
 
 
 def test_dedupe_emits_at_once_sets_late_rows_aside_and_forgets_old_keys(spark, feed, schedule, tmp_path):
     emitted, late = (BatchLog(str(tmp_path / name), LOAD_COLUMNS) for name in ("emitted", "late"))
 
     def keys_in_state_after(deliveries) -> int:
-        queries = stream_dedupe(deliveries, emitted, late, schedule)
-        for query in queries:
-            query.awaitTermination()
-        return queries[0].lastProgress.stateOperators[0].numRowsTotal
+        run_twice(lambda: stream_dedupe(deliveries, emitted, late, schedule), schedule)
+        return spark.read.parquet(f"{schedule.checkpoint}/seen/{next(batches) % 2}/keys").count()
 
+    batches = count()
     resent, next_week = ("u", at("09:00"), "R"), ("u", at("09:00") + timedelta(days=7), "R")
     assert keys_in_state_after(feed.land("10:00", resent, resent, next_week)) == 2
     assert_same(emitted.read(spark).select("arrival_id"), [(0,), (2,)])
@@ -109,6 +110,11 @@ def test_dedupe_emits_at_once_sets_late_rows_aside_and_forgets_old_keys(spark, f
     assert_same(emitted.read(spark).select("arrival_id"), [(0,), (2,), (5,)])
     assert_same(late.read(spark).select("arrival_id"), [(4,), (6,)])
 
+    out_of_turn = feed.land("11:00", ("w", at("10:30"), "R"), ("w", at("17:00"), "R"))
+    assert keys_in_state_after(out_of_turn) == 2
+    assert_same(emitted.read(spark).where("user_id = 'w'").select("ts"), [(at("17:00"),)])
+    assert_same(late.read(spark).where("user_id = 'w'").select("ts"), [(at("10:30"),)])
+
 
 def test_sessions_are_emitted_when_they_can_no_longer_grow(spark, feed, schedule, tmp_path):
     closed = BatchLog(str(tmp_path / "closed"), CLOSED_SESSION_COLUMNS)
@@ -126,7 +132,9 @@ def test_sessions_are_emitted_when_they_can_no_longer_grow(spark, feed, schedule
     assert_same(closed_after(feed.land("12:20", ("u", at("09:20"), "K"))), [("v", 1, 0)])
     assert_same(closed_after(feed.land("20:00", ("w", at("19:00"), "R"))), [("v", 1, 0), ("u", 4, 1)])
     assert_same(job.late.read(spark).select("user_id", "ts"), [("v", at("07:10"))])
-    state = spark.read.schema("user_id string").parquet(f"{schedule.checkpoint}/open_sessions/1/{{events,sessions}}")
+    state = spark.read.schema("user_id string").parquet(
+        f"{schedule.checkpoint}/open_sessions/1/{{events,sessions/status=open}}"
+    )
     assert_same(state, [("w",)])
 
 
