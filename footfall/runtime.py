@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
+from pathlib import Path
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,6 +99,15 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.set(name, value)
 
 
+@cache
+def ship_package(context: SparkContext) -> None:
+    """Make this package importable in the executors' Python workers. If it came as an archive, it already is."""
+    package = Path(__file__).parent
+    if package.is_dir():
+        archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-{uuid.uuid4().hex}")
+        context.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits for the work done per row.
 
