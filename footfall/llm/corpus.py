@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.runtime import ship_package, spread
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``benchmark`` or ``pages`` from a folder of Parquet tables."""
@@ -45,6 +47,12 @@ def corpus(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     return one_row_per_id(texts)
 
 
+def corpus_for_python(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The ``corpus`` with a share for every core, and with this package sent to the workers that will read it."""
+    ship_package(docs.sparkSession.sparkContext)
+    return spread(corpus(docs, id_col, text_col))
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``rejected``, with their own columns in their own order."""
     kept = one_row_per_id(docs).join(rejected.select("doc_id"), "doc_id", "left_anti")

@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import equal_runs, ranges, slices
-from footfall.llm.corpus import corpus, named
+from footfall.llm.corpus import corpus_for_python, named
 from footfall.llm.words import NOT_ALPHANUMERIC, Words, gram_hashes
 from footfall.operators.skew import lookup
-from footfall.runtime import materialize, spread, temporary_tables
+from footfall.runtime import materialize, temporary_tables
 
 _FINGERPRINT = "fingerprint long, span int, place long, context array<binary>"
 
@@ -64,7 +64,7 @@ def find_overlaps(
         spans = [row.span for row in tests.select("span").distinct().collect()]
         bit_set = spark.sparkContext.broadcast(_bit_set(tests, filter_bits))
         scanned = materialize(
-            spread(corpus(docs, id_col, text_col)).mapInArrow(
+            corpus_for_python(docs, id_col, text_col).mapInArrow(
                 lambda batches: winnower.of_documents(batches, spans, bit_set.value),
                 f"doc_id long, n_words long, fingerprints array<struct<{_FINGERPRINT}>>",
             )

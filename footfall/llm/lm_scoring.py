@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrays import equal_runs, run_sums, slices, unpack
 from footfall.llm.context_mixing import ByteCode, ByteStream, MixingModel, count_decisions, log_odds, table_slots
-from footfall.llm.corpus import corpus
+from footfall.llm.corpus import corpus_for_python
 from footfall.llm.words import Words
 from footfall.operators.skew import lookup
-from footfall.runtime import materialize, spread, temporary_tables
+from footfall.runtime import materialize, temporary_tables
 
 _LEAST_TABLE_BITS = 16
 _BLOCK_CELLS = 1 << 16
@@ -50,7 +50,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from all of ``docs``; there may be none. A task needs ``8 * 2 ** max_table_bits`` bytes for counting."""
     spark = docs.sparkSession
-    texts = spread(corpus(docs, id_col, text_col))
+    texts = corpus_for_python(docs, id_col, text_col)
     with temporary_tables(spark) as keep:
         found = texts.select("text").mapInArrow(_count_words_and_pairs, "is_pair boolean, key long, count long")
         counted = keep(found.groupBy("is_pair", "key").agg(F.expr("sum(count) AS count")))
@@ -90,7 +90,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
         cache = _frequent_words(model.vocabulary, min(1 << 20, 1 << (4 * model.distinct_tokens).bit_length()))
         score = partial(_score, shared=spark.sparkContext.broadcast((model.mixing, *cache)))
         columns = "doc_id long, words long, known long, log_counts double, bytes long, bits double, others array<long>"
-        scored = materialize(spread(corpus(docs, id_col, text_col)).mapInArrow(score, columns))
+        scored = materialize(corpus_for_python(docs, id_col, text_col).mapInArrow(score, columns))
 
         found = lookup(scored.selectExpr("doc_id", "explode(others) AS word"), model.vocabulary, "word")
         rest = found.groupBy("doc_id").agg(F.expr("count(*) AS more"), F.expr("sum(log10(2 * count + 1)) AS more_logs"))

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import bounds_of, owners_of, pack, ranges, slices, unpack
-from footfall.llm.corpus import corpus
+from footfall.llm.corpus import corpus_for_python
 from footfall.llm.tokenizing import SharedTokenizer
 from footfall.operators.skew import lookup
-from footfall.runtime import materialize, spread, temporary_tables
+from footfall.runtime import materialize, temporary_tables
 
 WINDOW = 4096
 
@@ -54,7 +54,7 @@ def cut_pieces(
                 {"doc_id": batch["doc_id"].take(rows), **columns, "ids": pack(ended, bounds_of(lengths))}
             )
 
-    texts = spread(corpus(docs, id_col, text_col))
+    texts = corpus_for_python(docs, id_col, text_col)
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 

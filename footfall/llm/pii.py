@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import slices
-from footfall.llm.corpus import corpus
+from footfall.llm.corpus import corpus_for_python
 from footfall.llm.linear import fit_logistic, sigmoid
 from footfall.llm.pii_candidates import KINDS, find_candidates
 from footfall.llm.pii_labelers import LABELERS
-from footfall.runtime import materialize, spread, temporary_tables
+from footfall.runtime import materialize, temporary_tables
 
 # How likely a candidate is personal data if no labeler votes.
 PRIOR = 0.25
@@ -65,7 +65,7 @@ def find_personal_data(
     A null or empty text has no spans; for other odd rows see ``footfall.llm.corpus``.
     """
     fields = "start long, end long, kind string, valid boolean, base boolean, before string, value string, after string"
-    proposed = spread(corpus(docs, id_col, text_col)).mapInArrow(
+    proposed = corpus_for_python(docs, id_col, text_col).mapInArrow(
         _propose, f"doc_id long, found array<struct<{fields}>>"
     )
     with temporary_tables(docs.sparkSession) as keep:

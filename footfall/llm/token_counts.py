@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import slices
-from footfall.llm.corpus import corpus
+from footfall.llm.corpus import corpus_for_python
 from footfall.llm.tokenizing import SharedTokenizer, Units
-from footfall.runtime import materialize, spread, temporary_tables
+from footfall.runtime import materialize, temporary_tables
 
 _WIDENING = 8
 _LONGEST_TEXT = (1 << 31) - 1
@@ -47,7 +47,7 @@ def count_tokens(
         raise ValueError("overlap_bytes must be between 1 and chunk_bytes")
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_file)
     overlap = overlap_bytes if tokenizer.load().spliceable else _LONGEST_TEXT
-    texts = pending = spread(corpus(docs, id_col, text_col))
+    texts = pending = corpus_for_python(docs, id_col, text_col)
     passes = []
     with temporary_tables(docs.sparkSession) as keep:
         while True:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import bounds_of, equal_runs, owners_of, pack, ranges, run_sums, slices, unpack
-from footfall.llm.corpus import corpus, named
+from footfall.llm.corpus import corpus_for_python, named
 from footfall.llm.linear import fit_logistic, fit_svm, sigmoid
 from footfall.llm.string_kernel import Landmarks
 from footfall.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, WordMemo, Words, gram_hashes
@@ -35,7 +35,7 @@ MAX_LANDMARKS = 4096
 # Longer sentences and words are cut into several.
 _SENTENCE_WORDS, _WORD_BYTES = 32, 32
 _STEM_BYTES = (4, 5, 6, 7, _WORD_BYTES + 1)
-_ROUNDS = 3
+_PASSES = 3
 # A toxic text gives at most so many examples; all but the first must weigh so much.
 _TOXIC_SENTENCES, _HEAVY = 3, 0.7
 # Lighter words are damped, or else chance resemblances would add up in some sentence of every long text.
@@ -78,19 +78,19 @@ def train_toxicity(
         raise ValueError(f"landmarks must be between 3 and {MAX_LANDMARKS}")
     given = labels.select(named(id_col).cast("long").alias("doc_id"), named(label_col).cast("boolean").alias("toxic"))
     with temporary_tables(docs.sparkSession):
-        sample = _sample(corpus(docs, id_col, text_col), given, sample_per_class)
+        sample = _sample(corpus_for_python(docs, id_col, text_col), given, sample_per_class)
         suspects = _suspect_words(sample, landmarks // 2)
         if not suspects:
             return ToxicityModel()
         model = ToxicityModel(*zip(*suspects))
         clean: dict[tuple[str, ...], None] = {}
-        for _ in range(_ROUNDS):
+        for _ in range(_PASSES):
             found = _examine(sample, model)
             worst_clean = [row for row in found if not row["toxic"]]
             clean |= {tuple(row["sentence"]): None for row in worst_clean}
             # The words that make clean texts look most toxic become landmarks too, so that they can be told apart.
             misleading = dict.fromkeys(row["word"] for row in worst_clean)
-            added = [word for word in misleading if word not in model.landmarks][: landmarks // 2 // _ROUNDS]
+            added = [word for word in misleading if word not in model.landmarks][: landmarks // 2 // _PASSES]
             toxic = [tuple(row["sentence"]) for row in found if row["toxic"]]
             insults = [row["word"] for row in found if row["toxic"]][::_DISGUISE_EVERY]
             disguised = [(_disguised(word, number),) for number, word in enumerate(insults)]
@@ -112,7 +112,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
                 {"doc_id": batch["doc_id"], "score": sigmoid(model.slope * evidence + model.intercept)}
             )
 
-    scores = spread(corpus(docs, id_col, text_col)).mapInArrow(score, "doc_id long, score double")
+    scores = corpus_for_python(docs, id_col, text_col).mapInArrow(score, "doc_id long, score double")
     return scores.withColumn("predicted", F.expr("int(score >= 0.5)"))
 
 

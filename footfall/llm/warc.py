@@ -30,7 +30,7 @@ from footfall.llm.arrays import slices
 from footfall.llm.corpus import named, one_row_per_id
 from footfall.llm.warc_format import IDENTICAL_PAYLOAD, Record, format_record, parse_records
 from footfall.operators.skew import lookup
-from footfall.runtime import materialize, temporary_tables
+from footfall.runtime import materialize, ship_package, temporary_tables
 from footfall.sources.storage import Folder
 
 _READ = pa.schema(
@@ -95,6 +95,7 @@ def write_archives(captures: DataFrame, folder: str, min_bytes: int = 0, file_by
     target = Folder(spark, folder)
     if target.find("*.warc*"):
         raise FileExistsError(f"{folder} already holds archives")
+    ship_package(spark.sparkContext)
     run = uuid.uuid4()
     target.write_text("_run", f"{run}\n")
     with temporary_tables(spark) as keep:
@@ -128,6 +129,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     ``payload_bytes``. ``page_id`` is null in archives from elsewhere. A response's digest is computed anew, and a
     damaged file is an error.
     """
+    ship_package(spark.sparkContext)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
     columns = ", ".join(f"{field.name} {field.type}" for field in _READ)
     records = files.selectExpr("substring_index(path, '/', -1) AS name").mapInArrow(
