@@ -30,9 +30,13 @@ _LARGEST_LOGIT = 12
 _END = ord("\n")
 _HISTORY = 8
 _TREE_NODES = 255
+_SALTS = mix(np.arange(PREDICTORS))[:, None]
+# By depth in a word: the shift that leaves of a history the word and the byte before it.
+_WORD_SHIFTS = np.arange(56, -1, -8).astype(np.uint64)
 _CACHED, _EVENTS_AT_ONCE = 1 << 14, 3 << 19
 
 _GATES = 3
+_GATE_OF_DEPTH = np.array([0, 1, 1, 1, 2], np.uint8)
 _MAP_BINS = 2 * _LARGEST_LOGIT + 1
 _FIRST_BLOCK, _LARGEST_BLOCK = 64, 4096
 _FIRST_WEIGHT, _MIXER_RATE, _LARGEST_STEP, _MAP_RATE = 0.32, 6.0, 0.15, 12.0
@@ -67,12 +71,13 @@ class ByteCode(NamedTuple):
 
     def decisions(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The steps that code these pairs, the number of the pair that each belongs to, and where each pair's begin."""
-        bounds = bounds_of(self.lengths.take(pairs))
-        owners = np.zeros(bounds[-1], np.int64)
-        owners[bounds[1:-1]] = 1
-        np.cumsum(owners, out=owners)
-        cells = (self.starts.take(pairs) - bounds[:-1]).take(owners) + np.arange(len(owners))
-        return self.steps.take(cells), owners, bounds[:-1]
+        bounds = bounds_of(_at(self.lengths, pairs))
+        opens = np.zeros(bounds[-1], np.int64)
+        opens[bounds[1:-1]] = 1
+        owners = opens.cumsum()
+        cells = _at(_at(self.starts, pairs) - bounds[:-1], owners)
+        cells += np.arange(len(cells))
+        return _at(self.steps, cells), owners, bounds[:-1]
 
 
 class ByteStream:
@@ -88,24 +93,29 @@ class ByteStream:
         padded = np.insert(letters[kept], np.repeat(bounds, _HISTORY), _END)
         self.starts, self.sizes = bounds[:-1] + _HISTORY * np.arange(len(bounds) - 1), np.diff(bounds) + 1
         self._histories = np.ndarray(len(padded) - _HISTORY, "<u8", padded, strides=1)
-        self._pairs = np.ndarray(len(padded) - _HISTORY, ">u2", padded, _HISTORY - 1, strides=1)
+        self._pairs = padded[_HISTORY - 1 : -1].astype(np.uint16) << 8 | padded[_HISTORY:]
         lengths = np.insert(lengths, words.bounds[1:], _HISTORY)
         self._words = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
         self._word_starts = bounds_of(lengths)
         self._words_before = np.insert(hashes, words.bounds[:-1], 1)
 
-    def places(self, at_once: int = _CACHED) -> Iterator[np.ndarray]:
+    def places(self) -> Iterator[np.ndarray]:
         """The places of all bytes, a bounded number at a time."""
-        for low in range(0, len(self._words), at_once):
-            first, end = self.starts.clip(low, low + at_once), (self.starts + self.sizes).clip(low, low + at_once)
+        for low in range(0, len(self._words), _CACHED):
+            first, end = self.starts.clip(low, low + _CACHED), (self.starts + self.sizes).clip(low, low + _CACHED)
             yield ranges(first, end - first)
 
     def pairs(self, places: np.ndarray) -> np.ndarray:
-        return self._pairs[places].astype(np.int64)
+        return _at(self._pairs, places).astype(np.int64)
+
+    def pair_counts(self) -> np.ndarray:
+        counts = np.bincount(self._pairs, minlength=1 << 16)
+        counts[_END << 8 | _END] -= (_HISTORY - 1) * len(self.sizes)
+        return counts
 
     def depths(self, places: np.ndarray) -> np.ndarray:
         """How many bytes of its word come before each place."""
-        return places - self._word_starts.take(self._words.take(places))
+        return places - _at(self._word_starts, _at(self._words, places))
 
     def slots(self, places: np.ndarray, depths: np.ndarray, table_bits: int) -> np.ndarray:
         """For each predictor and place, where the nodes of its context begin in the table."""
@@ -113,10 +123,10 @@ class ByteStream:
         contexts = np.empty((PREDICTORS, len(places)), np.uint64)
         for context, order in zip(contexts, ORDERS):
             np.right_shift(history, np.uint64(64 - 8 * order), out=context)
-        np.right_shift(history, (56 - 8 * depths.clip(max=7)).view(np.uint64), out=contexts[-2])
+        np.right_shift(history, _WORD_SHIFTS.take(depths, mode="clip"), out=contexts[-2])
         contexts[-2] ^= contexts[-2] >> np.uint64(29)
-        np.add(contexts[-2], self._words_before.take(self._words.take(places)), out=contexts[-1])
-        contexts += mix(np.arange(PREDICTORS))[:, None]
+        np.add(contexts[-2], _at(self._words_before, _at(self._words, places)), out=contexts[-1])
+        contexts += _SALTS
         contexts *= GOLDEN
         contexts >>= np.uint64(64 - table_bits)
         return contexts.view(np.int64)
@@ -126,23 +136,42 @@ def table_slots(table_bits: int) -> int:
     return (1 << table_bits) + 256
 
 
-def count_decisions(stream: ByteStream, code: ByteCode, table_bits: int, counts: np.ndarray) -> None:
-    """Add every decision of every predictor to ``counts``, which has a cell for each slot and bit."""
-    for places in stream.places(_EVENTS_AT_ONCE):
-        events = np.empty((PREDICTORS, len(places)), np.int64)
-        for low in range(0, len(places), _CACHED):
-            some = places[low : low + _CACHED]
-            slots = stream.slots(some, stream.depths(some), table_bits)
-            np.bitwise_or(slots << 16, stream.pairs(some), out=events[:, low : low + _CACHED])
-        # Equal events are counted first, so that only distinct ones are taken apart into decisions.
-        events.sort()
-        for ordered in events:
-            first, repeats = equal_runs(ordered)
-            for low in range(0, len(first), _CACHED):
-                distinct = ordered[first[low : low + _CACHED]]
-                steps, event, _ = code.decisions(distinct & 0xFFFF)
-                times = repeats[low : low + _CACHED].astype(counts.dtype)
-                np.add.at(counts, (2 * (distinct >> 16)).take(event) + steps, times.take(event))
+class DecisionCounter:
+    """Counts every decision of every predictor in a table with a cell for each slot and bit.
+
+    An *event* is a context's slot and a pair of bytes. Events are gathered and sorted, so that only distinct ones are
+    taken apart into decisions. One buffer serves throughout, because fresh memory is slow to touch.
+    """
+
+    def __init__(self, code: ByteCode, table_bits: int):
+        self.bytes = 0
+        self._code, self._table_bits = code, table_bits
+        self._counts = np.zeros(2 * table_slots(table_bits), np.uint32)
+        self._events, self._waiting = np.empty((PREDICTORS, _EVENTS_AT_ONCE), np.int64), 0
+
+    def add(self, stream: ByteStream) -> None:
+        for places in stream.places():
+            if self._waiting + len(places) > _EVENTS_AT_ONCE:
+                self.finish()
+            slots = stream.slots(places, stream.depths(places), self._table_bits)
+            slots <<= 16
+            np.bitwise_or(slots, stream.pairs(places), out=self._events[:, self._waiting :][:, : len(places)])
+            self._waiting += len(places)
+            self.bytes += len(places)
+
+    def finish(self) -> np.ndarray:
+        """Count the events that are still waiting, and return the table."""
+        for events in self._events[:, : self._waiting]:
+            events.sort()
+            for low in range(0, len(events), 2 * _CACHED):
+                first, repeats = equal_runs(some := events[low : low + 2 * _CACHED])
+                distinct = _at(some, first)
+                steps, event, _ = self._code.decisions(distinct & 0xFFFF)
+                cells = _at(2 * (distinct >> 16), event)
+                cells += steps
+                np.add.at(self._counts, cells, _at(repeats.astype(np.uint32), event))
+        self._waiting = 0
+        return self._counts
 
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
@@ -166,10 +195,10 @@ class MixingModel(NamedTuple):
             places = ranges(stream.starts[texts] + done, sizes)
             depths = stream.depths(places)
             # Nothing is learnt within a block, so its bytes can be ordered by gate, and under each by text.
-            gates = ((depths + 2) // 3).clip(max=_GATES - 1).astype(np.uint8)
+            gates = _GATE_OF_DEPTH.take(depths, mode="clip")
             order = np.argsort(gates, kind="stable")
-            lanes = (np.repeat(texts * _GATES, sizes) + gates).take(order)
-            inputs, signs, starts = self._predict(stream, places.take(order), depths.take(order))
+            lanes = _at(np.repeat(texts * _GATES, sizes) + gates, order)
+            inputs, signs, starts = self._predict(stream, _at(places, order), _at(depths, order))
             firsts, _ = equal_runs(lanes)
             learner.code_and_learn(inputs, signs, lanes[firsts], starts[firsts])
             done += block
@@ -181,9 +210,9 @@ class MixingModel(NamedTuple):
         nodes = (steps >> 1).astype(np.int64)
         inputs = np.empty((PREDICTORS, len(byte)), np.float32)
         for row, slots in zip(inputs, stream.slots(places, depths, self.table_bits)):
-            cells = slots.take(byte)
+            cells = _at(slots, byte)
             cells += nodes
-            row[:] = self.table.take(cells)
+            row[:] = _at(self.table, cells)
         return inputs, ((steps & 1) * 2 - 1).astype(np.float32), starts
 
 
@@ -200,19 +229,26 @@ class _Learner:
     def code_and_learn(self, inputs: np.ndarray, signs: np.ndarray, lanes: np.ndarray, starts: np.ndarray) -> None:
         """Charge a block of decisions, in which each of ``lanes`` has one run, to their texts, and then adapt."""
         sizes, texts = np.diff(starts, append=len(signs)), lanes // _GATES
-        mixed = np.zeros(len(signs), np.float32)
-        for row, weights in zip(inputs, self._weights[:, lanes] / _LOGIT_UNIT):
-            mixed += np.repeat(weights, sizes) * row
+        mixed = np.einsum("pd,pd->d", np.repeat(self._weights[:, lanes] / _LOGIT_UNIT, sizes, axis=1), inputs)
         mixed.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=mixed)
-        bins = np.repeat(texts * _MAP_BINS, sizes) + (mixed + np.float32(_LARGEST_LOGIT + 0.5)).astype(np.int32)
-        mixed += self._corrections.take(bins)
-
-        odds_against = np.exp(-signs * mixed)
-        np.add.at(self.nats, texts, np.add.reduceat(np.log1p(odds_against), starts))
-        errors = signs * odds_against / (1 + odds_against)
-
-        self._seen[lanes] = (self._seen[lanes] + sizes).clip(max=4 * sizes + 4 * _PRIOR_DECISIONS)
-        gradients = np.add.reduceat(inputs * errors, starts, axis=1) / _LOGIT_UNIT
+        bins = np.repeat(texts * _MAP_BINS, sizes)
+        bins += (mixed + np.float32(_LARGEST_LOGIT + 0.5)).astype(np.int32)
+        mixed += _at(self._corrections, bins)
+
+        # In place, the log-odds become those against the bit that came, then one over its probability, then the error.
+        mixed *= -signs
+        inverse = np.exp(mixed, out=mixed)
+        inverse += 1
+        np.add.at(self.nats, texts, np.add.reduceat(np.log(inverse), starts).astype(float))
+        errors = np.subtract(signs, np.divide(signs, inverse, out=inverse), out=inverse)
+
+        self._seen[lanes] = np.minimum(self._seen[lanes] + sizes, 4 * (sizes + _PRIOR_DECISIONS))
+        gradients = np.add.reduceat(np.multiply(inputs, errors, out=inputs), starts, axis=1) / _LOGIT_UNIT
         self._weights[:, lanes] += (_MIXER_RATE * gradients / self._seen[lanes]).clip(-_LARGEST_STEP, _LARGEST_STEP)
         surprises = np.bincount(bins, errors, self._corrections.size).reshape(-1, _MAP_BINS)
         self._corrections += _MAP_RATE * surprises / self._seen.reshape(-1, _GATES).sum(axis=1, keepdims=True)
+
+
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]`` for places that are known to exist, without the cost of checking them."""
+    return values.take(places, mode="wrap")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import equal_runs, run_sums, slices, unpack
-from footfall.llm.context_mixing import ByteCode, ByteStream, MixingModel, count_decisions, log_odds, table_slots
+from footfall.llm.context_mixing import ByteCode, ByteStream, DecisionCounter, MixingModel, log_odds, table_slots
 from footfall.llm.corpus import corpus_for_python
 from footfall.llm.words import Words
 from footfall.operators.skew import lookup
@@ -126,9 +126,7 @@ def _count_words_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for batch in slices(batches):
         words = Words(batch["text"])
         waiting.append(words.hashes())
-        stream = ByteStream(words, waiting[-1])
-        for places in stream.places(1 << 18):
-            pairs += np.bincount(stream.pairs(places), minlength=len(pairs))
+        pairs += ByteStream(words, waiting[-1]).pair_counts()
         if sum(map(len, waiting)) >= _WORDS_AT_ONCE:
             yield counted_words(waiting)
     if waiting:
@@ -138,17 +136,17 @@ def _count_words_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 def _count_contexts(batches: Iterator[pa.RecordBatch], code: Broadcast, table_bits: int) -> Iterator[pa.RecordBatch]:
     """A task's decision counts in compressed blocks. They are sent off before a 32-bit cell could overflow."""
-    remaining = slices(batches, 5 << 18)
+    remaining = slices(batches, 1 << 18)
     while True:
-        counts, seen = np.zeros(2 * table_slots(table_bits), np.uint32), 0
+        counter = DecisionCounter(code.value, table_bits)
         for batch in remaining:
             words = Words(batch["text"])
-            stream = ByteStream(words, words.hashes())
-            count_decisions(stream, code.value, table_bits, counts)
-            if (seen := seen + stream.sizes.sum()) >= 1 << 30:
+            counter.add(ByteStream(words, words.hashes()))
+            if counter.bytes >= 1 << 30:
                 break
-        if not seen:
+        if not counter.bytes:
             return
+        counts = counter.finish()
         for block, start in enumerate(range(0, len(counts), _BLOCK_CELLS)):
             yield pa.record_batch(_block_row(block, counts[start : start + _BLOCK_CELLS]))
 

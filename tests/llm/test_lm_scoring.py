@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from footfall.llm import queries
-from footfall.llm.context_mixing import PREDICTORS, ByteCode, ByteStream, count_decisions, log_odds, table_slots
+from footfall.llm.context_mixing import PREDICTORS, ByteCode, ByteStream, DecisionCounter, log_odds
 from footfall.llm.lm_scoring import score_texts, train_language_model
 from footfall.llm.words import Words
 from tests.llm import plain
@@ -44,10 +44,10 @@ def test_query_matches_a_plain_unigram_model(spark, folder):
 
 def test_tables_added_up_in_spark_equal_one_count_of_everything(model, split):
     mixing, everything = model.mixing, stream(list(split[0].values()))
-    counts = np.zeros(2 * table_slots(mixing.table_bits), np.uint32)
-    count_decisions(everything, mixing.code, mixing.table_bits, counts)
-    decisions = sum(mixing.code.lengths[everything.pairs(places)].sum() for places in everything.places())
-    assert counts.sum() == PREDICTORS * decisions
+    counter = DecisionCounter(mixing.code, mixing.table_bits)
+    counter.add(everything)
+    counts = counter.finish()
+    assert counts.sum() == PREDICTORS * mixing.code.lengths @ everything.pair_counts()
     assert np.array_equal(log_odds(counts), mixing.table)
 
 
