@@ -18,7 +18,7 @@ from footfall.functions.events import session_key
 from footfall.functions.funnel import purchases_of
 from footfall.functions.times import MINUTE_MICROS, elapsed_seconds, event_date
 from footfall.operators import spans
-from footfall.operators.spans import SLICE_KEY
+from footfall.operators.spans import SLICE_KEY, USER_DAY
 from footfall.rules import SESSION_KEY, SessionRules
 
 SUMMARY_COLUMNS = (
@@ -37,19 +37,18 @@ def sessionize(events: DataFrame, rules: SessionRules = SessionRules(), split_on
 
     Without ``split_on_day`` the sessions are those of ``sessions_across_midnight``.
     """
-    sliced = spans.with_bounded_slices(events, rules)
-    bounds = sliced.groupBy(*SLICE_KEY).agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"))
-    numbered = spans.number_sessions(bounds, rules.timeout_micros).withColumn("session_id", session_key(*SESSION_KEY))
     if not split_on_day:
-        numbered = _renumber_across_midnight(numbered, rules)
-    # The window and the join share one shuffle and one sort of the events.
-    ordered = sliced.withColumn("lag_ts", F.lag("ts").over(Window.partitionBy(*SLICE_KEY).orderBy("ts", "path")))
-    linked = ordered.join(numbered, list(SLICE_KEY)).withColumn("previous_ts", F.coalesce("lag_ts", "previous_ts"))
-    columns = {
-        "gap_min": elapsed_seconds("previous_ts", "ts") / 60,
-        "is_new_session": spans.starts_session("previous_ts", "ts", rules.timeout_micros),
-    }
-    return linked.withColumns(columns).drop("slice_no", "start_ts", "end_ts", "lag_ts", "previous_ts")
+        return _with_gaps(_numbered_by_slice(spans.with_bounded_slices(events, rules), rules, False), rules)
+    # An ordinary user's day fits one window. Only the days of busy users pay for slices and a join.
+    ordinary, busy = spans.split_crowded(events.withColumn("date", event_date("ts")), USER_DAY, rules)
+    in_day = Window.partitionBy(*USER_DAY).orderBy("ts", "path")
+    starts = F.count_if(spans.starts_session("previous_ts", "ts", rules.timeout_micros))
+    numbered = (
+        ordinary.withColumn("previous_ts", F.lag("ts").over(in_day))
+        .withColumn("session_idx", starts.over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("session_id", session_key(*SESSION_KEY))
+    )
+    return _with_gaps(numbered.unionByName(_numbered_by_slice(spans.with_fine_slices(busy, rules), rules, True)), rules)
 
 
 def build_sessions(events: DataFrame, rules: SessionRules = SessionRules(), purchases: bool = True) -> DataFrame:
@@ -62,8 +61,10 @@ def build_sessions(events: DataFrame, rules: SessionRules = SessionRules(), purc
 
 def sessions_of_gold(gold: DataFrame, rules: SessionRules = SessionRules()) -> DataFrame:
     """Like ``build_sessions``, for events that already know their session. The timeout plays no part."""
-    pieces = spans.to_spans(spans.mark_crowded(gold, SESSION_KEY, rules), [*SESSION_KEY, "second"], rules)
-    return describe_sessions(spans.merge_spans(pieces, SESSION_KEY, rules), rules)
+    ordinary, long = spans.split_crowded(gold, SESSION_KEY, rules)
+    pieces = spans.to_spans(spans.with_fine_slices(long, rules), [*SESSION_KEY, "slice_no"], rules)
+    whole = spans.to_spans(ordinary, SESSION_KEY, rules).unionByName(spans.merge_spans(pieces, SESSION_KEY, rules))
+    return describe_sessions(whole, rules)
 
 
 def sessions_across_midnight(events: DataFrame, rules: SessionRules = SessionRules()) -> DataFrame:
@@ -114,6 +115,26 @@ def describe_sessions(session_spans: DataFrame, rules: SessionRules, keep: Seque
     )
 
 
+def _numbered_by_slice(sliced: DataFrame, rules: SessionRules, split_on_day: bool) -> DataFrame:
+    """Add ``previous_ts``, ``session_idx`` and ``session_id`` to sliced events, with windows over one slice each."""
+    bounds = sliced.groupBy(*SLICE_KEY).agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"))
+    numbered = spans.number_sessions(bounds, rules.timeout_micros).withColumn("session_id", session_key(*SESSION_KEY))
+    if not split_on_day:
+        numbered = _renumber_across_midnight(numbered, rules)
+    # The window and the join share one shuffle and one sort of the events.
+    ordered = sliced.withColumn("lag_ts", F.lag("ts").over(Window.partitionBy(*SLICE_KEY).orderBy("ts", "path")))
+    linked = ordered.join(numbered, list(SLICE_KEY)).withColumn("previous_ts", F.coalesce("lag_ts", "previous_ts"))
+    return linked.drop("slice_no", "start_ts", "end_ts", "lag_ts")
+
+
+def _with_gaps(numbered: DataFrame, rules: SessionRules) -> DataFrame:
+    columns = {
+        "gap_min": elapsed_seconds("previous_ts", "ts") / 60,
+        "is_new_session": spans.starts_session("previous_ts", "ts", rules.timeout_micros),
+    }
+    return numbered.withColumns(columns).drop("previous_ts")
+
+
 def _session_spans(events: DataFrame, rules: SessionRules, purchases: bool = True) -> DataFrame:
     return spans.join_into_sessions(spans.slice_events(events, rules, purchases), rules)
 

@@ -32,25 +32,26 @@ def with_slices(events: DataFrame, width_micros: int) -> DataFrame:
     return events.withColumns({"date": event_date("ts"), "slice_no": F.floor(micros_of_day("ts") / width_micros)})
 
 
+def with_fine_slices(events: DataFrame, rules: SessionRules) -> DataFrame:
+    """``with_slices`` of a second at most, which a task can hold however busy a user is."""
+    return with_slices(events, min(SECOND_MICROS, rules.timeout_micros))
+
+
 def with_bounded_slices(events: DataFrame, rules: SessionRules) -> DataFrame:
-    """``with_slices`` no longer than the timeout, and narrow enough for a task to hold any one of them."""
-    sliced = mark_crowded(with_slices(events, rules.timeout_micros), SLICE_KEY, rules)
+    """``with_slices`` no longer than the timeout, of which the crowded ones are cut into seconds."""
+    sliced = with_slices(events, rules.timeout_micros)
+    marked = lookup(sliced, _crowded(sliced, SLICE_KEY, rules).withColumn("crowded", F.lit(True)), SLICE_KEY, "left")
+    second = F.when(F.col("crowded"), F.floor(micros_of_day("ts") / SECOND_MICROS))
     # A slice is renumbered by the time at which it starts, so that wide and narrow ones keep their order.
-    start = F.greatest(F.col("slice_no") * rules.timeout_micros, F.col("second") * SECOND_MICROS)
-    return sliced.withColumn("slice_no", start).drop("second")
-
+    start = F.greatest(F.col("slice_no") * rules.timeout_micros, second * SECOND_MICROS)
+    return marked.withColumn("slice_no", start).select(*sliced.columns)
 
-def mark_crowded(events: DataFrame, keys: Sequence[str], rules: SessionRules) -> DataFrame:
-    """Add the ``second`` of the day to the events of each key that has more than ``slice_rows``; null to the rest.
 
-    Keys are counted exactly, so a burst is found however short it is, and no one else's events are affected. The few
-    crowded keys are stored first, which lets Spark see how small their table is.
-    """
-    crowded = materialize(events.groupBy(*keys).count().where(f"count > {rules.slice_rows}"))
-    marked = lookup(events, crowded.selectExpr(*keys, "true AS crowded"), keys, "left")
-    return marked.select(
-        *events.columns, F.when(F.col("crowded"), F.floor(micros_of_day("ts") / SECOND_MICROS)).alias("second")
-    )
+def split_crowded(events: DataFrame, keys: Sequence[str], rules: SessionRules) -> tuple[DataFrame, DataFrame]:
+    """The events of the keys that have at most ``slice_rows`` of them, and those of the other keys."""
+    crowded = _crowded(events, keys, rules)
+    ordinary, busy = (lookup(events, crowded, keys, how).select(*events.columns) for how in ("left_anti", "left_semi"))
+    return ordinary, busy
 
 
 def slice_events(events: DataFrame, rules: SessionRules, purchases: bool = True) -> DataFrame:
@@ -126,6 +127,15 @@ def starts_session(previous_ts: str, ts: str, timeout_micros: int) -> Column:
     return F.coalesce(elapsed_micros(previous_ts, ts) > timeout_micros, F.lit(True))
 
 
+def _crowded(events: DataFrame, keys: Sequence[str], rules: SessionRules) -> DataFrame:
+    """The keys with more than ``slice_rows`` events.
+
+    They are counted exactly, so a burst is found however short it is, and no one else's events are affected. They are
+    stored, which lets Spark see how small their table is.
+    """
+    return materialize(events.groupBy(*keys).count().where(f"count > {rules.slice_rows}").drop("count"))
+
+
 def _funnel_effect(steps: Sequence[str]) -> Column:
     """Aggregate a group's visits to funnel pages into their effect. Other pages are not even collected."""
     by_path = sorted(steps)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.times import SECOND_MICROS, day_start
+from footfall.functions.times import day_start
 from footfall.operators import spans
 from footfall.operators.sessions import describe_sessions
 from footfall.rules import EVENT_FIELDS, SessionRules
@@ -84,7 +84,7 @@ class SessionStream:
 
     def _sessions(self, settled: DataFrame, handover: Handover) -> DataFrame:
         # Slicing everyone by second spares each batch the job that finds out who is crowded.
-        sliced = spans.with_slices(settled, min(SECOND_MICROS, self.rules.timeout_micros))
+        sliced = spans.with_fine_slices(settled, self.rules)
         pieces = spans.to_spans(sliced, spans.SLICE_KEY, self.rules).drop("slice_no")
         return spans.join_into_sessions(handover.add_to(pieces, "sessions/status=open"), self.rules)
 

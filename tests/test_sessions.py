@@ -125,11 +125,11 @@ def test_a_burst_is_split_and_nobody_else_is(spark):
     burst = spark.range(120_000).selectExpr("'guest' AS user_id", "timestamp_millis(id * 5) AS ts")
     crawlers = spark.range(40 * 400).selectExpr("string(id % 40) AS user_id", "timestamp_seconds(id * 5) AS ts")
     rules = SessionRules(slice_rows=500)
-    marked = spans.mark_crowded(
-        sessionize(burst.union(crawlers).withColumn("path", F.lit("/")), rules), SESSION_KEY, rules
-    )
-    sizes = marked.groupBy(*SESSION_KEY, "second").count()
-    assert_same(sizes.selectExpr("user_id = 'guest'", "count").distinct(), [(True, 200), (False, 400)])
+    gold = sessionize(burst.union(crawlers).withColumn("path", F.lit("/")), rules)
+    ordinary, long = spans.split_crowded(gold, SESSION_KEY, rules)
+    assert ordinary.count() == crawlers.count()
+    sizes = spans.with_fine_slices(long, rules).groupBy(*spans.SLICE_KEY).count()
+    assert_same(sizes.select("user_id", "count").distinct(), [("guest", 200)])
 
 
 @pytest.mark.parametrize("long_chars", [1, 300])
