@@ -1,7 +1,8 @@
 """A logistic context-mixing model of bytes, evaluated on many texts in lock step.
 
 A text is its words, each followed by a space, and then a line feed for its end. Every byte is coded as a few binary
-decisions, by a Huffman code that depends on the byte before it. That takes less than half as many as its eight bits.
+decisions, by a Huffman code that depends on the two bytes before it. That takes about a third as many as its eight
+bits, and makes the code itself the model of short contexts.
 
 Each predictor hashes one kind of context, with the place in the code tree, into a table of log-odds counted over the
 corpus. A mixer adds up the predictors' log-odds with weights that are gated by the place in the word, and an adaptive
@@ -20,8 +21,8 @@ import numpy as np
 from footfall.llm.arrays import GOLDEN, bounds_of, equal_runs, mix, ranges
 from footfall.llm.words import SPACE, Words
 
-# The predictors see so many bytes; two more see the word so far, without and with the word before it.
-ORDERS = (2, 4)
+# One predictor sees so many bytes; two more see the word so far, without and with the word before it.
+ORDERS = (4,)
 PREDICTORS = len(ORDERS) + 2
 
 # Log-odds are stored in one byte, in these fractions.
@@ -30,6 +31,8 @@ _LARGEST_LOGIT = 12
 _END = ord("\n")
 _HISTORY = 8
 _TREE_NODES = 255
+# The most frequent pairs of bytes have a code of their own; after the others, the last byte alone picks it.
+_TREES, _SYMBOL_BITS = 1024, 18
 _SALTS = mix(np.arange(PREDICTORS))[:, None]
 # By depth in a word: the shift that leaves of a history the word and the byte before it.
 _WORD_SHIFTS = np.arange(56, -1, -8).astype(np.uint64)
@@ -39,43 +42,56 @@ _GATES = 3
 _GATE_OF_DEPTH = np.array([0, 1, 1, 1, 2], np.uint8)
 _MAP_BINS = 2 * _LARGEST_LOGIT + 1
 _FIRST_BLOCK, _LARGEST_BLOCK = 64, 4096
-_FIRST_WEIGHT, _MIXER_RATE, _LARGEST_STEP, _MAP_RATE = 0.32, 6.0, 0.15, 12.0
+_FIRST_WEIGHT, _MIXER_RATE, _LARGEST_STEP, _MAP_RATE = 0.36, 6.0, 0.15, 12.0
 # Rates fall with the number of decisions seen, from this many on.
 _PRIOR_DECISIONS = 400
 
 
 class ByteCode(NamedTuple):
-    """For each pair ``256 * previous + byte``, a run of ``steps``, each ``2 * node + bit`` in the code tree."""
+    """Code ``trees`` by the two bytes before. A *symbol*, ``256 * tree + byte``, has a run of ``steps``, each of
+    which is ``2 * node + bit``."""
 
+    trees: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
     steps: np.ndarray
 
     @classmethod
-    def huffman(cls, pair_counts: np.ndarray) -> ByteCode:
-        """A complete code for 65,536 pair counts. Nodes are numbered from the root, so busy ones lie together."""
-        above = np.full((256, 256 + _TREE_NODES), -1)
-        for previous, counts in enumerate(pair_counts.reshape(256, 256).tolist()):
+    def huffman(cls, triples: np.ndarray, frequencies: np.ndarray) -> ByteCode:
+        """Complete codes for these runs of three bytes. Nodes are numbered from the root, so busy ones lie together."""
+        trees, by_pair = np.arange(1 << 16) & 0xFF, np.bincount(triples >> 8, frequencies, 1 << 16)
+        # At the start of a word, the word predictors know only the last byte, so no more may pick the tree.
+        by_pair[(trees == SPACE) | (trees == _END)] = 0
+        frequent = np.argsort(-by_pair, kind="stable")[: min(_TREES - 256, np.count_nonzero(by_pair))]
+        trees[frequent] = 256 + np.arange(len(frequent))
+        by_symbol = np.bincount(trees[triples >> 8] << 8 | triples & 0xFF, frequencies, (256 + len(frequent)) << 8)
+        by_symbol[: 1 << 16] = np.bincount(triples & 0xFFFF, frequencies, 1 << 16)
+
+        above = np.full((256 + len(frequent), 256 + _TREE_NODES), -1, np.int16)
+        for tree, counts in enumerate(by_symbol.reshape(-1, 256).tolist()):
             heap = [(count + 1 / 256, byte) for byte, count in enumerate(counts)]
             heapq.heapify(heap)
             for node in reversed(range(_TREE_NODES)):
                 (rarer, zero), (commoner, one) = heapq.heappop(heap), heapq.heappop(heap)
-                above[previous, zero], above[previous, one] = 2 * node, 2 * node + 1
+                above[tree, zero], above[tree, one] = 2 * node, 2 * node + 1
                 heapq.heappush(heap, (rarer + commoner, 256 + node))
         levels = [above[:, :256]]
         while (levels[-1] >= 0).any():
             levels.append(np.take_along_axis(above, 256 + levels[-1].clip(min=0) // 2, axis=1))
-        paths = np.stack(levels, axis=2, dtype=np.int16).reshape(1 << 16, -1)
+        paths = np.stack(levels, axis=2).reshape(len(by_symbol), -1)
         lengths = (paths >= 0).sum(axis=1)
-        return cls(bounds_of(lengths)[:-1], lengths, paths[paths >= 0])
+        return cls(trees, bounds_of(lengths)[:-1], lengths, paths[paths >= 0])
 
-    def decisions(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The steps that code these pairs, the number of the pair that each belongs to, and where each pair's begin."""
-        bounds = bounds_of(_at(self.lengths, pairs))
+    def symbols(self, triples: np.ndarray) -> np.ndarray:
+        return _at(self.trees, triples >> 8) << 8 | triples & 0xFF
+
+    def decisions(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The steps that code these symbols, the symbol that each belongs to, and where each symbol's begin."""
+        bounds = bounds_of(_at(self.lengths, symbols))
         opens = np.zeros(bounds[-1], np.int64)
         opens[bounds[1:-1]] = 1
         owners = opens.cumsum()
-        cells = _at(_at(self.starts, pairs) - bounds[:-1], owners)
+        cells = _at(_at(self.starts, symbols) - bounds[:-1], owners)
         cells += np.arange(len(cells))
         return _at(self.steps, cells), owners, bounds[:-1]
 
@@ -93,7 +109,7 @@ class ByteStream:
         padded = np.insert(letters[kept], np.repeat(bounds, _HISTORY), _END)
         self.starts, self.sizes = bounds[:-1] + _HISTORY * np.arange(len(bounds) - 1), np.diff(bounds) + 1
         self._histories = np.ndarray(len(padded) - _HISTORY, "<u8", padded, strides=1)
-        self._pairs = padded[_HISTORY - 1 : -1].astype(np.uint16) << 8 | padded[_HISTORY:]
+        self._triples = np.ndarray(len(padded) - _HISTORY, ">u4", padded, _HISTORY - 3, strides=1) & 0xFFFFFF
         lengths = np.insert(lengths, words.bounds[1:], _HISTORY)
         self._words = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
         self._word_starts = bounds_of(lengths)
@@ -105,13 +121,15 @@ class ByteStream:
             first, end = self.starts.clip(low, low + _CACHED), (self.starts + self.sizes).clip(low, low + _CACHED)
             yield ranges(first, end - first)
 
-    def pairs(self, places: np.ndarray) -> np.ndarray:
-        return _at(self._pairs, places).astype(np.int64)
+    def triples(self, places: np.ndarray) -> np.ndarray:
+        """The byte at each place, below the two before it."""
+        return _at(self._triples, places).astype(np.int64)
 
-    def pair_counts(self) -> np.ndarray:
-        counts = np.bincount(self._pairs, minlength=1 << 16)
-        counts[_END << 8 | _END] -= (_HISTORY - 1) * len(self.sizes)
-        return counts
+    def triple_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        coded = np.delete(self._triples, ranges(self.starts + self.sizes, np.full(len(self.sizes), _HISTORY - 1)))
+        coded.sort()
+        first, counts = equal_runs(coded)
+        return coded[first].astype(np.int64), counts
 
     def depths(self, places: np.ndarray) -> np.ndarray:
         """How many bytes of its word come before each place."""
@@ -139,23 +157,24 @@ def table_slots(table_bits: int) -> int:
 class DecisionCounter:
     """Counts every decision of every predictor in a table with a cell for each slot and bit.
 
-    An *event* is a context's slot and a pair of bytes. Events are gathered and sorted, so that only distinct ones are
+    An *event* is a context's slot and a symbol. Events are gathered and sorted, so that only distinct ones are
     taken apart into decisions. One buffer serves throughout, because fresh memory is slow to touch.
     """
 
     def __init__(self, code: ByteCode, table_bits: int):
         self.bytes = 0
         self._code, self._table_bits = code, table_bits
-        self._counts = np.zeros(2 * table_slots(table_bits), np.uint32)
-        self._events, self._waiting = np.empty((PREDICTORS, _EVENTS_AT_ONCE), np.int64), 0
+        self._counts = _zeros(2 * table_slots(table_bits), np.uint32)
+        self._events, self._waiting = _zeros(PREDICTORS * _EVENTS_AT_ONCE, np.int64).reshape(PREDICTORS, -1), 0
 
     def add(self, stream: ByteStream) -> None:
         for places in stream.places():
             if self._waiting + len(places) > _EVENTS_AT_ONCE:
                 self.finish()
             slots = stream.slots(places, stream.depths(places), self._table_bits)
-            slots <<= 16
-            np.bitwise_or(slots, stream.pairs(places), out=self._events[:, self._waiting :][:, : len(places)])
+            slots <<= _SYMBOL_BITS
+            symbols = self._code.symbols(stream.triples(places))
+            np.bitwise_or(slots, symbols, out=self._events[:, self._waiting :][:, : len(places)])
             self._waiting += len(places)
             self.bytes += len(places)
 
@@ -166,8 +185,8 @@ class DecisionCounter:
             for low in range(0, len(events), 2 * _CACHED):
                 first, repeats = equal_runs(some := events[low : low + 2 * _CACHED])
                 distinct = _at(some, first)
-                steps, event, _ = self._code.decisions(distinct & 0xFFFF)
-                cells = _at(2 * (distinct >> 16), event)
+                steps, event, _ = self._code.decisions(distinct & (1 << _SYMBOL_BITS) - 1)
+                cells = _at(2 * (distinct >> _SYMBOL_BITS), event)
                 cells += steps
                 np.add.at(self._counts, cells, _at(repeats.astype(np.uint32), event))
         self._waiting = 0
@@ -206,7 +225,7 @@ class MixingModel(NamedTuple):
 
     def _predict(self, stream: ByteStream, places: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, ...]:
         """For the decisions of these bytes: each predictor's table entry, the bit as a sign, and each byte's first."""
-        steps, byte, starts = self.code.decisions(stream.pairs(places))
+        steps, byte, starts = self.code.decisions(self.code.symbols(stream.triples(places)))
         nodes = (steps >> 1).astype(np.int64)
         inputs = np.empty((PREDICTORS, len(byte)), np.float32)
         for row, slots in zip(inputs, stream.slots(places, depths, self.table_bits)):
@@ -252,3 +271,8 @@ class _Learner:
 def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """``values[places]`` for places that are known to exist, without the cost of checking them."""
     return values.take(places, mode="wrap")
+
+
+def _zeros(size: int, dtype: type) -> np.ndarray:
+    """``np.zeros`` would ask for huge pages, which virtual machines can be very slow to provide."""
+    return np.frombuffer(bytearray(size * np.dtype(dtype).itemsize), dtype)

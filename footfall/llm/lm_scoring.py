@@ -29,6 +29,8 @@ from footfall.operators.skew import lookup
 from footfall.runtime import materialize, temporary_tables
 
 _LEAST_TABLE_BITS = 16
+# The most frequent runs of three bytes shape the byte code. It is complete, so all others have a code too.
+_CODED_TRIPLES = 1 << 18
 _BLOCK_CELLS = 1 << 16
 _TASKS_PER_SUM = 512
 _WORDS_AT_ONCE = 1 << 22
@@ -52,12 +54,12 @@ def train_language_model(
     spark = docs.sparkSession
     texts = corpus_for_python(docs, id_col, text_col)
     with temporary_tables(spark) as keep:
-        found = texts.select("text").mapInArrow(_count_words_and_pairs, "is_pair boolean, key long, count long")
-        counted = keep(found.groupBy("is_pair", "key").agg(F.expr("sum(count) AS count")))
-        vocabulary = counted.where("NOT is_pair").selectExpr("key AS word", "count")
+        found = texts.select("text").mapInArrow(_count_words_and_triples, "is_triple boolean, key long, count long")
+        counted = keep(found.groupBy("is_triple", "key").agg(F.expr("sum(count) AS count")))
+        vocabulary = counted.where("NOT is_triple").selectExpr("key AS word", "count")
         words, distinct = vocabulary.agg(F.expr("nvl(sum(count), 0)"), F.count("*")).first()
-        pairs = counted.where("is_pair").toArrow()
-        code = ByteCode.huffman(np.bincount(pairs["key"].to_numpy(), pairs["count"].to_numpy(), 1 << 16))
+        triples = counted.where("is_triple").orderBy(F.desc("count"), "key").limit(_CODED_TRIPLES).toArrow()
+        code = ByteCode.huffman(triples["key"].to_numpy(), triples["count"].to_numpy())
 
         table_bits = min(max_table_bits, max(_LEAST_TABLE_BITS, (64 * distinct).bit_length()))
         count = partial(_count_contexts, code=spark.sparkContext.broadcast(code), table_bits=table_bits)
@@ -109,11 +111,11 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
         )
 
 
-def _count_words_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's counts of words, and of the pairs of neighbouring bytes from which the byte code is made."""
+def _count_words_and_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's counts of words, and of the runs of three bytes from which the byte code is made."""
 
-    def counted(is_pair: bool, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"is_pair": np.full(len(keys), is_pair), "key": keys, "count": counts})
+    def counted(is_triple: bool, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"is_triple": np.full(len(keys), is_triple), "key": keys, "count": counts})
 
     def counted_words(hashes: list[np.ndarray]) -> pa.RecordBatch:
         ordered = np.concatenate(hashes).view(np.int64)
@@ -122,16 +124,15 @@ def _count_words_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         first, counts = equal_runs(ordered)
         return counted(False, ordered[first], counts)
 
-    pairs, waiting = np.zeros(1 << 16, np.int64), []
-    for batch in slices(batches):
+    waiting = []
+    for batch in slices(batches, 1 << 19):
         words = Words(batch["text"])
         waiting.append(words.hashes())
-        pairs += ByteStream(words, waiting[-1]).pair_counts()
+        yield counted(True, *ByteStream(words, waiting[-1]).triple_counts())
         if sum(map(len, waiting)) >= _WORDS_AT_ONCE:
             yield counted_words(waiting)
     if waiting:
         yield counted_words(waiting)
-    yield counted(True, np.flatnonzero(pairs), pairs[pairs > 0])
 
 
 def _count_contexts(batches: Iterator[pa.RecordBatch], code: Broadcast, table_bits: int) -> Iterator[pa.RecordBatch]:

@@ -47,7 +47,8 @@ def test_tables_added_up_in_spark_equal_one_count_of_everything(model, split):
     counter = DecisionCounter(mixing.code, mixing.table_bits)
     counter.add(everything)
     counts = counter.finish()
-    assert counts.sum() == PREDICTORS * mixing.code.lengths @ everything.pair_counts()
+    triples, frequencies = everything.triple_counts()
+    assert counts.sum() == PREDICTORS * mixing.code.lengths[mixing.code.symbols(triples)] @ frequencies
     assert np.array_equal(log_odds(counts), mixing.table)
 
 
@@ -67,9 +68,13 @@ def test_word_order_counts(model, split):
     assert (model.mixing.code_lengths(stream(texts)) < model.mixing.code_lengths(stream(backwards))).all()
 
 
-def test_the_mixer_adapts_within_a_text(model):
-    first_forty, many, forty_more = model.mixing.code_lengths(stream(["thq erz " * times for times in (40, 400, 440)]))
-    assert forty_more - many < 0.9 * first_forty
+def test_the_mixer_adapts_within_a_text(model, split, monkeypatch):
+    odd, held_out = stream(["thq erz " * 400]), stream(split[1])
+    adapting = [model.mixing.code_lengths(each).sum() for each in (odd, held_out)]
+    for rate in ("_MIXER_RATE", "_MAP_RATE"):
+        monkeypatch.setattr(f"footfall.llm.context_mixing.{rate}", 0.0)
+    frozen = [model.mixing.code_lengths(each).sum() for each in (odd, held_out)]
+    assert adapting[0] < 0.9 * frozen[0] and adapting[1] < 0.97 * frozen[1]
 
 
 def test_a_score_does_not_depend_on_other_texts(model, split):
@@ -86,8 +91,9 @@ def test_probabilities_of_different_texts_add_up_to_at_most_one(model):
 
 
 def test_the_byte_code_is_complete():
-    code = ByteCode.huffman(np.random.default_rng(0).zipf(1.5, 1 << 16) - 1)
-    assert np.exp2(-code.lengths.astype(float)).reshape(256, 256).sum(axis=1) == pytest.approx(1)
+    rng = np.random.default_rng(0)
+    code = ByteCode.huffman(rng.integers(0, 1 << 24, 1 << 16), rng.zipf(1.5, 1 << 16))
+    assert np.exp2(-code.lengths.astype(float)).reshape(-1, 256).sum(axis=1) == pytest.approx(1)
 
 
 def test_a_model_without_training_text_knows_nothing(spark):
