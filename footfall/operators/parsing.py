@@ -22,27 +22,29 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataF
 
     Adds ``payload``, which is null unless the line is exactly one JSON object, and one column per field,
     which is null unless the object holds a string there. Of a repeated key the last value counts.
+    ``extra`` maps every other top-level key to the JSON text of its value.
     A byte order mark before a line is dropped, as Spark drops the one before a file.
     """
     stripped = strip(F.expr("trim(LEADING '\ufeff' FROM line)"))
     parsed = evaluate_once(lines.withColumn("line", stripped), payload=strict_json.parse_object("line"))
-    return parsed.withColumns({name: strict_json.string_at("payload", name) for name in fields})
+    columns = {name: strict_json.string_at("payload", name) for name in fields}
+    return parsed.withColumns(columns | {"extra": strict_json.other_entries("line", "payload", fields)})
 
 
-def bronze_rows(parsed: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
-    """The JSON objects among parsed lines. ``extra`` maps every other top-level key to its value's JSON text."""
-    objects = parsed.where("payload IS NOT NULL")
-    return objects.withColumn("extra", strict_json.other_entries("line", "payload", fields)).drop("line", "payload")
+def bronze_rows(parsed: DataFrame) -> DataFrame:
+    """The JSON objects among parsed lines."""
+    return parsed.where("payload IS NOT NULL").drop("line", "payload")
 
 
 def parse_ndjson(lines: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """One bronze row per line that is a JSON object."""
-    return bronze_rows(parse_lines(lines, fields), fields)
+    return bronze_rows(parse_lines(lines, fields))
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
     """The parsed lines that are neither blank nor a JSON object, with their ``reason``."""
-    return parsed.where("payload IS NULL AND line != ''").withColumn("reason", F.lit(INVALID_JSON)).drop("payload")
+    broken = parsed.where("payload IS NULL AND line != ''").drop("payload", "extra")
+    return broken.withColumn("reason", F.lit(INVALID_JSON))
 
 
 def extra_fields(events: DataFrame) -> DataFrame:
