@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.cli import main
 from footfall.operators.site import graph, search
+from footfall.operators.site.link_forms import link_forms
 from footfall.plans.site import SiteSettings, build_site, rebuild_site, store_search_index
 from footfall.queries.site import search_notes
 from footfall.rules import SiteRules
@@ -122,6 +123,25 @@ def test_tags_can_be_left_out_of_the_graph(spark):
     assert_same(graph.site_edges(links, pages, show_tags=False), [("a", "a", "link")])
 
 
+def test_links_are_found_in_all_their_forms(spark):
+    lines = [
+        r"| [[a#b\|c]] | ![d](e.png 'f (g)') [h][Name] [name][] [NAME] [undefined] [x][undefined] [i][j](#k)",
+        """<A class="x" HREF='https://l?a&amp;b#m'>n</A> <a name="no-link">""",
+        '[name]: first.md "title"',
+        "[Name]: second.md",
+    ]
+    found = link_forms(table(spark, "file_path string, prose string", [("note.md", "\n".join(lines))]))
+    references = [("reference", False, "first.md", None, label, "title", "internal") for label in ("h", "name", "NAME")]
+    expected = [
+        ("wiki", False, "a", "b", "c", None, "internal"),
+        ("markdown", True, "e.png", None, "d", "f (g)", "internal"),
+        *references,
+        ("markdown", False, None, "k", "j", None, "same_page"),
+        ("html", False, "https://l?a&b", "m", None, None, "external"),
+    ]
+    assert_same(found, [("note.md", position, *link) for position, link in enumerate(expected, 1)])
+
+
 def test_a_single_search_is_pushed_into_the_scan_of_the_index(spark, tmp_path):
     schema = "slug string, title string, text string, tags array<string>"
     pages = table(spark, schema, [("a", "Other", "weekly report", []), ("b", "Reports", "", [])])
