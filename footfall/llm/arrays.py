@@ -95,3 +95,4 @@ def slices(
         sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + _ROW_BYTES
         for start, rows in zip(*equal_runs(bounds_of(sizes)[:-1] // max_bytes)):
             yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()

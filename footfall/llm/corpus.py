@@ -9,10 +9,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.runtime import ship_package, spread
+from footfall.runtime import configured, ship_package, spread, temporary_tables
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,6 +56,17 @@ def corpus_for_python(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return spread(corpus(docs, id_col, text_col))
 
 
+@contextmanager
+def python_job(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """``temporary_tables`` for an operator with Python steps, which get their rows in small batches.
+
+    Spark's usual batch of texts is held several times outside the heap, by the JVM and by the worker.
+    """
+    small_batches = configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"})
+    with small_batches, temporary_tables(spark) as keep:
+        yield keep
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``rejected``, with their own columns in their own order."""
     kept = one_row_per_id(docs).join(rejected.select("doc_id"), "doc_id", "left_anti")

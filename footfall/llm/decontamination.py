@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import equal_runs, ranges, slices
-from footfall.llm.corpus import corpus_for_python, named
+from footfall.llm.corpus import corpus_for_python, named, python_job
 from footfall.llm.words import NOT_ALPHANUMERIC, Words, gram_hashes
 from footfall.operators.skew import lookup
-from footfall.runtime import materialize, temporary_tables
+from footfall.runtime import materialize
 
 _FINGERPRINT = "fingerprint long, span int, place long, context array<binary>"
 
@@ -59,7 +59,7 @@ def find_overlaps(
     winnower = _Winnower(window, k)
     items = benchmark.select(named(item_id_col).alias("item_id"), named(item_text_col).cast("string").alias("text"))
     item_columns = f"item_id {items.schema['item_id'].dataType.simpleString()}, {_FINGERPRINT}"
-    with temporary_tables(spark) as keep:
+    with python_job(spark) as keep:
         tests = materialize(items.where("text IS NOT NULL").mapInArrow(winnower.of_items, item_columns))
         spans = [row.span for row in tests.select("span").distinct().collect()]
         bit_set = spark.sparkContext.broadcast(_bit_set(tests, filter_bits))

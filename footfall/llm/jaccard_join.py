@@ -26,12 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import bounds_of, equal_runs, mix, run_sums, slices
-from footfall.llm.corpus import corpus_for_python
+from footfall.llm.corpus import corpus_for_python, python_job
 from footfall.llm.inverted_lists import Entries, shared_entries
 from footfall.llm.set_partition import Partition, Sets, overlaps
 from footfall.operators.graphs import connected_components
 from footfall.operators.skew import lookup
-from footfall.runtime import materialize, temporary_tables
+from footfall.runtime import materialize
 
 BLOCK_SHINGLES = 1 << 16
 
@@ -65,10 +65,12 @@ def near_duplicate_groups(
     ``block_shingles`` bounds the work of one comparison and never changes the result.
     """
     join = _Join(n, percent, block_shingles)
-    with temporary_tables(docs.sparkSession) as keep:
+    with python_job(docs.sparkSession) as keep:
         members, sets = join.promising_sets(corpus_for_python(docs, id_col, text_col))
         anchored = connected_components(join.anchor_links(sets))
-        found = join.links(sets.join(anchored.withColumnRenamed("node", "doc_id"), "doc_id", "left"), every_link=False)
+        labelled = sets.join(anchored.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        # Storing the links keeps two Python steps out of one task, which would double the workers.
+        found = materialize(join.links(labelled, every_link=False))
         edges = found.selectExpr("left_id AS src", "right_id AS dst").union(anchored.select("node", "component"))
         labels = connected_components(edges)
         smallest = labels.groupBy("component").agg(F.min("node").alias("component_id"))
@@ -87,7 +89,7 @@ def similar_pairs(
 ) -> SimilarPairs:
     """Every link between different sets, by the rules of ``near_duplicate_groups``. Copies are not paired up."""
     join = _Join(n, percent, block_shingles)
-    with temporary_tables(docs.sparkSession) as keep:
+    with python_job(docs.sparkSession) as keep:
         members, sets = join.promising_sets(corpus_for_python(docs, id_col, text_col))
         pairs = join.links(sets.withColumn("component", F.expr("bigint(NULL)")), every_link=True)
         return SimilarPairs(keep(members.select("doc_id", "n_shingles", "representative")), keep(pairs))

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import bounds_of, owners_of, pack, ranges, slices, unpack
-from footfall.llm.corpus import corpus_for_python
+from footfall.llm.corpus import corpus_for_python, python_job
 from footfall.llm.tokenizing import SharedTokenizer
 from footfall.operators.skew import lookup
-from footfall.runtime import materialize, temporary_tables
+from footfall.runtime import materialize
 
 WINDOW = 4096
 
@@ -70,7 +70,7 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, shard_pieces: int = 20_
         numbers, offsets = best_fit(shard["length"].to_pylist(), window)
         return shard.drop_columns("length").append_column("number", [numbers]).append_column("offset", [offsets])
 
-    with temporary_tables(pieces.sparkSession) as keep:
+    with python_job(pieces.sparkSession) as keep:
         stored = materialize(pieces.drop("sequence_id", "offset"))
         shards = max(1, -(-stored.count() // shard_pieces))
         dealt = stored.selectExpr(f"pmod(xxhash64(doc_id, start), {shards}) AS shard", "doc_id", "start", "length")

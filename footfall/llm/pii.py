@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import slices
-from footfall.llm.corpus import corpus_for_python
+from footfall.llm.corpus import corpus_for_python, python_job
 from footfall.llm.linear import fit_logistic, sigmoid
 from footfall.llm.pii_candidates import KINDS, find_candidates
 from footfall.llm.pii_labelers import LABELERS
-from footfall.runtime import materialize, temporary_tables
+from footfall.runtime import materialize
 
 # How likely a candidate is personal data if no labeler votes.
 PRIOR = 0.25
@@ -68,7 +68,7 @@ def find_personal_data(
     proposed = corpus_for_python(docs, id_col, text_col).mapInArrow(
         _propose, f"doc_id long, found array<struct<{fields}>>"
     )
-    with temporary_tables(docs.sparkSession) as keep:
+    with python_job(docs.sparkSession) as keep:
         candidates = materialize(_describe(proposed.selectExpr("doc_id", "inline_outer(found)")))
         combinations = candidates.where("kind IS NOT NULL").groupBy(*_FEATURES).count().toArrow()
         combinations = combinations.sort_by([(name, "ascending") for name in _FEATURES])

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import slices
-from footfall.llm.corpus import corpus_for_python
+from footfall.llm.corpus import corpus_for_python, python_job
 from footfall.llm.tokenizing import SharedTokenizer, Units
-from footfall.runtime import materialize, temporary_tables
+from footfall.runtime import materialize
 
 _WIDENING = 8
 _LONGEST_TEXT = (1 << 31) - 1
@@ -49,7 +49,7 @@ def count_tokens(
     overlap = overlap_bytes if tokenizer.load().spliceable else _LONGEST_TEXT
     texts = pending = corpus_for_python(docs, id_col, text_col)
     passes = []
-    with temporary_tables(docs.sparkSession) as keep:
+    with python_job(docs.sparkSession) as keep:
         while True:
             stride = max(chunk_bytes, overlap)
             encode = partial(_encode, tokenizer=tokenizer, stride=stride, overlap=overlap)

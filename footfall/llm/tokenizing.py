@@ -9,7 +9,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Sequence
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -22,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from footfall.llm.arrays import bounds_of, equal_runs, pack, unpack
-from footfall.llm.words import SPACE, WordMemo, Words
+from footfall.llm.words import SPACE, WordMemo, Words, resident
 
 # The character by which sentencepiece writes a space.
 _SPACE_MARK = "▁"
@@ -62,12 +61,8 @@ class SharedTokenizer:
 
     def load(self) -> JsonEncoder | PieceEncoder:
         """The encoder of this process, which keeps the words it knows from task to task."""
-        return _load(self._suffix, self._content.value)
-
-
-@lru_cache(maxsize=1)
-def _load(suffix: str, content: bytes) -> JsonEncoder | PieceEncoder:
-    return JsonEncoder(content) if suffix == ".json" else PieceEncoder(content)
+        content = self._content.value
+        return resident(content, lambda: JsonEncoder(content) if self._suffix == ".json" else PieceEncoder(content))
 
 
 class PieceEncoder:

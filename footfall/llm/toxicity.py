@@ -15,7 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import bounds_of, equal_runs, owners_of, pack, ranges, run_sums, slices, unpack
-from footfall.llm.corpus import corpus_for_python, named
+from footfall.llm.corpus import corpus_for_python, named, python_job
 from footfall.llm.linear import fit_logistic, fit_svm, sigmoid
 from footfall.llm.string_kernel import Landmarks
-from footfall.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, WordMemo, Words, gram_hashes
-from footfall.runtime import materialize, spread, temporary_tables
+from footfall.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, WordMemo, Words, gram_hashes, resident
+from footfall.runtime import materialize, spread
 
 MAX_LANDMARKS = 4096
 
@@ -77,7 +77,7 @@ def train_toxicity(
     if not 3 <= landmarks <= MAX_LANDMARKS:
         raise ValueError(f"landmarks must be between 3 and {MAX_LANDMARKS}")
     given = labels.select(named(id_col).cast("long").alias("doc_id"), named(label_col).cast("boolean").alias("toxic"))
-    with temporary_tables(docs.sparkSession):
+    with python_job(docs.sparkSession):
         sample = _sample(corpus_for_python(docs, id_col, text_col), given, sample_per_class)
         suspects = _suspect_words(sample, landmarks // 2)
         if not suspects:
@@ -113,7 +113,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
             )
 
     scores = corpus_for_python(docs, id_col, text_col).mapInArrow(score, "doc_id long, score double")
-    return scores.withColumn("predicted", F.expr("int(score >= 0.5)"))
+    with python_job(docs.sparkSession) as keep:
+        return keep(scores.withColumn("predicted", F.expr("int(score >= 0.5)")))
 
 
 class _Sentences:
@@ -146,7 +147,7 @@ class _Weighed(_Sentences):
 
     def __init__(self, texts: pa.Array, model: ToxicityModel):
         super().__init__(texts)
-        self.weights, _ = unpack(_word_weights(model.landmarks, model.coefficients)(self.words), np.float64)
+        self.weights, _ = unpack(resident(model, partial(_word_weights, model))(self.words), np.float64)
         damped = np.where(np.abs(self.weights) < _CHANCE_WEIGHT, self.weights / 10, self.weights)
         self.sums, counts = run_sums(damped, self.bounds), np.diff(self.text_bounds)
         self.ranks = np.empty(len(self.sums), np.int64)
@@ -165,9 +166,8 @@ def _spelling(word: bytes) -> str:
     return spelled if spelled.isalnum() else _NO_LETTERS.sub("", spelled)
 
 
-@lru_cache(maxsize=1)
-def _word_weights(landmarks: tuple[str, ...], coefficients: tuple[float, ...]) -> WordMemo:
-    index, factors = Landmarks(landmarks), np.array(coefficients, np.float32)
+def _word_weights(model: ToxicityModel) -> WordMemo:
+    index, factors = Landmarks(model.landmarks), np.array(model.coefficients, np.float32)
     return WordMemo(lambda words: pack(index.apply(list(map(_spelling, words)), factors), np.arange(len(words) + 1)))
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import gc
+from collections.abc import Callable, Hashable
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,8 @@ SPACE = ord(" ")
 _LONG_WORD = 64
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+_resident: dict[Hashable, Any] = {}
+
 
 class Words:
     """The runs of bytes between ASCII ``separators`` in a column of texts, with A-Z lower-cased if ``lower``.
@@ -76,6 +80,15 @@ def gram_hashes(hashes: np.ndarray, k: int) -> np.ndarray:
     return mix(grams)
 
 
+def resident(key: Hashable, build: Callable[[], Any]) -> Any:
+    """The one large helper that a worker process keeps from task to task. Asking for another drops it first."""
+    if key not in _resident:
+        _resident.clear()
+        gc.collect()
+        _resident[key] = build()
+    return _resident[key]
+
+
 class WordMemo:
     """Remembers the binary values of a costly function of words, of which none is empty.
 
