@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache
 from pathlib import Path
+from threading import Lock
 from typing import Any
 
 from pyspark import SparkContext, SparkFiles, inheritable_thread_target
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from footfall.sources.storage import Folder
 
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+_replaced_settings: dict[tuple[SparkSession, str, str], list[str]] = {}
+_settings_lock = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -88,15 +91,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change some settings of the session for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
+    """Change some settings of the session for the length of a block.
+
+    Blocks in different threads may overlap. A setting is restored when the last one that asked for it ends.
+    """
+    wanted = [(spark, name, value) for name, value in settings.items()]
+    with _settings_lock:
+        for change in wanted:
+            _, name, value = change
+            _replaced_settings.setdefault(change, []).append(spark.conf.get(name))
             spark.conf.set(name, value)
+    try:
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _settings_lock:
+            for change in wanted:
+                spark.conf.set(change[1], _replaced_settings[change].pop())
+                if not _replaced_settings[change]:
+                    del _replaced_settings[change]
 
 
 @cache

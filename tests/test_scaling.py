@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -103,6 +104,16 @@ def test_a_job_leaves_only_the_tables_that_it_keeps(spark):
     assert len(set(shared.iterdir()) - before) == 1 and result.count() == 3
 
 
+def test_a_setting_is_restored_by_the_last_of_overlapping_blocks(spark):
+    name = "spark.sql.shuffle.partitions"
+    with ExitStack() as first:
+        first.enter_context(configured(spark, {name: "3"}))
+        with configured(spark, {name: "3"}):
+            first.close()
+            assert spark.conf.get(name) == "3"
+    assert spark.conf.get(name) == "8"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
