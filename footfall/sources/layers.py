@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.skew import lookup
 from footfall.rules import EVENT_KEY
-from footfall.runtime import concurrently
+from footfall.runtime import concurrently, configured
 from footfall.sources.storage import Folder
 from footfall.sources.tables import EVENT_COLUMNS, LINEAGE_COLUMNS, RAW_EVENT_COLUMNS, empty_table
 
@@ -23,6 +23,8 @@ EXTRA_COLUMN = "extra map<string,string>"
 
 _MERGES = "_merges"
 _NEW_FILE = "new"
+# Opening a file costs the same however few rows it gets, so small folders should not all fall to one task.
+_ALL_CORES_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,8 @@ class Layer:
             # This brings each folder's rows together, and unlike repartition still splits a large day over many tasks.
             placed = placed.hint("rebalance", *self.partition_by)
         writer = placed.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.root)
+        with configured(spark, _ALL_CORES_WRITE):
+            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.root)
         # Dynamic overwrite skips the folders that get no rows. They are the ones that still hold their old files.
         self._write_empty(spark, filter(Folder(spark, self.root).has, old_files))
 
@@ -127,7 +130,7 @@ class Layer:
         rewritten = rows.where("file IS NOT NULL").repartition(*folders)
         added = rows.where("file IS NULL").fillna({"file": _NEW_FILE}).hint("rebalance", *self.partition_by)
         writer = rewritten.union(added).sortWithinPartitions(*folders, *self.sort_by).write.partitionBy(*folders)
-        with Folder(spark, f"{self.root}/{_MERGES}").workspace() as workspace:
+        with Folder(spark, f"{self.root}/{_MERGES}").workspace() as workspace, configured(spark, _ALL_CORES_WRITE):
             writer.option("maxRecordsPerFile", 0).parquet(f"{workspace}/rows")
             Folder(spark, workspace).write_text("_SUCCESS", "")
             self._finish_merges(spark)
