@@ -6,7 +6,7 @@ import json
 
 from footfall.operators.cleaning import judge_events, judge_lines, quarantined, silver_events
 from footfall.operators.parsing import malformed_lines, parse_lines, parse_ndjson
-from footfall.operators.quality import coverage, reconcile_counts
+from footfall.operators.quality import coverage, line_counts, reconcile_counts
 from footfall.rules import EVENT_FIELDS, CleaningRules
 from footfall.sources.tables import SCHEMAS
 from tests.support import DAY, assert_same, at, event_line, table
@@ -49,9 +49,11 @@ def test_reconciliation_notices_a_lost_row(spark):
 
 
 def test_coverage_counts_broken_lines_in_its_base(spark):
-    lines = table(spark, "day date, lines bigint", [(DAY, 512)])
-    quarantine = table(spark, "day date, reason string", [(DAY, "invalid_json")] * 9 + [(DAY, "ts")] * 40)
-    counts = coverage(lines, quarantine, table(spark, "date date", [(DAY,)] * 460))
+    judged = table(spark, "day date, reason string", [(DAY, each) for each in ["invalid_json"] * 9 + ["ts"] * 40])
+    lines = line_counts(judged.union(table(spark, "day date, reason string", [(DAY, None)] * 463)))
+    counts = coverage(lines.selectExpr("*", "460L AS silver_rows")).select(
+        "day", "bad_lines", "bronze_rows", "rejected_rows", "silver_rows", "lost_rows", "coverage_pct"
+    )
     assert_same(counts, [(DAY, 9, 503, 40, 460, 43, 89.84375)])
 
 
@@ -59,7 +61,7 @@ def test_extra_keys_keep_their_values(spark):
     line = event_line("10:00:00", lang="es", wave=2, off=None, campaign={"name": 'a" b\\', "ids": ["1", 2]})
     extra = parse_ndjson(table(spark, "line string", [(line,)])).first().extra
     assert json.loads(extra.pop("campaign")) == {"name": 'a" b\\', "ids": ["1", 2]}
-    assert extra == {"lang": "es", "wave": "2", "off": None}
+    assert extra == {"lang": '"es"', "wave": "2", "off": "null"}
 
 
 def test_only_lines_that_are_neither_blank_nor_objects_are_malformed(spark):
