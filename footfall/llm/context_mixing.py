@@ -4,21 +4,25 @@ A text is its words, each followed by a space, and then a line feed for its end.
 decisions, by a Huffman code that depends on the two bytes before it. That takes about a third as many as its eight
 bits, and makes the code itself the model of short contexts.
 
-Each predictor hashes one kind of context, with the place in the code tree, into a table of log-odds counted over the
-corpus. A mixer adds up the predictors' log-odds with weights that are gated by the place in the word, and an adaptive
-map then refines the sum. Both start afresh with each text and learn from it online: a block of bytes is first coded
-and then used for a gradient step. So a text's code length does not depend on the texts around it.
+Each predictor has one kind of context, and gives the log-odds counted over the corpus for that context and the place
+in the code tree. A mixer adds up the predictors' log-odds with weights that are gated by the place in the word, and an
+adaptive map then refines the sum. Both start afresh with each text and learn from it online: a block of bytes is first
+coded and then used for a gradient step. So a text's code length does not depend on the texts around it.
+
+An *event* is a byte in a context, as 64 bits: 46 of the context's hash and 10 of its code tree, which together identify
+the context, and then the byte. So sorting events brings those of a context together.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from footfall.llm.arrays import GOLDEN, bounds_of, equal_runs, mix, ranges
+from footfall.llm.arrays import GOLDEN, bounds_of, equal_runs, mix, pack, ranges
 from footfall.llm.words import SPACE, Words
 
 # One predictor sees so many bytes; two more see the word so far, without and with the word before it.
@@ -33,10 +37,11 @@ _HISTORY = 8
 _TREE_NODES = 255
 # The most frequent pairs of bytes have a code of their own; after the others, the last byte alone picks it.
 _TREES, _SYMBOL_BITS = 1024, 18
+_SYMBOL_MASK = np.uint64((1 << _SYMBOL_BITS) - 1)
 _SALTS = mix(np.arange(PREDICTORS))[:, None]
 # By depth in a word: the shift that leaves of a history the word and the byte before it.
 _WORD_SHIFTS = np.arange(56, -1, -8).astype(np.uint64)
-_CACHED, _EVENTS_AT_ONCE = 1 << 14, 3 << 19
+_CACHED, _EVENTS_AT_ONCE = 1 << 14, 1 << 23
 
 _GATES = 3
 _GATE_OF_DEPTH = np.array([0, 1, 1, 1, 2], np.uint8)
@@ -135,8 +140,8 @@ class ByteStream:
         """How many bytes of its word come before each place."""
         return places - _at(self._word_starts, _at(self._words, places))
 
-    def slots(self, places: np.ndarray, depths: np.ndarray, table_bits: int) -> np.ndarray:
-        """For each predictor and place, where the nodes of its context begin in the table."""
+    def events(self, places: np.ndarray, depths: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """For each predictor and place, the event of its symbol."""
         history = self._histories[places]
         contexts = np.empty((PREDICTORS, len(places)), np.uint64)
         for context, order in zip(contexts, ORDERS):
@@ -146,63 +151,92 @@ class ByteStream:
         np.add(contexts[-2], _at(self._words_before, _at(self._words, places)), out=contexts[-1])
         contexts += _SALTS
         contexts *= GOLDEN
-        contexts >>= np.uint64(64 - table_bits)
-        return contexts.view(np.int64)
-
+        contexts &= ~_SYMBOL_MASK
+        contexts |= symbols.view(np.uint64)
+        return contexts
 
-def table_slots(table_bits: int) -> int:
-    return (1 << table_bits) + 256
 
+class EventCounts(NamedTuple):
+    """Distinct ``events`` in order, and how often each came."""
 
-class DecisionCounter:
-    """Counts every decision of every predictor in a table with a cell for each slot and bit.
+    events: np.ndarray
+    counts: np.ndarray
 
-    An *event* is a context's slot and a symbol. Events are gathered and sorted, so that only distinct ones are
-    taken apart into decisions. One buffer serves throughout, because fresh memory is slow to touch.
+    @classmethod
+    def total(cls, parts: Iterable[EventCounts]) -> EventCounts:
+        events, counts = map(np.concatenate, zip((np.empty(0, np.uint64), np.empty(0, np.int64)), *parts))
+        ordered = distinct_events([events])
+        sums = np.zeros(len(ordered), np.int64)
+        np.add.at(sums, _EventIndex(ordered).places(events), counts)
+        return cls(ordered, sums)
+
+    def predict(self, code: ByteCode, asked: np.ndarray) -> pa.Array:
+        """For each asked event, one byte of log-odds per decision. All counts of its context must be here."""
+        events = distinct_events([self.events, asked])
+        index, counts = _EventIndex(events), np.zeros(len(events))
+        counts[index.places(self.events)] = self.counts
+        contexts = np.append(equal_runs(events >> np.uint64(8))[0], len(events))
+        bounds = bounds_of(_at(code.lengths, _symbols(events)))
+        odds = np.empty(bounds[-1], np.int8)
+        for first in range(0, len(contexts) - 1, _CACHED):
+            some = contexts[first : first + _CACHED + 1]
+            low, high = some[0], some[-1]
+            steps, event, starts = code.decisions(_symbols(events[low:high]))
+            # Each context gets cells of its own, two for every node up to the last that it uses.
+            widths = (np.maximum.reduceat(steps, starts[some[:-1] - low]) | 1) + 1
+            cells = _at(np.repeat(bounds_of(widths)[:-1], np.diff(some)), event)
+            cells += steps
+            seen = np.bincount(cells, _at(counts[low:high], event), widths.sum())
+            odds[bounds[low] : bounds[high]] = log_odds(_at(seen, cells & -2), _at(seen, cells | 1))
+        return pack(odds, bounds).take(index.places(asked))
+
+
+def count_events(code: ByteCode, streams: Iterable[ByteStream]) -> Iterator[EventCounts]:
+    """Count the events of every byte and predictor, in parts of bounded size.
+
+    One buffer serves throughout, because fresh memory is slow to touch.
     """
 
-    def __init__(self, code: ByteCode, table_bits: int):
-        self.bytes = 0
-        self._code, self._table_bits = code, table_bits
-        self._counts = _zeros(2 * table_slots(table_bits), np.uint32)
-        self._events, self._waiting = _zeros(PREDICTORS * _EVENTS_AT_ONCE, np.int64).reshape(PREDICTORS, -1), 0
+    def counted(events: np.ndarray) -> EventCounts:
+        events.sort()
+        first, counts = equal_runs(events)
+        return EventCounts(_at(events, first), counts)
 
-    def add(self, stream: ByteStream) -> None:
+    buffer, waiting = _zeros(_EVENTS_AT_ONCE, np.uint64), 0
+    for stream in streams:
         for places in stream.places():
-            if self._waiting + len(places) > _EVENTS_AT_ONCE:
-                self.finish()
-            slots = stream.slots(places, stream.depths(places), self._table_bits)
-            slots <<= _SYMBOL_BITS
-            symbols = self._code.symbols(stream.triples(places))
-            np.bitwise_or(slots, symbols, out=self._events[:, self._waiting :][:, : len(places)])
-            self._waiting += len(places)
-            self.bytes += len(places)
-
-    def finish(self) -> np.ndarray:
-        """Count the events that are still waiting, and return the table."""
-        for events in self._events[:, : self._waiting]:
-            events.sort()
-            for low in range(0, len(events), 2 * _CACHED):
-                first, repeats = equal_runs(some := events[low : low + 2 * _CACHED])
-                distinct = _at(some, first)
-                steps, event, _ = self._code.decisions(distinct & (1 << _SYMBOL_BITS) - 1)
-                cells = _at(2 * (distinct >> _SYMBOL_BITS), event)
-                cells += steps
-                np.add.at(self._counts, cells, _at(repeats.astype(np.uint32), event))
-        self._waiting = 0
-        return self._counts
-
-
-def log_odds(counts: np.ndarray) -> np.ndarray:
-    """Table entries from the counts of zeros and ones. A slot that has seen nothing says nothing."""
-    zeros, ones = counts.reshape(-1, 2).T + 0.4
-    return np.rint(np.log(ones / zeros) * _LOGIT_UNIT).clip(-127, 127).astype(np.int8)
-
-
-class MixingModel(NamedTuple):
-    code: ByteCode
-    table: np.ndarray
-    table_bits: int
+            events = stream.events(places, stream.depths(places), code.symbols(stream.triples(places))).ravel()
+            if waiting + len(events) > len(buffer):
+                yield counted(buffer[:waiting])
+                waiting = 0
+            buffer[waiting : waiting + len(events)] = events
+            waiting += len(events)
+    if waiting:
+        yield counted(buffer[:waiting])
+
+
+def distinct_events(parts: Iterable[np.ndarray]) -> np.ndarray:
+    """The events of all parts in order, each once."""
+    events = np.concatenate(list(parts))
+    events.sort()
+    opens = np.ones(len(events), bool)
+    opens[1:] = events[1:] != events[:-1]
+    return events[opens]
+
+
+def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """What a predictor says after so many zeros and ones. If it has seen nothing, it says nothing."""
+    return np.rint(np.log((ones + 0.4) / (zeros + 0.4)) * _LOGIT_UNIT).clip(-127, 127).astype(np.int8)
+
+
+class MixingModel:
+    """The part of the model that some texts need: their distinct ``events``, and the ``odds`` of each one in turn."""
+
+    def __init__(self, code: ByteCode, events: np.ndarray, odds: np.ndarray):
+        self._code, self._index, self._odds = code, _EventIndex(events), odds
+        self._bounds = bounds_of(_at(code.lengths, _symbols(events)))
+        if self._bounds[-1] != len(odds):
+            raise ValueError(f"{len(odds)} log-odds were given for {self._bounds[-1]} decisions")
 
     def code_lengths(self, stream: ByteStream) -> np.ndarray:
         """The bits that each text takes."""
@@ -225,16 +259,42 @@ class MixingModel(NamedTuple):
 
     def _predict(self, stream: ByteStream, places: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, ...]:
         """For the decisions of these bytes: each predictor's table entry, the bit as a sign, and each byte's first."""
-        steps, byte, starts = self.code.decisions(self.code.symbols(stream.triples(places)))
-        nodes = (steps >> 1).astype(np.int64)
+        symbols = self._code.symbols(stream.triples(places))
+        steps, byte, starts = self._code.decisions(symbols)
+        decisions = np.arange(len(byte))
         inputs = np.empty((PREDICTORS, len(byte)), np.float32)
-        for row, slots in zip(inputs, stream.slots(places, depths, self.table_bits)):
-            cells = _at(slots, byte)
-            cells += nodes
-            row[:] = _at(self.table, cells)
+        for row, events in zip(inputs, stream.events(places, depths, symbols)):
+            cells = _at(_at(self._bounds, self._index.places(events)) - starts, byte)
+            cells += decisions
+            row[:] = _at(self._odds, cells)
         return inputs, ((steps & 1) * 2 - 1).astype(np.float32), starts
 
 
+class _EventIndex:
+    """Finds events among distinct ones. Those that lose their slot to another go on to a further, smaller table."""
+
+    def __init__(self, events: np.ndarray):
+        self._events, self._tables = events, []
+        left = np.arange(len(events), dtype=np.int32)
+        while len(left) or not self._tables:
+            self._tables.append(table := _zeros(2 << len(left).bit_length(), np.int32))
+            slots = self._slots(_at(events, left), len(self._tables) - 1)
+            table[slots] = left
+            left = left[_at(table, slots) != left]
+
+    def places(self, wanted: np.ndarray, level: int = 0) -> np.ndarray:
+        """The place of each wanted event. All of them must be there."""
+        places = _at(self._tables[level], self._slots(wanted, level))
+        if len(missed := np.flatnonzero(_at(self._events, places) != wanted)):
+            places[missed] = self.places(wanted[missed], level + 1)
+        return places
+
+    def _slots(self, events: np.ndarray, level: int) -> np.ndarray:
+        slots = events * np.uint64(pow(int(GOLDEN), level + 1, 1 << 64))
+        slots >>= np.uint64(65 - len(self._tables[level]).bit_length())
+        return slots.view(np.int64)
+
+
 class _Learner:
     """What is learnt online: weights per lane, which is a text and a gate, and per text a correction for each
     whole value of the mixed log-odds."""
@@ -268,6 +328,10 @@ class _Learner:
         self._corrections += _MAP_RATE * surprises / self._seen.reshape(-1, _GATES).sum(axis=1, keepdims=True)
 
 
+def _symbols(events: np.ndarray) -> np.ndarray:
+    return (events & _SYMBOL_MASK).view(np.int64)
+
+
 def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """``values[places]`` for places that are known to exist, without the cost of checking them."""
     return values.take(places, mode="wrap")

@@ -1,9 +1,10 @@
 """Language-model scores: a context-mixing model of bytes, beside a unigram model of words as a baseline.
 
-Both learn from every training document. Words are counted in a table that grows with the corpus and is joined. The
-mixing model (see ``footfall.llm.context_mixing``) counts decisions in a hashed table, which grows with the
-vocabulary up to ``max_table_bits``: tasks count on their own, and their tables are added up block by block in a
-shuffle. Only that table and a cache of frequent words, both of bounded size, are broadcast.
+Both learn from every training document, and both keep their counts in tables that grow with the corpus and are joined.
+The mixing model (see ``footfall.llm.context_mixing``) has counts of its own for every context, in *shards* that each
+hold a range of hashes. Texts are scored in *lots*: a lot asks the shards for the log-odds of its distinct events, and
+is coded with their answers. A larger corpus has more shards and lots, not larger ones. Only the byte code and a cache
+of frequent words, both of bounded size, are broadcast.
 
 Words are identified by 64-bit hashes.
 """
@@ -11,49 +12,60 @@ Words are identified by 64-bit hashes.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import equal_runs, run_sums, slices, unpack
-from footfall.llm.context_mixing import ByteCode, ByteStream, DecisionCounter, MixingModel, log_odds, table_slots
-from footfall.llm.corpus import corpus_for_python
+from footfall.llm.arrays import bounds_of, equal_runs, pack, run_sums, slices, unpack
+from footfall.llm.context_mixing import ByteCode, ByteStream, EventCounts, MixingModel, count_events, distinct_events
+from footfall.llm.corpus import corpus_for_python, python_job
 from footfall.llm.words import Words
 from footfall.operators.skew import lookup
-from footfall.runtime import materialize, temporary_tables
+from footfall.runtime import materialize
+
+SHARE_BYTES = 2 << 20
 
-_LEAST_TABLE_BITS = 16
 # The most frequent runs of three bytes shape the byte code. It is complete, so all others have a code too.
 _CODED_TRIPLES = 1 << 18
-_BLOCK_CELLS = 1 << 16
-_TASKS_PER_SUM = 512
+_EVENTS_PER_ROW = 1 << 12
+# What a text weighs besides its bytes, which bounds the number of texts in a lot.
+_TEXT_WEIGHT = 32
 _WORDS_AT_ONCE = 1 << 22
+_CONTEXT_COLUMNS = "shard long, events binary, counts binary"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` has each ``word`` with its ``count``. Every training document adds one end token to them."""
+    """``vocabulary`` has each ``word`` with its ``count``. Every training document adds one end token to them.
+
+    ``contexts`` has compressed runs of ``events`` and their ``counts``, each run with its ``shard`` out of ``shards``.
+    """
 
     vocabulary: DataFrame
     documents: int
     tokens: int
     distinct_tokens: int
-    mixing: MixingModel
+    code: ByteCode
+    contexts: DataFrame
+    shards: int
 
 
 def train_language_model(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_table_bits: int = 23
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shard_bytes: int = SHARE_BYTES
 ) -> LanguageModel:
-    """Learn from all of ``docs``; there may be none. A task needs ``8 * 2 ** max_table_bits`` bytes for counting."""
+    """Learn from all of ``docs``; there may be none.
+
+    There is a shard for every ``shard_bytes`` of text, which bounds a task's memory and never changes a score.
+    """
     spark = docs.sparkSession
     texts = corpus_for_python(docs, id_col, text_col)
-    with temporary_tables(spark) as keep:
+    with python_job(spark) as keep:
         found = texts.select("text").mapInArrow(_count_words_and_triples, "is_triple boolean, key long, count long")
         counted = keep(found.groupBy("is_triple", "key").agg(F.expr("sum(count) AS count")))
         vocabulary = counted.where("NOT is_triple").selectExpr("key AS word", "count")
@@ -61,38 +73,38 @@ def train_language_model(
         triples = counted.where("is_triple").orderBy(F.desc("count"), "key").limit(_CODED_TRIPLES).toArrow()
         code = ByteCode.huffman(triples["key"].to_numpy(), triples["count"].to_numpy())
 
-        table_bits = min(max_table_bits, max(_LEAST_TABLE_BITS, (64 * distinct).bit_length()))
-        count = partial(_count_contexts, code=spark.sparkContext.broadcast(code), table_bits=table_bits)
-        blocks = (
-            texts.select("text")
-            .mapInArrow(count, "block long, cells long, counts binary")
-            .groupBy("block", F.expr(f"spark_partition_id() div {_TASKS_PER_SUM}"))
-            .applyInArrow(_add_blocks, "block long, cells long, counts binary")
-            .groupBy("block")
-            .applyInArrow(_finish_block, "block long, entries binary")
-        )
-        table = np.zeros(table_slots(table_bits), np.int8)
-        entries, _ = unpack(blocks.toArrow().sort_by("block")["entries"], np.int8)
-        table[: len(entries)] = entries
+        shards = 1 + counted.where("is_triple").agg(F.expr("nvl(sum(count), 0)")).first()[0] // shard_bytes
+        count = partial(_count_contexts, code=spark.sparkContext.broadcast(code), shards=shards)
+        parts = texts.select("text").mapInArrow(count, _CONTEXT_COLUMNS)
+        contexts = keep(_dealt(parts, shards, "shard").applyInArrow(_add_counts, _CONTEXT_COLUMNS))
         documents = texts.count()
-    mixing = MixingModel(code, table, table_bits)
-    return LanguageModel(vocabulary, documents, words + documents, distinct + bool(documents), mixing)
+    return LanguageModel(vocabulary, documents, words + documents, distinct + bool(documents), code, contexts, shards)
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", lot_bytes: int = SHARE_BYTES
+) -> DataFrame:
     """Per document: ``doc_id, n_tokens, n_known, base_score, score, bits_per_byte``.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and then an end; ``n_known`` of them occur
     in training. ``base_score`` is their log10 probability as unigrams with half a count added, and ``score`` that of
     their bytes under the mixing model. A null or blank text is the end alone; for other odd rows see
-    ``footfall.llm.corpus``.
+    ``footfall.llm.corpus``. ``lot_bytes`` bounds a task's memory and never changes a score.
     """
     spark = docs.sparkSession
-    with temporary_tables(spark) as keep:
+    with python_job(spark) as keep:
         cache = _frequent_words(model.vocabulary, min(1 << 20, 1 << (4 * model.distinct_tokens).bit_length()))
-        score = partial(_score, shared=spark.sparkContext.broadcast((model.mixing, *cache)))
+        code, cache = map(spark.sparkContext.broadcast, (model.code, cache))
+        texts = corpus_for_python(docs, id_col, text_col)
+        lots = 1 + (texts.agg(F.sum(F.octet_length("text") + _TEXT_WEIGHT)).first()[0] or 0) // lot_bytes
+        by_lot = _dealt(texts.withColumn("lot", F.expr(f"pmod(xxhash64(doc_id), {lots})")), lots, "lot")
+        answers = _dealt(materialize(_answers(by_lot, lots, model, code)), lots, "lot")
         columns = "doc_id long, words long, known long, log_counts double, bytes long, bits double, others array<long>"
-        scored = materialize(corpus_for_python(docs, id_col, text_col).mapInArrow(score, columns))
+        scored = materialize(
+            by_lot.cogroup(answers).applyInArrow(
+                lambda lot, answered: pa.Table.from_batches(_score(lot, answered, code.value, *cache.value)), columns
+            )
+        )
 
         found = lookup(scored.selectExpr("doc_id", "explode(others) AS word"), model.vocabulary, "word")
         rest = found.groupBy("doc_id").agg(F.expr("count(*) AS more"), F.expr("sum(log10(2 * count + 1)) AS more_logs"))
@@ -135,45 +147,102 @@ def _count_words_and_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield counted_words(waiting)
 
 
-def _count_contexts(batches: Iterator[pa.RecordBatch], code: Broadcast, table_bits: int) -> Iterator[pa.RecordBatch]:
-    """A task's decision counts in compressed blocks. They are sent off before a 32-bit cell could overflow."""
-    remaining = slices(batches, 1 << 18)
-    while True:
-        counter = DecisionCounter(code.value, table_bits)
-        for batch in remaining:
-            words = Words(batch["text"])
-            counter.add(ByteStream(words, words.hashes()))
-            if counter.bytes >= 1 << 30:
-                break
-        if not counter.bytes:
-            return
-        counts = counter.finish()
-        for block, start in enumerate(range(0, len(counts), _BLOCK_CELLS)):
-            yield pa.record_batch(_block_row(block, counts[start : start + _BLOCK_CELLS]))
+def _dealt(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
+    """Group rows with about one task per group."""
+    return rows.repartition(groups, *keys).groupBy(*keys)
+
+
+def _streams(batches: Iterable[pa.RecordBatch]) -> Iterator[ByteStream]:
+    for batch in slices(batches, 1 << 18):
+        words = Words(batch["text"])
+        yield ByteStream(words, words.hashes())
+
+
+def _by_shard(events: np.ndarray, shards: int) -> tuple[np.ndarray, list[slice]]:
+    """The shards that some ordered events fall into, and the run of each."""
+    homes = ((events >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
+    starts, sizes = equal_runs(homes)
+    return homes[starts], list(map(slice, starts, starts + sizes))
+
+
+def _compress(values: np.ndarray) -> bytes:
+    """64-bit integers as their number and their byte planes, of which the higher ones are nearly empty."""
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(values).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _block_row(block: int, counts: np.ndarray) -> dict[str, list]:
-    """The counts are stored as byte planes, of which all but the lowest are nearly empty."""
-    planes = counts.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
-    return {"block": [block], "cells": [len(counts)], "counts": [pa.compress(planes, "zstd", asbytes=True)]}
+def _decompress(stored: pa.Scalar) -> np.ndarray:
+    data = stored.as_py()
+    planes = pa.decompress(data[4:], 8 * int.from_bytes(data[:4], "little"), "zstd")
+    return np.stack(np.frombuffer(planes, np.uint8).reshape(8, -1), axis=1).view("<u8").ravel()
 
 
-def _block_sum(rows: pa.Table) -> tuple[int, np.ndarray]:
-    total = np.zeros(rows["cells"][0].as_py(), np.uint64)
-    for counts in rows["counts"]:
-        planes = np.frombuffer(pa.decompress(counts.as_buffer(), total.nbytes, "zstd"), np.uint8).reshape(8, -1)
-        for place in np.flatnonzero(planes.any(axis=1)):
-            total += planes[place].astype(np.uint64) << np.uint64(8 * place)
-    return rows["block"][0].as_py(), total
+def _compress_events(events: np.ndarray) -> bytes:
+    """Ordered events are stored as the gaps between them."""
+    return _compress(np.diff(events, prepend=np.uint64(0)))
 
 
-def _add_blocks(rows: pa.Table) -> pa.Table:
-    return pa.table(_block_row(*_block_sum(rows)))
+def _decompress_events(stored: pa.Scalar) -> np.ndarray:
+    return _decompress(stored).cumsum()
 
 
-def _finish_block(rows: pa.Table) -> pa.Table:
-    block, counts = _block_sum(rows)
-    return pa.table({"block": [block], "entries": [log_odds(counts).tobytes()]})
+def _count_rows(counted: EventCounts, shards: np.ndarray, runs: list[slice]) -> dict:
+    return {
+        "shard": shards,
+        "events": [_compress_events(counted.events[run]) for run in runs],
+        "counts": [_compress(counted.counts[run]) for run in runs],
+    }
+
+
+def read_counts(rows: pa.Table) -> EventCounts:
+    """The sum of some rows of a model's ``contexts``."""
+    return EventCounts.total(
+        EventCounts(_decompress_events(events), _decompress(counts).view(np.int64))
+        for events, counts in zip(rows["events"], rows["counts"])
+    )
+
+
+def _count_contexts(batches: Iterator[pa.RecordBatch], code: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
+    for counted in count_events(code.value, _streams(batches)):
+        yield pa.record_batch(_count_rows(counted, *_by_shard(counted.events, shards)))
+
+
+def _add_counts(rows: pa.Table) -> pa.Table:
+    total = read_counts(rows)
+    runs = [slice(start, start + _EVENTS_PER_ROW) for start in range(0, len(total.events), _EVENTS_PER_ROW)]
+    return pa.table(_count_rows(total, np.full(len(runs), rows["shard"][0].as_py()), runs))
+
+
+def _lot_events(lot: pa.Table, code: ByteCode) -> np.ndarray:
+    """A lot's distinct events. They do not depend on the order of its texts, so answers need not repeat them."""
+    return distinct_events(counted.events for counted in count_events(code, _streams(lot.to_batches())))
+
+
+def _answers(by_lot: GroupedData, lots: int, model: LanguageModel, code: Broadcast) -> DataFrame:
+    """Per ``lot`` and ``shard``, the ``odds`` of the lot's events in that shard."""
+    shards = model.shards
+
+    def ask(lot: pa.Table) -> pa.Table:
+        events = _lot_events(lot, code.value)
+        homes, runs = _by_shard(events, shards)
+        asked = [_compress_events(events[run]) for run in runs]
+        return pa.table({"lot": np.full(len(runs), lot["lot"][0].as_py()), "shard": homes, "events": asked})
+
+    def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
+        asked = list(map(_decompress_events, questions["events"]))
+        odds, bounds = unpack(read_counts(stored).predict(code.value, np.concatenate([np.empty(0, np.uint64), *asked])))
+        answered = pack(odds, bounds[bounds_of(np.fromiter(map(len, asked), np.int64))])
+        return pa.table({"lot": questions["lot"], "shard": questions["shard"], "odds": answered})
+
+    # A model that is asked about much more text than it learnt from answers in several copies.
+    copies = max(1, lots // shards)
+    questions = by_lot.applyInArrow(ask, "lot long, shard long, events binary")
+    sides = (
+        questions.withColumn("copy", F.col("lot") % copies),
+        model.contexts.withColumn("copy", F.expr(f"explode(sequence(0L, {copies - 1}L))")),
+    )
+    asking, knowing = (_dealt(side, shards * copies, "shard", "copy") for side in sides)
+    return asking.cogroup(knowing).applyInArrow(answer, "lot long, shard long, odds binary")
 
 
 def _frequent_words(vocabulary: DataFrame, slots: int) -> tuple[np.ndarray, np.ndarray]:
@@ -188,9 +257,12 @@ def _frequent_words(vocabulary: DataFrame, slots: int) -> tuple[np.ndarray, np.n
     return words, counts
 
 
-def _score(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, 1 << 18):
-        mixing, cached_words, cached_counts = shared.value
+def _score(
+    lot: pa.Table, answers: pa.Table, code: ByteCode, cached_words: np.ndarray, cached_counts: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    odds, _ = unpack(answers.sort_by("shard")["odds"], np.int8)
+    mixing = MixingModel(code, _lot_events(lot, code), odds)
+    for batch in slices(lot.to_batches(), 1 << 18):
         words = Words(batch["text"])
         hashes = words.hashes()
         stream, signed = ByteStream(words, hashes), hashes.view(np.int64)

@@ -4,14 +4,24 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from footfall.llm import queries
-from footfall.llm.context_mixing import PREDICTORS, ByteCode, ByteStream, DecisionCounter, log_odds
-from footfall.llm.lm_scoring import score_texts, train_language_model
+from footfall.llm.arrays import unpack
+from footfall.llm.context_mixing import (
+    PREDICTORS,
+    ByteCode,
+    ByteStream,
+    EventCounts,
+    MixingModel,
+    count_events,
+    log_odds,
+)
+from footfall.llm.lm_scoring import read_counts, score_texts, train_language_model
 from footfall.llm.words import Words
 from tests.llm import plain
 from tests.llm.samples import frame, read_texts, rows
@@ -27,7 +37,22 @@ def split(medium_tables):
 
 @pytest.fixture(scope="module")
 def model(spark, split):
-    return train_language_model(frame(spark, split[0]), max_table_bits=21)
+    return train_language_model(frame(spark, split[0]), shard_bytes=1 << 18)
+
+
+@pytest.fixture(scope="module")
+def counted(model):
+    return read_counts(model.contexts.toArrow())
+
+
+@pytest.fixture(scope="module")
+def code_lengths(model, counted):
+    def in_one_process(texts):
+        events = EventCounts.total(count_events(model.code, [texts])).events
+        odds, _ = unpack(counted.predict(model.code, events), np.int8)
+        return MixingModel(model.code, events, odds).code_lengths(texts)
+
+    return in_one_process
 
 
 def stream(texts):
@@ -42,52 +67,94 @@ def test_query_matches_a_plain_unigram_model(spark, folder):
     assert all(-math.inf < row[6] < 0 < row[7] for row in found)
 
 
-def test_tables_added_up_in_spark_equal_one_count_of_everything(model, split):
-    mixing, everything = model.mixing, stream(list(split[0].values()))
-    counter = DecisionCounter(mixing.code, mixing.table_bits)
-    counter.add(everything)
-    counts = counter.finish()
+def test_tables_added_up_in_spark_equal_one_count_of_everything(model, counted, split):
+    code, everything = model.code, stream(list(split[0].values()))
+    events, counts = EventCounts.total(count_events(code, [everything]))
     triples, frequencies = everything.triple_counts()
-    assert counts.sum() == PREDICTORS * mixing.code.lengths[mixing.code.symbols(triples)] @ frequencies
-    assert np.array_equal(log_odds(counts), mixing.table)
-
-
-def test_held_out_text_is_cheaper_than_its_corruptions(model, split):
+    assert code.lengths[events % (1 << 18)] @ counts == PREDICTORS * code.lengths[code.symbols(triples)] @ frequencies
+    assert np.array_equal(events, counted.events) and np.array_equal(counts, counted.counts)
+    assert model.contexts.select("shard").distinct().count() == model.shards > 1
+
+
+def test_every_context_has_its_own_odds_and_an_unseen_one_has_none(spark, split):
+    training, held_out = dict(list(split[0].items())[:60]), split[1][:10]
+    model = train_language_model(frame(spark, training), shard_bytes=1 << 15)
+    code, counted = model.code, read_counts(model.contexts.toArrow())
+
+    def decisions(text):
+        history, before = b"\n" * 8, None
+        for word in [*(word + b" " for word in text.encode().lower().split()), b"\n"]:
+            for depth, byte in enumerate(word):
+                symbol = code.trees[history[-2] << 8 | history[-1]] << 8 | byte
+                so_far = history[-depth - 1 :]
+                for step in code.steps[code.starts[symbol] :][: code.lengths[symbol]].tolist():
+                    yield [("bytes", history[-4:]), ("word", so_far), (before, so_far)], step
+                history = history[1:] + bytes([byte])
+            before = word
+
+    seen = Counter((each, step) for text in training.values() for kinds, step in decisions(text) for each in kinds)
+    for text in held_out:
+        tallies = [[(seen[each, step & -2], seen[each, step | 1]) for each in kinds] for kinds, step in decisions(text)]
+        coded = stream([text])
+        places = np.concatenate(list(coded.places()))
+        events = coded.events(places, coded.depths(places), code.symbols(coded.triples(places)))
+        found, _ = unpack(counted.predict(code, events.ravel()), np.int8)
+        assert np.array_equal(found, log_odds(*np.array(tallies).T).ravel())
+
+
+def test_texts_of_unseen_letters_are_not_told_apart_by_other_contexts(spark):
+    # The training text is made up. It has no control characters, so these three get codes of the same length.
+    rng = random.Random(0)
+    training = {n: " ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(2000)) for n in range(20)}
+    texts = {n: f"\x01{chr(byte)}\x01" for n, byte in enumerate((2, 3, 4))}
+    scored = score_texts(frame(spark, texts), train_language_model(frame(spark, training)))
+    scores = [score for (score,) in rows(scored, "score")]
+    assert scores == pytest.approx([scores[0]] * 3)
+
+
+@pytest.mark.parametrize("lot_bytes", [1 << 13, 1 << 30])
+def test_scores_from_shards_equal_those_of_one_process(spark, model, code_lengths, split, lot_bytes):
+    scored = score_texts(frame(spark, dict(enumerate(split[1]))), model, lot_bytes=lot_bytes)
+    expected = -math.log10(2) * code_lengths(stream(split[1]))
+    assert [score for _, score in rows(scored, "doc_id", "score")] == pytest.approx(expected)
+
+
+def test_held_out_text_is_cheaper_than_its_corruptions(code_lengths, split):
     # The corrupted texts are made up for the test.
     rng, texts = random.Random(0), split[1]
     scrambled = ["".join(rng.sample(text, len(text))) for text in texts]
     natural, noise = (
-        model.mixing.code_lengths(each).sum() / each.sizes.sum() for each in map(stream, (texts, scrambled))
+        code_lengths(each).sum() / each.sizes.sum() for each in map(stream, (texts, scrambled))
     )
     assert natural < 3 and noise > 2 * natural
 
 
-def test_word_order_counts(model, split):
+def test_word_order_counts(code_lengths, split):
     texts = [text for text in split[0].values() if len(text) > 1000][:40]
     backwards = [" ".join(reversed(text.split())) for text in texts]
-    assert (model.mixing.code_lengths(stream(texts)) < model.mixing.code_lengths(stream(backwards))).all()
+    assert (code_lengths(stream(texts)) < code_lengths(stream(backwards))).all()
 
 
-def test_the_mixer_adapts_within_a_text(model, split, monkeypatch):
+def test_the_mixer_adapts_within_a_text(code_lengths, split, monkeypatch):
     odd, held_out = stream(["thq erz " * 400]), stream(split[1])
-    adapting = [model.mixing.code_lengths(each).sum() for each in (odd, held_out)]
+    adapting = [code_lengths(each).sum() for each in (odd, held_out)]
     for rate in ("_MIXER_RATE", "_MAP_RATE"):
         monkeypatch.setattr(f"footfall.llm.context_mixing.{rate}", 0.0)
-    frozen = [model.mixing.code_lengths(each).sum() for each in (odd, held_out)]
+    frozen = [code_lengths(each).sum() for each in (odd, held_out)]
     assert adapting[0] < 0.9 * frozen[0] and adapting[1] < 0.97 * frozen[1]
 
 
-def test_a_score_does_not_depend_on_other_texts(model, split):
+def test_a_score_does_not_depend_on_other_texts(code_lengths, split):
     texts = ["", *split[1][:8], "x"]
-    assert model.mixing.code_lengths(stream(texts)) == pytest.approx(
-        [model.mixing.code_lengths(stream([text]))[0] for text in texts]
+    assert code_lengths(stream(texts)) == pytest.approx(
+        [code_lengths(stream([text]))[0] for text in texts]
     )
 
 
-def test_probabilities_of_different_texts_add_up_to_at_most_one(model):
+def test_probabilities_of_different_texts_add_up_to_at_most_one(code_lengths):
     letters = ["", *"aeinrsth"]
     texts = sorted({a + b + c for a in letters for b in letters for c in letters})
-    assert 0 < np.exp2(-model.mixing.code_lengths(stream(texts))).sum() < 1
+    assert 0 < np.exp2(-code_lengths(stream(texts))).sum() < 1
 
 
 def test_the_byte_code_is_complete():
