@@ -15,7 +15,8 @@ from footfall.llm.corpus import read_corpus_table, without
 from footfall.llm.decontamination import find_overlaps
 from footfall.llm.exact_dedup import exact_duplicates
 from footfall.llm.jaccard_join import near_duplicate_groups
-from footfall.llm.queries import packing_plan, toxicity_verdicts
+from footfall.llm.packing import pack_pieces
+from footfall.llm.queries import token_pieces, toxicity_verdicts
 from footfall.runtime import materialize, temporary_tables
 
 
@@ -41,8 +42,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of all documents in sequences of 4096, and return one row per piece."""
-    return packing_plan(docs)
+    """Place the tokens of all documents in sequences of 4096, and return one row per piece with its ``ids``.
+
+    ``footfall.llm.packing.assemble_sequences`` joins these rows into padded arrays.
+    """
+    return pack_pieces(token_pieces(docs))
 
 
 STAGES = [

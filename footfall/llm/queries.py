@@ -62,6 +62,12 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return packing.pack_pieces(pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"))
 
 
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of these documents, with their token ``ids`` and a checksum of them."""
+    pieces = packing.cut_pieces(docs, tokenizer_path(PACKING_TOKENIZER), END_ID)
+    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "ids")
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, where license phrases stand and which licenses it names or quotes."""
     return licenses.license_summary(licenses.license_spans(read_corpus_table(spark, folder, "documents")))

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from footfall.llm.packing import assemble_sequences
+from footfall.llm.queries import END_ID, PACKING_TOKENIZER
+from footfall.llm.tokenizing import tokenizer_path
 from footfall.runtime import materialize
-from tests.llm.samples import edited, prose, read_texts, rows, write_corpus
+from tests.llm.samples import edited, frame, prose, read_texts, rows, write_corpus
 
 
 def test_each_stage_drops_its_planted_documents_and_no_others(spark, tmp_path):
@@ -33,6 +38,20 @@ def test_each_stage_drops_its_planted_documents_and_no_others(spark, tmp_path):
     assert {doc_id for (doc_id,) in rows(corpus_pipeline.STAGES[-1][1](spark, docs, folder), "doc_id")} == set(clean)
 
 
+def test_the_last_stage_keeps_every_token(spark, tmp_path):
+    rng, tokenizer = random.Random(0), Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER))
+    texts = dict(enumerate(prose(rng, words) for words in (3, 200, 6000)))
+    expected = {n: [*tokenizer.encode(text, add_special_tokens=False).ids, END_ID] for n, text in texts.items()}
+    packed = corpus_pipeline.STAGES[-1][1](spark, frame(spark, texts), str(tmp_path))
+    assert all(zlib.crc32(ids) == checksum for ids, checksum in rows(packed, "ids", "ids_crc32"))
+
+    sequences = dict(rows(assemble_sequences(packed, pad_id=0), "sequence_id", "input_ids"))
+    found = {n: [] for n in texts}
+    for n, _, sequence, offset, length in rows(packed, "doc_id", "start", "sequence_id", "offset", "length"):
+        found[n] += sequences[sequence][offset : offset + length]
+    assert found == expected
+
+
 @pytest.mark.parametrize("tables", ["odd_corpus", "empty_corpus"])
 def test_odd_and_empty_tables_pass_all_stages(spark, request, tables):
     folder = request.getfixturevalue(tables)
