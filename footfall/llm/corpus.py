@@ -19,7 +19,7 @@ from footfall.runtime import configured, ship_package, spread, temporary_tables
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``benchmark`` or ``pages`` from a folder of Parquet tables."""
+    """Read ``documents``, ``labels``, ``benchmark``, ``pages`` or ``embeddings`` from a folder of Parquet tables."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -62,6 +62,7 @@ def python_job(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]
 
     Spark's usual batch of texts is held several times outside the heap, by the JVM and by the worker.
     """
+    ship_package(spark.sparkContext)
     small_batches = configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"})
     with small_batches, temporary_tables(spark) as keep:
         yield keep

@@ -1,7 +1,7 @@
 """Each operator, with its production settings, over a folder of Parquet tables: ``query(spark, folder)``.
 
-The tables are ``documents (doc_id, text)``, ``labels (doc_id, toxic)``, ``benchmark (item_id, text)`` and
-``pages (page_id, url, html)``.
+The tables are ``documents (doc_id, text)``, ``labels (doc_id, toxic)``, ``benchmark (item_id, text)``,
+``pages (page_id, url, html)`` and ``embeddings (vec_id, embedding)``.
 """
 
 from __future__ import annotations
@@ -9,20 +9,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import decontamination, licenses, packing, warc
+from footfall.llm import decontamination, jaccard_join, licenses, packing, warc
 from footfall.llm.corpus import read_corpus_table
 from footfall.llm.exact_dedup import exact_duplicates
-from footfall.llm.jaccard_join import near_duplicate_groups
 from footfall.llm.lm_scoring import score_texts, train_language_model
 from footfall.llm.pii import find_personal_data
 from footfall.llm.pii_candidates import BASE_KINDS
+from footfall.llm.resampling import Features, importance_weights, resample
+from footfall.llm.sentence_pieces import decode_ids, encode_texts
 from footfall.llm.token_counts import count_tokens
 from footfall.llm.tokenizing import tokenizer_path
 from footfall.llm.toxicity import score_toxicity, train_toxicity
-from footfall.runtime import materialize, scratch_folder, temporary_tables
+from footfall.llm.whitening import fit_whitening, whiten
+from footfall.operators.skew import lookup
+from footfall.runtime import evaluate_once, materialize, scratch_folder, temporary_tables
 
 PACKING_TOKENIZER, END_ID = "word_bpe_49k.json", 2
 COUNTING_TOKENIZER, TOKEN_LIMIT = "piece_bpe_32k.model", 4096
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def in_fold(fold: int) -> Column:
@@ -81,7 +85,19 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the first one that it reaches through links of 80% Jaccard similarity in five-word runs."""
-    return near_duplicate_groups(read_corpus_table(spark, folder, "documents"))
+    return jaccard_join.near_duplicate_groups(read_corpus_table(spark, folder, "documents"))
+
+
+def similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's representative among equal shingle sets, and every link of 80% between two representatives.
+
+    A link stands in a row of its smaller ``doc_id``, with the ``partner_id`` and their ``similarity``. Every other
+    document has one row in which those two are null.
+    """
+    members, pairs = jaccard_join.similar_pairs(read_corpus_table(spark, folder, "documents"))
+    links = pairs.selectExpr("left_id AS doc_id", "right_id AS partner_id", "similarity")
+    unlinked = members.join(links.select("doc_id").distinct(), "doc_id", "left_anti")
+    return unlinked.unionByName(lookup(links, members, "doc_id"), allowMissingColumns=True)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,3 +147,49 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         f"sha2({listed('base')}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's 16 leading whitened coordinates, one per row, after it is put on a grid of 64ths.
+
+    The fit sees each of the ``n`` distinct grid points once. ``deviation`` is ``n`` squared times a point's squared
+    distance from their mean, exactly, or null if a long cannot hold it. An entry of 1e17 or more has no place on the
+    grid and counts as not finite.
+    """
+    on_grid = "transform(embedding, c -> if(abs(c) < 1e17, floor(64 * double(c)) + 1000000, NULL)) AS embedding"
+    points = read_corpus_table(spark, folder, "embeddings").selectExpr("vec_id", on_grid)
+    model = fit_whitening(points.select("embedding").distinct(), components=16)
+
+    n = F.lit(model.count).cast("long")
+    sums = F.lit([total if abs(total) < 2**63 else None for total in model.sums]).cast("array<long>")
+    distances = F.zip_with("vector", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(distances, F.expr("0L"), lambda total, each: F.try_add(total, F.try_multiply(each, each)))
+    rows = evaluate_once(whiten(points, model), deviation=deviation)
+    return rows.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)").select(
+        "vec_id",
+        F.expr("place + 1 AS component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the number and a digest of its sentencepiece ids, and a digest of what they decode to."""
+    model = tokenizer_path(PIECE_MODEL)
+    return decode_ids(encode_texts(read_corpus_table(spark, folder, "documents"), model), model).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(text, 256) AS decoded_sha256",
+    )
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Weigh every document by how much its words resemble the benchmark's, and draw a tenth of those with 20 or more."""
+    docs, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    weights = importance_weights(docs, benchmark, Features(shortest=1, longest=1, buckets=10_000))
+    drawn = resample(weights, percent=10, seed=2024, min_words=20)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

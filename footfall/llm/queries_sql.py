@@ -50,3 +50,33 @@ totals AS (
     FROM texts LEFT JOIN hits USING (doc_id) GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, n_hit, n_items, items_sha256, n_hit > 0 AS contaminated
 FROM split JOIN totals USING (doc_id)"""
+
+IMPORTANCE_SAMPLE = f"""
+WITH {_TEXTS},
+words AS (SELECT doc_id, unnest({_ALPHANUMERIC_WORDS}) AS word FROM texts),
+wanted AS (SELECT unnest({_ALPHANUMERIC_WORDS}) AS word FROM benchmark),
+digits AS (SELECT word, hex(encode(word)) AS hex FROM (SELECT word FROM words UNION SELECT word FROM wanted)),
+bits AS (
+    SELECT word, [(('0x' || hex[n // 8 * 2 + 1 : n // 8 * 2 + 2])::bigint >> n % 8) & 1 FOR n IN range(4 * len(hex))] AS bits
+    FROM digits),
+buckets AS (
+    SELECT word, xor(4294967295, list_reduce(
+        [4294967295] || bits, lambda crc, bit: xor(crc >> 1, (xor(crc, bit) & 1) * 3988292384))) % 10000 AS bucket
+    FROM bits),
+in_corpus AS (SELECT bucket, count(*) AS s FROM words JOIN buckets USING (word) GROUP BY 1),
+in_target AS (SELECT bucket, count(*) AS t FROM wanted JOIN buckets USING (word) GROUP BY 1),
+gains AS (
+    SELECT bucket, floor(1000 * ln((coalesce(t, 0) + 1)::double * (SELECT count(*) + 10000 FROM words)
+                                   / ((s + 1)::double * (SELECT count(*) + 10000 FROM wanted)))) AS gain
+    FROM in_corpus LEFT JOIN in_target USING (bucket)),
+weights AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(floor(sum(gain) / count(gain)), 0)::bigint AS weight
+    FROM texts LEFT JOIN (FROM words JOIN buckets USING (word) JOIN gains USING (bucket)) USING (doc_id) GROUP BY 1),
+scores AS (
+    SELECT *, weight + floor(
+        -1000 * ln(-ln((('0x' || sha256('2024:' || doc_id)[:8])::bigint + 0.5::double) / 4294967296)))::bigint AS score
+    FROM weights),
+drawn AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank FROM scores WHERE n_features >= 20
+    QUALIFY rank <= count(*) OVER () // 10)
+FROM scores LEFT JOIN drawn USING (doc_id)"""

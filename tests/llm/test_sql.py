@@ -9,7 +9,9 @@ from footfall.llm import queries, queries_sql
 from tests.llm.samples import rows
 
 
-@pytest.mark.parametrize("query", [queries.exact_dedup, queries.near_duplicates, queries.benchmark_contamination])
+@pytest.mark.parametrize(
+    "query", [queries.exact_dedup, queries.near_duplicates, queries.benchmark_contamination, queries.importance_sample]
+)
 def test_query_matches_sql(spark, medium_tables, query):
     with duckdb.connect() as database:
         for name in ("documents", "benchmark"):
