@@ -31,7 +31,7 @@ from footfall.llm.arrays import bounds_of, pack, slices, unpack
 from footfall.llm.corpus import corpus_for_python, named, python_job
 from footfall.llm.words import resident
 from footfall.operators.skew import lookup
-from footfall.runtime import materialize, ship_package
+from footfall.runtime import materialize, ship_package, temporary_tables
 
 MARKER = "▁"
 BROADCAST_BYTES = 16 << 20
@@ -49,12 +49,16 @@ _DECODED_AT_ONCE = 1 << 16
 
 
 class PieceModel:
-    """A sentencepiece model, taken apart into normalising and segmenting."""
+    """A sentencepiece model, taken apart into normalising and segmenting.
+
+    ``end`` is the number after the last id, in the narrowest type that holds it.
+    """
 
     def __init__(self, content: bytes):
         model = self._model = SentencePieceProcessor(model_proto=content)
         self._segmenter = SentencePieceProcessor(model_proto=content + _NO_NORMALISING)
         numbers = list(range(model.get_piece_size()))
+        self.end = np.min_scalar_type(len(numbers)).type(len(numbers))
         pieces = [piece.lstrip(MARKER) for piece in model.id_to_piece(numbers)]
         self.by_word = not model.is_unknown(model.piece_to_id(MARKER)) and not any(MARKER in each for each in pieces)
         is_special = np.any([model.is_byte(numbers), model.is_control(numbers), model.is_unknown(numbers)], axis=0)
@@ -73,9 +77,10 @@ class PieceModel:
         return pack(data, starts), np.searchsorted(starts, offsets)
 
     def segment(self, chunks: pa.Array) -> pa.Array:
-        """The ids of each chunk, as the bytes of 32-bit integers."""
+        """The ids of each chunk, followed by ``end`` and as bytes of its type."""
         encoded = self._segmenter.encode(chunks.cast(pa.string()).to_pylist(), num_threads=1)
-        return pack(np.fromiter(chain.from_iterable(encoded), "<i4"), bounds_of(np.fromiter(map(len, encoded), int)))
+        ids, sizes = np.fromiter(chain.from_iterable(encoded), self.end.dtype), np.fromiter(map(len, encoded), int)
+        return pack(np.insert(ids, sizes.cumsum(), self.end), bounds_of(sizes + 1))
 
     def decode(self, ids: np.ndarray) -> str | None:
         """The text of some ids, or None if the model lacks one of them.
@@ -112,14 +117,17 @@ def encode_texts(
     model = _shared_model(spark, model_path)
     texts = corpus_for_python(docs, id_col, text_col)
     with python_job(spark) as keep:
-        table = materialize(_chunk_table(texts, model))
-        frequent = spark.sparkContext.broadcast(_frequent_chunks(table, broadcast_bytes))
-        rare = texts.mapInArrow(partial(_rare_chunks, model, frequent), "doc_id long, position int, chunk binary")
-        found = lookup(rare, table.select("chunk", "ids"), "chunk").select("doc_id", "position", "ids")
+        # The chunk table and the shuffles of its join leave the disk before the next shuffle starts.
+        with temporary_tables(spark) as hand_on:
+            table = materialize(_chunk_table(texts, model))
+            frequent = spark.sparkContext.broadcast(_frequent_chunks(table, broadcast_bytes))
+            rare = texts.mapInArrow(partial(_rare_chunks, model, frequent), "doc_id long, position int, chunk binary")
+            found = hand_on(lookup(rare, table.select("chunk", "ids"), "chunk").drop("chunk"))
         in_order = found.repartition("doc_id").sortWithinPartitions("doc_id", "position")
-        joined = keep(in_order.mapInArrow(_gather, "doc_id long, rare_ids array<binary>"))
+        joined = keep(in_order.mapInArrow(_gather, "doc_id long, rare_ids binary"))
     outlines = texts.mapInArrow(partial(_outlines, model, frequent), "doc_id long, places binary")
-    return outlines.join(joined, "doc_id", "left").mapInArrow(partial(_splice, frequent), "doc_id long, ids array<int>")
+    both = outlines.join(joined, "doc_id", "left")
+    return both.mapInArrow(partial(_splice, model, frequent), "doc_id long, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, model_path: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
@@ -211,13 +219,13 @@ def _outlines(model: Broadcast, frequent: Broadcast, batches: Iterator[pa.Record
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List the ``ids`` of each document from rows that are ordered by document. Its rows may span batches."""
+    """Concatenate the ``ids`` of each document from rows that are ordered by document. Its rows may span batches."""
 
     def listed(parts: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.concat_batches(parts)
         runs = pc.run_end_encode(rows["doc_id"])
-        lists = pa.ListArray.from_arrays(np.append(0, runs.run_ends.to_numpy()), rows["ids"])
-        return pa.record_batch({"doc_id": runs.values, "rare_ids": lists})
+        data, bounds = unpack(rows["ids"])
+        return pa.record_batch({"doc_id": runs.values, "rare_ids": pack(data, bounds[np.append(0, runs.run_ends)])})
 
     unfinished = []
     for batch in filter(len, batches):
@@ -231,13 +239,15 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield listed(unfinished)
 
 
-def _splice(frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known = frequent.value[1]
+def _splice(model: Broadcast, frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    known, end = frequent.value[1], _loaded(model).end
     for batch in slices(batches, 1 << 19, "places"):
         narrow, bounds = unpack(batch["places"])
         places = np.pad(narrow.reshape(-1, _PLACE_BYTES), ((0, 0), (0, 4 - _PLACE_BYTES))).view("<u4").ravel()
-        joined = batch["rare_ids"].flatten().cast("binary")
+        rare, _ = unpack(batch["rare_ids"], end.dtype)
+        joined = pack(rare, np.append(0, np.flatnonzero(rare == end) + 1))
         places[places == 0] = len(known) + np.arange(len(joined))
-        ids, chunk_bounds = unpack(pa.concat_arrays([known, joined]).take(places), "<i4")
-        lists = pa.ListArray.from_arrays(chunk_bounds[bounds // _PLACE_BYTES], ids)
+        ids, chunk_bounds = unpack(pa.concat_arrays([known, joined]).take(places), end.dtype)
+        chunks_before = bounds // _PLACE_BYTES
+        lists = pa.ListArray.from_arrays(chunk_bounds[chunks_before] - chunks_before, ids[ids != end].astype(np.int32))
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists})

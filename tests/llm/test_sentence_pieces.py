@@ -67,8 +67,8 @@ def test_a_text_of_megabytes_comes_back_whole(spark, path, library):
 @given(st.lists(st.text(st.sampled_from("  ▁▁\t\nthe.1é漢\x00<s>") | st.characters(codec="utf-8")), min_size=1))
 def test_chunks_encode_like_their_text(model, library, texts):
     chunks, bounds = model.chunks(pa.array(texts))
-    ids, ends = unpack(model.segment(chunks), "<i4")
-    assert [ids[start:end].tolist() for start, end in zip(ends[bounds], ends[bounds[1:]])] == library.encode(texts)
+    ids, ends = unpack(model.segment(chunks), model.end.dtype)
+    assert [own[own != model.end].tolist() for own in np.split(ids, ends[bounds[1:-1]])] == library.encode(texts)
 
 
 def test_a_model_that_tidies_white_space(spark, path, tmp_path):
