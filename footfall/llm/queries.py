@@ -188,7 +188,7 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Weigh every document by how much its words resemble the benchmark's, and draw a tenth of those with 20 or more."""
+    """Weigh each document by its likeness to the benchmark, and draw a tenth of those with 20 words or more."""
     docs, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
     weights = importance_weights(docs, benchmark, Features(shortest=1, longest=1, buckets=10_000))
     drawn = resample(weights, percent=10, seed=2024, min_words=20)

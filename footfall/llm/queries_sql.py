@@ -51,13 +51,15 @@ totals AS (
 SELECT doc_id, len(words) AS n_words, n_hit, n_items, items_sha256, n_hit > 0 AS contaminated
 FROM split JOIN totals USING (doc_id)"""
 
+# DuckDB has no CRC-32, so it is worked out bit by bit with its reversed polynomial.
 IMPORTANCE_SAMPLE = f"""
 WITH {_TEXTS},
 words AS (SELECT doc_id, unnest({_ALPHANUMERIC_WORDS}) AS word FROM texts),
 wanted AS (SELECT unnest({_ALPHANUMERIC_WORDS}) AS word FROM benchmark),
 digits AS (SELECT word, hex(encode(word)) AS hex FROM (SELECT word FROM words UNION SELECT word FROM wanted)),
 bits AS (
-    SELECT word, [(('0x' || hex[n // 8 * 2 + 1 : n // 8 * 2 + 2])::bigint >> n % 8) & 1 FOR n IN range(4 * len(hex))] AS bits
+    SELECT word,
+           [(('0x' || hex[n // 8 * 2 + 1 : n // 8 * 2 + 2])::bigint >> n % 8) & 1 FOR n IN range(4 * len(hex))] AS bits
     FROM digits),
 buckets AS (
     SELECT word, xor(4294967295, list_reduce(

@@ -94,12 +94,12 @@ def importance_weights(
     target_col: str = "text",
     popular_lines: int = POPULAR_LINES,
 ) -> DataFrame:
-    """Per document: ``doc_id, n_words, n_features``, the sum of its features' ``gain``, and their floored mean ``weight``.
+    """Per document: ``doc_id, n_words, n_features``, its features' total ``gain`` and their floored mean ``weight``.
 
     Null and empty texts have no features and weigh 0, and texts and lines of any length count whole. Every row of
-    ``target`` counts, repeats included; without any, the target is uniform. For null and repeated ids, other columns and
-    an empty ``docs`` see ``footfall.llm.corpus``. At most ``popular_lines`` lines are broadcast, which never changes the
-    result.
+    ``target`` counts, repeats included; without any, the target is uniform. For null and repeated ids, other columns
+    and an empty ``docs`` see ``footfall.llm.corpus``. At most ``popular_lines`` lines are broadcast, which never
+    changes the result.
     """
     spark = docs.sparkSession
     texts = corpus_for_python(docs, id_col, text_col)
@@ -158,7 +158,7 @@ def _line_key() -> Column:
 
 
 def _segments(texts: DataFrame, features: Features) -> DataFrame:
-    """The ``buckets`` of each distinct line under its ``key``, and of what crosses a text's lines under its ``doc_id``."""
+    """The ``buckets`` of each distinct line by its ``key``, and of what crosses a text's lines by its ``doc_id``."""
 
     def hash_features(across_lines: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -203,7 +203,7 @@ def _at_each_occurrence(texts: DataFrame, lines: DataFrame, popular_lines: int)
     total = lines.agg(F.expr("nvl(sum(occurrences), 0)")).first()[0]
     is_popular = F.col("occurrences") > total // (popular_lines + 1)
     popular = lines.where(is_popular).select("key", F.struct(*_SUMS).alias("popular"))
-    others = lines.where(~is_popular).select("key", F.lit(0).cast("long").alias("salt"), F.struct(*_SUMS).alias("other"))
+    others = lines.where(~is_popular).select("key", F.expr("0L AS salt"), F.struct(*_SUMS).alias("other"))
     known = _lines(texts).select("doc_id", _line_key()).join(F.broadcast(popular), "key", "left")
     found = lookup(known.withColumn("salt", F.expr("nvl2(popular, doc_id, 0)")), others, ["key", "salt"], "left")
     return found.selectExpr("doc_id", "nvl(popular, other) AS sums").select("doc_id", "sums.*")

@@ -193,7 +193,7 @@ def _frequent_chunks(table: DataFrame, max_bytes: int) -> tuple[pa.Array, pa.Arr
 def _placed(
     model: Broadcast, frequent: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]]:
-    """For some texts at a time: their ids, their chunks, each text's bounds, and each chunk's place in the broadcast."""
+    """For some texts at a time: their ids, chunks and bounds, and each chunk's place in the broadcast."""
     for batch in slices(batches, 4 << 20):
         chunks, bounds = _loaded(model).chunks(batch["text"])
         coded = chunks.dictionary_encode()

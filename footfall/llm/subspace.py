@@ -83,7 +83,7 @@ def _spectrum_floor(multiply: Multiply, pairs: Eigenpairs) -> float:
 def _filtered(
     multiply: Multiply, pairs: Eigenpairs, wanted: int, floor: float, allowed: float, max_degree: int
 ) -> np.ndarray:
-    """Damp the spectrum from ``floor`` up to the block's last value. Leading pairs that are certified stay as they are."""
+    """Damp the spectrum from ``floor`` up to the block's last value. Certified leading pairs are left alone."""
     values, residuals = pairs.values, pairs.residuals
     pending = np.flatnonzero(residuals[:wanted] > allowed)
     locked = pairs.vectors[:, : pending[0]]

@@ -36,11 +36,14 @@ def embeddings(pairs, entry=pa.float32()):
     return pa.table({"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(vectors, pa.list_(entry)), **clashing})
 
 
-def solve(values, wanted=8):
+def solve(values):
+    def multiply(block):
+        widths.append(block.shape[1])
+        return matrix @ block
+
     axes = np.linalg.qr(np.random.default_rng(1).standard_normal((len(values),) * 2)).Q
     matrix, widths = axes * values @ axes.T, []
-    found = leading_eigenpairs(lambda block: widths.append(block.shape[1]) or matrix @ block, len(values), wanted, 8, 1e-13)
-    return matrix, found, widths
+    return matrix, leading_eigenpairs(multiply, len(values), wanted=8, spare=8, tolerance=1e-13), widths
 
 
 def assert_query_is_exact(spark, folder):
