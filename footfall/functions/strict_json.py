@@ -14,7 +14,7 @@ either matters, ``exact_members`` reads the line again, token by token and witho
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,23 +27,15 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 # The type of a value by the first character of its text. Anything else is a number.
 _TYPES = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
-# No shorter line can reach one of the limits of ``from_json``.
-_SHORTEST_OVER_LIMIT = 1000
-
 _SCALAR = (
     r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*+"'
     r"|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false|null"
 )
 _PUNCTUATION = r"[{}\[\],:]"
 
-# JSON's grammar on a stack of what is expected, top first: the top and a token's first character give the top's
-# replacement. V is a value, K a key and : a colon; A and O are the start, and a and o the rest, of an array or object.
-_GRAMMAR = {
-    **{f"V{first}": "" for first in '"-0123456789tfn'},
-    **{f"A{first}": "a" for first in '"-0123456789tfn'},
-    **{"V[": "A", "V{": "O", "A[": "Aa", "A{": "Oa", "A]": "", "a,": "Va", "a]": ""},
-    **{'O"': ":Vo", "O}": "", "o,": "K", "o}": "", 'K"': ":Vo", "::": ""},
-}
+# JSON's grammar on the first characters of tokens, where they are listed level by level and a nested value is a 0.
+_VALUE = '["0-9tfn-]'
+_LEVELS = rf'\A0(?:\{{(?:":{_VALUE}(?:,":{_VALUE})*+)?+\}}|\[(?:{_VALUE}(?:,{_VALUE})*+)?+\])++\z'
 
 
 def parse_object(line: Column | str) -> Column:
@@ -75,36 +67,35 @@ def parse_object(line: Column | str) -> Column:
             F.isnotnull(members), F.struct(keys.alias("keys"), F.transform(members, marked_value).alias("values"))
         )
 
-    second_try = F.when(F.octet_length(line) >= _SHORTEST_OVER_LIMIT, let(exact_members(line), payload_of_members))
-    return F.coalesce(let(parsed, payload), second_try)
+    return F.coalesce(let(parsed, payload), let(exact_members(line), payload_of_members))
 
 
 def exact_members(line: Column | str) -> Column:
     """The top-level members of a line that is exactly one JSON object, last first, or else null.
 
-    Each has its decoded ``key`` and its ``value`` as it is written, less the white space between tokens.
+    Each has its decoded ``key`` and its ``value`` as it is written, less the white space between tokens. All follows
+    from the nesting depth after each token, so the work is a few passes over the tokens and one sort of them.
     """
 
-    def members(tokens: Column) -> Column:
-        def advance(state: Column, token: Column) -> Column:
-            stack, first = state["stack"], F.left(token, F.lit(1))
-            top = F.try_element_at(_constant_map(_GRAMMAR), F.concat(F.left(stack, F.lit(1)), first))
-            cuts = F.when(stack == "o", F.array_append(state["cuts"], state["place"])).otherwise(state["cuts"])
-            return _state(F.concat(top, F.substr(stack, F.lit(2))), state["place"] + 1, cuts)
-
-        def member(before: Column, after: Column) -> Column:
-            value = F.array_join(F.slice(tokens, before + 4, after - before - 3), "")
-            return F.struct(decode_string(F.get(tokens, before + 1)).alias("key"), value.alias("value"))
+    def members(tokens: Column, depths: Column) -> Column:
+        def member(colon: Column, next_colon: Column) -> Column:
+            last = F.coalesce(next_colon - 3, F.size(tokens) - 2)
+            # ``slice`` would copy all tokens for each member.
+            value = F.array_join(F.transform(F.sequence(colon + 1, last), lambda place: F.get(tokens, place)), "")
+            return F.struct(decode_string(F.get(tokens, colon - 1)).alias("key"), value.alias("value"))
 
-        def finish(state: Column) -> Column:
-            cuts, count = state["cuts"], F.size(state["cuts"]) - 1
-            listed = F.zip_with(F.slice(cuts, 1, count), F.slice(cuts, 2, count), member)
-            return F.when((state["stack"] == "") & (F.get(tokens, 0) == "{"), F.reverse(listed))
+        colons = _places(tokens, lambda token, place: (token == ":") & (F.get(depths, place) == 1))
+        listed = let(colons, lambda own: F.transform(own, lambda colon, number: member(colon, F.get(own, number + 1))))
+        return F.when(_by_level(tokens, depths).rlike(_LEVELS), F.reverse(listed))
 
-        return F.aggregate(tokens, _state(F.lit("V"), F.lit(0), F.array(F.lit(0))), advance, finish)
+    def of_tokens(tokens: Column) -> Column:
+        depths = F.zip_with(_running_count(tokens, "{["), _running_count(tokens, "}]"), lambda up, down: up - down)
+        return let(depths, lambda own: members(tokens, own))
 
-    only_tokens = F.regexp_like(line, F.lit(rf"\A(?:[ \t\n\r]|{_PUNCTUATION}|{_SCALAR})*+\z"))
-    return F.when(only_tokens, let(F.regexp_extract_all(line, F.lit(f"{_PUNCTUATION}|{_SCALAR}"), 0), members))
+    only_tokens = F.regexp_like(line, F.lit(rf"\A[ \t\n\r]*+\{{(?:[ \t\n\r]|{_PUNCTUATION}|{_SCALAR})*+\z"))
+    is_closed = F.endswith(F.btrim(line, F.lit(" \t\n\r")), F.lit("}"))
+    tokens = F.regexp_extract_all(line, F.lit(f"{_PUNCTUATION}|{_SCALAR}"), 0)
+    return F.when(is_closed & only_tokens, let(tokens, of_tokens))
 
 
 def decode_string(written: Column) -> Column:
@@ -135,31 +126,67 @@ def shape_of(payload: str) -> Column:
 def typed_keys(payload: str) -> Column:
     """A map from each key of a payload column to the name of its value's JSON type."""
 
-    def entry(key: Column) -> Column:
-        value = F.element_at(f"{payload}.values", F.array_position(f"{payload}.keys", key).cast("int"))
-        return F.struct(_unmarked(key), type_of(F.coalesce(value, F.lit("null"))))
+    def entry(key: Column, value: Column) -> Column:
+        return F.struct(_unmarked(key).alias("key"), type_of(F.coalesce(value, F.lit("null"))).alias("value"))
 
-    return F.map_from_entries(F.transform(F.array_distinct(f"{payload}.keys"), entry))
+    return _first_of_each_key(F.zip_with(f"{payload}.keys", f"{payload}.values", entry))
 
 
 def other_entries(line: str, payload: str, known: Sequence[str]) -> Column:
     """A map from the keys of a parsed line beyond the ``known`` ones to the exact JSON text of their values."""
+    has_others = F.exists(f"{payload}.keys", lambda key: ~key.isin([_MARK + name for name in known]))
+    others = F.filter(exact_members(line), lambda member: ~member["key"].isin(list(known)))
+    return F.when(has_others, _first_of_each_key(others)).otherwise(F.create_map())
 
-    def others(members: Column) -> Column:
-        keys = F.array_except(members["key"], F.lit(list(known)).cast("array<string>"))
-        return F.transform(keys, lambda key: F.element_at(members, F.array_position(members["key"], key).cast("int")))
 
-    has_others = F.exists(f"{payload}.keys", lambda key: ~key.isin([_MARK + name for name in known]))
-    return F.when(has_others, F.map_from_entries(let(exact_members(line), others))).otherwise(F.create_map())
+def _places(tokens: Column, test: Callable[[Column, Column], Column]) -> Column:
+    return F.array_compact(F.transform(tokens, lambda token, place: F.when(test(token, place), place)))
 
 
-def _constant_map(entries: Mapping[str, str]) -> Column:
-    return F.expr("map({})".format(", ".join(f"'{key}', '{value}'" for key, value in entries.items())))
+def _running_count(tokens: Column, marks: str) -> Column:
+    """For each token, how many up to it are one of ``marks``. Each count is repeated until the next mark."""
 
+    def spelled_out(places: Column) -> Column:
+        def run(end: Column, count: Column) -> Column:
+            return F.array_repeat(count, end - F.coalesce(F.get(places, count - 1), F.lit(0)))
+
+        return F.flatten(F.transform(F.concat(places, F.array(F.size(tokens))), run))
+
+    return let(_places(tokens, lambda token, _: token.isin(*marks)), spelled_out)
+
+
+def _by_level(tokens: Column, depths: Column) -> Column:
+    """The first characters of the tokens, ordered by nesting level, which lays every container out flat.
+
+    An opening bracket also stands, as a 0, for its container on the level above.
+    """
 
-def _state(stack: Column, place: Column, cuts: Column) -> Column:
-    """``cuts`` are the places of the opening brace and of the token after each top-level member so far."""
-    return F.struct(stack.alias("stack"), place.alias("place"), cuts.alias("cuts"))
+    def entry(level: Column, place: Column, character: Column | int) -> Column:
+        return F.shiftleft(level.cast("long"), 40) + F.shiftleft(place.cast("long"), 8) + character
+
+    def own(token: Column, place: Column) -> Column:
+        return entry(F.get(depths, place) + token.isin("}", "]").cast("int"), place, F.ascii(token))
+
+    openings = _places(tokens, lambda token, _: token.isin("{", "["))
+    nested = F.transform(openings, lambda place: entry(F.get(depths, place) - 1, place, ord("0")))
+    ordered = F.sort_array(F.concat(F.transform(tokens, own), nested))
+    return F.array_join(F.transform(ordered, lambda each: F.char(each.bitwiseAND(0xFF))), "")
+
+
+def _first_of_each_key(entries: Column) -> Column:
+    """A map of ``key, value`` structs. Sorting brings a repeated key's entries together, the first in front."""
+
+    def numbered(entry: Column, place: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), place.alias("place"), entry.alias("entry"))
+
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda each, place: ~each["key"].eqNullSafe(F.get(ordered, place - 1)["key"]))
+
+    return F.map_from_entries(let(F.sort_array(F.transform(entries, numbered)), firsts)["entry"])
+
+
+def _constant_map(entries: Mapping[str, str]) -> Column:
+    return F.expr("map({})".format(", ".join(f"'{key}', '{value}'" for key, value in entries.items())))
 
 
 def _unmarked(text: Column) -> Column:
