@@ -1,19 +1,16 @@
 """Decoding of YAML and TOML front matter, for which Spark has no function.
 
 Only the front matter itself goes to Python, in Arrow batches; the rest of a note stays in the JVM. PyYAML follows
-YAML 1.1, so only its events are used, and what YAML 1.2 reads differently is hidden from it behind stand-in characters.
+YAML 1.1, so only its events are used, from a scanner that is adjusted to 1.2 (see ``yaml_scanner``).
 """
 
 from __future__ import annotations
 
-import json
-import re
 import sys
 import tomllib
-from collections.abc import Iterator
+from collections.abc import Iterable
 from datetime import date, time
 from decimal import Decimal
-from itertools import count
 from typing import Any
 
 import pandas as pd
@@ -27,9 +24,13 @@ try:
     import yaml
 except ImportError:
     yaml = None
+else:
+    from footfall.functions import yaml_scanner
+    from footfall.functions.yaml_scanner import parse_events
 
-# Ship this module's helpers with the tasks, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    # Ship the helpers with the tasks, so that executors need not have the package installed.
+    cloudpickle.register_pickle_by_value(yaml_scanner)
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DECODED = "texts map<string,string>, flags map<string,boolean>, lists map<string,array<string>>, is_bad boolean"
 
@@ -41,14 +42,6 @@ _KEYWORDS = {
 }
 _KEYWORD_TAGS = ("tag:yaml.org,2002:null", "tag:yaml.org,2002:bool")
 
-# Ordinary text in YAML 1.2 that 1.1 takes for syntax: three more line breaks, and a colon or question mark at the
-# start of a plain scalar in brackets.
-_SYNTAX_IN_1_1 = re.compile(r"[\x85\u2028\u2029]|[\[{,\s][:?](?=[^\s,\[\]{}\"'])")
-_STOOD_IN = "\x85\u2028\u2029:?\\"
-# A character beyond U+FFFF escaped as in JSON, which PyYAML refuses. Escaped backslashes are matched to skip them.
-_SURROGATES = r"{0}u[dD][89abAB][0-9a-fA-F]{{2}}{0}u[dD][c-fC-F][0-9a-fA-F]{{2}}"
-_ESCAPED_PAIR = re.compile(r"\\\\|" + _SURROGATES.format(r"\\"))
-
 
 def decode_front_matter(tidied: Column) -> Column:
     """The top-level keys of a tidied body's front matter.
@@ -74,7 +67,7 @@ def _decode(block: str) -> tuple[dict, dict, dict, bool]:
         keys = {} if not source.strip() else tomllib.loads(source) if fence == "+++" else _load_yaml(source)
         texts = {key: text for key, value in keys.items() if (text := _as_text(value)) is not None}
         lists = {key: _entries(value) for key, value in keys.items() if isinstance(value, list | dict)}
-    except (ValueError, RecursionError, yaml.YAMLError):
+    except (ValueError, OverflowError, RecursionError, yaml.YAMLError):
         return {}, {}, {}, True
     return texts, {key: value for key, value in keys.items() if isinstance(value, bool)}, lists, False
 
@@ -85,24 +78,23 @@ class _Mapping(list):
 
 def _load_yaml(source: str) -> dict[str, Any]:
     """Read the top two levels. Nothing is constructed or recursed into, so tags, aliases and depth are harmless."""
-    hidden = _StandIns(source)
-    documents = _compose(yaml.parse(hidden.source, Loader=getattr(yaml, "CBaseLoader", yaml.BaseLoader)))
+    documents = _compose(parse_events(source))
     if len(documents) != 1 or not isinstance(root := documents[0], _Mapping):
         raise ValueError("front matter is not a mapping")
 
     def scalar(node: Any) -> str | bool | dict | None:
         if isinstance(node, list):
             return {}
-        text = hidden.text_of(node)
+        text = node.value
         return _KEYWORDS.get(text, text) if node.tag in _KEYWORD_TAGS or not (node.tag or node.style) else text
 
-    entries = [(hidden.text_of(key), node) for key, node in zip(root[::2], root[1::2]) if not isinstance(key, list)]
+    entries = [(key.value, node) for key, node in zip(root[::2], root[1::2]) if not isinstance(key, list)]
     if len(dict(entries)) < len(entries):
         raise ValueError("front matter repeats a key")
     return {key: list(map(scalar, node)) if type(node) is list else scalar(node) for key, node in entries}
 
 
-def _compose(events: Iterator[Any]) -> list:
+def _compose(events: Iterable[Any]) -> list:
     """The documents of a stream as nested lists of scalar events."""
     anchors, unfinished = {}, [[]]
     for event in events:
@@ -122,26 +114,6 @@ def _compose(events: Iterator[Any]) -> list:
     return unfinished[0]
 
 
-class _StandIns:
-    """A ``source`` in which private-use characters stand in for what PyYAML would misread, and the way back."""
-
-    def __init__(self, source: str):
-        self.source, self._restore = source, {}
-        if _SYNTAX_IN_1_1.search(source) or _ESCAPED_PAIR.search(source):
-            unused = (code for code in count(0xF0000) if chr(code) not in source)
-            hide = dict(zip(map(ord, _STOOD_IN), unused))
-            self._restore = {code: character for character, code in hide.items()}
-            self._pair = re.compile(_SURROGATES.format("\\".translate(hide)))
-            source = _SYNTAX_IN_1_1.sub(lambda found: found[0].translate(hide), source)
-            self.source = _ESCAPED_PAIR.sub(lambda found: found[0].translate(hide if "u" in found[0] else {}), source)
-
-    def text_of(self, scalar: Any) -> str:
-        text = scalar.value
-        if self._restore and scalar.style == '"':
-            text = self._pair.sub(lambda found: json.loads(f'"{found[0].translate(self._restore)}"'), text)
-        return text.translate(self._restore) if self._restore else text
-
-
 def _entries(value: list | dict) -> list[str]:
     return [text for text in map(_as_text, value) if text] if isinstance(value, list) else []
 
