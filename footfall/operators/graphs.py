@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.reach import Reach
 from footfall.operators.skew import lookup
 from footfall.runtime import materialize, temporary_tables
 
@@ -56,7 +57,8 @@ def local_graph_edges(edges: DataFrame, seeds: DataFrame, depth: int = 1) -> Dat
     if depth < 0:
         return edges.selectExpr("string(NULL) AS seed", "*")
     if depth != 1:
-        return _staying(edges, _reached(edges, seeds, depth))
+        reach = Reach.search(edges, seeds, depth)
+        return reach.per_seed(reach.staying(edges))
     # At depth 1, an edge is seen from its own ends and from the third corner of each triangle on it, and a loop from
     # the neighbours of its node. This way no neighbour of a hub has to go through all of the hub's edges.
     links, triangles = _triangles(edges)
@@ -82,9 +84,10 @@ def neighbourhood(edges: DataFrame, seeds: DataFrame, depth: int) -> DataFrame:
         return nodes.agg(F.expr("sum(out) AS edges_out")).selectExpr(
             "string(NULL) AS seed", "node", "bigint(NULL) AS hops", "edges_out"
         )
-    reached = _reached(edges, seeds, depth)
-    counts = _staying(edges, reached).groupBy("seed", F.expr("src AS node")).agg(F.expr("count(*) AS edges_out"))
-    return reached.join(counts, ["seed", "node"], "left").fillna({"edges_out": 0})
+    reach = Reach.search(edges, seeds, depth)
+    leaving = reach.staying(edges).groupBy("block", "mask", F.expr("src AS node")).count()
+    shares = reach.per_seed(reach.levels.unionByName(leaving, allowMissingColumns=True))
+    return shares.groupBy("seed", "node").agg(F.expr("min(hops) AS hops"), F.expr("nvl(sum(count), 0) AS edges_out"))
 
 
 def shortest_chains(edges: DataFrame) -> DataFrame:
@@ -159,25 +162,6 @@ def _triangles(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _reached(edges: DataFrame, seeds: DataFrame, depth: int) -> DataFrame:
-    steps = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, next)")
-    reached = frontier = seeds.selectExpr("seed", "seed AS node", "0L AS hops")
-    for hops in range(1, depth + 1):
-        found = lookup(steps, frontier, "node").selectExpr("seed", "next AS node", f"{hops}L AS hops")
-        reached = materialize(reached.unionByName(found).groupBy("seed", "node").agg(F.min("hops").alias("hops")))
-        frontier = reached.where(f"hops = {hops}")
-        if hops < depth and frontier.isEmpty():
-            break
-    return reached
-
-
-def _staying(edges: DataFrame, reached: DataFrame) -> DataFrame:
-    """Per ``seed``, the edges whose ends it has both reached."""
-    leaving = lookup(edges, reached.selectExpr("seed", "node AS src"), "src")
-    staying = lookup(leaving, reached.selectExpr("seed", "node AS dst"), ["seed", "dst"], "left_semi")
-    return staying.select("seed", *edges.columns)
-
-
 def _doubling_is_cheap(longest: DataFrame, chains: DataFrame) -> bool:
     ends = longest.selectExpr("via", "1D AS arriving", "0D AS leaving").union(chains.selectExpr("src", "0D", "1D"))
     per_node = ends.groupBy("via").agg(F.expr("sum(arriving) AS arriving"), F.expr("sum(leaving) AS leaving"))

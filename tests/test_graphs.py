@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from footfall.operators import graphs
+from footfall.operators.reach import Reach
 from tests.site_model import both_ways, distances
 from tests.support import assert_same, rows_of, table
 
@@ -87,6 +88,13 @@ def test_neighbourhood(spark, edges, depth):
     assert_same(graphs.neighbourhood(edges, table(spark, "seed string", [(seed,) for seed in seeds]), depth), expected)
 
 
+def test_seeds_share_their_steps_through_a_hub(spark):
+    star = spark.range(1, 641, numPartitions=1).selectExpr("id AS src", "0L AS dst")
+    reach = Reach.search(star, star.selectExpr("src AS seed"), depth=5)
+    assert_same(reach.levels.groupBy("hops").count(), [(0, 640), (1, 10), (2, 10 * 640)])
+    assert_same(reach.per_seed(reach.levels).groupBy("hops").count(), [(0, 640), (1, 640), (2, 640 * 639)])
+
+
 def test_a_negative_depth_gives_the_whole_graph(spark, edges):
     whole = graphs.neighbourhood(edges, table(spark, "seed string", [("alone",)]), depth=-1)
     expected = [(node, sum(src == node for src, _ in PAIRS)) for node in [*NEIGHBOURS, "alone"]]
