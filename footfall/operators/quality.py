@@ -17,14 +17,17 @@ from footfall.runtime import materialize
 
 QUARANTINE_LIMIT_PCT = 10
 
+# The conditions on a judged line under which it counts.
+LINE_COUNTS = {
+    "lines": f"reason IS DISTINCT FROM '{BLANK}'",
+    "quarantined": f"reason != '{BLANK}'",
+    "bad_lines": f"reason = '{INVALID_JSON}'",
+}
+
 
 def line_counts(judged: DataFrame, by: Sequence[str] = ("day",)) -> DataFrame:
     """Count the non-blank ``lines`` of a judged table and, among them, the ``quarantined`` and ``bad_lines``."""
-    return judged.groupBy(*by).agg(
-        F.expr(f"count_if(reason IS DISTINCT FROM '{BLANK}') AS lines"),
-        F.expr(f"count_if(reason != '{BLANK}') AS quarantined"),
-        F.expr(f"count_if(reason = '{INVALID_JSON}') AS bad_lines"),
-    )
+    return judged.groupBy(*by).agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in LINE_COUNTS.items()))
 
 
 def quarantine_alert(judged: DataFrame, limit_pct: float = QUARANTINE_LIMIT_PCT) -> DataFrame:
@@ -70,6 +73,13 @@ def file_lineage(judged: DataFrame) -> DataFrame:
     )
 
 
+def delivery_outcomes(silver: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Per day and ``delivery``, the stored rows under each ``outcome``: ``silver``, or a reason for quarantine."""
+    kept = silver.selectExpr("date AS day", "delivery", "'silver' AS outcome")
+    stored = kept.union(quarantine.select("day", "delivery", "reason"))
+    return stored.groupBy(*stored.columns).agg(F.expr("count(*) AS row_count"))
+
+
 def coverage(counts: DataFrame) -> DataFrame:
     """To ``line_counts`` with ``silver_rows``, add the rows in the other layers and the share that reached silver."""
     return counts.withColumns(

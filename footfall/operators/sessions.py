@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import session_key
 from footfall.functions.funnel import purchases_of
-from footfall.functions.times import MINUTE_MICROS, elapsed_seconds, event_date
+from footfall.functions.times import MINUTE_MICROS, elapsed_micros, elapsed_seconds, event_date
 from footfall.operators import spans
 from footfall.operators.spans import SLICE_KEY, USER_DAY
+from footfall.operators.stretches import STRETCH_KEY, with_stretches
 from footfall.rules import SESSION_KEY, SessionRules
 
 SUMMARY_COLUMNS = (
@@ -35,20 +36,24 @@ SUMMARY_COLUMNS = (
 def sessionize(events: DataFrame, rules: SessionRules = SessionRules(), split_on_day: bool = True) -> DataFrame:
     """Gold: every event with its ``date``, ``gap_min``, ``is_new_session``, ``session_idx`` and ``session_id``.
 
+    Windows see one stretch at a time, so events that are already partitioned by stretch are not shuffled.
     Without ``split_on_day`` the sessions are those of ``sessions_across_midnight``.
     """
     if not split_on_day:
-        return _with_gaps(_numbered_by_slice(spans.with_bounded_slices(events, rules), rules, False), rules)
-    # An ordinary user's day fits one window. Only the days of busy users pay for slices and a join.
-    ordinary, busy = spans.split_crowded(events.withColumn("date", event_date("ts")), USER_DAY, rules)
-    in_day = Window.partitionBy(*USER_DAY).orderBy("ts", "path")
-    starts = F.count_if(spans.starts_session("previous_ts", "ts", rules.timeout_micros))
-    numbered = (
-        ordinary.withColumn("previous_ts", F.lag("ts").over(in_day))
-        .withColumn("session_idx", starts.over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("session_id", session_key(*SESSION_KEY))
+        return _with_gaps(_numbered_across_midnight(spans.with_bounded_slices(events, rules), rules), rules)
+    arranged = with_stretches(events, rules)
+    in_stretch = Window.partitionBy(*STRETCH_KEY).orderBy("ts", "path")
+    breaks = F.count_if(elapsed_micros("lag_ts", "ts") > rules.timeout_micros)
+    linked = arranged.withColumn("lag_ts", F.lag("ts").over(in_stretch)).withColumn(
+        "breaks", breaks.over(in_stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    return _with_gaps(numbered.unionByName(_numbered_by_slice(spans.with_fine_slices(busy, rules), rules, True)), rules)
+    numbered = linked.join(_openings(arranged.where("is_busy"), rules), list(STRETCH_KEY), "left").select(
+        *dict.fromkeys([*events.columns, "date"]),
+        F.expr("nvl(lag_ts, ts_before) AS previous_ts"),
+        F.expr("nvl(opening_idx, 1) + breaks AS new_idx"),
+    )
+    indexed = numbered.drop("session_idx").withColumnRenamed("new_idx", "session_idx")
+    return _with_gaps(indexed.withColumn("session_id", session_key(*SESSION_KEY)), rules)
 
 
 def build_sessions(events: DataFrame, rules: SessionRules = SessionRules(), purchases: bool = True) -> DataFrame:
@@ -61,10 +66,12 @@ def build_sessions(events: DataFrame, rules: SessionRules = SessionRules(), purc
 
 def sessions_of_gold(gold: DataFrame, rules: SessionRules = SessionRules()) -> DataFrame:
     """Like ``build_sessions``, for events that already know their session. The timeout plays no part."""
-    ordinary, long = spans.split_crowded(gold, SESSION_KEY, rules)
-    pieces = spans.to_spans(spans.with_fine_slices(long, rules), [*SESSION_KEY, "slice_no"], rules)
-    whole = spans.to_spans(ordinary, SESSION_KEY, rules).unionByName(spans.merge_spans(pieces, SESSION_KEY, rules))
-    return describe_sessions(whole, rules)
+    arranged = with_stretches(gold, rules)
+    whole, pieces = (
+        spans.to_spans(arranged.where(users), [*SESSION_KEY, "stretch_start"], rules).drop("stretch_start")
+        for users in ("NOT is_busy", "is_busy")
+    )
+    return describe_sessions(whole.unionByName(spans.merge_spans(pieces, SESSION_KEY, rules)), rules)
 
 
 def sessions_across_midnight(events: DataFrame, rules: SessionRules = SessionRules()) -> DataFrame:
@@ -97,7 +104,7 @@ def describe_sessions(session_spans: DataFrame, rules: SessionRules, keep: Seque
         "session_id": session_key(*SESSION_KEY),
         "device_first": F.expr("first_device.device"),
         "session_duration_sec": elapsed_seconds("start_ts", "end_ts"),
-        "steps_reached": _steps_reached(rules.steps),
+        "steps_reached": steps_reached(rules.steps),
     }
     counted = {"purchases_in_session": purchases_of("effect", rules.steps)} if "effect" in session_spans.columns else {}
     on_entry = "first_device.ts = first_view.ts AND first_device.path = first_view.path"
@@ -115,12 +122,23 @@ def describe_sessions(session_spans: DataFrame, rules: SessionRules, keep: Seque
     )
 
 
-def _numbered_by_slice(sliced: DataFrame, rules: SessionRules, split_on_day: bool) -> DataFrame:
+def _openings(busy: DataFrame, rules: SessionRules) -> DataFrame:
+    """For each stretch of a busy user: the session that it opens in, and the time of the day's event before it."""
+    slices = spans.with_fine_slices(busy, rules).groupBy(*SLICE_KEY, "stretch_start").agg(*_bounds())
+    stretches = spans.number_sessions(slices, rules.timeout_micros).groupBy(*USER_DAY, "stretch_start")
+    return stretches.agg(
+        F.expr("min(session_idx) AS opening_idx"), F.expr("min_by(previous_ts, start_ts) AS ts_before")
+    ).drop("date")
+
+
+def _bounds() -> list[Column]:
+    return [F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts")]
+
+
+def _numbered_across_midnight(sliced: DataFrame, rules: SessionRules) -> DataFrame:
     """Add ``previous_ts``, ``session_idx`` and ``session_id`` to sliced events, with windows over one slice each."""
-    bounds = sliced.groupBy(*SLICE_KEY).agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"))
-    numbered = spans.number_sessions(bounds, rules.timeout_micros).withColumn("session_id", session_key(*SESSION_KEY))
-    if not split_on_day:
-        numbered = _renumber_across_midnight(numbered, rules)
+    daily = spans.number_sessions(sliced.groupBy(*SLICE_KEY).agg(*_bounds()), rules.timeout_micros)
+    numbered = _renumber_across_midnight(daily, rules)
     # The window and the join share one shuffle and one sort of the events.
     ordered = sliced.withColumn("lag_ts", F.lag("ts").over(Window.partitionBy(*SLICE_KEY).orderBy("ts", "path")))
     linked = ordered.join(numbered, list(SLICE_KEY)).withColumn("previous_ts", F.coalesce("lag_ts", "previous_ts"))
@@ -142,7 +160,7 @@ def _session_spans(events: DataFrame, rules: SessionRules, purchases: bool = Tru
 def _renumber_across_midnight(slices: DataFrame, rules: SessionRules) -> DataFrame:
     """Move numbered slices from their daily session to the session that it is part of."""
     daily_key = ["user_id", "date", "daily_idx"]
-    slices = slices.drop("session_id").withColumnsRenamed({"session_idx": "daily_idx", "previous_ts": "earlier_today"})
+    slices = slices.withColumnsRenamed({"session_idx": "daily_idx", "previous_ts": "earlier_today"})
     daily = slices.groupBy(*daily_key).agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"))
     start_date = F.min("date").over(Window.partitionBy("user_id", "session_idx"))
     whole = spans.number_sessions(daily, rules.timeout_micros, within=["user_id"]).drop("start_ts", "end_ts")
@@ -150,7 +168,7 @@ def _renumber_across_midnight(slices: DataFrame, rules: SessionRules) -> DataFra
     return joined.withColumn("previous_ts", F.coalesce("earlier_today", "previous_ts")).drop("earlier_today")
 
 
-def _steps_reached(steps: Sequence[str]) -> Column:
+def steps_reached(steps: Sequence[str]) -> Column:
     """The number of steps whose first visits come in funnel order. At equal times the paths decide."""
     stops = ["WHEN step_0_ts IS NULL THEN 0L"]
     for number, (before, step) in enumerate(pairwise(steps), start=1):

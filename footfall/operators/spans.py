@@ -40,20 +40,14 @@ def with_fine_slices(events: DataFrame, rules: SessionRules) -> DataFrame:
 def with_bounded_slices(events: DataFrame, rules: SessionRules) -> DataFrame:
     """``with_slices`` no longer than the timeout, of which the crowded ones are cut into seconds."""
     sliced = with_slices(events, rules.timeout_micros)
-    marked = lookup(sliced, _crowded(sliced, SLICE_KEY, rules).withColumn("crowded", F.lit(True)), SLICE_KEY, "left")
+    crowded = crowded_keys(sliced, SLICE_KEY, rules).withColumn("crowded", F.lit(True))
+    marked = lookup(sliced, crowded, SLICE_KEY, "left")
     second = F.when(F.col("crowded"), F.floor(micros_of_day("ts") / SECOND_MICROS))
     # A slice is renumbered by the time at which it starts, so that wide and narrow ones keep their order.
     start = F.greatest(F.col("slice_no") * rules.timeout_micros, second * SECOND_MICROS)
     return marked.withColumn("slice_no", start).select(*sliced.columns)
 
 
-def split_crowded(events: DataFrame, keys: Sequence[str], rules: SessionRules) -> tuple[DataFrame, DataFrame]:
-    """The events of the keys that have at most ``slice_rows`` of them, and those of the other keys."""
-    crowded = _crowded(events, keys, rules)
-    ordinary, busy = (lookup(events, crowded, keys, how).select(*events.columns) for how in ("left_anti", "left_semi"))
-    return ordinary, busy
-
-
 def slice_events(events: DataFrame, rules: SessionRules, purchases: bool = True) -> DataFrame:
     """One span per user and slice, with its ``date``."""
     sliced = with_bounded_slices(events, rules) if purchases else with_slices(events, rules.timeout_micros)
@@ -127,7 +121,7 @@ def starts_session(previous_ts: str, ts: str, timeout_micros: int) -> Column:
     return F.coalesce(elapsed_micros(previous_ts, ts) > timeout_micros, F.lit(True))
 
 
-def _crowded(events: DataFrame, keys: Sequence[str], rules: SessionRules) -> DataFrame:
+def crowded_keys(events: DataFrame, keys: Sequence[str], rules: SessionRules) -> DataFrame:
     """The keys with more than ``slice_rows`` events.
 
     They are counted exactly, so a burst is found however short it is, and no one else's events are affected. They are

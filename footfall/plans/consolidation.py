@@ -17,26 +17,31 @@ from footfall.plans.stages import build_gold
 from footfall.rules import SessionRules
 from footfall.runtime import materialize, temporary_tables
 from footfall.sources.layers import Layer, partition_values
+from footfall.sources.tables import empty_table
 
 
 def consolidate(spark: SparkSession, warehouse: Warehouse, rules: SessionRules = SessionRules()) -> list[date]:
     """Rebuild gold and marts for the dates whose silver or session rules have changed, and return those dates."""
-    if not warehouse.silver.partitions(spark):
-        return []
     consolidated = warehouse.consolidated
+    warehouse.silver.recover(spark)
     with temporary_tables(spark):
-        current = _fingerprints(spark, warehouse.silver, rules)
-        stale = materialize(current.join(consolidated.read(spark), ["date", "fingerprint"], "left_anti"))
+        recorded = consolidated.read(spark).withColumnRenamed("fingerprint", "recorded")
+        # A date whose silver has been emptied has no files, and 0 as their fingerprint.
+        compared = _fingerprints(spark, warehouse.silver, rules).join(recorded, "date", "full").fillna(0)
+        stale = materialize(compared.where("fingerprint != recorded"))
         if dates := partition_values(stale, "date"):
-            build_gold(warehouse.silver.read(spark, dates), warehouse.gold, rules, dates)
-            publish_daily_marts(warehouse.gold.read(spark, dates), warehouse.marts, dates, rules)
+            build_gold(warehouse.silver.read_arranged(spark, dates), warehouse.gold, rules, dates)
+            publish_daily_marts(warehouse.gold.read_arranged(spark, dates), warehouse.marts, dates, rules)
             consolidated.write(stale)
     return dates
 
 
 def _fingerprints(spark: SparkSession, silver: Layer, rules: SessionRules) -> DataFrame:
+    if not silver.partitions(spark):
+        return empty_table(spark, "date date, fingerprint bigint")
     files = spark.read.format("binaryFile").load(silver.root)
     of_file = F.xxhash64(
         "_metadata.file_name", "length", "modificationTime", F.lit(f"{rules.timeout_micros}{rules.steps}")
     )
-    return files.groupBy(F.expr("date(date) AS date")).agg(F.bit_xor(of_file).alias("fingerprint"))
+    of_folder = F.regexp_extract("path", r"date=([^/]+)/[^/]+\z", 1).cast("date")
+    return files.groupBy(of_folder.alias("date")).agg(F.bit_xor(of_file).alias("fingerprint"))

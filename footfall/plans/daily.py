@@ -1,8 +1,11 @@
 """The daily job: NDJSON drops to quarantine, silver, gold, marts and report.
 
-Any number of days go through each stage together, and no day's result depends on the others. A day enters
+Several days go through each stage together, and no day's result depends on the others. A day enters
 the ``completed`` table last of all and leaves it before anything of it is rewritten, so that table alone
 tells finished days from half-written ones.
+
+Events are shuffled once, into the buckets of silver, which gold and the sessions then reuse. All counts and KPIs
+are observed while the tables are written.
 """
 
 from __future__ import annotations
@@ -10,22 +13,24 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.ratios import over_percent
-from footfall.operators.cleaning import judge_lines, quarantined, silver_events
-from footfall.operators.metrics import kpis
+from footfall.functions.ratios import over_percent, safe_ratio
+from footfall.operators.cleaning import judge_lines, quarantined
 from footfall.operators.parsing import add_lineage
-from footfall.operators.quality import QUARANTINE_LIMIT_PCT, coverage, line_counts
+from footfall.operators.quality import LINE_COUNTS, QUARANTINE_LIMIT_PCT, coverage
 from footfall.operators.report import daily_report
 from footfall.plans.marts import publish_daily_marts
-from footfall.plans.stages import build_gold
+from footfall.plans.stages import build_gold, store_silver
+from footfall.plans.tallies import DayTally, tally_table
 from footfall.rules import CleaningRules, SessionRules, utc_now
-from footfall.runtime import cached, concurrently, materialize, scratch_folder, temporary_tables, value_table
-from footfall.sources.drops import ARRIVAL_ORDER, read_drops, write_drops
-from footfall.sources.layers import Layer, gold_layer, partition_values, quarantine_layer, silver_layer
+from footfall.runtime import concurrently, materialize, scratch_folder, temporary_tables
+from footfall.sources.drops import ARRIVAL_ORDER, read_drops, require_drops, write_drops
+from footfall.sources.events import EventLayer, gold_layer, silver_layer
+from footfall.sources.layers import Layer, partition_values, quarantine_layer
 from footfall.sources.storage import Folder
 
 COMPLETED_COLUMNS = (
@@ -39,12 +44,13 @@ class Warehouse:
     """Where the daily job keeps its outputs."""
 
     quarantine: Layer
-    silver: Layer
-    gold: Layer
+    silver: EventLayer
+    gold: EventLayer
     completed: Layer
     consolidated: Layer
     marts: str
     reports: str
+    summaries: str
 
     @classmethod
     def under(
@@ -54,16 +60,21 @@ class Warehouse:
         silver: str | None = None,
         gold: str | None = None,
         reports: str | None = None,
+        buckets: int | None = None,
     ) -> Warehouse:
-        """Each output in a subfolder of ``root``, unless it is given a folder of its own."""
+        """Each output in a subfolder of ``root``, unless it is given a folder of its own.
+
+        ``buckets`` is that of silver and gold; see ``EventLayer``.
+        """
         return cls(
             quarantine=quarantine_layer(quarantine or f"{root}/quarantine"),
-            silver=silver_layer(silver or f"{root}/silver"),
-            gold=gold_layer(gold or f"{root}/gold"),
-            completed=Layer(f"{root}/completed", COMPLETED_COLUMNS, ("day",)),
+            silver=silver_layer(silver or f"{root}/silver", buckets),
+            gold=gold_layer(gold or f"{root}/gold", buckets),
+            completed=Layer(f"{root}/completed", COMPLETED_COLUMNS, ("day",), rebalanced=False),
             consolidated=Layer(f"{root}/consolidated", "date date, fingerprint bigint", ("date",)),
             marts=f"{root}/marts",
             reports=reports or f"{root}/reports",
+            summaries=f"{root}/summaries",
         )
 
 
@@ -77,6 +88,7 @@ class DailySettings:
         batch_id: Stamped on every row that the run stores.
         file_pattern: Which files of a day's folder are read.
         clock: Gives the ingest time and the time printed on reports.
+        days_at_once: How many days go through the stages together, which bounds the intermediate tables.
     """
 
     drops: str
@@ -86,48 +98,49 @@ class DailySettings:
     cleaning: CleaningRules = CleaningRules()
     sessions: SessionRules = SessionRules()
     clock: Callable[[], datetime] = utc_now
+    days_at_once: int = 31
 
 
 def run_days(spark: SparkSession, settings: DailySettings, days: Collection[date]) -> DataFrame:
     """Run every stage for some days, replacing those days and no others. Returns their figures and reports."""
-    warehouse = settings.warehouse
-    with temporary_tables(spark) as keep:
-        lines = load_silver(spark, settings, days)
-        build_gold(warehouse.silver.read(spark, days), warehouse.gold, settings.sessions, days)
-        marts = publish_daily_marts(warehouse.gold.read(spark, days), warehouse.marts, days, settings.sessions)
-
-        # Gold has a row for each of silver's, so the events of the stored sessions count silver without a scan.
-        traffic = kpis(marts["sessions"], by=["date"]).withColumnRenamed("date", "day")
-        counts = lines.join(traffic, "day", "left").fillna(0).withColumn("silver_rows", F.col("events"))
-        alert = over_percent("quarantined", "lines", QUARANTINE_LIMIT_PCT)
-        marks = {"quarantine_alert": alert, "batch_id": F.lit(settings.batch_id).cast("long")}
-        reports = keep(_reports(coverage(counts).withColumns(marks), marts, settings))
-
-    folder = Folder(spark, warehouse.reports)
-    # One page of text per requested day, whatever the traffic was.
-    for file_name, markdown in reports.select("file_name", "markdown").collect():
-        folder.write_text(file_name, markdown)
-    warehouse.completed.write(reports)
-    return reports
+    days, size = sorted(set(days)), settings.days_at_once
+    require_drops(spark, settings.drops, days[size:])
+    groups = [days[start : start + size] for start in range(0, len(days) or 1, size)]
+    return reduce(DataFrame.union, (_run_together(spark, settings, group) for group in groups))
+
 
+def load_silver(spark: SparkSession, settings: DailySettings, days: Collection[date]) -> DayTally:
+    """The first stage: drops to quarantine and silver. Returns the ``LINE_COUNTS`` of each day.
 
-def load_silver(spark: SparkSession, settings: DailySettings, days: Collection[date]) -> DataFrame:
-    """The first stage: drops to quarantine and silver. Returns the ``line_counts`` of each ``day``."""
+    Lines are parsed once, into a table in the shared folder that is removed when the stage ends.
+    """
     warehouse = settings.warehouse
     lines = read_drops(spark, settings.drops, days, settings.file_pattern)
     warehouse.completed.clear(spark, days)
-    with cached(judge_lines(lines, settings.cleaning)) as judged:
+    counts = DayTally("day", days, **{name: f"int({test})" for name, test in LINE_COUNTS.items()})
+    with temporary_tables(spark):
+        judged = materialize(counts(judge_lines(lines, settings.cleaning)))
         stamped = add_lineage(judged, settings.batch_id, settings.clock())
-        requested = value_table(spark, "day", "date", days)
-        counts, *_ = concurrently(
+        concurrently(
             spark,
-            lambda: materialize(requested.join(line_counts(judged), "day", "left").fillna(0)),
-            lambda: warehouse.silver.write(silver_events(stamped, ARRIVAL_ORDER), days),
+            lambda: store_silver(stamped, warehouse.silver, days, ARRIVAL_ORDER, settings.sessions),
             lambda: warehouse.quarantine.write(quarantined(stamped), days),
         )
     return counts
 
 
+def write_pages(pages: DataFrame, folder: str) -> DataFrame:
+    """Write the ``markdown`` of each day under its ``file_name``, and return the rows, computed once.
+
+    The rows are collected, as there is one page of text per requested day whatever the traffic was.
+    """
+    rows, files = pages.toArrow(), Folder(pages.sparkSession, folder)
+    files.create()
+    for page in rows.select(["file_name", "markdown"]).to_pylist():
+        files.write_text(page["file_name"], page["markdown"])
+    return pages.sparkSession.createDataFrame(rows, pages.schema)
+
+
 def backfill(
     spark: SparkSession, settings: DailySettings, days: Collection[date], days_per_run: int = 14
 ) -> list[date]:
@@ -148,6 +161,38 @@ def restore_archive(lines: DataFrame, batch_id: int = 1) -> tuple[DailySettings,
     return DailySettings(f"{root}/drops", Warehouse.under(root), batch_id), write_drops(lines, f"{root}/drops")
 
 
+def _run_together(spark: SparkSession, settings: DailySettings, days: Collection[date]) -> DataFrame:
+    warehouse, rules = settings.warehouse, settings.sessions
+    tallies = {
+        "users_stats": DayTally("date", days, users="1"),
+        "sessions": DayTally(
+            "date",
+            days,
+            sessions="1",
+            purchases="purchases_in_session",
+            events="pageviews",
+            seconds="session_duration_sec",
+        ),
+    }
+    lines = load_silver(spark, settings, days)
+    build_gold(warehouse.silver.read_arranged(spark, days), warehouse.gold, rules, days)
+    marts = publish_daily_marts(warehouse.gold.read_arranged(spark, days), warehouse.marts, days, rules, tallies)
+
+    figures = tally_table(spark, days, lines, *tallies.values()).withColumns(
+        {
+            # Gold has a row for each of silver's, and each of those is in one session.
+            "silver_rows": F.col("events"),
+            "pages_per_session": safe_ratio("events", "sessions"),
+            "session_minutes": safe_ratio("seconds", "sessions") / 60,
+            "quarantine_alert": over_percent("quarantined", "lines", QUARANTINE_LIMIT_PCT),
+            "batch_id": F.lit(settings.batch_id).cast("long"),
+        }
+    )
+    reports = write_pages(_reports(coverage(figures), marts, settings), warehouse.reports)
+    warehouse.completed.write(reports)
+    return reports
+
+
 def _reports(figures: DataFrame, marts: dict[str, DataFrame], settings: DailySettings) -> DataFrame:
     warehouse = settings.warehouse
     context = {

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +13,7 @@ from footfall.operators.funnels import funnel
 from footfall.operators.sessions import SUMMARY_COLUMNS, sessions_of_gold
 from footfall.rules import SessionRules
 from footfall.runtime import concurrently, temporary_tables
-from footfall.sources.layers import Layer, write_table
+from footfall.sources.layers import Layer, Watch, unwatched, write_table
 
 
 def publish_marts(gold: DataFrame, root: str, rules: SessionRules = SessionRules()) -> dict[str, DataFrame]:
@@ -21,13 +22,21 @@ def publish_marts(gold: DataFrame, root: str, rules: SessionRules = SessionRules
 
 
 def publish_daily_marts(
-    gold: DataFrame, root: str, days: Collection[date], rules: SessionRules = SessionRules()
+    gold: DataFrame,
+    root: str,
+    days: Collection[date],
+    rules: SessionRules = SessionRules(),
+    watches: Mapping[str, Watch] = MappingProxyType({}),
 ) -> dict[str, DataFrame]:
-    """Replace some days of the marts under ``root``, each day on its own, and return those days by mart."""
+    """Replace some days of the marts under ``root``, each day on its own, and return those days by mart.
+
+    ``watches`` observe the marts of their names while those are written.
+    """
 
     def store(name: str, rows: DataFrame) -> DataFrame:
-        layer = Layer.like(rows, f"{root}/{name}", "date")
-        layer.write(rows, days)
+        # The last shuffle of every other mart has already brought the rows of each date together.
+        layer = Layer.like(rows, f"{root}/{name}", "date", rebalanced=name == "sessions")
+        layer.write(rows, days, watch=watches.get(name, unwatched))
         return layer.read(gold.sparkSession, days)
 
     return _gold_marts(gold, rules, ("date",), store)

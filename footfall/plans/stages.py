@@ -9,16 +9,19 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.cleaning import LOAD_ORDER, OUTSIDE_DAY, judge_events, quarantined, silver_events
+from footfall.operators.cleaning import LOAD_ORDER, OUTSIDE_DAY, judge_events, quarantined, valid_events
+from footfall.operators.dedupe import dedupe_last
 from footfall.operators.parsing import INVALID_JSON, add_lineage, bronze_rows, malformed_lines, parse_lines
 from footfall.operators.sessions import sessionize
-from footfall.rules import EVENT_FIELDS, CleaningRules, SessionRules
-from footfall.runtime import cached, concurrently, temporary_tables
+from footfall.operators.stretches import with_stretches
+from footfall.rules import EVENT_FIELDS, EVENT_KEY, CleaningRules, SessionRules
+from footfall.runtime import cached, concurrently, configured, materialize, temporary_tables
 from footfall.sources.drops import read_drops
-from footfall.sources.layers import Layer, partition_values
+from footfall.sources.events import STORED_ORDER, EventLayer
+from footfall.sources.layers import Layer
 
 
 def ingest_bronze(
@@ -42,24 +45,46 @@ def ingest_bronze(
 
 def clean_to_silver(
     bronze: DataFrame,
-    silver: Layer,
+    silver: EventLayer,
     quarantine: Layer,
     rules: CleaningRules = CleaningRules(),
     order: Sequence[str] = LOAD_ORDER,
 ) -> None:
     """Clean the bronze events of whole days. For those of a ``bronze_layer``, ``order`` is ``ARRIVAL_ORDER``."""
-    with cached(judge_events(bronze, rules).drop("raw")) as judged:
-        days = partition_values(judged, "day")
+    seen = Observation()
+    with temporary_tables(bronze.sparkSession):
+        judged = materialize(judge_events(bronze, rules).drop("raw").observe(seen, F.collect_set("day").alias("days")))
+        days = seen.get["days"]
         concurrently(
             bronze.sparkSession,
-            lambda: silver.write(silver_events(judged, order), days),
+            lambda: store_silver(judged, silver, days, order),
             lambda: quarantine.write(quarantined(judged), days, only=[*EVENT_FIELDS, OUTSIDE_DAY]),
         )
 
 
+def store_silver(
+    judged: DataFrame,
+    silver: EventLayer,
+    days: Collection[date],
+    order: Sequence[str],
+    rules: SessionRules = SessionRules(),
+) -> None:
+    """Store the last valid copy of each event. The shuffle that fills the buckets also brings the copies together.
+
+    A great many copies of one event make its user busy, so the events of busy users are reduced before that too.
+    """
+    key = [*EVENT_KEY, "stretch_start"]
+    events = with_stretches(valid_events(judged), rules)
+    reduced = events.where("NOT is_busy").unionByName(dedupe_last(events.where("is_busy"), key, order))
+    silver.write(dedupe_last(silver.arrange(reduced), key, order), days)
+
+
 def build_gold(
-    silver: DataFrame, gold: Layer, rules: SessionRules = SessionRules(), dates: Collection[date] = ()
+    silver: DataFrame, gold: EventLayer, rules: SessionRules = SessionRules(), dates: Collection[date] = ()
 ) -> None:
-    """Store the silver events of whole dates with their sessions. ``dates`` without events are emptied."""
-    with temporary_tables(silver.sparkSession):
-        gold.write(sessionize(silver, rules), dates)
+    """Store the silver events of whole dates with their sessions. ``dates`` without events are emptied.
+
+    Events from ``read_arranged`` of a layer with as many buckets are not shuffled at all, and any others once.
+    """
+    with temporary_tables(silver.sparkSession), configured(silver.sparkSession, STORED_ORDER):
+        gold.write(sessionize(gold.arrange(silver, rules), rules), dates)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from footfall.functions.times import event_date
 from footfall.operators import cleaning, dedupe, quality
 from footfall.plans import stages
-from footfall.rules import EVENT_FIELDS, EVENT_KEY
+from footfall.rules import EVENT_FIELDS, EVENT_KEY, LINE_DETAILS
 from footfall.runtime import scratch_folder, spread
-from footfall.sources.layers import quarantine_layer, silver_layer
+from footfall.sources.events import silver_layer
+from footfall.sources.layers import quarantine_layer
 from footfall.sources.tables import read_table
 
 
@@ -68,7 +69,7 @@ def upsert_views(spark: SparkSession, tables: str) -> DataFrame:
     silver.write(read_table(spark, tables, "page_views").withColumn("date", event_date("ts")))
     loads = read_table(spark, tables, "view_batches").withColumn("date", event_date("ts"))
     silver.merge(loads, EVENT_KEY, dedupe.upsert_events)
-    return silver.read(spark).drop("extra")
+    return silver.read(spark).drop(*LINE_DETAILS)
 
 
 def _bronze(spark: SparkSession, tables: str) -> DataFrame:
@@ -80,4 +81,4 @@ def _clean(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     root = scratch_folder(spark, "cleaning")
     silver, quarantine = silver_layer(f"{root}/silver"), quarantine_layer(f"{root}/quarantine")
     stages.clean_to_silver(bronze, silver, quarantine)
-    return silver.read(spark).drop("extra"), quarantine.read(spark)
+    return silver.read(spark).drop(*LINE_DETAILS), quarantine.read(spark)

@@ -8,6 +8,7 @@ from footfall.operators.cleaning import judge_lines, quarantined
 from footfall.operators.parsing import add_lineage, extra_fields
 from footfall.plans import stages
 from footfall.plans.daily import restore_archive, run_days
+from footfall.plans.summaries import write_summaries
 from footfall.rules import EVENT_FIELDS, EVENT_KEY
 from footfall.runtime import scratch_folder
 from footfall.sources.drops import read_drops
@@ -28,6 +29,13 @@ def daily_report(spark: SparkSession, tables: str) -> DataFrame:
     return reports.select("day", "headline", "pages_per_session", "session_minutes", "top_pages", "markdown")
 
 
+def executive_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the daily job, and sum up each day: how sessions moved, on which device, and where funnel and data leak."""
+    settings, days = restore_archive(read_table(spark, tables, "drop_lines"))
+    run_days(spark, settings, days)
+    return write_summaries(spark, settings.warehouse, days).drop("file_name")
+
+
 def gold_extra_fields(spark: SparkSession, tables: str) -> DataFrame:
     """Run the whole daily job, and list the further JSON keys that collectors sent, by event and session, from gold."""
     settings, days = restore_archive(read_table(spark, tables, "drop_lines"))

@@ -68,3 +68,27 @@ SELECT day,
        coalesce(pages, '') AS top_pages
 FROM (SELECT DISTINCT day FROM drop_lines) LEFT JOIN top USING (day) LEFT JOIN sessions ON date = day
 GROUP BY day, pages"""
+
+# The executive summary without its Markdown.
+SUMMARY_FINDINGS = f"""{LINES},
+days AS (
+    SELECT day, 10 * count(*) FILTER (reason <> 'blank') > count(*) FILTER (reason IS DISTINCT FROM 'blank') AS alert
+    FROM verdicts GROUP BY day),
+totals AS (
+    SELECT day, alert, count(*) FILTER (date = day) AS now, count(*) FILTER (date < day) AS before,
+           100 * (nullif(now, 0) - before) / nullif(before, 0) AS change_pct
+    FROM days LEFT JOIN sessions ON date IN (day, day - 1) GROUP BY day, alert),
+moves AS (
+    SELECT day, device_first, sum(if(date = day, 1, -1))::bigint AS moved
+    FROM totals JOIN sessions ON date IN (day, day - 1) WHERE change_pct <> 0 GROUP BY day, device_first, change_pct
+    QUALIFY row_number() OVER (PARTITION BY day ORDER BY moved * sign(change_pct) DESC, device_first) = 1),
+leaks AS (
+    SELECT date AS day, steps_reached + 1 AS leak_step FROM sessions
+    WHERE steps_reached < 4 GROUP BY date, steps_reached
+    QUALIFY row_number() OVER (PARTITION BY date ORDER BY count(*) DESC, steps_reached) = 1),
+reasons AS (
+    SELECT day, reason FROM verdicts WHERE reason <> 'blank' GROUP BY day, reason
+    QUALIFY row_number() OVER (PARTITION BY day ORDER BY count(*) DESC, reason) = 1)
+SELECT day, now AS sessions, change_pct, device_first AS driver_device, moved AS driver_change, leak_step,
+       reason AS top_reason, alert
+FROM totals LEFT JOIN moves USING (day) LEFT JOIN leaks USING (day) LEFT JOIN reasons USING (day)"""

@@ -12,9 +12,10 @@ from footfall.operators import dedupe, funnels, journeys, metrics, sessions
 from footfall.plans import marts, stages
 from footfall.plans.consolidation import consolidate
 from footfall.plans.daily import Warehouse
-from footfall.rules import EVENT_KEY, LINEAGE, SESSION_KEY, SessionRules
+from footfall.rules import EVENT_KEY, LINE_DETAILS, LINEAGE, SESSION_KEY, SessionRules
 from footfall.runtime import materialize, scratch_folder, temporary_tables
-from footfall.sources.layers import Layer, gold_layer
+from footfall.sources.events import EventLayer, gold_layer
+from footfall.sources.layers import Layer
 from footfall.sources.tables import read_table
 
 # The column whose sum is each mart's control total.
@@ -30,12 +31,12 @@ _MART_TOTALS = {
 
 def build_gold(spark: SparkSession, tables: str) -> DataFrame:
     """Assign every page view to a session, store the result as gold, and return it."""
-    return _stored_gold(spark, tables).drop(*LINEAGE, "extra")
+    return _stored_gold(spark, tables).read(spark).drop(*LINEAGE, *LINE_DETAILS)
 
 
 def publish_marts(spark: SparkSession, tables: str) -> DataFrame:
     """Store gold and its six marts, open the marts to SQL, and return each one's size and control total."""
-    published = marts.publish_marts(_stored_gold(spark, tables), scratch_folder(spark, "marts"))
+    published = marts.publish_marts(_stored_gold(spark, tables).read_arranged(spark), scratch_folder(spark, "marts"))
     marts.register_views(published)
     totals = [
         published[name].selectExpr(f"'{name}' AS mart", "count(*) AS row_count", f"nvl(sum({column}), 0) AS total")
@@ -207,7 +208,7 @@ def _sessions(spark: SparkSession, tables: str, purchases: bool = True) -> DataF
     return sessions.build_sessions(_views(spark, tables), purchases=purchases)
 
 
-def _stored_gold(spark: SparkSession, tables: str) -> DataFrame:
+def _stored_gold(spark: SparkSession, tables: str) -> EventLayer:
     gold = gold_layer(scratch_folder(spark, "gold"))
     stages.build_gold(_views(spark, tables), gold)
-    return gold.read(spark)
+    return gold

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans.site import catalog_layer, store_catalog
-from footfall.rules import EVENT_KEY, SiteRules
+from footfall.rules import EVENT_KEY, LINE_DETAILS, SiteRules
 from footfall.runtime import scratch_folder
 from footfall.sources.drops import stream_drops, write_drops
-from footfall.sources.layers import BatchLog, quarantine_layer, silver_layer
+from footfall.sources.events import silver_layer
+from footfall.sources.layers import BatchLog, quarantine_layer
 from footfall.sources.tables import SCHEMAS, read_table
 from footfall.streaming import alerts, dedupe, notes, silver, traffic
 from footfall.streaming.replay import in_batches, replay
@@ -24,7 +25,7 @@ def stream_to_silver(spark: SparkSession, tables: str) -> DataFrame:
     for files in in_batches(read_table(spark, tables, "drop_lines"), ["day", "source_file"]):
         write_drops(files, drops)
         silver.stream_to_silver(stream_drops(spark, drops), events, quarantine, schedule).awaitTermination()
-    return events.read(spark).drop("ingest_ts", "batch_id", "extra")
+    return events.read(spark).drop("ingest_ts", "batch_id", *LINE_DETAILS)
 
 
 def stream_dedupe(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,7 +11,9 @@ EVENT_FIELDS = ("ts", "user_id", "path", "referrer", "device")
 EVENT_KEY = ("user_id", "ts", "path")
 SESSION_KEY = ("user_id", "date", "session_idx")
 LINEAGE = ("source_file", "ingest_ts", "batch_id")
+LINE_DETAILS = ("delivery", "source_part", "extra")
 LINK_RULES = ("absolute", "relative", "shortest")
+DATE_ORIGINS = ("frontmatter", "git", "filesystem")
 
 
 def utc_now() -> datetime:
@@ -86,6 +88,8 @@ class SiteRules:
         opt_in: Publish only notes marked ``publish``, instead of all that are not marked ``draft``.
         build_time: Stands in for missing and invalid dates.
         index_empty: List pages without any text in the content index too.
+        all_link_forms: Count titled links, reference links and HTML anchors too, beside wikilinks and plain links.
+        date_order: Which of the ``DATE_ORIGINS`` are asked for a note's dates, and in which order.
     """
 
     ignored: tuple[str, ...] = ("private", "templates")
@@ -93,7 +97,11 @@ class SiteRules:
     opt_in: bool = False
     build_time: datetime = field(default_factory=utc_now)
     index_empty: bool = True
+    all_link_forms: bool = False
+    date_order: tuple[str, ...] = DATE_ORIGINS
 
     def __post_init__(self) -> None:
         if self.link_rule not in LINK_RULES:
             raise ValueError(f"link_rule must be one of {LINK_RULES}, not {self.link_rule!r}")
+        if not self.date_order or not set(self.date_order) <= set(DATE_ORIGINS):
+            raise ValueError(f"date_order must name some of {DATE_ORIGINS}, not {self.date_order}")

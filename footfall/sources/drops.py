@@ -1,8 +1,9 @@
-"""NDJSON drops: one folder per day, ``<root>/<YYYY-MM-DD>/<source_file>``.
+"""NDJSON drops: one folder per day, ``<root>/<YYYY-MM-DD>/[delivery=<n>/][piece=<k>/]<source_file>``.
 
-Files that many tasks write come as a *delivery*, ``<root>/<day>/delivery-<id>/<piece>/<source_file>``. It is moved
-into its day as a whole, so all pieces of a file appear together. They are read as one file, in the order of their
-numbers. In a delivery, the characters of a name that Hadoop would give a meaning are percent-encoded.
+A collector that sends a day's file again under the same name puts it in a new *delivery*. Deliveries are ordered by
+their numbers, and files outside any count as delivery 0. A file that many tasks wrote comes in *pieces*, which are read
+as one file in the order of their numbers; there, the characters of a name that Hadoop would give a meaning are
+percent-encoded. Any other subfolders are part of the ``source_file``, as in ``eu/events.ndjson``.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.globs import matches_glob
@@ -27,8 +28,12 @@ from footfall.operators.skew import lookup
 from footfall.runtime import materialize, temporary_tables
 from footfall.sources.storage import Folder
 
-ARRIVAL_ORDER = ("source_file", "source_part", "split_start", "line_seq")
+PIECE_ORDER = ("source_file", "delivery", "source_part")
+LINE_ORDER = ("split_start", "line_seq")
+ARRIVAL_ORDER = (*PIECE_ORDER, *LINE_ORDER)
 
+_LAYOUT = r"\A([^/]++)/(?:delivery=([0-9]{1,18})/)?+(?:piece=([0-9]{1,18})/)?+(.*)"
+_NEXT_DELIVERY = "next"
 _DAY_FOLDERS = "????-??-??"
 _LINE = "value string"
 
@@ -38,28 +43,43 @@ _MEANINGFUL = re.compile(r"(?<=/)[_.]|[%:]|\.(?=(?:bz2|deflate|gz|gzip|lz4|snapp
 _BOOKKEEPING = re.compile(r"/(?:_SUCCESS|\..*\.crc)\Z")
 
 
-def read_lines(spark: SparkSession, *paths: str, file_pattern: str = "*") -> DataFrame:
-    """Every line of some drop files or day folders, with its ``day`` and the ``ARRIVAL_ORDER`` columns.
+def read_lines(
+    spark: SparkSession, root: str, *names: str, file_pattern: str = "*", deliveries: Collection[int] | None = None
+) -> DataFrame:
+    """Every line of some files or folders below ``root``, with its ``day`` and the ``ARRIVAL_ORDER`` columns.
 
-    Files whose name does not match ``file_pattern`` are not opened.
-    """
-    lines = _locate(spark.read.schema(_LINE).text(list(paths), recursiveFileLookup=True))
-    wanted = lines if file_pattern == "*" else lines.where(matches_glob(F.col("source_file"), file_pattern))
-    return with_line_order(wanted)
-
-
-def read_drops(spark: SparkSession, root: str, days: Collection[date], file_pattern: str = "*") -> DataFrame:
-    """The lines of the given days. No other folder is listed.
-
-    A day without a folder is an error, and so is a file that Spark would skip for the first character of its name.
+    Files whose own name does not match ``file_pattern``, and those of other ``deliveries``, are not opened.
     """
+    drops = Folder(spark, root)
+    text = spark.read.schema(_LINE).text([f"{drops.path}/{name}" for name in names], recursiveFileLookup=True)
+    lines = _locate(text, drops)
+    if file_pattern != "*":
+        lines = lines.where(matches_glob(F.substring_index("source_file", "/", -1), file_pattern))
+    if deliveries is not None:
+        lines = lines.where(F.col("delivery").isin(*deliveries))
+    return with_line_order(lines)
+
+
+def require_drops(spark: SparkSession, root: str, days: Collection[date]) -> None:
+    """Raise an error for a day without a folder, and for a file that Spark would skip for the way its name starts."""
     folder = Folder(spark, root)
     names = sorted({day.isoformat() for day in days})
     if missing := [name for name in names if not folder.has(name)]:
         raise FileNotFoundError(f"no drop under {root} for {', '.join(missing)}")
     if names:
         _refuse_hidden_files(folder, f"{{{','.join(names)}}}")
-    return read_lines(spark, *(f"{folder.path}/{name}" for name in names), file_pattern=file_pattern)
+
+
+def read_drops(
+    spark: SparkSession,
+    root: str,
+    days: Collection[date],
+    file_pattern: str = "*",
+    deliveries: Collection[int] | None = None,
+) -> DataFrame:
+    """The lines of the given days, after ``require_drops``. No other folder is listed."""
+    require_drops(spark, root, days)
+    return read_lines(spark, root, *map(str, sorted(set(days))), file_pattern=file_pattern, deliveries=deliveries)
 
 
 def stream_drops(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
@@ -69,7 +89,7 @@ def stream_drops(spark: SparkSession, root: str, max_files: int | None = None) -
     reader = spark.readStream.schema(_LINE).option("maxFileAge", "100000d")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return _locate(reader.text(f"{root}/{_DAY_FOLDERS}", recursiveFileLookup=True))
+    return _locate(reader.text(f"{root}/{_DAY_FOLDERS}", recursiveFileLookup=True), Folder(spark, root))
 
 
 def with_line_order(lines: DataFrame) -> DataFrame:
@@ -80,17 +100,20 @@ def with_line_order(lines: DataFrame) -> DataFrame:
 def list_drop_files(spark: SparkSession, root: str) -> DataFrame:
     """``day, source_file, size_bytes`` of every non-empty drop file or piece of one, from the listing alone."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{root}/{_DAY_FOLDERS}")
-    return _with_origin(files).selectExpr("day", "source_file", "length AS size_bytes")
+    return _with_origin(files, Folder(spark, root)).selectExpr("day", "source_file", "length AS size_bytes")
 
 
 def write_drops(lines: DataFrame, root: str, piece_lines: int = 2_000_000) -> list[date]:
-    """Restore archived lines (``day, source_file, line_id, line``) as one delivery per day, and return those days.
+    """Restore archived lines (``day, source_file, line_id, line``) as each day's next delivery; return the days.
 
+    Lines may name their own ``delivery`` instead, which must be new. A delivery is moved into its day as a whole.
     Executors write the pieces, because Spark's text sink cannot name them. Each appears by a rename once it is
     complete, so a retried task does no harm. ``piece_lines`` only sets how many tasks share a large file.
     """
     spark, meaningful = lines.sparkSession, _MEANINGFUL
-    drops, delivery = Folder(spark, root), f"delivery-{uuid.uuid4().hex}"
+    drops = Folder(spark, root)
+    if "delivery" not in lines.columns:
+        lines = lines.withColumn("delivery", F.lit(_NEXT_DELIVERY))
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
         for batch in batches:
@@ -117,16 +140,18 @@ def write_drops(lines: DataFrame, root: str, piece_lines: int = 2_000_000) -> li
         placed = _with_piece(lines, piece_lines).repartition("piece").sortWithinPartitions("piece", "line_id")
         written = placed.select("piece", F.concat("line", F.lit("\n")).alias("text")).mapInArrow(write, "piece string")
         written.write.format("noop").mode("append").save()
-        days = sorted(staging.find(_DAY_FOLDERS))
-        for day in days:
-            staging.move(day, f"{drops.path}/{day}/{delivery}")
-    return list(map(date.fromisoformat, days))
+        arrived = [name.split("/") for name in sorted(staging.find(f"{_DAY_FOLDERS}/*"))]
+        for day, delivery in arrived:
+            number = _next_delivery(drops, day) if delivery == _NEXT_DELIVERY else delivery
+            staging.move(f"{day}/{delivery}", f"{drops.path}/{day}/delivery={number}")
+    return sorted({date.fromisoformat(day) for day, _ in arrived})
 
 
 def _with_piece(lines: DataFrame, piece_lines: int) -> DataFrame:
-    """Name the piece that each line goes to: ``<day>/<number>/<source_file>``, by equal ranges of line ids."""
+    """Name the piece that each line goes to: ``<day>/<delivery>/piece=<k>/<source_file>``, by ranges of line ids."""
+    file = ["day", "delivery", "source_file"]
     shared = materialize(
-        lines.groupBy("day", "source_file")
+        lines.groupBy(*file)
         .agg(
             F.expr(f"ceil(count(*) / {piece_lines}) AS pieces"),
             F.expr("double(min(line_id)) AS first_id"),
@@ -134,39 +159,47 @@ def _with_piece(lines: DataFrame, piece_lines: int) -> DataFrame:
         )
         .where("pieces > 1")
     )
-    number = "lpad(nvl(floor((line_id - first_id) / ids * pieces), 0), 9, '0')"
-    return lookup(lines, shared, ["day", "source_file"], "left").selectExpr(
-        f"concat_ws('/', day, {number}, source_file) AS piece", "line_id", "line"
+    number = "nvl(floor((line_id - first_id) / ids * pieces), 0)"
+    return lookup(lines, shared, file, "left").selectExpr(
+        f"concat_ws('/', day, delivery, 'piece=' || {number}, source_file) AS piece", "line_id", "line"
     )
 
 
-def _with_origin(files: DataFrame) -> DataFrame:
-    def above(levels: int) -> str:
-        return f"substring_index(substring_index(_metadata.file_path, '/', -{levels + 1}), '/', 1)"
+def _with_origin(files: DataFrame, drops: Folder) -> DataFrame:
+    """Add what a file's path says. It depends on nothing else, so filters on it choose files and not lines."""
+    below_root = F.regexp_extract("_metadata.file_path", rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{drops.depth}}}/(.*)", 1)
+    day, delivery, piece, name = (F.regexp_extract(below_root, _LAYOUT, group) for group in range(1, 5))
 
-    def decoded(text: str) -> str:
-        return f"url_decode(replace({text}, '+', '%2B'))"
+    def decoded(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    # Spark reports file names as they appear in a URI.
-    name, is_piece = "_metadata.file_name", f"NOT contains({above(1)}, '-')"
-    plain_name = f"if({is_piece}, {decoded(decoded(name))}, {decoded(name)})"
-    return files.selectExpr(
+    # Spark reports paths as they appear in a URI.
+    plain_name = F.when(~name.contains("%"), name).when(piece == "", decoded(name)).otherwise(decoded(decoded(name)))
+    return files.select(
         "*",
-        f"date(if({is_piece}, {above(3)}, {above(1)})) AS day",
-        f"if(contains({name}, '%'), {plain_name}, {name}) AS source_file",
-        f"if({is_piece}, {above(1)}, '') AS source_part",
-        "_metadata.file_block_start AS split_start",
+        day.cast("date").alias("day"),
+        plain_name.alias("source_file"),
+        F.concat(F.lit("0"), delivery).cast("long").alias("delivery"),
+        F.concat(F.lit("0"), piece).cast("long").alias("source_part"),
+        F.col("_metadata.file_block_start").alias("split_start"),
     )
 
 
-def _locate(text: DataFrame) -> DataFrame:
+def _locate(text: DataFrame, drops: Folder) -> DataFrame:
     """Say where each line comes from, and drop the bytes in it that are not UTF-8."""
     decodable = F.expr("if(is_valid_utf8(value), value, replace(make_valid_utf8(value), '\ufffd', ''))")
-    return _with_origin(text).withColumn("line", decodable).drop("value")
+    return _with_origin(text, drops).withColumn("line", decodable).drop("value")
 
 
-def _refuse_hidden_files(drops: Folder, days: str) -> None:
-    if hidden := [name for name in drops.find(f"{days}/[_.]*") if not _BOOKKEEPING.search(name)]:
-        raise ValueError(
-            f"Spark cannot read names that start with '_' or '.'; rename {', '.join(hidden)} in {drops.path}"
-        )
+def _next_delivery(drops: Folder, day: str) -> int:
+    numbers = (name.rpartition("=")[2] for name in drops.find(f"{day}/delivery=*"))
+    return 1 + max(map(int, filter(str.isdecimal, numbers)), default=0)
+
+
+def _refuse_hidden_files(drops: Folder, folders: str) -> None:
+    while drops.count(f"{folders}/*"):
+        if hidden := [name for name in drops.find(f"{folders}/[_.]*") if not _BOOKKEEPING.search(name)]:
+            raise ValueError(
+                f"Spark cannot read names that start with '_' or '.'; rename {', '.join(hidden)} in {drops.path}"
+            )
+        folders += "/*"

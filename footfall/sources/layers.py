@@ -2,79 +2,74 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from posixpath import dirname
-from typing import Any
-from urllib.parse import unquote
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import lookup
-from footfall.rules import EVENT_KEY
 from footfall.runtime import concurrently, configured
 from footfall.sources.storage import Folder
-from footfall.sources.tables import EVENT_COLUMNS, LINEAGE_COLUMNS, RAW_EVENT_COLUMNS, empty_table
+from footfall.sources.tables import DELIVERY_COLUMNS, EXTRA_COLUMN, LINEAGE_COLUMNS, RAW_EVENT_COLUMNS, empty_table
 
-# Extra JSON keys of an event, each with the JSON text of its value.
-EXTRA_COLUMN = "extra map<string,string>"
+Watch = Callable[[DataFrame], DataFrame]
 
-_MERGES = "_merges"
-_NEW_FILE = "new"
+_STAGED = "_staged"
 # Opening a file costs the same however few rows it gets, so small folders should not all fall to one task.
 _ALL_CORES_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
 
+def unwatched(rows: DataFrame) -> DataFrame:
+    """The ``Watch`` that takes no metrics."""
+    return rows
+
+
 @dataclass(frozen=True)
 class Layer:
     """A Parquet table that is read and replaced by the values of its first partition column.
 
-    Those values are usually days, and are called ``partitions`` below.
+    Those values are usually days, and are called ``partitions`` below. ``rebalanced`` can be switched off for a table
+    whose rows always arrive grouped by partition, which saves each write a shuffle.
     """
 
     root: str
     schema: str
     partition_by: tuple[str, ...]
-    sort_by: tuple[str, ...] = ()
+    rebalanced: bool = True
 
     @classmethod
-    def like(cls, rows: DataFrame, root: str, *partition_by: str) -> Layer:
+    def like(cls, rows: DataFrame, root: str, *partition_by: str, rebalanced: bool = True) -> Layer:
         """A layer with the columns of ``rows``."""
-        return cls(root, ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes), partition_by)
+        return cls(root, ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes), partition_by, rebalanced)
 
-    def with_columns(self, columns: str) -> Layer:
+    def with_columns(self, columns: str) -> Self:
         """The same table with more columns. Files written without them read as null there."""
         return replace(self, schema=f"{self.schema}, {columns}")
 
     def read(self, spark: SparkSession, partitions: Collection[Any] | None = None) -> DataFrame:
         """Read the whole table, or list and read only some partitions. Missing ones are empty."""
-        root = Folder(spark, self.root)
-        if any(replaces and not root.has(target) for _, target, replaces in self._pending_moves(root)):
-            raise RuntimeError(f"a merge into {self.root} stopped while it replaced a file; run it again")
-        stored = self._stored(spark, partitions)
-        whole = stored and partitions is None
-        return self._scan(spark, [self.root] if whole else [f"{self.root}/{name}" for name in stored]).drop("_path")
-
-    def write(self, rows: DataFrame, partitions: Collection[Any] = (), only: Collection[str] = ()) -> None:
+        self._require_whole(spark)
+        nothing = empty_table(spark, self.schema)
+        if not (stored := self._stored(spark, partitions)):
+            return nothing
+        paths = [self.root] if partitions is None else [f"{self.root}/{name}" for name in stored]
+        return spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths).select(*nothing.columns)
+
+    def write(
+        self, rows: DataFrame, partitions: Collection[Any] = (), only: Collection[str] = (), watch: Watch = unwatched
+    ) -> None:
         """Replace every partition that ``rows`` fall into, and leave the others untouched. Missing columns are null.
 
         Whatever is named in ``partitions`` is replaced as a whole, even where there are no new rows for it.
-        ``only`` limits that to some values of the second partition column.
+        ``only`` limits that to some values of the second partition column. ``watch`` may observe the rows in the stage
+        that writes them, the one stage in which Spark counts a retried task only once.
         """
-        spark = rows.sparkSession
-        self._finish_merges(spark)
-        old_files = self._file_per_folder(spark, partitions, only)
-        placed = self._conformed(rows)
-        if not len(partitions) == len(self.partition_by) == 1:
-            # This brings each folder's rows together, and unlike repartition still splits a large day over many tasks.
-            placed = placed.hint("rebalance", *self.partition_by)
-        writer = placed.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
-        with configured(spark, _ALL_CORES_WRITE):
-            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.root)
-        # Dynamic overwrite skips the folders that get no rows. They are the ones that still hold their old files.
-        self._write_empty(spark, filter(Folder(spark, self.root).has, old_files))
+        self.recover(rows.sparkSession)
+        self._replace(rows, partitions, only, watch)
 
     def partitions(self, spark: SparkSession) -> list[str]:
         """The values of the first partition column that have a folder, as text."""
@@ -82,77 +77,83 @@ class Layer:
 
     def clear(self, spark: SparkSession, partitions: Collection[Any]) -> None:
         """Replace some partitions by empty ones."""
-        self._write_empty(spark, self._file_per_folder(spark, partitions, only=()))
+        self._empty_folders_of(spark, self._file_per_folder(spark, partitions, only=()))
 
     def merge(
         self, batch: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Merge a batch into a table that has one row per value of ``keys``, none of them null.
+        """Merge a batch into the partitions that it falls into. None of the ``keys`` may be null.
+
+        ``combine`` gets the stored rows that share their keys with the batch, and the batch. It must keep rows in their
+        partition and give the same result when applied twice. All other stored rows stay as they are.
+        """
+        wanted = batch.select(*keys).distinct()
+
+        def merged(stored: DataFrame) -> DataFrame:
+            met, others = (self._conformed(lookup(stored, wanted, keys, how)) for how in ("left_semi", "left_anti"))
+            return others.union(self._conformed(combine(met, batch)))
 
-        Only the files that hold a key of the batch are read whole and written again. ``combine`` gets their rows and
-        the batch. It must keep every key, in its partition, and give the same result when applied twice.
+        self.revise(batch.sparkSession, partition_values(batch, self.partition_by[0]), merged)
 
-        A stored key stays in its file, and files are replaced one by one when all are written. So if the merge stops,
-        readers still find every stored key once, and the next write completes it.
+    def revise(
+        self, spark: SparkSession, partitions: Collection[Any], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace some partitions by what ``change`` makes of their rows.
+
+        Spark replaces a folder by deleting it first. So the new rows are staged beside the table, where they outlast a
+        stop at that moment, and the next write starts by taking them up.
         """
-        spark, keys = batch.sparkSession, list(keys)
-        hit = self._touched_by(batch).join(batch.select(*keys).distinct(), keys, "left_semi")
-        old = self._scan(spark, list(map(unquote, partition_values(hit, "_path"))))
-        homes = old.select(*keys, F.substring_index("_path", "/", -1).alias("file"))
-        self._put(self._conformed(combine(old.drop("_path"), batch)).join(homes, keys, "left"))
-
-    def add_missing(self, batch: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows of a batch whose ``keys`` no stored row has. Many rows may share them."""
-        missing = lookup(batch, self._touched_by(batch).select(*keys).distinct(), keys, "left_anti")
-        self._put(self._conformed(missing).withColumn("file", F.expr("string(NULL)")))
-
-    def _scan(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-        """The rows under some paths, each with the ``_path`` of its file."""
-        if not paths:
-            return empty_table(spark, f"{self.schema}, _path string")
-        rows = spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
-        return rows.selectExpr(*self._columns(spark), "_metadata.file_path AS _path")
-
-    def _touched_by(self, batch: DataFrame) -> DataFrame:
-        spark = batch.sparkSession
-        self._finish_merges(spark)
-        folders = self._stored(spark, partition_values(batch, self.partition_by[0]))
-        return self._scan(spark, [f"{self.root}/{name}" for name in folders])
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
+        self.recover(spark)
+        if partitions:
+            with Folder(spark, f"{self.root}/{_STAGED}").workspace() as staged:
+                self._conformed(change(self.read(spark, partitions))).write.parquet(f"{staged}/rows")
+                Folder(spark, staged).write_text("_SUCCESS", "\n".join(self._stored(spark, partitions)))
+                self.recover(spark)
+
+    def recover(self, spark: SparkSession) -> None:
+        """Complete a revision that was staged but not published."""
+        for staged, folders in self._unpublished(spark):
+            rows = spark.read.schema(self.schema).parquet(f"{staged.path}/rows")
+            self._replace(rows, [name.partition("=")[2] for name in folders], (), unwatched)
+            staged.write_text("_PUBLISHED", "")
+
+    def _unpublished(self, spark: SparkSession) -> list[tuple[Folder, list[str]]]:
+        """Each staged revision that is still to be published, with the stored folders that it replaces."""
+        marks = Folder(spark, self.root).find(f"{_STAGED}/*/_SUCCESS")
+        staged = (Folder(spark, f"{self.root}/{dirname(mark)}") for mark in marks)
+        return [(each, each.read_text("_SUCCESS").splitlines()) for each in staged if not each.has("_PUBLISHED")]
+
+    def _require_whole(self, spark: SparkSession) -> None:
+        for _, folders in self._unpublished(spark):
+            if not all(map(Folder(spark, self.root).has, folders)):
+                raise RuntimeError(f"a merge into {self.root} stopped while it replaced a partition; run it again")
+
+    def _replace(self, rows: DataFrame, partitions: Collection[Any], only: Collection[str], watch: Watch) -> None:
+        spark = rows.sparkSession
+        old_files = self._file_per_folder(spark, partitions, only)
+        self._overwrite(rows, watch, one_folder=len(partitions) == len(self.partition_by) == 1)
+        # Dynamic overwrite skips the folders that get no rows. They are the ones that still hold their old files.
+        self._empty_folders_of(spark, list(filter(Folder(spark, self.root).has, old_files)))
+
+    def _overwrite(self, rows: DataFrame, watch: Watch, one_folder: bool) -> None:
+        placed = self._conformed(rows)
+        if self.rebalanced and not one_folder:
+            # This brings each folder's rows together, and unlike repartition still splits a large day over many tasks.
+            placed = placed.hint("rebalance", *self.partition_by)
+        writer = watch(placed).write.partitionBy(*self.partition_by).option("partitionOverwriteMode", "dynamic")
+        with configured(rows.sparkSession, _ALL_CORES_WRITE):
+            writer.parquet(self.root, mode="overwrite")
+
+    def _empty_folders_of(self, spark: SparkSession, files: Sequence[str]) -> None:
+        concurrently(spark, *(partial(self._empty_folder, spark, dirname(file)) for file in files))
+
+    def _empty_folder(self, spark: SparkSession, name: str) -> None:
+        empty_table(spark, self.schema).drop(*self.partition_by).write.parquet(f"{self.root}/{name}", mode="overwrite")
+
+    def _conformed(self, rows: DataFrame, *also: str) -> DataFrame:
         nothing = empty_table(rows.sparkSession, self.schema)
-        missing = {name: F.lit(None).cast(kind) for name, kind in nothing.drop(*rows.columns).dtypes}
-        return rows.withColumns(missing).selectExpr(*nothing.columns)
-
-    def _put(self, rows: DataFrame) -> None:
-        """Write each stored ``file`` that rows name anew, and the other rows as new files, and move all into place."""
-        spark, folders = rows.sparkSession, [*self.partition_by, "file"]
-        rewritten = rows.where("file IS NOT NULL").repartition(*folders)
-        added = rows.where("file IS NULL").fillna({"file": _NEW_FILE}).hint("rebalance", *self.partition_by)
-        writer = rewritten.union(added).sortWithinPartitions(*folders, *self.sort_by).write.partitionBy(*folders)
-        with Folder(spark, f"{self.root}/{_MERGES}").workspace() as workspace, configured(spark, _ALL_CORES_WRITE):
-            writer.option("maxRecordsPerFile", 0).parquet(f"{workspace}/rows")
-            Folder(spark, workspace).write_text("_SUCCESS", "")
-            self._finish_merges(spark)
-
-    def _finish_merges(self, spark: SparkSession) -> None:
-        root = Folder(spark, self.root)
-        for staged, target, _ in self._pending_moves(root):
-            root.move(staged, f"{root.path}/{target}")
-
-    def _pending_moves(self, root: Folder) -> Iterator[tuple[str, str, bool]]:
-        """The files of fully written merges: where each is, where it belongs, and whether it replaces one there."""
-        for workspace in map(dirname, root.find(f"{_MERGES}/*/_SUCCESS")):
-            for staged in root.find(f"{workspace}/rows/{'*/' * len(self.partition_by)}file=*/part-*"):
-                *partition, file, name = staged.split("/")[3:]
-                replaces = file != f"file={_NEW_FILE}"
-                yield staged, "/".join([*partition, file.removeprefix("file=") if replaces else name]), replaces
-
-    def _write_empty(self, spark: SparkSession, files: Iterable[str]) -> None:
-        """Overwrite the partition folder of each file with a table that has no rows."""
-        nothing = empty_table(spark, self.schema).drop(*self.partition_by)
-        folders = [f"{self.root}/{dirname(file)}" for file in files]
-        concurrently(spark, *(partial(nothing.write.parquet, folder, mode="overwrite") for folder in folders))
+        missing = {name: F.lit(None).cast(kind) for name, kind in nothing.dtypes if name not in rows.columns}
+        return rows.withColumns(missing).selectExpr(*nothing.columns, *also)
 
     def _file_per_folder(self, spark: SparkSession, partitions: Collection[Any], only: Collection[str]) -> list[str]:
         root = Folder(spark, self.root)
@@ -167,9 +168,6 @@ class Layer:
             return folder.find(f"{column}=*")
         return [name for name in sorted({f"{column}={value}" for value in partitions}) if folder.has(name)]
 
-    def _columns(self, spark: SparkSession) -> list[str]:
-        return empty_table(spark, self.schema).columns
-
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -185,7 +183,15 @@ class BatchLog:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read the rows of all batches."""
-        return Layer(self.root, f"{self.schema}, micro_batch bigint", ("micro_batch",)).read(spark).drop("micro_batch")
+        return self._layer.read(spark).drop("micro_batch")
+
+    def retract(self, spark: SparkSession, batch_id: int) -> None:
+        """Replace the rows of one batch, if it has any, by none."""
+        self._layer.clear(spark, [batch_id])
+
+    @property
+    def _layer(self) -> Layer:
+        return Layer(self.root, f"{self.schema}, micro_batch bigint", ("micro_batch",))
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -199,26 +205,18 @@ def partition_values(rows: DataFrame, column: str) -> list[Any]:
     return rows.agg(F.sort_array(F.collect_set(column))).first()[0]
 
 
+def with_bucket(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Add the partition column ``bucket`` to rows that have no natural one, by a hash of their ``key``."""
+    return rows.withColumn("bucket", F.expr(f"int(pmod(xxhash64({key}), {buckets}))"))
+
+
 def bronze_layer(root: str) -> Layer:
     """Parsed events as they were sent, with their ``extra`` keys and their place in the drop, by its day."""
     events = Layer(root, f"day date, {RAW_EVENT_COLUMNS}, {EXTRA_COLUMN}, {LINEAGE_COLUMNS}", ("day",))
-    return events.with_columns("source_part string, split_start bigint, line_seq bigint")
+    return events.with_columns(f"{DELIVERY_COLUMNS}, split_start bigint, line_seq bigint")
 
 
 def quarantine_layer(root: str) -> Layer:
     """Broken lines and rejected events with their raw text, by the day of their drop and the reason."""
-    return Layer(
-        root, f"day date, reason string, line string, {LINEAGE_COLUMNS}, source_part string", ("day", "reason")
-    )
-
-
-def silver_layer(root: str) -> Layer:
-    """Clean, unique events by UTC date, with the ``extra`` keys of the line that each came from."""
-    return Layer(root, f"{EVENT_COLUMNS}, date date, {LINEAGE_COLUMNS}, {EXTRA_COLUMN}", ("date",), EVENT_KEY)
-
-
-def gold_layer(root: str) -> Layer:
-    """Silver events with their session."""
-    return silver_layer(root).with_columns(
-        "gap_min double, is_new_session boolean, session_idx bigint, session_id string"
-    )
+    columns = f"day date, reason string, line string, {LINEAGE_COLUMNS}, {DELIVERY_COLUMNS}"
+    return Layer(root, columns, ("day", "reason"))

@@ -25,16 +25,28 @@ class Folder:
         """The address under which Python code on an executor finds the folder with ``pyarrow.fs``."""
         return re.sub(r"^s3a:", "s3:", self._files.makeQualified(self._location).toUri().toASCIIString())
 
+    @property
+    def qualified(self) -> str:
+        """The folder's absolute path, with its file system."""
+        return self._files.makeQualified(self._location).toString()
+
+    @property
+    def depth(self) -> int:
+        """The number of segments in the folder's absolute path."""
+        return self._files.makeQualified(self._location).depth()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder exists at a path relative to this folder."""
         return self._files.exists(self._inside(name))
 
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern."""
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        matches = self._files.globStatus(self._to_hadoop(f"{literal}/{pattern}")) or []
         depth = pattern.count("/") + 1
-        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
+        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in self._matches(pattern)]
+
+    def count(self, pattern: str) -> int:
+        """The number of paths that match a glob pattern."""
+        return len(self._matches(pattern))
 
     def any_file(self, name: str) -> str | None:
         """The relative path of one data file in a subfolder, found without listing the rest."""
@@ -45,6 +57,10 @@ class Folder:
                 return f"{name}/{file_name}"
         return None
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._files.mkdirs(self._location)
+
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""
         with closing(self._files.open(self._inside(name))) as stream:
@@ -56,19 +72,12 @@ class Folder:
             stream.write(text.encode())
 
     def move(self, name: str, target: str) -> None:
-        """Move a file or subfolder to a path on the same file system. A file there is replaced.
-
-        On HDFS that is one atomic step; elsewhere the old file is gone for a moment before the new one is there.
-        """
-        source, destination = self._inside(name), self._to_hadoop(target)
-        self._files.mkdirs(destination.getParent())
+        """Move a file or subfolder to a path on the same file system, where nothing may be yet."""
+        destination = self._to_hadoop(target)
         if self._files.exists(destination):
-            hadoop = self._spark._jvm.org.apache.hadoop.fs
-            options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-            options[0] = hadoop.Options.Rename.OVERWRITE
-            context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
-            context.rename(source, destination, options)
-        elif not self._files.rename(source, destination):
+            raise FileExistsError(target)
+        self._files.mkdirs(destination.getParent())
+        if not self._files.rename(self._inside(name), destination):
             raise OSError(f"could not move {self.path}/{name} to {target}")
 
     @contextmanager
@@ -80,5 +89,9 @@ class Folder:
         self._files.delete(self._inside(f"{name}/_SUCCESS"), False)
         self._files.delete(self._inside(name), True)
 
+    def _matches(self, pattern: str):
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        return self._files.globStatus(self._to_hadoop(f"{literal}/{pattern}")) or []
+
     def _inside(self, name: str):
         return self._to_hadoop(f"{self.path}/{name}")

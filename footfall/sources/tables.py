@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 EVENT_COLUMNS = "user_id string, ts timestamp, path string, referrer string, device string"
 RAW_EVENT_COLUMNS = "ts string, user_id string, path string, referrer string, device string"
 LINEAGE_COLUMNS = "source_file string, ingest_ts timestamp, batch_id bigint"
+# Which delivery of a day brought a line, and in which piece of its file.
+DELIVERY_COLUMNS = "delivery bigint, source_part bigint"
+# Extra JSON keys of an event, each with the JSON text of its value.
+EXTRA_COLUMN = "extra map<string,string>"
 
 SCHEMAS = {
     "drop_lines": "line_id bigint, day date, source_file string, line string",

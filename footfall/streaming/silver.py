@@ -8,17 +8,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.operators.cleaning import judge_lines, quarantined, valid_events
-from footfall.operators.dedupe import dedupe_last
+from footfall.operators.cleaning import judge_lines
 from footfall.operators.parsing import add_lineage
-from footfall.rules import EVENT_KEY, CleaningRules, utc_now
-from footfall.runtime import cached, concurrently
-from footfall.sources.drops import ARRIVAL_ORDER, with_line_order
-from footfall.sources.layers import Layer, partition_values
+from footfall.plans.deliveries import merge_judged
+from footfall.rules import CleaningRules, utc_now
+from footfall.sources.drops import with_line_order
+from footfall.sources.layers import Layer
 from footfall.streaming.runner import Schedule
 
-_FILE = ("day", "source_file", "source_part")
-
 
 def stream_to_silver(
     lines: DataFrame,
@@ -29,28 +26,13 @@ def stream_to_silver(
     clock: Callable[[], datetime] = utc_now,
     completed: Layer | None = None,
 ) -> StreamingQuery:
-    """Merge the lines of ``stream_drops`` into silver and quarantine, rewriting only files with resent events.
+    """Merge the lines of ``stream_drops`` into silver and quarantine, as ``merge_judged`` does.
 
-    Of an event's copies the last by file name and line wins, whenever its file lands. The tables therefore
-    end up as the daily job would write them. A day that gets new lines is first cleared from ``completed``, the
-    daily job's table of finished days, so that a backfill brings its gold, marts and report up to date.
+    Of an event's copies the last by file name, delivery and line wins, whenever its file lands.
     """
-    silver = silver.with_columns("source_part string")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        with cached(judge_lines(with_line_order(batch), rules)) as judged:
-            if completed:
-                completed.clear(batch.sparkSession, partition_values(judged, "day"))
-            stamped = add_lineage(judged, batch_id, clock())
-            concurrently(
-                batch.sparkSession,
-                lambda: silver.merge(valid_events(stamped), EVENT_KEY, _latest_lines),
-                # Equal lines may be quarantined many times, so a replay is recognised by its files.
-                lambda: quarantine.add_missing(quarantined(stamped), _FILE),
-            )
+        judged = judge_lines(add_lineage(with_line_order(batch), batch_id, clock()), rules)
+        merge_judged(judged, silver, quarantine, completed)
 
     return schedule.start(lines, process)
-
-
-def _latest_lines(stored: DataFrame, events: DataFrame) -> DataFrame:
-    return dedupe_last(stored.unionByName(events, allowMissingColumns=True), EVENT_KEY, ARRIVAL_ORDER)

@@ -11,6 +11,7 @@ from datetime import UTC, date, datetime
 from io import StringIO
 from pathlib import Path
 from types import ModuleType
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -73,6 +74,17 @@ def final_plan(result: DataFrame) -> str:
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
+def jobs_started(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do some work and count the Spark jobs that it takes."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def queries_of(module: ModuleType) -> list[Callable[[SparkSession, str], DataFrame]]:
     """The public functions that a module of queries defines."""
     functions = inspect.getmembers(module, inspect.isfunction)

@@ -10,13 +10,17 @@ import pytest
 
 from footfall.cli import main
 from footfall.operators.parsing import extra_fields
+from footfall.operators.quality import delivery_outcomes
+from footfall.operators.summary import FINDINGS
 from footfall.plans import daily
 from footfall.plans.consolidation import consolidate
 from footfall.plans.daily import DailySettings, Warehouse, backfill, run_days
+from footfall.plans.deliveries import load_deliveries
 from footfall.plans.stages import build_gold, clean_to_silver, ingest_bronze
+from footfall.plans.summaries import write_summaries
 from footfall.sources.drops import ARRIVAL_ORDER
 from footfall.sources.layers import bronze_layer
-from tests.support import DAY, PAGES, assert_same, at, event_line, files_under, rows_of, write_file
+from tests.support import DAY, PAGES, assert_same, at, event_line, files_under, jobs_started, rows_of, write_file
 
 DAYS = [DAY + timedelta(days=number) for number in range(3)]
 COUNTS = ["day", "bad_lines", "bronze_rows", "rejected_rows", "silver_rows", "sessions", "purchases"]
@@ -59,6 +63,55 @@ def test_a_run_stores_every_layer_and_a_report_per_day(spark, settings, tmp_path
     assert empty.count("_(sin datos)_") == 3 and "| → con '/' | 0 | 0.0000 | 0.0000 |" in empty
 
 
+def test_a_run_counts_while_it_writes_and_caches_nothing(spark, settings, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "persist", None)
+    assert 0 < jobs_started(spark, lambda: run_days(spark, settings, DAYS)) < 45
+
+
+def test_days_go_through_the_stages_in_bounded_groups(spark, settings):
+    figures = run_days(spark, replace(settings, days_at_once=2), DAYS)
+    assert_same(figures.select(*COUNTS), [*((day, 1, 6, 1, 4, 1, 1) for day in DAYS[:2]), (DAYS[2], *[0] * 6)])
+
+
+def test_deliveries_in_any_order_store_what_the_daily_job_does(spark, settings, tmp_path):
+    for number, device in ((2, "desktop"), (10, "mobile")):
+        lines = event_line("10:00:00", device="tablet"), event_line("10:00:00", device=device), *["made-up junk"] * 2
+        write_file(tmp_path / f"drops/{DAY}/delivery={number}/events.ndjson", *lines)
+    run_days(spark, settings, [DAY])
+    whole, merged = settings.warehouse, Warehouse.under(str(tmp_path / "merged"))
+    for batch_id, deliveries in enumerate([[10], [2, 10, 99]]):
+        load_deliveries(spark, replace(settings, warehouse=merged, batch_id=batch_id), [DAY], deliveries)
+    main(["load", "--drops", settings.drops, "--output", f"{tmp_path}/merged", "--day", str(DAY), "--deliveries", "0"])
+
+    for layers in ((merged.silver, whole.silver), (merged.quarantine, whole.quarantine)):
+        assert_same(*(layer.read(spark).drop("batch_id", "ingest_ts") for layer in layers))
+        assert_same(layers[0].read(spark).where("delivery = 10").select("batch_id").distinct(), [(0,)])
+    outcomes = delivery_outcomes(merged.silver.read(spark), merged.quarantine.read(spark)).where("delivery > 0")
+    assert_same(outcomes.drop("day"), [(2, "invalid_json", 2), (10, "invalid_json", 2), (10, "silver", 1)])
+
+
+def test_a_summary_names_the_move_its_device_and_the_leaks(spark, settings, tmp_path):
+    visitors = {"a": "tablet", "b": "desktop", "c": "desktop", "d": "mobile", "e": "mobile"}
+    lines = [event_line("09:00:00", user, day=DAYS[1], device=device) for user, device in visitors.items()]
+    write_file(tmp_path / f"drops/{DAYS[1]}/events.ndjson", *lines)
+    with pytest.raises(ValueError, match=str(DAY)):
+        write_summaries(spark, settings.warehouse, [DAY])
+    run_days(spark, settings, DAYS)
+    expected = [
+        (DAY, 1, None, None, None, None, "invalid_json", True),
+        (DAYS[1], 5, 400.0, "desktop", 2, 2, None, False),
+        (DAYS[2], 0, None, None, None, None, None, False),
+    ]
+    assert_same(write_summaries(spark, settings.warehouse, DAYS).select("day", *FINDINGS), expected)
+
+    main(["summary", "--output", str(tmp_path / "out"), "--day", str(DAYS[1])])
+    texts = [(tmp_path / f"out/summaries/{day}-resumen.md").read_text("utf-8") for day in DAYS]
+    assert all(re.findall(r"(?m)^## (\d)\.", text) == list("12345") for text in texts)
+    assert "| user_id | 1 |" in texts[0] and "Nada requiere atención" in texts[2]
+    for wording in ("+400.0% frente", "desktop (+2)", "| Compras | 0 | 1 | -100.0% |", "| tablet | 20.0% | 1 | 1 |"):
+        assert wording in texts[1]
+
+
 def test_a_rerun_leaves_nothing_stale_and_other_days_untouched(spark, settings, tmp_path):
     run_days(spark, settings, DAYS[:2])
     untouched = files_under(tmp_path / "out", str(DAYS[1]))
@@ -101,7 +154,7 @@ def test_bronze_and_broken_lines_add_up_to_the_non_blank_lines(spark, settings,
     bronze, quarantine = bronze_layer(str(tmp_path / "bronze")), settings.warehouse.quarantine
     ingest_bronze(spark, settings.drops, [DAY], bronze, quarantine, 7, at("23:00"))
     assert bronze.read(spark).where("batch_id = 7").count() == 6
-    assert_same(quarantine.read(spark), [(DAY, "invalid_json", "{broken", "events.ndjson", at("23:00"), 7, "")])
+    assert_same(quarantine.read(spark), [(DAY, "invalid_json", "{broken", "events.ndjson", at("23:00"), 7, 0, 0)])
 
 
 def test_the_stages_one_at_a_time_store_what_the_whole_job_does(spark, settings, tmp_path):
@@ -133,6 +186,9 @@ def test_consolidation_redoes_only_the_dates_whose_silver_changed(spark, setting
     main(["ingest", "--drops", settings.drops, *output])
     assert [consolidate(spark, warehouse) for _ in range(2)] == [[DAY], []]
     assert warehouse.gold.read(spark).where("device = 'desktop'").count() == 1
+    warehouse.silver.clear(spark, [DAY])
+    assert [consolidate(spark, warehouse) for _ in range(2)] == [[DAY], []]
+    assert warehouse.gold.read(spark, [DAY]).isEmpty()
     assert files_under(tmp_path / "out", str(DAYS[1])) == untouched
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from footfall.operators import journeys, metrics, spans
 from footfall.operators.sessions import build_sessions, sessionize, sessions_across_midnight, sessions_of_gold
+from footfall.operators.stretches import STRETCH_KEY, with_stretches
 from footfall.plans.marts import publish_marts, register_views
-from footfall.rules import SESSION_KEY, SessionRules
+from footfall.rules import SessionRules
 from footfall.sources.tables import EVENT_COLUMNS, read_table
 from tests.support import PAGES, assert_same, at, table
 
@@ -125,10 +126,9 @@ def test_a_burst_is_split_and_nobody_else_is(spark):
     burst = spark.range(120_000).selectExpr("'guest' AS user_id", "timestamp_millis(id * 5) AS ts")
     crawlers = spark.range(40 * 400).selectExpr("string(id % 40) AS user_id", "timestamp_seconds(id * 5) AS ts")
     rules = SessionRules(slice_rows=500)
-    gold = sessionize(burst.union(crawlers).withColumn("path", F.lit("/")), rules)
-    ordinary, long = spans.split_crowded(gold, SESSION_KEY, rules)
-    assert ordinary.count() == crawlers.count()
-    sizes = spans.with_fine_slices(long, rules).groupBy(*spans.SLICE_KEY).count()
+    events = with_stretches(burst.union(crawlers), rules)
+    assert events.where("NOT is_busy").count() == crawlers.count()
+    sizes = events.where("is_busy").groupBy(*STRETCH_KEY).count()
     assert_same(sizes.select("user_id", "count").distinct(), [("guest", 200)])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import shutil
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -16,8 +17,8 @@ from footfall.rules import EVENT_KEY
 from footfall.runtime import configured
 from footfall.sources import layers
 from footfall.sources.drops import ARRIVAL_ORDER, list_drop_files, read_drops, stream_drops, write_drops
-from footfall.sources.layers import Layer, silver_layer
-from footfall.sources.storage import Folder
+from footfall.sources.events import silver_layer
+from footfall.sources.layers import Layer
 from footfall.sources.tables import SCHEMAS, read_table
 from tests.support import DAY, assert_same, files_under, rows_of, table, write_file
 
@@ -67,10 +68,40 @@ def test_any_file_name_survives_a_delivery(spark, tmp_path):
     assert_same(read_drops(spark, str(tmp_path), [DAY], "_*.{json,ndjson}").select("line"), [("_retry.ndjson",)])
 
 
-def test_a_file_that_spark_would_skip_is_an_error(spark, tmp_path):
+def test_deliveries_are_ordered_by_number_and_subfolders_are_read(spark, tmp_path):
+    origins = {
+        "e.ndjson": ("e.ndjson", 0),
+        "delivery=9/e.ndjson": ("e.ndjson", 9),
+        "delivery=10/piece=2/e.ndjson": ("e.ndjson", 10),
+        "delivery=10/piece=10/e.ndjson": ("e.ndjson", 10),
+        "eu/2020-01-01/e 1%.ndjson": ("eu/2020-01-01/e 1%.ndjson", 0),
+        "delivery=1/eu/e.ndjson": ("eu/e.ndjson", 1),
+    }
+    root = tmp_path / "2019-01-01/delivery=7"
+    for path in origins:
+        write_file(root / f"{DAY}/{path}", path)
+    lines = read_drops(spark, str(root), [DAY], "e*.ndjson").orderBy(*ARRIVAL_ORDER)
+    expected = [(DAY, path, *origin) for path, origin in origins.items()]
+    assert rows_of(lines.select("day", "line", "source_file", "delivery")) == expected
+
+    archive = table(spark, SCHEMAS["drop_lines"], [(1, DAY, "e.ndjson", "newest")])
+    write_drops(archive, str(root))
+    assert_same(read_drops(spark, str(root), [DAY], deliveries=[11]).select("line"), [("newest",)])
+    with pytest.raises(FileExistsError):
+        write_drops(archive.withColumn("delivery", F.lit(9)), str(root))
+
+
+def test_the_files_of_other_deliveries_are_not_opened(spark, tmp_path):
+    write_file(tmp_path / f"{DAY}/delivery=1/events.ndjson.gz", "made up, and not compressed as its name says")
+    write_file(tmp_path / f"{DAY}/delivery=2/events.ndjson", "wanted")
+    assert_same(read_drops(spark, str(tmp_path), [DAY], deliveries=[2]).select("line"), [("wanted",)])
+
+
+@pytest.mark.parametrize("folder", ["", "delivery=1/eu/"])
+def test_a_file_that_spark_would_skip_is_an_error(spark, tmp_path, folder):
     write_file(tmp_path / f"{DAY}/_SUCCESS")
     assert read_drops(spark, str(tmp_path), [DAY]).isEmpty()
-    write_file(tmp_path / f"{DAY}/_retry.ndjson", "{}")
+    write_file(tmp_path / f"{DAY}/{folder}_retry.ndjson", "{}")
     with pytest.raises(ValueError, match="_retry.ndjson"):
         read_drops(spark, str(tmp_path), [DAY])
     with pytest.raises(ValueError, match="_retry.ndjson"):
@@ -126,30 +157,35 @@ def test_a_merge_rewrites_only_touched_dates_and_can_be_repeated(spark, small_ta
     silver.merge(loads, EVENT_KEY, upsert_events)
     assert_same(silver.read(spark), once)
     assert files_under(tmp_path, oldest) == untouched
-    assert not files_under(tmp_path, "_merges")
+    assert not files_under(tmp_path, "_staged")
 
 
-def test_a_small_batch_rewrites_only_the_file_that_holds_its_keys(spark, tmp_path):
+def test_a_merge_that_stops_before_it_publishes_leaves_the_old_rows(spark, tmp_path):
+    def failing(stored, batch):
+        return batch.where(F.raise_error("stopped").isNull())
+
     layer = Layer(str(tmp_path / "layer 100%"), SCHEMA, ("day",))
-    rows = spark.range(100_000, numPartitions=8).selectExpr(f"date '{DAY}' AS day", "string(id) AS kind", "1 AS value")
-    layer.write(rows, [DAY])
-    before = files_under(tmp_path)
-    layer.merge(table(spark, SCHEMA, [(DAY, "7", 2), (DAY, "new", 5)]), ["kind"], highest)
-    written = [path for path, time in files_under(tmp_path).items() if before.get(path) != time]
-    assert sum(path.stat().st_size for path in written) < sum(path.stat().st_size for path in before) / 6
-    assert_same(layer.read(spark).groupBy("value").count(), [(1, 99_999), (2, 1), (5, 1)])
-
-
-def test_a_merge_that_stops_between_two_files_hides_no_row(spark, tmp_path, monkeypatch):
-    def move_one_and_stop(*arguments, move=Folder.move):
-        move(*arguments)
+    layer.write(table(spark, SCHEMA, [(DAY, "a", 1), (DAY, "b", 1)]))
+    batch = table(spark, SCHEMA, [(DAY, "a", 2), (NEXT_DAY, "c", 2)])
+    with pytest.raises(Exception, match="stopped"):
+        layer.merge(batch, ["kind"], failing)
+    assert_same(layer.read(spark).select("kind", "value"), [("a", 1), ("b", 1)])
+    layer.merge(batch, ["kind"], highest)
+    assert_same(layer.read(spark).select("kind", "value"), [("a", 2), ("b", 1), ("c", 2)])
+
+
+def test_a_merge_that_stops_while_a_partition_is_gone_loses_no_row(spark, tmp_path, monkeypatch):
+    def delete_one_and_stop(*_, **__):
+        shutil.rmtree(tmp_path / f"day={DAY}")
         raise InterruptedError
 
     layer = Layer(str(tmp_path), SCHEMA, ("day",))
-    layer.write(table(spark, SCHEMA, [(DAY, "a", 1), (NEXT_DAY, "b", 1)]))
+    layer.write(table(spark, SCHEMA, [(DAY, "a", 1), (DAY, "kept", 1), (NEXT_DAY, "b", 1)]))
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(Folder, "move", move_one_and_stop)
+        patched.setattr(Layer, "_overwrite", delete_one_and_stop)
         layer.merge(table(spark, SCHEMA, [(DAY, "a", 2), (NEXT_DAY, "b", 2)]), ["kind"], highest)
-    assert_same(layer.read(spark).select("value"), [(1,), (2,)])
-    layer.merge(table(spark, SCHEMA, [(DAY, "c", 3)]), ["kind"], highest)
-    assert_same(layer.read(spark).select("kind", "value"), [("a", 2), ("b", 2), ("c", 3)])
+    with pytest.raises(RuntimeError, match="run it again"):
+        layer.read(spark)
+    for value in (3, 4):
+        layer.merge(table(spark, SCHEMA, [(DAY, f"c{value}", value)]), ["kind"], highest)
+    assert_same(layer.read(spark).select("kind", "value"), [("a", 2), ("b", 2), ("kept", 1), ("c3", 3), ("c4", 4)])
