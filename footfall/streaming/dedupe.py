@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Generator, Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.operators.dedupe import dedupe_first
-from footfall.rules import EVENT_KEY
-from footfall.runtime import concurrently
+from footfall.runtime import cached, concurrently
 from footfall.sources.layers import BatchLog
-from footfall.streaming.handover import Handover
-from footfall.streaming.runner import ALLOWED_DELAY, Schedule
+from footfall.streaming.runner import ALLOWED_DELAY, Schedule, is_late, micros
+from footfall.streaming.state import apply_with_state, packed_row, unpacked_rows, with_group
 
 
 def stream_dedupe(
@@ -21,23 +23,48 @@ def stream_dedupe(
 ) -> StreamingQuery:
     """Append the first timely delivery of each event to ``emitted``, and every one later than ``delay`` to ``late``.
 
-    An event is emitted in the batch that first brings it, by ``ingest_ts`` and then ``arrival_id``. Its key is
-    forgotten once the horizon has passed it. What a load out of turn brings from before the horizon can no longer be
-    told from a copy, so it is set aside as late too: every key reaches one of the two tables.
+    An event is emitted in the batch that first brings it, by ``ingest_ts`` and then ``arrival_id``. The state store
+    keeps a digest of its key until the horizon, the latest load time minus ``delay``, has passed it. An event that a
+    load out of turn brings from before the horizon can no longer be told from a copy, so it is set aside as late too:
+    every key reaches one of the two tables.
     """
+    timely = deliveries.where(~is_late(delay)).select(
+        F.expr("left(sha2(to_json(array(user_id, string(unix_micros(ts)), path)), 256), 32) AS key"),
+        F.unix_micros("ts").alias("happened"),
+        F.unix_micros("ingest_ts").alias("loaded"),
+        "arrival_id",
+        packed_row(),
+        is_late(delay).alias("is_late"),
+    )
+    # The copies of a much-repeated event are reduced before they all go to one group.
+    reduced = timely.mapInArrow(lambda batches: map(_firsts, batches), timely.schema)
+    grouped, horizon = with_group(reduced, schedule.state_groups, "key"), F.col("loaded") - micros(delay)
+    firsts = apply_with_state(grouped, horizon, _unseen, ["key", "happened"], ["packed", "is_late"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        handover = Handover(batch.sparkSession, f"{schedule.checkpoint}/seen", batch_id)
-        too_late, horizon = handover.advance(batch, delay)
-        firsts = dedupe_first(batch.where(~too_late), EVENT_KEY, ["ingest_ts", "arrival_id"])
-        keys = firsts.select(*EVENT_KEY)
-        seen = handover.received(keys, "keys")
-        concurrently(
-            batch.sparkSession,
-            lambda: emitted.append(firsts.join(seen, list(EVENT_KEY), "left_anti"), batch_id),
-            lambda: late.append(batch.where(too_late), batch_id),
-            lambda: handover.keep(keys.union(seen).where(F.unix_micros("ts") >= horizon).distinct(), "keys"),
-        )
-        handover.finish(horizon)
-
-    return schedule.start(deliveries, process)
+        with cached(batch):
+            concurrently(
+                batch.sparkSession,
+                lambda: emitted.append(unpacked_rows(batch.where("NOT is_late"), deliveries.schema), batch_id),
+                lambda: late.append(unpacked_rows(batch.where("is_late"), deliveries.schema), batch_id),
+            )
+
+    return schedule.start(firsts.union(deliveries.where(is_late(delay)).select(packed_row(), F.lit(True))), process)
+
+
+def _firsts(rows: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatch:
+    ordered = rows.sort_by([(name, "ascending") for name in ("key", "loaded", "arrival_id")])
+    opens = np.ones(len(rows), bool)
+    opens[1:] = pc.not_equal(ordered["key"][1:], ordered["key"][:-1])
+    return ordered.filter(opens)
+
+
+def _unseen(seen: pa.Table, arrivals: Iterator[pa.Table], horizon: int) -> Generator[pa.Table, None, pa.Table]:
+    if arrived := list(arrivals):
+        firsts = _firsts(pa.concat_tables(arrived))
+        too_old = pc.less(firsts["happened"], horizon)
+        wanted = pc.or_(too_old, pc.invert(pc.is_in(firsts["key"], seen["key"])))
+        new = firsts.drop_columns("is_late").append_column("is_late", too_old).filter(wanted)
+        yield new
+        seen = pa.concat_tables([seen, new.select(seen.column_names)])
+    return seen.filter(pc.greater_equal(seen["happened"], horizon))

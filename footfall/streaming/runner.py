@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.functions.times import elapsed_micros
 
@@ -22,16 +22,23 @@ class Schedule:
         checkpoint: A folder on shared storage. Starting again with the same one resumes the stream.
         every: The time between batches, such as ``"5 minutes"``. Without it the stream processes what has
             arrived and stops, which suits an hourly scheduler.
+        state_groups: Into how many parts a stream with keyed state divides its keys. A task holds one part of the state
+            and of a batch at a time, so choose about one per million events in the allowed delay. A checkpoint must be
+            resumed with the number that it was started with.
     """
 
     checkpoint: str
     every: str | None = None
+    state_groups: int = 64
 
     def start(self, stream: DataFrame, process: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand each batch of a stream, with its id, to ``process``."""
-        writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", self.checkpoint)
+        return self.start_writer(stream.writeStream.foreachBatch(process))
+
+    def start_writer(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a stream that has its sink."""
         timed = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        return timed.start()
+        return timed.option("checkpointLocation", self.checkpoint).start()
 
 
 def micros(duration: timedelta) -> int:

@@ -1,34 +1,60 @@
 """Emit sessions as they close.
 
-Spark's ``session_window`` would keep every funnel visit of a day-long guest session in one state row of one
-task. This job carries two small tables from batch to batch instead. No timely event can come any more from
-before the *horizon*, the latest load time minus the allowed delay. Events from before it are reduced to one
-span per open session; only those after it are kept as they are, because their order can still change.
+Keyed by user, as ``session_window`` is, a shared account would put a large part of all events in one state row of one
+task. So two queries run in a row, each with Spark's keyed state (see ``footfall.streaming.state``):
+
+1. *Settling* is keyed by user and second. It holds events while their order can still change, which is until the
+   horizon, the latest load time minus the allowed delay, has passed them. Then it reduces each second to one span.
+2. *Chaining* is keyed by user. It merges spans, keeps one for each open session, and emits those that cannot grow.
+
+Spark allows one such operator per query, so the spans pass through a file sink, which commits each batch exactly once.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Generator, Iterator
+from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from footfall.functions.times import day_start
-from footfall.operators import spans
-from footfall.operators.sessions import describe_sessions
-from footfall.rules import EVENT_FIELDS, SessionRules
-from footfall.runtime import concurrently
+from footfall.rules import SessionRules
+from footfall.runtime import cached, concurrently
 from footfall.sources.layers import BatchLog
-from footfall.sources.tables import EVENT_COLUMNS, empty_table
-from footfall.streaming.handover import Handover
-from footfall.streaming.runner import ALLOWED_DELAY, Schedule
+from footfall.streaming.runner import ALLOWED_DELAY, Schedule, is_late, micros
+from footfall.streaming.span_tables import SpanTables
+from footfall.streaming.state import apply_with_state, packed_row, read_state, unpacked_rows, with_group
 
 CLOSED_SESSION_COLUMNS = (
     "user_id string, start_ts timestamp, end_ts timestamp, pageviews bigint, steps_reached bigint, purchases bigint"
 )
 
+_CLOSED_EARLY = -1
+
+
+class SessionQueries(NamedTuple):
+    """The two queries of a ``SessionStream``."""
+
+    settling: StreamingQuery
+    chaining: StreamingQuery
+
+    def awaitTermination(self) -> None:
+        """Wait until both have stopped, or raise the error of one."""
+        while not all([query.awaitTermination(1) for query in self]):
+            continue
+
+    def stop(self) -> None:
+        """Stop both."""
+        for query in self:
+            query.stop()
+
 
 @dataclass(frozen=True)
 class SessionStream:
@@ -44,54 +70,79 @@ class SessionStream:
     rules: SessionRules = SessionRules()
     delay: timedelta = ALLOWED_DELAY
 
-    def start(self, events: DataFrame) -> StreamingQuery:
-        """Start or resume the stream."""
-        return self.schedule.start(events, self._process)
+    def start(self, events: DataFrame) -> SessionQueries:
+        """Start or resume the stream. Without an interval, settling has caught up before chaining starts."""
+        spark, folder = events.sparkSession, f"{self.schedule.checkpoint}/spans"
+        self.closed.retract(spark, _CLOSED_EARLY)
+        settled = self._settled(events)
+        settling = self._step("settling").start_writer(settled.writeStream.format("parquet").option("path", folder))
+        if not self.schedule.every:
+            settling.awaitTermination()
+
+        passed_on = spark.readStream.schema(settled.schema).parquet(folder)
+        sessions = self._chained(passed_on.where("NOT is_late"))
+        both = sessions.unionByName(passed_on.where("is_late").select("packed"), allowMissingColumns=True)
+        return SessionQueries(settling, self._step("chaining").start(both, partial(self._store, events.schema)))
 
     def close_all(self, spark: SparkSession) -> None:
         """Emit the sessions that are still open, once the stream has caught up and stopped.
 
-        They are stored as the next batch. If the stream does go on, that batch replaces them and they reopen.
+        The state is only read. If the stream does go on, these rows are taken back and the sessions reopen.
         """
-        batch_id = Handover.next_batch_id(spark, self._state_folder)
-        handover = Handover(spark, self._state_folder, batch_id)
-        pending = handover.add_to(empty_table(spark, EVENT_COLUMNS), "events")
-        self._emit(self._sessions(pending, handover), batch_id)
-
-    @property
-    def _state_folder(self) -> str:
-        return f"{self.schedule.checkpoint}/open_sessions"
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        handover = Handover(spark, self._state_folder, batch_id)
-        too_late, horizon = handover.advance(batch, self.delay)
-        pending = handover.add_to(batch.where(~too_late).select(*EVENT_FIELDS), "events")
-        settled = F.unix_micros("ts") < horizon
-
-        def advance_sessions() -> None:
-            status = F.when(self._is_closed(horizon), "closed").otherwise("open")
-            sessions = self._sessions(pending.where(settled), handover).withColumn("status", status)
-            self._emit(handover.keep(sessions, "sessions", "status").where("status = 'closed'"), batch_id)
-
-        concurrently(
-            spark,
-            advance_sessions,
-            lambda: handover.keep(pending.where(~settled), "events"),
-            lambda: self.late.append(batch.where(too_late), batch_id),
-        )
-        handover.finish(horizon)
-
-    def _sessions(self, settled: DataFrame, handover: Handover) -> DataFrame:
-        # Slicing everyone by second spares each batch the job that finds out who is crowded.
-        sliced = spans.with_fine_slices(settled, self.rules)
-        pieces = spans.to_spans(sliced, spans.SLICE_KEY, self.rules).drop("slice_no")
-        return spans.join_into_sessions(handover.add_to(pieces, "sessions/status=open"), self.rules)
-
-    def _is_closed(self, horizon: int) -> Column:
-        timed_out = F.unix_micros("end_ts") + self.rules.timeout_micros < horizon
-        return timed_out | (F.unix_micros(day_start("date", plus_hours=24)) <= horizon)
-
-    def _emit(self, sessions: DataFrame, batch_id: int) -> None:
-        described = describe_sessions(sessions, self.rules).withColumnRenamed("purchases_in_session", "purchases")
-        self.closed.append(described, batch_id)
+        spans = SpanTables(self.rules)
+        waiting = read_state(spark, self._step("settling").checkpoint, spans.by_slice, spans.columns)
+        still_open = read_state(spark, self._step("chaining").checkpoint, spans.by_session, spans.columns)
+        users = with_group(waiting.union(still_open), self.schedule.state_groups, "user_id").groupBy("group")
+        sessions = users.applyInArrow(lambda rows: spans.by_session(rows), spans.columns)
+        self.closed.append(spans.described(sessions), _CLOSED_EARLY)
+
+    def _step(self, name: str) -> Schedule:
+        return replace(self.schedule, checkpoint=f"{self.schedule.checkpoint}/{name}")
+
+    def _settled(self, events: DataFrame) -> DataFrame:
+        spans = SpanTables(self.rules)
+        horizon = (F.unix_micros("ingest_ts") - micros(self.delay)).alias("horizon")
+        rows = events.select(*spans.of_event(), horizon, is_late(self.delay).alias("is_late"), packed_row())
+        grouped = with_group(rows, self.schedule.state_groups, "user_id", F.floor(F.col("start") / spans.slice_micros))
+        emitted = [*spans.names, "horizon", "is_late", "packed"]
+        return apply_with_state(grouped, F.col("horizon"), partial(_settle, spans), [*spans.names, "tie"], emitted)
+
+    def _chained(self, settled: DataFrame) -> DataFrame:
+        spans = SpanTables(self.rules)
+        grouped = with_group(settled.select(*spans.names, "horizon"), self.schedule.state_groups, "user_id")
+        return apply_with_state(grouped, F.col("horizon"), partial(_chain, spans), spans.names, spans.names)
+
+    def _store(self, event_schema: StructType, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            concurrently(
+                batch.sparkSession,
+                lambda: self.closed.append(SpanTables(self.rules).described(batch.where("packed IS NULL")), batch_id),
+                lambda: self.late.append(unpacked_rows(batch.where("packed IS NOT NULL"), event_schema), batch_id),
+            )
+
+
+def _settle(
+    spans: SpanTables, waiting: pa.Table, arrivals: Iterator[pa.Table], horizon: int
+) -> Generator[pa.Table, None, pa.Table]:
+    for rows in arrivals:
+        too_late = pc.or_(rows["is_late"], pc.less(rows["start"], horizon))
+        yield rows.drop_columns("is_late").append_column("is_late", too_late).filter(too_late)
+        waiting = pa.concat_tables([waiting, rows.select(waiting.column_names).filter(pc.invert(too_late))])
+
+    is_settled = pc.less(waiting["start"], horizon)
+    # A span without views tells the next query of the new horizon even if nothing has settled.
+    settled = pa.concat_tables([spans.by_slice(waiting.filter(is_settled)), spans.blank()])
+    for name, value in {"horizon": horizon, "is_late": False, "packed": ""}.items():
+        settled = settled.append_column(name, pa.repeat(value, len(settled)))
+    yield settled
+    return waiting.filter(pc.invert(is_settled))
+
+
+def _chain(
+    spans: SpanTables, still_open: pa.Table, arrivals: Iterator[pa.Table], horizon: int
+) -> Generator[pa.Table, None, pa.Table]:
+    pieces = pa.concat_tables([still_open, *(rows.select(spans.names) for rows in arrivals)])
+    sessions = spans.by_session(pieces.filter(pc.greater(pieces["pageviews"], 0)))
+    is_closed = spans.cannot_grow(sessions, horizon)
+    yield sessions.filter(is_closed)
+    return sessions.filter(~is_closed)

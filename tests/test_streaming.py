@@ -5,20 +5,22 @@ from __future__ import annotations
 import os
 from dataclasses import replace
 from datetime import timedelta
-from itertools import count
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
-from footfall.sources.drops import stream_drops
-from footfall.sources.layers import BatchLog, quarantine_layer, silver_layer
-from footfall.sources.tables import EVENT_COLUMNS
+from footfall.sources.drops import stream_drops, write_drops
+from footfall.sources.events import silver_layer
+from footfall.sources.layers import BatchLog, quarantine_layer
+from footfall.sources.tables import EVENT_COLUMNS, SCHEMAS
 from footfall.streaming import traffic
 from footfall.streaming.alerts import latest_status, status_layer, stream_quarantine_alert
 from footfall.streaming.dedupe import stream_dedupe
 from footfall.streaming.runner import Schedule
 from footfall.streaming.sessions import CLOSED_SESSION_COLUMNS, SessionStream
 from footfall.streaming.silver import stream_to_silver
+from footfall.streaming.state import read_state
 from tests.support import DAY, PAGES, assert_same, at, event_line, table, write_file
 
 LOAD_COLUMNS = f"{EVENT_COLUMNS}, ingest_ts timestamp, arrival_id bigint"
@@ -54,20 +56,20 @@ def schedule(tmp_path):
 def run_twice(start, schedule: Schedule) -> None:
     """Run a stream, lose the record that its last batch was finished as a crash would, and run it again."""
     start().awaitTermination()
-    commits = Path(schedule.checkpoint) / "commits"
-    last = max(int(path.name) for path in commits.glob("[0-9]*"))
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink()
-    again = start()
-    again.awaitTermination()
-    assert again.recentProgress[0].batchId == last
+    logs = Path(schedule.checkpoint).rglob("commits")
+    lost = [max(commits.glob("[0-9]*"), key=lambda path: int(path.name)) for commits in logs]
+    for commit in lost:
+        commit.unlink()
+        commit.with_name(f".{commit.name}.crc").unlink()
+    start().awaitTermination()
+    assert lost and all(commit.exists() for commit in lost)
 
 
 def test_silver_prefers_the_later_file_even_if_it_lands_first(spark, schedule, tmp_path):
     silver, quarantine = silver_layer(str(tmp_path / "silver")), quarantine_layer(str(tmp_path / "quarantine"))
     landings = {
-        "delivery-x/1/b.ndjson": [event_line("10:00:00"), event_line("10:00:00", device="tablet"), "junk", "junk"],
-        "delivery-x/0/b.ndjson": [event_line("10:00:00", device="desktop"), "junk"],
+        "delivery=1/piece=1/b.ndjson": [event_line("10:00:00"), event_line("10:00:00", device="tablet"), "?", "?"],
+        "delivery=1/piece=0/b.ndjson": [event_line("10:00:00", device="desktop"), "?"],
         "a.ndjson": [event_line("10:00:00", device="desktop"), event_line("09:00:00")],
     }
     write_file(tmp_path / "drops/docs/readme.txt", "Not a drop.")
@@ -80,13 +82,24 @@ def test_silver_prefers_the_later_file_even_if_it_lands_first(spark, schedule, t
         run_twice(lambda drops=drops: stream_to_silver(drops, silver, quarantine, schedule), schedule)
     expected = [(at("09:00"), "mobile", "a.ndjson"), (at("10:00"), "tablet", "b.ndjson")]
     assert_same(silver.read(spark).select("ts", "device", "source_file"), expected)
-    assert_same(quarantine.read(spark).select("reason", "line"), [("invalid_json", "junk")] * 3)
+    assert_same(quarantine.read(spark).select("reason", "line"), [("invalid_json", "?")] * 3)
+
+
+def test_a_file_that_is_delivered_twice_loses_no_broken_line(spark, schedule, tmp_path):
+    silver, quarantine = silver_layer(str(tmp_path / "silver")), quarantine_layer(str(tmp_path / "quarantine"))
+    drops = str(tmp_path / "drops")
+    for device in ("tablet", "desktop"):
+        lines = enumerate([event_line("10:00:00", device=device), f"made-up junk from a {device}"])
+        write_drops(table(spark, SCHEMAS["drop_lines"], [(n, DAY, "events.ndjson", line) for n, line in lines]), drops)
+        run_twice(lambda: stream_to_silver(stream_drops(spark, drops), silver, quarantine, schedule), schedule)
+    assert_same(silver.read(spark).select("delivery", "device"), [(2, "desktop")])
+    assert_same(quarantine.read(spark).selectExpr("delivery", "right(line, 6)"), [(1, "tablet"), (2, "esktop")])
 
 
 def test_the_alert_comes_and_goes_file_by_file(spark, schedule, tmp_path):
     status, drops = status_layer(str(tmp_path / "status")), str(tmp_path / "drops")
     good = event_line("10:00:00")
-    for landing in ({"0": [""], "1": [good, "junk"]}, {"d/0/2": [good] * 5}, {"d/1/2": [good] * 3}):
+    for landing in ({"0": [""], "1": [good, "junk"]}, {"piece=0/2": [good] * 5}, {"piece=1/2": [good] * 3}):
         for name, lines in landing.items():
             write_file(tmp_path / f"drops/{DAY}/{name}", *lines)
         run_twice(lambda: stream_quarantine_alert(stream_drops(spark, drops), status, schedule), schedule)
@@ -99,9 +112,8 @@ def test_dedupe_emits_at_once_sets_late_rows_aside_and_forgets_old_keys(spark, f
 
     def keys_in_state_after(deliveries) -> int:
         run_twice(lambda: stream_dedupe(deliveries, emitted, late, schedule), schedule)
-        return spark.read.parquet(f"{schedule.checkpoint}/seen/{next(batches) % 2}/keys").count()
+        return read_state(spark, schedule.checkpoint, lambda rows: rows.select(["key"]), "key string").count()
 
-    batches = count()
     resent, next_week = ("u", at("09:00"), "R"), ("u", at("09:00") + timedelta(days=7), "R")
     assert keys_in_state_after(feed.land("10:00", resent, resent, next_week)) == 2
     assert_same(emitted.read(spark).select("arrival_id"), [(0,), (2,)])
@@ -132,10 +144,36 @@ def test_sessions_are_emitted_when_they_can_no_longer_grow(spark, feed, schedule
     assert_same(closed_after(feed.land("12:20", ("u", at("09:20"), "K"))), [("v", 1, 0)])
     assert_same(closed_after(feed.land("20:00", ("w", at("19:00"), "R"))), [("v", 1, 0), ("u", 4, 1)])
     assert_same(job.late.read(spark).select("user_id", "ts"), [("v", at("07:10"))])
-    state = spark.read.schema("user_id string").parquet(
-        f"{schedule.checkpoint}/open_sessions/1/{{events,sessions/status=open}}"
+    waiting, still_open = (
+        read_state(spark, f"{schedule.checkpoint}/{query}", lambda rows: rows.select(["user_id"]), "user_id string")
+        for query in ("settling", "chaining")
     )
-    assert_same(state, [("w",)])
+    assert_same(waiting.union(still_open), [("w",)])
+
+
+def test_running_sessions_spread_a_busy_user_and_set_loads_out_of_turn_aside(spark, feed, schedule, tmp_path):
+    closed = BatchLog(str(tmp_path / "closed"), CLOSED_SESSION_COLUMNS)
+    job = SessionStream(closed, BatchLog(str(tmp_path / "late"), LOAD_COLUMNS), replace(schedule, every="1 second"))
+    visits = [("guest", at("09:00") + timedelta(seconds=number / 7), "RPCK"[number % 4]) for number in range(8000)]
+
+    def catch_up():
+        for query in queries:
+            query.processAllAvailable()
+
+    queries = job.start(feed.land("10:00", *reversed(visits)))
+    try:
+        catch_up()
+        settling = f"{schedule.checkpoint}/settling"
+        sizes = read_state(spark, settling, lambda rows: pa.table({"n": [len(rows)]}), "n long")
+        assert max(size for (size,) in sizes.collect()) < len(visits) / 20
+        feed.land("20:00", ("u", at("19:00"), "R"))
+        catch_up()
+        feed.land("11:00", ("guest", at("09:30"), "R"))
+        catch_up()
+    finally:
+        queries.stop()
+    assert_same(closed.read(spark).select("user_id", "pageviews", "purchases"), [("guest", 8000, 2000)])
+    assert_same(job.late.read(spark), [("guest", at("09:30"), "/", None, "mobile", at("11:00"), 8001)])
 
 
 def test_traffic_counts_every_batch_once_however_late(spark, feed, schedule, tmp_path):
