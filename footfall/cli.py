@@ -4,17 +4,24 @@ from __future__ import annotations
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from footfall.operators.site.repository import with_file_times
 from footfall.plans.consolidation import consolidate
 from footfall.plans.daily import DailySettings, Warehouse, backfill, run_days
-from footfall.plans.site import SiteSettings, build_site, rebuild_site
-from footfall.rules import LINK_RULES, CleaningRules, SessionRules, SiteRules, utc_now
+from footfall.plans.deliveries import load_deliveries
+from footfall.plans.listings import LISTINGS
+from footfall.plans.publishing import publish_reports, read_reports
+from footfall.plans.site import SiteSettings, build_site, publish_link_tables, rebuild_site
+from footfall.plans.summaries import write_summaries
+from footfall.rules import DATE_ORIGINS, LINK_RULES, CleaningRules, SessionRules, SiteRules, utc_now
 from footfall.sources.drops import stream_drops
 from footfall.sources.tables import SCHEMAS
+from footfall.sources.trees import read_documents
 from footfall.streaming.runner import Schedule
 from footfall.streaming.silver import stream_to_silver
 
@@ -30,29 +37,31 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _daily(spark: SparkSession, options: Namespace) -> None:
-    settings = DailySettings(
-        drops=options.drops,
-        warehouse=Warehouse.under(options.output, options.quarantine, options.silver, options.gold, options.reports),
-        batch_id=int(options.now.timestamp()) if options.batch_id is None else options.batch_id,
-        file_pattern=options.files,
-        cleaning=CleaningRules(reject_urls=options.reject_urls),
-        sessions=SessionRules(timeout_min=options.timeout_min),
-        clock=lambda: options.now,
+    warehouse = Warehouse.under(
+        options.output, options.quarantine, options.silver, options.gold, options.reports, options.buckets
     )
-    first = options.day or options.now.date()
-    last = options.through or first
-    if last < first:
-        raise SystemExit("--through must not be before --day")
-    days = [first + timedelta(days=number) for number in range((last - first).days + 1)]
+    settings = replace(_intake(options, warehouse), sessions=SessionRules(timeout_min=options.timeout_min))
+    days = _days(options)
     if options.resume:
         days = backfill(spark, settings, days)
     else:
         run_days(spark, settings, days)
-    log.info("Processed %d day(s); reports are in %s", len(days), settings.warehouse.reports)
+    log.info("Processed %d day(s); reports are in %s", len(days), warehouse.reports)
+
+
+def _load(spark: SparkSession, options: Namespace) -> None:
+    warehouse = Warehouse.under(options.output, options.quarantine, options.silver, buckets=options.buckets)
+    load_deliveries(spark, _intake(options, warehouse), _days(options), options.deliveries)
+
+
+def _summary(spark: SparkSession, options: Namespace) -> None:
+    warehouse = Warehouse.under(options.output, options.quarantine, gold=options.gold)
+    write_summaries(spark, warehouse, _days(options), SessionRules(timeout_min=options.timeout_min))
+    log.info("The summaries are in %s", warehouse.summaries)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
-    warehouse = Warehouse.under(options.output, options.quarantine, options.silver)
+    warehouse = Warehouse.under(options.output, options.quarantine, options.silver, buckets=options.buckets)
     stream_to_silver(
         stream_drops(spark, options.drops, options.max_files),
         warehouse.silver,
@@ -70,44 +79,96 @@ def _consolidate(spark: SparkSession, options: Namespace) -> None:
 
 
 def _site(spark: SparkSession, options: Namespace) -> None:
-    rules = SiteRules(tuple(options.ignore), options.link_rule, options.opt_in, options.now)
-    settings = SiteSettings(options.output, rules, options.buckets)
+    def optional_table(path: str | None) -> DataFrame | None:
+        return spark.read.parquet(path) if path else None
+
+    rules = SiteRules(
+        ignored=tuple(options.ignore),
+        link_rule=options.link_rule,
+        opt_in=options.opt_in,
+        build_time=options.now,
+        all_link_forms=options.all_link_forms,
+        date_order=tuple(options.date_order),
+    )
+    settings = SiteSettings(options.output, rules, options.buckets, tuple(options.listings))
     if options.changes:
+        if options.reports or options.created or options.commits:
+            raise SystemExit("--reports, --created and --commits need a full build, not --changes")
         rebuild_site(spark.read.schema(SCHEMAS["note_changes"]).parquet(options.changes), settings)
     else:
-        build_site(spark, options.content or spark.read.schema(SCHEMAS["note_files"]).parquet(options.table), settings)
+        if options.content:
+            files = read_documents(spark, options.content, rules.ignored)
+        else:
+            files = spark.read.schema(SCHEMAS["note_files"]).parquet(options.table)
+        files = with_file_times(files, optional_table(options.created), optional_table(options.commits))
+        if options.reports:
+            publish_reports(read_reports(spark, options.reports), files, settings)
+        else:
+            build_site(spark, files, settings)
+    if options.link_tables:
+        publish_link_tables(spark, settings)
     log.info("The site's tables are in %s", options.output)
 
 
+def _intake(options: Namespace, warehouse: Warehouse) -> DailySettings:
+    return DailySettings(
+        drops=options.drops,
+        warehouse=warehouse,
+        batch_id=int(options.now.timestamp()) if options.batch_id is None else options.batch_id,
+        file_pattern=options.files,
+        cleaning=CleaningRules(reject_urls=options.reject_urls),
+        clock=lambda: options.now,
+    )
+
+
+def _days(options: Namespace) -> list[date]:
+    first = options.day or options.now.date()
+    last = options.through or first
+    if last < first:
+        raise SystemExit("--through must not be before --day")
+    return [first + timedelta(days=number) for number in range((last - first).days + 1)]
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="footfall", description="Clickstream analytics on Spark.")
     jobs = parser.add_subparsers(dest="command", required=True)
-    daily = jobs.add_parser("daily", help="drops to quarantine, silver, gold, marts and report")
-    ingest = jobs.add_parser("ingest", help="merge newly landed drop files into silver")
-    catch_up = jobs.add_parser("consolidate", help="rebuild gold and marts for the dates whose silver has changed")
-    site = jobs.add_parser("site", help="build or update the site's content index and listings")
 
-    for command, job in ((daily, _daily), (ingest, _ingest), (catch_up, _consolidate), (site, _site)):
+    def add_job(name: str, job: Callable[[SparkSession, Namespace], None], purpose: str) -> ArgumentParser:
+        command = jobs.add_parser(name, help=purpose)
         command.set_defaults(job=job)
         command.add_argument("--output", required=True, help="folder for the job's tables")
-    for command in (daily, site):
+        return command
+
+    daily = add_job("daily", _daily, "drops to quarantine, silver, gold, marts and report")
+    load = add_job("load", _load, "merge some deliveries of a day into silver")
+    ingest = add_job("ingest", _ingest, "merge newly landed drop files into silver")
+    catch_up = add_job("consolidate", _consolidate, "rebuild gold and marts for the dates whose silver has changed")
+    summary = add_job("summary", _summary, "write the executive summary of completed days")
+    site = add_job("site", _site, "build or update the site's content index and listings")
+
+    for command in (daily, load, summary, site):
         command.add_argument("--now", type=_utc_time, default=utc_now(), help="the run's time in ISO 8601")
-    for command in (daily, ingest):
+    for command in (daily, load, summary):
+        command.add_argument("--day", type=date.fromisoformat, help="the (first) day; default: today in UTC")
+        command.add_argument("--through", type=date.fromisoformat, help="the last day of a range")
+    for command in (daily, load, ingest):
         command.add_argument("--drops", required=True, help="folder with one subfolder of NDJSON files per day")
-        command.add_argument("--quarantine", help="default: OUTPUT/quarantine")
         command.add_argument("--reject-urls", action="store_true", help="reject full URLs as path or referrer")
-    for command in (daily, ingest, catch_up):
+        command.add_argument("--buckets", type=int, help="files per date in new layers; default: shuffle partitions")
+    for command in (daily, load):
+        command.add_argument("--files", default=DailySettings.file_pattern, help="glob for the files to read in a drop")
+        command.add_argument("--batch-id", type=int, help="default: the run's time in Unix seconds")
+    for command in (daily, load, ingest, summary):
+        command.add_argument("--quarantine", help="default: OUTPUT/quarantine")
+    for command in (daily, load, ingest, catch_up):
         command.add_argument("--silver", help="default: OUTPUT/silver")
-    for command in (daily, catch_up):
+    for command in (daily, catch_up, summary):
         command.add_argument("--gold", help="default: OUTPUT/gold")
         command.add_argument("--timeout-min", type=float, default=SessionRules.timeout_min, help="session timeout")
 
     daily.add_argument("--reports", help="default: OUTPUT/reports")
-    daily.add_argument("--day", type=date.fromisoformat, help="the (first) day; default: today in UTC")
-    daily.add_argument("--through", type=date.fromisoformat, help="the last day of a range")
     daily.add_argument("--resume", action="store_true", help="skip the days that are already complete")
-    daily.add_argument("--files", default=DailySettings.file_pattern, help="glob for the files to read in a drop")
-    daily.add_argument("--batch-id", type=int, help="default: the run's time in Unix seconds")
+    load.add_argument("--deliveries", nargs="+", type=int, required=True, help="their numbers; 0 is the plain files")
 
     ingest.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     ingest.add_argument("--max-files", type=int, help="the most files per batch")
@@ -119,7 +180,14 @@ def _parser() -> ArgumentParser:
     site.add_argument("--ignore", nargs="*", default=SiteRules.ignored, help="glob patterns of what to leave out")
     site.add_argument("--link-rule", choices=LINK_RULES, default=SiteRules.link_rule)
     site.add_argument("--opt-in", action="store_true", help="publish only notes marked 'publish: true'")
-    site.add_argument("--buckets", type=int, default=SiteSettings.buckets, help="parts of the stored catalogue")
+    site.add_argument("--buckets", type=int, default=SiteSettings.buckets, help="parts of the catalogue and listings")
+    site.add_argument("--listings", nargs="*", choices=LISTINGS, default=SiteSettings.listings)
+    site.add_argument("--all-link-forms", action="store_true", help="count titled, reference and HTML links too")
+    site.add_argument("--link-tables", action="store_true", help="also store backlinks, broken links and the graph")
+    site.add_argument("--reports", help="folder of the daily job's reports, to publish with the notes")
+    site.add_argument("--created", help="Parquet table of file_path, fs_created")
+    site.add_argument("--commits", help="Parquet table of file_path, time")
+    site.add_argument("--date-order", nargs="+", choices=DATE_ORIGINS, default=SiteRules.date_order)
     return parser
 
 

@@ -15,7 +15,8 @@ _GAP = r" \t\n\f\r"
 _NAME = rf"[^{_GAP}/>][^{_GAP}/>=]*+"
 _EQUALS = rf"[{_GAP}]*+=[{_GAP}]*+"
 _ATTRIBUTE = rf"""{_NAME}(?:{_EQUALS}(?:"[^"]*+"|'[^']*+'|[^{_GAP}>]*+))?+"""
-_REST_OF_TAG = rf"(?:[{_GAP}/]++|{_ATTRIBUTE})*+>"
+# A tag that is never closed takes the rest of the text with it. Otherwise each "<" in it would scan to the end again.
+_REST_OF_TAG = rf"(?:[{_GAP}/]++|{_ATTRIBUTE})*+(?:>|\z)"
 ANCHOR_TAG = rf"<[Aa](?=[{_GAP}/]){_REST_OF_TAG}"
 
 _REFERENCE = r"&(?:#[0-9]++|#[xX][0-9A-Fa-f]++|[A-Za-z][A-Za-z0-9]*+(?!=))"
@@ -48,8 +49,8 @@ def linking_tags(html: Column | str) -> Column:
 
 
 def has_destination(tag: Column) -> Column:
-    """Whether an opening tag is a link with an ``href`` or a medium with a ``src``."""
-    return tag.rlike(_up_to_destination())
+    """Whether an opening tag is closed, and a link with an ``href`` or a medium with a ``src``."""
+    return tag.endswith(">") & tag.rlike(_up_to_destination())
 
 
 def element_name(tag: Column | str) -> Column:
@@ -97,7 +98,7 @@ def _numbered(reference: Column) -> Column:
 
 
 def _hidden(*elements: str) -> str:
-    element = rf"({'|'.join(elements)})(?![^{_GAP}/>]).*?(?:</\1(?=[{_GAP}/>])[^>]*+>|\z)"
+    element = rf"({'|'.join(elements)})(?![^{_GAP}/>]).*?(?:</\1(?=[{_GAP}/>])[^>]*+>?|\z)"
     return rf"(?is)<(?:!--.*?(?:-->|\z)|{element})"
 
 

@@ -20,8 +20,9 @@ CATALOG_COLUMNS = (
     "git_modified timestamp, changed_ts timestamp, change_id bigint, is_deleted boolean, title string, "
     "permalink string, aliases array<string>, bad_front_matter boolean, is_draft boolean, opted_in boolean, "
     "created timestamp, modified timestamp, published timestamp, tags array<string>, written_links array<string>, "
-    "text string, summary string"
+    "text string, summary string, modified_source string"
 )
+DATE_DETAILS = ("created", "modified_source")
 
 
 def catalog_of(files: DataFrame, rules: SiteRules) -> DataFrame:
@@ -48,7 +49,7 @@ def content_index(pages: DataFrame, files: DataFrame, rules: SiteRules) -> DataF
     targets = internal.groupBy("slug").agg(F.expr("sort_array(collect_set(target_slug)) AS links"))
     linked = pages.join(targets, "slug", "left").withColumn("links", F.expr("nvl(links, array())"))
     return linked.selectExpr(
-        "slug", "file_path", "title", "tags", "links", "text", "summary AS description", "modified"
+        "slug", "file_path", "title", "tags", "links", "text", "summary AS description", "modified", *DATE_DETAILS
     )
 
 
@@ -73,10 +74,11 @@ def _parse(files: DataFrame, rules: SiteRules) -> DataFrame:
     listed = notes.site_files(files, rules).withColumn("body", F.expr("if(is_note, body, NULL)"))
     return (
         listed.transform(notes.with_metadata)
-        .transform(notes.with_known_dates)
+        .transform(notes.with_known_dates, rules.date_order)
         .transform(notes.with_content)
         .transform(notes.with_tags)
-        .transform(notes.with_written_links)
+        .transform(notes.with_prose)
+        .transform(notes.with_written_links, rules)
         .transform(notes.with_text)
         .transform(notes.with_summary)
     )

@@ -16,7 +16,8 @@ _REFERENCE = rf"\[{_TEXT}*+\](?:\[{_TEXT}*+\])?+"
 _DEFINITION = rf"^\[({_TEXT}++)\]: *+([^{SPACE}]++(?:{_TITLE})?+) *+$"
 # Brackets directly before an inline link are not the first half of a reference.
 _BRACKETED = rf"!?(?:{markdown.WIKILINK}|{_INLINE}|\[{_TEXT}*+\](?={_INLINE})|{_REFERENCE})"
-_FORMS = rf"(?md){_DEFINITION}\n|{_BRACKETED}|{html.ANCHOR_TAG}"
+_MARKDOWN_FORMS = rf"(?md){_DEFINITION}\n|{_BRACKETED}"
+_FORMS = f"{_MARKDOWN_FORMS}|{html.ANCHOR_TAG}"
 
 
 def link_forms(notes: DataFrame) -> DataFrame:
@@ -26,20 +27,46 @@ def link_forms(notes: DataFrame) -> DataFrame:
     ``wiki``, ``markdown``, ``reference`` or ``html``. A reference takes its destination and title from the first
     line of its note that defines its name, in any letter case. Definitions and undefined names are not links.
     """
+    return split_link_forms(with_link_forms(notes.select("file_path", "prose")), "file_path")
+
+
+def with_link_forms(notes: DataFrame) -> DataFrame:
+    """Add the ``written_links`` of each note's ``prose``. A reference is followed by a line with its definition."""
+
+    def unless_unclosed(found: Column) -> Column:
+        """An anchor tag that is never closed is text, in which the other forms still count."""
+        is_unclosed = found.startswith("<") & ~found.endswith(">")
+        return F.when(is_unclosed, F.regexp_extract_all(found, F.lit(_MARKDOWN_FORMS), 0)).otherwise(F.array(found))
+
+    def completed(found: Column) -> Column:
+        syntax = _syntax(found)
+        return (
+            F.when(syntax == "html", F.when(html.has_destination(found), found))
+            .when(syntax == "reference", F.concat(found, F.lit("\n"), _address(found)))
+            .when(syntax != "definition", found)
+        )
+
     definitions = f"(?md){_DEFINITION}"
     defined = evaluate_once(
-        notes.select("file_path", "prose"),
+        notes,
         names=F.transform(F.regexp_extract_all("prose", F.lit(definitions), 1), lambda name: F.lower(strip(name))),
         addresses=F.regexp_extract_all("prose", F.lit(definitions), 2),
     )
     written = F.regexp_extract_all(F.concat("prose", F.lit("\n")), F.lit(_FORMS), 0)
-    found = evaluate_once(defined, links=F.filter(written, _is_link))
-    links = found.selectExpr("file_path", "names", "addresses", "posexplode(links) AS (place, link)")
+    links = F.array_compact(F.transform(F.flatten(F.transform(written, unless_unclosed)), completed))
+    return evaluate_once(defined, written_links=links).drop("names", "addresses")
+
 
+def split_link_forms(notes: DataFrame, *keep: str) -> DataFrame:
+    """The rows of ``link_forms`` for notes ``with_link_forms``, behind the columns to ``keep``."""
+    links = notes.selectExpr(*keep, "posexplode(written_links) AS (place, written)").withColumn(
+        "link", F.expr("if(startswith(written, '<'), written, substring_index(written, '\\n', 1))")
+    )
     link, syntax = F.col("link"), F.col("syntax")
     typed = links.withColumn("syntax", _syntax(link))
     in_wikilink = F.regexp_extract(F.replace(link, F.lit("\\|"), F.lit("|")), r"\[\[([^\]]*)", 1)
-    address = F.when(syntax == "reference", _address(link)).otherwise(F.regexp_extract(link, r"(?s)\]\((.*)\)", 1))
+    defined, inline = F.substring_index("written", "\n", -1), F.regexp_extract(link, r"(?s)\]\((.*)\)", 1)
+    address = F.when(syntax == "reference", defined).otherwise(inline)
     destination = (
         F.when(syntax == "html", html.destination_of(link))
         .when(syntax == "wiki", F.substring_index(in_wikilink, "|", 1))
@@ -51,7 +78,7 @@ def link_forms(notes: DataFrame) -> DataFrame:
     split = evaluate_once(typed, destination=destination)
     target = null_if_empty(strip(F.substring_index("destination", "#", 1)))
     return split.select(
-        "file_path",
+        *keep,
         F.expr("place + 1L AS position"),
         "syntax",
         link.startswith("!").alias("is_embed"),
@@ -77,12 +104,3 @@ def _address(reference: Column) -> Column:
     """The destination and title that a reference's name, the last of its brackets that is filled, is defined as."""
     name = F.lower(strip(F.regexp_extract(reference, rf"\[({_TEXT}++)\](?:\[\])?\z", 1)))
     return F.get("addresses", F.array_position("names", name).cast("int") - 1)
-
-
-def _is_link(written: Column) -> Column:
-    syntax = _syntax(written)
-    return (
-        F.when(syntax == "html", html.has_destination(written))
-        .when(syntax == "reference", F.isnotnull(_address(written)))
-        .otherwise(syntax != "definition")
-    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import slugs
 from footfall.functions.markdown import link_kind, link_parts
+from footfall.operators.site.link_forms import split_link_forms
 from footfall.operators.skew import lookup, with_group_total
 from footfall.rules import SiteRules
 from footfall.runtime import evaluate_once, materialize
@@ -58,11 +59,16 @@ def resolve_links(links: DataFrame, files: DataFrame) -> DataFrame:
 
 def site_links(pages: DataFrame, files: DataFrame, rules: SiteRules) -> DataFrame:
     """The internal and same-page links of some notes, with the ``target_slug`` that the site's rule gives."""
-    links = extract_links(pages).where("kind != 'external'")
-    return resolve_links(links, files).selectExpr(
+    if rules.all_link_forms:
+        links = split_link_forms(pages, "slug")
+    else:
+        links = extract_links(pages).withColumn("title", F.expr("string(NULL)"))
+    return resolve_links(links.where("kind != 'external'"), files).selectExpr(
         "slug",
         "position",
         "kind",
+        "syntax",
+        "title IS NOT NULL AS is_titled",
         "is_embed",
         "anchor",
         f"if(kind = 'internal', {rules.link_rule}_slug, slug) AS target_slug",
@@ -71,11 +77,20 @@ def site_links(pages: DataFrame, files: DataFrame, rules: SiteRules) -> DataFram
 
 def broken_links(links: DataFrame, pages: DataFrame, files: DataFrame) -> DataFrame:
     """Per note and target that is neither a page nor an asset: the links to it, and if it is a draft or missing."""
-    holders = files.selectExpr("slug", "NOT is_note AS served").unionByName(pages.selectExpr("slug", "true AS served"))
-    known = holders.groupBy(F.expr("slug AS target_slug")).agg(F.expr("bool_or(served) AS served"))
-    counts = links.where("kind = 'internal'").groupBy("slug", "target_slug").agg(F.expr("count(*) AS occurrences"))
-    broken = lookup(counts, known, "target_slug", "left").where("served IS NOT TRUE")
-    return broken.selectExpr("slug", "target_slug", "occurrences", "nvl2(served, 'draft', 'missing') AS reason")
+    broken = _counted_targets(links, pages, files).where("status IN ('draft', 'missing')")
+    return broken.selectExpr("slug", "target_slug", "occurrences", "status AS reason")
+
+
+def link_targets(links: DataFrame, pages: DataFrame, files: DataFrame, backlinks: DataFrame) -> DataFrame:
+    """Per note and target: what the target is, the links to it in all and by form, and the ``backlinks`` that it has.
+
+    ``status`` is the first that holds of ``note``, ``asset``, ``draft`` and ``missing``.
+    """
+    targets = _counted_targets(links, pages, files)
+    popularity = backlinks.groupBy(F.expr("slug AS target_slug")).count()
+    return lookup(targets, popularity, "target_slug", "left").selectExpr(
+        *targets.columns, "nvl(count, 0) AS target_backlinks"
+    )
 
 
 def unlinked_files(links: DataFrame, pages: DataFrame, files: DataFrame) -> DataFrame:
@@ -109,3 +124,18 @@ def alias_map(pages: DataFrame) -> DataFrame:
     counted = with_group_total(claims, ["alias_slug"], "claimants", salt_by="slug")
     taken = pages.selectExpr("slug AS alias_slug", "true AS shadows_note")
     return lookup(counted, taken, "alias_slug", "left").fillna({"shadows_note": False})
+
+
+def _counted_targets(links: DataFrame, pages: DataFrame, files: DataFrame) -> DataFrame:
+    on_file = files.selectExpr("slug AS target_slug", "if(is_note, 2, 1) AS standing")
+    holders = on_file.union(pages.selectExpr("slug", "0"))
+    known = holders.groupBy("target_slug").agg(F.expr("array('note', 'asset', 'draft')[min(standing)] AS status"))
+    counts = links.where("kind = 'internal'").groupBy("slug", "target_slug").agg(
+        F.expr("count(*) AS occurrences"),
+        F.expr("count_if(is_titled) AS titled_links"),
+        F.expr("count_if(syntax = 'reference') AS reference_links"),
+        F.expr("count_if(syntax = 'html') AS html_links"),
+    )
+    return lookup(counts, known, "target_slug", "left").selectExpr(
+        "slug", "target_slug", "nvl(status, 'missing') AS status", *counts.columns[2:]
+    )

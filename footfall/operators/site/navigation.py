@@ -1,4 +1,7 @@
-"""Listings that visitors browse: by tag, by folder and by date. All take the published pages."""
+"""Listings that visitors browse: by tag, by folder and by date. All take the published pages.
+
+Given ``only``, a table of tags or of folder slugs, they make just those listings.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +13,7 @@ from footfall.operators.ranking import rank_all, top_k
 from footfall.operators.site.graph import TAG_PREFIX
 from footfall.operators.skew import lookup
 from footfall.rules import SiteRules
+from footfall.runtime import materialize
 
 ROOT_NAME = "Home"
 TAG_HEADING = "Etiqueta: "
@@ -27,20 +31,20 @@ def feed(recent: DataFrame, short_list: int = 3) -> DataFrame:
     )
 
 
-def tag_index(pages: DataFrame, k: int = 10) -> DataFrame:
+def tag_index(pages: DataFrame, k: int = 10, only: DataFrame | None = None) -> DataFrame:
     """Per tag, its number of ``notes`` and the newest ``k``. A page tagged ``a/b`` also counts under ``a``."""
-    tagged = _by_tag(pages)
+    tagged = _among(_by_tag(pages), "tag", only)
     counts = tagged.groupBy("tag").agg(F.expr("count(*) AS notes"))
     newest = top_k(tagged, k, _newest_first("slug"), by=["tag"])
     return newest.join(counts, "tag").select("tag", "rank", "slug", "title", "notes")
 
 
-def tag_pages(pages: DataFrame) -> DataFrame:
+def tag_pages(pages: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Every tag's own page: its title and description, and all of its ``notes`` ranked with index pages first.
 
     The page ``tags/<tag>``, if there is one, lends its summary and, unless that only repeats the tag, its title.
     """
-    tagged = _by_tag(pages).withColumn("is_index", last_segment("slug") == INDEX)
+    tagged = _among(_by_tag(pages), "tag", only).withColumn("is_index", last_segment("slug") == INDEX)
     own = pages.where(F.col("slug").startswith(TAG_PREFIX)).selectExpr(
         f"substr(slug, {len(TAG_PREFIX) + 1}) AS tag", "title", "summary AS page_description"
     )
@@ -51,19 +55,17 @@ def tag_pages(pages: DataFrame) -> DataFrame:
     return lookup(ranked, headings, "tag").select(*headings.columns, "rank", "slug", "title", "modified")
 
 
-def folders(pages: DataFrame, rules: SiteRules) -> DataFrame:
+def folders(pages: DataFrame, rules: SiteRules, only: DataFrame | None = None) -> DataFrame:
     """Every folder below the root, named by its index slug, with its ``parent``, ``title`` and ``modified``.
 
     A folder's index page gives both. Without one, the title is the folder's name as its files spell it, and
     the date is the latest among the entries that it lists directly.
     """
     levels = _placed(pages).selectExpr("*", "posexplode(folder) AS (above, segment)")
+    levels = _among(levels.withColumn("parent", index_slug(F.expr("slice(folder, 1, above)"))), "parent", only)
     below = "size(folder) - above - 1"
     is_own_index, is_entry = f"is_index AND {below} = 0", f"{below} = int(is_index)"
-    gathered = levels.groupBy(
-        index_slug(F.expr("slice(folder, 1, above + 1)")).alias("slug"),
-        index_slug(F.expr("slice(folder, 1, above)")).alias("parent"),
-    ).agg(
+    gathered = levels.groupBy(index_slug(F.expr("slice(folder, 1, above + 1)")).alias("slug"), "parent").agg(
         F.expr(f"max(if({is_own_index} AND title != '{INDEX}', title, NULL)) AS own_title"),
         F.expr(f"max(if({is_own_index}, modified, NULL)) AS own_date"),
         F.expr("max_by(split(file_path, '/')[above], file_path) AS spelling"),
@@ -73,15 +75,15 @@ def folders(pages: DataFrame, rules: SiteRules) -> DataFrame:
     return gathered.select("slug", "parent", F.expr("nvl(own_title, spelling) AS title"), modified.alias("modified"))
 
 
-def folder_index(pages: DataFrame, rules: SiteRules) -> DataFrame:
+def folder_index(pages: DataFrame, rules: SiteRules, only: DataFrame | None = None) -> DataFrame:
     """Each folder's direct children, ranked with subfolders first and then the newest."""
-    subfolders = folders(pages, rules).selectExpr(
+    subfolders = folders(pages, rules, only).selectExpr(
         "parent AS folder_slug", "slug AS child_slug", "true AS is_folder", "title", "modified"
     )
     notes = _placed(pages).where("NOT is_index").withColumn("folder_slug", index_slug("folder"))
     children = notes.selectExpr("folder_slug", "slug AS child_slug", "false AS is_folder", "title", "modified")
     order = [F.desc("is_folder"), *_newest_first("child_slug")]
-    return rank_all(subfolders.unionByName(children), order, by=["folder_slug"])
+    return rank_all(subfolders.unionByName(_among(children, "folder_slug", only)), order, by=["folder_slug"])
 
 
 def breadcrumbs(pages: DataFrame, rules: SiteRules) -> DataFrame:
@@ -100,6 +102,42 @@ def breadcrumbs(pages: DataFrame, rules: SiteRules) -> DataFrame:
     )
 
 
+def affected_tags(pages: DataFrame) -> DataFrame:
+    """Every ``tag`` whose listing depends on one of these pages: as an entry, or as the tag's own page."""
+    own = pages.where(F.col("slug").startswith(TAG_PREFIX)).selectExpr(f"substr(slug, {len(TAG_PREFIX) + 1})")
+    return _by_tag(pages).select("tag").union(own).distinct()
+
+
+def affected_folders(pages: DataFrame) -> DataFrame:
+    """Every ``folder_slug`` above one of these pages. A page can change the date or name of any of them."""
+    levels = _placed(pages).selectExpr("folder", "explode(sequence(0, size(folder))) AS depth")
+    return levels.select(index_slug(F.expr("slice(folder, 1, depth)")).alias("folder_slug")).distinct()
+
+
+def listing_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Compare two sets of entries ``kind, listing, slug, title, modified, rank``.
+
+    Every entry of either comes with its new values and its ``status``: ``added``, ``removed``, ``changed``, ``moved``
+    if only its rank differs, or ``unchanged``. ``listing_changed`` says if any entry of its listing is not unchanged.
+    """
+    listing, values = ["kind", "listing"], ["title", "modified", "rank"]
+    status = """
+        CASE WHEN old IS NULL THEN 'added'
+             WHEN rank IS NULL THEN 'removed'
+             WHEN title != old.title OR modified != old.modified THEN 'changed'
+             WHEN rank != old.rank THEN 'moved'
+             ELSE 'unchanged'
+        END AS status"""
+    both = after.join(before.select(*listing, "slug", F.struct(*values).alias("old")), [*listing, "slug"], "full")
+    entries = materialize(both.selectExpr(*listing, "slug", status, *values))
+    changed = entries.where("status != 'unchanged'").selectExpr(*listing, "true AS listing_changed").distinct()
+    return lookup(entries, changed, listing, "left").fillna({"listing_changed": False})
+
+
+def _among(rows: DataFrame, listing: str, only: DataFrame | None) -> DataFrame:
+    return rows if only is None else lookup(rows, only.toDF(listing), listing, "left_semi")
+
+
 def _by_tag(pages: DataFrame) -> DataFrame:
     with_parents = F.array_distinct(F.flatten(F.transform("tags", prefixes)))
     return pages.select("slug", "title", "modified", F.explode(with_parents).alias("tag"))

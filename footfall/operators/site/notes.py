@@ -17,19 +17,19 @@ from footfall.functions.slugs import last_segment, short_slug, slug_of, url_safe
 from footfall.functions.text import shorten_urls, strip, word_count
 from footfall.functions.times import parse_date_or_time
 from footfall.operators.ranking import top_k
+from footfall.operators.site.link_forms import with_link_forms
 from footfall.operators.skew import with_group_total
-from footfall.rules import SiteRules
+from footfall.rules import DATE_ORIGINS, SiteRules
 from footfall.runtime import evaluate_once
 
-# Per date: the front matter keys and then the file columns that it is taken from, in order of preference.
-DateSources = Mapping[str, tuple[Sequence[str], Sequence[str]]]
-DATE_SOURCES: DateSources = {
-    "created": (("created", "date"), ("fs_created",)),
+# Per date: its front matter keys in order of preference, and the file column that each other origin has for it.
+DATE_SOURCES: Mapping[str, tuple[Sequence[str], Mapping[str, str]]] = {
+    "created": (("created", "date"), {"filesystem": "fs_created"}),
     "modified": (
         ("modified", "lastmod", "updated", "last-modified", "created", "date"),
-        ("git_modified", "fs_modified"),
+        {"git": "git_modified", "filesystem": "fs_modified"},
     ),
-    "published": (("published", "publishDate", "date"), ()),
+    "published": (("published", "publishDate", "date"), {}),
 }
 
 
@@ -71,21 +71,27 @@ def with_metadata(notes: DataFrame) -> DataFrame:
     )
 
 
-def with_known_dates(notes: DataFrame, sources: DateSources = DATE_SOURCES) -> DataFrame:
-    """Add ``created``, ``modified`` and ``published``. Needs ``with_metadata``.
+def with_known_dates(notes: DataFrame, order: Sequence[str] = DATE_ORIGINS) -> DataFrame:
+    """Add ``created``, ``modified`` and ``published``, and the ``modified_source``. Needs ``with_metadata``.
 
-    The first of a date's ``sources`` that has a value decides. If that value is invalid or the epoch, which
+    The first origin in ``order`` that has a value decides. If that value is invalid or the epoch, which
     file systems report for unknown times, the date is null.
     """
 
-    def settle(name: str, columns: Sequence[str]) -> Column:
-        written = f"_{name}_text"
-        chosen = F.nvl2(written, parse_date_or_time(F.col(written)), F.coalesce(*columns, F.lit(None)))
-        return F.nullif(chosen, F.expr("timestamp_seconds(0)"))
+    def offer(name: str, origin: str) -> Column:
+        if origin == "frontmatter":
+            given = F.col(f"_{name}_text")
+            time = parse_date_or_time(given)
+        else:
+            given = time = F.expr(DATE_SOURCES[name][1].get(origin, "timestamp(NULL)"))
+        return F.when(F.isnotnull(given), F.struct(time.alias("at"), F.lit(origin).alias("origin")))
 
-    texts = {f"_{name}_text": _first_text(keys) for name, (keys, _) in sources.items()}
-    dates = {name: settle(name, columns) for name, (_, columns) in sources.items()}
-    return notes.withColumns(texts).withColumns(dates).drop(*texts)
+    def chosen(name: str) -> Column:
+        return F.coalesce(*(offer(name, origin) for origin in order))
+
+    texts = {f"_{name}_text": _first_text(keys) for name, (keys, _) in DATE_SOURCES.items()}
+    dates = {name: F.nullif(chosen(name)["at"], F.expr("timestamp_seconds(0)")) for name in DATE_SOURCES}
+    return notes.withColumns(texts).withColumns(dates | {"modified_source": chosen("modified")["origin"]}).drop(*texts)
 
 
 def fill_dates(notes: DataFrame, rules: SiteRules) -> DataFrame:
@@ -120,9 +126,11 @@ def with_tags(notes: DataFrame) -> DataFrame:
     return inline.withColumn("tags", F.expr("sort_array(array_union(listed_tags, inline_tags))"))
 
 
-def with_written_links(notes: DataFrame) -> DataFrame:
-    """Add ``written_links``: the links outside code, as they are written. Needs ``with_content``."""
-    return evaluate_once(notes, written_links=markdown.find_links(markdown.prose_of("content")))
+def with_written_links(notes: DataFrame, rules: SiteRules) -> DataFrame:
+    """Add ``written_links``: the links in the forms that the site counts, as they are written. Needs ``with_prose``."""
+    if rules.all_link_forms:
+        return with_link_forms(notes)
+    return evaluate_once(notes, written_links=markdown.find_links("prose"))
 
 
 def with_reading_time(texts: DataFrame, words_per_minute: int = 200) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +16,19 @@ from footfall.runtime import evaluate_once
 FIELDS = ("title", "content", "tags")
 HIGHLIGHT = ('<span class="highlight">', "</span>")
 
-_JOIN_PREFIX = 3
+# A longer term is compared with the tokens that share so many characters with it.
+_JOIN_PREFIX = 64
 _PUSHED_RANGES, _BOUND_CHARS = 64, 8
 _LAST_CHARACTER = "\U0010ffff"
 
 
+class SearchIndex(NamedTuple):
+    """The ``postings`` of ``search_index``, and their ``token_dictionary``."""
+
+    postings: DataFrame
+    tokens: DataFrame
+
+
 def search_index(pages: DataFrame) -> DataFrame:
     """Per field, lower-cased token and page: the token's ``first_position`` from 1 and its ``occurrences``."""
     fields = pages.selectExpr(
@@ -30,6 +40,11 @@ def search_index(pages: DataFrame) -> DataFrame:
     )
 
 
+def token_dictionary(postings: DataFrame) -> DataFrame:
+    """Each field's distinct tokens, with the number of ``pages`` that have them there."""
+    return postings.groupBy("field", "token").agg(F.expr("count(*) AS pages"))
+
+
 def parse_searches(searches: DataFrame) -> DataFrame:
     """Read each ``query_text`` as ``terms`` that are looked for ``in_tags`` or in the text, and a ``tag_filter``.
 
@@ -47,26 +62,36 @@ def parse_searches(searches: DataFrame) -> DataFrame:
     )
 
 
-def search(index: DataFrame, searches: DataFrame, k: int = 8) -> DataFrame:
-    """Answer searches from a ``search_index``: up to ``k`` hits per field, each page listed once.
+def term_postings(index: SearchIndex, terms: DataFrame) -> DataFrame:
+    """Every posting with each ``term`` that starts its token, among the terms that are looked for ``in_tags`` or not.
+
+    Terms are first resolved to whole tokens in the dictionary, by an equi-join on the tokens' prefixes of each length
+    that some term has. So a posting meets only the terms that it matches, each once however many searches use it.
+    """
+    wanted, lengths = _wanted_tokens(terms)
+    prefixes = F.array_distinct(F.array(*(F.substring("token", 1, length) for length in lengths)))
+    known = index.tokens.where(wanted).withColumns({"in_tags": F.expr("field = 'tags'"), "prefix": F.explode(prefixes)})
+    asked = terms.selectExpr("term", "in_tags", f"left(term, {_JOIN_PREFIX}) AS prefix").distinct()
+    resolved = lookup(known, asked, ["prefix", "in_tags"]).where("startswith(token, term)").drop("prefix", "pages")
+    return lookup(index.postings.where(wanted), resolved, ["field", "token"])
+
+
+def search(index: SearchIndex, searches: DataFrame, k: int = 8) -> DataFrame:
+    """Answer searches from an index: up to ``k`` hits per field, each page listed once.
 
     A page hits in a field if every term starts one of its tokens there; the earliest match ranks first.
-    Terms meet tokens in an equi-join on their first few characters.
     """
     parsed = parse_searches(searches)
     terms = parsed.selectExpr("search_id", "in_tags", "tag_filter", "size(terms) AS needed", "explode(terms) AS term")
-    wanted, lengths = _wanted_tokens(terms)
-    prefixes = F.array(*(F.substring("token", 1, length) for length in lengths))
-    postings = index.where(wanted).withColumn("prefix", F.explode(prefixes))
-    matches = lookup(postings, terms.withColumn("prefix", F.expr(f"left(term, {_JOIN_PREFIX})")), "prefix").where(
-        "startswith(token, term) AND in_tags = (field = 'tags')"
-    )
+    earliest = F.expr("min(first_position) AS first_position")
+    matches = term_postings(index, terms).groupBy("term", "in_tags", "field", "slug").agg(earliest)
     complete = (
-        matches.groupBy("search_id", "tag_filter", "needed", "field", "slug")
-        .agg(F.expr("count(DISTINCT term) AS found"), F.expr("min(first_position) AS first_position"))
+        lookup(matches, terms, ["term", "in_tags"])
+        .groupBy("search_id", "tag_filter", "needed", "field", "slug")
+        .agg(F.expr("count(*) AS found"), earliest)
         .where("found = needed")
     )
-    tagged = index.where("field = 'tags'").selectExpr("token AS tag_filter", "slug", "true AS has_tag")
+    tagged = index.postings.where("field = 'tags'").selectExpr("token AS tag_filter", "slug", "true AS has_tag")
     hits = complete.join(tagged, ["tag_filter", "slug"], "left").where("tag_filter IS NULL OR has_tag")
 
     best = top_k(hits, k, ["first_position", "slug"], by=["search_id", "field"])

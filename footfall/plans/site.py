@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -19,10 +20,13 @@ from footfall.operators.site.catalog import (
     update_catalog,
 )
 from footfall.operators.site.links import alias_map
-from footfall.operators.site.search import search_index
+from footfall.operators.site.repository import with_file_times
+from footfall.operators.site.search import SearchIndex, search_index, token_dictionary
+from footfall.plans.link_tables import store_link_tables
+from footfall.plans.listings import Listings
 from footfall.rules import SiteRules
 from footfall.runtime import concurrently, materialize, spread, temporary_tables
-from footfall.sources.layers import Layer, write_table
+from footfall.sources.layers import Layer, with_bucket, write_table
 from footfall.sources.trees import read_documents
 
 log = logging.getLogger(__name__)
@@ -34,12 +38,19 @@ DEFAULT_BUCKETS = 16
 class SiteSettings:
     """Where a site's tables go, and the rules that they are built by.
 
-    ``buckets`` is the number of parts of the stored catalogue. A rebuild must use that of the build.
+    ``buckets`` is the number of parts of the stored catalogue and listings, and ``listings`` names the ``LISTINGS``
+    that are kept. A rebuild must use those of the build, and its rules for links and dates.
     """
 
     output: str
     rules: SiteRules = field(default_factory=SiteRules)
     buckets: int = DEFAULT_BUCKETS
+    listings: tuple[str, ...] = ("tag_index", "folder_index")
+
+    @property
+    def stored_listings(self) -> Listings:
+        """The tables of the ``listings``."""
+        return Listings(self.output, self.listings, self.rules, self.buckets)
 
     @property
     def catalog(self) -> Layer:
@@ -52,35 +63,73 @@ class SiteSettings:
         return Layer(f"{self.output}/published", "slug string, fingerprint string, edition string", ("edition",))
 
 
-def build_site(spark: SparkSession, source: DataFrame | str, settings: SiteSettings) -> DataFrame:
+def build_site(
+    spark: SparkSession,
+    source: DataFrame | str,
+    settings: SiteSettings,
+    created: DataFrame | None = None,
+    commits: DataFrame | None = None,
+) -> DataFrame:
     """Build all tables from a file table or a folder, replacing an earlier build. Returns the content index.
 
-    Under the output folder come ``content_index`` and ``content_index_json``, ``tag_index``, ``folder_index``,
-    ``alias_map``, ``recent_notes``, and ``bad_front_matter`` with the notes whose front matter was unreadable.
+    Under the output folder come ``content_index`` and ``content_index_json``, the listings, ``alias_map``,
+    ``recent_notes``, and ``bad_front_matter`` with the notes whose front matter was unreadable. A folder's
+    ``.gitignore`` files are obeyed. For ``created`` and ``commits`` see ``with_file_times``.
     """
-    files = read_documents(spark, source, settings.rules.ignored) if isinstance(source, str) else source
+    if isinstance(source, str):
+        files = read_documents(spark, source, settings.rules.ignored, created, commits)
+    else:
+        files = with_file_times(source, created, commits)
     store_catalog(files, settings.catalog, settings.rules, settings.buckets)
-    return _publish(spark, settings)
+    return _publish(spark, settings, settings.stored_listings.store)
 
 
 def rebuild_site(changes: DataFrame, settings: SiteSettings) -> DataFrame:
     """Bring a built site up to date with file events. Returns the content index with each slug's ``status``.
 
-    It reads none of the tables that it replaces, so after a stop it can simply be run again.
+    Of the listings, only those that the events affect are made again. After a stop it can simply be run again.
     """
     spark = changes.sparkSession
     earlier = materialize(settings.published.read(spark))
     merge_changes(changes, settings.catalog, settings.rules, settings.buckets)
-    return index_changes(earlier, _publish(spark, settings))
+    return index_changes(earlier, _publish(spark, settings, settings.stored_listings.refresh))
+
+
+def build_listings(files: DataFrame, settings: SiteSettings) -> None:
+    """The part of ``build_site`` that stores the catalogue and the listings."""
+    store_catalog(files, settings.catalog, settings.rules, settings.buckets)
+    with temporary_tables(files.sparkSession):
+        settings.stored_listings.store(_pages(files.sparkSession, settings))
+
+
+def refresh_listings(changes: DataFrame, settings: SiteSettings) -> DataFrame:
+    """The part of ``rebuild_site`` that updates the catalogue and the listings. Returns the ``listing_changes``."""
+    spark, listings = changes.sparkSession, settings.stored_listings
+    with temporary_tables(spark) as keep:
+        before = materialize(listings.entries(spark))
+        merge_changes(changes, settings.catalog, settings.rules, settings.buckets)
+        listings.refresh(_pages(spark, settings))
+        return keep(navigation.listing_changes(before, listings.entries(spark)))
+
+
+def publish_link_tables(spark: SparkSession, settings: SiteSettings) -> DataFrame:
+    """``store_link_tables`` for a built site, from its catalogue. No note is parsed again."""
+    with temporary_tables(spark):
+        return store_link_tables(_pages(spark, settings), _files(spark, settings), settings.output, settings.rules)
 
 
-def store_search_index(pages: DataFrame, folder: str) -> DataFrame:
-    """Write the search index so that a prefix touches few files and little of each, and read it back.
+def store_search_index(pages: DataFrame, folder: str) -> SearchIndex:
+    """Write the search index and its dictionary so that a prefix touches few files and little of each.
 
     Tokens that begin alike are brought together, and adaptive execution splits the beginnings that are too common.
     """
-    together = search_index(pages).withColumn("beginning", F.expr("left(token, 2)")).hint("rebalance", "beginning")
-    return write_table(together.drop("beginning").sortWithinPartitions("token"), folder, "search_index")
+
+    def store(rows: DataFrame, name: str) -> DataFrame:
+        together = rows.withColumn("beginning", F.expr("left(token, 2)")).hint("rebalance", "beginning")
+        return write_table(together.drop("beginning").sortWithinPartitions("token"), folder, name)
+
+    postings = store(search_index(pages), "search_index")
+    return SearchIndex(postings, store(token_dictionary(postings), "search_tokens"))
 
 
 def catalog_layer(root: str) -> Layer:
@@ -90,33 +139,40 @@ def catalog_layer(root: str) -> Layer:
 
 def store_catalog(files: DataFrame, catalog: Layer, rules: SiteRules, buckets: int = DEFAULT_BUCKETS) -> None:
     """Parse all files into a ``catalog_layer``, replacing what it held."""
-    catalog.write(_in_buckets(catalog_of(spread(files), rules), buckets), catalog.partitions(files.sparkSession))
+    parsed = catalog_of(spread(files), rules)
+    catalog.write(with_bucket(parsed, "file_path", buckets), catalog.partitions(files.sparkSession))
 
 
 def merge_changes(changes: DataFrame, catalog: Layer, rules: SiteRules, buckets: int = DEFAULT_BUCKETS) -> None:
     """Apply file events to a ``catalog_layer``, parsing only the notes that they add or change."""
 
     def apply(stored: DataFrame, events: DataFrame) -> DataFrame:
-        return _in_buckets(update_catalog(stored, events, rules), buckets)
+        return with_bucket(update_catalog(stored, events, rules), "file_path", buckets)
 
-    catalog.merge(_in_buckets(changes, buckets), ["file_path"], apply)
+    catalog.merge(with_bucket(changes, "file_path", buckets), ["file_path"], apply)
 
 
-def _in_buckets(files: DataFrame, buckets: int) -> DataFrame:
-    return files.withColumn("bucket", F.expr(f"int(pmod(xxhash64(file_path), {buckets}))"))
+def _files(spark: SparkSession, settings: SiteSettings) -> DataFrame:
+    return settings.catalog.read(spark).where("NOT is_deleted")
 
 
-def _publish(spark: SparkSession, settings: SiteSettings) -> DataFrame:
+def _pages(spark: SparkSession, settings: SiteSettings) -> DataFrame:
+    published = notes.published(_files(spark, settings).where("is_note"), settings.rules)
+    return materialize(notes.fill_dates(published, settings.rules))
+
+
+def _publish(spark: SparkSession, settings: SiteSettings, write_listings: Callable[[DataFrame], None]) -> DataFrame:
     with temporary_tables(spark):
-        index = _write_tables(spark, settings)
+        index = _write_tables(spark, settings, write_listings)
     settings.published.write(fingerprints(index).withColumn("edition", F.lit("latest")), ["latest"])
     return index
 
 
-def _write_tables(spark: SparkSession, settings: SiteSettings) -> DataFrame:
+def _write_tables(
+    spark: SparkSession, settings: SiteSettings, write_listings: Callable[[DataFrame], None]
+) -> DataFrame:
     rules, output = settings.rules, settings.output
-    files = settings.catalog.read(spark).where("NOT is_deleted")
-    pages = materialize(notes.fill_dates(notes.published(files.where("is_note"), rules), rules))
+    files, pages = _files(spark, settings), _pages(spark, settings)
 
     def write_index() -> DataFrame:
         # The old index stays in place until the new one is complete.
@@ -129,15 +185,11 @@ def _write_tables(spark: SparkSession, settings: SiteSettings) -> DataFrame:
         if count := bad.count():
             log.warning("%d notes have unreadable front matter; see %s/bad_front_matter", count, output)
 
-    listings = {
-        "tag_index": lambda: navigation.tag_index(pages),
-        "folder_index": lambda: navigation.folder_index(pages, rules),
-        "alias_map": lambda: alias_map(pages),
-        "recent_notes": lambda: navigation.feed(navigation.recent_pages(pages)),
-    }
-
-    def write_listing(name: str) -> None:
-        write_table(listings[name](), output, name)
-
-    jobs = [write_index, report_bad_front_matter, *(partial(write_listing, name) for name in listings)]
-    return concurrently(spark, *jobs)[0]
+    return concurrently(
+        spark,
+        write_index,
+        report_bad_front_matter,
+        lambda: write_listings(pages),
+        lambda: write_table(alias_map(pages), output, "alias_map"),
+        lambda: write_table(navigation.feed(navigation.recent_pages(pages)), output, "recent_notes"),
+    )[0]

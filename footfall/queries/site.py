@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.times import day_start
 from footfall.operators import graphs
 from footfall.operators.site import changes, embeds, graph, html_pages, links, navigation, notes, search
+from footfall.operators.site.catalog import DATE_DETAILS
 from footfall.operators.site.link_forms import link_forms
+from footfall.plans import publishing, site
+from footfall.plans.daily import restore_archive, run_days
+from footfall.plans.link_tables import build_link_tables
 from footfall.plans.site import SiteSettings, build_site, rebuild_site, store_search_index
 from footfall.rules import SiteRules
 from footfall.runtime import materialize, scratch_folder, spread
@@ -34,7 +40,8 @@ IGNORE_PATTERNS = (
 def site_build(spark: SparkSession, tables: str) -> DataFrame:
     """Build and store the site's content index and listings, and return the index."""
     settings = SiteSettings(scratch_folder(spark, "site"), RULES)
-    return _lists_as_text(build_site(spark, read_table(spark, tables, "note_files"), settings), " ", "tags", "links")
+    index = build_site(spark, read_table(spark, tables, "note_files"), settings)
+    return _lists_as_text(index.drop(*DATE_DETAILS), " ", "tags", "links")
 
 
 def site_rebuild(spark: SparkSession, tables: str) -> DataFrame:
@@ -42,7 +49,24 @@ def site_rebuild(spark: SparkSession, tables: str) -> DataFrame:
     settings = SiteSettings(scratch_folder(spark, "site"), RULES)
     build_site(spark, read_table(spark, tables, "note_files"), settings)
     updated = rebuild_site(read_table(spark, tables, "note_changes"), settings)
-    return _lists_as_text(updated.drop("description", "modified"), " ", "tags", "links")
+    return _lists_as_text(updated.drop("description", "modified", *DATE_DETAILS), " ", "tags", "links")
+
+
+def refresh_listings(spark: SparkSession, tables: str) -> DataFrame:
+    """Store the tag and folder listings, redo those that the file events affect, and compare all entries."""
+    settings = SiteSettings(scratch_folder(spark, "site"), RULES, listings=("tag_pages", "folder_index"))
+    site.build_listings(read_table(spark, tables, "note_files"), settings)
+    return site.refresh_listings(read_table(spark, tables, "note_changes"), settings)
+
+
+def publish_reports(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the daily job, and build the site with its reports, each dated 03:00 UTC on the next day."""
+    daily, days = restore_archive(read_table(spark, tables, "drop_lines"))
+    run_days(spark, daily, days)
+    reports = publishing.read_reports(spark, daily.warehouse.reports, lambda day: day_start(day, plus_hours=27))
+    settings = SiteSettings(scratch_folder(spark, "site"), RULES)
+    published = publishing.publish_reports(reports, read_table(spark, tables, "note_files"), settings)
+    return published.select("slug", "file_path", "title", "modified", "day", "headline", "folder_rank")
 
 
 def apply_note_changes(spark: SparkSession, tables: str) -> DataFrame:
@@ -118,6 +142,12 @@ def written_link_forms(spark: SparkSession, tables: str) -> DataFrame:
     return link_forms(notes.with_prose(notes.with_content(_notes(spark, tables))))
 
 
+def written_link_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """Store backlinks, broken links and the graph from links in every form, and return what each note links to."""
+    parsed, rules = notes.with_prose(notes.with_tags(_parsed(spark, tables))), replace(RULES, all_link_forms=True)
+    return build_link_tables(parsed, _files(spark, tables), scratch_folder(spark, "site"), rules)
+
+
 def resolve_links(spark: SparkSession, tables: str) -> DataFrame:
     """The slug that each internal link target means under the absolute, relative and shortest rules."""
     targets = _all_links(spark, tables).where("kind = 'internal'").select("file_path", "slug", "target")
@@ -211,12 +241,12 @@ def recent_notes(spark: SparkSession, tables: str) -> DataFrame:
 
 def search_index(spark: SparkSession, tables: str) -> DataFrame:
     """Store the inverted index over titles, text and tags of the published notes, and return it."""
-    return store_search_index(notes.published(_searchable(spark, tables), RULES), scratch_folder(spark, "site"))
+    return _stored_index(spark, tables).postings
 
 
 def search_notes(spark: SparkSession, tables: str) -> DataFrame:
     """The ranked answers to every search, title hits first."""
-    return search.search(search_index(spark, tables), read_table(spark, tables, "note_searches"))
+    return search.search(_stored_index(spark, tables), read_table(spark, tables, "note_searches"))
 
 
 def search_snippets(spark: SparkSession, tables: str) -> DataFrame:
@@ -257,8 +287,16 @@ def _searchable(spark: SparkSession, tables: str) -> DataFrame:
     return notes.with_text(notes.with_tags(_parsed(spark, tables)))
 
 
+def _stored_index(spark: SparkSession, tables: str) -> search.SearchIndex:
+    return store_search_index(notes.published(_searchable(spark, tables), RULES), scratch_folder(spark, "site"))
+
+
+def _with_links(with_content: DataFrame) -> DataFrame:
+    return notes.with_written_links(notes.with_prose(with_content), RULES)
+
+
 def _all_links(spark: SparkSession, tables: str) -> DataFrame:
-    return links.extract_links(notes.with_written_links(notes.with_content(_notes(spark, tables))))
+    return links.extract_links(_with_links(notes.with_content(_notes(spark, tables))))
 
 
 def _pages(parsed: DataFrame, *columns: str) -> DataFrame:
@@ -268,7 +306,7 @@ def _pages(parsed: DataFrame, *columns: str) -> DataFrame:
 
 def _linked_pages(spark: SparkSession, tables: str, *columns: str) -> tuple[DataFrame, DataFrame]:
     """The resolved links of the published notes, and those notes."""
-    pages = _pages(notes.with_written_links(notes.with_tags(_parsed(spark, tables))), "written_links", *columns)
+    pages = _pages(_with_links(notes.with_tags(_parsed(spark, tables))), "written_links", *columns)
     return links.site_links(pages, _files(spark, tables), RULES), pages
 
 

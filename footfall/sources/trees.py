@@ -1,7 +1,7 @@
 """A folder tree as a file table.
 
-Spark's file sources skip empty files and names that start with an underscore, but empty notes and
-``_index.md`` belong to a site. So executors list the tree themselves, one level at a time, and read the notes.
+Spark's file sources skip empty files and names that start with an underscore or a dot, but empty notes, ``_index.md``
+and ``.gitignore`` matter to a site. So executors list the tree themselves, one level at a time, and read those files.
 """
 
 from __future__ import annotations
@@ -10,25 +10,54 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.globs import covers_folders, first_ignoring
-from footfall.runtime import materialize, value_table
+from footfall.functions.slugs import last_segment
+from footfall.operators.site.repository import GITIGNORE, gitignore_rules, with_file_times, with_gitignore_status
+from footfall.runtime import materialize, temporary_tables, value_table
 from footfall.sources.storage import Folder
 
 _READ_TOGETHER = 100
 
 
-def read_documents(spark: SparkSession, root: str, ignored: Sequence[str] = ()) -> DataFrame:
-    """The files under ``root``, with the columns of the ``note_files`` table.
+def read_documents(
+    spark: SparkSession,
+    root: str,
+    ignored: Sequence[str] = (),
+    created: DataFrame | None = None,
+    commits: DataFrame | None = None,
+) -> DataFrame:
+    """The files under ``root``, with the columns of the ``note_files`` table. A missing folder is an error.
 
-    Only ``.md`` files are read. Hidden entries and whatever the glob patterns ``ignored`` cover are left out.
-    A file system knows no commit or creation times, so those are null.
+    Only ``.md`` files are read. Hidden entries are left out, and so is whatever the glob patterns ``ignored`` cover or
+    the tree's ``.gitignore`` files exclude. A file system knows no commit or creation times, so those are null unless
+    they are supplied; see ``with_file_times``.
     """
-    uri = Folder(spark, root).arrow_uri
-    tasks = spark.sparkContext.defaultParallelism
+    folder = Folder(spark, root)
+    if not folder.has(""):
+        raise FileNotFoundError(f"there is no folder {root}")
+    with temporary_tables(spark) as keep:
+        listed = _list_tree(spark, folder.arrow_uri, ignored)
+        files, rule_files = (listed.where(test).drop("has_rules") for test in ("NOT has_rules", "has_rules"))
+        if not rule_files.isEmpty():
+            rules = gitignore_rules(_with_bodies(rule_files, folder.arrow_uri, GITIGNORE))
+            files = with_gitignore_status(files, rules).where("NOT is_gitignored")
+        timed = files.selectExpr(
+            "file_path",
+            "timestamp(NULL) AS fs_created",
+            "timestamp_micros(modified_micros) AS fs_modified",
+            "timestamp(NULL) AS git_modified",
+        )
+        wanted = keep(with_file_times(timed, created, commits))
+    return _with_bodies(wanted, folder.arrow_uri, ".md").select("file_path", "body", *timed.columns[1:])
+
+
+def _list_tree(spark: SparkSession, uri: str, ignored: Sequence[str]) -> DataFrame:
+    """``file_path``, ``modified_micros`` and whether each file ``has_rules`` for git."""
 
     def list_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, base = FileSystem.from_uri(uri)
@@ -36,39 +65,40 @@ def read_documents(spark: SparkSession, root: str, ignored: Sequence[str] = ())
             entries = [
                 (prefix + entry.base_name, entry.is_file, (entry.mtime_ns or 0) // 1000)
                 for entry in files.get_file_info(FileSelector(f"{base}/{prefix}"))
-                if entry.type in (FileType.File, FileType.Directory) and not entry.base_name.startswith(".")
+                if entry.type in (FileType.File, FileType.Directory)
             ]
             yield pd.DataFrame(entries, columns=["file_path", "is_file", "modified_micros"])
 
-    def read_notes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # A folder is not entered if a pattern covers all that is below it.
+    path, whole_folders = F.col("file_path"), list(filter(covers_folders, ignored))
+    left_out = F.when(F.col("is_file"), first_ignoring(path, ignored)).otherwise(first_ignoring(path, whole_folders))
+    has_rules = F.col("is_file") & (last_segment(path) == GITIGNORE)
+    levels, folders = [], value_table(spark, "prefix", "string", [""])
+    while not folders.isEmpty():
+        found = folders.repartition(spark.sparkContext.defaultParallelism).mapInPandas(
+            list_folders, "file_path string, is_file boolean, modified_micros bigint"
+        )
+        levels.append(materialize(found.where(has_rules | (F.isnull(left_out) & ~last_segment(path).startswith(".")))))
+        folders = levels[-1].where("NOT is_file").selectExpr("file_path || '/' AS prefix")
+    return reduce(DataFrame.union, levels).where("is_file").withColumn("has_rules", has_rules).drop("is_file")
+
+
+def _with_bodies(listed: DataFrame, uri: str, suffix: str) -> DataFrame:
+    """Add the ``body`` of the files whose name ends in ``suffix``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = FileSystem.from_uri(uri)
 
         def body(file_path: str) -> str | None:
-            if not file_path.endswith(".md"):
+            if not file_path.endswith(suffix):
                 return None
             with files.open_input_file(f"{base}/{file_path}") as stream:
                 return stream.read().decode("utf-8-sig", errors="replace")
 
         for batch in batches:
             for start in range(0, len(batch), _READ_TOGETHER):
-                some = batch.iloc[start : start + _READ_TOGETHER]
-                yield some.assign(body=some["file_path"].map(body))
+                some = batch.slice(start, _READ_TOGETHER)
+                yield some.append_column("body", pa.array(map(body, some["file_path"].to_pylist()), pa.string()))
 
-    # A folder is not entered if a pattern covers all that is below it.
-    path, whole_folders = F.col("file_path"), list(filter(covers_folders, ignored))
-    left_out = F.when(F.col("is_file"), first_ignoring(path, ignored)).otherwise(first_ignoring(path, whole_folders))
-    levels, folders = [], value_table(spark, "prefix", "string", [""])
-    while not folders.isEmpty():
-        found = folders.repartition(tasks).mapInPandas(
-            list_folders, "file_path string, is_file boolean, modified_micros bigint"
-        )
-        levels.append(materialize(found.where(F.isnull(left_out))))
-        folders = levels[-1].where("NOT is_file").selectExpr("file_path || '/' AS prefix")
-    listed = reduce(DataFrame.unionByName, levels).where("is_file").drop("is_file").repartition(tasks)
-    return listed.mapInPandas(read_notes, "file_path string, modified_micros bigint, body string").selectExpr(
-        "file_path",
-        "body",
-        "timestamp(NULL) AS fs_created",
-        "timestamp_micros(modified_micros) AS fs_modified",
-        "timestamp(NULL) AS git_modified",
-    )
+    shared = listed.repartition(listed.sparkSession.sparkContext.defaultParallelism)
+    return shared.mapInArrow(read, listed.withColumn("body", F.expr("string(NULL)")).schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tomllib
 from collections import Counter, defaultdict
-from datetime import UTC, datetime
+from datetime import UTC, datetime, time, timedelta
 from functools import cached_property
 from html import unescape
 from html.entities import html5
@@ -540,6 +540,45 @@ class SiteModel:
         for slug, values in new.items():
             yield slug, "added" if slug not in old else "unchanged" if values == old[slug] else "changed", *values
 
+    def refresh_listings(self):
+        def entries(site):
+            tags = {("tag", tag, slug): (*shown, rank) for tag, _, _, _, rank, slug, *shown in site.tag_pages()}
+            return tags | {("folder", folder, slug): tuple(shown) for folder, slug, _, *shown in site.folder_index()}
+
+        def status(key):
+            if key not in old or key not in new:
+                return "added" if key in new else "removed"
+            return "changed" if old[key][:2] != new[key][:2] else "moved" if old[key] != new[key] else "unchanged"
+
+        old, new = entries(self), entries(self.after_changes())
+        changed = {key[:2] for key in old | new if status(key) != "unchanged"}
+        return [(*key, status(key), *new.get(key, [None] * 3), key[:2] in changed) for key in old | new]
+
+    def publish_reports(self, headlines):
+        reports = {f"reportes/{day}-reporte.md": (day, headline) for day, headline in headlines}
+        files = {file["file_path"]: file for file in self.files}
+        for path, (day, headline) in reports.items():
+            written = datetime.combine(day + timedelta(days=1), time(3), UTC)
+            files[path] = {"file_path": path, "body": headline, "fs_modified": written}
+        site = SiteModel(list(files.values()))
+        ranks = {slug: rank for folder, slug, *_, rank in site.folder_index() if folder == "reportes/index"}
+        for slug, page in site.pages.items():
+            as_report = (*reports[page.path], ranks[slug]) if page.path in reports else [None] * 3
+            yield slug, page.path, page.title, page.modified, *as_report
+
+    def written_link_tables(self, links_of=lambda page: link_forms("\n".join(page.prose))):
+        forms = defaultdict(list)
+        for slug, page in self.pages.items():
+            for syntax, _, target, _, _, title, kind in links_of(page):
+                if kind == "internal":
+                    marks = 1, title is not None, syntax == "reference", syntax == "html"
+                    forms[slug, self._resolve(page, target)[2]].append(marks)
+        backlinks = Counter(target for _, target in forms if target in self.pages)
+        holders = {"note": self.pages, "asset": self.assets, "draft": self.note_slug_set}
+        for (slug, target), marks in forms.items():
+            status = next((name for name, slugs in holders.items() if target in slugs), "missing")
+            yield slug, target, status, *map(sum, zip(*marks)), backlinks[target]
+
     def html_page_links(self):
         for page in self.html_pages:
             parser = LinkParser()

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import json
+import time
 from datetime import UTC, date, datetime
 from itertools import product
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
+import yaml
 from pyspark.sql import functions as F
 
-from footfall.functions import events, funnel, globs, html, markdown, slugs, strict_json, times
+from footfall.functions import events, funnel, globs, html, markdown, slugs, strict_json, times, yaml_scanner
 from footfall.functions.front_matter import decode_front_matter
 from footfall.functions.ratios import safe_ratio
-from footfall.operators.parsing import parse_ndjson
+from footfall.operators.parsing import parse_lines, parse_ndjson
+from footfall.operators.site.link_forms import link_forms
 from tests.support import PAGES, assert_same, at, rows_of, table
 
 
@@ -160,6 +164,7 @@ def test_json_is_read_exactly_as_by_pythons_strict_parser(spark):
         '{"a": "x\\"\\\\ ñ\\u0022 ", "b": [1, {"a": null}]}',
         '{"a":7,"a":"7"," a":true}',
         '{"a":"b","a":-1.5e3}',
+        '{"b":{},"c":[[],[{}],{"d":[0]}]}',
     ]
     pieces = [*'"\\{}[],: \t0-.', "", "", "NaN", "'", ',{"seal":""}', "]}"]
     lines = set(originals)
@@ -188,6 +193,21 @@ def test_json_has_no_limit_on_numbers_names_or_depth(spark):
     assert_same(parsed.selectExpr("user_id", "explode(extra)"), [("u", *extra) for extra in extras])
 
 
+def test_huge_lines_and_unclosed_tags_are_read_in_one_pass(spark, apply):
+    # All are made up for the test. Rescanning for every key, bracket or tag would take many minutes on each.
+    wide = json.dumps({f"k{number}": number for number in range(100_000)}).replace("}", ', "k0": "last"}')
+    deep = '{"k0":' + "[" * 400_000
+    lines = table(spark, "line string", [(wide,), (deep,), (deep + "}",), (deep + "]" * 400_000 + "}",)])
+    pages = [f"<a href=x>{start}{tag * 100_000}" for start, tag in (("", "<a b "), ("<script>", "</script "))]
+    started = time.perf_counter()
+    parsed = parse_lines(lines).select(F.expr("size(extra)"), strict_json.typed_keys("payload")["k0"])
+    assert_same(parsed, [(100_000, "string"), (0, None), (0, None), (1, "array")])
+    assert list(apply(html.linking_tags, pages).values()) == [["<a href=x>"]] * 2
+    note = table(spark, "file_path string, prose string", [("a.md", f"{pages[0]}[[end]]")])
+    assert_same(link_forms(note).select("target"), [("x",), ("end",)])
+    assert time.perf_counter() - started < 60
+
+
 def test_front_matter_follows_yaml_1_2(apply):
     def decoded(text):
         return dict(apply(lambda body: decode_front_matter(body)["texts"], [text])[text])
@@ -211,6 +231,10 @@ def test_front_matter_that_yaml_1_1_misreads_keeps_its_keys(apply):
         "tags: [:x, ?y]\ntitle: t": "t",
         "title: !!str null": "null",
         "a: &name [1]\nb: &name t\ntitle: *name": "t",
+        "x: &a.b 1\ny: &é t\ntitle: *é": "t",
+        "x: [a]\t# note\ntitle:\tR&D\tnow\t": "R&D\tnow",
+        "title: |-\n  \tR&D\u2028": "\tR&D\u2028",
+        **{f"x: {flow}\ntitle: t": "t" for flow in ('{"a" :1}', "{a:, b}", "[a:]", "{: b}", '{"a"\n :1}', "{[a]:1}")},
     }
     bodies = {f"---\n{keys}\ndraft: true\n---": [title, "true"] for keys, title in titles.items()}
     bodies["---\ntitle: t\ndraft: !!str True\n---"] = ["t", "True"]
@@ -218,6 +242,27 @@ def test_front_matter_that_yaml_1_1_misreads_keeps_its_keys(apply):
     assert {body: [dict(texts)["title"], dict(texts)["draft"]] for body, texts in read.items()} == bodies
 
 
+def test_colons_and_question_marks_in_brackets_are_text_unless_a_gap_follows(apply):
+    body = "---\ntags: [:x, ?y, a:b, why? not, c:, ? d, 'e':f]\n---"
+    lists = apply(lambda text: decode_front_matter(text)["lists"], [body])[body]
+    assert lists == [("tags", [":x", "?y", "a:b", "why? not"])]
+
+
+def test_both_yaml_scanners_agree_on_ordinary_and_on_broken_front_matter(medium_tables):
+    def outcome(source, loader):
+        try:
+            return [(type(event), getattr(event, "value", None)) for event in yaml.parse(source, loader)]
+        except yaml.YAMLError:
+            return None
+
+    bodies = pq.read_table(f"{medium_tables}/note_files.parquet")["body"].drop_null().to_pylist()
+    sources = [body.split("---")[1] for body in bodies if body.startswith("---")]
+    # These are made up and broken.
+    sources += ["a:\n\tb: 1", "a: b\n\tc", "a: 1\nb\nc: 2", "a: 1\nb\n", "a: [1", "a: b: c", "a: & b", "a: 'b"]
+    usual = getattr(yaml, "CBaseLoader", yaml.BaseLoader)
+    assert [source for source in sources if outcome(source, yaml_scanner.Loader) != outcome(source, usual)] == []
+
+
 def test_hostile_front_matter_stops_nothing(apply):
     # Both notes are made up for the test.
     is_bad = {f"---\na: {'[' * 50_000}\n---": True, f"+++\nx = 0x{'f' * 4000}\n+++": False}

@@ -25,6 +25,7 @@ from tests.support import assert_same, queries_of, rows_of, sql_rows
 
 site_model = cache(SiteModel.from_folder)
 
+TESTED_APART = (drops.daily_report, drops.executive_summary, drops.gold_extra_fields, streams.stream_note_changes)
 WITH_SQL = {
     query: getattr(sql, query.__name__.upper())
     for module, sql in [
@@ -35,8 +36,9 @@ WITH_SQL = {
         (streams, streams_sql),
     ]
     for query in queries_of(module)
-    if query not in (drops.daily_report, drops.gold_extra_fields, streams.stream_note_changes)
+    if query not in TESTED_APART
 }
+WITH_MODEL = [*(query for query in queries_of(site) if query is not site.publish_reports), streams.stream_note_changes]
 
 
 @pytest.fixture(scope="module")
@@ -60,12 +62,25 @@ def test_query_matches_sql(outcomes, tables, query):
     assert_same(rows, sql_rows(WITH_SQL[query], tables, columns))
 
 
-@pytest.mark.parametrize("query", [*queries_of(site), streams.stream_note_changes])
+@pytest.mark.parametrize("query", WITH_MODEL)
 def test_query_matches_site_model(outcomes, tables, query):
     _, rows = outcomes[query, tables].result()
     assert_same(rows, getattr(site_model(tables), query.__name__)())
 
 
+@pytest.mark.parametrize("query", [drops.executive_summary])
+def test_summary_findings_match_sql(outcomes, tables, query):
+    columns, rows = outcomes[query, tables].result()
+    assert_same([row[:-1] for row in rows], sql_rows(drops_sql.SUMMARY_FINDINGS, tables, columns[:-1]))
+    assert all(row[-1].count("\n## ") == 5 for row in rows)
+
+
+@pytest.mark.parametrize("query", [site.publish_reports])
+def test_published_reports_match_sql_and_site_model(outcomes, tables, query):
+    headlines = sql_rows(drops_sql.REPORT_FIGURES, tables, ["day", "headline"])
+    assert_same(outcomes[query, tables].result()[1], site_model(tables).publish_reports(headlines))
+
+
 def test_report_figures_match_sql(spark, odd_tables):
     figures = drops.daily_report(spark, odd_tables).drop("markdown")
     assert_same(figures, sql_rows(drops_sql.REPORT_FIGURES, odd_tables, figures.columns))

@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.cli import main
 from footfall.operators.site import graph, search
+from footfall.operators.site.catalog import DATE_DETAILS
 from footfall.operators.site.link_forms import link_forms
-from footfall.plans.site import SiteSettings, build_site, rebuild_site, store_search_index
+from footfall.plans.listings import LISTINGS, Listings
+from footfall.plans.publishing import publish_reports, read_reports
+from footfall.plans.site import (
+    SiteSettings,
+    build_listings,
+    build_site,
+    rebuild_site,
+    refresh_listings,
+    store_search_index,
+)
 from footfall.queries.site import search_notes
 from footfall.rules import SiteRules
 from footfall.runtime import configured
@@ -16,7 +28,7 @@ from footfall.sources.layers import write_table
 from footfall.sources.tables import SCHEMAS
 from footfall.sources.trees import read_documents
 from tests.site_model import SiteModel
-from tests.support import assert_same, at, files_under, final_plan, table, write_file
+from tests.support import DAY, assert_same, at, files_under, final_plan, table, write_file
 
 NOTES = {
     "index.md": "---\npublish: true\ntags: [home]\naliases: [start]\n---\nSee [[d]].",
@@ -101,8 +113,11 @@ def test_a_site_under_each_link_rule(spark, tmp_path, link_rule, opt_in, links):
 def test_building_from_a_table_and_updating_on_the_command_line(spark, odd_tables, tmp_path):
     main(["site", "--table", f"{odd_tables}/note_files.parquet", "--output", str(tmp_path), "--now", "2020-01-01"])
     main(["site", "--changes", f"{odd_tables}/note_changes.parquet", "--output", str(tmp_path), "--now", "2026-05-01"])
-    index = spark.read.parquet(f"{tmp_path}/content_index")
-    full_build = SiteModel.from_folder(odd_tables).after_changes().site_build()
+    index = spark.read.parquet(f"{tmp_path}/content_index").drop(*DATE_DETAILS)
+    model = SiteModel.from_folder(odd_tables).after_changes()
+    for name in ("tag_index", "folder_index"):
+        assert_same(spark.read.parquet(f"{tmp_path}/{name}").drop("bucket"), getattr(model, name)())
+    full_build = model.site_build()
     assert_same(index.withColumns({name: F.array_join(name, " ") for name in ("tags", "links")}), full_build)
 
 
@@ -142,6 +157,88 @@ def test_links_are_found_in_all_their_forms(spark):
     assert_same(found, [("note.md", position, *link) for position, link in enumerate(expected, 1)])
 
 
+def test_further_link_forms_reach_the_index_and_the_link_tables_when_asked_for(spark, content, tmp_path):
+    lines = '[a](d.md "title") [b][gone] <a href="draft">c</a> [[empty]]', "[gone]: nowhere.md 'title'"
+    write_file(tmp_path / "content/forms.md", *lines)
+    index = build_site(spark, content, SiteSettings(str(tmp_path / "site")))
+    assert_same(index.where("slug = 'forms'").select("links"), [(["empty"],)])
+
+    main(["site", "--content", content, "--output", str(tmp_path / "site"), "--all-link-forms", "--link-tables"])
+    expected = {
+        "SELECT explode(links) FROM {content_index} WHERE slug = 'forms'": zip(["a/b/d", "draft", "empty", "nowhere"]),
+        "SELECT slug, backlinks FROM {backlinks} WHERE source_slug = 'forms'": [("a/b/d", 3), ("empty", 1)],
+        "SELECT reason FROM {broken_links} WHERE slug = 'forms'": zip(["draft", "missing"]),
+        "SELECT dst, src_degree FROM {link_graph} WHERE src = 'forms'": [("a/b/d", 2), ("empty", 2)],
+        "SELECT * FROM {link_targets} WHERE reference_links > 0": [("forms", "nowhere", "missing", 1, 1, 1, 0, 0)],
+    }
+    tables = {folder.name: f"parquet.`{folder}`" for folder in (tmp_path / "site").iterdir()}
+    for sql, rows in expected.items():
+        assert_same(spark.sql(sql.format(**tables)), rows)
+
+
+def test_a_refresh_redoes_only_affected_listings_even_after_a_stop(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    def listings_in_new_files(name, key):
+        written = files_under(tmp_path / name).keys() - before.keys()
+        rows = spark.read.parquet(*(str(path) for path in written if path.suffix == ".parquet"))
+        return {row[key] for row in rows.collect()}
+
+    bodies = {"a/b/one.md": "#red/dark", "a/two.md": "#red", "c/three.md": "#blue", "d/four.md": "#green"}
+    files = table(spark, SCHEMAS["note_files"], [(*note, None, at("09:00"), None) for note in bodies.items()])
+    events = [("a/b/one.md", "delete", None), ("tags/blue.md", "add", "---\ntitle: Blues\n---")]
+    changes = table(spark, SCHEMAS["note_changes"], [(n, at("10:00"), *event) for n, event in enumerate(events)])
+    settings = SiteSettings(str(tmp_path), buckets=1000, listings=tuple(LISTINGS))
+    build_listings(files, settings)
+    before = files_under(tmp_path)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Listings, "_redo", stop)
+        refresh_listings(changes, settings)
+
+    removed = refresh_listings(changes, settings).where("status = 'removed'").select("listing")
+    assert_same(removed, zip(["red", "red/dark", "a/index", "a/b/index"]))
+    assert listings_in_new_files("tag_pages", "tag") == {"red", "blue"}
+    assert listings_in_new_files("folder_index", "folder_slug") == {"index", "a/index", "tags/index"}
+    model = SiteModel(files.toArrow().to_pylist(), changes.toArrow().to_pylist()).after_changes()
+    for name in LISTINGS:
+        assert_same(settings.stored_listings.read(spark, name), getattr(model, name)())
+
+    stored = [files_under(tmp_path / name) for name in LISTINGS]
+    assert refresh_listings(changes, settings).where("listing_changed").isEmpty()
+    assert [files_under(tmp_path / name) for name in LISTINGS] == stored
+
+
+def test_reports_replace_their_earlier_copies_and_keep_the_other_files(spark, content, tmp_path):
+    reports, headline = str(tmp_path / "reports"), "Usuarios únicos 3; sesiones 4; compras 1."
+    with pytest.raises(FileNotFoundError):
+        read_reports(spark, reports)
+    write_file(tmp_path / f"reports/{DAY}-reporte.md", "# Report", headline)
+    write_file(tmp_path / "reports/notes.md", "Not a report.")
+    for day in (DAY, "2020-01-01"):
+        write_file(tmp_path / f"content/reportes/{day}-reporte.md", "---", "date: 2020-01-02", "---", "Earlier.")
+
+    main(["site", "--content", content, "--reports", reports, "--output", str(tmp_path / "site")])
+    settings = SiteSettings(str(tmp_path / "site"))
+    site = publish_reports(read_reports(spark, reports), read_documents(spark, content), settings)
+    found = site.where("slug LIKE 'reportes/%'").select("title", "day", "headline", "folder_rank")
+    assert_same(found, [(f"{DAY}-reporte", DAY, headline, 1), ("2020-01-01-reporte", None, None, None)])
+    assert site.count() == 7
+
+
+def test_a_posting_meets_only_the_terms_that_it_matches(spark, tmp_path):
+    numbers, long = spark.range(3000).selectExpr("id", "'rep' || (10000 + id) AS word"), "x" * 100
+    pages = numbers.selectExpr("word AS slug", "'' AS title", f"word || 's {long}' || id AS text", "array('') AS tags")
+    index = store_search_index(pages, str(tmp_path))
+    met = search.term_postings(index, numbers.selectExpr("word AS term", "false AS in_tags"))
+    assert met.count() == 3000
+    assert re.search(r"Join \[field#\d+, token#\d+\]", final_plan(met))
+
+    searches = numbers.toDF("search_id", "query_text").union(spark.sql(f"VALUES (-1, '{long}2999')"))
+    expected = numbers.union(spark.sql("VALUES (-1, 'rep12999')"))
+    assert_same(search.search(index, searches).select("search_id", "slug"), expected)
+
+
 def test_a_single_search_is_pushed_into_the_scan_of_the_index(spark, tmp_path):
     schema = "slug string, title string, text string, tags array<string>"
     pages = table(spark, schema, [("a", "Other", "weekly report", []), ("b", "Reports", "", [])])
