@@ -11,6 +11,7 @@ are fitted on those counts, so they learn from all candidates in bounded memory.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -29,7 +30,9 @@ from footfall.runtime import materialize
 # How likely a candidate is personal data if no labeler votes.
 PRIOR = 0.25
 
-_CONTEXT_CHARACTERS = 48
+# What labelers see before a candidate, read backwards: as many whole words as their longest rule spans, or just the
+# letter that it is attached to.
+_CONTEXT = re.compile(r"\w|(?:\W++\w*+){0,4}")
 _CANDIDATES = pa.list_(
     pa.struct(
         {
@@ -51,10 +54,10 @@ _FEATURES = {"kind_no": len(KINDS), "length": 4, "left": 4, "right": 4} | {label
 class Findings(NamedTuple):
     """``documents`` has each ``doc_id`` with its ``spans``, ordered by start and then as in ``KINDS``. A span has
     ``kind``, ``start`` and ``end`` (code points, exclusive), ``base`` and the classifier's ``probability``.
-    ``accuracies`` has the estimate for each labeler."""
+    ``accuracies`` has the estimate for each kind and labeler."""
 
     documents: DataFrame
-    accuracies: dict[str, float]
+    accuracies: dict[tuple[str, str], float]
 
 
 def find_personal_data(
@@ -74,13 +77,18 @@ def find_personal_data(
         combinations = combinations.sort_by([(name, "ascending") for name in _FEATURES])
         counts = combinations["count"].to_numpy()
         votes = np.stack([combinations[labeler.name].to_numpy() - 1 for labeler in LABELERS], axis=1)
-        accuracies, soft_labels = estimate_accuracies(votes, counts, [labeler.accuracy for labeler in LABELERS])
+        accuracies, soft_labels = {}, np.zeros(len(counts))
+        # A labeler has a rule of its own for each kind, and may be good at one and poor at another.
+        for kind_no, kind in enumerate(KINDS):
+            own = combinations["kind_no"].to_numpy() == kind_no
+            found, soft_labels[own] = estimate_accuracies(votes[own], counts[own], [each.accuracy for each in LABELERS])
+            accuracies |= {(kind, labeler.name): float(accuracy) for labeler, accuracy in zip(LABELERS, found)}
 
         judged = candidates.withColumn("probability", _span_classifier(combinations, soft_labels, counts))
         span = f"if(base OR probability >= {threshold}, struct(start, kind_no, end, kind, base, probability), NULL)"
         spans = F.transform(F.expr(f"sort_array(collect_list({span}))"), lambda found: found.dropFields("kind_no"))
         documents = keep(judged.groupBy("doc_id").agg(spans.alias("spans")))
-    return Findings(documents, {labeler.name: float(accuracy) for labeler, accuracy in zip(LABELERS, accuracies)})
+    return Findings(documents, accuracies)
 
 
 def estimate_accuracies(
@@ -90,27 +98,34 @@ def estimate_accuracies(
 
     Labelers are taken to err independently. Their ``beliefs`` weigh like a share ``trust`` of all candidates and
     twenty more, which settles what agreement alone cannot: who is right when only two vote.
+
+    Accuracies are estimated at even odds, where only agreement counts. At ``prior``, labelers that agree would look
+    wrong together wherever most of their candidates are real.
     """
+
+    def posterior(share: float) -> np.ndarray:
+        return sigmoid(np.log(share / (1 - share)) + votes @ np.log(accuracies / (1 - accuracies)))
+
     accuracies = beliefs = np.asarray(beliefs)
     imagined = 20 + trust * counts.sum()
     for _ in range(200):
-        positive = sigmoid(np.log(prior / (1 - prior)) + votes @ np.log(accuracies / (1 - accuracies)))
+        positive = posterior(0.5)
         right = (counts * positive) @ (votes > 0) + (counts * (1 - positive)) @ (votes < 0)
         before, accuracies = accuracies, (right + imagined * beliefs) / (counts @ (votes != 0) + imagined)
         if np.abs(accuracies - before).max() < 1e-9:
             break
-    return accuracies, positive
+    return accuracies, posterior(prior)
 
 
 def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def in_context(text: str) -> list[tuple]:
-        return [
-            (start, end, *rest, text[max(0, start - _CONTEXT_CHARACTERS) : start], text[start:end], text[end : end + 1])
-            for start, end, *rest in find_candidates(text)
-        ]
+    def in_context(text: str) -> Iterator[tuple]:
+        backwards = text[::-1]
+        for start, end, *rest in find_candidates(text):
+            before = _CONTEXT.match(backwards, len(text) - start)[0][::-1]
+            yield start, end, *rest, before, text[start:end], text[end : end + 1]
 
     for batch in slices(batches):
-        found = pa.array(map(in_context, batch["text"].to_pylist()), _CANDIDATES)
+        found = pa.array([list(in_context(text)) for text in batch["text"].to_pylist()], _CANDIDATES)
         yield pa.record_batch({"doc_id": batch["doc_id"], "found": found})
 
 

@@ -13,6 +13,8 @@ from itertools import accumulate
 from string import ascii_letters, digits
 from typing import NamedTuple
 
+from footfall.llm.pii_labelers import TOKEN_PREFIXES
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "ssn", "iban", "secret", "name", "address")
 
@@ -72,19 +74,27 @@ _WITH_DIGITS = (
     _Finder("phone", re.compile(r"[(0-9](?<![\w+].)[0-9]{2,3}\)?[ .-][0-9]{3}[ .-][0-9]{3,4}\b")),
     _Finder("ssn", re.compile(r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])"), _is_ssn),
     _Finder("iban", re.compile(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"), _is_iban),
-    _Finder("secret", re.compile(r"""[=:"'] ?((?=[\w+/-]{0,64}[0-9])[A-Za-z0-9_+-][A-Za-z0-9_+/-]{19,}+={0,2})""")),
     _Finder(
         "address",
         re.compile(r"[0-9](?<![\w.-].)[0-9]{0,4}(?: [A-Z][a-z]++){1,3}? (?:St|Ave|Rd|Road|Lane|Drive)[a-z]{0,4}\b"),
     ),
 )
+# A secret is a long value that is assigned, quoted or borne, or a word that starts like a well-known access token.
+_SECRETS = (
+    re.compile(r"""[=:"'] ?([A-Za-z0-9_+-][A-Za-z0-9_+/-]{19,}+={0,2})"""),
+    re.compile(r"earer ([A-Za-z0-9_+/-]{20,}+={0,2})"),
+    *(
+        re.compile(rf"({prefix}(?<![\w-]{prefix})[A-Za-z0-9_-]{{16,}}+(?:\.[A-Za-z0-9_-]{{16,}}+)*+)")
+        for prefix in TOKEN_PREFIXES
+    ),
+)
 # Of three capitalised words in a row, both pairs are candidates.
 _NAME = re.compile(r"[A-ZÀ-Þ](?<!\w.)[a-zß-ÿ]++(?= ([A-ZÀ-Þ][a-zß-ÿ]++)\b)")
 
 
 def find_candidates(text: str) -> list[Candidate]:
     """The base spans of a text, and all other candidates that do not overlap one."""
-    found = list(_emails(text))
+    found = [*_emails(text), *_secrets(text)]
     for kind, pattern, check, base in _WITH_DIGITS if _DIGIT.search(text) else ():
         for match in pattern.finditer(text):
             valid = check(match[pattern.groups]) if check else None
@@ -96,6 +106,15 @@ def find_candidates(text: str) -> list[Candidate]:
     return [each for each in found if each.base or reach[bisect_left(starts, each.end)] <= each.start]
 
 
+def _secrets(text: str) -> Iterator[Candidate]:
+    """Of secrets that overlap, the first and longest."""
+    spans, free = (match.span(1) for pattern in _SECRETS for match in pattern.finditer(text)), 0
+    for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
+        if start >= free:
+            yield Candidate(start, end, "secret", None, False)
+            free = end
+
+
 def _emails(text: str) -> Iterator[Candidate]:
     """Leftmost addresses, found from their domains: trying a local part at every letter would take quadratic time."""
     free = 0

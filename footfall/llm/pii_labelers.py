@@ -11,14 +11,23 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Frequent English, Spanish, French and German given names.
+# Frequent given and family names in the most widely spoken languages.
 GIVEN_NAMES = """
-    Alice Ana Andreas Anna Antonio Barbara Camille Carlos Carmen Charles Claire Daniel David Elena Elizabeth Emily Emma
-    Francisco François Hans Isabel Jacques James Jane Javier Jean Jennifer Jessica John José Joseph Juan Julia Jürgen
-    Karen Klaus Laura Linda Louis Lucía Lukas Manuel María Maria Marie Mary Matthew Michael Monika Nathalie Nicolas
-    Olivia Patricia Paul Pedro Peter Philippe Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula
-    William Wolfgang
+    Ahmed Aisha Ali Alice Amit Ana Andreas Anna Antonio Barbara Camille Carlos Carmen Charles Claire Daniel David Elena
+    Elizabeth Emily Emma Fatima Francisco François Hans Hiroshi Ibrahim Isabel Ivan Jacques James Jane Javier Jean
+    Jennifer Jessica Jing John José Joseph Juan Julia Jürgen Karen Klaus Laura Linda Louis Lucía Lukas Manuel María
+    Maria Marie Mary Matthew Michael Ming Mohammed Monika Muhammad Nathalie Nicolas Olga Olivia Omar Patricia Paul Pedro
+    Peter Philippe Pierre Priya Rahul Richard Robert Sabine Sarah Sergei Sophie Stefan Susan Thomas Ursula Wei William
+    Wolfgang Yuki
 """.split()
+FAMILY_NAMES = """
+    Bernard Chen Davis Dubois Fernández Fischer García González Gupta Hassan Hernández Huang Ivanov Johnson Jones Khan
+    Kim Kumar Lee Li Liu López Martin Martínez Miller Müller Nguyen Okafor Patel Pérez Rodríguez Rossi Santos Sato
+    Schmidt Schneider Sharma Silva Singh Smith Suzuki Tanaka Wang Williams Wilson Wu Yang Zhang
+""".split()
+
+# How the access tokens of well-known services start.
+TOKEN_PREFIXES = ("AKIA", "AIza", "eyJ", "gh[pousr]_", "glpat-", "sk[-_]", "xox[abp]-")
 
 # Per kind, a pattern for the values that a list knows: common top-level domains, card issuers' prefixes, calling codes,
 # countries that use IBANs, the prefixes of well-known access tokens, given names and street types.
@@ -27,7 +36,7 @@ _LISTED = {
     "card": r"^(4|5[1-5]|2[2-7]|3[47]|6011|62|65|35)",
     "phone": r"^\+(1|7|2[07]|3[0-49]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])",
     "iban": r"^(AT|BE|CH|DE|DK|ES|FI|FR|GB|IE|IT|NL|NO|PL|PT|SE)",
-    "secret": r"^(AKIA|AIza|gh[pousr]_|glpat-|sk[-_]|xox[abp]-|eyJ)",
+    "secret": f"^({'|'.join(TOKEN_PREFIXES)})",
     "name": f"^({'|'.join(GIVEN_NAMES)}) ",
     "address": r" (Street|St|Avenue|Ave|Road|Rd|Lane|Drive)$",
 }
@@ -41,7 +50,7 @@ _LAYOUTS = {
     "card": r"^[0-9]{4}([ -][0-9]{4}){3}$",
     "phone": r"^(\+[0-9]{1,3} |\([0-9]{3}\) |[0-9]{3}-[0-9]{3}-[0-9]{4}$)",
     "iban": r"^.{15,42}$",
-    "secret": r"^([0-9a-f]{32,64}$|(?=.{0,40}[a-z][A-Z])(?=.{0,40}[0-9][A-Za-z]))",
+    "secret": r"^([0-9a-f]{32,64}$|[A-Z0-9]{20}$|(?=.*?[a-z][A-Z])(?=.*?[0-9][A-Za-z]))",
     "address": r"^[1-9]",
 }
 # Values that only stand in for real ones, and words joined into a path or a slug.
@@ -91,6 +100,14 @@ def _gazetteer() -> Column:
     return F.when(_matches("value", _LISTED), 1).when(F.col("kind").isin(*_CLOSED_LISTS), -1).otherwise(0)
 
 
+def _family_name() -> Column:
+    return _matches("value", {"name": f" ({'|'.join(FAMILY_NAMES)})$"}).cast("int")
+
+
+def _digits() -> Column:
+    return -_matches("value", {"secret": "^[^0-9]*+$"}).cast("int")
+
+
 def _context() -> Column:
     cued = _matches("before", {kind: _announced(cues, 0 if kind == "name" else 2) for kind, cues in _CUES.items()})
     return F.when(cued, 1).when(F.col("before").rlike(_announced(_COUNTER_CUES)), -1).otherwise(0)
@@ -99,6 +116,8 @@ def _context() -> Column:
 LABELERS = (
     Labeler("check", _check, 0.99),
     Labeler("layout", _layout, 0.7),
-    Labeler("gazetteer", _gazetteer, 0.8),
+    Labeler("digits", _digits, 0.6),
+    Labeler("gazetteer", _gazetteer, 0.85),
+    Labeler("family_name", _family_name, 0.85),
     Labeler("context", _context, 0.9),
 )

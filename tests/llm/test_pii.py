@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import time
+from collections import Counter
+from string import ascii_letters, ascii_uppercase, digits
 
 import numpy as np
 import pytest
@@ -13,7 +16,7 @@ from footfall.llm import queries
 from footfall.llm.pii import estimate_accuracies, find_personal_data
 from footfall.llm.pii_candidates import BASE_KINDS, find_candidates
 from tests.llm import plain
-from tests.llm.samples import frame, read_texts, rows
+from tests.llm.samples import frame, prose, read_texts, rows
 
 PERSONAL = {
     "Please write to Dr. {} about it.": ("name", "Quilla Varnabel"),
@@ -23,6 +26,8 @@ PERSONAL = {
     "Pay into account {} today.": ("iban", "GB82 WEST 1234 5698 7654 32"),
     'The setting token = "{}" leaked.': ("secret", "0f1e2d3c4b5a69788796a5b4c3d2e1f00f1e2d3c"),
     "She lives at {}, upstairs.": ("address", "12 Quillmere Street"),
+    "Somebody pasted {} in the chat.": ("secret", "AKIA" + "MADEUP0KEY1234XY"),
+    f"password{' ' * 80}= {{}}": ("secret", "made-up-" + "xQzw" * 20 + "7"),
 }
 HARMLESS = [
     "The Great Barrier lies off the North Coast.",
@@ -75,6 +80,39 @@ def test_the_classifier_adds_spans_and_leaves_look_alikes(spark):
     assert all(0.5 < accuracy < 1 for accuracy in findings.accuracies.values())
 
 
+def test_precision_and_recall_of_each_added_kind(spark):
+    rng = random.Random(0)
+
+    def drawn(alphabet, size):
+        return "".join(rng.choices(alphabet, k=size))
+
+    def iban():
+        account = drawn(digits, 18)
+        return f"DE{98 - int(account + '131400') % 97:02}{account}"
+
+    def invented():
+        return drawn(["bra", "quil", "tor", "ven"], 3).title()
+
+    makers = [
+        ("secret", "see {} here", lambda: "AKIA" + drawn(ascii_uppercase + "234567", 16)),
+        ("secret", "Authorization: Bearer {}", lambda: rng.choice(["ghp_", ""]) + drawn(ascii_letters + digits, 36)),
+        ("name", "then {} met us", lambda: rng.choice(["Wei Zhang", "Mohammed Khan", "Priya Patel"])),
+        ("name", "ask {} first", lambda: rng.choice([f"{invented()} Nguyen", f"Olga {invented()}"])),
+        ("name", "dear {}, hello", lambda: f"{invented()} {invented()}"),
+        ("phone", "call {} now", lambda: f"({drawn(digits, 3)}) {drawn(digits, 3)}-{drawn(digits, 4)}"),
+        ("ssn", "filed as {}", lambda: f"{rng.randint(100, 600)}-{rng.randint(10, 99)}-{rng.randint(1000, 9999)}"),
+        ("iban", "send it to {}", iban),
+        ("address", "meet at {}", lambda: f"{rng.randint(1, 999)} {invented()} {rng.choice(['Road', 'Avenue'])}"),
+    ]
+    cases = [(kind, sentence, make()) for kind, sentence, make in makers * 40]
+    texts = [f"{prose(rng, 9)} {each.format(value)} {prose(rng, 9)} {rng.choice(HARMLESS)}" for _, each, value in cases]
+    documents = rows(find_personal_data(frame(spark, dict(enumerate(texts)))).documents)
+    found = {(n, span.kind, texts[n][span.start : span.end]) for n, spans in documents for span in spans}
+    planted = {(n, kind, value) for n, (kind, _, value) in enumerate(cases)}
+    right, reported, wanted = (Counter(kind for _, kind, _ in spans) for spans in (found & planted, found, planted))
+    assert {kind: right[kind] for kind in reported | wanted if right[kind] < 0.9 * (reported | wanted)[kind]} == {}
+
+
 def test_reliabilities_are_recovered_from_agreement_alone():
     rng, accuracies = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.55])
     truth = np.where(rng.random(50_000) < 0.25, 1, -1)
