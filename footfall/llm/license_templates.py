@@ -6,11 +6,16 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A notice and its label. A ``base`` template is a key phrase, which counts only word for word."""
+    """A notice and its label.
+
+    A ``base`` template is a key phrase, which counts only word for word. An edited copy of any other must keep the
+    words that it ``needs``, those that tell it from the notices of other licenses.
+    """
 
     label: str
     text: str
     base: bool = False
+    needs: str = ""
 
 
 BASE_PHRASES = (
@@ -21,8 +26,8 @@ BASE_PHRASES = (
 
 # The customary one-line notices and the opening sentences of widely used public licenses.
 NOTICES = (
-    Template("agpl", "GNU Affero General Public License"),
-    Template("apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    Template("agpl", "GNU Affero General Public License", needs="Affero"),
+    Template("apache-2.0", "Licensed under the Apache License, Version 2.0", needs="Apache 2"),
     Template(
         "apache-2.0",
         "Unless required by applicable law or agreed to in writing, software distributed under the License is "
@@ -33,14 +38,14 @@ NOTICES = (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ),
-    Template("cc-by", "Creative Commons Attribution 4.0 International License"),
+    Template("cc-by", "Creative Commons Attribution 4.0 International License", needs="Attribution"),
     Template("cc-by-nc", "CC BY-NC"),
     Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
     Template("cc-by-nd", "CC BY-ND"),
     Template("cc-by-sa", "CC BY-SA"),
     Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     Template("cc0", "CC0 1.0 Universal"),
-    Template("gfdl", "under the terms of the GNU Free Documentation License"),
+    Template("gfdl", "under the terms of the GNU Free Documentation License", needs="Documentation"),
     Template(
         "gpl",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
@@ -51,15 +56,35 @@ NOTICES = (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted",
     ),
-    Template("lgpl", "GNU Lesser General Public License"),
+    Template("lgpl", "GNU Lesser General Public License", needs="Lesser"),
     Template("mit", "under the MIT License"),
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction',
     ),
-    Template("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    Template(
+        "mpl-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        needs="Mozilla",
+    ),
     Template("unlicense", "This is free and unencumbered software released into the public domain."),
 )
 
-TEMPLATES = BASE_PHRASES + NOTICES
+# The SPDX identifiers of those licenses, by label.
+_SPDX = {
+    "agpl": "AGPL",
+    "apache-2.0": "Apache-2.0",
+    "bsd": "BSD",
+    "cc0": "CC0",
+    "gfdl": "GFDL",
+    "gpl": "GPL",
+    "isc": "ISC",
+    "lgpl": "LGPL",
+    "mit": "MIT",
+    "mpl-2.0": "MPL-2.0",
+    "unlicense": "Unlicense",
+}
+SPDX_LINES = tuple(Template(label, f"SPDX-License-Identifier: {name}", needs=name) for label, name in _SPDX.items())
+
+TEMPLATES = BASE_PHRASES + NOTICES + SPDX_LINES

@@ -6,12 +6,13 @@ would begin. A verbatim copy puts all its votes on one diagonal. Each inserted o
 votes by one, so neighbouring diagonals are merged. A span with enough votes is then verified by its edit distance
 from the template, in words.
 
-Hits carry the few words that follow them, from which their spans are rebuilt. So the corpus is read once, and only
-hits are shuffled.
+Only hits are shuffled for the vote. The texts are then joined to the few candidates that are not verbatim copies, so
+that those are verified over the template's whole extent.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from functools import reduce
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from footfall.llm.corpus import corpus
 from footfall.llm.license_templates import TEMPLATES, Template
 from footfall.operators.skew import lookup
-from footfall.runtime import materialize, temporary_tables
+from footfall.runtime import evaluate_once, materialize, temporary_tables
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -31,6 +32,7 @@ _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BATCH_WORDS = 500_000
 # For the edit distance, each word of a template is written as one character below the surrogates.
 _TEMPLATE_WORDS = 0xD7FF
+_EDITED = "collect_list(struct(template, k, template_words, first, last)) AS edited"
 
 
 def license_spans(
@@ -56,15 +58,16 @@ def license_spans(
     if not sizes or not all(0 < size <= min(_TEMPLATE_WORDS, batch_words) for size in sizes):
         raise ValueError(f"give templates of 1 to {min(_TEMPLATE_WORDS, batch_words)} words")
     texts = corpus(docs, id_col, text_col)
-    table = _template_table(spark, templates, k)
+    lengths = [_gram_length(template, size, k, min_similarity) for template, size in zip(templates, sizes)]
+    table = _template_table(spark, templates, lengths)
     with temporary_tables(spark) as keep:
         scans = [
-            _hits(texts, table.where(F.col("template").isin(batch)), {min(k, sizes[n]) for n in batch}, k + max_gap)
+            _hits(texts, table.where(F.col("template").isin(batch)), {lengths[n] for n in batch})
             for batch in _batches(sizes, batch_words)
         ]
         found = materialize(reduce(DataFrame.unionByName, scans))
-        candidates = _vote(found.where("template IS NOT NULL"), max_gap, min_similarity)
-        spans = _verify(candidates, table).where(f"similarity >= if(base, 1, {min_similarity})")
+        candidates = materialize(_vote(found.where("template IS NOT NULL"), max_gap, min_similarity))
+        spans = _verify(candidates, texts, table, max_gap).where(f"similarity >= if(base, 1, {min_similarity})")
         span = F.struct("first_word", "end_word", "label", "base", "similarity")
         listed = spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(span)).alias("spans"))
         every = found.where("place = 0").select("doc_id", "n_words").distinct()
@@ -109,15 +112,27 @@ def _batches(sizes: Sequence[int], batch_words: int) -> Iterator[list[int]]:
     yield batch
 
 
-def _template_table(spark: SparkSession, templates: Sequence[Template], k: int) -> DataFrame:
-    """``template, label, base, words, k``. A template of fewer than ``k`` words is a single shorter gram."""
-    columns = [F.lit(list(values)).alias(name) for name, values in zip(Template._fields, zip(*templates))]
+def _gram_length(template: Template, words: int, k: int, min_similarity: float) -> int:
+    """At most ``k``, and short enough for every span that is similar enough to keep one gram of the template whole."""
+    if template.base:
+        return min(k, words)
+    shortest = words
+    for inserted in range(int(words / min_similarity) - words + 1):
+        edits = int((words + inserted) * (1 - min_similarity) + 1e-9)
+        shortest = min(shortest, math.ceil((words + inserted - edits) / (edits + 1)))
+    return max(1, min(k, shortest))
+
+
+def _template_table(spark: SparkSession, templates: Sequence[Template], lengths: Sequence[int]) -> DataFrame:
+    """``template, label, base, words``, the words that it ``needs``, and the length ``k`` of its grams."""
+    fields = zip([*Template._fields, "k"], [*zip(*templates), lengths])
+    columns = [F.lit(list(values)).alias(name) for name, values in fields]
     listed = spark.range(1, numPartitions=1).select(F.posexplode(F.arrays_zip(*columns)).alias("template", "row"))
-    split = listed.select("template", "row.label", "row.base", _words("row.text").alias("words"))
-    return split.withColumn("k", F.expr(f"least(size(words), {k})"))
+    split = _words("row.text").alias("words"), _words("row.needs").alias("needs")
+    return listed.select("template", "row.label", "row.base", "row.k", *split)
 
 
-def _hits(texts: DataFrame, templates: DataFrame, lengths: set[int], carried: int) -> DataFrame:
+def _hits(texts: DataFrame, templates: DataFrame, lengths: set[int]) -> DataFrame:
     """One row per gram that a document shares with a template, and at least one, at place 0, per document."""
     template_hash = F.coalesce(*(F.when(F.col("k") == k, _gram_hash(k)) for k in lengths))
     template_grams = templates.selectExpr("*", "explode(sequence(0, size(words) - k)) AS place").select(
@@ -143,7 +158,6 @@ def _hits(texts: DataFrame, templates: DataFrame, lengths: set[int], carried: in
         "k",
         "template_words",
         "place - template_place AS diagonal",
-        f"if(template IS NULL, NULL, slice(words, place + 1, {carried})) AS following",
     )
 
 
@@ -153,11 +167,11 @@ def _vote(hits: DataFrame, max_gap: int, min_similarity: float) -> DataFrame:
     A complete diagonal is a verbatim copy and stays on its own. An edit costs at most ``k`` votes, which tells how
     many a span that is similar enough must have.
     """
-    pair = ["doc_id", "template", "k", "template_words"]
+    pair, hit = ["doc_id", "template", "k", "template_words"], F.struct("place", "diagonal")
     diagonals = (
         hits.repartition("doc_id")
         .groupBy(*pair, "diagonal")
-        .agg(F.expr("count(*) AS votes"), F.expr("collect_list(struct(place, following)) AS hits"))
+        .agg(F.expr("count(*) AS votes"), F.min(hit).alias("first"), F.max(hit).alias("last"))
         .withColumn("complete", F.expr("votes = template_words - k + 1"))
     )
     along = Window.partitionBy(*pair, "complete").orderBy("diagonal")
@@ -166,30 +180,54 @@ def _vote(hits: DataFrame, max_gap: int, min_similarity: float) -> DataFrame:
     merged = (
         bands.withColumn("band", F.sum("opens").over(along))
         .groupBy(*pair, "complete", "band")
-        .agg(F.expr("sum(votes) AS votes"), F.expr("sort_array(flatten(collect_list(hits))) AS hits"))
+        .agg(F.expr("sum(votes) AS votes"), F.expr("min(first) AS first"), F.expr("max(last) AS last"))
     )
     edits = f"ceil(template_words * {1 / min_similarity - 1})"
-    return merged.where(f"votes >= template_words - k + 1 - k * {edits}").select("doc_id", "template", "hits")
+    return merged.where(f"votes >= template_words - k + 1 - k * {edits}")
 
 
-def _verify(candidates: DataFrame, templates: DataFrame) -> DataFrame:
-    """Rebuild each span from its hits and measure it against its template. A word no hit carried matches nothing."""
+def _verify(candidates: DataFrame, texts: DataFrame, templates: DataFrame, max_gap: int) -> DataFrame:
+    """Measure each candidate against its template. A verbatim copy needs no second look at its text.
+
+    For the others, every start and end within ``max_gap`` of where the outermost hits put the template's own is tried,
+    and so are the hits' own ends. The most similar span counts, the shortest on a tie.
+    """
 
     def spelled(words: str) -> str:
         codes = f"transform({words}, word -> lpad(hex(array_position(words, word)), 4, '0'))"
         return f"decode(unhex(array_join({codes}, '')), 'UTF-16BE')"
 
-    reach = "nvl(get(hits, n + 1).place - hit.place, k)"
-    stretch = f"rpad({spelled('hit.following')}, {reach}, chr(0))"
-    compared = lookup(candidates, templates, "template").selectExpr(
-        "*", f"array_join(transform(hits, (hit, n) -> {stretch}), '') AS found", f"{spelled('words')} AS expected"
+    def around(place: str, lowest: str, highest: str) -> str:
+        shifts = f"sequence(-{max_gap}, {max_gap})"
+        return f"transform({shifts}, shift -> least(greatest({place} + shift, {lowest}), {highest}))"
+
+    edited = materialize(candidates.where("NOT complete").groupBy("doc_id").agg(F.expr(_EDITED)))
+    placed = evaluate_once(texts.join(edited, "doc_id"), text=_words("text")).selectExpr("*", "inline(edited)")
+    ends = around("last.diagonal + template_words", "last.place + k", "size(text)")
+    stretches = placed.selectExpr(
+        "doc_id",
+        "template",
+        f"array_union({around('first.diagonal', '0', 'first.place')}, array(first.place)) AS starts",
+        f"array_union({ends}, array(last.place + k)) AS ends",
+        "array_min(starts) AS origin",
+        "slice(text, origin + 1, array_max(ends) - origin) AS stretch",
+    )
+    compared = evaluate_once(
+        lookup(stretches, templates, "template"), found=F.expr(spelled("stretch")), expected=F.expr(spelled("words"))
     )
-    longer = "greatest(length(found), length(expected))"
-    return compared.selectExpr(
+    longer = "greatest(end - start, length(expected))"
+    similarity = f"({longer} - levenshtein(substr(found, start - origin + 1, end - start), expected)) / {longer}"
+    trial = f"struct({similarity} AS similarity, start - end AS brevity, start AS first_word, end AS end_word)"
+    best = F.expr(f"array_max(flatten(transform(starts, start -> transform(ends, end -> {trial}))))")
+    has_needed = "size(array_except(needs, slice(stretch, best.first_word - origin + 1, -best.brevity))) = 0"
+    measured = evaluate_once(compared, best=best).where(has_needed).select("doc_id", "label", "base", "best.*")
+
+    copies = lookup(candidates.where("complete"), templates, "template").selectExpr(
         "doc_id",
-        "bigint(hits[0].place) AS first_word",
-        "bigint(element_at(hits, -1).place + k) AS end_word",
         "label",
         "base",
-        f"({longer} - levenshtein(found, expected)) / {longer} AS similarity",
+        "1D AS similarity",
+        "bigint(first.place) AS first_word",
+        "bigint(first.place + template_words) AS end_word",
     )
+    return copies.unionByName(measured.drop("brevity"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations, product
 
 import pytest
 
@@ -49,6 +50,41 @@ def test_neighbouring_diagonals_are_merged_and_verified(spark):
     assert found == [[(1, 23, "own", 20 / 22)], [(1, 20, "own", 0.9)], [(1, 21, "own", 0.9)], [], []]
 
 
+def test_an_edit_at_any_position_scores_as_the_best_of_all_alignments(spark):
+    def similarity(found, wanted):
+        row = range(len(wanted) + 1)
+        for word in found:
+            above, row = row, [row[0] + 1]
+            for place, other in enumerate(wanted):
+                row.append(min(above[place] + (word != other), above[place + 1] + 1, row[-1] + 1))
+        return 1 - row[-1] / max(len(found), len(wanted))
+
+    notices = [[f"n{size}w{n}" for n in range(size)] for size in (4, 5, 8, 11)]
+    cases = [
+        (notice, [*padding, *notice[:at], *added, *notice[at + removed :], *padding])
+        for notice in notices
+        for at, padding in product(range(len(notice)), ([], ["some", "other", "words"]))
+        for added, removed in (([], 1), (["new"], 1), (["new"], 0), (["new", "new"], 1))
+    ]
+    templates = [Template("own", " ".join(notice)) for notice in notices]
+    found = spans_of(spark, [" ".join(text) for _, text in cases], *templates)
+    for (notice, text), spans in zip(cases, found):
+        best = max(similarity(text[start:end], notice) for start, end in combinations(range(len(text) + 1), 2))
+        assert [span[3] for span in spans] == pytest.approx([best] * (best >= 0.8)), text
+
+
+def test_edited_notices_and_identifiers_get_their_own_label_only(spark):
+    labels = {
+        "Licensed under Apache License, Version 2.0": "apache-2.0",
+        "Licensed under the Apache License, Version 1.0": "",
+        "see the GNU General Public License": "gpl",
+        "// SPDX-License-Identifier: MPL-2.0": "mpl-2.0",
+        "# SPDX-License-Identifier: LGPL-3.0-or-later": "lgpl",
+    }
+    summary = license_summary(license_spans(frame(spark, dict(enumerate(labels)))))
+    assert rows(summary, "doc_id", "labels") == list(enumerate(labels.values()))
+
+
 def test_overlapping_copies_count_and_templates_may_come_in_batches(spark):
     found = spans_of(
         spark, ["la la la solo"], Template("twice", "la la", base=True), Template("once", "solo"), batch_words=2
