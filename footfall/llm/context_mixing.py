@@ -28,6 +28,8 @@ from footfall.llm.words import SPACE, Words
 # One predictor sees so many bytes; two more see the word so far, without and with the word before it.
 ORDERS = (4,)
 PREDICTORS = len(ORDERS) + 2
+# A byte that UTF-8 never uses.
+ANY_BYTE = 0xFF
 
 # Log-odds are stored in one byte, in these fractions.
 _LOGIT_UNIT = 16
@@ -61,13 +63,22 @@ class ByteCode(NamedTuple):
     lengths: np.ndarray
     steps: np.ndarray
 
+    @staticmethod
+    def frequent_pairs(pairs: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+        """The pairs of bytes that get a code tree of their own."""
+        firsts, lasts = np.divmod(np.arange(1 << 16), 256)
+        by_pair = np.bincount(pairs, frequencies, 1 << 16)
+        # At the start of a word, the word predictors know only the last byte, so no more may pick the tree.
+        by_pair[(lasts == SPACE) | (lasts == _END) | (firsts == ANY_BYTE)] = 0
+        return np.argsort(-by_pair, kind="stable")[: min(_TREES - 256, np.count_nonzero(by_pair))]
+
     @classmethod
     def huffman(cls, triples: np.ndarray, frequencies: np.ndarray) -> ByteCode:
-        """Complete codes for these runs of three bytes. Nodes are numbered from the root, so busy ones lie together."""
-        trees, by_pair = np.arange(1 << 16) & 0xFF, np.bincount(triples >> 8, frequencies, 1 << 16)
-        # At the start of a word, the word predictors know only the last byte, so no more may pick the tree.
-        by_pair[(trees == SPACE) | (trees == _END)] = 0
-        frequent = np.argsort(-by_pair, kind="stable")[: min(_TREES - 256, np.count_nonzero(by_pair))]
+        """Complete codes for these runs of three bytes. Nodes are numbered from the root, so busy ones lie together.
+
+        A run that starts with none of the ``frequent_pairs`` may be given with ``ANY_BYTE`` as its first.
+        """
+        trees, frequent = np.arange(1 << 16) & 0xFF, cls.frequent_pairs(triples >> 8, frequencies)
         trees[frequent] = 256 + np.arange(len(frequent))
         by_symbol = np.bincount(trees[triples >> 8] << 8 | triples & 0xFF, frequencies, (256 + len(frequent)) << 8)
         by_symbol[: 1 << 16] = np.bincount(triples & 0xFFFF, frequencies, 1 << 16)
@@ -120,6 +131,13 @@ class ByteStream:
         self._word_starts = bounds_of(lengths)
         self._words_before = np.insert(hashes, words.bounds[:-1], 1)
 
+        # Where a word has outgrown the history, a running sum of hashes stands for all of it that came before.
+        excess = (lengths - _HISTORY).clip(min=0)
+        deep, depths = ranges(self._word_starts[:-1] + _HISTORY, excess), ranges(0, excess)
+        sums = np.append(np.uint64(0), mix(self._histories[deep - 1] + mix(depths)).cumsum())
+        self._earlier = _zeros(len(self._words), np.uint64)
+        self._earlier[deep] = sums[1:] - sums[np.arange(len(deep)) - depths]
+
     def places(self) -> Iterator[np.ndarray]:
         """The places of all bytes, a bounded number at a time."""
         for low in range(0, len(self._words), _CACHED):
@@ -148,6 +166,7 @@ class ByteStream:
             np.right_shift(history, np.uint64(64 - 8 * order), out=context)
         np.right_shift(history, _WORD_SHIFTS.take(depths, mode="clip"), out=contexts[-2])
         contexts[-2] ^= contexts[-2] >> np.uint64(29)
+        contexts[-2] += _at(self._earlier, places)
         np.add(contexts[-2], _at(self._words_before, _at(self._words, places)), out=contexts[-1])
         contexts += _SALTS
         contexts *= GOLDEN

@@ -19,11 +19,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import bounds_of, equal_runs, pack, run_sums, slices, unpack
-from footfall.llm.context_mixing import ByteCode, ByteStream, EventCounts, MixingModel, count_events, distinct_events
+from footfall.llm.context_mixing import (
+    ANY_BYTE,
+    ByteCode,
+    ByteStream,
+    EventCounts,
+    MixingModel,
+    count_events,
+    distinct_events,
+)
 from footfall.llm.corpus import corpus_for_python, python_job
 from footfall.llm.words import Words
 from footfall.operators.skew import lookup
@@ -31,8 +39,6 @@ from footfall.runtime import materialize
 
 SHARE_BYTES = 2 << 20
 
-# The most frequent runs of three bytes shape the byte code. It is complete, so all others have a code too.
-_CODED_TRIPLES = 1 << 18
 _EVENTS_PER_ROW = 1 << 12
 # What a text weighs besides its bytes, which bounds the number of texts in a lot.
 _TEXT_WEIGHT = 32
@@ -70,8 +76,7 @@ def train_language_model(
         counted = keep(found.groupBy("is_triple", "key").agg(F.expr("sum(count) AS count")))
         vocabulary = counted.where("NOT is_triple").selectExpr("key AS word", "count")
         words, distinct = vocabulary.agg(F.expr("nvl(sum(count), 0)"), F.count("*")).first()
-        triples = counted.where("is_triple").orderBy(F.desc("count"), "key").limit(_CODED_TRIPLES).toArrow()
-        code = ByteCode.huffman(triples["key"].to_numpy(), triples["count"].to_numpy())
+        code = _byte_code(counted.where("is_triple"))
 
         shards = 1 + counted.where("is_triple").agg(F.expr("nvl(sum(count), 0)")).first()[0] // shard_bytes
         count = partial(_count_contexts, code=spark.sparkContext.broadcast(code), shards=shards)
@@ -147,6 +152,17 @@ def _count_words_and_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield counted_words(waiting)
 
 
+def _byte_code(triples: DataFrame) -> ByteCode:
+    """The code for all runs of three bytes. Spark adds them up per code tree and byte, of which there are few."""
+
+    def totals(key: Column) -> list[np.ndarray]:
+        return [column.to_numpy() for column in triples.groupBy(key).sum("count").toArrow().columns]
+
+    key, pair = F.col("key"), F.shiftright("key", 8)
+    has_own_tree = pair.isin(ByteCode.frequent_pairs(*totals(pair)).tolist())
+    return ByteCode.huffman(*totals(F.when(has_own_tree, key).otherwise(key.bitwiseOR(ANY_BYTE << 16)).alias("triple")))
+
+
 def _dealt(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
     """Group rows with about one task per group."""
     return rows.repartition(groups, *keys).groupBy(*keys)

@@ -86,7 +86,7 @@ def test_every_context_has_its_own_odds_and_an_unseen_one_has_none(spark, split)
         for word in [*(word + b" " for word in text.encode().lower().split()), b"\n"]:
             for depth, byte in enumerate(word):
                 symbol = code.trees[history[-2] << 8 | history[-1]] << 8 | byte
-                so_far = history[-depth - 1 :]
+                so_far = before is None, word[:depth]
                 for step in code.steps[code.starts[symbol] :][: code.lengths[symbol]].tolist():
                     yield [("bytes", history[-4:]), ("word", so_far), (before, so_far)], step
                 history = history[1:] + bytes([byte])
@@ -157,6 +157,11 @@ def test_probabilities_of_different_texts_add_up_to_at_most_one(code_lengths):
     assert 0 < np.exp2(-code_lengths(stream(texts))).sum() < 1
 
 
+def test_the_byte_code_is_that_of_all_runs_of_three_bytes(model, split):
+    whole = ByteCode.huffman(*stream(list(split[0].values())).triple_counts())
+    assert all(map(np.array_equal, model.code, whole))
+
+
 def test_the_byte_code_is_complete():
     rng = np.random.default_rng(0)
     code = ByteCode.huffman(rng.integers(0, 1 << 24, 1 << 16), rng.zipf(1.5, 1 << 16))
