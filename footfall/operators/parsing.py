@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import strict_json
@@ -26,9 +27,8 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataF
     A byte order mark before a line is dropped, as Spark drops the one before a file.
     """
     stripped = strip(F.expr("trim(LEADING '\ufeff' FROM line)"))
-    parsed = evaluate_once(lines.withColumn("line", stripped), payload=strict_json.parse_object("line"))
-    columns = {name: strict_json.string_at("payload", name) for name in fields}
-    return parsed.withColumns(columns | {"extra": strict_json.other_entries("line", "payload", fields)})
+    payload, columns = _parsing_expressions(tuple(fields))
+    return evaluate_once(lines.withColumn("line", stripped), payload=payload).withColumns(columns)
 
 
 def bronze_rows(parsed: DataFrame) -> DataFrame:
@@ -76,3 +76,10 @@ def payload_keys(parsed: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> Dat
     totals = shapes.groupBy("day").agg(F.sum("count").alias("objects"))
     shares = lookup(counts, totals, "day").selectExpr(*counts.columns, "lines / objects AS share")
     return shares.withColumn("is_extra", ~F.col("json_key").isin(*fields))
+
+
+@cache
+def _parsing_expressions(fields: tuple[str, ...]) -> tuple[Column, dict[str, Column]]:
+    """They take thousands of calls into the JVM to build, which a stream would otherwise repeat in every batch."""
+    columns = {name: strict_json.string_at("payload", name) for name in fields}
+    return strict_json.parse_object("line"), columns | {"extra": strict_json.other_entries("line", "payload", fields)}

@@ -18,7 +18,7 @@ from footfall.functions.events import session_key
 from footfall.functions.funnel import purchases_of
 from footfall.functions.times import MINUTE_MICROS, elapsed_micros, elapsed_seconds, event_date
 from footfall.operators import spans
-from footfall.operators.spans import SLICE_KEY, USER_DAY
+from footfall.operators.spans import SLICE_KEY
 from footfall.operators.stretches import STRETCH_KEY, with_stretches
 from footfall.rules import SESSION_KEY, SessionRules
 
@@ -66,9 +66,9 @@ def build_sessions(events: DataFrame, rules: SessionRules = SessionRules(), purc
 
 def sessions_of_gold(gold: DataFrame, rules: SessionRules = SessionRules()) -> DataFrame:
     """Like ``build_sessions``, for events that already know their session. The timeout plays no part."""
-    arranged = with_stretches(gold, rules)
+    arranged, key = with_stretches(gold, rules), [*STRETCH_KEY, "date", "session_idx"]
     whole, pieces = (
-        spans.to_spans(arranged.where(users), [*SESSION_KEY, "stretch_start"], rules).drop("stretch_start")
+        spans.to_spans(arranged.where(users), key, rules).drop("stretch_start", "lane")
         for users in ("NOT is_busy", "is_busy")
     )
     return describe_sessions(whole.unionByName(spans.merge_spans(pieces, SESSION_KEY, rules)), rules)
@@ -124,8 +124,8 @@ def describe_sessions(session_spans: DataFrame, rules: SessionRules, keep: Seque
 
 def _openings(busy: DataFrame, rules: SessionRules) -> DataFrame:
     """For each stretch of a busy user: the session that it opens in, and the time of the day's event before it."""
-    slices = spans.with_fine_slices(busy, rules).groupBy(*SLICE_KEY, "stretch_start").agg(*_bounds())
-    stretches = spans.number_sessions(slices, rules.timeout_micros).groupBy(*USER_DAY, "stretch_start")
+    slices = spans.with_fine_slices(busy, rules).groupBy(*STRETCH_KEY, "date", "slice_no").agg(*_bounds())
+    stretches = spans.number_sessions(slices, rules.timeout_micros).groupBy(*STRETCH_KEY, "date")
     return stretches.agg(
         F.expr("min(session_idx) AS opening_idx"), F.expr("min_by(previous_ts, start_ts) AS ts_before")
     ).drop("date")

@@ -1,8 +1,11 @@
-"""Stretches: the pieces of a user's day that one task may hold, and by which stored events are bucketed.
+"""Stretches: the pieces of a user's day that one task may hold, and the lanes by which stored events are bucketed.
 
-An ordinary user's day is one stretch. The day of a *busy* user, such as a shared account, is cut into seconds. Either
-way all copies of an event fall into one stretch, and the stretches of a user follow each other in time. So once events
-are partitioned by stretch, deduplication, sessions and their summaries need no further shuffle of events.
+An ordinary user's day is one *stretch*. The day of a *busy* user, such as a shared account, is cut into seconds. Either
+way all copies of an event fall into one stretch, and the stretches of a user follow each other in time.
+
+The stretches of a date are dealt by hash into as many *lanes* as its traffic needs. So a large date fills all buckets
+evenly, and a small one makes one file instead of many tiny ones. Once events are partitioned by lane, deduplication,
+sessions and their summaries need no further shuffle of events.
 """
 
 from __future__ import annotations
@@ -12,23 +15,31 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import day_start, event_date
 from footfall.operators.skew import lookup
-from footfall.operators.spans import USER_DAY, crowded_keys
+from footfall.operators.spans import USER_DAY
 from footfall.rules import SessionRules
+from footfall.runtime import materialize
 
-STRETCH_KEY = ("user_id", "stretch_start")
-STRETCH_COLUMNS = ("stretch_start", "is_busy")
+# The lane follows from the other two. Naming it lets Spark see that a stretch lies in one partition.
+STRETCH_KEY = ("user_id", "stretch_start", "lane")
+STRETCH_COLUMNS = {"stretch_start": "timestamp", "lane": "bigint", "is_busy": "boolean"}
 
 
 def with_stretches(events: DataFrame, rules: SessionRules = SessionRules()) -> DataFrame:
-    """Add each event's UTC ``date``, whether its user ``is_busy`` on that date, and its ``stretch_start``.
+    """Add each event's UTC ``date``, whether its user ``is_busy`` then, its ``stretch_start`` and its ``lane``.
 
-    A user with more than ``slice_rows`` events is busy. Events that have their stretches are returned as they are.
+    A user with more than ``slice_rows`` events is busy, and a date has one lane for so many events. Events that have
+    their stretches are returned as they are.
     """
-    if set(STRETCH_COLUMNS) <= set(events.columns):
+    if STRETCH_COLUMNS.keys() <= set(events.columns):
         return events
     dated = events.withColumn("date", event_date("ts"))
-    busy = crowded_keys(dated, USER_DAY, rules).withColumn("is_busy", F.lit(True))
+    counts = dated.groupingSets([USER_DAY, ["date"]], *USER_DAY).count()
+    crowded = materialize(counts.where(f"count > {rules.slice_rows}"))
+    users = crowded.where("user_id IS NOT NULL").selectExpr(*USER_DAY, "true AS is_busy")
+    dates = crowded.where("user_id IS NULL").selectExpr("date", f"ceil(count / {rules.slice_rows}) AS lanes")
+
     start = F.nvl2("is_busy", F.timestamp_seconds(F.unix_seconds("ts")), day_start("date"))
-    return lookup(dated, busy, USER_DAY, "left").select(
-        *dated.columns, start.alias("stretch_start"), F.isnotnull("is_busy").alias("is_busy")
+    lane = F.xxhash64("date", F.pmod(F.xxhash64("user_id", start), F.nvl("lanes", F.lit(1))))
+    return lookup(lookup(dated, users, USER_DAY, "left"), dates, "date", "left").select(
+        *dated.columns, start.alias("stretch_start"), lane.alias("lane"), F.isnotnull("is_busy").alias("is_busy")
     )

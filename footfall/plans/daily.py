@@ -109,7 +109,7 @@ def run_days(spark: SparkSession, settings: DailySettings, days: Collection[date
     return reduce(DataFrame.union, (_run_together(spark, settings, group) for group in groups))
 
 
-def load_silver(spark: SparkSession, settings: DailySettings, days: Collection[date]) -> DayTally:
+def load_silver(spark: SparkSession, settings: DailySettings, days: Collection[date]) -> list[DayTally]:
     """The first stage: drops to quarantine and silver. Returns the ``LINE_COUNTS`` of each day.
 
     Lines are parsed once, into a table in the shared folder that is removed when the stage ends.
@@ -117,16 +117,19 @@ def load_silver(spark: SparkSession, settings: DailySettings, days: Collection[d
     warehouse = settings.warehouse
     lines = read_drops(spark, settings.drops, days, settings.file_pattern)
     warehouse.completed.clear(spark, days)
-    counts = DayTally("day", days, **{name: f"int({test})" for name, test in LINE_COUNTS.items()})
+    read, set_aside = (
+        DayTally("day", days, **{name: f"int({LINE_COUNTS[name]})" for name in names})
+        for names in (["lines"], ["quarantined", "bad_lines"])
+    )
     with temporary_tables(spark):
-        judged = materialize(counts(judge_lines(lines, settings.cleaning)))
+        judged = materialize(read(judge_lines(lines, settings.cleaning)))
         stamped = add_lineage(judged, settings.batch_id, settings.clock())
         concurrently(
             spark,
             lambda: store_silver(stamped, warehouse.silver, days, ARRIVAL_ORDER, settings.sessions),
-            lambda: warehouse.quarantine.write(quarantined(stamped), days),
+            lambda: warehouse.quarantine.write(quarantined(stamped), days, watch=set_aside),
         )
-    return counts
+    return [read, set_aside]
 
 
 def write_pages(pages: DataFrame, folder: str) -> DataFrame:
@@ -178,7 +181,7 @@ def _run_together(spark: SparkSession, settings: DailySettings, days: Collection
     build_gold(warehouse.silver.read_arranged(spark, days), warehouse.gold, rules, days)
     marts = publish_daily_marts(warehouse.gold.read_arranged(spark, days), warehouse.marts, days, rules, tallies)
 
-    figures = tally_table(spark, days, lines, *tallies.values()).withColumns(
+    figures = tally_table(spark, days, *lines, *tallies.values()).withColumns(
         {
             # Gold has a row for each of silver's, and each of those is in one session.
             "silver_rows": F.col("events"),

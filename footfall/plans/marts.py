@@ -34,8 +34,8 @@ def publish_daily_marts(
     """
 
     def store(name: str, rows: DataFrame) -> DataFrame:
-        # The last shuffle of every other mart has already brought the rows of each date together.
-        layer = Layer.like(rows, f"{root}/{name}", "date", rebalanced=name == "sessions")
+        # Sessions keep to the buckets of gold, and the last shuffle of every other mart groups its rows by date.
+        layer = Layer.like(rows, f"{root}/{name}", "date", rebalanced=False)
         layer.write(rows, days, watch=watches.get(name, unwatched))
         return layer.read(gold.sparkSession, days)
 

@@ -16,8 +16,8 @@ from footfall.operators.cleaning import LOAD_ORDER, OUTSIDE_DAY, judge_events, q
 from footfall.operators.dedupe import dedupe_last
 from footfall.operators.parsing import INVALID_JSON, add_lineage, bronze_rows, malformed_lines, parse_lines
 from footfall.operators.sessions import sessionize
-from footfall.operators.stretches import with_stretches
-from footfall.rules import EVENT_FIELDS, EVENT_KEY, CleaningRules, SessionRules
+from footfall.operators.stretches import STRETCH_KEY, with_stretches
+from footfall.rules import EVENT_FIELDS, CleaningRules, SessionRules
 from footfall.runtime import cached, concurrently, configured, materialize, temporary_tables
 from footfall.sources.drops import read_drops
 from footfall.sources.events import STORED_ORDER, EventLayer
@@ -73,7 +73,7 @@ def store_silver(
 
     A great many copies of one event make its user busy, so the events of busy users are reduced before that too.
     """
-    key = [*EVENT_KEY, "stretch_start"]
+    key = [*STRETCH_KEY, "ts", "path"]
     events = with_stretches(valid_events(judged), rules)
     reduced = events.where("NOT is_busy").unionByName(dedupe_last(events.where("is_busy"), key, order))
     silver.write(dedupe_last(silver.arrange(reduced), key, order), days)

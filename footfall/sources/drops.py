@@ -32,7 +32,6 @@ PIECE_ORDER = ("source_file", "delivery", "source_part")
 LINE_ORDER = ("split_start", "line_seq")
 ARRIVAL_ORDER = (*PIECE_ORDER, *LINE_ORDER)
 
-_LAYOUT = r"\A([^/]++)/(?:delivery=([0-9]{1,18})/)?+(?:piece=([0-9]{1,18})/)?+(.*)"
 _NEXT_DELIVERY = "next"
 _DAY_FOLDERS = "????-??-??"
 _LINE = "value string"
@@ -167,22 +166,27 @@ def _with_piece(lines: DataFrame, piece_lines: int) -> DataFrame:
 
 def _with_origin(files: DataFrame, drops: Folder) -> DataFrame:
     """Add what a file's path says. It depends on nothing else, so filters on it choose files and not lines."""
-    below_root = F.regexp_extract("_metadata.file_path", rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{drops.depth}}}/(.*)", 1)
-    day, delivery, piece, name = (F.regexp_extract(below_root, _LAYOUT, group) for group in range(1, 5))
+    path, rest = F.col("_metadata.file_path"), F.col("_rest")
+
+    def behind(text: Column, folders: Column) -> Column:
+        return F.substr(text, F.length(folders) + 2)
 
     def decoded(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
+    with_host, without_host = (F.substring_index(path, "/", drops.depth + slashes) for slashes in (3, 1))
+    below_root = behind(path, F.when(path.contains("://"), with_host).otherwise(without_host))
+    located = files.select("*", F.col("_metadata.file_block_start").alias("split_start"), below_root.alias("_rest"))
+    folder = F.substring_index(rest, "/", 1)
+    located = located.withColumns({"day": folder.cast("date"), "_rest": behind(rest, folder)})
+    for column, key in (("delivery", "delivery="), ("source_part", "piece=")):
+        is_numbered = rest.startswith(key) & rest.contains("/")
+        number = F.when(is_numbered, F.substr(folder, F.lit(len(key) + 1)).try_cast("long"))
+        located = located.withColumn(column, number).withColumn("_rest", F.nvl2(column, behind(rest, folder), rest))
+
     # Spark reports paths as they appear in a URI.
-    plain_name = F.when(~name.contains("%"), name).when(piece == "", decoded(name)).otherwise(decoded(decoded(name)))
-    return files.select(
-        "*",
-        day.cast("date").alias("day"),
-        plain_name.alias("source_file"),
-        F.concat(F.lit("0"), delivery).cast("long").alias("delivery"),
-        F.concat(F.lit("0"), piece).cast("long").alias("source_part"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-    )
+    name = F.when(rest.contains("%"), F.nvl2("source_part", decoded(decoded(rest)), decoded(rest))).otherwise(rest)
+    return located.withColumn("source_file", name).drop("_rest").fillna(0, ["delivery", "source_part"])
 
 
 def _locate(text: DataFrame, drops: Folder) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Silver and gold: events by date, bucketed and sorted by *stretch* (see ``footfall.operators.stretches``).
+"""Silver and gold: events by date, bucketed by lane and sorted by stretch (see ``footfall.operators.stretches``).
 
 The one shuffle that fills the buckets serves every later step. Spark knows about buckets only through its catalog, so
 each layer is declared there as an external table, under a name that follows from its folder and layout. The folder
@@ -22,17 +22,21 @@ from footfall.sources.layers import Layer, Watch
 from footfall.sources.storage import Folder
 from footfall.sources.tables import DELIVERY_COLUMNS, EVENT_COLUMNS, EXTRA_COLUMN, LINEAGE_COLUMNS
 
-# Lets a scan that has one file per bucket, as that of one date does, skip sorting too.
-STORED_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+# With these, a join on whole stretches keeps to the buckets, and a scan that has one file per bucket, as that of one
+# date does, needs no sort.
+STORED_ORDER = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+}
 
 _BUCKET_COUNT = "_buckets"
 
 
 @dataclass(frozen=True)
 class EventLayer(Layer):
-    """A layer of events in which each date has one file per bucket, ordered by user, time and path.
+    """A layer of events in which a date has at most one file per bucket, ordered by user, time and path.
 
-    ``buckets`` is the number of tasks that share a date. It counts when the folder is first written, and defaults to
+    ``buckets`` is the most tasks that can share a date. It counts when the folder is first written, and defaults to
     the session's number of shuffle partitions.
     """
 
@@ -40,7 +44,7 @@ class EventLayer(Layer):
 
     def arrange(self, events: DataFrame, rules: SessionRules = SessionRules()) -> DataFrame:
         """Partition events as this layer stores them. Spark drops the shuffle if they already are."""
-        return with_stretches(events, rules).repartition(self._bucket_count(events.sparkSession), *STRETCH_KEY)
+        return with_stretches(events, rules).repartition(self._bucket_count(events.sparkSession), "lane")
 
     def read_arranged(self, spark: SparkSession, dates: Collection[date] | None = None) -> DataFrame:
         """Like ``read``, but with the events' stretches, and with Spark knowing that they are partitioned by those."""
@@ -73,12 +77,12 @@ class EventLayer(Layer):
 
     def _table(self, spark: SparkSession) -> str:
         location = Folder(spark, self.root).qualified.replace("\\", "\\\\").replace("'", "\\'")
-        key = ", ".join(STRETCH_KEY)
+        layout = ", ".join(f"{name} {kind}" for name, kind in STRETCH_COLUMNS.items())
         definition = f"""
-            ({self.schema}, stretch_start timestamp, is_busy boolean)
+            ({self.schema}, {layout})
             USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
             PARTITIONED BY (date)
-            CLUSTERED BY ({key}) SORTED BY ({key}, ts, path) INTO {self._bucket_count(spark)} BUCKETS
+            CLUSTERED BY (lane) SORTED BY ({", ".join(STRETCH_KEY)}, ts, path) INTO {self._bucket_count(spark)} BUCKETS
             LOCATION '{location}'"""
         table = f"footfall_events_{sha256(definition.encode()).hexdigest()[:24]}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition}")

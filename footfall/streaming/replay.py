@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.runtime import spread
+
 _SAMPLED_PER_BATCH = 100
 
 
@@ -35,5 +37,5 @@ def replay(
     batch after the first resumes it from its checkpoint.
     """
     for batch in in_batches(rows, order, batches):
-        batch.write.mode("append").parquet(feed)
+        spread(batch).write.mode("append").parquet(feed)
         start(rows.sparkSession.readStream.schema(rows.schema).parquet(feed)).awaitTermination()

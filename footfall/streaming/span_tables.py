@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.funnel import effect_of_visits, purchases_of
+from footfall.functions.funnel import purchases_of
 from footfall.functions.times import DAY_MICROS, SECOND_MICROS
 from footfall.operators.sessions import steps_reached
 from footfall.rules import SessionRules
@@ -43,11 +43,11 @@ class SpanTables:
     def of_event(self) -> list[Column]:
         """An event as a span, with a ``tie`` that orders visits at the same time by their paths."""
         steps, time, path = self.rules.steps, F.unix_micros("ts"), F.col("path")
-        effect = effect_of_visits(F.array_remove(F.array(F.array_position(F.lit(list(steps)), path) - 1), -1), steps)
+        effect = F.get(F.lit(_effects_of_one_view(len(steps))), F.array_position(F.lit(list(steps)), path).cast("int"))
         values = [
             *(F.col("user_id"), time, time, F.lit(1).cast("long")),
             *(F.when(path == step, time).otherwise(_NEVER) for step in steps),
-            *(F.get(effect, number) for number in range(len(steps))),
+            *(F.get(effect, number).cast("long") for number in range(len(steps))),
         ]
         named = (value.alias(name) for value, name in zip(values, self.names, strict=True))
         return [*named, F.array_position(F.lit(sorted(steps)), path).alias("tie")]
@@ -102,6 +102,12 @@ class SpanTables:
         return pa.table([users.take(firsts), *reduced, *effects.T], self.names)
 
 
+def _effects_of_one_view(steps: int) -> list[list[int]]:
+    """The effect of a page outside the funnel, of its entrance, and of each further step."""
+    starts = range(-1, steps - 1)
+    return [list(starts), [0] * steps, *([start + (start + 1 == step) for start in starts] for step in range(1, steps))]
+
+
 def _composed(effects: np.ndarray, opens: np.ndarray) -> np.ndarray:
     """``compose_effects`` for each run of rows. Neighbours are composed in pairs until one row per run is left."""
     length = effects.shape[1] - 1

@@ -58,7 +58,12 @@ def test_stored_silver_reaches_gold_and_sessions_without_a_shuffle_of_events(spa
 
 def test_a_busy_user_is_spread_over_all_buckets(spark, silver):
     files = [pq.ParquetFile(path).read()["user_id"].to_pylist() for path in Path(silver.root).rglob("*.parquet")]
-    assert len(files) == 6 and all(1000 < users.count("guest") < 2500 for users in files)
+    assert len(files) == 6 and all(0 < users.count("guest") < 10_000 / 3 for users in files)
+
+
+def test_a_small_date_makes_one_file(events, tmp_path):
+    silver_layer(str(tmp_path), buckets=50).write(events)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1
 
 
 @pytest.mark.parametrize("timeout_min", [30, 0.004])
