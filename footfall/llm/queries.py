@@ -21,7 +21,6 @@ from footfall.llm.token_counts import count_tokens
 from footfall.llm.tokenizing import tokenizer_path
 from footfall.llm.toxicity import score_toxicity, train_toxicity
 from footfall.llm.whitening import fit_whitening, whiten
-from footfall.operators.skew import lookup
 from footfall.runtime import evaluate_once, materialize, scratch_folder, temporary_tables
 
 PACKING_TOKENIZER, END_ID = "word_bpe_49k.json", 2
@@ -91,13 +90,12 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's representative among equal shingle sets, and every link of 80% between two representatives.
 
-    A link stands in a row of its smaller ``doc_id``, with the ``partner_id`` and their ``similarity``. Every other
-    document has one row in which those two are null.
+    Every document has one row with a null ``partner_id``. Each link adds a row to the smaller of its two ids, with the
+    other as ``partner_id`` and their ``similarity``. A family of near copies has a link for nearly every two members.
     """
     members, pairs = jaccard_join.similar_pairs(read_corpus_table(spark, folder, "documents"))
-    links = pairs.selectExpr("left_id AS doc_id", "right_id AS partner_id", "similarity")
-    unlinked = members.join(links.select("doc_id").distinct(), "doc_id", "left_anti")
-    return unlinked.unionByName(lookup(links, members, "doc_id"), allowMissingColumns=True)
+    links = pairs.selectExpr("left_id AS doc_id", "left_id AS representative", "right_id AS partner_id", "similarity")
+    return members.select("doc_id", "representative").unionByName(links, allowMissingColumns=True)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from footfall.llm.jaccard_join import near_duplicate_groups, similar_pairs
 from footfall.llm.set_partition import Partition, Sets, overlaps
 from tests.llm import plain
 from tests.llm.samples import edited, frame, prose, read_texts, rows
+from tests.support import assert_same
 
 
 def families(seed):
@@ -38,6 +39,16 @@ def test_query_matches_all_pairs(spark, folder):
     assert rows(queries.near_duplicates(spark, folder)) == plain.jaccard_groups(read_texts(folder))
 
 
+@pytest.mark.parametrize("tables", ["odd_corpus", "empty_corpus"])
+def test_pairs_query_lists_every_member_and_link(spark, request, tables):
+    texts = read_texts(folder := request.getfixturevalue(tables))
+    first = {plain.shingles(text): doc_id for doc_id, text in sorted(texts.items(), reverse=True)}
+    members = [(n, first[own] if (own := plain.shingles(text)) else n, None, None) for n, text in texts.items()]
+    links = plain.jaccard_links({doc_id: texts[doc_id] for doc_id in first.values()})
+    expected = members + [(left, left, right, similarity) for (left, right), similarity in links.items()]
+    assert_same(queries.similar_pairs(spark, folder), expected)
+
+
 def test_groups_are_whole_when_families_fill_many_blocks(spark):
     texts = families(1)
     assert rows(near_duplicate_groups(frame(spark, texts), block_shingles=300)) == plain.jaccard_groups(texts)
