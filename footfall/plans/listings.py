@@ -22,7 +22,7 @@ from footfall.runtime import concurrently, materialize, temporary_tables
 from footfall.sources.layers import Layer, partition_values, with_bucket
 
 _ENTRY = "title string, modified timestamp"
-_PAGE_STATE = f"slug string, file_path string, {_ENTRY}, tags array<string>, summary string, edition string"
+_PAGE_STATE = f"slug string, file_path string, {_ENTRY}, tags array<string>, summary string, built timestamp"
 
 
 class _Kind(NamedTuple):
@@ -85,22 +85,30 @@ class Listings:
     def refresh(self, pages: DataFrame) -> None:
         """Bring the listings up to date with the published pages. Buckets without an affected one keep their files."""
         spark = pages.sparkSession
-        earlier = self._state.read(spark).drop("edition")
+        earlier = self._state.read(spark).drop("built", "edition")
         with temporary_tables(spark):
             versions = earlier.union(pages.select(*earlier.columns)).groupBy(*earlier.columns).count()
-            changed = materialize(versions.where("count = 1"))
+            changed = materialize(versions.where("count = 1").unionByName(self._undated_folders(spark), True))
             concurrently(spark, *(partial(self._redo, name, pages, changed) for name in self.names))
         self._remember(pages)
 
     @property
     def _state(self) -> Layer:
-        return Layer(f"{self.output}/listed_pages", _PAGE_STATE, ("edition",))
+        return Layer(f"{self.output}/listed_pages", f"{_PAGE_STATE}, edition string", ("edition",))
 
     def _layer(self, name: str) -> Layer:
         return Layer(f"{self.output}/{name}", f"{LISTINGS[name][1]}, bucket int", ("bucket",))
 
     def _remember(self, pages: DataFrame) -> None:
-        self._state.write(pages.withColumn("edition", F.lit("latest")), ["latest"])
+        marks = {"built": F.lit(self.rules.build_time), "edition": F.lit("latest")}
+        self._state.write(pages.withColumns(marks), ["latest"])
+
+    def _undated_folders(self, spark: SparkSession) -> DataFrame:
+        """The ``slug`` of each folder that, for want of a date of its own, shows the time of an earlier build."""
+        built = self._state.read(spark).where(F.col("built") != F.lit(self.rules.build_time))
+        folders = self.read(spark, "folder_index").where("is_folder")
+        undated = folders.join(built.selectExpr("built AS modified").limit(1), "modified", "left_semi")
+        return undated.selectExpr("child_slug AS slug")
 
     def _made(self, name: str, pages: DataFrame, only: DataFrame | None = None) -> DataFrame:
         make = {
