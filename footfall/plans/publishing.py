@@ -26,7 +26,7 @@ def read_reports(spark: SparkSession, folder: str, written_at: Callable[[Column]
     """
     day = F.regexp_extract("file_path", rf"\A{_pattern(FILE_NAME, '([0-9-]{10})')}\z", 1).try_cast("date")
     time = written_at(F.col("day")) if written_at else F.col("fs_modified")
-    reports = read_documents(spark, folder).withColumn("day", day).where("day IS NOT NULL")
+    reports = read_documents(spark, folder, gitignore=False).withColumn("day", day).where("day IS NOT NULL")
     in_section = F.expr(f"'{SECTION}/' || file_path")
     return reports.withColumns({"file_path": in_section, "fs_created": time, "fs_modified": time})
 

@@ -77,6 +77,7 @@ class Layer:
 
     def clear(self, spark: SparkSession, partitions: Collection[Any]) -> None:
         """Replace some partitions by empty ones."""
+        self.recover(spark)
         self._empty_folders_of(spark, self._file_per_folder(spark, partitions, only=()))
 
     def merge(

@@ -30,12 +30,13 @@ def read_documents(
     ignored: Sequence[str] = (),
     created: DataFrame | None = None,
     commits: DataFrame | None = None,
+    gitignore: bool = True,
 ) -> DataFrame:
     """The files under ``root``, with the columns of the ``note_files`` table. A missing folder is an error.
 
-    Only ``.md`` files are read. Hidden entries are left out, and so is whatever the glob patterns ``ignored`` cover or
-    the tree's ``.gitignore`` files exclude. A file system knows no commit or creation times, so those are null unless
-    they are supplied; see ``with_file_times``.
+    Only ``.md`` files are read. Hidden entries are left out, and so is whatever the glob patterns ``ignored`` cover
+    and, with ``gitignore``, what the tree's ``.gitignore`` files exclude. A file system knows no commit or creation
+    times, so those are null unless they are supplied; see ``with_file_times``.
     """
     folder = Folder(spark, root)
     if not folder.has(""):
@@ -43,7 +44,7 @@ def read_documents(
     with temporary_tables(spark) as keep:
         listed = _list_tree(spark, folder.arrow_uri, ignored)
         files, rule_files = (listed.where(test).drop("has_rules") for test in ("NOT has_rules", "has_rules"))
-        if not rule_files.isEmpty():
+        if gitignore and not rule_files.isEmpty():
             rules = gitignore_rules(_with_bodies(rule_files, folder.arrow_uri, GITIGNORE))
             files = with_gitignore_status(files, rules).where("NOT is_gitignored")
         timed = files.selectExpr(

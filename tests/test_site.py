@@ -215,6 +215,7 @@ def test_reports_replace_their_earlier_copies_and_keep_the_other_files(spark, co
         read_reports(spark, reports)
     write_file(tmp_path / f"reports/{DAY}-reporte.md", "# Report", headline)
     write_file(tmp_path / "reports/notes.md", "Not a report.")
+    write_file(tmp_path / "reports/.gitignore", "*")
     for day in (DAY, "2020-01-01"):
         write_file(tmp_path / f"content/reportes/{day}-reporte.md", "---", "date: 2020-01-02", "---", "Earlier.")
 
