@@ -5,76 +5,62 @@ decisions, by a Huffman code that depends on the two bytes before it. That takes
 bits, and makes the code itself the model of short contexts.
 
 Each predictor has one kind of context, and gives the log-odds counted over the corpus for that context and the place
-in the code tree. A mixer adds up the predictors' log-odds with weights that are gated by the place in the word, and an
-adaptive map then refines the sum. Both start afresh with each text and learn from it online: a block of bytes is first
-coded and then used for a gradient step. So a text's code length does not depend on the texts around it.
-
-An *event* is a byte in a context, as 64 bits: 46 of the context's hash and 10 of its code tree, which together identify
-the context, and then the byte. So sorting events brings those of a context together.
+in the code tree (see ``footfall.llm.context_counts``). A mixer adds up the predictors' log-odds with weights that are
+gated by the place in the word, and an adaptive map then refines the sum. Both start afresh with each text and learn
+from it online: a block of decisions is first coded and then used for a gradient step. So a text's code length does not
+depend on the texts around it.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterable, Iterator
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from footfall.llm.arrays import GOLDEN, bounds_of, equal_runs, mix, pack, ranges
+from footfall.llm.arrays import bounds_of, equal_runs, mix, pack, ranges, unpack
+from footfall.llm.context_counts import LOGIT_UNIT, Paths
 from footfall.llm.words import SPACE, Words
 
-# One predictor sees so many bytes; two more see the word so far, without and with the word before it.
-ORDERS = (4,)
-PREDICTORS = len(ORDERS) + 2
 # A byte that UTF-8 never uses.
 ANY_BYTE = 0xFF
 
-# Log-odds are stored in one byte, in these fractions.
-_LOGIT_UNIT = 16
-_LARGEST_LOGIT = 12
-_END = ord("\n")
-_HISTORY = 8
-_TREE_NODES = 255
-# The most frequent pairs of bytes have a code of their own; after the others, the last byte alone picks it.
-_TREES, _SYMBOL_BITS = 1024, 18
-_SYMBOL_MASK = np.uint64((1 << _SYMBOL_BITS) - 1)
-_SALTS = mix(np.arange(PREDICTORS))[:, None]
-# By depth in a word: the shift that leaves of a history the word and the byte before it.
-_WORD_SHIFTS = np.arange(56, -1, -8).astype(np.uint64)
-_CACHED, _EVENTS_AT_ONCE = 1 << 14, 1 << 23
+GATE_OF_DEPTH = np.array([0, 1, 1, 1, 2], np.uint8)
+LARGEST_LOGIT = 12
+FIRST_BLOCK, LARGEST_BLOCK = 192, 12_288
+FIRST_WEIGHT, MIXER_RATE, LARGEST_STEP, MAP_RATE = 0.36, 6.0, 0.15, 12.0
+# Rates fall with the number of decisions seen, from this many on.
+PRIOR_DECISIONS = 400
 
+_ORDER = 4
 _GATES = 3
-_GATE_OF_DEPTH = np.array([0, 1, 1, 1, 2], np.uint8)
-_MAP_BINS = 2 * _LARGEST_LOGIT + 1
-_FIRST_BLOCK, _LARGEST_BLOCK = 64, 4096
-_FIRST_WEIGHT, _MIXER_RATE, _LARGEST_STEP, _MAP_RATE = 0.36, 6.0, 0.15, 12.0
-# Rates fall with the number of decisions seen, from this many on.
-_PRIOR_DECISIONS = 400
+_MAP_BINS = 2 * LARGEST_LOGIT + 1
+_TREE_NODES = 255
+# The most frequent pairs of bytes have a code of their own; after the others, the last byte alone picks it.
+_TREES = 1024
+_DECISIONS_AT_ONCE = 1 << 19
 
 
 class ByteCode(NamedTuple):
-    """Code ``trees`` by the two bytes before. A *symbol*, ``256 * tree + byte``, has a run of ``steps``, each of
-    which is ``2 * node + bit``."""
+    """Code ``trees`` by the two bytes before, and the ``bits`` of every ``256 * tree + byte``, one per byte."""
 
     trees: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
-    steps: np.ndarray
+    bits: pa.Array
 
     @staticmethod
     def frequent_pairs(pairs: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
-        """The pairs of bytes that get a code tree of their own."""
+        """The pairs of bytes that get a tree of their own. None ends in a space, so words are coded apart."""
         firsts, lasts = np.divmod(np.arange(1 << 16), 256)
         by_pair = np.bincount(pairs, frequencies, 1 << 16)
-        # At the start of a word, the word predictors know only the last byte, so no more may pick the tree.
-        by_pair[(lasts == SPACE) | (lasts == _END) | (firsts == ANY_BYTE)] = 0
+        by_pair[(lasts == SPACE) | (firsts == ANY_BYTE)] = 0
         return np.argsort(-by_pair, kind="stable")[: min(_TREES - 256, np.count_nonzero(by_pair))]
 
     @classmethod
     def huffman(cls, triples: np.ndarray, frequencies: np.ndarray) -> ByteCode:
-        """Complete codes for these runs of three bytes. Nodes are numbered from the root, so busy ones lie together.
+        """Complete codes for these runs of three bytes.
 
         A run that starts with none of the ``frequent_pairs`` may be given with ``ANY_BYTE`` as its first.
         """
@@ -94,224 +80,114 @@ class ByteCode(NamedTuple):
         levels = [above[:, :256]]
         while (levels[-1] >= 0).any():
             levels.append(np.take_along_axis(above, 256 + levels[-1].clip(min=0) // 2, axis=1))
-        paths = np.stack(levels, axis=2).reshape(len(by_symbol), -1)
-        lengths = (paths >= 0).sum(axis=1)
-        return cls(trees, bounds_of(lengths)[:-1], lengths, paths[paths >= 0])
-
-    def symbols(self, triples: np.ndarray) -> np.ndarray:
-        return _at(self.trees, triples >> 8) << 8 | triples & 0xFF
-
-    def decisions(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The steps that code these symbols, the symbol that each belongs to, and where each symbol's begin."""
-        bounds = bounds_of(_at(self.lengths, symbols))
-        opens = np.zeros(bounds[-1], np.int64)
-        opens[bounds[1:-1]] = 1
-        owners = opens.cumsum()
-        cells = _at(_at(self.starts, symbols) - bounds[:-1], owners)
-        cells += np.arange(len(cells))
-        return _at(self.steps, cells), owners, bounds[:-1]
-
-
-class ByteStream:
-    """The bytes to be coded: text ``t`` has ``sizes[t]`` of them from place ``starts[t]`` on."""
-
-    def __init__(self, words: Words, hashes: np.ndarray):
-        letters = np.frombuffer(words.data, np.uint8)
-        kept = letters != SPACE
-        kept[words.ends] = True
-        lengths = words.ends - words.starts + 1
-        bounds = bounds_of(lengths)[words.bounds]
-        # Each end is repeated until it fills the history of the next text. Only its first copy is coded.
-        padded = np.insert(letters[kept], np.repeat(bounds, _HISTORY), _END)
-        self.starts, self.sizes = bounds[:-1] + _HISTORY * np.arange(len(bounds) - 1), np.diff(bounds) + 1
-        self._histories = np.ndarray(len(padded) - _HISTORY, "<u8", padded, strides=1)
-        self._triples = np.ndarray(len(padded) - _HISTORY, ">u4", padded, _HISTORY - 3, strides=1) & 0xFFFFFF
-        lengths = np.insert(lengths, words.bounds[1:], _HISTORY)
-        self._words = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-        self._word_starts = bounds_of(lengths)
-        self._words_before = np.insert(hashes, words.bounds[:-1], 1)
-
-        # Where a word has outgrown the history, a running sum of hashes stands for all of it that came before.
-        excess = (lengths - _HISTORY).clip(min=0)
-        deep, depths = ranges(self._word_starts[:-1] + _HISTORY, excess), ranges(0, excess)
-        sums = np.append(np.uint64(0), mix(self._histories[deep - 1] + mix(depths)).cumsum())
-        self._earlier = _zeros(len(self._words), np.uint64)
-        self._earlier[deep] = sums[1:] - sums[np.arange(len(deep)) - depths]
-
-    def places(self) -> Iterator[np.ndarray]:
-        """The places of all bytes, a bounded number at a time."""
-        for low in range(0, len(self._words), _CACHED):
-            first, end = self.starts.clip(low, low + _CACHED), (self.starts + self.sizes).clip(low, low + _CACHED)
-            yield ranges(first, end - first)
-
-    def triples(self, places: np.ndarray) -> np.ndarray:
-        """The byte at each place, below the two before it."""
-        return _at(self._triples, places).astype(np.int64)
-
-    def triple_counts(self) -> tuple[np.ndarray, np.ndarray]:
-        coded = np.delete(self._triples, ranges(self.starts + self.sizes, np.full(len(self.sizes), _HISTORY - 1)))
-        coded.sort()
-        first, counts = equal_runs(coded)
-        return coded[first].astype(np.int64), counts
-
-    def depths(self, places: np.ndarray) -> np.ndarray:
-        """How many bytes of its word come before each place."""
-        return places - _at(self._word_starts, _at(self._words, places))
-
-    def events(self, places: np.ndarray, depths: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """For each predictor and place, the event of its symbol."""
-        history = self._histories[places]
-        contexts = np.empty((PREDICTORS, len(places)), np.uint64)
-        for context, order in zip(contexts, ORDERS):
-            np.right_shift(history, np.uint64(64 - 8 * order), out=context)
-        np.right_shift(history, _WORD_SHIFTS.take(depths, mode="clip"), out=contexts[-2])
-        contexts[-2] ^= contexts[-2] >> np.uint64(29)
-        contexts[-2] += _at(self._earlier, places)
-        np.add(contexts[-2], _at(self._words_before, _at(self._words, places)), out=contexts[-1])
-        contexts += _SALTS
-        contexts *= GOLDEN
-        contexts &= ~_SYMBOL_MASK
-        contexts |= symbols.view(np.uint64)
-        return contexts
-
-
-class EventCounts(NamedTuple):
-    """Distinct ``events`` in order, and how often each came."""
+        steps = np.stack(levels[::-1], axis=2).reshape(len(by_symbol), -1)
+        return cls(trees, pack((steps[steps >= 0] & 1).astype(np.uint8), bounds_of((steps >= 0).sum(axis=1))))
 
-    events: np.ndarray
-    counts: np.ndarray
+    def encode(self, triples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bits that code the last byte of each triple, and their bounds."""
+        return unpack(self.bits.take(_at(self.trees, triples >> 8) << 8 | triples & 0xFF))
 
-    @classmethod
-    def total(cls, parts: Iterable[EventCounts]) -> EventCounts:
-        events, counts = map(np.concatenate, zip((np.empty(0, np.uint64), np.empty(0, np.int64)), *parts))
-        ordered = distinct_events([events])
-        sums = np.zeros(len(ordered), np.int64)
-        np.add.at(sums, _EventIndex(ordered).places(events), counts)
-        return cls(ordered, sums)
-
-    def predict(self, code: ByteCode, asked: np.ndarray) -> pa.Array:
-        """For each asked event, one byte of log-odds per decision. All counts of its context must be here."""
-        events = distinct_events([self.events, asked])
-        index, counts = _EventIndex(events), np.zeros(len(events))
-        counts[index.places(self.events)] = self.counts
-        contexts = np.append(equal_runs(events >> np.uint64(8))[0], len(events))
-        bounds = bounds_of(_at(code.lengths, _symbols(events)))
-        odds = np.empty(bounds[-1], np.int8)
-        for first in range(0, len(contexts) - 1, _CACHED):
-            some = contexts[first : first + _CACHED + 1]
-            low, high = some[0], some[-1]
-            steps, event, starts = code.decisions(_symbols(events[low:high]))
-            # Each context gets cells of its own, two for every node up to the last that it uses.
-            widths = (np.maximum.reduceat(steps, starts[some[:-1] - low]) | 1) + 1
-            cells = _at(np.repeat(bounds_of(widths)[:-1], np.diff(some)), event)
-            cells += steps
-            seen = np.bincount(cells, _at(counts[low:high], event), widths.sum())
-            odds[bounds[low] : bounds[high]] = log_odds(_at(seen, cells & -2), _at(seen, cells | 1))
-        return pack(odds, bounds).take(index.places(asked))
-
-
-def count_events(code: ByteCode, streams: Iterable[ByteStream]) -> Iterator[EventCounts]:
-    """Count the events of every byte and predictor, in parts of bounded size.
-
-    One buffer serves throughout, because fresh memory is slow to touch.
+
+class Lot(NamedTuple):
+    """Some texts as ``tokens``, the numbers of their distinct ``words``. Text ``t`` has those from ``bounds[t]``.
+
+    Each word has its space, and the last one is the end of a text.
     """
 
-    def counted(events: np.ndarray) -> EventCounts:
-        events.sort()
-        first, counts = equal_runs(events)
-        return EventCounts(_at(events, first), counts)
-
-    buffer, waiting = _zeros(_EVENTS_AT_ONCE, np.uint64), 0
-    for stream in streams:
-        for places in stream.places():
-            events = stream.events(places, stream.depths(places), code.symbols(stream.triples(places))).ravel()
-            if waiting + len(events) > len(buffer):
-                yield counted(buffer[:waiting])
-                waiting = 0
-            buffer[waiting : waiting + len(events)] = events
-            waiting += len(events)
-    if waiting:
-        yield counted(buffer[:waiting])
-
-
-def distinct_events(parts: Iterable[np.ndarray]) -> np.ndarray:
-    """The events of all parts in order, each once."""
-    events = np.concatenate(list(parts))
-    events.sort()
-    opens = np.ones(len(events), bool)
-    opens[1:] = events[1:] != events[:-1]
-    return events[opens]
-
-
-def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """What a predictor says after so many zeros and ones. If it has seen nothing, it says nothing."""
-    return np.rint(np.log((ones + 0.4) / (zeros + 0.4)) * _LOGIT_UNIT).clip(-127, 127).astype(np.int8)
-
-
-class MixingModel:
-    """The part of the model that some texts need: their distinct ``events``, and the ``odds`` of each one in turn."""
-
-    def __init__(self, code: ByteCode, events: np.ndarray, odds: np.ndarray):
-        self._code, self._index, self._odds = code, _EventIndex(events), odds
-        self._bounds = bounds_of(_at(code.lengths, _symbols(events)))
-        if self._bounds[-1] != len(odds):
-            raise ValueError(f"{len(odds)} log-odds were given for {self._bounds[-1]} decisions")
-
-    def code_lengths(self, stream: ByteStream) -> np.ndarray:
-        """The bits that each text takes."""
-        learner = _Learner(len(stream.sizes))
-        done = 0
-        while len(texts := np.flatnonzero(stream.sizes > done)):
-            block = min(max(done, _FIRST_BLOCK), _LARGEST_BLOCK)
-            sizes = (stream.sizes[texts] - done).clip(max=block)
-            places = ranges(stream.starts[texts] + done, sizes)
-            depths = stream.depths(places)
-            # Nothing is learnt within a block, so its bytes can be ordered by gate, and under each by text.
-            gates = _GATE_OF_DEPTH.take(depths, mode="clip")
-            order = np.argsort(gates, kind="stable")
-            lanes = _at(np.repeat(texts * _GATES, sizes) + gates, order)
-            inputs, signs, starts = self._predict(stream, _at(places, order), _at(depths, order))
-            firsts, _ = equal_runs(lanes)
-            learner.code_and_learn(inputs, signs, lanes[firsts], starts[firsts])
-            done += block
-        return learner.nats / np.log(2)
-
-    def _predict(self, stream: ByteStream, places: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For the decisions of these bytes: each predictor's table entry, the bit as a sign, and each byte's first."""
-        symbols = self._code.symbols(stream.triples(places))
-        steps, byte, starts = self._code.decisions(symbols)
-        decisions = np.arange(len(byte))
-        inputs = np.empty((PREDICTORS, len(byte)), np.float32)
-        for row, events in zip(inputs, stream.events(places, depths, symbols)):
-            cells = _at(_at(self._bounds, self._index.places(events)) - starts, byte)
-            cells += decisions
-            row[:] = _at(self._odds, cells)
-        return inputs, ((steps & 1) * 2 - 1).astype(np.float32), starts
-
-
-class _EventIndex:
-    """Finds events among distinct ones. Those that lose their slot to another go on to a further, smaller table."""
-
-    def __init__(self, events: np.ndarray):
-        self._events, self._tables = events, []
-        left = np.arange(len(events), dtype=np.int32)
-        while len(left) or not self._tables:
-            self._tables.append(table := _zeros(2 << len(left).bit_length(), np.int32))
-            slots = self._slots(_at(events, left), len(self._tables) - 1)
-            table[slots] = left
-            left = left[_at(table, slots) != left]
-
-    def places(self, wanted: np.ndarray, level: int = 0) -> np.ndarray:
-        """The place of each wanted event. All of them must be there."""
-        places = _at(self._tables[level], self._slots(wanted, level))
-        if len(missed := np.flatnonzero(_at(self._events, places) != wanted)):
-            places[missed] = self.places(wanted[missed], level + 1)
-        return places
-
-    def _slots(self, events: np.ndarray, level: int) -> np.ndarray:
-        slots = events * np.uint64(pow(int(GOLDEN), level + 1, 1 << 64))
-        slots >>= np.uint64(65 - len(self._tables[level]).bit_length())
-        return slots.view(np.int64)
+    words: pa.Array
+    tokens: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of_texts(cls, texts: pa.Array) -> Lot:
+        split = Words(texts)
+        coded = split.column().dictionary_encode()
+        words = pa.concat_arrays([pc.binary_join_element_wise(coded.dictionary, b"", b" "), pa.array([b"\n"])])
+        tokens = np.insert(coded.indices.to_numpy(), split.bounds[1:], len(words) - 1)
+        return cls(words, tokens, bounds_of(split.counts + 1))
+
+    def triples(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each byte of the words below the two before it, and the words' bounds."""
+        data, bounds = unpack(self.words)
+        return _runs_of_bytes(data, 3), bounds
+
+    def spelled(self, code: ByteCode) -> Paths:
+        """The decisions of each word."""
+        triples, word_bounds = self.triples()
+        bits, byte_bounds = code.encode(triples)
+        return Paths.of_bits(bits, byte_bounds[word_bounds])
+
+
+class Sightings(NamedTuple):
+    """A lot as one predictor sees it: runs of ``events`` between ``event_bounds``, and the run that comes at each place
+    of the texts, ``uses``, of which text ``t`` has those from ``text_bounds[t]``."""
+
+    events: np.ndarray
+    event_bounds: np.ndarray
+    uses: np.ndarray
+    text_bounds: np.ndarray
+
+
+def after_word_before(lot: Lot, code: ByteCode) -> Sightings:
+    """The context is the whole word before and all of this word so far."""
+    paths = lot.spelled(code)
+    contexts = _at(paths.hashes(), np.roll(lot.tokens, 1))
+    return Sightings(*paths.take(lot.tokens).events(contexts), np.arange(len(lot.tokens)), lot.bounds)
+
+
+def within_word(lot: Lot, code: ByteCode) -> Sightings:
+    """The context is all of the word so far. A word's last event therefore comes as often as the word does."""
+    return Sightings(*lot.spelled(code).events(np.zeros(len(lot.words), np.uint64)), lot.tokens, lot.bounds)
+
+
+def after_bytes(lot: Lot, code: ByteCode) -> Sightings:
+    """The context is the last four bytes. Spaces stand before a text."""
+    data, token_bounds = unpack(lot.words.take(lot.tokens))
+    runs, text_bounds = _runs_of_bytes(data, _ORDER + 1), token_bounds[lot.bounds]
+    for depth in range(_ORDER):
+        places, own = text_bounds[:-1][np.diff(text_bounds) > depth] + depth, (256 << 8 * depth) - 1
+        runs[places] = runs[places] & own | int.from_bytes(b" " * (_ORDER + 1)) & ~own
+    coded = pa.array(runs).dictionary_encode()
+    distinct = coded.dictionary.to_numpy()
+    paths = Paths.of_bits(*code.encode(distinct & 0xFFFFFF))
+    return Sightings(*paths.events(mix(distinct >> 8)), coded.indices.to_numpy(), text_bounds)
+
+
+PREDICTORS = (after_word_before, within_word, after_bytes)
+
+
+def code_lengths(lot: Lot, code: ByteCode, odds: Sequence[np.ndarray]) -> np.ndarray:
+    """The bits that each text takes, given each predictor's log-odds for every decision as it really went."""
+    triples, word_bounds = lot.triples()
+    bits, byte_bounds = code.encode(triples)
+    gates = np.repeat(GATE_OF_DEPTH.take(ranges(0, np.diff(word_bounds)), mode="clip"), np.diff(byte_bounds))
+    marks, token_bounds = unpack(pack(gates << 1 | bits, byte_bounds[word_bounds]).take(lot.tokens), np.int8)
+    bounds, lengths = token_bounds[lot.bounds], []
+    for first, texts in zip(*equal_runs(bounds[:-1] // _DECISIONS_AT_ONCE)):
+        some = bounds[first : first + texts + 1]
+        decisions = np.stack([column[some[0] : some[-1]] for column in (marks, *odds)])
+        lengths.append(_mixed(decisions, some[:-1] - some[0], np.diff(some)))
+    return np.concatenate(lengths)
+
+
+def _mixed(decisions: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Code some texts block by block. The first row of ``decisions`` is twice the gate plus the bit."""
+    learner, done = _Learner(len(sizes)), 0
+    while len(texts := np.flatnonzero(sizes > done)):
+        block = min(max(done, FIRST_BLOCK), LARGEST_BLOCK)
+        taken = (sizes[texts] - done).clip(max=block)
+        places = ranges(starts[texts] + done, taken)
+        # Nothing is learnt within a block, so its decisions can be ordered by gate, and under each by text.
+        gates = _at(decisions[0], places) >> 1
+        by_gate = [np.flatnonzero(gates == gate) for gate in range(_GATES)]
+        in_lane = np.concatenate([np.diff(np.searchsorted(own, bounds_of(taken))) for own in by_gate])
+        lanes = np.add.outer(np.arange(_GATES), texts * _GATES).ravel()
+        ordered = decisions.take(_at(places, np.concatenate(by_gate)), axis=1, mode="wrap")
+        signs = (ordered[0] & 1) * 2 - 1
+        inputs, filled = (ordered[1:] * signs).astype(np.float32), in_lane > 0
+        learner.code_and_learn(inputs, signs.astype(np.float32), lanes[filled], bounds_of(in_lane)[:-1][filled])
+        done += block
+    return learner.nats / np.log(2)
 
 
 class _Learner:
@@ -320,17 +196,17 @@ class _Learner:
 
     def __init__(self, texts: int):
         self.nats = np.zeros(texts)
-        self._weights = np.full((PREDICTORS, texts * _GATES), _FIRST_WEIGHT, np.float32)
+        self._weights = np.full((len(PREDICTORS), texts * _GATES), FIRST_WEIGHT, np.float32)
         self._corrections = np.zeros((texts, _MAP_BINS), np.float32)
-        self._seen = np.full(texts * _GATES, _PRIOR_DECISIONS)
+        self._seen = np.full(texts * _GATES, PRIOR_DECISIONS)
 
     def code_and_learn(self, inputs: np.ndarray, signs: np.ndarray, lanes: np.ndarray, starts: np.ndarray) -> None:
         """Charge a block of decisions, in which each of ``lanes`` has one run, to their texts, and then adapt."""
         sizes, texts = np.diff(starts, append=len(signs)), lanes // _GATES
-        mixed = np.einsum("pd,pd->d", np.repeat(self._weights[:, lanes] / _LOGIT_UNIT, sizes, axis=1), inputs)
-        mixed.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=mixed)
+        mixed = np.einsum("pd,pd->d", np.repeat(self._weights[:, lanes] / LOGIT_UNIT, sizes, axis=1), inputs)
+        mixed.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=mixed)
         bins = np.repeat(texts * _MAP_BINS, sizes)
-        bins += (mixed + np.float32(_LARGEST_LOGIT + 0.5)).astype(np.int32)
+        bins += (mixed + np.float32(LARGEST_LOGIT + 0.5)).astype(np.int32)
         mixed += _at(self._corrections, bins)
 
         # In place, the log-odds become those against the bit that came, then one over its probability, then the error.
@@ -340,22 +216,19 @@ class _Learner:
         np.add.at(self.nats, texts, np.add.reduceat(np.log(inverse), starts).astype(float))
         errors = np.subtract(signs, np.divide(signs, inverse, out=inverse), out=inverse)
 
-        self._seen[lanes] = np.minimum(self._seen[lanes] + sizes, 4 * (sizes + _PRIOR_DECISIONS))
-        gradients = np.add.reduceat(np.multiply(inputs, errors, out=inputs), starts, axis=1) / _LOGIT_UNIT
-        self._weights[:, lanes] += (_MIXER_RATE * gradients / self._seen[lanes]).clip(-_LARGEST_STEP, _LARGEST_STEP)
+        self._seen[lanes] = np.minimum(self._seen[lanes] + sizes, 4 * (sizes + PRIOR_DECISIONS))
+        gradients = np.add.reduceat(np.multiply(inputs, errors, out=inputs), starts, axis=1) / LOGIT_UNIT
+        self._weights[:, lanes] += (MIXER_RATE * gradients / self._seen[lanes]).clip(-LARGEST_STEP, LARGEST_STEP)
         surprises = np.bincount(bins, errors, self._corrections.size).reshape(-1, _MAP_BINS)
-        self._corrections += _MAP_RATE * surprises / self._seen.reshape(-1, _GATES).sum(axis=1, keepdims=True)
+        self._corrections += MAP_RATE * surprises / self._seen.reshape(-1, _GATES).sum(axis=1, keepdims=True)
 
 
-def _symbols(events: np.ndarray) -> np.ndarray:
-    return (events & _SYMBOL_MASK).view(np.int64)
+def _runs_of_bytes(data: np.ndarray, length: int) -> np.ndarray:
+    """For each byte, the run of so many that ends in it, as a number. Spaces stand before the first."""
+    padded = np.concatenate([np.full(7, SPACE, np.uint8), data])
+    return np.ndarray(len(data), ">i8", padded, strides=1) & (1 << 8 * length) - 1
 
 
 def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """``values[places]`` for places that are known to exist, without the cost of checking them."""
     return values.take(places, mode="wrap")
-
-
-def _zeros(size: int, dtype: type) -> np.ndarray:
-    """``np.zeros`` would ask for huge pages, which virtual machines can be very slow to provide."""
-    return np.frombuffer(bytearray(size * np.dtype(dtype).itemsize), dtype)

@@ -1,298 +1,190 @@
 """Language-model scores: a context-mixing model of bytes, beside a unigram model of words as a baseline.
 
-Both learn from every training document, and both keep their counts in tables that grow with the corpus and are joined.
-The mixing model (see ``footfall.llm.context_mixing``) has counts of its own for every context, in *shards* that each
-hold a range of hashes. Texts are scored in *lots*: a lot asks the shards for the log-odds of its distinct events, and
-is coded with their answers. A larger corpus has more shards and lots, not larger ones. Only the byte code and a cache
-of frequent words, both of bounded size, are broadcast.
-
-Words are identified by 64-bit hashes.
+Both learn from every training document, and what they count grows with the corpus. The texts are stored once, in *lots*
+of bounded size. For each predictor of the mixing model (see ``footfall.llm.context_mixing``), every lot sends its
+distinct events with their counts in its training texts, and gets back their odds in the whole corpus (see
+``footfall.llm.context_counts``). Learning and asking are thus one exchange, and no table of all contexts is ever
+stored. Only the byte code, which has a fixed size, is broadcast.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import bounds_of, equal_runs, pack, run_sums, slices, unpack
-from footfall.llm.context_mixing import (
-    ANY_BYTE,
-    ByteCode,
-    ByteStream,
-    EventCounts,
-    MixingModel,
-    count_events,
-    distinct_events,
-)
-from footfall.llm.corpus import corpus_for_python, python_job
-from footfall.llm.words import Words
-from footfall.operators.skew import lookup
-from footfall.runtime import materialize
-
-SHARE_BYTES = 2 << 20
-
-_EVENTS_PER_ROW = 1 << 12
-# What a text weighs besides its bytes, which bounds the number of texts in a lot.
-_TEXT_WEIGHT = 32
-_WORDS_AT_ONCE = 1 << 22
-_CONTEXT_COLUMNS = "shard long, events binary, counts binary"
+from footfall.llm.arrays import pack, run_sums, slices, unpack
+from footfall.llm.context_counts import QUESTION_COLUMNS, Tally, answer, deflate, inflate, read_answers
+from footfall.llm.context_mixing import ANY_BYTE, PREDICTORS, ByteCode, Lot, code_lengths, within_word
+from footfall.llm.corpus import named, one_row_per_id, python_job
+from footfall.llm.words import SPACE
+from footfall.runtime import materialize, spread
 
+LOT_BYTES = 4 << 20
+FAN_IN = 512
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """``vocabulary`` has each ``word`` with its ``count``. Every training document adds one end token to them.
-
-    ``contexts`` has compressed runs of ``events`` and their ``counts``, each run with its ``shard`` out of ``shards``.
-    """
-
-    vocabulary: DataFrame
-    documents: int
-    tokens: int
-    distinct_tokens: int
-    code: ByteCode
-    contexts: DataFrame
-    shards: int
-
-
-def train_language_model(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shard_bytes: int = SHARE_BYTES
-) -> LanguageModel:
-    """Learn from all of ``docs``; there may be none.
-
-    There is a shard for every ``shard_bytes`` of text, which bounds a task's memory and never changes a score.
-    """
-    spark = docs.sparkSession
-    texts = corpus_for_python(docs, id_col, text_col)
-    with python_job(spark) as keep:
-        found = texts.select("text").mapInArrow(_count_words_and_triples, "is_triple boolean, key long, count long")
-        counted = keep(found.groupBy("is_triple", "key").agg(F.expr("sum(count) AS count")))
-        vocabulary = counted.where("NOT is_triple").selectExpr("key AS word", "count")
-        words, distinct = vocabulary.agg(F.expr("nvl(sum(count), 0)"), F.count("*")).first()
-        code = _byte_code(counted.where("is_triple"))
-
-        shards = 1 + counted.where("is_triple").agg(F.expr("nvl(sum(count), 0)")).first()[0] // shard_bytes
-        count = partial(_count_contexts, code=spark.sparkContext.broadcast(code), shards=shards)
-        parts = texts.select("text").mapInArrow(count, _CONTEXT_COLUMNS)
-        contexts = keep(_dealt(parts, shards, "shard").applyInArrow(_add_counts, _CONTEXT_COLUMNS))
-        documents = texts.count()
-    return LanguageModel(vocabulary, documents, words + documents, distinct + bool(documents), code, contexts, shards)
+_LOT_COLUMNS = "source long, doc_ids array<long>, training array<boolean>, words binary, tokens binary"
+_SCORE_COLUMNS = (
+    "doc_id long, training boolean, n_tokens long, n_known long, log_counts double, shares double, bytes long, "
+    "bits double"
+)
+# Lots meet their answers in so many turns, so that only a part of both is ever on disk twice.
+_TURNS = 4
 
 
 def score_texts(
-    docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", lot_bytes: int = SHARE_BYTES
+    docs: DataFrame,
+    is_training: Column,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    lot_bytes: int = LOT_BYTES,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
-    """Per document: ``doc_id, n_tokens, n_known, base_score, score, bits_per_byte``.
+    """Learn from the documents for which ``is_training`` is true, of which there may be none, and score all.
 
-    Tokens are the words between ASCII white space, with A-Z lower-cased, and then an end; ``n_known`` of them occur
-    in training. ``base_score`` is their log10 probability as unigrams with half a count added, and ``score`` that of
-    their bytes under the mixing model. A null or blank text is the end alone; for other odd rows see
-    ``footfall.llm.corpus``. ``lot_bytes`` bounds a task's memory and never changes a score.
+    Per document: ``doc_id, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte``. Tokens are the words
+    between ASCII white space, with A-Z lower-cased, and then an end; ``n_known`` of them occur in training.
+    ``base_score`` is their log10 probability as unigrams with half a count added, and ``score`` that of their bytes
+    under the mixing model. A null or blank text is the end alone; for other odd rows see ``footfall.llm.corpus``.
+    ``lot_bytes`` and ``fan_in`` bound a task's memory and its partners, and never change a score.
     """
+    if fan_in < 2:
+        raise ValueError("fan_in must be at least 2")
     spark = docs.sparkSession
+    texts = docs.select(
+        named(id_col).cast("long").alias("doc_id"),
+        F.coalesce(named(text_col).cast("string"), F.lit("")).alias("text"),
+        is_training.eqNullSafe(True).alias("training"),
+    )
     with python_job(spark) as keep:
-        cache = _frequent_words(model.vocabulary, min(1 << 20, 1 << (4 * model.distinct_tokens).bit_length()))
-        code, cache = map(spark.sparkContext.broadcast, (model.code, cache))
-        texts = corpus_for_python(docs, id_col, text_col)
-        lots = 1 + (texts.agg(F.sum(F.octet_length("text") + _TEXT_WEIGHT)).first()[0] or 0) // lot_bytes
-        by_lot = _dealt(texts.withColumn("lot", F.expr(f"pmod(xxhash64(doc_id), {lots})")), lots, "lot")
-        answers = _dealt(materialize(_answers(by_lot, lots, model, code)), lots, "lot")
-        columns = "doc_id long, words long, known long, log_counts double, bytes long, bits double, others array<long>"
-        scored = materialize(
-            by_lot.cogroup(answers).applyInArrow(
-                lambda lot, answered: pa.Table.from_batches(_score(lot, answered, code.value, *cache.value)), columns
-            )
-        )
-
-        found = lookup(scored.selectExpr("doc_id", "explode(others) AS word"), model.vocabulary, "word")
-        rest = found.groupBy("doc_id").agg(F.expr("count(*) AS more"), F.expr("sum(log10(2 * count + 1)) AS more_logs"))
-        # With c for its count, a token has the probability (2c + 1) / (2N + V + 1).
-        denominator = 2 * model.tokens + model.distinct_tokens + 1
-        numerators = f"log_counts + nvl(more_logs, 0) + log10({2 * model.documents + 1})"
-        return keep(
-            scored.join(rest, "doc_id", "left").selectExpr(
-                "doc_id",
-                "words + 1 AS n_tokens",
-                f"known + nvl(more, 0) + {min(model.documents, 1)} AS n_known",
-                f"{numerators} - (words + 1) * log10({denominator}) AS base_score",
-                f"-bits * {math.log10(2)}D AS score",
-                "bits / bytes AS bits_per_byte",
+        lots = materialize(spread(one_row_per_id(texts)).mapInArrow(partial(_to_lots, lot_bytes), _LOT_COLUMNS))
+        code, sources = spark.sparkContext.broadcast(_byte_code(lots)), max(1, lots.count())
+
+        def answers_for(predictor: int) -> DataFrame:
+            def ask(owners: int) -> DataFrame:
+                return lots.mapInArrow(partial(_ask, code, predictor, owners), QUESTION_COLUMNS)
+
+            rows = answer(ask, sources, fan_in, with_counts=PREDICTORS[predictor] is within_word)
+            return materialize(rows).withColumn("predictor", F.lit(predictor))
+
+        def scores_of(turn: int) -> DataFrame:
+            own, theirs = (
+                rows.where(f"pmod(xxhash64(source), {_TURNS}) = {turn}")
+                .repartition(1 + sources // _TURNS, "source")
+                .groupBy("source")
+                for rows in (lots, answers)
             )
-        )
-
+            together = own.cogroup(theirs)
+            return materialize(together.applyInArrow(lambda lot, got: _score(code, lot, got), _SCORE_COLUMNS))
+
+        answers = reduce(DataFrame.union, map(answers_for, range(len(PREDICTORS))))
+        return keep(_with_totals(reduce(DataFrame.union, map(scores_of, range(_TURNS)))))
+
+
+def _with_totals(scored: DataFrame) -> DataFrame:
+    """The training occurrences of a token have shares of one over their number, so all shares count distinct tokens."""
+    totals = F.expr("nvl(sum(n_tokens), 0)"), F.expr("bigint(round(nvl(sum(shares), 0)))")
+    tokens, distinct = scored.where("training").agg(*totals).first()
+    # With c for its count, a token has the probability (2c + 1) / (2N + V + 1).
+    return scored.selectExpr(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        f"{tokens}L AS train_tokens",
+        f"log_counts - n_tokens * log10({2 * tokens + distinct + 1}) AS base_score",
+        f"-bits * {math.log10(2)}D AS score",
+        "bits / bytes AS bits_per_byte",
+    )
 
-def _count_words_and_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's counts of words, and of the runs of three bytes from which the byte code is made."""
 
-    def counted(is_triple: bool, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"is_triple": np.full(len(keys), is_triple), "key": keys, "count": counts})
+def _to_lots(lot_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per lot, whose ``source`` is the id of its first text."""
 
-    def counted_words(hashes: list[np.ndarray]) -> pa.RecordBatch:
-        ordered = np.concatenate(hashes).view(np.int64)
-        hashes.clear()
-        ordered.sort()
-        first, counts = equal_runs(ordered)
-        return counted(False, ordered[first], counts)
+    def stored(rows: pa.RecordBatch) -> pa.RecordBatch:
+        lot = Lot.of_texts(rows["text"])
+        listed = [pa.ListArray.from_arrays([0, len(rows)], rows[name]) for name in ("doc_id", "training")]
+        columns = [rows["doc_id"][:1], *listed, [deflate(unpack(lot.words)[0])], [deflate(lot.tokens)]]
+        return pa.record_batch(columns, ["source", "doc_ids", "training", "words", "tokens"])
 
     waiting = []
-    for batch in slices(batches, 1 << 19):
-        words = Words(batch["text"])
-        waiting.append(words.hashes())
-        yield counted(True, *ByteStream(words, waiting[-1]).triple_counts())
-        if sum(map(len, waiting)) >= _WORDS_AT_ONCE:
-            yield counted_words(waiting)
+    for rows in slices(batches, max(1, lot_bytes // 16)):
+        waiting.append(rows)
+        if sum(each.nbytes for each in waiting) >= lot_bytes:
+            yield stored(pa.concat_batches(waiting))
+            waiting = []
     if waiting:
-        yield counted_words(waiting)
-
-
-def _byte_code(triples: DataFrame) -> ByteCode:
-    """The code for all runs of three bytes. Spark adds them up per code tree and byte, of which there are few."""
-
-    def totals(key: Column) -> list[np.ndarray]:
-        return [column.to_numpy() for column in triples.groupBy(key).sum("count").toArrow().columns]
-
-    key, pair = F.col("key"), F.shiftright("key", 8)
-    has_own_tree = pair.isin(ByteCode.frequent_pairs(*totals(pair)).tolist())
-    return ByteCode.huffman(*totals(F.when(has_own_tree, key).otherwise(key.bitwiseOR(ANY_BYTE << 16)).alias("triple")))
+        yield stored(pa.concat_batches(waiting))
 
 
-def _dealt(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
-    """Group rows with about one task per group."""
-    return rows.repartition(groups, *keys).groupBy(*keys)
+def _read_lot(rows: pa.RecordBatch | pa.Table, row: int) -> tuple[Lot, np.ndarray]:
+    """A stored lot, and which of its texts are for training."""
+    data, tokens = inflate(rows["words"][row]), inflate(rows["tokens"][row]).astype(np.int64)
+    words = pack(data, np.concatenate([[0], np.flatnonzero(data == SPACE) + 1, [len(data)]]))
+    lot = Lot(words, tokens, np.append(0, np.flatnonzero(tokens == len(words) - 1) + 1))
+    return lot, rows["training"][row].values.to_numpy(zero_copy_only=False)
 
 
-def _streams(batches: Iterable[pa.RecordBatch]) -> Iterator[ByteStream]:
-    for batch in slices(batches, 1 << 18):
-        words = Words(batch["text"])
-        yield ByteStream(words, words.hashes())
+def _each_lot(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Lot, np.ndarray]]:
+    return ((batch["source"][row].as_py(), *_read_lot(batch, row)) for batch in batches for row in range(len(batch)))
 
 
-def _by_shard(events: np.ndarray, shards: int) -> tuple[np.ndarray, list[slice]]:
-    """The shards that some ordered events fall into, and the run of each."""
-    homes = ((events >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
-    starts, sizes = equal_runs(homes)
-    return homes[starts], list(map(slice, starts, starts + sizes))
+def _training_counts(uses: np.ndarray, text_bounds: np.ndarray, training: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each element of some runs with these ``bounds``, how often the training texts use its run."""
+    in_training = uses[np.repeat(training, np.diff(text_bounds))]
+    return np.repeat(np.bincount(in_training, minlength=len(bounds) - 1), np.diff(bounds))
 
 
-def _compress(values: np.ndarray) -> bytes:
-    """64-bit integers as their number and their byte planes, of which the higher ones are nearly empty."""
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(values).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
-
-
-def _decompress(stored: pa.Scalar) -> np.ndarray:
-    data = stored.as_py()
-    planes = pa.decompress(data[4:], 8 * int.from_bytes(data[:4], "little"), "zstd")
-    return np.stack(np.frombuffer(planes, np.uint8).reshape(8, -1), axis=1).view("<u8").ravel()
-
-
-def _compress_events(events: np.ndarray) -> bytes:
-    """Ordered events are stored as the gaps between them."""
-    return _compress(np.diff(events, prepend=np.uint64(0)))
-
+def _byte_code(lots: DataFrame) -> ByteCode:
+    """The code for all runs of three bytes. Spark adds them up per code tree and byte, of which there are few."""
 
-def _decompress_events(stored: pa.Scalar) -> np.ndarray:
-    return _decompress(stored).cumsum()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, lot, training in _each_lot(batches):
+            runs, bounds = lot.triples()
+            coded = pa.array(runs).dictionary_encode()
+            counts = np.bincount(coded.indices, _training_counts(lot.tokens, lot.bounds, training, bounds))
+            yield pa.record_batch({"triple": coded.dictionary, "count": counts})
 
+    def totals(key: Column) -> list[np.ndarray]:
+        return [column.to_numpy() for column in triples.groupBy(key.alias("key")).sum("count").toArrow().columns]
 
-def _count_rows(counted: EventCounts, shards: np.ndarray, runs: list[slice]) -> dict:
-    return {
-        "shard": shards,
-        "events": [_compress_events(counted.events[run]) for run in runs],
-        "counts": [_compress(counted.counts[run]) for run in runs],
+    found = lots.mapInArrow(count, "triple long, count double")
+    triples = materialize(found.groupBy("triple").agg(F.sum("count").alias("count")))
+    triple, pair = F.col("triple"), F.shiftright("triple", 8)
+    has_own_tree = pair.isin(ByteCode.frequent_pairs(*totals(pair)).tolist())
+    return ByteCode.huffman(*totals(F.when(has_own_tree, triple).otherwise(triple.bitwiseOR(ANY_BYTE << 16))))
+
+
+def _ask(code: Broadcast, predictor: int, owners: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for source, lot, training in _each_lot(batches):
+        seen = PREDICTORS[predictor](lot, code.value)
+        counts = _training_counts(seen.uses, seen.text_bounds, training, seen.event_bounds)
+        yield from Tally.of(seen.events, counts).questions(source, owners).to_batches()
+
+
+def _score(code: Broadcast, rows: pa.Table, answers: pa.Table) -> pa.Table:
+    (lot, training), odds = _read_lot(rows, 0), []
+    for number, predictor in enumerate(PREDICTORS):
+        seen = predictor(lot, code.value)
+        events, places = np.unique(seen.events, return_inverse=True)
+        of_events, totals = read_answers(events, answers.filter(pc.equal(answers["predictor"], number)))
+        data, bounds = unpack(of_events.take(places))
+        odds.append(unpack(pack(data, bounds[seen.event_bounds]).take(seen.uses), np.int8)[0])
+        if predictor is within_word:
+            counts = totals[places[seen.event_bounds[1:] - 1]]
+
+    of_words = {
+        "n_known": counts.clip(max=1),
+        "log_counts": np.log10(2 * counts + 1),
+        "shares": 1 / counts.clip(min=1),
+        "bytes": np.diff(unpack(lot.words)[1]),
     }
-
-
-def read_counts(rows: pa.Table) -> EventCounts:
-    """The sum of some rows of a model's ``contexts``."""
-    return EventCounts.total(
-        EventCounts(_decompress_events(events), _decompress(counts).view(np.int64))
-        for events, counts in zip(rows["events"], rows["counts"])
-    )
-
-
-def _count_contexts(batches: Iterator[pa.RecordBatch], code: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
-    for counted in count_events(code.value, _streams(batches)):
-        yield pa.record_batch(_count_rows(counted, *_by_shard(counted.events, shards)))
-
-
-def _add_counts(rows: pa.Table) -> pa.Table:
-    total = read_counts(rows)
-    runs = [slice(start, start + _EVENTS_PER_ROW) for start in range(0, len(total.events), _EVENTS_PER_ROW)]
-    return pa.table(_count_rows(total, np.full(len(runs), rows["shard"][0].as_py()), runs))
-
-
-def _lot_events(lot: pa.Table, code: ByteCode) -> np.ndarray:
-    """A lot's distinct events. They do not depend on the order of its texts, so answers need not repeat them."""
-    return distinct_events(counted.events for counted in count_events(code, _streams(lot.to_batches())))
-
-
-def _answers(by_lot: GroupedData, lots: int, model: LanguageModel, code: Broadcast) -> DataFrame:
-    """Per ``lot`` and ``shard``, the ``odds`` of the lot's events in that shard."""
-    shards = model.shards
-
-    def ask(lot: pa.Table) -> pa.Table:
-        events = _lot_events(lot, code.value)
-        homes, runs = _by_shard(events, shards)
-        asked = [_compress_events(events[run]) for run in runs]
-        return pa.table({"lot": np.full(len(runs), lot["lot"][0].as_py()), "shard": homes, "events": asked})
-
-    def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
-        asked = list(map(_decompress_events, questions["events"]))
-        odds, bounds = unpack(read_counts(stored).predict(code.value, np.concatenate([np.empty(0, np.uint64), *asked])))
-        answered = pack(odds, bounds[bounds_of(np.fromiter(map(len, asked), np.int64))])
-        return pa.table({"lot": questions["lot"], "shard": questions["shard"], "odds": answered})
-
-    # A model that is asked about much more text than it learnt from answers in several copies.
-    copies = max(1, lots // shards)
-    questions = by_lot.applyInArrow(ask, "lot long, shard long, events binary")
-    sides = (
-        questions.withColumn("copy", F.col("lot") % copies),
-        model.contexts.withColumn("copy", F.expr(f"explode(sequence(0L, {copies - 1}L))")),
-    )
-    asking, knowing = (_dealt(side, shards * copies, "shard", "copy") for side in sides)
-    return asking.cogroup(knowing).applyInArrow(answer, "lot long, shard long, odds binary")
-
-
-def _frequent_words(vocabulary: DataFrame, slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent word for each value of a hash's low bits, and its count. All other words are joined."""
-    best = vocabulary.groupBy(F.expr(f"word & {slots - 1}")).agg(
-        F.expr("max_by(word, count) AS word"), F.expr("max(count) AS count")
-    )
-    found = best.select("word", "count").toArrow()
-    words, counts = np.zeros((2, slots), np.int64)
-    places = found["word"].to_numpy() & (slots - 1)
-    words[places], counts[places] = found["word"].to_numpy(), found["count"].to_numpy()
-    return words, counts
-
-
-def _score(
-    lot: pa.Table, answers: pa.Table, code: ByteCode, cached_words: np.ndarray, cached_counts: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    odds, _ = unpack(answers.sort_by("shard")["odds"], np.int8)
-    mixing = MixingModel(code, _lot_events(lot, code), odds)
-    for batch in slices(lot.to_batches(), 1 << 18):
-        words = Words(batch["text"])
-        hashes = words.hashes()
-        stream, signed = ByteStream(words, hashes), hashes.view(np.int64)
-        slots = signed & (len(cached_words) - 1)
-        counts = cached_counts[slots] * (cached_words[slots] == signed)
-        others = np.flatnonzero(counts == 0)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "words": words.counts,
-                "known": run_sums(counts.clip(max=1), words.bounds),
-                "log_counts": run_sums(np.log10(2 * counts + 1), words.bounds),
-                "bytes": stream.sizes,
-                "bits": mixing.code_lengths(stream),
-                "others": pa.ListArray.from_arrays(np.searchsorted(others, words.bounds), signed[others]),
-            }
-        )
+    sums = {name: run_sums(values[lot.tokens], lot.bounds) for name, values in of_words.items()}
+    texts = {"doc_id": rows["doc_ids"][0].values, "training": training, "n_tokens": np.diff(lot.bounds)}
+    return pa.table({**texts, **sums, "bits": code_lengths(lot, code.value, odds)})

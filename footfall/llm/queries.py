@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from footfall.llm import decontamination, jaccard_join, licenses, packing, warc
 from footfall.llm.corpus import read_corpus_table
 from footfall.llm.exact_dedup import exact_duplicates
-from footfall.llm.lm_scoring import score_texts, train_language_model
+from footfall.llm.lm_scoring import score_texts
 from footfall.llm.pii import find_personal_data
 from footfall.llm.pii_candidates import BASE_KINDS
 from footfall.llm.resampling import Features, importance_weights, resample
@@ -40,18 +40,8 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def lm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under models that learn from four fifths of them; the others are held out."""
-    docs = read_corpus_table(spark, folder, "documents")
-    model = train_language_model(docs.where(~in_fold(1)))
-    return score_texts(docs, model).select(
-        "doc_id",
-        in_fold(1).alias("held_out"),
-        "n_tokens",
-        "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        "base_score",
-        "score",
-        "bits_per_byte",
-    )
+    scores = score_texts(read_corpus_table(spark, folder, "documents"), is_training=~in_fold(1))
+    return scores.select("doc_id", in_fold(1).alias("held_out"), *scores.columns[1:])
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

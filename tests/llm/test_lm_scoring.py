@@ -1,4 +1,4 @@
-"""The unigram baseline against a plain count, and the laws that the mixing model must obey."""
+"""The unigram baseline against a plain count, and the mixing model against a plain one that goes bit by bit."""
 
 from __future__ import annotations
 
@@ -9,55 +9,100 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from footfall.llm import context_mixing as mixing
 from footfall.llm import queries
-from footfall.llm.arrays import unpack
-from footfall.llm.context_mixing import (
-    PREDICTORS,
-    ByteCode,
-    ByteStream,
-    EventCounts,
-    MixingModel,
-    count_events,
-    log_odds,
-)
-from footfall.llm.lm_scoring import read_counts, score_texts, train_language_model
-from footfall.llm.words import Words
+from footfall.llm.arrays import ranges, unpack
+from footfall.llm.context_counts import LOGIT_UNIT, Tally
+from footfall.llm.context_mixing import PREDICTORS, ByteCode, Lot
+from footfall.llm.lm_scoring import score_texts
 from tests.llm import plain
-from tests.llm.samples import frame, read_texts, rows
+from tests.llm.samples import frame, odd_texts, prose, read_texts, rows
+
+
+class PlainModel:
+    """Counts under the contexts themselves, not their hashes, and mixes one decision at a time."""
+
+    def __init__(self, training):
+        triples = Counter(int.from_bytes(history[-3:]) for text in training for history, _, _ in self.bytes_of(text))
+        self.code = ByteCode.huffman(*np.array(list(triples.items())).T)
+        decisions = (decision for text in training for decision in self.decisions(text))
+        self.seen = Counter((context, bit) for contexts, _, bit in decisions for context in contexts)
+
+    @staticmethod
+    def bytes_of(text):
+        history, before = b" " * 5, None
+        for word in [*(word + b" " for word in (text or "").encode().lower().split()), b"\n"]:
+            for depth, byte in enumerate(word):
+                history = history[1:] + bytes([byte])
+                yield history, word[:depth], before
+            before = word
+
+    def decisions(self, text):
+        for history, so_far, before in self.bytes_of(text):
+            path = self.code.bits[self.code.trees[int.from_bytes(history[2:4])] << 8 | history[4]].as_py()
+            for depth, bit in enumerate(path):
+                contexts = ("pair", before, so_far), ("word", so_far), ("bytes", history[:4])
+                yield [(each, path[:depth]) for each in contexts], mixing.GATE_OF_DEPTH[min(len(so_far), 4)], bit
+
+    def odds(self, context):
+        exact = math.log((self.seen[context, 1] + 0.4) / (self.seen[context, 0] + 0.4))
+        return max(-127, min(127, round(exact * LOGIT_UNIT))) / LOGIT_UNIT
+
+    def bits(self, text):
+        decisions, top = list(self.decisions(text)), mixing.LARGEST_LOGIT
+        weights, corrections = np.full((3, 3), mixing.FIRST_WEIGHT), np.zeros(2 * top + 1)
+        seen, total, done = np.full(3, mixing.PRIOR_DECISIONS), 0.0, 0
+        while done < len(decisions):
+            block = decisions[done : done + min(max(done, mixing.FIRST_BLOCK), mixing.LARGEST_BLOCK)]
+            gradients, surprises, sizes = np.zeros((3, 3)), np.zeros_like(corrections), np.zeros(3, int)
+            for contexts, gate, bit in block:
+                inputs = np.array(list(map(self.odds, contexts)))
+                mixed = max(-top, min(top, weights[gate] @ inputs))
+                of_one = 1 / (1 + math.exp(-mixed - corrections[int(mixed + top + 0.5)]))
+                total -= math.log2(of_one if bit else 1 - of_one)
+                gradients[gate] += inputs * (bit - of_one)
+                surprises[int(mixed + top + 0.5)] += bit - of_one
+                sizes[gate] += 1
+            seen = np.where(sizes, np.minimum(seen + sizes, 4 * (sizes + mixing.PRIOR_DECISIONS)), seen)
+            steps = (mixing.MIXER_RATE * gradients / seen[:, None]).clip(-mixing.LARGEST_STEP, mixing.LARGEST_STEP)
+            weights += steps
+            corrections += mixing.MAP_RATE * surprises / seen.sum()
+            done += len(block)
+        return total
 
 
 @pytest.fixture(scope="module")
 def split(medium_tables):
     texts = read_texts(medium_tables)
-    return {doc_id: text for doc_id, text in texts.items() if doc_id % 10}, [
-        texts[doc_id] for doc_id in range(0, 1000, 10)
-    ]
+    return [text for doc_id, text in texts.items() if doc_id % 10], [texts[doc_id] for doc_id in range(0, 1000, 10)]
 
 
 @pytest.fixture(scope="module")
-def model(spark, split):
-    return train_language_model(frame(spark, split[0]), shard_bytes=1 << 18)
+def few(split):
+    return [*split[0][:50], "thisisaverylongword" * 30]
 
 
 @pytest.fixture(scope="module")
-def counted(model):
-    return read_counts(model.contexts.toArrow())
-
+def plain_model(few):
+    return PlainModel(few)
 
-@pytest.fixture(scope="module")
-def code_lengths(model, counted):
-    def in_one_process(texts):
-        events = EventCounts.total(count_events(model.code, [texts])).events
-        odds, _ = unpack(counted.predict(model.code, events), np.int8)
-        return MixingModel(model.code, events, odds).code_lengths(texts)
 
-    return in_one_process
+def bits_of(spark, training, texts, **settings):
+    docs = frame(spark, enumerate([*training, *texts], start=-len(training)))
+    scored = score_texts(docs, F.col("doc_id") < 0, **settings).where("doc_id >= 0")
+    return np.array([score for _, score in rows(scored, "doc_id", "score")]) / -math.log10(2)
 
 
-def stream(texts):
-    words = Words(pa.array(texts))
-    return ByteStream(words, words.hashes())
+def odds_in_one_process(code, training, texts):
+    lot = Lot.of_texts(pa.array([*training, *texts]))
+    for predictor in PREDICTORS:
+        seen = predictor(lot, code)
+        learnt, asked = np.split(seen.uses, [seen.text_bounds[len(training)]])
+        sizes = np.diff(seen.event_bounds)
+        tally = Tally.of(seen.events, np.repeat(np.bincount(learnt, minlength=len(sizes)), sizes))
+        yield unpack(tally.odds().take(tally.places[ranges(seen.event_bounds[asked], sizes[asked])]), np.int8)[0]
 
 
 def test_query_matches_a_plain_unigram_model(spark, folder):
@@ -67,108 +112,67 @@ def test_query_matches_a_plain_unigram_model(spark, folder):
     assert all(-math.inf < row[6] < 0 < row[7] for row in found)
 
 
-def test_tables_added_up_in_spark_equal_one_count_of_everything(model, counted, split):
-    code, everything = model.code, stream(list(split[0].values()))
-    events, counts = EventCounts.total(count_events(code, [everything]))
-    triples, frequencies = everything.triple_counts()
-    assert code.lengths[events % (1 << 18)] @ counts == PREDICTORS * code.lengths[code.symbols(triples)] @ frequencies
-    assert np.array_equal(events, counted.events) and np.array_equal(counts, counted.counts)
-    assert model.contexts.select("shard").distinct().count() == model.shards > 1
-
+@pytest.mark.parametrize("settings", [{}, {"lot_bytes": 1 << 13, "fan_in": 4}])
+def test_scores_equal_those_of_a_plain_mixer_however_the_work_is_split(spark, split, few, plain_model, settings):
+    texts = [*split[1][:8], *few[-3:], "x" + few[-1], *(text for text in odd_texts().values() if len(text or "") < 200)]
+    assert bits_of(spark, few, texts, **settings) == pytest.approx(list(map(plain_model.bits, texts)), rel=1e-4)
 
-def test_every_context_has_its_own_odds_and_an_unseen_one_has_none(spark, split):
-    training, held_out = dict(list(split[0].items())[:60]), split[1][:10]
-    model = train_language_model(frame(spark, training), shard_bytes=1 << 15)
-    code, counted = model.code, read_counts(model.contexts.toArrow())
 
-    def decisions(text):
-        history, before = b"\n" * 8, None
-        for word in [*(word + b" " for word in text.encode().lower().split()), b"\n"]:
-            for depth, byte in enumerate(word):
-                symbol = code.trees[history[-2] << 8 | history[-1]] << 8 | byte
-                so_far = before is None, word[:depth]
-                for step in code.steps[code.starts[symbol] :][: code.lengths[symbol]].tolist():
-                    yield [("bytes", history[-4:]), ("word", so_far), (before, so_far)], step
-                history = history[1:] + bytes([byte])
-            before = word
-
-    seen = Counter((each, step) for text in training.values() for kinds, step in decisions(text) for each in kinds)
-    for text in held_out:
-        tallies = [[(seen[each, step & -2], seen[each, step | 1]) for each in kinds] for kinds, step in decisions(text)]
-        coded = stream([text])
-        places = np.concatenate(list(coded.places()))
-        events = coded.events(places, coded.depths(places), code.symbols(coded.triples(places)))
-        found, _ = unpack(counted.predict(code, events.ravel()), np.int8)
-        assert np.array_equal(found, log_odds(*np.array(tallies).T).ravel())
+def test_every_context_has_its_own_odds_and_an_unseen_one_has_none(split, few, plain_model):
+    decisions = [each for text in split[1][:10] for each in plain_model.decisions(text)]
+    for number, odds in enumerate(odds_in_one_process(plain_model.code, few, split[1][:10])):
+        expected = [plain_model.odds(contexts[number]) * (2 * bit - 1) for contexts, _, bit in decisions]
+        assert (odds / LOGIT_UNIT).tolist() == expected
 
 
 def test_texts_of_unseen_letters_are_not_told_apart_by_other_contexts(spark):
     # The training text is made up. It has no control characters, so these three get codes of the same length.
     rng = random.Random(0)
-    training = {n: " ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(2000)) for n in range(20)}
-    texts = {n: f"\x01{chr(byte)}\x01" for n, byte in enumerate((2, 3, 4))}
-    scored = score_texts(frame(spark, texts), train_language_model(frame(spark, training)))
-    scores = [score for (score,) in rows(scored, "score")]
-    assert scores == pytest.approx([scores[0]] * 3)
-
+    training = [" ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(2000)) for _ in range(20)]
+    bits = bits_of(spark, training, [f"\x01{chr(byte)}\x01" for byte in (2, 3, 4)])
+    assert bits == pytest.approx([bits[0]] * 3)
 
-@pytest.mark.parametrize("lot_bytes", [1 << 13, 1 << 30])
-def test_scores_from_shards_equal_those_of_one_process(spark, model, code_lengths, split, lot_bytes):
-    scored = score_texts(frame(spark, dict(enumerate(split[1]))), model, lot_bytes=lot_bytes)
-    expected = -math.log10(2) * code_lengths(stream(split[1]))
-    assert [score for _, score in rows(scored, "doc_id", "score")] == pytest.approx(expected)
 
-
-def test_held_out_text_is_cheaper_than_its_corruptions(code_lengths, split):
+def test_the_laws_of_a_language_model(spark, split):
     # The corrupted texts are made up for the test.
-    rng, texts = random.Random(0), split[1]
-    scrambled = ["".join(rng.sample(text, len(text))) for text in texts]
-    natural, noise = (
-        code_lengths(each).sum() / each.sizes.sum() for each in map(stream, (texts, scrambled))
-    )
-    assert natural < 3 and noise > 2 * natural
-
-
-def test_word_order_counts(code_lengths, split):
-    texts = [text for text in split[0].values() if len(text) > 1000][:40]
-    backwards = [" ".join(reversed(text.split())) for text in texts]
-    assert (code_lengths(stream(texts)) < code_lengths(stream(backwards))).all()
-
-
-def test_the_mixer_adapts_within_a_text(code_lengths, split, monkeypatch):
-    odd, held_out = stream(["thq erz " * 400]), stream(split[1])
-    adapting = [code_lengths(each).sum() for each in (odd, held_out)]
-    for rate in ("_MIXER_RATE", "_MAP_RATE"):
-        monkeypatch.setattr(f"footfall.llm.context_mixing.{rate}", 0.0)
-    frozen = [code_lengths(each).sum() for each in (odd, held_out)]
-    assert adapting[0] < 0.9 * frozen[0] and adapting[1] < 0.97 * frozen[1]
-
-
-def test_a_score_does_not_depend_on_other_texts(code_lengths, split):
-    texts = ["", *split[1][:8], "x"]
-    assert code_lengths(stream(texts)) == pytest.approx(
-        [code_lengths(stream([text]))[0] for text in texts]
-    )
-
-
-def test_probabilities_of_different_texts_add_up_to_at_most_one(code_lengths):
-    letters = ["", *"aeinrsth"]
-    texts = sorted({a + b + c for a in letters for b in letters for c in letters})
-    assert 0 < np.exp2(-code_lengths(stream(texts))).sum() < 1
-
-
-def test_the_byte_code_is_that_of_all_runs_of_three_bytes(model, split):
-    whole = ByteCode.huffman(*stream(list(split[0].values())).triple_counts())
-    assert all(map(np.array_equal, model.code, whole))
+    rng, letters, long = random.Random(0), ["", *"aeinrsth"], [text for text in split[0] if len(text) > 1000][:40]
+    groups = [
+        split[1],
+        ["".join(rng.sample(text, len(text))) for text in split[1]],
+        long,
+        [" ".join(reversed(text.split())) for text in long],
+        sorted({a + b + c for a in letters for b in letters for c in letters}),
+    ]
+    bits = bits_of(spark, split[0], [text for group in groups for text in group])
+    natural, scrambled, forwards, backwards, tiny = np.split(bits, np.cumsum(list(map(len, groups)))[:-1])
+    assert natural.sum() < 3 * sum(len(list(PlainModel.bytes_of(text))) for text in split[1])
+    assert scrambled.sum() > 2 * natural.sum()
+    assert (forwards < backwards).all()
+    assert 0 < np.exp2(-tiny).sum() < 1
+
+
+def test_the_mixer_adapts_within_a_text(split, monkeypatch):
+    training = Lot.of_texts(pa.array(split[0]))
+    triples, bounds = training.triples()
+    code = ByteCode.huffman(triples, np.repeat(np.bincount(training.tokens), np.diff(bounds)))
+    texts = ["thq erz " * 400, *split[1]]
+    lot, odds = Lot.of_texts(pa.array(texts)), list(odds_in_one_process(code, split[0], texts))
+    adapting = mixing.code_lengths(lot, code, odds)
+    for rate in ("MIXER_RATE", "MAP_RATE"):
+        monkeypatch.setattr(mixing, rate, 0.0)
+    frozen = mixing.code_lengths(lot, code, odds)
+    assert adapting[0] < 0.9 * frozen[0] and adapting[1:].sum() < 0.97 * frozen[1:].sum()
 
 
 def test_the_byte_code_is_complete():
     rng = np.random.default_rng(0)
     code = ByteCode.huffman(rng.integers(0, 1 << 24, 1 << 16), rng.zipf(1.5, 1 << 16))
-    assert np.exp2(-code.lengths.astype(float)).reshape(-1, 256).sum(axis=1) == pytest.approx(1)
+    assert np.exp2(-np.diff(unpack(code.bits)[1])).reshape(-1, 256).sum(axis=1) == pytest.approx(1)
 
 
-def test_a_model_without_training_text_knows_nothing(spark):
-    scored = score_texts(frame(spark, {1: "some words", 2: None}), train_language_model(frame(spark, {})))
-    assert rows(scored, "doc_id", "n_tokens", "n_known", "base_score") == [(1, 3, 0, 0.0), (2, 1, 0, 0.0)]
-    assert [bits for (bits,) in rows(scored, "bits_per_byte")] == pytest.approx([8, 8])
+def test_a_model_without_training_text_knows_nothing_and_reads_a_text_of_megabytes_whole(spark):
+    docs = frame(spark, {1: "some words", 2: None, 3: prose(random.Random(0), 300_000)}, "training", "source")
+    scored = score_texts(docs, F.lit(None), "training", "source", lot_bytes=1 << 16)
+    counts = rows(scored, "doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
+    assert counts == [(1, 3, 0, 0, 0.0), (2, 1, 0, 0, 0.0), (3, 300_001, 0, 0, 0.0)]
+    assert [bits for (bits,) in rows(scored.where("doc_id < 3"), "bits_per_byte")] == pytest.approx([8, 8])
