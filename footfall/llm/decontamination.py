@@ -2,8 +2,9 @@
 
 Of the k-grams inside each run of ``window`` words, the one with the least hash is kept as a fingerprint, the first
 on a tie. The choice depends on that run alone, so a run that a document and a benchmark item share gives both the
-same fingerprint at the same offset. Fingerprints are joined, and each hit is extended word by word in both
-directions. Every shared run of ``window`` words is found, and nothing else is reported, whatever the hashes are.
+same fingerprint. Fingerprints are joined, and each hit is extended in both directions, to every run of ``window``
+words that holds it. Those runs are compared with the benchmark's distinct ones, so a passage that many documents and
+many items share does not pair them up. Every shared run is found, and nothing else, whatever the hashes are.
 
 Fingerprints carry the words around them, so texts are never shuffled. A bit set of fixed size spares the join
 those fingerprints that are certainly in no item; a huge benchmark makes it less selective, but never wrong.
@@ -16,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import equal_runs, ranges, slices
@@ -29,11 +30,22 @@ _FINGERPRINT = "fingerprint long, span int, place long, context array<binary>"
 
 
 class Overlaps(NamedTuple):
-    """``sizes`` has every ``doc_id`` with its ``n_words``. ``spans`` has the longest stretches of a document that
-    one item's windows cover: ``doc_id, item_id, first_word, end_word``, from 0 and exclusive."""
+    """What documents share with a benchmark. Words are counted from 0, and ends are exclusive.
+
+    Attributes:
+        sizes: Every ``doc_id`` with its ``n_words``.
+        hits: Each place where a document has a window of the benchmark: ``doc_id, passage, first_word, end_word``.
+        windows: Each ``passage`` with every ``item_id`` that has it.
+    """
 
     sizes: DataFrame
-    spans: DataFrame
+    hits: DataFrame
+    windows: DataFrame
+
+    @property
+    def spans(self) -> DataFrame:
+        """``doc_id, item_id, first_word, end_word`` of the longest stretches that one item's windows cover."""
+        return _merge(lookup(self.hits, self.windows, "passage"), "doc_id", "item_id")
 
 
 def find_overlaps(
@@ -70,27 +82,42 @@ def find_overlaps(
             )
         )
         training = scanned.selectExpr("doc_id", "inline(fingerprints)")
-        wanted = tests.selectExpr("fingerprint", "span", "item_id", "context AS item_context").distinct()
-        extended = _extend(lookup(training, wanted, ["fingerprint", "span"]), winnower)
-        return Overlaps(keep(scanned.select("doc_id", "n_words")), keep(_merge(extended, "doc_id", "item_id")))
+        met = lookup(training, tests.select("fingerprint", "span").distinct(), ["fingerprint", "span"], "left_semi")
+        windows = keep(_extend(tests, winnower).select("passage", "item_id").distinct())
+        shared = lookup(_extend(met, winnower), windows.select("passage").distinct(), "passage", "left_semi")
+        hits = shared.select("doc_id", "passage", "first_word", "end_word").distinct()
+        return Overlaps(keep(scanned.select("doc_id", "n_words")), keep(hits), windows)
+
 
+def contamination(overlaps: Overlaps, **of_items: Column) -> DataFrame:
+    """Per document: ``doc_id``, ``n_words``, the ``n_hit`` words in any hit, the sorted ids of their ``items``
+    (without null), and whether it is ``contaminated``.
 
-def contamination(overlaps: Overlaps) -> DataFrame:
-    """Per document: ``doc_id``, ``n_words``, the ``n_hit`` words in any span, the sorted ids of their ``items``
-    (without null), and whether it is ``contaminated``."""
+    Items are listed once for each distinct set of passages. Expressions ``of_items`` are worked out there too, and
+    take the place of the list, which may be long.
+    """
+    of_items = of_items or {"items": F.col("items")}
     covered = Window.partitionBy("doc_id").orderBy("first_word").rowsBetween(Window.unboundedPreceding, -1)
     new_words = F.col("end_word") - F.greatest("first_word", F.max("end_word").over(covered))
-    totals = (
-        overlaps.spans.withColumn("new_words", F.greatest(new_words, F.lit(0)))
+    totals = materialize(
+        overlaps.hits.withColumn("new_words", F.greatest(new_words, F.lit(0)))
         .groupBy("doc_id")
-        .agg(F.expr("sum(new_words) AS n_hit"), F.expr("sort_array(collect_set(item_id)) AS items"))
+        .agg(F.expr("sum(new_words) AS n_hit"), F.expr("sort_array(collect_set(passage)) AS passages"))
+        .withColumn("passage_set", F.expr("sha2(array_join(passages, ','), 256)"))
     )
-    return overlaps.sizes.join(totals, "doc_id", "left").selectExpr(
-        "doc_id",
-        "n_words",
-        "nvl(n_hit, 0) AS n_hit",
-        "nvl(items, array()) AS items",
-        "n_hit IS NOT NULL AS contaminated",
+    # The documents without any hit share the empty set.
+    nothing = totals.sparkSession.sql("SELECT '', CAST(array() AS array<string>)")
+    sets = totals.select("passage_set", "passages").distinct().union(nothing)
+    members = sets.selectExpr("passage_set", "explode_outer(passages) AS passage")
+    listed = lookup(members, overlaps.windows, "passage", "left").groupBy("passage_set")
+    lists = listed.agg(F.expr("sort_array(collect_set(item_id)) AS items")).withColumns(of_items)
+    described = materialize(lists.select("passage_set", F.struct(*of_items).alias("found")))
+
+    hit = lookup(totals, described, "passage_set").select("doc_id", "n_hit", "found")
+    when_clean = described.where("passage_set = ''").select("found").scalar()
+    every = overlaps.sizes.join(hit, "doc_id", "left").withColumn("found", F.coalesce("found", when_clean))
+    return every.selectExpr(
+        "doc_id", "n_words", "nvl(n_hit, 0) AS n_hit", "found.*", "n_hit IS NOT NULL AS contaminated"
     )
 
 
@@ -168,21 +195,14 @@ def _bit_set(tests: DataFrame, filter_bits: int) -> np.ndarray:
     return cells
 
 
-def _extend(hits: DataFrame, winnower: _Winnower) -> DataFrame:
-    """Compare the words on both sides of each hit, and keep the matches that reach the length they must have."""
-
-    def agreeing(places: range) -> str:
-        stops = [f"if(context[{place}] = item_context[{place}], NULL, {count})" for count, place in enumerate(places)]
-        return f"coalesce({', '.join([*stops, str(len(places))])})"
-
-    lead = winnower.lead
-    return hits.selectExpr(
-        "doc_id",
-        "item_id",
-        "span",
-        f"place - {agreeing(range(lead - 1, -1, -1))} AS first_word",
-        f"place + {agreeing(range(lead, lead + winnower.window))} AS end_word",
-    ).where("end_word - first_word >= span")
+def _extend(fingerprints: DataFrame, winnower: _Winnower) -> DataFrame:
+    """Every run of ``span`` words around a fingerprint's gram: its ``passage``, ``first_word`` and ``end_word``."""
+    runs = fingerprints.selectExpr("*", f"explode(sequence(0, greatest(span - {winnower.k}, 0))) AS back")
+    words = f"CAST(slice(context, {winnower.lead + 1} - back, span) AS array<string>)"
+    is_whole = f"context[{winnower.lead} - back] IS NOT NULL AND context[{winnower.lead - 1} - back + span] IS NOT NULL"
+    return runs.where(is_whole).selectExpr(
+        "*", f"array_join({words}, ' ') AS passage", "place - back AS first_word", "place - back + span AS end_word"
+    )
 
 
 def _merge(spans: DataFrame, *by: str) -> DataFrame:

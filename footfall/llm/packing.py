@@ -20,7 +20,7 @@ from footfall.llm.arrays import bounds_of, owners_of, pack, ranges, slices, unpa
 from footfall.llm.corpus import corpus_for_python, python_job
 from footfall.llm.tokenizing import SharedTokenizer
 from footfall.operators.skew import lookup
-from footfall.runtime import materialize
+from footfall.runtime import materialize, ship_package
 
 WINDOW = 4096
 
@@ -102,6 +102,7 @@ def assemble_sequences(packed: DataFrame, pad_id: int, window: int = WINDOW) ->
             padded[ranges(padded_bounds[:-1], used)] = ids
             yield batch.drop_columns("ids").append_column("input_ids", pa.ListArray.from_arrays(padded_bounds, padded))
 
+    ship_package(packed.sparkSession.sparkContext)
     ordered = F.expr("sort_array(collect_list(struct(offset, doc_id, length, ids))) AS pieces")
     sequences = packed.groupBy("sequence_id").agg(ordered).selectExpr(
         "sequence_id",

@@ -91,13 +91,10 @@ def similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, how many of its words lie in ten-word passages of the benchmark, and of which items."""
     docs, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
-    return decontamination.contamination(decontamination.find_overlaps(docs, benchmark)).selectExpr(
-        "doc_id",
-        "n_words",
-        "n_hit",
-        "bigint(size(items)) AS n_items",
-        "sha2(array_join(sort_array(CAST(items AS array<string>)), ','), 256) AS items_sha256",
-        "contaminated",
+    return decontamination.contamination(
+        decontamination.find_overlaps(docs, benchmark),
+        n_items=F.expr("bigint(size(items))"),
+        items_sha256=F.expr("sha2(array_join(sort_array(CAST(items AS array<string>)), ','), 256)"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.llm import queries
 from footfall.llm.decontamination import contamination, find_overlaps
@@ -39,3 +40,11 @@ def test_hits_are_extended_to_whole_spans_and_nine_words_are_not_enough(spark):
     }
     overlaps = find_overlaps(frame(spark, texts), frame(spark, {7: " ".join(item)}, "item_id"))
     assert rows(overlaps.spans) == [(1, 7, 2, 30), (1, 7, 31, 41)]
+
+
+def test_a_passage_that_all_share_does_not_pair_documents_with_items(spark):
+    instruction = " ".join(f"w{n}" for n in range(12))
+    docs = frame(spark, {n: f"{instruction} document{n}" for n in range(1000)})
+    overlaps = find_overlaps(docs, frame(spark, {n: f"{instruction} item{n}" for n in range(500)}, "item_id"))
+    assert (overlaps.hits.count(), overlaps.windows.count()) == (3 * 1000, 4 * 500)
+    assert set(rows(contamination(overlaps, n_items=F.size("items")), "n_hit", "n_items")) == {(12, 500)}
