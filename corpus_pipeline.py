@@ -5,6 +5,8 @@ and ``benchmark`` tables. All but the last return the rows that they keep, with
 
 Null and empty texts are neither toxic, near copies nor contaminated, and they are exact copies of each other.
 Rows without a ``doc_id`` are dropped, and of rows that repeat one a single row stays (see ``footfall.llm.corpus``).
+Texts of any length are judged and packed whole. Of equal or linked texts the smallest id stays. Other columns may have
+any name and play no part, and an empty table stays empty with the usual columns.
 """
 
 from __future__ import annotations
@@ -38,7 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or a whole shorter item."""
-    return without(docs, find_overlaps(docs, read_corpus_table(spark, sf_dir, "benchmark")).spans)
+    return without(docs, find_overlaps(docs, read_corpus_table(spark, sf_dir, "benchmark")).hits)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
