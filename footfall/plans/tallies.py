@@ -19,7 +19,8 @@ class DayTally:
     """
 
     def __init__(self, by: str, days: Collection[date], **summands: str) -> None:
-        self._by, self._days, self._summands = by, sorted(set(days)) or [date.min], summands
+        # Even without days, some sum must be taken for its type to be known.
+        self._by, self._days, self._summands = by, sorted(set(days)) or [date(1970, 1, 1)], summands
         self._observation = Observation()
 
     def __call__(self, rows: DataFrame) -> DataFrame:
