@@ -23,7 +23,7 @@ from footfall.llm.arrays import bounds_of, equal_runs, mix, pack, ranges, run_su
 
 # Log-odds are stored in one byte, in these fractions.
 LOGIT_UNIT = 16
-QUESTION_COLUMNS = "source long, hashes long, events binary, counts binary"
+QUESTION_COLUMNS = "source long, hashes long, gaps binary, sizes binary, tails binary, counts binary"
 
 _ANSWER_COLUMNS = "source long, hashes long, odds binary, counts binary"
 _SPAN = 15
@@ -78,14 +78,24 @@ class Tally(NamedTuple):
         return cls(distinct, np.bincount(places, counts).astype(np.int64), places)
 
     def questions(self, source: int, owners: int) -> pa.Table:
-        """One row for each of so many equal ranges of hashes that has any events. They go as the gaps between them."""
+        """One row for each of so many equal ranges of hashes that has any events.
+
+        It has the ``gaps`` between the hashes of their contexts, and the ``sizes`` of those in events.
+        """
         homes = ((self.events >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)).view(np.int64)
-        starts, _ = equal_runs(homes)
-        hashes = self.events & ~_TAIL
-        gaps = np.diff(hashes, prepend=np.uint64(0))
-        gaps[starts] = hashes[starts]
-        sent = (list(map(deflate, np.split(each, starts[1:]))) for each in (gaps | self.events & _TAIL, self.counts))
-        return pa.table([np.full(len(starts), source), homes[starts], *sent], ["source", "hashes", "events", "counts"])
+        rows = []
+        for start, size in zip(*equal_runs(homes)):
+            events = self.events[start : start + size]
+            contexts = events >> np.uint64(_SPAN + 1)
+            firsts, sizes = equal_runs(contexts)
+            parts = {
+                "gaps": np.diff(contexts[firsts], prepend=np.uint64(0)),
+                "sizes": sizes,
+                "tails": events.astype(np.uint16),
+                "counts": self.counts[start : start + size],
+            }
+            rows.append({"source": source, "hashes": homes[start]} | dict(zip(parts, map(deflate, parts.values()))))
+        return pa.Table.from_pylist(rows)
 
     def odds(self) -> pa.Array:
         """For each event, the log-odds of each of its decisions going as it did. Whole contexts must be here."""
@@ -127,11 +137,14 @@ def answer(ask: Callable[[int], DataFrame], sources: int, fan_in: int, with_coun
         return placed.repartition(tasks, "node_group", "node_hashes").groupBy("node_group", "node_hashes")
 
     def reply(questions: pa.Table, from_above: pa.Table | None) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         tally, bounds = _merged(questions)
         odds, counts = (tally.odds(), tally.counts) if from_above is None else read_answers(tally.events, from_above)
-        data, event_bounds = unpack(odds.take(tally.places))
-        totals = np.split(counts[tally.places] if with_counts else counts[:0], bounds[1:-1])
-        replies = [list(map(deflate, each)) for each in (np.split(data, event_bounds[bounds[1:-1]]), totals)]
+        asked_for = np.split(tally.places, bounds[1:-1])
+        replies = (
+            [deflate(unpack(odds.take(places))[0]) for places in asked_for],
+            [deflate(counts[places] if with_counts else counts[:0]) for places in asked_for],
+        )
         return pa.table([questions["source"], questions["hashes"], *replies], ["source", "hashes", "odds", "counts"])
 
     def ask_above(finer: int) -> DataFrame:
@@ -177,9 +190,9 @@ def _lengths(events: np.ndarray) -> np.ndarray:
 
 def _merged(questions: pa.Table) -> tuple[Tally, np.ndarray]:
     """The tally of some questions, and the bounds of each one's events among those given."""
-    events = []
-    for stored in questions["events"]:
-        gaps = inflate(stored).astype(np.uint64, copy=False)
-        events.append((gaps & ~_TAIL).cumsum() | gaps & _TAIL)
+    events = [
+        np.repeat(gaps.cumsum(dtype=np.uint64) << np.uint64(_SPAN + 1), sizes) | tails
+        for gaps, sizes, tails in zip(*(map(inflate, questions[name]) for name in ("gaps", "sizes", "tails")))
+    ]
     counts = np.concatenate(list(map(inflate, questions["counts"])))
     return Tally.of(np.concatenate(events), counts), bounds_of(np.fromiter(map(len, events), np.int64))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -111,10 +112,22 @@ class Lot(NamedTuple):
         data, bounds = unpack(self.words)
         return _runs_of_bytes(data, 3), bounds
 
-    def spelled(self, code: ByteCode) -> Paths:
-        """The decisions of each word."""
-        triples, word_bounds = self.triples()
-        bits, byte_bounds = code.encode(triples)
+
+class CodedLot:
+    """A lot under a code. The decisions of its words are worked out once, if anything asks for them."""
+
+    def __init__(self, lot: Lot, code: ByteCode):
+        self.lot, self.code = lot, code
+
+    @cached_property
+    def spelling(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bits of all words, the bounds of each byte in those, and the bounds of each word in bytes."""
+        triples, word_bounds = self.lot.triples()
+        return *self.code.encode(triples), word_bounds
+
+    @cached_property
+    def paths(self) -> Paths:
+        bits, byte_bounds, word_bounds = self.spelling
         return Paths.of_bits(bits, byte_bounds[word_bounds])
 
 
@@ -128,38 +141,39 @@ class Sightings(NamedTuple):
     text_bounds: np.ndarray
 
 
-def after_word_before(lot: Lot, code: ByteCode) -> Sightings:
+def after_word_before(coded: CodedLot) -> Sightings:
     """The context is the whole word before and all of this word so far."""
-    paths = lot.spelled(code)
+    lot, paths = coded.lot, coded.paths
     contexts = _at(paths.hashes(), np.roll(lot.tokens, 1))
     return Sightings(*paths.take(lot.tokens).events(contexts), np.arange(len(lot.tokens)), lot.bounds)
 
 
-def within_word(lot: Lot, code: ByteCode) -> Sightings:
+def within_word(coded: CodedLot) -> Sightings:
     """The context is all of the word so far. A word's last event therefore comes as often as the word does."""
-    return Sightings(*lot.spelled(code).events(np.zeros(len(lot.words), np.uint64)), lot.tokens, lot.bounds)
+    lot = coded.lot
+    return Sightings(*coded.paths.events(np.zeros(len(lot.words), np.uint64)), lot.tokens, lot.bounds)
 
 
-def after_bytes(lot: Lot, code: ByteCode) -> Sightings:
+def after_bytes(coded: CodedLot) -> Sightings:
     """The context is the last four bytes. Spaces stand before a text."""
+    lot = coded.lot
     data, token_bounds = unpack(lot.words.take(lot.tokens))
     runs, text_bounds = _runs_of_bytes(data, _ORDER + 1), token_bounds[lot.bounds]
     for depth in range(_ORDER):
         places, own = text_bounds[:-1][np.diff(text_bounds) > depth] + depth, (256 << 8 * depth) - 1
         runs[places] = runs[places] & own | int.from_bytes(b" " * (_ORDER + 1)) & ~own
-    coded = pa.array(runs).dictionary_encode()
-    distinct = coded.dictionary.to_numpy()
-    paths = Paths.of_bits(*code.encode(distinct & 0xFFFFFF))
-    return Sightings(*paths.events(mix(distinct >> 8)), coded.indices.to_numpy(), text_bounds)
+    numbered = pa.array(runs).dictionary_encode()
+    distinct, uses = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
+    paths = Paths.of_bits(*coded.code.encode(distinct & 0xFFFFFF))
+    return Sightings(*paths.events(mix(distinct >> 8)), uses, text_bounds)
 
 
 PREDICTORS = (after_word_before, within_word, after_bytes)
 
 
-def code_lengths(lot: Lot, code: ByteCode, odds: Sequence[np.ndarray]) -> np.ndarray:
+def code_lengths(coded: CodedLot, odds: Sequence[np.ndarray]) -> np.ndarray:
     """The bits that each text takes, given each predictor's log-odds for every decision as it really went."""
-    triples, word_bounds = lot.triples()
-    bits, byte_bounds = code.encode(triples)
+    lot, (bits, byte_bounds, word_bounds) = coded.lot, coded.spelling
     gates = np.repeat(GATE_OF_DEPTH.take(ranges(0, np.diff(word_bounds)), mode="clip"), np.diff(byte_bounds))
     marks, token_bounds = unpack(pack(gates << 1 | bits, byte_bounds[word_bounds]).take(lot.tokens), np.int8)
     bounds, lengths = token_bounds[lot.bounds], []

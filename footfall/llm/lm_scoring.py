@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrays import pack, run_sums, slices, unpack
 from footfall.llm.context_counts import QUESTION_COLUMNS, Tally, answer, deflate, inflate, read_answers
-from footfall.llm.context_mixing import ANY_BYTE, PREDICTORS, ByteCode, Lot, code_lengths, within_word
+from footfall.llm.context_mixing import ANY_BYTE, PREDICTORS, ByteCode, CodedLot, Lot, code_lengths, within_word
 from footfall.llm.corpus import named, one_row_per_id, python_job
 from footfall.llm.words import SPACE
 from footfall.runtime import materialize, spread
@@ -35,8 +35,8 @@ _SCORE_COLUMNS = (
     "doc_id long, training boolean, n_tokens long, n_known long, log_counts double, shares double, bytes long, "
     "bits double"
 )
-# Lots meet their answers in so many turns, so that only a part of both is ever on disk twice.
-_TURNS = 4
+# Lots meet their answers in up to so many turns, so that only a part of both is ever on disk twice.
+_TURNS = 8
 
 
 def score_texts(
@@ -66,6 +66,7 @@ def score_texts(
     with python_job(spark) as keep:
         lots = materialize(spread(one_row_per_id(texts)).mapInArrow(partial(_to_lots, lot_bytes), _LOT_COLUMNS))
         code, sources = spark.sparkContext.broadcast(_byte_code(lots)), max(1, lots.count())
+        turns = min(_TURNS, -(-sources // spark.sparkContext.defaultParallelism))
 
         def answers_for(predictor: int) -> DataFrame:
             def ask(owners: int) -> DataFrame:
@@ -76,8 +77,8 @@ def score_texts(
 
         def scores_of(turn: int) -> DataFrame:
             own, theirs = (
-                rows.where(f"pmod(xxhash64(source), {_TURNS}) = {turn}")
-                .repartition(1 + sources // _TURNS, "source")
+                rows.where(f"pmod(xxhash64(source), {turns}) = {turn}")
+                .repartition(2 * sources // turns, "source")
                 .groupBy("source")
                 for rows in (lots, answers)
             )
@@ -85,7 +86,7 @@ def score_texts(
             return materialize(together.applyInArrow(lambda lot, got: _score(code, lot, got), _SCORE_COLUMNS))
 
         answers = reduce(DataFrame.union, map(answers_for, range(len(PREDICTORS))))
-        return keep(_with_totals(reduce(DataFrame.union, map(scores_of, range(_TURNS)))))
+        return keep(_with_totals(reduce(DataFrame.union, map(scores_of, range(turns)))))
 
 
 def _with_totals(scored: DataFrame) -> DataFrame:
@@ -125,6 +126,7 @@ def _to_lots(lot_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 def _read_lot(rows: pa.RecordBatch | pa.Table, row: int) -> tuple[Lot, np.ndarray]:
     """A stored lot, and which of its texts are for training."""
+    pa.default_memory_pool().release_unused()
     data, tokens = inflate(rows["words"][row]), inflate(rows["tokens"][row]).astype(np.int64)
     words = pack(data, np.concatenate([[0], np.flatnonzero(data == SPACE) + 1, [len(data)]]))
     lot = Lot(words, tokens, np.append(0, np.flatnonzero(tokens == len(words) - 1) + 1))
@@ -163,15 +165,16 @@ def _byte_code(lots: DataFrame) -> ByteCode:
 
 def _ask(code: Broadcast, predictor: int, owners: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for source, lot, training in _each_lot(batches):
-        seen = PREDICTORS[predictor](lot, code.value)
+        seen = PREDICTORS[predictor](CodedLot(lot, code.value))
         counts = _training_counts(seen.uses, seen.text_bounds, training, seen.event_bounds)
         yield from Tally.of(seen.events, counts).questions(source, owners).to_batches()
 
 
 def _score(code: Broadcast, rows: pa.Table, answers: pa.Table) -> pa.Table:
-    (lot, training), odds = _read_lot(rows, 0), []
+    lot, training = _read_lot(rows, 0)
+    coded, odds = CodedLot(lot, code.value), []
     for number, predictor in enumerate(PREDICTORS):
-        seen = predictor(lot, code.value)
+        seen = predictor(coded)
         events, places = np.unique(seen.events, return_inverse=True)
         of_events, totals = read_answers(events, answers.filter(pc.equal(answers["predictor"], number)))
         data, bounds = unpack(of_events.take(places))
@@ -187,4 +190,4 @@ def _score(code: Broadcast, rows: pa.Table, answers: pa.Table) -> pa.Table:
     }
     sums = {name: run_sums(values[lot.tokens], lot.bounds) for name, values in of_words.items()}
     texts = {"doc_id": rows["doc_ids"][0].values, "training": training, "n_tokens": np.diff(lot.bounds)}
-    return pa.table({**texts, **sums, "bits": code_lengths(lot, code.value, odds)})
+    return pa.table({**texts, **sums, "bits": code_lengths(coded, odds)})

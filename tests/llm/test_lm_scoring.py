@@ -15,7 +15,7 @@ from footfall.llm import context_mixing as mixing
 from footfall.llm import queries
 from footfall.llm.arrays import ranges, unpack
 from footfall.llm.context_counts import LOGIT_UNIT, Tally
-from footfall.llm.context_mixing import PREDICTORS, ByteCode, Lot
+from footfall.llm.context_mixing import PREDICTORS, ByteCode, CodedLot, Lot
 from footfall.llm.lm_scoring import score_texts
 from tests.llm import plain
 from tests.llm.samples import frame, odd_texts, prose, read_texts, rows
@@ -98,7 +98,7 @@ def bits_of(spark, training, texts, **settings):
 def odds_in_one_process(code, training, texts):
     lot = Lot.of_texts(pa.array([*training, *texts]))
     for predictor in PREDICTORS:
-        seen = predictor(lot, code)
+        seen = predictor(CodedLot(lot, code))
         learnt, asked = np.split(seen.uses, [seen.text_bounds[len(training)]])
         sizes = np.diff(seen.event_bounds)
         tally = Tally.of(seen.events, np.repeat(np.bincount(learnt, minlength=len(sizes)), sizes))
@@ -157,10 +157,10 @@ def test_the_mixer_adapts_within_a_text(split, monkeypatch):
     code = ByteCode.huffman(triples, np.repeat(np.bincount(training.tokens), np.diff(bounds)))
     texts = ["thq erz " * 400, *split[1]]
     lot, odds = Lot.of_texts(pa.array(texts)), list(odds_in_one_process(code, split[0], texts))
-    adapting = mixing.code_lengths(lot, code, odds)
+    adapting = mixing.code_lengths(CodedLot(lot, code), odds)
     for rate in ("MIXER_RATE", "MAP_RATE"):
         monkeypatch.setattr(mixing, rate, 0.0)
-    frozen = mixing.code_lengths(lot, code, odds)
+    frozen = mixing.code_lengths(CodedLot(lot, code), odds)
     assert adapting[0] < 0.9 * frozen[0] and adapting[1:].sum() < 0.97 * frozen[1:].sum()
 
 
