@@ -1,87 +1,208 @@
-"""The gap-weighted subsequence kernel of Lodhi et al. (JMLR 2, 2002) between words and a set of landmarks.
+"""The gap-weighted subsequence kernel of Lodhi et al. (JMLR 2, 2002) between sentences and a set of landmarks.
 
-A word, with a mark at both ends, is the bag of its subsequences of three characters, each weighted by ``DECAY`` for
-every character that it skips. An inserted character therefore weakens subsequences but does not destroy them. The
-kernel is the cosine of two such bags raised to ``DEGREE``, which sets near spellings apart from chance resemblance.
-The kernel between sentences is the sum over all pairs of their words.
+A string is the bag of all its subsequences of ``LENGTH`` characters, spaces included, each weighted by ``DECAY`` for
+every character that it skips. The kernel is the inner product of two such bags. A gap or an inserted character
+therefore weakens a subsequence but does not destroy it. A second term adds ``WORD_WEIGHT`` squared for every pair of
+equal words between spaces, which tells an insult from a harmless word with the same stem. Each term has its landmarks.
+
+Only the landmarks' bags are formed. Each of their subsequences is weighed in many sentences at once, at the places of
+its middle character: the weight of its first half up to there times that of its second half from there on. Subsequences
+share their halves, so the work grows more slowly than the number of landmarks.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 
-from footfall.llm.arrays import GOLDEN, bounds_of, equal_runs, owners_of, ranges
+from footfall.llm.arrays import bounds_of, equal_runs, find, mix, owners_of, ranges
+
+DECAY = 0.4
+LENGTH = 5
+WORD_WEIGHT = 1.5
+
+# Over this distance a weight decays to less than the rounding error of single precision.
+REACH = math.ceil(math.log(2.0**-24, DECAY)) + 1
+
+# What is left of a weight by the distance between two neighbours in a subsequence.
+_FADE = np.concatenate([[0], DECAY ** np.arange(REACH - 1), [0]]).astype(np.float32)
+_CHARACTERS_AT_ONCE = 1 << 18
+_MIDDLE = LENGTH // 2
+
+
+class Strings(NamedTuple):
+    """Stretches of one array of code points, which may overlap."""
+
+    characters: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, strings: Sequence[str]) -> Strings:
+        sizes = np.fromiter(map(len, strings), np.int64, len(strings))
+        return cls(np.frombuffer("".join(strings).encode("utf-32-le"), "<u4"), bounds_of(sizes)[:-1], sizes)
+
+    def spelled(self, number: int) -> str:
+        start = self.starts[number]
+        return self.characters[start : start + self.sizes[number]].tobytes().decode("utf-32-le")
+
+    def windows(self, size: int) -> tuple[Strings, np.ndarray]:
+        """Every stretch of this size, and the number of its string."""
+        counts = (self.sizes - size + 1).clip(min=0)
+        return Strings(self.characters, ranges(self.starts, counts), np.full(counts.sum(), size)), owners_of(counts)
 
-DECAY = 0.7
-MAX_SKIPPED = 3
-DEGREE = 3
+    def words(self) -> tuple[Strings, np.ndarray]:
+        """Every stretch from a space to the next, both included, and the number of its string."""
+        spaces = np.flatnonzero(self.characters == ord(" "))
+        firsts = np.searchsorted(spaces, self.starts)
+        counts = (np.searchsorted(spaces, self.starts + self.sizes) - firsts - 1).clip(min=0)
+        opening = ranges(firsts, counts)
+        return Strings(self.characters, spaces[opening], np.diff(spaces)[opening] + 1), owners_of(counts)
 
-_WORDS_AT_ONCE = 256
-_FEATURE_BITS, _LOOKUP_BITS = 48, 20
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each string."""
+        hashes, longer = np.zeros(len(self.sizes), np.uint64), np.arange(len(self.sizes))
+        for place in range(self.sizes.max(initial=0)):
+            longer = longer[self.sizes[longer] > place]
+            hashes[longer] = mix(hashes[longer] + self.characters[self.starts[longer] + place])
+        return hashes.view(np.int64)
 
 
 class Landmarks:
-    """Words against which the kernel is evaluated, with an inverted index of their subsequences."""
-
-    def __init__(self, words: Sequence[str]):
-        self.words = list(words)
-        owners, features, values = _subsequences(self.words)
-        order = np.argsort(features, kind="stable")
-        self._owners, self._features, self._values = owners[order], features[order], values[order]
-        slots = self._features >> (_FEATURE_BITS - _LOOKUP_BITS)
-        self._bounds = bounds_of(np.bincount(slots, minlength=1 << _LOOKUP_BITS)).astype(np.int32)
-
-    def kernel(self, words: Sequence[str]) -> np.ndarray:
-        """One row per word and one column per landmark."""
-        return np.concatenate([np.empty((0, len(self.words)), np.float32), *self._blocks(words)])
-
-    def apply(self, words: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
-        """``kernel(words) @ coefficients`` in bounded memory, each value independent of the other words."""
-        return np.concatenate(
-            [np.empty(0), *(np.einsum("wl,l->w", block, coefficients) for block in self._blocks(words))]
-        )
+    """What the kernel is evaluated against: short ``windows`` of text, then distinct ``words`` with their spaces."""
+
+    def __init__(self, windows: Sequence[str], words: Sequence[str] = ()):
+        self._word_hashes, numbers = np.unique(Strings.of(words).hashes(), return_index=True)
+        self._word_columns = len(windows) + numbers
+        bags = defaultdict(lambda: np.zeros(len(windows) + len(words)))
+        for number, window in enumerate(windows):
+            for places in combinations(range(len(window)), LENGTH):
+                skipped = places[-1] - places[0] + 1 - LENGTH
+                bags["".join(window[place] for place in places)][number] += DECAY**skipped
+        self._subsequences = list(bags)
+        self._bags = np.array(list(bags.values())).reshape(len(bags), len(windows) + len(words))
+
+    def kernel(self, strings: Strings) -> np.ndarray:
+        """One row per string and one column per landmark."""
+        values = np.zeros((len(strings.sizes), self._bags.shape[1]), np.float32)
+        np.add.at(values, self._equal_words(strings), WORD_WEIGHT**2)
+        for rows, index in self._indexed(strings):
+            for number, owners, weights in index.occurrences():
+                holders = np.flatnonzero(self._bags[number])
+                totals = np.bincount(owners, weights, rows.stop - rows.start)
+                values[rows, holders] += np.outer(totals, self._bags[number, holders])
+        return values
+
+    def apply(self, strings: Strings, coefficients: np.ndarray) -> np.ndarray:
+        """``kernel(strings) @ coefficients`` in bounded memory, each value independent of the other strings."""
+        values, factors = np.zeros(len(strings.sizes)), (self._bags * coefficients).sum(axis=1).tolist()
+        owners, columns = self._equal_words(strings)
+        np.add.at(values, owners, WORD_WEIGHT**2 * coefficients[columns])
+        for rows, index in self._indexed(strings):
+            by_middle = defaultdict(int)
+            for number, _, weights in index.occurrences():
+                by_middle[self._subsequences[number][_MIDDLE]] += factors[number] * weights
+            for middle in sorted(by_middle):
+                values[rows] += np.bincount(index.letters[middle].owners, by_middle[middle], rows.stop - rows.start)
+        return values
 
     def projection(self) -> np.ndarray:
         """The Nystrom map: the inverse square root of the landmarks' own kernel matrix, on its range."""
-        values, vectors = np.linalg.eigh(self.kernel(self.words).astype(np.float64))
-        return (vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])).astype(np.float32)
-
-    def _blocks(self, words: Sequence[str]) -> Iterator[np.ndarray]:
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[start : start + _WORDS_AT_ONCE]
-            owners, features, values = _subsequences(some)
-            slots = features >> (_FEATURE_BITS - _LOOKUP_BITS)
-            sizes = self._bounds[slots + 1] - self._bounds[slots]
-            theirs, ours = ranges(self._bounds[slots], sizes), owners_of(sizes)
-            products = values.take(ours) * self._values.take(theirs)
-            products *= features.take(ours) == self._features.take(theirs)
-            cosines = np.zeros(len(some) * len(self.words), np.float32)
-            np.add.at(cosines, (owners * len(self.words)).take(ours) + self._owners.take(theirs), products)
-            block = cosines.copy()
-            for _ in range(DEGREE - 1):
-                block *= cosines
-            yield block.reshape(len(some), len(self.words))
-
-
-def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words' bags as a sparse matrix with rows of unit length: word numbers, hashed subsequences and values."""
-    marked = "".join(f" {word} " for word in words)
-    characters = np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.uint64)
-    owners = owners_of(np.fromiter(map(len, words), np.int64, len(words)) + 2)
-    keys = []
-    for skipped in range(MAX_SKIPPED + 1):
-        last = skipped + 2
-        firsts = np.flatnonzero(owners[:-last] == owners[last:])
-        ends = characters[firsts] << np.uint64(42) | characters[firsts + last]
-        rest = owners[firsts] << _FEATURE_BITS + 3 | skipped
-        for middle in range(1, last):
-            hashed = (ends | characters[firsts + middle] << np.uint64(21)) * GOLDEN
-            hashed = (hashed ^ hashed >> np.uint64(32)) * GOLDEN
-            keys.append((hashed >> np.uint64(64 - _FEATURE_BITS)).view(np.int64) << 3 | rest)
-    ordered = np.sort(np.concatenate(keys))
-    starts, _ = equal_runs(ordered >> 3)
-    values = np.add.reduceat((DECAY ** np.arange(8)).take(ordered & 7), starts)
-    rows, features = ordered[starts] >> _FEATURE_BITS + 3, ordered[starts] >> 3 & (1 << _FEATURE_BITS) - 1
-    return rows, features, (values / np.sqrt(np.bincount(rows, values * values))[rows]).astype(np.float32)
+        own = self._bags.T @ self._bags
+        own[self._word_columns, self._word_columns] = WORD_WEIGHT**2
+        values, vectors = np.linalg.eigh(own)
+        return (vectors[:, values > 1e-8] / np.sqrt(values[values > 1e-8])).astype(np.float32)
+
+    def _equal_words(self, strings: Strings) -> tuple[np.ndarray, np.ndarray]:
+        """The string and the landmark of every word that is one."""
+        words, owners = strings.words()
+        numbers = find(self._word_hashes, words.hashes())
+        return owners[numbers >= 0], self._word_columns[numbers[numbers >= 0]]
+
+    def _indexed(self, strings: Strings) -> Iterator[tuple[slice, _Index]]:
+        for first, count in zip(*equal_runs(bounds_of(strings.sizes)[:-1] // _CHARACTERS_AT_ONCE)):
+            rows = slice(first, first + count)
+            characters = strings.characters[ranges(strings.starts[rows], strings.sizes[rows])]
+            yield rows, _Index(characters, owners_of(strings.sizes[rows]), self._subsequences)
+
+
+class _Letter:
+    """The occurrences of one character: their ``places``, their strings, and ``times`` that keep strings apart."""
+
+    def __init__(self, is_here: np.ndarray, owners: np.ndarray):
+        self.places = np.flatnonzero(is_here)
+        self.owners = owners[self.places]
+        self.times = self.places + REACH * self.owners
+        self._fades, shift = [], 1
+        while (fades := _FADE.take(self.times[shift:] - self.times[:-shift], mode="clip")).any():
+            self._fades.append((shift, DECAY * fades))
+            shift *= 2
+
+    def accumulate(self, weights: np.ndarray, forwards: bool) -> np.ndarray:
+        """To each occurrence's weight, add the faded weights of all earlier ones, or else of all later ones."""
+        for shift, fades in self._fades:
+            target, source = (weights[shift:], weights[:-shift]) if forwards else (weights[:-shift], weights[shift:])
+            target += source * fades
+        return weights
+
+
+class _Index:
+    """Where some subsequences occur in some strings.
+
+    A *half* is spelled from an end of a subsequence towards its middle, and is read forwards or backwards.
+    """
+
+    def __init__(self, characters: np.ndarray, owners: np.ndarray, subsequences: Sequence[str]):
+        letters = {letter: _Letter(characters == ord(letter), owners) for letter in set("".join(subsequences))}
+        self.letters = {letter: found for letter, found in letters.items() if len(found.places)}
+        self._size = len(characters)
+        self._halves = {
+            number: (spelled[: _MIDDLE + 1], spelled[_MIDDLE:][::-1])
+            for number, spelled in enumerate(subsequences)
+            if set(spelled) <= self.letters.keys()
+        }
+
+    def occurrences(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per subsequence: its number, and the string and its weight at each occurrence of its middle character."""
+        links, accumulated, ended = self._links(), {}, {}
+
+        def at_end(half: str, forwards: bool) -> np.ndarray:
+            if len(half) == 1:
+                return np.ones(len(self.letters[half].places), np.float32)
+            nearest, fades = links[half[-2:], forwards]
+            return accumulated[half[:-1], forwards].take(nearest, mode="clip") * fades
+
+        for number, halves in self._halves.items():
+            for half, forwards in zip(halves, (True, False)):
+                if (half, forwards) in ended:
+                    continue
+                for begun in (half[:size] for size in range(1, len(half))):
+                    if (begun, forwards) not in accumulated:
+                        last = self.letters[begun[-1]]
+                        accumulated[begun, forwards] = last.accumulate(at_end(begun, forwards), forwards)
+                ended[half, forwards] = at_end(half, forwards)
+            yield number, self.letters[halves[0][-1]].owners, ended[halves[0], True] * ended[halves[1], False]
+
+    def _links(self) -> dict[tuple[str, bool], tuple[np.ndarray, np.ndarray]]:
+        """For two neighbours in a half and each occurrence of the second: the nearest of the first, and its fade."""
+        following = defaultdict(set)
+        for halves in self._halves.values():
+            for half, forwards in zip(halves, (True, False)):
+                for first, second in zip(half, half[1:]):
+                    following[first].add((second, forwards))
+        links = {}
+        for first, seconds in following.items():
+            source = self.letters[first]
+            earlier = owners_of(np.diff(source.places, prepend=-1, append=self._size))
+            for second, forwards in seconds:
+                target = self.letters[second]
+                nearest = earlier.take(target.places, mode="clip") + (-1 if forwards else first == second)
+                times = source.times.take(nearest, mode="clip")
+                distances = target.times - times if forwards else times - target.times
+                links[first + second, forwards] = nearest, _FADE.take(distances, mode="clip")
+        return links

@@ -1,63 +1,59 @@
 """Toxicity scores from a support vector machine on sentences, with a string kernel and Nystrom landmarks.
 
-The kernel (see ``footfall.llm.string_kernel``) tolerates inserted characters. Letters that are spaced out, and
-punctuation inside a word, are closed up before it is applied. A sentence's decision value is a sum over its words,
-so scoring evaluates the kernel once per distinct word.
+The kernel (see ``footfall.llm.string_kernel``) is taken over all characters of a sentence. It sees word order, and
+insults that are split, run into other words or have characters inserted. The landmarks are windows and words of
+sentences. One function, ``ToxicityModel.decisions``, is fitted and applied, and all sentences enter a text's score.
 
 Labels may be given for single sentences or for whole documents. Every sentence of a clean text is a negative example,
-but a toxic text only promises one toxic sentence. So training alternates: Spark finds the sentences of each text
+but a toxic text only promises one toxic sentence. So training alternates: Spark finds the sentence of each text
 that the machine finds most toxic, and the machine is fitted again with those sentences under their texts' labels.
 """
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import bounds_of, equal_runs, owners_of, pack, ranges, run_sums, slices, unpack
+from footfall.llm.arrays import equal_runs, find, mix, slices
 from footfall.llm.corpus import corpus_for_python, named, python_job
 from footfall.llm.linear import fit_logistic, fit_svm, sigmoid
-from footfall.llm.string_kernel import Landmarks
-from footfall.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, WordMemo, Words, gram_hashes, resident
+from footfall.llm.sentences import split_sentences
+from footfall.llm.string_kernel import Landmarks, Strings
+from footfall.llm.words import Words, gram_hashes
 from footfall.runtime import materialize, spread
 
-MAX_LANDMARKS = 4096
+MAX_LANDMARKS = 1024
+# The number of characters in a window that serves as a landmark.
+WINDOW = 6
+# The order of the norm that pools sentences. It is high, so that many faint resemblances do not equal one insult.
+POOLING = 4
 
-# Longer sentences and words are cut into several.
-_SENTENCE_WORDS, _WORD_BYTES = 32, 32
-_STEM_BYTES = (4, 5, 6, 7, _WORD_BYTES + 1)
-_PASSES = 3
-# A toxic text gives at most so many examples; all but the first must weigh so much.
-_TOXIC_SENTENCES, _HEAVY = 3, 0.7
-# Lighter words are damped, or else chance resemblances would add up in some sentence of every long text.
-_CHANCE_WEIGHT = 0.25
-_DISGUISE_EVERY = 2
-_SENTENCES_AT_ONCE = 512
-
-_WORD_BREAKS = WHITE_SPACE + b",;:/()[]{}<>="
-_IS_LETTER = bytes(code not in NOT_ALPHANUMERIC for code in range(256))
-_NO_LETTERS = re.compile(r"[\W_]+")
+_WORDS_PER_WINDOW = 8
+_PASSES = 2
+# A word of a toxic sentence is an example of an insult if it is the worst there, or reaches this decision value alone.
+_INSULTING = -0.5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A word weighs the sum of its kernel values with the ``landmarks`` times their ``coefficients``. A text's
-    evidence is the root of the weight of its two heaviest sentences, and its log-odds are linear in that."""
+    """A machine, as ``coefficients`` of the kernel with its landmarks, and the log-odds of a text's evidence."""
 
-    landmarks: tuple[str, ...] = ()
+    windows: tuple[str, ...] = ()
+    words: tuple[str, ...] = ()
     coefficients: tuple[float, ...] = ()
     slope: float = 0.0
     intercept: float = -4.0
 
+    def decisions(self, sentences: Strings) -> np.ndarray:
+        """The machine's decision values: positive for toxic sentences, and -1 for those unlike any landmark."""
+        return Landmarks(self.windows, self.words).apply(sentences, np.array(self.coefficients)) - 1
+
 
 def train_toxicity(
     docs: DataFrame,
@@ -66,109 +62,60 @@ def train_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     sample_per_class: int = 3000,
-    landmarks: int = 768,
+    landmarks: int = 64,
     cost: float = 1.0,
 ) -> ToxicityModel:
     """Fit on at most ``sample_per_class`` toxic and as many clean texts, chosen by a hash of their ids.
 
     Null labels and labels without a text are ignored, and of conflicting labels toxic wins. Without any toxic
-    example, the model finds nothing toxic. The solver sees at most three short sentences per sampled text.
+    example, the model finds nothing toxic. Of equally toxic sentences in a text, the first is its example.
+    ``landmarks`` is the number of windows: an insult takes two or three, and the time for scoring grows with them.
+    Up to eight times as many words are added, which cost next to nothing.
     """
-    if not 3 <= landmarks <= MAX_LANDMARKS:
-        raise ValueError(f"landmarks must be between 3 and {MAX_LANDMARKS}")
+    if not 1 <= landmarks <= MAX_LANDMARKS:
+        raise ValueError(f"landmarks must be between 1 and {MAX_LANDMARKS}")
     given = labels.select(named(id_col).cast("long").alias("doc_id"), named(label_col).cast("boolean").alias("toxic"))
     with python_job(docs.sparkSession):
-        sample = _sample(corpus_for_python(docs, id_col, text_col), given, sample_per_class)
-        suspects = _suspect_words(sample, landmarks // 2)
-        if not suspects:
-            return ToxicityModel()
-        model = ToxicityModel(*zip(*suspects))
-        clean: dict[tuple[str, ...], None] = {}
+        sample = spread(_sample(corpus_for_python(docs, id_col, text_col), given, sample_per_class))
+        model = _first_guess(sample, landmarks)
+        if not model.coefficients:
+            return model
+        clean: dict[str, None] = {}
+        words_per_pass = landmarks * _WORDS_PER_WINDOW // 2 // _PASSES
         for _ in range(_PASSES):
             found = _examine(sample, model)
-            worst_clean = [row for row in found if not row["toxic"]]
-            clean |= {tuple(row["sentence"]): None for row in worst_clean}
-            # The words that make clean texts look most toxic become landmarks too, so that they can be told apart.
-            misleading = dict.fromkeys(row["word"] for row in worst_clean)
-            added = [word for word in misleading if word not in model.landmarks][: landmarks // 2 // _PASSES]
-            toxic = [tuple(row["sentence"]) for row in found if row["toxic"]]
-            insults = [row["word"] for row in found if row["toxic"]][::_DISGUISE_EVERY]
-            disguised = [(_disguised(word, number),) for number, word in enumerate(insults)]
-            model = _fit([*model.landmarks, *added], toxic + disguised, list(clean), cost)
-        return _calibrate(model, [row for row in _examine(sample, model) if not row["rank"]])
+            clean |= {row["sentence"]: None for row in found if not row["toxic"]}
+            toxic = [row["sentence"] for row in found if row["toxic"]]
+            alone = _word_decisions(model, [*toxic, *clean])
+            # Words that look toxic become landmarks too, so that the harmless ones among them can be told apart.
+            words = tuple(dict.fromkeys([*model.words, *alone]))[: len(model.words) + words_per_pass]
+            insults = list(_insults(toxic, alone))
+            disguised = [_disguised(word, number) for number, word in enumerate(insults)]
+            model = _fit(model.windows, words, toxic + disguised, [*clean, *_swapped_halves(insults)], cost)
+        return _calibrate(model, _examine(sample, model))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: ``doc_id``, its ``score`` from 0 to 1, and ``predicted``, which is 1 from 0.5 on.
 
-    All sentences are weighed. A null or empty text has no evidence and a low score; for other odd rows see
-    ``footfall.llm.corpus``.
+    All sentences count, repeated ones each time, and texts and words may have any length. A null or empty text has no
+    evidence and a low score; for other odd rows see ``footfall.llm.corpus``.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 2 << 20):
-            evidence = _Weighed(batch["text"], model).evidence
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "score": sigmoid(model.slope * evidence + model.intercept)}
-            )
+        for batch in slices(batches):
+            sentences, owners = split_sentences(batch["text"])
+            log_odds = model.slope * _evidence(model.decisions(sentences), owners, len(batch)) + model.intercept
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": sigmoid(log_odds)})
 
     scores = corpus_for_python(docs, id_col, text_col).mapInArrow(score, "doc_id long, score double")
     with python_job(docs.sparkSession) as keep:
         return keep(scores.withColumn("predicted", F.expr("int(score >= 0.5)")))
 
 
-class _Sentences:
-    """The ``words`` of some texts. Sentence ``s`` has those from ``bounds[s]``, text ``t`` the sentences from
-    ``text_bounds[t]``. A sentence ends with a line, or with a word that ends in a full stop, ``!`` or ``?``."""
-
-    def __init__(self, texts: pa.Array):
-        tokens = Words(pc.replace_substring(texts, "\n", " . "), _WORD_BREAKS)
-        data, is_letter = np.frombuffer(tokens.data, np.uint8), np.frombuffer(tokens.data.translate(_IS_LETTER), bool)
-        lengths = np.add.reduceat(is_letter, tokens.starts, dtype=np.int32)
-        stops = bounds_of(np.isin(data[tokens.ends - 1], list(b".!?")))[:-1]
-        text, stops, lengths = (values[lengths > 0] for values in (owners_of(tokens.counts), stops, lengths))
-
-        opens = np.ones(len(lengths), bool)
-        opens[1:] = (lengths[1:] > 1) | (lengths[:-1] > 1) | (text[1:] != text[:-1])
-        letters = data[is_letter]
-        starts = bounds_of(lengths)[:-1][opens]
-        starts, pieces = _cut(starts, np.diff(starts, append=len(letters)), _WORD_BYTES)
-        self.words = pack(letters, np.append(starts, len(letters)))
-
-        text, stops = np.repeat(text[opens], pieces), np.repeat(stops[opens], pieces)
-        firsts, _ = _cut(*equal_runs(text + stops), _SENTENCE_WORDS)
-        self.bounds = np.append(firsts, len(text))
-        self.text_bounds = np.searchsorted(text[firsts], np.arange(len(texts) + 1))
-
-
-class _Weighed(_Sentences):
-    """Sentences under a model: the ``weights`` of their words, their own ``sums``, their ``ranks`` from the heaviest
-    of their text, and per text its ``evidence``."""
-
-    def __init__(self, texts: pa.Array, model: ToxicityModel):
-        super().__init__(texts)
-        self.weights, _ = unpack(resident(model, partial(_word_weights, model))(self.words), np.float64)
-        damped = np.where(np.abs(self.weights) < _CHANCE_WEIGHT, self.weights / 10, self.weights)
-        self.sums, counts = run_sums(damped, self.bounds), np.diff(self.text_bounds)
-        self.ranks = np.empty(len(self.sums), np.int64)
-        self.ranks[np.lexsort((-self.sums, owners_of(counts)))] = ranges(0, counts)
-        self.evidence = np.sqrt(run_sums(self.sums.clip(min=0) * (self.ranks < 2), self.text_bounds))
-
-
-def _cut(starts: np.ndarray, sizes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The starts of runs after cutting them to ``most`` elements, and into how many pieces each was cut."""
-    pieces = -(-sizes // most)
-    return np.repeat(starts, pieces) + most * ranges(0, pieces), pieces
-
-
-def _spelling(word: bytes) -> str:
-    spelled = word.decode(errors="ignore").lower()
-    return spelled if spelled.isalnum() else _NO_LETTERS.sub("", spelled)
-
-
-def _word_weights(model: ToxicityModel) -> WordMemo:
-    index, factors = Landmarks(model.landmarks), np.array(model.coefficients, np.float32)
-    return WordMemo(lambda words: pack(index.apply(list(map(_spelling, words)), factors), np.arange(len(words) + 1)))
+def _evidence(decisions: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
+    """Per text, the root of the norm of how far its sentences lie beyond the clean side's margin."""
+    return np.bincount(owners, (decisions + 1).clip(min=0) ** POOLING, texts) ** (0.5 / POOLING)
 
 
 def _sample(texts: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
@@ -192,86 +139,133 @@ def _sample(texts: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     return materialize(first.drop("shingle"))
 
 
-def _suspect_words(sample: DataFrame, most: int) -> list[tuple[str, float]]:
-    """The words that speak most clearly for toxic texts, by themselves or by a stem, each with a first weight."""
+def _stretches(texts: pa.Array) -> tuple[Strings, np.ndarray, np.ndarray]:
+    """The different windows and words of each text, the number of each one's text, and its hash, odd for a word."""
+    sentences, texts_of = split_sentences(texts)
+    (windows, of_windows), (words, of_words) = sentences.windows(WINDOW), sentences.words()
+    owners, hashes = texts_of[np.append(of_windows, of_words)], np.append(windows.hashes() & ~1, words.hashes() | 1)
+    _, once = np.unique(hashes + mix(owners).view(np.int64), return_index=True)
+    starts, sizes = np.append(windows.starts, words.starts), np.append(windows.sizes, words.sizes)
+    return Strings(sentences.characters, starts[once], sizes[once]), owners[once], hashes[once]
+
 
-    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 4 << 20):
-            sentences = _Sentences(batch["text"])
-            rows = owners_of(np.diff(sentences.bounds[sentences.text_bounds]))
-            listed = pa.table({"word": sentences.words, "row": rows, "toxic": batch["toxic"].take(rows)})
-            once = listed.group_by(listed.column_names, use_threads=False).aggregate([])
-            counted = once.group_by(["word", "toxic"], use_threads=False).aggregate([("row", "count")])
-            yield from counted.rename_columns(["word", "toxic", "texts"]).to_batches()
+def _suspects(sample: DataFrame, windows: int, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the windows and words that speak most clearly for toxic texts, and their purity."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            _, owners, hashes = _stretches(batch["text"])
+            distinct, numbers, texts = np.unique(hashes, return_inverse=True, return_counts=True)
+            is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[owners]
+            toxic = np.bincount(numbers[is_toxic], minlength=len(distinct))
+            yield pa.record_batch({"hash": distinct, "in_toxic": toxic, "in_clean": texts - toxic})
 
     lengths = [F.expr(f"sum(if({side}, length(text), 0))") for side in ("toxic", "NOT toxic")]
     toxic, clean = sample.agg(*lengths).first()
-    sides = [F.expr("sum(in_toxic) AS in_toxic"), F.expr("sum(in_clean) AS in_clean")]
-    listed = spread(sample).mapInArrow(distinct_words, "word binary, toxic boolean, texts long")
-    words = listed.selectExpr("word", "if(toxic, texts, 0) AS in_toxic", "if(toxic, 0, texts) AS in_clean")
-    beginnings = ", ".join(f"substring(concat(word, X'20'), 1, {length})" for length in _STEM_BYTES)
-    stemmed = materialize(words.groupBy("word").agg(*sides)).selectExpr(
-        "*", f"explode(array_distinct(array({beginnings}))) AS stem"
+    purity = f"sum(in_toxic) / (sum(in_toxic) + sum(in_clean) * {4 * (toxic or 1) / (clean or 1)}D + 2) AS purity"
+    counted = sample.mapInArrow(count, "hash long, in_toxic long, in_clean long")
+    rated = materialize(counted.groupBy("hash").agg(F.expr(purity)).where("purity > 0"))
+    even, odd = (
+        rated.where(f"hash & 1 = {parity}").orderBy(F.desc("purity"), "hash").limit(most)
+        for parity, most in enumerate([windows, words])
     )
-    purity = f"in_toxic / (in_toxic + in_clean * {4 * (toxic or 1) / (clean or 1)}D + 2)"
-    stems = stemmed.groupBy("stem").agg(*sides).selectExpr("stem", f"{purity} AS purity")
-    rated = stemmed.where("in_toxic > 0").join(stems, "stem").groupBy("word")
-    ranked = rated.agg(F.expr(f"pow(max(purity) * 0.8 + max({purity}) * 0.2, 4) AS weight"))
-    best = ranked.orderBy(F.desc("weight"), F.xxhash64("word")).limit(most).collect()
-    weights = {_spelling(row.word): row.weight for row in best}
+    best = even.union(odd).toArrow().sort_by("hash")
+    return best["hash"].to_numpy(), best["purity"].to_numpy()
+
+
+def _first_guess(sample: DataFrame, most: int) -> ToxicityModel:
+    """Choose the landmarks among the suspects, and weigh each by its purity.
+
+    Windows are chosen one by one for the toxic texts that hold them. A text counts half as much for every window that
+    it already has, so that rare insults get their turn.
+    """
+    suspects, purities = _suspects(sample, most * _WORDS_PER_WINDOW, most * _WORDS_PER_WINDOW // 2)
+    if not len(suspects):
+        return ToxicityModel()
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            stretches, owners, hashes = _stretches(batch["text"])
+            numbers = find(suspects, hashes)
+            hits = np.flatnonzero(numbers >= 0)
+            spelled = pa.array(map(stretches.spelled, hits), pa.string())
+            yield pa.record_batch({"id": batch["doc_id"].take(owners[hits]), "number": numbers[hits], "text": spelled})
+
+    held = sample.where("toxic").mapInArrow(occurrences, "id long, number long, text string").toArrow()
+    held = held.sort_by([("number", "ascending"), ("id", "ascending")])
+    numbers, (texts, owners) = held["number"].to_numpy(), np.unique(held["id"].to_numpy(), return_inverse=True)
+    spellings, is_word, merit = held["text"].take(equal_runs(numbers)[0]).to_pylist(), suspects & 1 == 1, purities**4
+    need, is_taken, chosen = np.ones(len(texts)), is_word.copy(), []
+    while len(chosen) < most and not is_taken.all():
+        chosen.append(np.where(is_taken, -1, np.bincount(numbers, need[owners]) * merit).argmax())
+        is_taken[chosen[-1]] = True
+        need[owners[numbers == chosen[-1]]] /= 2
+    windows, words = (tuple(spellings[number] for number in some) for some in (chosen, np.flatnonzero(is_word)))
     # Similar landmarks add up, so each gets only its share.
-    crowding = Landmarks(weights).kernel(list(weights)).sum(axis=1).clip(min=1)
-    return [(word, weight / crowd) for (word, weight), crowd in zip(weights.items(), crowding.tolist())]
+    crowding = Landmarks(windows, words).kernel(Strings.of(windows + words)).sum(axis=1)
+    return ToxicityModel(windows, words, tuple((np.append(merit[chosen], merit[is_word]) / crowding).tolist()))
 
 
 def _examine(sample: DataFrame, model: ToxicityModel) -> list[dict]:
-    """The heaviest ``sentence`` of each text, and a few more of a toxic one if they are heavy, by falling ``evidence``
-    of their texts. Each comes with its ``rank``, its heaviest ``word`` and its text's label."""
-    columns = "doc_id long, toxic boolean, evidence double, rank long, sentence array<string>, word string"
-    found = spread(sample).mapInArrow(partial(_heaviest_sentences, model=model), columns).toArrow()
-    return found.sort_by([("evidence", "descending"), ("doc_id", "ascending"), ("rank", "ascending")]).to_pylist()
-
-
-def _heaviest_sentences(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, 2 << 20):
-        weighed = _Weighed(batch["text"], model)
-        rows = owners_of(np.diff(weighed.text_bounds))
-        heavy = batch["toxic"].to_numpy(zero_copy_only=False)[rows] & (weighed.sums >= _HEAVY)
-        chosen = np.flatnonzero(weighed.ranks < np.where(heavy, _TOXIC_SENTENCES, 1))
-        sentences, words = [], []
-        for start, end in zip(weighed.bounds[chosen], weighed.bounds[chosen + 1]):
-            sentences.append(list(map(_spelling, weighed.words[start:end].to_pylist())))
-            words.append(sentences[-1][weighed.weights[start:end].argmax()])
-        found = {
-            "evidence": weighed.evidence[rows[chosen]],
-            "rank": weighed.ranks[chosen],
-            "sentence": pa.array(sentences, pa.list_(pa.string())),
-            "word": pa.array(words, pa.string()),
-        }
-        yield pa.record_batch({name: batch[name].take(rows[chosen]) for name in ("doc_id", "toxic")} | found)
-
-
-def _fit(words: list[str], toxic: list[tuple[str, ...]], clean: list[tuple[str, ...]], cost: float) -> ToxicityModel:
-    """Fit the machine on the sentences' Nystrom features."""
-    landmarks = Landmarks(words)
-    projection = landmarks.projection()
-    sentences = toxic + clean
-    features = np.empty((len(sentences), projection.shape[1]), np.float32)
-    for start in range(0, len(sentences), _SENTENCES_AT_ONCE):
-        some, numbers = sentences[start : start + _SENTENCES_AT_ONCE], {}
-        coded = [[numbers.setdefault(word, len(numbers)) for word in sentence] for sentence in some]
-        kernel = landmarks.kernel(list(numbers))
-        of_sentences = np.stack([kernel[sentence].sum(axis=0) for sentence in coded])
-        features[start : start + len(some)] = of_sentences @ projection
-    signs = np.where(np.arange(len(sentences)) < len(toxic), 1.0, -1.0)
-    return ToxicityModel(tuple(words), tuple((projection @ fit_svm(features, signs, cost)).tolist()))
+    """For each text with any letters, by id: its label, its ``evidence`` and its most toxic ``sentence``."""
+
+    def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sentences, owners = split_sentences(batch["text"])
+            decisions = model.decisions(sentences)
+            worst = np.lexsort((-decisions, owners))[equal_runs(owners)[0]]
+            found = batch.select(["doc_id", "toxic"]).append_column("evidence", _evidence(decisions, owners, len(batch)))
+            spelled = pa.array(map(sentences.spelled, worst), pa.string())
+            yield found.take(owners[worst]).append_column("sentence", spelled)
+
+    found = sample.mapInArrow(examine, "doc_id long, toxic boolean, evidence double, sentence string")
+    return found.toArrow().sort_by("doc_id").to_pylist()
+
+
+def _words_of(sentence: str) -> list[str]:
+    return [f" {word} " for word in sentence.split(" ")[1:-1]]
+
+
+def _word_decisions(model: ToxicityModel, sentences: list[str]) -> dict[str, float]:
+    """The decision value of each word of some sentences by itself, from the highest."""
+    words = sorted({word for sentence in sentences for word in _words_of(sentence)})
+    decisions = model.decisions(Strings.of(words))
+    return {words[number]: decisions[number] for number in np.argsort(-decisions, kind="stable")}
+
+
+def _insults(toxic: list[str], alone: dict[str, float]) -> Iterator[str]:
+    for words in filter(None, map(_words_of, toxic)):
+        least = min(_INSULTING, max(map(alone.get, words)))
+        yield from (word for word in dict.fromkeys(words) if alone[word] >= least)
 
 
 def _disguised(word: str, number: int) -> str:
-    """The word with one letter inserted. Such examples teach the machine how much weight an insult needs."""
-    seed = zlib.crc32(f"{number} {word}".encode())
-    cut = 1 + seed % max(1, len(word) - 1)
-    return word[:cut] + chr(ord("a") + seed // 256 % 26) + word[cut:]
+    """The word split, with a letter inserted, or between two letters. Such examples make its subsequences count."""
+    seed = zlib.crc32(f"{number}{word}".encode())
+    cut, letter = 2 + seed % max(1, len(word) - 3), chr(ord("a") + seed // 256 % 26)
+    forms = f"{word[:cut]} {word[cut:]}", f"{word[:cut]}{letter}{word[cut:]}", f" {letter}{word.strip()}{letter} "
+    return forms[number % len(forms)]
+
+
+def _swapped_halves(insults: list[str]) -> Iterator[str]:
+    """Clean examples which show that the parts of an insult do not make one, unless a part is an insult itself."""
+    known = set(insults)
+    for word in insults:
+        middle = (len(word) + 1) // 2
+        first, second = f"{word[:middle]} ", f" {word[middle:]}"
+        if second.strip() and known.isdisjoint([first, second]):
+            yield second + first[1:]
+
+
+def _fit(
+    windows: tuple[str, ...], words: tuple[str, ...], toxic: list[str], clean: list[str], cost: float
+) -> ToxicityModel:
+    """Fit the machine on the sentences' Nystrom features."""
+    landmarks = Landmarks(windows, words)
+    projection = landmarks.projection()
+    features = landmarks.kernel(Strings.of(toxic + clean)) @ projection
+    signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
+    return ToxicityModel(windows, words, tuple((projection @ fit_svm(features, signs, cost)).tolist()))
 
 
 def _calibrate(model: ToxicityModel, found: list[dict]) -> ToxicityModel:

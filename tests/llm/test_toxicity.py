@@ -5,16 +5,19 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm import queries
-from footfall.llm.string_kernel import DECAY, DEGREE, MAX_SKIPPED, Landmarks
-from footfall.llm.toxicity import score_toxicity, train_toxicity
+from footfall.llm.sentences import OVERLAP, PASSAGE, split_sentences
+from footfall.llm.string_kernel import DECAY, LENGTH, WORD_WEIGHT, Landmarks, Strings
+from footfall.llm.toxicity import POOLING, score_toxicity, train_toxicity
 from tests.llm import plain
 from tests.llm.samples import frame, prose, read_texts, rows
 
@@ -30,6 +33,35 @@ def labelled(spark):
     return frame(spark, texts), spark.range(400).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic")
 
 
+@pytest.fixture(scope="module")
+def model(labelled):
+    return train_toxicity(*labelled, landmarks=96)
+
+
+@cache
+def subsequences(text):
+    weights = Counter()
+    for places in combinations(range(len(text)), LENGTH):
+        weights["".join(text[place] for place in places)] += DECAY ** (places[-1] - places[0] + 1 - LENGTH)
+    return weights
+
+
+def enumerated_kernel(sentence, windows, words):
+    own = subsequences(sentence)
+    of_windows = [sum(weight * own[key] for key, weight in subsequences(window).items()) for window in windows]
+    return of_windows + [WORD_WEIGHT**2 * sentence.split(" ")[1:-1].count(word.strip()) for word in words]
+
+
+def predictions(spark, model, texts):
+    scored = score_toxicity(frame(spark, dict(enumerate(texts))), model)
+    return [predicted for _, predicted in rows(scored, "doc_id", "predicted")]
+
+
+def spelled_sentences(*texts):
+    sentences, owners = split_sentences(pa.array(texts, pa.string()))
+    return [(owner, sentences.spelled(number)) for number, owner in enumerate(owners)]
+
+
 def test_every_document_gets_a_score(spark, folder):
     found = rows(queries.toxicity_scores(spark, folder))
     assert [row[:2] for row in found] == [(doc_id, plain.fold(doc_id) == 0) for doc_id in sorted(read_texts(folder))]
@@ -55,13 +87,54 @@ def test_held_out_labels_are_never_used(labelled):
     assert rows(queries.toxicity_verdicts(docs, labels)) == rows(queries.toxicity_verdicts(docs, flipped))
 
 
-def test_disguised_insults_are_caught_anywhere_in_a_text(spark, labelled):
-    rng, model = random.Random(1), train_toxicity(*labelled, landmarks=96)
+def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
+    rng = random.Random(1)
     disguised = ["DIMWIT", "d i m w i t", "i.m.b.e.c.i.l.e", "block*head", "numbskuull", "blockxhead", "imbe\u200bcile"]
     toxic = [f"{prose(rng, 6)} {word} {prose(rng, 6)}" for word in disguised] + [f"{prose(rng, 50_000)} dimwit"]
     clean = [prose(rng, words) for words in (1, 10, 100, 50_000)] + ["", None, "a dim light", "the head of the block"]
-    scored = score_toxicity(frame(spark, dict(enumerate(toxic + clean))), model)
-    assert [predicted for _, predicted in rows(scored, "doc_id", "predicted")] == [1] * len(toxic) + [0] * len(clean)
+    assert predictions(spark, model, toxic + clean) == [1] * len(toxic) + [0] * len(clean)
+
+
+def test_insults_are_caught_when_split_or_run_into_other_words(spark, model):
+    buried = [f"{'z' * before}imbecile{'z' * 200}" for before in range(PASSAGE + 10)]
+    texts = ["imbe cile", "imbe/cile", "youimbecileyou", "numb, skull", *buried]
+    assert predictions(spark, model, texts) == [1] * len(texts)
+
+
+def test_a_text_of_several_megabytes_is_read_to_its_end(spark, model):
+    text = prose(random.Random(2), 500_000)
+    assert predictions(spark, model, [text, f"{text} dimwit"]) == [0, 1]
+
+
+def test_word_order_counts(spark):
+    rng, phrases = random.Random(3), ["you are good not trash", "you are trash not good"]
+    texts = {n: f"{prose(rng, 9)} {phrases[n % 2]} {prose(rng, 9)}" for n in range(200)}
+    labels = spark.range(200).selectExpr("id AS doc_id", "id % 2 AS toxic")
+    assert predictions(spark, train_toxicity(frame(spark, texts), labels), phrases) == [0, 1]
+
+
+def test_scores_equal_an_enumeration_over_all_sentences(spark, model):
+    texts = [[], ["bace dro"], ["you dimwit"], ["you dimwit"] * 5, ["imbe cile", "a dim light", "numbskuull", "hen jo"]]
+    expected = []
+    for sentences in texts:
+        weights = [np.dot(enumerated_kernel(f" {s} ", model.windows, model.words), model.coefficients) for s in sentences]
+        evidence = sum(max(weight, 0) ** POOLING for weight in weights) ** (0.5 / POOLING)
+        expected.append(1 / (1 + np.exp(-model.slope * evidence - model.intercept)))
+    scored = score_toxicity(frame(spark, {n: ". ".join(sentences) for n, sentences in enumerate(texts)}), model)
+    assert [score for _, score in rows(scored, "doc_id", "score")] == pytest.approx(expected, abs=1e-5)
+
+
+def test_sentences_are_spelled_without_disguises():
+    assert spelled_sentences("A b c, Grö*ße! x.y.z. ab\ncd", "", "?!", "漢字") == [
+        (0, " abc größe "), (0, " xyz "), (0, " ab "), (0, " cd "), (3, " 漢字 ")
+    ]
+    assert spelled_sentences() == spelled_sentences("", "...") == []
+
+
+def test_the_passages_of_a_long_sentence_overlap_and_cover_it():
+    text = prose(random.Random(4), 300).replace(".", "")
+    first, *others = (passage for _, passage in spelled_sentences(text))
+    assert first + "".join(passage[OVERLAP:] for passage in others) == f" {text} "
 
 
 def test_without_toxic_examples_nothing_is_toxic(labelled):
@@ -70,19 +143,19 @@ def test_without_toxic_examples_nothing_is_toxic(labelled):
 
 
 def test_the_kernel_equals_an_enumeration_of_subsequences():
-    def bag(word):
-        marked, weights = f" {word} ", Counter()
-        for places in combinations(range(len(marked)), 3):
-            if (skipped := places[2] - places[0] - 2) <= MAX_SKIPPED:
-                weights[tuple(marked[place] for place in places)] += DECAY**skipped
-        return {key: weight / np.linalg.norm(list(weights.values())) for key, weight in weights.items()}
-
-    words = ["a", "banana", "bananna", "nab", "größe", "grösse", "漢字"]
-    expected = [
-        [sum(weight * bag(right).get(key, 0) for key, weight in bag(left).items()) ** DEGREE for right in words]
-        for left in words
-    ]
-    landmarks = Landmarks(words)
-    assert landmarks.kernel(words) == pytest.approx(np.array(expected), abs=1e-5)
-    features = landmarks.kernel(words) @ landmarks.projection()
+    rng = random.Random(5)
+    windows, words = ["banana", "bananna", " nab a", "aaaaaa", "größe ", "漢字a字漢b"], [" nab ", " a "]
+    texts = ["", "a", " a a nab ", "b1234a5678nana", "größße ", "漢字a字字漢b"]
+    texts += ["".join(rng.choices("abn ", k=rng.randint(0, 16))) for _ in range(60)]
+    expected, landmarks = np.array([enumerated_kernel(text, windows, words) for text in texts]), Landmarks(windows, words)
+    assert landmarks.kernel(Strings.of(texts)) == pytest.approx(expected, rel=1e-5, abs=1e-7)
+    coefficients = np.linspace(-1, 2, expected.shape[1])
+    assert landmarks.apply(Strings.of(texts), coefficients) == pytest.approx(expected @ coefficients, abs=1e-4)
+
+
+def test_nystrom_features_reproduce_the_kernel_between_landmarks():
+    windows = ["banana", "bananna", "ananas", "banana"]
+    landmarks = Landmarks(windows)
+    features = landmarks.kernel(Strings.of(windows)) @ landmarks.projection()
+    expected = [enumerated_kernel(window, windows, []) for window in windows]
     assert features @ features.T == pytest.approx(np.array(expected), abs=1e-4)
