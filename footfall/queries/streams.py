@@ -32,8 +32,10 @@ def stream_dedupe(spark: SparkSession, tables: str) -> DataFrame:
     """The first delivery of each event that came within three hours, emitted once from the hourly loads."""
     root, schedule = _workplace(spark)
     emitted, late = (BatchLog(f"{root}/{name}", SCHEMAS["view_batches"]) for name in ("emitted", "late"))
+    loads = read_table(spark, tables, "view_batches")
+    schedule = schedule.sized_for(loads.count())
     replay(
-        read_table(spark, tables, "view_batches"),
+        loads,
         ["ingest_ts", "arrival_id"],
         f"{root}/feed",
         lambda deliveries: dedupe.stream_dedupe(deliveries, emitted, late, schedule),
@@ -45,8 +47,9 @@ def stream_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """Each session of the page views that came within three hours, emitted once it had closed."""
     root, schedule = _workplace(spark)
     closed, late = BatchLog(f"{root}/closed", CLOSED_SESSION_COLUMNS), BatchLog(f"{root}/late", SCHEMAS["page_views"])
-    job = SessionStream(closed, late, schedule)
-    replay(read_table(spark, tables, "page_views"), ["ingest_ts"], f"{root}/feed", job.start)
+    views = read_table(spark, tables, "page_views")
+    job = SessionStream(closed, late, schedule.sized_for(views.count()))
+    replay(views, ["ingest_ts"], f"{root}/feed", job.start)
     job.close_all(spark)
     return closed.read(spark)
 

@@ -49,7 +49,8 @@ def stream_dedupe(
                 lambda: late.append(unpacked_rows(batch.where("is_late"), deliveries.schema), batch_id),
             )
 
-    return schedule.start(firsts.union(deliveries.where(is_late(delay)).select(packed_row(), F.lit(True))), process)
+    with schedule.state_partitions(deliveries.sparkSession):
+        return schedule.start(firsts.union(deliveries.where(is_late(delay)).select(packed_row(), F.lit(True))), process)
 
 
 def _firsts(rows: pa.Table | pa.RecordBatch) -> pa.Table | pa.RecordBatch:

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.functions.times import elapsed_micros
+from footfall.runtime import configured
 
 ALLOWED_DELAY = timedelta(hours=3)
 
+_EVENTS_PER_GROUP = 1 << 16
+_GROUPS_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -22,15 +27,28 @@ class Schedule:
         checkpoint: A folder on shared storage. Starting again with the same one resumes the stream.
         every: The time between batches, such as ``"5 minutes"``. Without it the stream processes what has
             arrived and stops, which suits an hourly scheduler.
-        state_groups: Into how many parts a stream with keyed state divides its keys. A task holds one part of the state
-            and of a batch at a time, so choose about one per million events in the allowed delay. A checkpoint must be
-            resumed with the number that it was started with.
+        state_groups: Into how many parts a stream with keyed state divides its keys. A task unpacks one part of the
+            state and of a batch at a time; see ``sized_for``. A checkpoint must be resumed with the number that it was
+            started with.
     """
 
     checkpoint: str
     every: str | None = None
     state_groups: int = 64
 
+    def sized_for(self, events: int) -> Schedule:
+        """With enough ``state_groups`` to hold so many events: those of the largest batch and of the allowed delay."""
+        return replace(self, state_groups=max(self.state_groups, -(-events // _EVENTS_PER_GROUP)))
+
+    def state_partitions(self, spark: SparkSession) -> AbstractContextManager[None]:
+        """A block in which a new stream gets so many partitions that each has only a few of the ``state_groups``.
+
+        Spark hands the packed states of all groups of a partition to Python at once, and takes them back likewise.
+        """
+        setting = "spark.sql.shuffle.partitions"
+        partitions = max(int(spark.conf.get(setting)), -(-self.state_groups // _GROUPS_PER_TASK))
+        return configured(spark, {setting: str(partitions)})
+
     def start(self, stream: DataFrame, process: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand each batch of a stream, with its id, to ``process``."""
         return self.start_writer(stream.writeStream.foreachBatch(process))

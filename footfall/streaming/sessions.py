@@ -5,7 +5,8 @@ task. So two queries run in a row, each with Spark's keyed state (see ``footfall
 
 1. *Settling* is keyed by user and second. It holds events while their order can still change, which is until the
    horizon, the latest load time minus the allowed delay, has passed them. Then it reduces each second to one span.
-2. *Chaining* is keyed by user. It merges spans, keeps one for each open session, and emits those that cannot grow.
+2. *Chaining* is keyed by user and date, so a key gets at most a day's seconds however long a batch is. It merges spans,
+   keeps one for each open session, and emits those that cannot grow.
 
 Spark allows one such operator per query, so the spans pass through a file sink, which commits each batch exactly once.
 """
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from footfall.functions.times import DAY_MICROS
 from footfall.rules import SessionRules
 from footfall.runtime import cached, concurrently
 from footfall.sources.layers import BatchLog
@@ -75,14 +77,16 @@ class SessionStream:
         spark, folder = events.sparkSession, f"{self.schedule.checkpoint}/spans"
         self.closed.retract(spark, _CLOSED_EARLY)
         settled = self._settled(events)
-        settling = self._step("settling").start_writer(settled.writeStream.format("parquet").option("path", folder))
+        with self.schedule.state_partitions(spark):
+            settling = self._step("settling").start_writer(settled.writeStream.format("parquet").option("path", folder))
         if not self.schedule.every:
             settling.awaitTermination()
 
         passed_on = spark.readStream.schema(settled.schema).parquet(folder)
         sessions = self._chained(passed_on.where("NOT is_late"))
         both = sessions.unionByName(passed_on.where("is_late").select("packed"), allowMissingColumns=True)
-        return SessionQueries(settling, self._step("chaining").start(both, partial(self._store, events.schema)))
+        with self.schedule.state_partitions(spark):
+            return SessionQueries(settling, self._step("chaining").start(both, partial(self._store, events.schema)))
 
     def close_all(self, spark: SparkSession) -> None:
         """Emit the sessions that are still open, once the stream has caught up and stopped.
@@ -92,13 +96,16 @@ class SessionStream:
         spans = SpanTables(self.rules)
         waiting = read_state(spark, self._step("settling").checkpoint, spans.by_slice, spans.columns)
         still_open = read_state(spark, self._step("chaining").checkpoint, spans.by_session, spans.columns)
-        users = with_group(waiting.union(still_open), self.schedule.state_groups, "user_id").groupBy("group")
+        users = self._by_user_day(waiting.union(still_open)).groupBy("group")
         sessions = users.applyInArrow(lambda rows: spans.by_session(rows), spans.columns)
         self.closed.append(spans.described(sessions), _CLOSED_EARLY)
 
     def _step(self, name: str) -> Schedule:
         return replace(self.schedule, checkpoint=f"{self.schedule.checkpoint}/{name}")
 
+    def _by_user_day(self, spans: DataFrame) -> DataFrame:
+        return with_group(spans, self.schedule.state_groups, "user_id", F.expr(f"start - pmod(start, {DAY_MICROS})"))
+
     def _settled(self, events: DataFrame) -> DataFrame:
         spans = SpanTables(self.rules)
         horizon = (F.unix_micros("ingest_ts") - micros(self.delay)).alias("horizon")
@@ -109,7 +116,7 @@ class SessionStream:
 
     def _chained(self, settled: DataFrame) -> DataFrame:
         spans = SpanTables(self.rules)
-        grouped = with_group(settled.select(*spans.names, "horizon"), self.schedule.state_groups, "user_id")
+        grouped = self._by_user_day(settled.select(*spans.names, "horizon"))
         return apply_with_state(grouped, F.col("horizon"), partial(_chain, spans), spans.names, spans.names)
 
     def _store(self, event_schema: StructType, batch: DataFrame, batch_id: int) -> None:

@@ -30,6 +30,7 @@ Step = Callable[[pa.Table, Iterator[pa.Table], int], Generator[pa.Table, None, p
 # Further ahead, pandas could not hold the times.
 _AHEAD = timedelta(days=36_500)
 _BEFORE_ALL_TIME = -(2**62)
+_ROWS_PER_FRAME = 10_000
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -58,7 +59,7 @@ def apply_with_state(rows: DataFrame, horizon: Column, step: Step, kept: list[st
             state.setTimeoutTimestamp(max(watermark, 1))
 
         watermark = state.getCurrentWatermarkMs()
-        return (table.select(emitted).to_pandas(ignore_metadata=True) for table in stepped() if len(table))
+        return (frame for table in stepped() for frame in _frames(table.select(emitted)))
 
     ahead = rows.withColumn("_clock", F.timestamp_micros(horizon + micros(_AHEAD)))
     return ahead.withWatermark("_clock", f"{_AHEAD.days} days").groupBy("group").applyInPandasWithState(
@@ -92,12 +93,18 @@ def unpacked_rows(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(F.from_json("packed", schema, _EXACT_JSON).alias("row")).select("row.*")
 
 
+def _frames(table: pa.Table) -> Iterator[pd.DataFrame]:
+    """A table in small frames, because Spark copies each frame several times on its way out."""
+    for start in range(0, len(table), _ROWS_PER_FRAME):
+        yield table.slice(start, _ROWS_PER_FRAME).to_pandas(ignore_metadata=True, use_threads=False)
+
+
 def _encoded(table: pa.Table) -> bytes:
-    stream = pa.BufferOutputStream()
-    with pa.ipc.new_stream(stream, table.schema) as writer:
+    stream, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(stream, table.schema, options=options) as writer:
         writer.write_table(table.combine_chunks())
     return stream.getvalue().to_pybytes()
 
 
 def _decoded(state: bytes) -> pa.Table:
-    return pa.ipc.open_stream(bytes(state)).read_all()
+    return pa.ipc.open_stream(bytes(state), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()

@@ -208,3 +208,24 @@ def test_a_late_event_can_lower_the_days_sessions(spark, feed, schedule, tmp_pat
     apart = [("u", at("08:00"), "R"), ("u", at("08:50"), "C"), ("u", at("08:51"), "K")]
     assert_same(figures_after(feed.land("09:00", *apart)), [(2, 1, 0, 0, 0, 0)])
     assert_same(figures_after(feed.land("23:00", ("u", at("08:25"), "P"))), [(1, 1, 1, 1, 1, 1)])
+
+
+def test_session_state_is_packed_and_spread_by_traffic_and_by_date(spark, feed, schedule, tmp_path):
+    closed = BatchLog(str(tmp_path / "closed"), CLOSED_SESSION_COLUMNS)
+    job = SessionStream(closed, BatchLog(str(tmp_path / "late"), LOAD_COLUMNS), schedule.sized_for(5_000_000))
+    times = [at("09:00") + timedelta(days=day, microseconds=number) for day in range(4) for number in range(2000)]
+    events = feed.land("10:00", *(("guest", time, "RPCK"[number % 4]) for number, time in enumerate(times)))
+    job.start(events).awaitTermination()
+
+    def states(query):
+        return spark.read.format("statestore").load(f"{schedule.checkpoint}/{query}")
+
+    assert states("settling").selectExpr("max(length(value.groupState.rows))").first()[0] < 2000 * 30
+    job.start(feed.land("20:00", ("u", at("19:00"), "R"))).awaitTermination()
+    job.close_all(spark)
+    assert_same(closed.read(spark).select("pageviews", "purchases"), [*[(2000, 500)] * 4, (1, 0)])
+    for query in ("settling", "chaining"):
+        assert len(list(Path(schedule.checkpoint, query).glob("state/0/[0-9]*"))) == 10
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    spans = spark.read.parquet(feed.path).where("user_id = 'guest'").selectExpr("user_id", "unix_micros(ts) AS start")
+    assert job._by_user_day(spans).select("group").distinct().count() == 4
