@@ -10,6 +10,7 @@ sharding costs about one window per shard.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,15 @@ from footfall.llm.arrays import bounds_of, owners_of, pack, ranges, slices, unpa
 from footfall.llm.corpus import corpus_for_python, python_job
 from footfall.llm.tokenizing import SharedTokenizer
 from footfall.operators.skew import lookup
-from footfall.runtime import materialize, ship_package
+from footfall.runtime import configured, materialize, ship_package
 
 WINDOW = 4096
 
+# Pieces meet their places in up to so many turns, so that only a part of them is ever in shuffle files.
+_TURNS = 8
+# Token ids rarely repeat in runs, so they shrink only under a codec that also codes by frequency.
+_COMPACT_TABLES = {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 def cut_pieces(
     docs: DataFrame,
@@ -70,7 +76,7 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, shard_pieces: int = 20_
         numbers, offsets = best_fit(shard["length"].to_pylist(), window)
         return shard.drop_columns("length").append_column("number", [numbers]).append_column("offset", [offsets])
 
-    with python_job(pieces.sparkSession) as keep:
+    with python_job(pieces.sparkSession) as keep, configured(pieces.sparkSession, _COMPACT_TABLES):
         stored = materialize(pieces.drop("sequence_id", "offset"))
         shards = max(1, -(-stored.count() // shard_pieces))
         dealt = stored.selectExpr(f"pmod(xxhash64(doc_id, start), {shards}) AS shard", "doc_id", "start", "length")
@@ -81,10 +87,13 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, shard_pieces: int = 20_
         firsts = sizes.select(
             "shard", (F.sum("windows").over(Window.orderBy("shard")) - F.col("windows")).alias("first")
         )
-        numbered = lookup(placed, firsts, "shard").selectExpr(
-            "doc_id", "start", "first + number AS sequence_id", "offset"
+        numbered = materialize(
+            lookup(placed, firsts, "shard").selectExpr("doc_id", "start", "first + number AS sequence_id", "offset")
         )
-        return keep(stored.join(numbered, ["doc_id", "start"]))
+        turns = min(_TURNS, shards)
+        shares = (f"pmod(xxhash64(doc_id, start), {turns}) = {turn}" for turn in range(turns))
+        joined = (stored.where(share).join(numbered.where(share), ["doc_id", "start"]) for share in shares)
+        return reduce(DataFrame.union, map(keep, joined))
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import struct
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
+from posixpath import dirname
 
+import pyarrow.parquet as pq
 import pytest
 
 from footfall.llm import queries
@@ -66,3 +68,14 @@ def test_sequences_from_many_shards_give_the_documents_back(spark):
     for row in sequences.values():
         used = sum(row.lengths)
         assert row.input_ids[used:] == [pad] * (0 if used.bit_count() == 1 else 64 - used)
+
+
+def test_pieces_are_moved_a_part_at_a_time_and_stored_compactly(spark):
+    pieces = spark.range(400).selectExpr("id AS doc_id", "0L AS start", "id % 9 + 1 AS length", "-id AS carried")
+    packed, moved_together = pack_pieces(pieces, window=16, shard_pieces=100), Counter()
+    assert rows(packed, *pieces.columns) == rows(pieces)
+    for file in packed.inputFiles():
+        footer = pq.read_metadata(file)
+        moved_together[dirname(file)] += footer.num_rows
+        assert not footer.num_rows or footer.row_group(0).column(0).compression == "ZSTD"
+    assert max(moved_together.values()) < 150
