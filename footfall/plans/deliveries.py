@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +18,16 @@ from footfall.operators.cleaning import judge_lines, quarantined, valid_events
 from footfall.operators.dedupe import dedupe_last
 from footfall.operators.parsing import add_lineage
 from footfall.operators.skew import lookup
+from footfall.operators.stretches import STRETCH_KEY
 from footfall.plans.daily import DailySettings
 from footfall.rules import EVENT_KEY
 from footfall.runtime import concurrently, materialize, temporary_tables
 from footfall.sources.drops import LINE_ORDER, PIECE_ORDER, read_drops
+from footfall.sources.events import EventLayer
 from footfall.sources.layers import Layer, partition_values
 
 _PIECE = ("day", *PIECE_ORDER)
+_EVENT_IN_STRETCH = tuple(dict.fromkeys((*STRETCH_KEY, *EVENT_KEY)))
 
 
 def load_deliveries(
@@ -36,7 +40,7 @@ def load_deliveries(
     merge_judged(judged, warehouse.silver, warehouse.quarantine, warehouse.completed)
 
 
-def merge_judged(judged: DataFrame, silver: Layer, quarantine: Layer, completed: Layer | None = None) -> None:
+def merge_judged(judged: DataFrame, silver: EventLayer, quarantine: Layer, completed: Layer | None = None) -> None:
     """Merge the judged lines of whole files, or whole pieces of them, rewriting only the days that they belong to.
 
     Those days are first cleared from ``completed``, the daily job's table of finished days, so that a backfill brings
@@ -47,17 +51,21 @@ def merge_judged(judged: DataFrame, silver: Layer, quarantine: Layer, completed:
         judged = materialize(judged)
         if completed:
             completed.clear(spark, partition_values(judged, "day"))
+        events = valid_events(judged)
         concurrently(
             spark,
-            lambda: silver.merge(valid_events(judged), EVENT_KEY, _latest_lines),
+            lambda: silver.revise(spark, partition_values(events, "date"), partial(_latest_lines, silver, events)),
             lambda: quarantine.merge(quarantined(judged), _PIECE, _each_piece_once),
         )
 
 
-def _latest_lines(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """A stored row has already won within its piece, so it also stands if that piece is loaded again."""
+def _latest_lines(silver: EventLayer, events: DataFrame, stored: DataFrame) -> DataFrame:
+    """A stored row has already won within its piece, so it also stands if that piece is loaded again.
+
+    All copies of an event lie in one stretch, so the shuffle that fills silver's buckets is the only one of events.
+    """
     both = stored.withColumn("is_stored", F.lit(True)).unionByName(events, allowMissingColumns=True)
-    return dedupe_last(both, EVENT_KEY, [*PIECE_ORDER, "is_stored", *LINE_ORDER])
+    return dedupe_last(silver.arrange(both), _EVENT_IN_STRETCH, [*PIECE_ORDER, "is_stored", *LINE_ORDER])
 
 
 def _each_piece_once(stored: DataFrame, lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ itself says how many buckets it has, so nothing depends on the catalog outliving
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from hashlib import sha256
 
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from footfall.operators.stretches import STRETCH_COLUMNS, STRETCH_KEY, with_stretches
 from footfall.rules import SessionRules
-from footfall.runtime import temporary_tables
-from footfall.sources.layers import Layer, Watch
+from footfall.runtime import configured, temporary_tables
+from footfall.sources.layers import Layer, Watch, unwatched
 from footfall.sources.storage import Folder
 from footfall.sources.tables import DELIVERY_COLUMNS, EVENT_COLUMNS, EXTRA_COLUMN, LINEAGE_COLUMNS
 
@@ -30,6 +30,8 @@ STORED_ORDER = {
 }
 
 _BUCKET_COUNT = "_buckets"
+_ARRANGED = "_ARRANGED"
+_TASK_PER_FILE = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], "1t")
 
 
 @dataclass(frozen=True)
@@ -56,11 +58,28 @@ class EventLayer(Layer):
         spark.catalog.refreshTable(table)
         return spark.table(table).where(F.col("date").isin(stored))
 
+    def _stage(self, rows: DataFrame, staged: Folder) -> None:
+        """Events that have their stretches are staged as one file per bucket, and published without a shuffle."""
+        if STRETCH_COLUMNS.keys() <= set(rows.columns):
+            self._conformed(self.arrange(rows), *STRETCH_COLUMNS).write.parquet(f"{staged.path}/rows")
+            staged.write_text(_ARRANGED, "")
+        else:
+            super()._stage(rows, staged)
+
+    def _publish(self, spark: SparkSession, staged: Folder, partitions: Collection[str]) -> None:
+        if staged.has(_ARRANGED):
+            with configured(spark, _TASK_PER_FILE):
+                rows = spark.read.parquet(f"{staged.path}/rows")
+                replace(self, rebalanced=False)._replace(rows, partitions, (), unwatched)
+        else:
+            super()._publish(spark, staged, partitions)
+
     def _overwrite(self, rows: DataFrame, watch: Watch, one_folder: bool) -> None:
         spark = rows.sparkSession
         table = self._table(spark)
         with temporary_tables(spark):
-            arranged = self._conformed(self.arrange(rows), *STRETCH_COLUMNS).select(*spark.table(table).columns)
+            placed = self.arrange(rows) if self.rebalanced else with_stretches(rows)
+            arranged = self._conformed(placed, *STRETCH_COLUMNS).select(*spark.table(table).columns)
             watch(arranged).write.insertInto(table, overwrite=True)
 
     def _empty_folder(self, spark: SparkSession, name: str) -> None:

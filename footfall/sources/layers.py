@@ -107,17 +107,22 @@ class Layer:
         self.recover(spark)
         if partitions:
             with Folder(spark, f"{self.root}/{_STAGED}").workspace() as staged:
-                self._conformed(change(self.read(spark, partitions))).write.parquet(f"{staged}/rows")
+                self._stage(change(self.read(spark, partitions)), Folder(spark, staged))
                 Folder(spark, staged).write_text("_SUCCESS", "\n".join(self._stored(spark, partitions)))
                 self.recover(spark)
 
     def recover(self, spark: SparkSession) -> None:
         """Complete a revision that was staged but not published."""
         for staged, folders in self._unpublished(spark):
-            rows = spark.read.schema(self.schema).parquet(f"{staged.path}/rows")
-            self._replace(rows, [name.partition("=")[2] for name in folders], (), unwatched)
+            self._publish(spark, staged, [name.partition("=")[2] for name in folders])
             staged.write_text("_PUBLISHED", "")
 
+    def _stage(self, rows: DataFrame, staged: Folder) -> None:
+        self._conformed(rows).write.parquet(f"{staged.path}/rows")
+
+    def _publish(self, spark: SparkSession, staged: Folder, partitions: Collection[str]) -> None:
+        self._replace(spark.read.schema(self.schema).parquet(f"{staged.path}/rows"), partitions, (), unwatched)
+
     def _unpublished(self, spark: SparkSession) -> list[tuple[Folder, list[str]]]:
         """Each staged revision that is still to be published, with the stored folders that it replaces."""
         marks = Folder(spark, self.root).find(f"{_STAGED}/*/_SUCCESS")

@@ -13,13 +13,14 @@ from footfall.operators.parsing import add_lineage
 from footfall.plans.deliveries import merge_judged
 from footfall.rules import CleaningRules, utc_now
 from footfall.sources.drops import with_line_order
+from footfall.sources.events import EventLayer
 from footfall.sources.layers import Layer
 from footfall.streaming.runner import Schedule
 
 
 def stream_to_silver(
     lines: DataFrame,
-    silver: Layer,
+    silver: EventLayer,
     quarantine: Layer,
     schedule: Schedule,
     rules: CleaningRules = CleaningRules(),

@@ -19,8 +19,20 @@ from footfall.plans.deliveries import load_deliveries
 from footfall.plans.stages import build_gold, clean_to_silver, ingest_bronze
 from footfall.plans.summaries import write_summaries
 from footfall.sources.drops import ARRIVAL_ORDER
+from footfall.sources.events import EventLayer
 from footfall.sources.layers import bronze_layer
-from tests.support import DAY, PAGES, assert_same, at, event_line, files_under, jobs_started, rows_of, write_file
+from tests.support import (
+    DAY,
+    PAGES,
+    assert_same,
+    at,
+    event_line,
+    files_under,
+    final_plan,
+    jobs_started,
+    rows_of,
+    write_file,
+)
 
 DAYS = [DAY + timedelta(days=number) for number in range(3)]
 COUNTS = ["day", "bad_lines", "bronze_rows", "rejected_rows", "silver_rows", "sessions", "purchases"]
@@ -215,3 +227,19 @@ def test_command_line(spark, settings, tmp_path):
     main(["daily", *folders, "--day", str(DAY), "--through", str(DAYS[1]), "--timeout-min", "0.5", "--batch-id", "9"])
     completed = settings.warehouse.completed.read(spark).select("batch_id", "sessions", "quarantine_alert")
     assert_same(completed, [(9, 4, True)] * 2)
+
+
+def test_a_delivery_meets_stored_silver_in_one_shuffle(spark, settings, tmp_path, monkeypatch):
+    silver, conformed, plans = settings.warehouse.silver, EventLayer._conformed, []
+
+    def explained(layer, rows, *also):
+        plans.append(final_plan(rows))
+        return conformed(layer, rows, *also)
+
+    load_deliveries(spark, settings, [DAY], [0])
+    lines = event_line("10:00:00", device="desktop"), event_line("12:00:00", device="tablet")
+    write_file(tmp_path / f"drops/{DAY}/delivery=1/events.ndjson", *lines)
+    monkeypatch.setattr(EventLayer, "_conformed", explained)
+    load_deliveries(spark, settings, [DAY], [1])
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1, 0]
+    assert_same(silver.read(spark).select("delivery", "device"), [*[(0, "mobile")] * 3, (1, "desktop"), (1, "tablet")])
