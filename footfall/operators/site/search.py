@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.text import strip, tokens
+from footfall.functions.text import let, strip, tokens
 from footfall.operators.ranking import top_k
 from footfall.operators.skew import lookup
 from footfall.runtime import evaluate_once
@@ -30,14 +30,17 @@ class SearchIndex(NamedTuple):
 
 
 def search_index(pages: DataFrame) -> DataFrame:
-    """Per field, lower-cased token and page: the token's ``first_position`` from 1 and its ``occurrences``."""
+    """Per field, lower-cased token and page: the token's ``first_position`` from 1 and its ``occurrences``.
+
+    Tokens are counted within each page's row, so a task holds those of one page at a time. Rows that repeat a slug are
+    one page.
+    """
     fields = pages.selectExpr(
         "slug", "stack(3, 'title', title, 'content', text, 'tags', array_join(tags, ' ')) AS (field, value)"
     )
-    words = fields.select("slug", "field", F.posexplode(tokens(F.lower("value"))).alias("place", "token"))
-    return words.groupBy("field", "token", "slug").agg(
-        F.expr("min(place) + 1L AS first_position"), F.expr("count(*) AS occurrences")
-    )
+    texts = fields.groupBy("slug", "field").agg(F.collect_list("value").alias("texts"))
+    postings = texts.select("slug", "field", F.inline(_counted_tokens("texts")))
+    return postings.select("field", "token", "slug", "first_position", "occurrences")
 
 
 def token_dictionary(postings: DataFrame) -> DataFrame:
@@ -135,6 +138,31 @@ def search_snippets(hits: DataFrame, searches: DataFrame, pages: DataFrame, wind
     return placed.select("search_id", "slug", "best.matches", snippet.alias("snippet"))
 
 
+def _counted_tokens(texts: Column | str) -> Column:
+    """Each distinct ``token`` in an array of texts, with its ``first_position`` in any and its ``occurrences``."""
+
+    def numbered(text: Column) -> Column:
+        return F.transform(tokens(F.lower(text)), lambda token, at: F.struct(token.alias("token"), at.alias("place")))
+
+    def runs(words: Column) -> Column:
+        def is_bound(at: Column) -> Column:
+            return ~F.equal_null(F.get(words, at - 1)["token"], F.get(words, at)["token"])
+
+        def run(start: Column, end: Column) -> Column:
+            return F.struct(
+                words[start]["token"].alias("token"),
+                (words[start]["place"] + 1).cast("long").alias("first_position"),
+                (end - start).cast("long").alias("occurrences"),
+            )
+
+        return let(
+            F.filter(F.sequence(F.lit(0), F.size(words)), is_bound),
+            lambda bounds: F.transform(F.array_remove(bounds, 0), lambda end, number: run(bounds[number], end)),
+        )
+
+    return let(F.sort_array(F.flatten(F.transform(texts, numbered))), runs)
+
+
 def _wanted_tokens(terms: DataFrame) -> tuple[Column, list[int]]:
     """A filter for the scan of the index that keeps every token that some term starts, and the terms' join lengths.
 

@@ -252,3 +252,20 @@ def test_a_single_search_is_pushed_into_the_scan_of_the_index(spark, tmp_path):
 def test_any_number_of_searches_is_pushed_into_the_scan_of_the_index(spark, small_tables):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "100000"}):
         assert final_plan(search_notes(spark, small_tables)).count("GreaterThanOrEqual(token,") > 16
+
+
+def test_tokens_are_counted_page_by_page(spark):
+    schema = "slug string, title string, text string, tags array<string>"
+    rows = [("a", "Ñu", "b A\u2003a b b", ["x", "y"]), ("a", None, "a c", None), (None, "", " z ", [])]
+    postings = search.search_index(table(spark, schema, rows))
+    expected = [
+        ("title", "ñu", "a", 1, 1),
+        ("content", "a", "a", 1, 3),
+        ("content", "b", "a", 1, 3),
+        ("content", "c", "a", 2, 1),
+        ("tags", "x", "a", 1, 1),
+        ("tags", "y", "a", 2, 1),
+        ("content", "z", None, 1, 1),
+    ]
+    assert_same(postings, expected)
+    assert not re.search(r"Aggregate\(keys?=\[[^]]*token#", final_plan(postings))
