@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import session_key
 from footfall.functions.funnel import purchases_of
-from footfall.functions.times import MINUTE_MICROS, elapsed_micros, elapsed_seconds, event_date
+from footfall.functions.times import elapsed_micros, elapsed_seconds, event_date
 from footfall.operators import spans
 from footfall.operators.spans import SLICE_KEY
 from footfall.operators.stretches import STRETCH_KEY, with_stretches
@@ -85,13 +85,8 @@ def sessions_across_midnight(events: DataFrame, rules: SessionRules = SessionRul
 
 def sessions_per_timeout(events: DataFrame, timeouts: Sequence[int], rules: SessionRules = SessionRules()) -> DataFrame:
     """The sessions for each ``timeout_min``, from one pass: the slices of the shortest suit them all."""
-    pieces = spans.link_spans(spans.slice_events(events, replace(rules, timeout_min=min(timeouts))))
-    numberings = [
-        F.struct(F.expr(f"{minutes}L"), spans.session_index(minutes * MINUTE_MICROS)) for minutes in set(timeouts)
-    ]
-    numbered = pieces.withColumn("numberings", F.array(*numberings))
-    copies = numbered.selectExpr("*", "inline(numberings) AS (timeout_min, session_idx)")
-    return describe_sessions(spans.merge_spans(copies, [*SESSION_KEY, "timeout_min"], rules), rules, ["timeout_min"])
+    pieces = spans.slice_events(events, replace(rules, timeout_min=min(timeouts)))
+    return describe_sessions(spans.join_per_timeout(pieces, timeouts, rules), rules, ["timeout_min"])
 
 
 def describe_sessions(session_spans: DataFrame, rules: SessionRules, keep: Sequence[str] = ()) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.funnel import compose_effects, effect_of_visits
-from footfall.functions.times import SECOND_MICROS, elapsed_micros, event_date, micros_of_day
+from footfall.functions.times import MINUTE_MICROS, SECOND_MICROS, elapsed_micros, event_date, micros_of_day
 from footfall.operators.skew import lookup
 from footfall.rules import SessionRules
 from footfall.runtime import materialize
@@ -115,7 +115,48 @@ def join_into_sessions(spans: DataFrame, rules: SessionRules, within: Sequence[s
     return merge_spans(number_sessions(spans, rules.timeout_micros, within), [*within, "session_idx"], rules)
 
 
-def starts_session(previous_ts: str, ts: str, timeout_micros: int) -> Column:
+def join_per_timeout(spans: DataFrame, timeouts: Sequence[int], rules: SessionRules) -> DataFrame:
+    """``join_into_sessions`` for each ``timeout_min``, none of which may be shorter than the spans' slices.
+
+    The spans of a user's day, at most one per slice, are listed in one row, and each session is a run of that list. So
+    they are shuffled and sorted once, however many timeouts there are.
+    """
+    visits = [f"step_{number}_ts" for number in range(len(rules.steps))]
+    # The views have a list of their own, which Spark drops from a plan that does not use them.
+    lists = {
+        "figures": ["end_ts", "pageviews", "checkout_views", *visits, "effect"],
+        "views": ["first_view", "last_view", "first_device"],
+    }
+    listed = (F.sort_array(F.collect_list(F.struct("start_ts", *own))).alias(name) for name, own in lists.items())
+    days = spans.repartition(*USER_DAY).groupBy(*USER_DAY).agg(*listed)
+
+    def is_bound(at: Column) -> Column:
+        before, span = F.get("figures", at - 1), F.get("figures", at)
+        return starts_session(before["end_ts"], span["start_ts"], F.col("timeout_min") * MINUTE_MICROS)
+
+    timed = days.withColumn("timeout_min", F.explode(F.lit(sorted(set(timeouts))).cast("array<long>")))
+    bounded = timed.withColumn("bounds", F.filter(F.expr("sequence(0, size(figures))"), is_bound))
+    runs = bounded.selectExpr("*", "explode(sequence(1, size(bounds) - 1)) AS run").selectExpr(
+        *USER_DAY,
+        "timeout_min",
+        "bigint(run) AS session_idx",
+        *(f"slice({name}, bounds[run - 1] + 1, bounds[run] - bounds[run - 1]) AS {name}" for name in lists),
+    )
+    merged = {
+        "start_ts": F.array_min("figures.start_ts"),
+        "end_ts": F.array_max("figures.end_ts"),
+        "pageviews": F.expr("aggregate(figures.pageviews, 0L, (total, more) -> total + more)"),
+        "first_view": F.array_min("views.first_view"),
+        "last_view": F.array_max("views.last_view"),
+        "first_device": F.array_min("views.first_device"),
+        "checkout_views": F.expr("aggregate(figures.checkout_views, 0L, (total, more) -> total + more)"),
+        **{name: F.array_min(f"figures.{name}") for name in visits},
+        "effect": compose_effects(F.col("figures.effect"), rules.steps),
+    }
+    return runs.withColumns(merged).drop(*lists)
+
+
+def starts_session(previous_ts: Column | str, ts: Column | str, timeout_micros: Column | int) -> Column:
     """True without an earlier event and after a gap strictly longer than the timeout."""
     return F.coalesce(elapsed_micros(previous_ts, ts) > timeout_micros, F.lit(True))
 

@@ -8,12 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators import journeys, metrics, spans
-from footfall.operators.sessions import build_sessions, sessionize, sessions_across_midnight, sessions_of_gold
+from footfall.operators.sessions import (
+    build_sessions,
+    sessionize,
+    sessions_across_midnight,
+    sessions_of_gold,
+    sessions_per_timeout,
+)
 from footfall.operators.stretches import STRETCH_KEY, with_stretches
 from footfall.plans.marts import publish_marts, register_views
 from footfall.rules import SessionRules
 from footfall.sources.tables import EVENT_COLUMNS, read_table
-from tests.support import PAGES, assert_same, at, table
+from tests.support import PAGES, assert_same, at, final_plan, table
 
 VISITS = {
     ("u1", "mobile"): "R 10:00, P 10:02, C 10:03, K 10:04, C 10:06, K 10:07",
@@ -142,3 +148,14 @@ def test_journey_parts_add_up_to_the_journey(events):
     parts = journeys.journey_parts(events.where("user_id = 'u1'"), SessionRules(slice_rows=1), part_views=4)
     expected = [(1, "/ > /productos > /carrito > /checkout", 4, 2), (2, "/carrito > /checkout", 2, 2)]
     assert_same(parts.select("part_no", "journey", "pageviews", "parts"), expected)
+
+
+def test_sessions_for_several_timeouts_need_no_sort_or_grouping_per_timeout(spark, odd_tables):
+    views = read_table(spark, odd_tables, "page_views")
+    found = sessions_per_timeout(views, [30, 5, 30], SessionRules(slice_rows=2))
+    short, long = (
+        build_sessions(views, SessionRules(minutes)).select(F.lit(minutes).alias("timeout"), "*") for minutes in (5, 30)
+    )
+    assert_same(found, short.union(long))
+    per_timeout = final_plan(found).rpartition("Generate")[0]
+    assert per_timeout and not any(step in per_timeout for step in ("Aggregate(", "Sort [", "Exchange"))
