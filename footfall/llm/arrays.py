@@ -87,6 +87,19 @@ def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def joined_runs(values: np.ndarray, bounds: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The ``wanted`` ones of the runs of ``values`` between each two bounds, concatenated."""
+    taken = pack(values, bounds).take(wanted)
+    return np.frombuffer(taken.buffers()[2] or b"", np.uint8, taken.total_values_length).view(values.dtype)
+
+
+def excerpts(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, wanted: np.ndarray) -> pa.Array:
+    """A binary column with the ``wanted`` ones of some stretches of ``values``, which are in order and apart."""
+    bounds = np.full(2 * len(starts) + 1, len(values))
+    bounds[:-1:2], bounds[1::2] = starts, ends
+    return pack(values, bounds).take(2 * wanted)
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:

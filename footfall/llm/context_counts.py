@@ -5,9 +5,10 @@ mark their end. Sorted events therefore lay out each context's tree of decisions
 Every context has its own counts, and none is pruned.
 
 Each *source* sends its distinct events with their counts to the owners of their ranges of hashes. An owner adds them up
-and answers with one byte of log-odds per decision. If there are more sources than one task should hear from, groups of
-them first merge their events, level by level, and hand the answers back down. So a task has a bounded number of
-partners, rows grow linearly with the corpus, and a context that every source asks about crowds no one.
+and answers with one byte of log-odds per decision, leaving out those that an event shares with the one before it. If
+there are more sources than one task should hear from, groups of them first merge their events, level by level, and hand
+the answers back down. So a task has a bounded number of partners, rows grow linearly with the corpus, and a context
+that every source asks about crowds no one.
 """
 
 from __future__ import annotations
@@ -19,16 +20,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
-from footfall.llm.arrays import bounds_of, equal_runs, mix, pack, ranges, run_sums, unpack
+from footfall.llm.arrays import bounds_of, equal_runs, excerpts, mix, pack, ranges, unpack
 
 # Log-odds are stored in one byte, in these fractions.
 LOGIT_UNIT = 16
-QUESTION_COLUMNS = "source long, hashes long, gaps binary, sizes binary, tails binary, counts binary"
+QUESTION_COLUMNS = "source long, hashes long, first long, steps binary, lows binary, tails binary, counts binary"
 
 _ANSWER_COLUMNS = "source long, hashes long, odds binary, counts binary"
 _SPAN = 15
+# So many events, and what is worked out from them, fit a core's cache.
+_EVENTS_AT_ONCE = 1 << 15
 _TAIL = np.uint64((2 << _SPAN) - 1)
 _LENGTH_OF_TAIL = _SPAN - np.bitwise_count(~np.arange(2 << _SPAN) & (np.arange(2 << _SPAN) - 1))
+_LEADING_ZEROS = (_SPAN + 1 - np.frexp(np.arange(2 << _SPAN))[1]).astype(np.uint8)
+_ZSTD = pa.Codec("zstd")
 
 
 class Paths(NamedTuple):
@@ -80,22 +85,24 @@ class Tally(NamedTuple):
     def questions(self, source: int, owners: int) -> pa.Table:
         """One row for each of so many equal ranges of hashes that has any events.
 
-        It has the ``gaps`` between the hashes of their contexts, and the ``sizes`` of those in events.
+        The low 32 bits of each context's hash are noise and go into ``lows`` as they are. Its high bits rise from
+        ``first`` on: an event's entry in ``steps`` is 0 in the context of the one before, or else 1 plus that rise.
         """
-        homes = ((self.events >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)).view(np.int64)
-        rows = []
-        for start, size in zip(*equal_runs(homes)):
-            events = self.events[start : start + size]
-            contexts = events >> np.uint64(_SPAN + 1)
-            firsts, sizes = equal_runs(contexts)
-            parts = {
-                "gaps": np.diff(contexts[firsts], prepend=np.uint64(0)),
-                "sizes": sizes,
-                "tails": events.astype(np.uint16),
-                "counts": self.counts[start : start + size],
-            }
-            rows.append({"source": source, "hashes": homes[start]} | dict(zip(parts, map(deflate, parts.values()))))
-        return pa.Table.from_pylist(rows)
+        homes = homes_of(self.events, owners)
+        contexts = (self.events >> np.uint64(_SPAN + 1)).view(np.int64)
+        starts, opens, highs = equal_runs(homes)[0], np.diff(contexts, prepend=-1) != 0, contexts >> 32
+        steps, firsts = np.diff(highs, prepend=0) + opens, np.flatnonzero(opens)
+        steps[starts] = 1
+        columns = {
+            "source": np.full(len(starts), source),
+            "hashes": homes[starts],
+            "first": highs[starts],
+            "steps": list(map(deflate, np.split(steps, starts[1:]))),
+            "lows": pack(contexts[firsts].astype("<u4"), np.append(np.searchsorted(firsts, starts), len(firsts))),
+            "tails": pack(self.events.astype("<u2"), np.append(starts, len(self.events))),
+            "counts": list(map(deflate, np.split(self.counts, starts[1:]))),
+        }
+        return pa.table(columns)
 
     def odds(self) -> pa.Array:
         """For each event, the log-odds of each of its decisions going as it did. Whole contexts must be here."""
@@ -103,17 +110,18 @@ class Tally(NamedTuple):
         bounds = bounds_of(lengths)
         # These hold from where an event has parted from all others, so only those that still share a node are followed.
         odds = np.repeat(log_odds(0, self.counts), lengths)
-        events, counts, cells = self.events, self.counts, bounds[:-1]
-        for depth in range(_SPAN + 1):
-            starts, sizes = equal_runs(events >> np.uint64(_SPAN + 1 - depth))
-            along = np.repeat(run_sums(counts, np.append(starts, len(events))), sizes)
-            if depth:
-                odds[cells + (depth - 1)] = log_odds(before - along, along)
-            shared = np.flatnonzero(np.repeat(sizes > 1, sizes) & (lengths > depth))
-            events, counts, cells, lengths, before = (each[shared] for each in (events, counts, cells, lengths, along))
+        contexts = equal_runs(self.events >> np.uint64(_SPAN + 1))[0]
+        cuts = contexts[equal_runs(contexts // _EVENTS_AT_ONCE)[0][1:]]
+        for some in zip(*(np.split(each, cuts) for each in (self.events, self.counts, bounds[:-1]))):
+            _follow_shared_nodes(odds, *some)
         return pack(odds, bounds)
 
 
+def homes_of(events: np.ndarray, owners: int) -> np.ndarray:
+    """In which of so many equal ranges of hashes each event lies. Those of one context lie in the same."""
+    return ((events >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)).view(np.int64)
+
+
 def log_odds(against: np.ndarray | int, along: np.ndarray) -> np.ndarray:
     """What a predictor says after so many decisions each way. If it has seen nothing, it says nothing."""
     return np.rint(np.log((along + 0.4) / (against + 0.4)) * LOGIT_UNIT).clip(-127, 127).astype(np.int8)
@@ -137,15 +145,7 @@ def answer(ask: Callable[[int], DataFrame], sources: int, fan_in: int, with_coun
         return placed.repartition(tasks, "node_group", "node_hashes").groupBy("node_group", "node_hashes")
 
     def reply(questions: pa.Table, from_above: pa.Table | None) -> pa.Table:
-        pa.default_memory_pool().release_unused()
-        tally, bounds = _merged(questions)
-        odds, counts = (tally.odds(), tally.counts) if from_above is None else read_answers(tally.events, from_above)
-        asked_for = np.split(tally.places, bounds[1:-1])
-        replies = (
-            [deflate(unpack(odds.take(places))[0]) for places in asked_for],
-            [deflate(counts[places] if with_counts else counts[:0]) for places in asked_for],
-        )
-        return pa.table([questions["source"], questions["hashes"], *replies], ["source", "hashes", "odds", "counts"])
+        return replies(questions, from_above, with_counts)
 
     def ask_above(finer: int) -> DataFrame:
         def forward(key: tuple, questions: pa.Table) -> pa.Table:
@@ -161,18 +161,53 @@ def answer(ask: Callable[[int], DataFrame], sources: int, fan_in: int, with_coun
     return asked.cogroup(handed_down).applyInArrow(reply, _ANSWER_COLUMNS)
 
 
-def read_answers(events: np.ndarray, answers: pa.Table) -> tuple[pa.Array, np.ndarray]:
-    """The odds and, if they were asked for, the counts of the distinct events that a source sent."""
+def replies(questions: pa.Table, from_above: pa.Table | None, with_counts: bool) -> pa.Table:
+    """An owner's answer to each of its questions, from their counts or from what it was told itself."""
+    pa.default_memory_pool().release_unused()
+    tally, bounds = _merged(questions)
+    if from_above is None:
+        odds, counts = tally.odds(), tally.counts
+    else:
+        odds, counts = read_answers(tally.events, from_above, np.arange(len(tally.events)))
+    data, cells = unpack(odds)
+
+    def news(places: np.ndarray) -> bytes:
+        starts, ends = cells[places], cells[1:][places]
+        starts += _repeated(tally.events[places], ends - starts)
+        return deflate(unpack(excerpts(data, starts, ends, np.arange(len(places))))[0])
+
+    asked_for = np.split(tally.places, bounds[1:-1])
+    no_counts = deflate(counts[:0])
+    totals = [deflate(counts[places]) if with_counts else no_counts for places in asked_for]
+    columns = [questions["source"], questions["hashes"], list(map(news, asked_for)), totals]
+    return pa.table(columns, ["source", "hashes", "odds", "counts"])
+
+
+def read_answers(events: np.ndarray, answers: pa.Table, places: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Of the distinct events that a source sent: the odds at these ``places`` and, if asked for, all counts."""
     ordered = answers.sort_by("hashes")
-    odds, counts = (np.concatenate(list(map(inflate, ordered[name]))) for name in ("odds", "counts"))
-    return pack(odds, bounds_of(_lengths(events))), counts.astype(np.int64)
+    sent, counts = (np.concatenate(list(map(inflate, ordered[name]))) for name in ("odds", "counts"))
+    lengths, width = _lengths(events), _SPAN + 1
+    repeated = _repeated(events, lengths)
+    # Each event gets a row of one width, in which what was sent for it lies behind the room for what it repeats.
+    windows = np.ndarray(len(sent) + width + 1, f"V{width}", np.pad(sent, width), strides=1)
+    odds = windows[bounds_of(lengths - repeated)[:-1] + (width - repeated)].view(np.uint8)
+    waiting = np.flatnonzero(repeated)
+    missing = repeated[waiting]
+    for depth in range(repeated.max(initial=0)):
+        firsts, sizes = equal_runs(waiting - np.arange(len(waiting)))
+        column, later = odds[depth::width], np.flatnonzero(missing > depth + 1)
+        column[waiting] = np.repeat(column[waiting[firsts] - 1], sizes)
+        waiting, missing = waiting[later], missing[later]
+    starts = np.arange(0, len(odds), width)
+    return excerpts(odds, starts, starts + lengths, places), counts.astype(np.int64)
 
 
 def deflate(values: np.ndarray) -> bytes:
     """Integers from 0 on as their number, their width and their compressed byte planes."""
     narrow = values.astype(np.min_scalar_type(values.max(initial=0)).newbyteorder("<"))
     planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
-    frames = (pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes)
+    frames = (_ZSTD.compress(plane.tobytes(), asbytes=True) for plane in planes)
     return b"".join([len(values).to_bytes(5, "little"), bytes([narrow.itemsize]), *frames])
 
 
@@ -180,19 +215,45 @@ def inflate(stored: pa.Scalar) -> np.ndarray:
     """The unsigned integers that ``deflate`` was given."""
     data = stored.as_py()
     size, width = int.from_bytes(data[:5], "little"), data[5]
-    planes = np.frombuffer(pa.decompress(data[6:], size * width, "zstd"), np.uint8).reshape(width, size)
-    return np.stack(planes, axis=1).view(f"<u{width}").ravel()
+    planes = np.frombuffer(_ZSTD.decompress(data[6:], size * width), np.uint8)
+    return planes if width == 1 else np.stack(planes.reshape(width, size), axis=1).view(f"<u{width}").ravel()
 
 
 def _lengths(events: np.ndarray) -> np.ndarray:
-    return _LENGTH_OF_TAIL[(events & _TAIL).view(np.int64)]
+    return _LENGTH_OF_TAIL.take((events & _TAIL).view(np.int64))
+
+
+def _repeated(events: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For distinct events in order, how many first decisions each has in common with the one before it."""
+    repeated = np.zeros(len(events), np.uint8)
+    alike = _LEADING_ZEROS.take(np.minimum(events[1:] ^ events[:-1], _TAIL).view(np.int64))
+    repeated[1:] = np.minimum(alike, np.minimum(lengths[1:], lengths[:-1]))
+    return repeated
+
+
+def _follow_shared_nodes(odds: np.ndarray, events: np.ndarray, counts: np.ndarray, cells: np.ndarray) -> None:
+    """Set the ``odds`` of the decisions that events of whole contexts take at a node which several of them reach."""
+    counts, lengths = counts.astype(float), _lengths(events)
+    for depth in range(_SPAN + 1):
+        prefixes, opens = events >> np.uint64(_SPAN + 1 - depth), np.ones(len(events) + 1, bool)
+        opens[1:-1] = prefixes[1:] != prefixes[:-1]
+        nodes = opens[:-1].astype(np.int64).cumsum()
+        along = np.bincount(nodes, counts)[nodes]
+        if depth:
+            odds[depth - 1 :][cells] = log_odds(before - along, along)
+        shared = np.flatnonzero(~(opens[:-1] & opens[1:]) & (lengths > depth))
+        events, counts, cells, lengths, before = (each[shared] for each in (events, counts, cells, lengths, along))
 
 
 def _merged(questions: pa.Table) -> tuple[Tally, np.ndarray]:
     """The tally of some questions, and the bounds of each one's events among those given."""
-    events = [
-        np.repeat(gaps.cumsum(dtype=np.uint64) << np.uint64(_SPAN + 1), sizes) | tails
-        for gaps, sizes, tails in zip(*(map(inflate, questions[name]) for name in ("gaps", "sizes", "tails")))
-    ]
+
+    def restored(first: pa.Scalar, steps: pa.Scalar, lows: pa.Scalar, tails: pa.Scalar) -> np.ndarray:
+        rises = inflate(steps)
+        highs = (rises.compress(rises > 0) - 1).cumsum(dtype=np.uint64) + np.uint64(first.as_py())
+        contexts = (highs << np.uint64(32) | np.frombuffer(lows.as_py(), "<u4")) << np.uint64(_SPAN + 1)
+        return contexts[(rises > 0).cumsum() - 1] | np.frombuffer(tails.as_py(), "<u2")
+
+    events = list(map(restored, *(questions[name] for name in ("first", "steps", "lows", "tails"))))
     counts = np.concatenate(list(map(inflate, questions["counts"])))
     return Tally.of(np.concatenate(events), counts), bounds_of(np.fromiter(map(len, events), np.int64))

@@ -16,6 +16,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -156,21 +157,29 @@ def within_word(coded: CodedLot) -> Sightings:
 
 def after_bytes(coded: CodedLot) -> Sightings:
     """The context is the last four bytes. Spaces stand before a text."""
-    lot = coded.lot
-    data, token_bounds = unpack(lot.words.take(lot.tokens))
-    runs, text_bounds = _runs_of_bytes(data, _ORDER + 1), token_bounds[lot.bounds]
-    for depth in range(_ORDER):
-        places, own = text_bounds[:-1][np.diff(text_bounds) > depth] + depth, (256 << 8 * depth) - 1
-        runs[places] = runs[places] & own | int.from_bytes(b" " * (_ORDER + 1)) & ~own
+    runs, text_bounds = _bytes_in_context(coded.lot)
     numbered = pa.array(runs).dictionary_encode()
     distinct, uses = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
-    paths = Paths.of_bits(*coded.code.encode(distinct & 0xFFFFFF))
-    return Sightings(*paths.events(mix(distinct >> 8)), uses, text_bounds)
+    return Sightings(*_events_of_bytes(coded.code, distinct), uses, text_bounds)
 
 
 PREDICTORS = (after_word_before, within_word, after_bytes)
 
 
+def counted_after_bytes(coded: CodedLot, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The events of ``after_bytes``, some twice, and how often the ``counted`` texts have them.
+
+    Where they come is not needed for that, so a sort replaces the slower lookup of every byte.
+    """
+    runs, text_bounds = _bytes_in_context(coded.lot)
+    runs <<= 1
+    runs |= np.repeat(counted, np.diff(text_bounds))
+    runs.sort()
+    starts, sizes = equal_runs(runs)
+    events, bounds = _events_of_bytes(coded.code, runs[starts] >> 1)
+    return events, np.repeat(sizes * (runs[starts] & 1), np.diff(bounds))
+
+
 def code_lengths(coded: CodedLot, odds: Sequence[np.ndarray]) -> np.ndarray:
     """The bits that each text takes, given each predictor's log-odds for every decision as it really went."""
     lot, (bits, byte_bounds, word_bounds) = coded.lot, coded.spelling
@@ -186,21 +195,22 @@ def code_lengths(coded: CodedLot, odds: Sequence[np.ndarray]) -> np.ndarray:
 
 def _mixed(decisions: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Code some texts block by block. The first row of ``decisions`` is twice the gate plus the bit."""
-    learner, done = _Learner(len(sizes)), 0
-    while len(texts := np.flatnonzero(sizes > done)):
-        block = min(max(done, FIRST_BLOCK), LARGEST_BLOCK)
-        taken = (sizes[texts] - done).clip(max=block)
-        places = ranges(starts[texts] + done, taken)
-        # Nothing is learnt within a block, so its decisions can be ordered by gate, and under each by text.
-        gates = _at(decisions[0], places) >> 1
-        by_gate = [np.flatnonzero(gates == gate) for gate in range(_GATES)]
-        in_lane = np.concatenate([np.diff(np.searchsorted(own, bounds_of(taken))) for own in by_gate])
+    learner, ends = _Learner(len(sizes)), [0]
+    while ends[-1] < sizes.max():
+        ends.append(ends[-1] + min(max(ends[-1], FIRST_BLOCK), LARGEST_BLOCK))
+    # Nothing is learnt within a block, so its decisions can be ordered by gate, and under each by text.
+    gates = decisions[0].view(np.uint8) & 0xFE
+    by_gate = [np.flatnonzero(gates == 2 * gate) for gate in range(_GATES)]
+    for done, end in pairwise(ends):
+        texts = np.flatnonzero(sizes > done)
+        limits = starts[texts] + np.minimum([[done], [end]], sizes[texts])
+        runs = [own[first:last] for own in by_gate for first, last in own.searchsorted(limits).T.tolist()]
+        in_lane = np.fromiter(map(len, runs), np.int64)
         lanes = np.add.outer(np.arange(_GATES), texts * _GATES).ravel()
-        ordered = decisions.take(_at(places, np.concatenate(by_gate)), axis=1, mode="wrap")
+        ordered = decisions.take(np.concatenate(runs), axis=1, mode="wrap")
         signs = (ordered[0] & 1) * 2 - 1
         inputs, filled = (ordered[1:] * signs).astype(np.float32), in_lane > 0
         learner.code_and_learn(inputs, signs.astype(np.float32), lanes[filled], bounds_of(in_lane)[:-1][filled])
-        done += block
     return learner.nats / np.log(2)
 
 
@@ -237,6 +247,20 @@ class _Learner:
         self._corrections += MAP_RATE * surprises / self._seen.reshape(-1, _GATES).sum(axis=1, keepdims=True)
 
 
+def _bytes_in_context(lot: Lot) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of the texts below the four before it, and the texts' bounds."""
+    data, token_bounds = unpack(lot.words.take(lot.tokens))
+    runs, text_bounds = _runs_of_bytes(data, _ORDER + 1), token_bounds[lot.bounds]
+    for depth in range(_ORDER):
+        places, own = text_bounds[:-1][np.diff(text_bounds) > depth] + depth, (256 << 8 * depth) - 1
+        runs[places] = runs[places] & own | int.from_bytes(b" " * (_ORDER + 1)) & ~own
+    return runs, text_bounds
+
+
+def _events_of_bytes(code: ByteCode, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return Paths.of_bits(*code.encode(runs & 0xFFFFFF)).events(mix(runs >> 8))
+
+
 def _runs_of_bytes(data: np.ndarray, length: int) -> np.ndarray:
     """For each byte, the run of so many that ends in it, as a number. Spaces stand before the first."""
     padded = np.concatenate([np.full(7, SPACE, np.uint8), data])

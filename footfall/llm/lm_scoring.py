@@ -20,9 +20,20 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import pack, run_sums, slices, unpack
-from footfall.llm.context_counts import QUESTION_COLUMNS, Tally, answer, deflate, inflate, read_answers
-from footfall.llm.context_mixing import ANY_BYTE, PREDICTORS, ByteCode, CodedLot, Lot, code_lengths, within_word
+from footfall.llm.arrays import joined_runs, pack, run_sums, slices, unpack
+from footfall.llm.context_counts import QUESTION_COLUMNS, Tally, answer, deflate, homes_of, inflate, read_answers
+from footfall.llm.context_mixing import (
+    ANY_BYTE,
+    PREDICTORS,
+    ByteCode,
+    CodedLot,
+    Lot,
+    after_bytes,
+    after_word_before,
+    code_lengths,
+    counted_after_bytes,
+    within_word,
+)
 from footfall.llm.corpus import named, one_row_per_id, python_job
 from footfall.llm.words import SPACE
 from footfall.runtime import materialize, spread
@@ -37,6 +48,8 @@ _SCORE_COLUMNS = (
 )
 # Lots meet their answers in up to so many turns, so that only a part of both is ever on disk twice.
 _TURNS = 8
+# Pairs of words make by far the most questions. They are asked in up to so many parts, whose shuffle files go in turn.
+_PAIR_PARTS = 2
 
 
 def score_texts(
@@ -67,25 +80,29 @@ def score_texts(
         lots = materialize(spread(one_row_per_id(texts)).mapInArrow(partial(_to_lots, lot_bytes), _LOT_COLUMNS))
         code, sources = spark.sparkContext.broadcast(_byte_code(lots)), max(1, lots.count())
         turns = min(_TURNS, -(-sources // spark.sparkContext.defaultParallelism))
+        turn_of_lot = f"pmod(xxhash64(source), {turns})"
 
-        def answers_for(predictor: int) -> DataFrame:
+        def answers_for(predictor: int, part: int, parts: int) -> DataFrame:
             def ask(owners: int) -> DataFrame:
-                return lots.mapInArrow(partial(_ask, code, predictor, owners), QUESTION_COLUMNS)
+                return lots.mapInArrow(partial(_ask, code, predictor, owners, part, parts), QUESTION_COLUMNS)
 
             rows = answer(ask, sources, fan_in, with_counts=PREDICTORS[predictor] is within_word)
-            return materialize(rows).withColumn("predictor", F.lit(predictor))
+            # Each turn's answers get a column of their own, so that it reads no others.
+            shares = (f"if({turn_of_lot} = {turn}, struct(*), NULL) AS turn_{turn}" for turn in range(turns))
+            return materialize(rows.selectExpr(*shares)).withColumn("predictor", F.lit(predictor))
 
         def scores_of(turn: int) -> DataFrame:
+            due = answers.where(f"turn_{turn} IS NOT NULL").select(f"turn_{turn}.*", "predictor")
             own, theirs = (
-                rows.where(f"pmod(xxhash64(source), {turns}) = {turn}")
-                .repartition(2 * sources // turns, "source")
-                .groupBy("source")
-                for rows in (lots, answers)
+                rows.repartition(2 * sources // turns, "source").groupBy("source")
+                for rows in (lots.where(f"{turn_of_lot} = {turn}"), due)
             )
             together = own.cogroup(theirs)
             return materialize(together.applyInArrow(lambda lot, got: _score(code, lot, got), _SCORE_COLUMNS))
 
-        answers = reduce(DataFrame.union, map(answers_for, range(len(PREDICTORS))))
+        splits = (min(_PAIR_PARTS, turns) if predictor is after_word_before else 1 for predictor in PREDICTORS)
+        exchanges = (answers_for(number, part, parts) for number, parts in enumerate(splits) for part in range(parts))
+        answers = reduce(DataFrame.union, exchanges)
         return keep(_with_totals(reduce(DataFrame.union, map(scores_of, range(turns)))))
 
 
@@ -163,11 +180,20 @@ def _byte_code(lots: DataFrame) -> ByteCode:
     return ByteCode.huffman(*totals(F.when(has_own_tree, triple).otherwise(triple.bitwiseOR(ANY_BYTE << 16))))
 
 
-def _ask(code: Broadcast, predictor: int, owners: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ask(
+    code: Broadcast, predictor: int, owners: int, part: int, parts: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The lots' questions to one ``part`` of the owners."""
+    is_asked = np.arange(owners) % parts == part
     for source, lot, training in _each_lot(batches):
-        seen = PREDICTORS[predictor](CodedLot(lot, code.value))
-        counts = _training_counts(seen.uses, seen.text_bounds, training, seen.event_bounds)
-        yield from Tally.of(seen.events, counts).questions(source, owners).to_batches()
+        coded = CodedLot(lot, code.value)
+        if PREDICTORS[predictor] is after_bytes:
+            events, counts = counted_after_bytes(coded, training)
+        else:
+            seen = PREDICTORS[predictor](coded)
+            events, counts = seen.events, _training_counts(seen.uses, seen.text_bounds, training, seen.event_bounds)
+        if len(due := np.flatnonzero(is_asked[homes_of(events, owners)])):
+            yield from Tally.of(events[due], counts[due]).questions(source, owners).to_batches()
 
 
 def _score(code: Broadcast, rows: pa.Table, answers: pa.Table) -> pa.Table:
@@ -176,9 +202,9 @@ def _score(code: Broadcast, rows: pa.Table, answers: pa.Table) -> pa.Table:
     for number, predictor in enumerate(PREDICTORS):
         seen = predictor(coded)
         events, places = np.unique(seen.events, return_inverse=True)
-        of_events, totals = read_answers(events, answers.filter(pc.equal(answers["predictor"], number)))
-        data, bounds = unpack(of_events.take(places))
-        odds.append(unpack(pack(data, bounds[seen.event_bounds]).take(seen.uses), np.int8)[0])
+        of_events, totals = read_answers(events, answers.filter(pc.equal(answers["predictor"], number)), places)
+        data, bounds = unpack(of_events, np.int8)
+        odds.append(joined_runs(data, bounds[seen.event_bounds], seen.uses))
         if predictor is within_word:
             counts = totals[places[seen.event_bounds[1:] - 1]]
 

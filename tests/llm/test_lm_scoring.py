@@ -12,9 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm import context_mixing as mixing
-from footfall.llm import queries
+from footfall.llm import lm_scoring, queries
 from footfall.llm.arrays import ranges, unpack
-from footfall.llm.context_counts import LOGIT_UNIT, Tally
+from footfall.llm.context_counts import LOGIT_UNIT, Tally, answer, inflate, read_answers, replies
 from footfall.llm.context_mixing import PREDICTORS, ByteCode, CodedLot, Lot
 from footfall.llm.lm_scoring import score_texts
 from tests.llm import plain
@@ -176,3 +176,27 @@ def test_a_model_without_training_text_knows_nothing_and_reads_a_text_of_megabyt
     counts = rows(scored, "doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
     assert counts == [(1, 3, 0, 0, 0.0), (2, 1, 0, 0, 0.0), (3, 300_001, 0, 0, 0.0)]
     assert [bits for (bits,) in rows(scored.where("doc_id < 3"), "bits_per_byte")] == pytest.approx([8, 8])
+
+
+def test_an_answer_holds_each_branch_of_a_context_once(few, plain_model):
+    seen = mixing.within_word(CodedLot(Lot.of_texts(pa.array(few)), plain_model.code))
+    tally = Tally.of(seen.events, np.arange(len(seen.events)) % 4)
+    told = replies(tally.questions(source=0, owners=3), None, with_counts=True)
+    branches = [context for context, _ in plain_model.seen if context[0][0] == "word"]
+    assert sum(len(inflate(odds)) for odds in told["odds"]) == len(branches)
+    odds, counts = read_answers(tally.events, told, tally.places)
+    assert odds.equals(tally.odds().take(tally.places)) and counts.tolist() == tally.counts.tolist()
+
+
+def test_questions_about_pairs_of_words_are_never_all_on_disk(spark, monkeypatch):
+    asked = []
+
+    def counting(ask, sources, *settings, **named):
+        asked.append(ask(sources).count() / sources**2)
+        return answer(ask, sources, *settings, **named)
+
+    texts = [prose(random.Random(seed), 400) for seed in range(2 * spark.sparkContext.defaultParallelism)]
+    whole = bits_of(spark, texts[2:], texts[:2])
+    monkeypatch.setattr(lm_scoring, "answer", counting)
+    assert bits_of(spark, texts[2:], texts[:2], lot_bytes=1) == pytest.approx(whole)
+    assert asked[:2] == [0.5, 0.5]
