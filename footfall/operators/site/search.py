@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from footfall.functions.text import let, strip, tokens
 from footfall.operators.ranking import top_k
 from footfall.operators.skew import lookup
-from footfall.runtime import evaluate_once
+from footfall.runtime import evaluate_once, materialize, partitions_for
 
 # The searchable fields in the order in which their hits are listed, and the markup around a matching word.
 FIELDS = ("title", "content", "tags")
 HIGHLIGHT = ('<span class="highlight">', "</span>")
+# About so many postings or matches are sorted or grouped by one task. A larger site gets more tasks.
+ROWS_PER_TASK = 400_000
 
 # A longer term is compared with the tokens that share so many characters with it.
 _JOIN_PREFIX = 64
@@ -71,31 +73,36 @@ def term_postings(index: SearchIndex, terms: DataFrame) -> DataFrame:
     Terms are first resolved to whole tokens in the dictionary, by an equi-join on the tokens' prefixes of each length
     that some term has. So a posting meets only the terms that it matches, each once however many searches use it.
     """
-    wanted, lengths = _wanted_tokens(terms)
-    prefixes = F.array_distinct(F.array(*(F.substring("token", 1, length) for length in lengths)))
-    known = index.tokens.where(wanted).withColumns({"in_tags": F.expr("field = 'tags'"), "prefix": F.explode(prefixes)})
-    asked = terms.selectExpr("term", "in_tags", f"left(term, {_JOIN_PREFIX}) AS prefix").distinct()
-    resolved = lookup(known, asked, ["prefix", "in_tags"]).where("startswith(token, term)").drop("prefix", "pages")
-    return lookup(index.postings.where(wanted), resolved, ["field", "token"])
+    return _resolve(index, terms)[0]
 
 
-def search(index: SearchIndex, searches: DataFrame, k: int = 8) -> DataFrame:
+def search(index: SearchIndex, searches: DataFrame, k: int = 8, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Answer searches from an index: up to ``k`` hits per field, each page listed once.
 
     A page hits in a field if every term starts one of its tokens there; the earliest match ranks first.
+    The dictionary tells beforehand how many matches there will be, and they are grouped in as many tasks as that takes.
+    ``rows_per_task`` thus bounds a task's memory and never changes the result.
     """
     parsed = parse_searches(searches)
     terms = parsed.selectExpr("search_id", "in_tags", "tag_filter", "size(terms) AS needed", "explode(terms) AS term")
+    postings, resolved = _resolve(index, terms)
+    used = lookup(resolved, terms.groupBy("term", "in_tags").agg(F.expr("count(*) AS uses")), ["term", "in_tags"])
+    tags = index.tokens.where("field = 'tags'").selectExpr("0L", "pages")
+    sizes = used.selectExpr("pages", "pages * uses AS met").union(tags).agg(F.sum("pages"), F.sum("met")).first()
+    by_term, by_search = (partitions_for(searches.sparkSession, rows or 0, rows_per_task) for rows in sizes)
+
     earliest = F.expr("min(first_position) AS first_position")
-    matches = term_postings(index, terms).groupBy("term", "in_tags", "field", "slug").agg(earliest)
+    matches = postings.repartition(by_term, "term", "slug").groupBy("term", "in_tags", "field", "slug").agg(earliest)
+    on_tag = ["tag_filter", "slug"]
     complete = (
         lookup(matches, terms, ["term", "in_tags"])
+        .repartition(by_search, *on_tag)
         .groupBy("search_id", "tag_filter", "needed", "field", "slug")
         .agg(F.expr("count(*) AS found"), earliest)
         .where("found = needed")
     )
     tagged = index.postings.where("field = 'tags'").selectExpr("token AS tag_filter", "slug", "true AS has_tag")
-    hits = complete.join(tagged, ["tag_filter", "slug"], "left").where("tag_filter IS NULL OR has_tag")
+    hits = complete.join(tagged.repartition(by_search, *on_tag), on_tag, "left").where("tag_filter IS NULL OR has_tag")
 
     best = top_k(hits, k, ["first_position", "slug"], by=["search_id", "field"])
     in_order = F.struct(F.array_position(F.lit(list(FIELDS)), F.col("field")), "rank", "slug", "field")
@@ -163,6 +170,16 @@ def _counted_tokens(texts: Column | str) -> Column:
     return let(F.sort_array(F.flatten(F.transform(texts, numbered))), runs)
 
 
+def _resolve(index: SearchIndex, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``term_postings``, and the rows of the dictionary with each ``term`` that starts their token."""
+    wanted, lengths = _wanted_tokens(terms)
+    prefixes = F.array_distinct(F.array(*(F.substring("token", 1, length) for length in lengths)))
+    known = index.tokens.where(wanted).withColumns({"in_tags": F.expr("field = 'tags'"), "prefix": F.explode(prefixes)})
+    asked = terms.selectExpr("term", "in_tags", f"left(term, {_JOIN_PREFIX}) AS prefix").distinct()
+    resolved = materialize(lookup(known, asked, ["prefix", "in_tags"]).where("startswith(token, term)").drop("prefix"))
+    return lookup(index.postings.where(wanted), resolved.drop("pages"), ["field", "token"]), resolved
+
+
 def _wanted_tokens(terms: DataFrame) -> tuple[Column, list[int]]:
     """A filter for the scan of the index that keeps every token that some term starts, and the terms' join lengths.
 

@@ -21,11 +21,11 @@ from footfall.operators.site.catalog import (
 )
 from footfall.operators.site.links import alias_map
 from footfall.operators.site.repository import with_file_times
-from footfall.operators.site.search import SearchIndex, search_index, token_dictionary
+from footfall.operators.site.search import ROWS_PER_TASK, SearchIndex, search_index, token_dictionary
 from footfall.plans.link_tables import store_link_tables
 from footfall.plans.listings import Listings
 from footfall.rules import SiteRules
-from footfall.runtime import concurrently, materialize, spread, temporary_tables
+from footfall.runtime import concurrently, materialize, partitions_for, spread, temporary_tables
 from footfall.sources.layers import Layer, with_bucket, write_table
 from footfall.sources.trees import read_documents
 
@@ -118,18 +118,22 @@ def publish_link_tables(spark: SparkSession, settings: SiteSettings) -> DataFram
         return store_link_tables(_pages(spark, settings), _files(spark, settings), settings.output, settings.rules)
 
 
-def store_search_index(pages: DataFrame, folder: str) -> SearchIndex:
+def store_search_index(pages: DataFrame, folder: str, rows_per_task: int = ROWS_PER_TASK) -> SearchIndex:
     """Write the search index and its dictionary so that a prefix touches few files and little of each.
 
-    Tokens that begin alike are brought together, and adaptive execution splits the beginnings that are too common.
+    Rows are counted first and then sorted in ranges of about ``rows_per_task``. A common token fills several.
     """
+    spark = pages.sparkSession
 
-    def store(rows: DataFrame, name: str) -> DataFrame:
-        together = rows.withColumn("beginning", F.expr("left(token, 2)")).hint("rebalance", "beginning")
-        return write_table(together.drop("beginning").sortWithinPartitions("token"), folder, name)
+    def store(rows: DataFrame, name: str, within_token: str) -> DataFrame:
+        with temporary_tables(spark):
+            unsorted = materialize(rows)
+            tasks = partitions_for(spark, unsorted.count(), rows_per_task)
+            ranges = unsorted.repartitionByRange(tasks, "token", within_token)
+            return write_table(ranges.sortWithinPartitions("token"), folder, name)
 
-    postings = store(search_index(pages), "search_index")
-    return SearchIndex(postings, store(token_dictionary(postings), "search_tokens"))
+    postings = store(search_index(pages), "search_index", "slug")
+    return SearchIndex(postings, store(token_dictionary(postings), "search_tokens", "field"))
 
 
 def catalog_layer(root: str) -> Layer:

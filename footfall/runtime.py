@@ -129,6 +129,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def partitions_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough partitions for every core, and for no task to hold more than its share however many rows there are."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_task))
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """``withColumns`` for costly expressions.
 

@@ -269,3 +269,17 @@ def test_tokens_are_counted_page_by_page(spark):
     ]
     assert_same(postings, expected)
     assert not re.search(r"Aggregate\(keys?=\[[^]]*token#", final_plan(postings))
+
+
+def test_a_larger_site_is_indexed_and_searched_by_more_tasks_and_not_by_larger_ones(spark, tmp_path):
+    count = 100 * spark.sparkContext.defaultParallelism
+    pages = spark.range(count).selectExpr("string(id) AS slug", "'' AS title", "'aa ab' AS text", "array('t') AS tags")
+    index = store_search_index(pages, str(tmp_path), rows_per_task=100)
+    files = index.postings.groupBy(F.input_file_name()).count()
+    assert files.agg(F.max("count")).first()[0] < 150
+
+    searches = table(spark, SCHEMAS["note_searches"], [(1, "a"), (2, "#t a")])
+    hits, first = search.search(index, searches, rows_per_task=100), sorted(map(str, range(count)))[:8]
+    assert_same(hits, [(asked, rank, slug, "content") for asked in (1, 2) for rank, slug in enumerate(first, 1)])
+    shuffles = re.findall(r"hashpartitioning\([^)]*slug#\d+, (\d+)\)", final_plan(hits))
+    assert shuffles and min(map(int, shuffles)) >= 2 * count / 100
