@@ -15,7 +15,10 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.runtime import configured, ship_package, spread, temporary_tables
+from footfall.runtime import configured, materialize, ship_package, spread, temporary_tables
+
+# A bitmap of 4 MB. With a million ids in it, 3 in 100 other ids pass as well.
+SIEVE_WORDS = 1 << 19
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,7 +71,26 @@ def python_job(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]
         yield keep
 
 
+def sieve(docs: DataFrame, ids: DataFrame, words: int = SIEVE_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Split documents, without moving them, into those whose ``doc_id`` may be in ``ids`` and those whose is not.
+
+    Only the first part need be shuffled for a join with ``ids``. What is broadcast is a bitmap of their hashes, of at
+    most so many 64-bit ``words`` however many ids there are. ``ids`` is read again, so materialise it if it is costly.
+    """
+
+    def place(doc_id: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(doc_id.try_cast(ids.schema["doc_id"].dataType))
+        return F.pmod(F.shiftright(hashed, 6), F.lit(words)), hashed.bitwiseAND(63).cast("int")
+
+    places = ids.select(*place(ids["doc_id"])).toDF("word", "bit")
+    bitmap = F.broadcast(places.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit)) AS bits")))
+    word, bit = place(F.col("doc_id"))
+    is_set = (word == bitmap["word"]) & (F.bit_get(bitmap["bits"], bit) == 1)
+    return docs.join(bitmap, is_set, "left_semi"), docs.join(bitmap, is_set, "left_anti")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``rejected``, with their own columns in their own order."""
-    kept = one_row_per_id(docs).join(rejected.select("doc_id"), "doc_id", "left_anti")
-    return kept.select(*map(named, docs.columns))
+    ids = materialize(rejected.select("doc_id"))
+    suspects, cleared = sieve(one_row_per_id(docs), ids)
+    return cleared.union(suspects.join(ids, "doc_id", "left_anti").select(*map(named, docs.columns)))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import bounds_of, equal_runs, mix, run_sums, slices
-from footfall.llm.corpus import corpus_for_python, python_job
+from footfall.llm.corpus import corpus_for_python, python_job, sieve
 from footfall.llm.inverted_lists import Entries, shared_entries
 from footfall.llm.set_partition import Partition, Sets, overlaps
 from footfall.operators.graphs import connected_components
@@ -129,13 +129,13 @@ class _Join:
             F.expr("sum(odd_votes) AS shared_odd"),
             F.expr(f"slice(sort_array(collect_list(struct(-votes, anchor))).anchor, 1, {_ANCHORS}) AS anchors"),
         )
-        promising = (
+        promising = materialize(
             members.where("doc_id = representative")
             .join(tallies, "doc_id", "left")
             .where("nvl(shared_even, 0) >= even OR nvl(shared_odd, 0) >= odd")
             .selectExpr("doc_id", "nvl(anchors, array(doc_id)) AS anchors")
         )
-        chosen = texts.join(materialize(promising), "doc_id")
+        chosen = sieve(texts, promising)[0].join(promising, "doc_id")
         sets = chosen.mapInArrow(self._sets, "doc_id long, anchors array<long>, shingles array<long>")
         return members, materialize(sets)
 
