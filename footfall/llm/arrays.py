@@ -12,7 +12,10 @@ import pyarrow.compute as pc
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_A, _MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+WINDOW_BYTES = 16
+
 _ROW_BYTES = 32
+_ELEMENTS_AT_ONCE, _RUNS_AT_ONCE = 1 << 14, 1 << 18
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -69,6 +72,31 @@ def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(ordered[places] == wanted, places, -1)
 
 
+def shares(size: int, at_once: int = _ELEMENTS_AT_ONCE) -> list[slice]:
+    """Cut so many elements into one or more stretches. By default, their working arrays fit a core's cache."""
+    return [slice(first, first + at_once) for first in range(0, max(1, size), at_once)]
+
+
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Some 64-bit integers without most of their repeats, and the place among those of each one given.
+
+    A value's hash picks a slot, which names the last entry made for it. If that holds another value, a new entry is
+    made. So places are exact, and a few values are listed twice where a dictionary would search on.
+    """
+    slot_bits = max(1, len(values).bit_length() - 2)
+    latest, places = np.zeros(1 << slot_bits, np.int32), np.empty(len(values), np.int32)
+    entries, count = np.empty_like(values), 1
+    entries[:1] = values[:1]
+    for share in shares(len(values)):
+        slots = (values[share].view(np.uint64) * GOLDEN >> np.uint64(64 - slot_bits)).view(np.int64)
+        found = latest.take(slots, mode="wrap", out=places[share])
+        new = np.flatnonzero(entries.take(found, mode="wrap") != values[share])
+        entries[count : count + len(new)] = values[share].take(new)
+        latest[slots.take(new)] = found[new] = np.arange(count, count + len(new), dtype=np.int32)
+        count += len(new)
+    return entries[:count].copy(), places
+
+
 def unpack(column: pa.Array | pa.ChunkedArray, dtype: type | str = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text or binary column as one array of ``dtype``, and the bounds of its rows in that array."""
     column = column.cast(pa.large_binary())
@@ -89,15 +117,31 @@ def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def joined_runs(values: np.ndarray, bounds: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The ``wanted`` ones of the runs of ``values`` between each two bounds, concatenated."""
-    taken = pack(values, bounds).take(wanted)
-    return np.frombuffer(taken.buffers()[2] or b"", np.uint8, taken.total_values_length).view(values.dtype)
-
-
-def excerpts(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, wanted: np.ndarray) -> pa.Array:
-    """A binary column with the ``wanted`` ones of some stretches of ``values``, which are in order and apart."""
-    bounds = np.full(2 * len(starts) + 1, len(values))
-    bounds[:-1:2], bounds[1::2] = starts, ends
-    return pack(values, bounds).take(2 * wanted)
+    runs, joined = pack(values, bounds), []
+    # Arrow keeps the memory that it frees, so it is given a share at a time.
+    for share in shares(len(wanted), _RUNS_AT_ONCE):
+        taken = runs.take(wanted[share])
+        joined.append(np.frombuffer(taken.buffers()[2] or b"", np.uint8, taken.total_values_length).copy())
+    return np.concatenate(joined).view(values.dtype)
+
+
+def windows_of(data: np.ndarray) -> np.ndarray:
+    """For each byte of ``data`` and for its end, the ``WINDOW_BYTES`` from there on as one element. Zeros follow it."""
+    return np.ndarray(len(data) + 1, f"V{WINDOW_BYTES}", np.pad(data, (0, WINDOW_BYTES)), strides=1)
+
+
+def excerpts(rows: np.ndarray, wanted: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """So many first bytes, but never all, of each ``wanted`` one of some ``rows`` of ``WINDOW_BYTES``, concatenated.
+
+    Copying whole rows and filtering them by a bitmap is faster than copying each stretch at its own size.
+    """
+    joined, done = np.empty(sizes.sum(dtype=np.int64), np.uint8), 0
+    for share in shares(len(wanted)):
+        whole, bitmap = rows[wanted[share]].view(np.uint8), ((1 << sizes[share].astype(np.uint16)) - 1).astype("<u2")
+        kept = pa.array(whole).filter(pa.Array.from_buffers(pa.bool_(), len(whole), [None, pa.py_buffer(bitmap)]))
+        joined[done : done + len(kept)] = kept.to_numpy()
+        done += len(kept)
+    return joined
 
 
 def slices(

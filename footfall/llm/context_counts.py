@@ -13,23 +13,37 @@ that every source asks about crowds no one.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
-from footfall.llm.arrays import bounds_of, equal_runs, excerpts, mix, pack, ranges, unpack
+from footfall.llm.arrays import (
+    WINDOW_BYTES,
+    bounds_of,
+    equal_runs,
+    excerpts,
+    mix,
+    pack,
+    ranges,
+    shares,
+    unpack,
+    windows_of,
+)
+from footfall.runtime import partitions_for
 
 # Log-odds are stored in one byte, in these fractions.
 LOGIT_UNIT = 16
 QUESTION_COLUMNS = "source long, hashes long, first long, steps binary, lows binary, tails binary, counts binary"
 
 _ANSWER_COLUMNS = "source long, hashes long, odds binary, counts binary"
-_SPAN = 15
+_HASH_BITS, _SPAN = 48, 15
 # So many events, and what is worked out from them, fit a core's cache.
 _EVENTS_AT_ONCE = 1 << 15
+# Every task costs a hand-over to a Python worker and a file, so it takes several nodes, one after the other.
+_NODES_PER_TASK = 4
 _TAIL = np.uint64((2 << _SPAN) - 1)
 _LENGTH_OF_TAIL = _SPAN - np.bitwise_count(~np.arange(2 << _SPAN) & (np.arange(2 << _SPAN) - 1))
 _LEADING_ZEROS = (_SPAN + 1 - np.frexp(np.arange(2 << _SPAN))[1]).astype(np.uint8)
@@ -53,7 +67,7 @@ class Paths(NamedTuple):
         packed = np.append(np.packbits(bits), np.zeros(3, np.uint8))
         windows = np.ndarray(len(packed) - 3, ">u4", packed, strides=1)[starts >> 3]
         tails = ((windows >> 31 - _SPAN - (starts & 7) + unused | 1) << unused).view(np.uint64) & _TAIL
-        before = np.append(np.uint64(0), mix(tails + mix(numbers)).cumsum())
+        before = np.append(np.uint64(0), mix(tails + mix(np.arange(pieces.max(initial=0)))[numbers]).cumsum())
         return cls(tails, before[:-1] - before[np.arange(len(tails)) - numbers], bounds_of(pieces))
 
     def hashes(self) -> np.ndarray:
@@ -67,7 +81,10 @@ class Paths(NamedTuple):
 
     def events(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The events of each run in the context with that hash, and their bounds."""
-        return mix(np.repeat(contexts, np.diff(self.bounds)) + self.earlier) & ~_TAIL | self.tails, self.bounds
+        events = np.repeat(contexts, np.diff(self.bounds))
+        for share in shares(len(events)):
+            events[share] = mix(events[share] + self.earlier[share]) & ~_TAIL | self.tails[share]
+        return events, self.bounds
 
 
 class Tally(NamedTuple):
@@ -79,7 +96,7 @@ class Tally(NamedTuple):
 
     @classmethod
     def of(cls, events: np.ndarray, counts: np.ndarray) -> Tally:
-        distinct, places = np.unique(events, return_inverse=True)
+        distinct, places = distinct_events(events)
         return cls(distinct, np.bincount(places, counts).astype(np.int64), places)
 
     def questions(self, source: int, owners: int) -> pa.Table:
@@ -97,10 +114,10 @@ class Tally(NamedTuple):
             "source": np.full(len(starts), source),
             "hashes": homes[starts],
             "first": highs[starts],
-            "steps": list(map(deflate, np.split(steps, starts[1:]))),
+            "steps": deflate(steps, starts),
             "lows": pack(contexts[firsts].astype("<u4"), np.append(np.searchsorted(firsts, starts), len(firsts))),
             "tails": pack(self.events.astype("<u2"), np.append(starts, len(self.events))),
-            "counts": list(map(deflate, np.split(self.counts, starts[1:]))),
+            "counts": deflate(self.counts, starts),
         }
         return pa.table(columns)
 
@@ -117,6 +134,33 @@ class Tally(NamedTuple):
         return pack(odds, bounds)
 
 
+def distinct_events(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct events in order, and the place among them of each one given.
+
+    Sorting numbers is several times faster than finding their order. So the events are sorted with their positions
+    attached, for which the low bits of their hashes make room. A merge sort then moves the few that are out of order.
+    """
+    room = len(events).bit_length()
+    keys = events >> np.uint64(_SPAN + 1)
+    keys -= keys.min(initial=1 << _HASH_BITS)
+    keys >>= np.uint64(max(0, int(keys.max(initial=0)).bit_length() + room - _HASH_BITS))
+    keys <<= np.uint64(_SPAN + 1)
+    keys |= events & _TAIL
+    keys <<= np.uint64(room)
+    keys |= np.arange(len(events), dtype=np.uint64)
+    keys.sort()
+    keys &= np.uint64((1 << room) - 1)
+    order = keys.view(np.int64)
+    ordered = events.take(order)
+    moves = ordered.argsort(kind="stable")
+    order, ordered = order.take(moves), ordered.take(moves)
+
+    opens, places = np.ones(len(events), bool), np.empty(len(events), np.int64)
+    opens[1:] = ordered[1:] != ordered[:-1]
+    places[order] = bounds_of(opens[1:].astype(np.int64))
+    return ordered.compress(opens), places
+
+
 def homes_of(events: np.ndarray, owners: int) -> np.ndarray:
     """In which of so many equal ranges of hashes each event lies. Those of one context lie in the same."""
     return ((events >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)).view(np.int64)
@@ -138,10 +182,10 @@ def answer(ask: Callable[[int], DataFrame], sources: int, fan_in: int, with_coun
         owners: Into how many ranges of hashes the sources are already divided.
     """
     groups, parts = -(-sources // fan_in), min(sources, fan_in)
-    tasks = groups * owners * parts
 
     def nodes(rows: DataFrame, group: str, hashes: str) -> GroupedData:
         placed = rows.selectExpr("*", f"{group} AS node_group", f"{hashes} AS node_hashes")
+        tasks = partitions_for(rows.sparkSession, groups * owners * parts, _NODES_PER_TASK)
         return placed.repartition(tasks, "node_group", "node_hashes").groupBy("node_group", "node_hashes")
 
     def reply(questions: pa.Table, from_above: pa.Table | None) -> pa.Table:
@@ -163,60 +207,72 @@ def answer(ask: Callable[[int], DataFrame], sources: int, fan_in: int, with_coun
 
 def replies(questions: pa.Table, from_above: pa.Table | None, with_counts: bool) -> pa.Table:
     """An owner's answer to each of its questions, from their counts or from what it was told itself."""
-    pa.default_memory_pool().release_unused()
     tally, bounds = _merged(questions)
     if from_above is None:
         odds, counts = tally.odds(), tally.counts
     else:
         odds, counts = read_answers(tally.events, from_above, np.arange(len(tally.events)))
-    data, cells = unpack(odds)
-
-    def news(places: np.ndarray) -> bytes:
-        starts, ends = cells[places], cells[1:][places]
-        starts += _repeated(tally.events[places], ends - starts)
-        return deflate(unpack(excerpts(data, starts, ends, np.arange(len(places))))[0])
-
-    asked_for = np.split(tally.places, bounds[1:-1])
-    no_counts = deflate(counts[:0])
-    totals = [deflate(counts[places]) if with_counts else no_counts for places in asked_for]
-    columns = [questions["source"], questions["hashes"], list(map(news, asked_for)), totals]
+    (data, cells), events = unpack(odds), tally.events.take(tally.places)
+    lengths = _lengths(events)
+    repeated = _repeated(events, lengths)
+    repeated[bounds[:-1]] = 0
+    sizes = lengths - repeated
+    starts = bounds_of(np.add.reduceat(sizes, bounds[:-1], dtype=np.int64))[:-1]
+    news = deflate(excerpts(windows_of(data), cells.take(tally.places) + repeated, sizes), starts)
+    totals = deflate(counts.take(tally.places), bounds[:-1]) if with_counts else pa.nulls(len(news), pa.binary())
+    columns = [questions["source"], questions["hashes"], news, totals]
     return pa.table(columns, ["source", "hashes", "odds", "counts"])
 
 
 def read_answers(events: np.ndarray, answers: pa.Table, places: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Of the distinct events that a source sent: the odds at these ``places`` and, if asked for, all counts."""
     ordered = answers.sort_by("hashes")
-    sent, counts = (np.concatenate(list(map(inflate, ordered[name]))) for name in ("odds", "counts"))
-    lengths, width = _lengths(events), _SPAN + 1
+    sent = inflate(*ordered["odds"])
+    counts = np.zeros(0) if ordered["counts"].null_count else inflate(*ordered["counts"])
+    lengths, width = _lengths(events), WINDOW_BYTES
     repeated = _repeated(events, lengths)
     # Each event gets a row of one width, in which what was sent for it lies behind the room for what it repeats.
-    windows = np.ndarray(len(sent) + width + 1, f"V{width}", np.pad(sent, width), strides=1)
-    odds = windows[bounds_of(lengths - repeated)[:-1] + (width - repeated)].view(np.uint8)
+    odds = windows_of(np.pad(sent, (width, 0)))[bounds_of(lengths - repeated)[:-1] + (width - repeated)]
     waiting = np.flatnonzero(repeated)
     missing = repeated[waiting]
     for depth in range(repeated.max(initial=0)):
         firsts, sizes = equal_runs(waiting - np.arange(len(waiting)))
-        column, later = odds[depth::width], np.flatnonzero(missing > depth + 1)
+        column, later = odds.view(np.uint8)[depth::width], np.flatnonzero(missing > depth + 1)
         column[waiting] = np.repeat(column[waiting[firsts] - 1], sizes)
         waiting, missing = waiting[later], missing[later]
-    starts = np.arange(0, len(odds), width)
-    return excerpts(odds, starts, starts + lengths, places), counts.astype(np.int64)
+    sizes = lengths.take(places)
+    return pack(excerpts(odds, places, sizes), bounds_of(sizes)), counts.astype(np.int64)
+
+
+def deflate(values: np.ndarray, starts: Sequence[int] = (0,)) -> list[bytes]:
+    """For each run of integers from 0 on, none of which is empty: its size, width and compressed byte planes."""
+    widths = [np.min_scalar_type(largest).itemsize for largest in np.maximum.reduceat(values, starts).tolist()]
+    planes = [memoryview((values >> 8 * plane).astype(np.uint8)) for plane in range(max(widths))]
 
+    def stored(start: int, end: int, width: int) -> bytes:
+        frames = (_ZSTD.compress(plane[start:end], asbytes=True) for plane in planes[:width])
+        return b"".join([(end - start).to_bytes(5, "little"), bytes([width]), *frames])
 
-def deflate(values: np.ndarray) -> bytes:
-    """Integers from 0 on as their number, their width and their compressed byte planes."""
-    narrow = values.astype(np.min_scalar_type(values.max(initial=0)).newbyteorder("<"))
-    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
-    frames = (_ZSTD.compress(plane.tobytes(), asbytes=True) for plane in planes)
-    return b"".join([len(values).to_bytes(5, "little"), bytes([narrow.itemsize]), *frames])
+    bounds = np.append(starts, len(values)).tolist()
+    return list(map(stored, bounds, bounds[1:], widths))
 
 
-def inflate(stored: pa.Scalar) -> np.ndarray:
-    """The unsigned integers that ``deflate`` was given."""
-    data = stored.as_py()
-    size, width = int.from_bytes(data[:5], "little"), data[5]
-    planes = np.frombuffer(_ZSTD.decompress(data[6:], size * width), np.uint8)
-    return planes if width == 1 else np.stack(planes.reshape(width, size), axis=1).view(f"<u{width}").ravel()
+def inflate(*stored: pa.Scalar) -> np.ndarray:
+    """The unsigned integers that ``deflate`` was given for these runs, concatenated."""
+    runs = [each.as_py() for each in stored]
+    sizes, widths = [int.from_bytes(run[:5], "little") for run in runs], [run[5] for run in runs]
+    planes = np.frombuffer(_ZSTD.decompress(b"".join(run[6:] for run in runs), np.dot(sizes, widths)), np.uint8)
+    if max(widths) == 1:
+        return planes
+    by_plane, first, done = np.zeros((max(widths), sum(sizes)), np.uint8), 0, 0
+    for size, width in zip(sizes, widths):
+        by_plane[:width, first : first + size] = planes[done : done + size * width].reshape(width, size)
+        first, done = first + size, done + size * width
+    values = by_plane[-1].astype(f"u{len(by_plane)}")
+    for plane in by_plane[-2::-1]:
+        values <<= 8
+        values |= plane
+    return values
 
 
 def _lengths(events: np.ndarray) -> np.ndarray:
@@ -233,27 +289,26 @@ def _repeated(events: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def _follow_shared_nodes(odds: np.ndarray, events: np.ndarray, counts: np.ndarray, cells: np.ndarray) -> None:
     """Set the ``odds`` of the decisions that events of whole contexts take at a node which several of them reach."""
-    counts, lengths = counts.astype(float), _lengths(events)
+    counts, lengths, before = counts.astype(float), _lengths(events), None
     for depth in range(_SPAN + 1):
         prefixes, opens = events >> np.uint64(_SPAN + 1 - depth), np.ones(len(events) + 1, bool)
         opens[1:-1] = prefixes[1:] != prefixes[:-1]
-        nodes = opens[:-1].astype(np.int64).cumsum()
-        along = np.bincount(nodes, counts)[nodes]
+        nodes = bounds_of(opens[1:-1].astype(np.int64))
+        along = np.bincount(nodes, counts)
         if depth:
-            odds[depth - 1 :][cells] = log_odds(before - along, along)
-        shared = np.flatnonzero(~(opens[:-1] & opens[1:]) & (lengths > depth))
-        events, counts, cells, lengths, before = (each[shared] for each in (events, counts, cells, lengths, along))
+            odds[depth - 1 :][cells] = log_odds(before.compress(opens[:-1]) - along, along).take(nodes)
+        if not len(shared := np.flatnonzero(~(opens[:-1] & opens[1:]) & (lengths > depth))):
+            break
+        events, counts, cells, lengths, nodes = (each.take(shared) for each in (events, counts, cells, lengths, nodes))
+        before = along.take(nodes)
 
 
 def _merged(questions: pa.Table) -> tuple[Tally, np.ndarray]:
     """The tally of some questions, and the bounds of each one's events among those given."""
-
-    def restored(first: pa.Scalar, steps: pa.Scalar, lows: pa.Scalar, tails: pa.Scalar) -> np.ndarray:
-        rises = inflate(steps)
-        highs = (rises.compress(rises > 0) - 1).cumsum(dtype=np.uint64) + np.uint64(first.as_py())
-        contexts = (highs << np.uint64(32) | np.frombuffer(lows.as_py(), "<u4")) << np.uint64(_SPAN + 1)
-        return contexts[(rises > 0).cumsum() - 1] | np.frombuffer(tails.as_py(), "<u2")
-
-    events = list(map(restored, *(questions[name] for name in ("first", "steps", "lows", "tails"))))
-    counts = np.concatenate(list(map(inflate, questions["counts"])))
-    return Tally.of(np.concatenate(events), counts), bounds_of(np.fromiter(map(len, events), np.int64))
+    (tails, bounds), (lows, context_bounds) = unpack(questions["tails"], "<u2"), unpack(questions["lows"], "<u4")
+    steps, counts = inflate(*questions["steps"]), inflate(*questions["counts"])
+    firsts = np.flatnonzero(steps > 0)
+    highs = (steps.take(firsts) - 1).astype(np.int64).cumsum()
+    highs += np.repeat(questions["first"].to_numpy() - highs[context_bounds[:-1]], np.diff(context_bounds))
+    contexts = (highs << 32 | lows).view(np.uint64) << np.uint64(_SPAN + 1)
+    return Tally.of(np.repeat(contexts, np.diff(firsts, append=len(steps))) | tails, counts), bounds

@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from footfall.llm.arrays import bounds_of, equal_runs, mix, pack, ranges, unpack
+from footfall.llm.arrays import bounds_of, equal_runs, mix, numbered, pack, shares, unpack
 from footfall.llm.context_counts import LOGIT_UNIT, Paths
 from footfall.llm.words import SPACE, Words
 
@@ -43,7 +43,7 @@ _MAP_BINS = 2 * LARGEST_LOGIT + 1
 _TREE_NODES = 255
 # The most frequent pairs of bytes have a code of their own; after the others, the last byte alone picks it.
 _TREES = 1024
-_DECISIONS_AT_ONCE = 1 << 19
+_DECISIONS_AT_ONCE = 1 << 21
 
 
 class ByteCode(NamedTuple):
@@ -87,7 +87,12 @@ class ByteCode(NamedTuple):
 
     def encode(self, triples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bits that code the last byte of each triple, and their bounds."""
-        return unpack(self.bits.take(_at(self.trees, triples >> 8) << 8 | triples & 0xFF))
+        symbols = np.empty(len(triples), np.int32)
+        for share in shares(len(triples)):
+            symbols[share] = _at(self.trees, triples[share] >> 8) << 8 | triples[share] & 0xFF
+        _, offsets, bits = self.bits.take(symbols).buffers()
+        bounds = np.frombuffer(offsets, np.int32, len(symbols) + 1)
+        return np.frombuffer(bits, np.uint8, bounds[-1]), bounds
 
 
 class Lot(NamedTuple):
@@ -134,19 +139,24 @@ class CodedLot:
 
 class Sightings(NamedTuple):
     """A lot as one predictor sees it: runs of ``events`` between ``event_bounds``, and the run that comes at each place
-    of the texts, ``uses``, of which text ``t`` has those from ``text_bounds[t]``."""
+    of the texts, ``uses``, of which text ``t`` has those from ``text_bounds[t]``.
+
+    If ``used_in_turn``, every run comes once and in order, so that none has to be looked up.
+    """
 
     events: np.ndarray
     event_bounds: np.ndarray
     uses: np.ndarray
     text_bounds: np.ndarray
+    used_in_turn: bool = False
 
 
 def after_word_before(coded: CodedLot) -> Sightings:
     """The context is the whole word before and all of this word so far."""
     lot, paths = coded.lot, coded.paths
     contexts = _at(paths.hashes(), np.roll(lot.tokens, 1))
-    return Sightings(*paths.take(lot.tokens).events(contexts), np.arange(len(lot.tokens)), lot.bounds)
+    events, event_bounds = paths.take(lot.tokens).events(contexts)
+    return Sightings(events, event_bounds, np.arange(len(lot.tokens)), lot.bounds, used_in_turn=True)
 
 
 def within_word(coded: CodedLot) -> Sightings:
@@ -158,32 +168,19 @@ def within_word(coded: CodedLot) -> Sightings:
 def after_bytes(coded: CodedLot) -> Sightings:
     """The context is the last four bytes. Spaces stand before a text."""
     runs, text_bounds = _bytes_in_context(coded.lot)
-    numbered = pa.array(runs).dictionary_encode()
-    distinct, uses = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
-    return Sightings(*_events_of_bytes(coded.code, distinct), uses, text_bounds)
+    runs, uses = numbered(runs)
+    return Sightings(*_events_of_bytes(coded.code, runs), uses, text_bounds)
 
 
 PREDICTORS = (after_word_before, within_word, after_bytes)
 
 
-def counted_after_bytes(coded: CodedLot, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The events of ``after_bytes``, some twice, and how often the ``counted`` texts have them.
-
-    Where they come is not needed for that, so a sort replaces the slower lookup of every byte.
-    """
-    runs, text_bounds = _bytes_in_context(coded.lot)
-    runs <<= 1
-    runs |= np.repeat(counted, np.diff(text_bounds))
-    runs.sort()
-    starts, sizes = equal_runs(runs)
-    events, bounds = _events_of_bytes(coded.code, runs[starts] >> 1)
-    return events, np.repeat(sizes * (runs[starts] & 1), np.diff(bounds))
-
-
 def code_lengths(coded: CodedLot, odds: Sequence[np.ndarray]) -> np.ndarray:
     """The bits that each text takes, given each predictor's log-odds for every decision as it really went."""
     lot, (bits, byte_bounds, word_bounds) = coded.lot, coded.spelling
-    gates = np.repeat(GATE_OF_DEPTH.take(ranges(0, np.diff(word_bounds)), mode="clip"), np.diff(byte_bounds))
+    depths = equal_runs(GATE_OF_DEPTH)[0]
+    gate_starts = _at(byte_bounds, np.minimum(word_bounds[:-1] + depths[:, None], word_bounds[1:])).T.ravel()
+    gates = np.repeat(np.tile(GATE_OF_DEPTH[depths], len(lot.words)), np.diff(gate_starts, append=len(bits)))
     marks, token_bounds = unpack(pack(gates << 1 | bits, byte_bounds[word_bounds]).take(lot.tokens), np.int8)
     bounds, lengths = token_bounds[lot.bounds], []
     for first, texts in zip(*equal_runs(bounds[:-1] // _DECISIONS_AT_ONCE)):

@@ -9,6 +9,7 @@ stored. Only the byte code, which has a fixed size, is broadcast.
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
@@ -20,23 +21,30 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import joined_runs, pack, run_sums, slices, unpack
-from footfall.llm.context_counts import QUESTION_COLUMNS, Tally, answer, deflate, homes_of, inflate, read_answers
+from footfall.llm.arrays import joined_runs, pack, run_sums, shares, slices, unpack
+from footfall.llm.context_counts import (
+    QUESTION_COLUMNS,
+    Tally,
+    answer,
+    deflate,
+    distinct_events,
+    homes_of,
+    inflate,
+    read_answers,
+)
 from footfall.llm.context_mixing import (
     ANY_BYTE,
     PREDICTORS,
     ByteCode,
     CodedLot,
     Lot,
-    after_bytes,
     after_word_before,
     code_lengths,
-    counted_after_bytes,
     within_word,
 )
 from footfall.llm.corpus import named, one_row_per_id, python_job
-from footfall.llm.words import SPACE
-from footfall.runtime import materialize, spread
+from footfall.llm.words import SPACE, resident
+from footfall.runtime import configured, materialize, spread
 
 LOT_BYTES = 4 << 20
 FAN_IN = 512
@@ -48,6 +56,8 @@ _SCORE_COLUMNS = (
 )
 # Lots meet their answers in up to so many turns, so that only a part of both is ever on disk twice.
 _TURNS = 8
+# A turn keeps only its own part of each stored file, so a task reads as many files as hold this much of it.
+_TURN_BYTES_PER_TASK = 32 << 20
 # Pairs of words make by far the most questions. They are asked in up to so many parts, whose shuffle files go in turn.
 _PAIR_PARTS = 2
 
@@ -76,7 +86,8 @@ def score_texts(
         F.coalesce(named(text_col).cast("string"), F.lit("")).alias("text"),
         is_training.eqNullSafe(True).alias("training"),
     )
-    with python_job(spark) as keep:
+    # Lots and answers are compressed before they are stored.
+    with python_job(spark) as keep, configured(spark, {"spark.sql.parquet.compression.codec": "uncompressed"}):
         lots = materialize(spread(one_row_per_id(texts)).mapInArrow(partial(_to_lots, lot_bytes), _LOT_COLUMNS))
         code, sources = spark.sparkContext.broadcast(_byte_code(lots)), max(1, lots.count())
         turns = min(_TURNS, -(-sources // spark.sparkContext.defaultParallelism))
@@ -88,8 +99,8 @@ def score_texts(
 
             rows = answer(ask, sources, fan_in, with_counts=PREDICTORS[predictor] is within_word)
             # Each turn's answers get a column of their own, so that it reads no others.
-            shares = (f"if({turn_of_lot} = {turn}, struct(*), NULL) AS turn_{turn}" for turn in range(turns))
-            return materialize(rows.selectExpr(*shares)).withColumn("predictor", F.lit(predictor))
+            by_turn = (f"if({turn_of_lot} = {turn}, struct(*), NULL) AS turn_{turn}" for turn in range(turns))
+            return materialize(rows.selectExpr(*by_turn)).withColumn("predictor", F.lit(predictor))
 
         def scores_of(turn: int) -> DataFrame:
             due = answers.where(f"turn_{turn} IS NOT NULL").select(f"turn_{turn}.*", "predictor")
@@ -103,7 +114,9 @@ def score_texts(
         splits = (min(_PAIR_PARTS, turns) if predictor is after_word_before else 1 for predictor in PREDICTORS)
         exchanges = (answers_for(number, part, parts) for number, parts in enumerate(splits) for part in range(parts))
         answers = reduce(DataFrame.union, exchanges)
-        return keep(_with_totals(reduce(DataFrame.union, map(scores_of, range(turns)))))
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": str(_TURNS * _TURN_BYTES_PER_TASK)}):
+            scored = reduce(DataFrame.union, map(scores_of, range(turns)))
+        return keep(_with_totals(scored))
 
 
 def _with_totals(scored: DataFrame) -> DataFrame:
@@ -128,7 +141,7 @@ def _to_lots(lot_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     def stored(rows: pa.RecordBatch) -> pa.RecordBatch:
         lot = Lot.of_texts(rows["text"])
         listed = [pa.ListArray.from_arrays([0, len(rows)], rows[name]) for name in ("doc_id", "training")]
-        columns = [rows["doc_id"][:1], *listed, [deflate(unpack(lot.words)[0])], [deflate(lot.tokens)]]
+        columns = [rows["doc_id"][:1], *listed, deflate(unpack(lot.words)[0]), deflate(lot.tokens)]
         return pa.record_batch(columns, ["source", "doc_ids", "training", "words", "tokens"])
 
     waiting = []
@@ -143,7 +156,6 @@ def _to_lots(lot_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 def _read_lot(rows: pa.RecordBatch | pa.Table, row: int) -> tuple[Lot, np.ndarray]:
     """A stored lot, and which of its texts are for training."""
-    pa.default_memory_pool().release_unused()
     data, tokens = inflate(rows["words"][row]), inflate(rows["tokens"][row]).astype(np.int64)
     words = pack(data, np.concatenate([[0], np.flatnonzero(data == SPACE) + 1, [len(data)]]))
     lot = Lot(words, tokens, np.append(0, np.flatnonzero(tokens == len(words) - 1) + 1))
@@ -151,13 +163,18 @@ def _read_lot(rows: pa.RecordBatch | pa.Table, row: int) -> tuple[Lot, np.ndarra
 
 
 def _each_lot(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Lot, np.ndarray]]:
+    # A worker looks for garbage after every task. It need not search the modules that it has loaded each time.
+    resident("frozen modules", gc.freeze)
+    pa.default_memory_pool().release_unused()
     return ((batch["source"][row].as_py(), *_read_lot(batch, row)) for batch in batches for row in range(len(batch)))
 
 
 def _training_counts(uses: np.ndarray, text_bounds: np.ndarray, training: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each element of some runs with these ``bounds``, how often the training texts use its run."""
-    in_training = uses[np.repeat(training, np.diff(text_bounds))]
-    return np.repeat(np.bincount(in_training, minlength=len(bounds) - 1), np.diff(bounds))
+    counts, in_training = np.zeros(len(bounds) - 1, np.int64), np.repeat(training, np.diff(text_bounds))
+    for share in shares(len(uses)):
+        np.add.at(counts, uses[share][in_training[share]].astype(np.intp, copy=False), 1)
+    return np.repeat(counts, np.diff(bounds))
 
 
 def _byte_code(lots: DataFrame) -> ByteCode:
@@ -186,28 +203,30 @@ def _ask(
     """The lots' questions to one ``part`` of the owners."""
     is_asked = np.arange(owners) % parts == part
     for source, lot, training in _each_lot(batches):
-        coded = CodedLot(lot, code.value)
-        if PREDICTORS[predictor] is after_bytes:
-            events, counts = counted_after_bytes(coded, training)
+        seen = PREDICTORS[predictor](CodedLot(lot, code.value))
+        if seen.used_in_turn:
+            counts = np.repeat(training, np.diff(seen.event_bounds[seen.text_bounds]))
         else:
-            seen = PREDICTORS[predictor](coded)
-            events, counts = seen.events, _training_counts(seen.uses, seen.text_bounds, training, seen.event_bounds)
-        if len(due := np.flatnonzero(is_asked[homes_of(events, owners)])):
-            yield from Tally.of(events[due], counts[due]).questions(source, owners).to_batches()
+            counts = _training_counts(seen.uses, seen.text_bounds, training, seen.event_bounds)
+        if len(due := np.flatnonzero(is_asked.take(homes_of(seen.events, owners)))):
+            yield from Tally.of(seen.events.take(due), counts.take(due)).questions(source, owners).to_batches()
 
 
 def _score(code: Broadcast, rows: pa.Table, answers: pa.Table) -> pa.Table:
     lot, training = _read_lot(rows, 0)
-    coded, odds = CodedLot(lot, code.value), []
-    for number, predictor in enumerate(PREDICTORS):
-        seen = predictor(coded)
-        events, places = np.unique(seen.events, return_inverse=True)
-        of_events, totals = read_answers(events, answers.filter(pc.equal(answers["predictor"], number)), places)
+    coded = CodedLot(lot, code.value)
+
+    def told_by(predictor: int) -> tuple[np.ndarray, np.ndarray]:
+        """The odds of every decision and, if they were sent, the counts of each run's last event."""
+        seen = PREDICTORS[predictor](coded)
+        events, places = distinct_events(seen.events)
+        of_events, totals = read_answers(events, answers.filter(pc.equal(answers["predictor"], predictor)), places)
         data, bounds = unpack(of_events, np.int8)
-        odds.append(joined_runs(data, bounds[seen.event_bounds], seen.uses))
-        if predictor is within_word:
-            counts = totals[places[seen.event_bounds[1:] - 1]]
+        of_texts = data if seen.used_in_turn else joined_runs(data, bounds[seen.event_bounds], seen.uses)
+        return of_texts, totals[places[seen.event_bounds[1:] - 1]] if len(totals) else totals
 
+    odds, of_runs = zip(*map(told_by, range(len(PREDICTORS))))
+    counts = of_runs[PREDICTORS.index(within_word)]
     of_words = {
         "n_known": counts.clip(max=1),
         "log_counts": np.log10(2 * counts + 1),

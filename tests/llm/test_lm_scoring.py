@@ -13,8 +13,17 @@ from pyspark.sql import functions as F
 
 from footfall.llm import context_mixing as mixing
 from footfall.llm import lm_scoring, queries
-from footfall.llm.arrays import ranges, unpack
-from footfall.llm.context_counts import LOGIT_UNIT, Tally, answer, inflate, read_answers, replies
+from footfall.llm.arrays import excerpts, numbered, ranges, unpack, windows_of
+from footfall.llm.context_counts import (
+    LOGIT_UNIT,
+    QUESTION_COLUMNS,
+    Tally,
+    answer,
+    deflate,
+    inflate,
+    read_answers,
+    replies,
+)
 from footfall.llm.context_mixing import PREDICTORS, ByteCode, CodedLot, Lot
 from footfall.llm.lm_scoring import score_texts
 from tests.llm import plain
@@ -200,3 +209,62 @@ def test_questions_about_pairs_of_words_are_never_all_on_disk(spark, monkeypatch
     monkeypatch.setattr(lm_scoring, "answer", counting)
     assert bits_of(spark, texts[2:], texts[:2], lot_bytes=1) == pytest.approx(whole)
     assert asked[:2] == [0.5, 0.5]
+
+
+@pytest.mark.parametrize("lowest, spread", [(0, 1 << 48), ((1 << 47) - 500, 1000), ((1 << 48) - (1 << 40), 1 << 40)])
+def test_a_tally_needs_the_slow_indirect_sort_for_few_events(lowest, spread):
+    out_of_order = []
+
+    class Watched(np.ndarray):
+        def argsort(self, **settings):
+            out_of_order.append(np.count_nonzero(self[1:] < self[:-1]))
+            return super().argsort(**settings)
+
+    rng = np.random.default_rng(0)
+    contexts = rng.choice(rng.integers(lowest, lowest + spread, 100_000, np.uint64), 400_000)
+    events = contexts << 16 | rng.choice(np.array([1, 0x4000, 0xC000, 0xFFFF], np.uint64), len(contexts))
+    tally = Tally.of(events.view(Watched), np.ones(len(events)))
+    distinct, places, counts = np.unique(events, return_inverse=True, return_counts=True)
+    assert all(map(np.array_equal, tally, (distinct, counts, places)))
+    assert sum(out_of_order) < len(events) / 100
+
+
+def test_a_tally_tells_apart_contexts_that_differ_in_their_lowest_bits():
+    contexts = np.random.default_rng(0).choice(np.array([0, 1, 2, (1 << 48) - 2, (1 << 48) - 1], np.uint64), 1000)
+    events = contexts << 16 | np.arange(1000, dtype=np.uint64) % 7 + 1
+    tally = Tally.of(events, np.ones(len(events)))
+    assert list(zip(tally.events.tolist(), tally.counts.tolist())) == sorted(Counter(events.tolist()).items())
+    assert np.array_equal(tally.events[tally.places], events)
+
+
+def test_a_task_answers_for_several_ranges_of_hashes(spark):
+    owners = 8 * spark.sparkContext.defaultParallelism
+    events = np.random.default_rng(0).integers(0, 1 << 48, 50 * owners, np.uint64) << 16 | 1
+    questions = spark.createDataFrame(Tally.of(events, np.ones(len(events))).questions(0, owners), QUESTION_COLUMNS)
+    answers = answer(lambda _: questions, owners, fan_in=owners, with_counts=False)
+    answered, tasks = zip(*answers.select("hashes", F.spark_partition_id()).collect())
+    assert sorted(answered) == list(range(owners)) and len(set(tasks)) <= owners / 4
+
+
+@pytest.mark.parametrize("size, kinds", [(0, 1), (1, 1), (500_000, 1), (500_000, 2000), (500_000, 1 << 62)])
+def test_numbered_values_are_exact_however_many_share_a_slot(size, kinds):
+    values = np.random.default_rng(0).integers(0, kinds, size)
+    entries, places = numbered(values)
+    assert np.array_equal(entries[places], values) and len(np.unique(places)) == len(entries) <= kinds + size / 10
+
+
+@pytest.mark.parametrize("count", [0, 40_000])
+def test_excerpts_may_be_empty_overlap_and_reach_the_end(count):
+    rng = np.random.default_rng(0)
+    data, starts = rng.bytes(100), rng.integers(0, 101, count)
+    sizes = np.minimum(rng.integers(0, 16, count), len(data) - starts)
+    found = excerpts(windows_of(np.frombuffer(data, np.uint8)), starts, sizes)
+    assert found.tobytes() == b"".join(data[start : start + size] for start, size in zip(starts, sizes))
+
+
+def test_runs_of_any_width_are_restored_apart_and_together():
+    runs = [[0, 255], [0x0102030405060708, 9], [256], [7, 0x01020304, 0], [0]]
+    values = [value for run in runs for value in run]
+    stored = pa.array(deflate(np.array(values), np.cumsum([0, *map(len, runs)])[:-1]))
+    assert [inflate(run).tolist() for run in stored] == runs and inflate(*stored).tolist() == values
+    assert [inflate(run).itemsize for run in stored] == [1, 8, 2, 4, 1]
